@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import spark_conf
-from wakeline import build_session
 from wakeline.scaling.skew import MAX_GROUP_ROWS
+from wakeline.session import build_session, session_settings
 
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -35,5 +34,5 @@ def data_root():
 def either_path(request, spark):
     """Run a test on hand-made rows twice: with groups kept whole, and cut up very finely."""
     tiny = {MAX_GROUP_ROWS: "4", ARROW_BATCH_ROWS: "3"}
-    with spark_conf(spark, tiny if request.param == "sliced" else {}):
+    with session_settings(spark, tiny if request.param == "sliced" else {}):
         yield

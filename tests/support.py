@@ -1,7 +1,5 @@
 """Helpers for building small inputs and for comparing results."""
 
-from contextlib import contextmanager
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -9,22 +7,6 @@ import pyarrow as pa
 from wakeline.sources.tables import SCHEMAS
 
 
-@contextmanager
-def spark_conf(spark, settings):
-    """Change session settings for the duration of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

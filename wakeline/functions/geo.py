@@ -101,7 +101,8 @@ def unit_vector(lon: ColumnLike, lat: ColumnLike) -> tuple[Column, Column, Colum
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 
 
-def mean_position(lon: ColumnLike, lat: ColumnLike) -> tuple[Column, Column]:
-    """Aggregates for the longitude and latitude of the centre of a group's positions."""
+def mean_position(lon: ColumnLike, lat: ColumnLike) -> tuple[Column, Column, Column]:
+    """Aggregates for the centre of a group's positions, and their RMS distance from it in metres."""
     x, y, z = map(F.avg, unit_vector(lon, lat))
-    return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y)))
+    scatter_m = EARTH_RADIUS * F.sqrt(sum(map(F.var_pop, unit_vector(lon, lat))))
+    return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))), scatter_m

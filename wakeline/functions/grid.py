@@ -40,6 +40,11 @@ def key_to_cell(key: ColumnLike) -> tuple[Column, Column]:
     return (x - CELL_ORIGIN).cast("int"), (y - CELL_ORIGIN).cast("int")
 
 
+def keys_around(key: int) -> list[int]:
+    """A :func:`cell_key` and those of the eight cells around it."""
+    return [key + (east << _KEY_BITS) + north for east in (-1, 0, 1) for north in (-1, 0, 1)]
+
+
 def cell_centre(key: ColumnLike, per_degree: float | Column) -> tuple[Column, Column]:
     """The longitude and latitude in the middle of the cell with this :func:`cell_key`."""
     cell_x, cell_y = key_to_cell(key)

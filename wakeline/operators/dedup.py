@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,20 +42,16 @@ def mark_repeats(tracks: OrderedGroups) -> OrderedGroups:
     )
 
 
-def count_copies(reports: DataFrame) -> DataFrame:
+def count_copies(reports: DataFrame, keys: Sequence[str] = ("id", "t")) -> DataFrame:
     """The first copy of each vessel and time, with the number of copies as ``n_copies``."""
-    others = [name for name in reports.columns if name not in ("id", "t")]
-    return (
-        reports.where(has_id_and_time())
-        .groupBy("id", "t")
-        .agg(*(F.min_by(name, "row_id").alias(name) for name in others), F.count("*").alias("n_copies"))
-    )
+    firsts = (F.min_by(name, "row_id").alias(name) for name in reports.columns if name not in keys)
+    return reports.groupBy(*keys).agg(*firsts, F.count("*").alias("n_copies"))
 
 
 def find_conflicts(reports: DataFrame) -> DataFrame:
     """For each repeated vessel and time, how much the copies disagree about the position."""
     usable = valid_position()
-    positions = reports.select(
+    positions = reports.where(has_id_and_time()).select(
         "id", "t", "row_id", *(F.when(usable, F.col(name)).alias(name) for name in ("lon", "lat"))
     )
     kept = (

@@ -50,16 +50,15 @@ def add_port(cleaned: OrderedGroups, ports: DataFrame) -> OrderedGroups:
     )
 
 
-def label_stays(located: OrderedGroups) -> OrderedGroups:
-    """Add ``stay``, which goes up whenever the ``port_id`` from :func:`add_port` changes."""
-    moved_on = ~F.col("port_id").eqNullSafe(F.col("prev_port_id"))
-    return located.with_previous("port_id").with_running_sums(stay=moved_on.cast("int")).drop("prev_port_id")
-
-
 def find_calls(located: OrderedGroups, min_duration_s: int = MIN_CALL_S) -> OrderedGroups:
-    """Each vessel's stays in one port that last long enough, in order. A silence does not end one."""
+    """Each vessel's stays in one port that last long enough, from the rows of :func:`add_port`.
+
+    A silence does not end a stay; any row outside the port does.
+    """
+    moved_on = ~F.col("port_id").eqNullSafe(F.col("prev_port_id"))
     return (
-        label_stays(located)
+        located.with_previous("port_id")
+        .with_running_sums(stay=moved_on.cast("int"))
         .where(F.col("port_id").isNotNull())
         .aggregated(
             ["stay"],
@@ -72,13 +71,16 @@ def find_calls(located: OrderedGroups, min_duration_s: int = MIN_CALL_S) -> Orde
     )
 
 
-def add_surrounding_calls(located: OrderedGroups, min_duration_s: int = MIN_CALL_S) -> OrderedGroups:
-    """Add ``in_call``, and the structs ``last_call`` and ``next_call`` for the calls around a row.
+def add_surrounding_calls(
+    located: OrderedGroups, *details: str, min_duration_s: int = MIN_CALL_S
+) -> OrderedGroups:
+    """Add the structs ``last_call`` and ``next_call`` to the rows of :func:`add_port`.
 
-    They hold ``port_id``, and the ``t`` and ``leg_seq`` of the departure or the arrival.
+    They hold ``port_id``, ``t`` and the ``details`` of the departure before a row and of the
+    arrival after it. During a call, ``next_call`` is that call's own arrival.
     """
     port = F.col("port_id")
-    here = F.struct("port_id", "t", "leg_seq")
+    here = F.struct("port_id", "t", *details)
     arrives = port.isNotNull() & ~port.eqNullSafe(F.col("prev_port_id"))
     departs = port.isNotNull() & ~port.eqNullSafe(F.col("next_port_id"))
     arrival = F.when(arrives, here).otherwise(F.col("_arrival"))
@@ -87,9 +89,10 @@ def add_surrounding_calls(located: OrderedGroups, min_duration_s: int = MIN_CALL
         located.with_previous("port_id")
         .with_next("port_id")
         .with_last_known(_arrival=F.when(arrives, here))
-        .with_last_known(last_call=F.when(ends_call, here))
-        .with_next_known(next_call=F.when(ends_call, arrival))
-        .with_columns(in_call=ends_call | F.coalesce(F.col("next_call.t") <= F.col("t"), F.lit(False)))
+        .with_columns(_arrival=F.when(ends_call, arrival))
+        .with_last_known(last_call=F.when(F.col("_arrival").isNotNull(), here))
+        .with_next_known(next_call=F.col("_arrival"))
+        .with_columns(next_call=F.coalesce("_arrival", "next_call"))
         .drop("prev_port_id", "next_port_id", "_arrival")
     )
 

@@ -62,7 +62,7 @@ class CleanTrackTable:
 
     def _write(self, rows: DataFrame) -> None:
         with self._folder.new_version() as path:
-            rows.write.mode("append").parquet(path)
+            rows.write.parquet(path)
 
 
 class DailyArchive:

@@ -26,9 +26,9 @@ INFER_FEED_SCHEMA = rf"""
     SELECT file_name, named.column_no, column_name,
         CASE
             WHEN count(*) FILTER (NOT missing) = 0 THEN NULL
-            WHEN bool_and(missing OR text ~ '[+-]?\d+' AND try_cast(text AS BIGINT) IS NOT NULL)
+            WHEN bool_and(missing OR regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL)
                 THEN 'bigint'
-            WHEN bool_and(missing OR text ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
+            WHEN bool_and(missing OR regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
             ELSE 'string'
         END AS inferred_type,
         count(*) FILTER (NOT missing) AS n_values, count(*) FILTER (missing) AS n_missing
@@ -36,6 +36,7 @@ INFER_FEED_SCHEMA = rf"""
 
 EXPORT_REPORTS_CSV = """
     SELECT report_id, row_number() OVER (ORDER BY t NULLS LAST, report_id) - 1 AS place, shipid, t,
-        nullif(COLUMNS(['lon', 'lat', 'sog', 'cog']), 'NaN'), nav_status,
+        if(isnan(lon), NULL, lon) AS lon, if(isnan(lat), NULL, lat) AS lat,
+        if(isnan(sog), NULL, sog) AS sog, if(isnan(cog), NULL, cog) AS cog, nav_status,
         nullif(destination, '') AS destination, station_id, received_at
     FROM position_reports"""

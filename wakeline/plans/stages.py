@@ -45,7 +45,8 @@ def project_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivered copy of each vessel and time, and how many copies there were."""
-    firsts = count_copies(inputs.reports(spark, data_dir, "station_id", "received_at"))
+    reports = inputs.reports(spark, data_dir, "station_id", "received_at")
+    firsts = count_copies(reports.where(normalize.has_id_and_time()))
     return result(firsts, "shipid t report_id lon lat station_id received_at n_copies")
 
 

@@ -89,6 +89,10 @@ class OrderedGroups:
         wanted = {*self.keys, *self.order, *names}
         return self.drop(*(name for name in self.light.columns if name not in wanted))
 
+    def materialized(self) -> OrderedGroups:
+        """The same groups, computed once for several uses."""
+        return self.map(materialize)
+
     def reordered(self, *order: str) -> OrderedGroups:
         """The same groups sorted another way."""
         return replace(self.drop(SLICE), order=order)

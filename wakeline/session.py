@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("wakeline").config(map={**RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

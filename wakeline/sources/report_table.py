@@ -76,4 +76,4 @@ class ReportTable:
 
     def _write(self, tag: str, rows: DataFrame) -> None:
         with self._folder.new_version(tag) as path:
-            rows.write.mode("append").parquet(path)
+            rows.write.parquet(path)

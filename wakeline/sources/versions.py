@@ -6,11 +6,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder on any file system that Spark can reach, unless it exists. Returns ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One subfolder, named ``v<number>`` or ``v<number>-<tag>``."""
@@ -30,6 +38,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,15 +50,26 @@ class VersionedFolder:
         """The latest complete version, if there is one."""
         return next(filter(self._is_committed, reversed(self._started())), None)
 
+    def read_current(self, name: str, schema: StructType | str) -> DataFrame:
+        """The Parquet table ``name`` in the current version; empty if there is no version."""
+        version = self.current()
+        return self._read([] if version is None else [version], name, schema)
+
+    def read_all(self, name: str, schema: StructType | str) -> DataFrame:
+        """The Parquet tables ``name`` of all complete versions, for versions that add rows."""
+        return self._read(self.committed(), name, schema)
+
     @contextmanager
     def new_version(self, tag: str = "") -> Iterator[str]:
         """Give a fresh path to write under, and commit it if the block ends without an error."""
         number = max((version.number for version in self._started()), default=0) + 1
         path = f"{self.root}/v{number:06d}" + (f"-{tag}" if tag else "")
-        self._files.mkdirs(self._path(path))
         yield path
         self._files.create(self._path(path, COMMIT_MARKER), False).close()
 
+    def _read(self, versions: list[Version], name: str, schema: StructType | str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{v.path}/{name}" for v in versions))
+
     def _started(self) -> list[Version]:
         versions = []
         if self._files.exists(self._path(self.root)):
