@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import mark_repeats, usable_points
-from wakeline.operators.legs import add_legs, is_long_enough, mark_long_enough, split_legs
+from wakeline.operators.legs import divide_into_legs, is_long_enough
 from wakeline.operators.normalize import as_tracks, has_id_and_time, position_columns
 from wakeline.operators.speed_filter import drop_speed_outliers, judge_speeds, speed_rules
 from wakeline.operators.steps import add_steps, confine_steps_to_legs
@@ -22,13 +24,9 @@ def surviving_legs(
 ) -> OrderedGroups:
     """All of :func:`clean` but its last step: short tracks remain, with ``long_enough`` false."""
     points = drop_speed_outliers(usable_points(tracks, settings.project), speed_rules(settings))
-    legs = add_legs(add_steps(points, settings.metric), settings.leg_gap)
-    if settings.min_rows_scope == "leg":
-        # The leg before may be dropped, and a step from a row that is gone means nothing.
-        legs = confine_steps_to_legs(legs)
-    if settings.max_rows is not None:
-        legs = split_legs(legs, settings.max_rows)
-    return mark_long_enough(legs, settings.min_rows, settings.min_rows_scope)
+    legs = divide_into_legs(points, settings, partial(add_steps, metric=settings.metric))
+    # If single legs can be dropped, a step across a silence may start from a row that is gone.
+    return confine_steps_to_legs(legs) if settings.min_rows_scope == "leg" else legs
 
 
 def clean(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS) -> OrderedGroups:
@@ -39,7 +37,7 @@ def clean(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS)
 def audit(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS) -> OrderedGroups:
     """Keep every row and add the ``reason`` for which :func:`clean` drops it, null if it stays.
 
-    Also adds ``x``, ``y``, ``prev_t`` and ``duplicate_of``. Repair and the quality reports build
+    Also adds ``x``, ``y`` and ``duplicate_of``. Repair and the quality reports build
     on this, which spares them a join of the cleaned rows back to the raw ones.
     """
     rules = speed_rules(settings, among="_is_point")
@@ -60,7 +58,7 @@ def audit(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS)
         .when(~is_long_enough("_size", settings.min_rows, settings.min_rows_scope), "short_track")
     )
     verdicts = [name for rule in rules for name in rule.outputs]
-    audited = judged.with_counts(within, _size=survives).with_columns(reason=reason)
+    audited = judged.with_totals(within, _size=F.count_if(survives)).with_columns(reason=reason)
     return audited.drop("_is_point", "_last_t", "_leg", "_size", *verdicts)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wakeline.operators.steps import true_step_m
 from wakeline.scaling.ordered import OrderedGroups, with_offsets
 from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
-from wakeline.settings import LEG_GAP, Scope
+from wakeline.settings import LEG_GAP, CleaningSettings, Scope
 
 # Beyond this many degrees from its meridian, a UTM zone distorts too much to be of use.
 MAX_MERIDIAN_OFFSET = 30
@@ -35,8 +37,7 @@ def number_legs(legs: DataFrame) -> DataFrame:
 
 def mark_long_enough(legs: OrderedGroups, min_rows: int, scope: Scope = "track") -> OrderedGroups:
     """Add ``long_enough``: the track has more than ``min_rows`` rows, or the leg at least so many."""
-    per_leg = scope == "leg"
-    counted = legs.with_counts(["leg_seq"] if per_leg else [], _size=F.lit(True))
+    counted = legs.with_totals(["leg_seq"] if scope == "leg" else [], _size=F.count("*"))
     return counted.with_columns(long_enough=is_long_enough("_size", min_rows, scope)).drop("_size")
 
 
@@ -56,6 +57,18 @@ def split_legs(legs: OrderedGroups, max_rows: int) -> OrderedGroups:
     return numbered.with_columns(leg_part=F.floor((F.col("leg_part") - 1) / max_rows))
 
 
+def divide_into_legs(
+    tracks: OrderedGroups, settings: CleaningSettings, measure: Callable[[OrderedGroups], OrderedGroups]
+) -> OrderedGroups:
+    """Add legs, ``long_enough`` and, if ``max_rows`` is set, ``leg_part``. ``measure`` adds ``dt``."""
+    if settings.min_rows_scope == "track":
+        # Counting first spares the count of heavy tracks all the windows that follow.
+        legs = add_legs(measure(mark_long_enough(tracks, settings.min_rows)), settings.leg_gap)
+    else:
+        legs = mark_long_enough(add_legs(measure(tracks), settings.leg_gap), settings.min_rows, "leg")
+    return legs if settings.max_rows is None else split_legs(legs, settings.max_rows)
+
+
 def index_pieces(legs: OrderedGroups, max_rows: int) -> DataFrame:
     """One row per piece of :func:`split_legs`, with its size and its first and last report."""
     return (

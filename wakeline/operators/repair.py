@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import mercator_lat, mercator_lon, planar_length
 from wakeline.functions.numbers import interpolate
 from wakeline.operators.cleaning import audit
-from wakeline.operators.legs import add_legs, mark_long_enough, split_legs
-from wakeline.operators.steps import elapsed
+from wakeline.operators.legs import divide_into_legs
+from wakeline.operators.steps import add_intervals
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 
@@ -29,11 +29,8 @@ def mask_rejected(
     """
     kept = F.col("reason").isNull()
     blanked = {name: F.when(kept, F.col(name)) for name in ("lon", "lat", *AXES)}
-    masked = audit(tracks, settings).with_columns(**blanked, rejected=~kept, dt=elapsed())
-    legs = add_legs(masked.drop("reason", "duplicate_of", "prev_t"), settings.leg_gap)
-    if settings.max_rows is not None:
-        legs = split_legs(legs, settings.max_rows)
-    return mark_long_enough(legs, settings.min_rows, settings.min_rows_scope)
+    masked = audit(tracks, settings).with_columns(**blanked, rejected=~kept)
+    return divide_into_legs(masked.drop("reason", "duplicate_of"), settings, add_intervals)
 
 
 def add_rolling_means(legs: OrderedGroups) -> OrderedGroups:

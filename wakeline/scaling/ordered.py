@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.scaling.recurrence import Recurrence, solve_partitions, solve_slices
-from wakeline.scaling.skew import find_heavy_keys
+from wakeline.scaling.skew import find_heavy_keys, join_lookup
 from wakeline.scaling.workspace import materialize
 
 SLICE = "_slice"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -40,13 +42,21 @@ def _window(keys: Sequence[str], order: Sequence[str], reverse: bool = False) ->
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must not tie within a group."""
+    """Rows grouped by ``keys`` and sorted by ``order``, which must not tie within a group.
+
+    Attributes:
+        light: The rows of the groups that fit one task.
+        heavy: The other rows, if there are any. They are sliced when a window first needs it.
+        n_slices: How many slices the heavy rows are cut into.
+        by_slice: Whether Spark knows that each partition of ``heavy`` is one slice.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     light: DataFrame
     heavy: DataFrame | None = None
     n_slices: int = 0
+    by_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -64,9 +74,9 @@ class OrderedGroups:
             return self.light
         return self.light.unionByName(self.heavy.drop(SLICE))
 
-    def map(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        """Apply a DataFrame step that does not need to see a group as a whole."""
-        heavy = None if self.heavy is None else step(self.heavy)
+    def map(self, step: Step, on_heavy: Step | None = None) -> OrderedGroups:
+        """Apply a DataFrame step. If it gathers groups in one task, give another ``on_heavy``."""
+        heavy = None if self.heavy is None else (on_heavy or step)(self.heavy)
         return replace(self, light=step(self.light), heavy=heavy)
 
     def where(self, condition: Column | str) -> OrderedGroups:
@@ -91,11 +101,11 @@ class OrderedGroups:
 
     def materialized(self) -> OrderedGroups:
         """The same groups, computed once for several uses."""
-        return self.map(materialize)
+        return replace(self.map(materialize), by_slice=False)
 
     def reordered(self, *order: str) -> OrderedGroups:
         """The same groups sorted another way."""
-        return replace(self.drop(SLICE), order=order)
+        return replace(self.drop(SLICE), order=order, by_slice=False)
 
     def aggregated(self, by: Sequence[str], *aggregates: Column) -> OrderedGroups:
         """Collapse each group to one row per value of ``by``, which becomes the order."""
@@ -132,21 +142,16 @@ class OrderedGroups:
             within=within,
         )
 
-    def with_counts(self, within: Sequence[str] = (), **conditions: Column) -> OrderedGroups:
-        """Add how many rows of the whole group, or of the row's stretch, meet each condition."""
-
-        def total(term: Column, window: WindowSpec) -> Column:
-            everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return F.sum(term).over(everything)
-
-        return self._with_carry(
-            {name: F.when(condition, 1).otherwise(0) for name, condition in conditions.items()},
-            local=total,
-            summary=F.sum,
-            carry=total,
-            stitch=lambda local, carry, _: F.coalesce(carry, local),
-            within=within,
-        )
+    def with_totals(self, within: Sequence[str] = (), **aggregates: Column) -> OrderedGroups:
+        """Add aggregates over the whole group, or over its rows that agree on ``within``."""
+        keys = (*self.keys, *within)
+        # Naming the order lets this share its sort, and often its pass, with the other windows.
+        whole = _window(keys, self.order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        light = self.light.withColumns({name: total.over(whole) for name, total in aggregates.items()})
+        if self.heavy is None:
+            return replace(self, light=light)
+        totals = self.heavy.groupBy(*keys).agg(*(total.alias(name) for name, total in aggregates.items()))
+        return replace(self, light=light, heavy=join_lookup(self.heavy, totals, keys))
 
     def with_neighbours(
         self,
@@ -172,8 +177,9 @@ class OrderedGroups:
         ]
         if loans:
             heavy = heavy.unionByName(materialize(reduce(DataFrame.unionByName, loans)))
+        heavy = heavy.repartitionById(self.n_slices, SLICE)
         heavy = heavy.withColumns(columns(_window((*self.keys, SLICE, *within), self.order)))
-        return replace(self, light=light, heavy=heavy.where("_own").drop("_own"))
+        return replace(self, light=light, heavy=heavy.where("_own").drop("_own"), by_slice=True)
 
     def solve(self, *recurrences: Recurrence, within: Sequence[str] = ()) -> OrderedGroups:
         """Add the columns of calculations in which each row builds on earlier results."""
@@ -182,9 +188,10 @@ class OrderedGroups:
         solved = replace(self, light=solve_partitions(light, keys, recurrences))
         if self.heavy is None:
             return solved
-        return replace(solved, heavy=solve_slices(self.fresh_slices(), keys, SLICE, recurrences))
+        heavy = solve_slices(self._fresh_slices(), keys, SLICE, recurrences)
+        return replace(solved, heavy=heavy, by_slice=False)
 
-    def fresh_slices(self) -> DataFrame:
+    def _fresh_slices(self) -> DataFrame:
         """The heavy rows in sorted order, each partition being one slice.
 
         The cuts come from a sample, so they are checkpointed: a retried task must find its rows
@@ -196,7 +203,7 @@ class OrderedGroups:
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def _sliced(self) -> DataFrame:
-        return self.heavy if SLICE in self.heavy.columns else self.fresh_slices()
+        return self.heavy if SLICE in self.heavy.columns else self._fresh_slices()
 
     def _with_adjacent(
         self,
@@ -276,8 +283,10 @@ class OrderedGroups:
             name: stitch(local(term, window), F.col("_carry")[name], window)
             for name, term in terms.items()
         }
-        heavy = heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left")
-        return replace(self, light=light, heavy=heavy.withColumns(stitched).drop("_piece", "_carry"))
+        if not self.by_slice:
+            heavy = heavy.repartitionById(self.n_slices, SLICE)
+        heavy = heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left").withColumns(stitched)
+        return replace(self, light=light, heavy=heavy.drop("_piece", "_carry"), by_slice=True)
 
     def _rows_to_lend(self, heavy: DataFrame, reach: int, backwards: bool) -> DataFrame:
         """Copies of the ``reach`` rows beside each cut, addressed to the slices beyond it."""

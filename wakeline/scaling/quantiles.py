@@ -6,16 +6,15 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import find_heavy_keys, join_lookup
 from wakeline.scaling.workspace import materialize
 
-SKETCH_ACCURACY = 1_000
-# Three times the rank error that the sketch guarantees.
-BRACKET_MARGIN = 3 / SKETCH_ACCURACY
+EVEN_BINS = 16_384
+BINS_PER_E_FOLD = 32
 
 
 def exact_quantiles(
@@ -28,67 +27,80 @@ def exact_quantiles(
     """One row per group with the named quantiles of ``value`` and any other ``aggregates``.
 
     Quantile ``p`` is interpolated at position ``p * (n - 1)`` of the sorted non-null values.
-    Spark's ``percentile`` holds a group's values in memory, so only light groups use it. Keys
-    must not be null. ``rows`` is read several times: materialize it first if it is costly.
+    Spark's ``percentile`` holds a group's values in memory, so only light groups use it. Keys must
+    not be null, nor values infinite. ``rows`` is read several times: materialize it if costly.
     """
     heavy_keys = find_heavy_keys(rows, keys)
     light, heavy = (rows, None) if heavy_keys is None else heavy_keys.split(rows)
     fractions = list(quantiles.values())
     groups = light.groupBy(*keys).agg(*aggregates, F.percentile(value, fractions).alias("_found"))
     if heavy is not None:
-        groups = groups.unionByName(_by_bracketing(heavy, keys, value, fractions, aggregates))
+        groups = groups.unionByName(_by_histogram(heavy, keys, value, fractions, aggregates))
     named = {name: F.col("_found")[place] for place, name in enumerate(quantiles)}
     return groups.withColumns(named).drop("_found")
 
 
-def _by_bracketing(
+def _by_histogram(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     fractions: Sequence[float],
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    """Bracket each quantile with a sketch, then rank only the values inside the brackets.
+    """Count the values in bins, then sort only the few bins that hold a wanted rank."""
+    rows = rows.withColumn("_value", F.col(value).cast("double"))
+    extent = (F.count("_value").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    groups = materialize(rows.groupBy(*keys).agg(*aggregates, *extent))
+    binned = join_lookup(rows.dropna(subset="_value"), groups.select(*keys, "_n", "_low", "_high"), keys)
+    binned = binned.withColumn("_bin", _bin())
+
+    # A group has fewer than 62,000 bins, whatever its values.
+    up_to_bin = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_bin"))
+    ranks = [nearest(_position(fraction)) for fraction in fractions for nearest in (F.floor, F.ceil)]
+    wanted = (
+        binned.groupBy(*keys, "_n", "_bin")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_end", up_to_bin)
+        .where(reduce(operator.or_, map(_holds, ranks)))
+        .select(*keys, "_bin", (F.col("_end") - F.col("_size")).alias("_below"))
+    )
+    values = (
+        join_lookup(binned, wanted, [*keys, "_bin"], "inner")
+        .groupBy(*keys, "_n", "_below", "_value")
+        .agg(F.count("*").alias("_size"))
+    )
+    found = (
+        OrderedGroups.of(materialize(values), [*keys, "_below"], ["_value"])
+        .with_running_sums(_end=F.col("_size"))
+        .with_columns(_end=F.col("_below") + F.col("_end"))
+        .rows()
+        .groupBy(*keys)
+        .agg(F.array(*map(_interpolated, fractions)).alias("_found"))
+    )
+    return groups.drop("_n", "_low", "_high").join(found, list(keys), "left")
+
 
-    The values between two brackets collapse into one counted span before the shuffle, so that
-    less than a hundredth of the rows per quantile is ever sorted.
+def _bin() -> Column:
+    """A number that never falls as the value rises.
+
+    It adds an even scale, which resolves narrow ranges such as times, to a logarithmic one, which
+    resolves long tails such as speeds.
     """
-    number = F.col(value).cast("double")
-    edges = [min(1.0, max(0.0, p + side * BRACKET_MARGIN)) for p in fractions for side in (-1, 1)]
-    groups = materialize(
-        rows.groupBy(*keys).agg(
-            *aggregates,
-            F.count(number).alias("_n"),
-            F.percentile_approx(number, edges, SKETCH_ACCURACY).alias("_edges"),
-        )
-    )
+    value, low, high = (F.col(name) / 2 for name in ("_value", "_low", "_high"))
+    even = F.when(high > low, (value - low) / (high - low) * EVEN_BINS).otherwise(0)
+    return F.floor(even + F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_E_FOLD)
 
-    brackets = [(F.col("_edges")[i], F.col("_edges")[i + 1]) for i in range(0, len(edges), 2)]
-    inside = reduce(operator.or_, (number.between(low, high) for low, high in brackets))
-    passed = sum((number > high).cast("int") for _, high in brackets)
-    spans = (
-        join_lookup(rows.where(number.isNotNull()), groups.select(*keys, "_n", "_edges"), keys)
-        .groupBy(*keys, "_n", passed.alias("_passed"), F.when(inside, number).alias("_inside"))
-        .agg(F.min(number).alias("_low"), F.max(number).alias("_high"), F.count("*").alias("_size"))
-    )
-    ranked = OrderedGroups.of(materialize(spans), keys, ["_low"])
-    ranked = ranked.with_running_sums(_end=F.col("_size")).rows()
-    found = ranked.groupBy(*keys).agg(F.array(*map(_interpolated, fractions)).alias("_found"))
-    return groups.drop("_n", "_edges").join(found, list(keys), "left")
 
+def _position(fraction: float) -> Column:
+    return (F.col("_n") - 1) * fraction
 
-def _interpolated(fraction: float) -> Column:
-    position = (F.col("_n") - 1) * fraction
-    below, above = F.max(_value_at(F.floor(position))), F.max(_value_at(F.ceil(position)))
-    return below + (above - below) * F.max(position - F.floor(position))
 
+def _holds(rank: Column) -> Column:
+    """Whether a 0-based rank is among the ``_size`` values that come before rank ``_end``."""
+    return rank.between(F.col("_end") - F.col("_size"), F.col("_end") - 1)
 
-def _value_at(rank: Column) -> Column:
-    """The value of a 0-based rank on the span that holds it, and null on other spans."""
-    first, last = F.col("_end") - F.col("_size"), F.col("_end") - 1
-    value = (
-        F.when(rank == last, F.col("_high"))
-        .when((rank == first) | (F.col("_low") == F.col("_high")), F.col("_low"))
-        .otherwise(F.raise_error("a quantile fell outside the bracket that its sketch gave"))
-    )
-    return F.when(rank.between(first, last), value)
+
+def _interpolated(fraction: float) -> Column:
+    position = _position(fraction)
+    below, above = (F.max(F.when(_holds(nearest(position)), F.col("_value"))) for nearest in (F.floor, F.ceil))
+    return below + (above - below) * F.max(position - F.floor(position))

@@ -15,6 +15,8 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their generated code; the default cache of 100 classes evicts it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A megabyte of compressed reports is a second of work, too much for the smallest task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -6,19 +6,31 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder on any file system that Spark can reach, unless it exists. Returns ``path``."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    files, folder = _locate(spark, path)
+    files.mkdirs(folder)
     return path
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a path is reached through the operating system, not through a cluster's storage."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One subfolder, named ``v<number>`` or ``v<number>-<tag>``."""
@@ -39,8 +51,6 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def committed(self) -> list[Version]:
         """The complete versions, oldest first."""
@@ -65,20 +75,22 @@ class VersionedFolder:
         number = max((version.number for version in self._started()), default=0) + 1
         path = f"{self.root}/v{number:06d}" + (f"-{tag}" if tag else "")
         yield path
-        self._files.create(self._path(path, COMMIT_MARKER), False).close()
+        files, marker = _locate(self._spark, f"{path}/{COMMIT_MARKER}")
+        files.create(marker, False).close()
 
     def _read(self, versions: list[Version], name: str, schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{v.path}/{name}" for v in versions))
 
     def _started(self) -> list[Version]:
+        files, root = _locate(self._spark, self.root)
         versions = []
-        if self._files.exists(self._path(self.root)):
-            for entry in self._files.listStatus(self._path(self.root)):
-                name = entry.getPath().getName()
-                number, _, tag = name[1:].partition("-")
-                if name.startswith("v") and number.isdigit():
-                    versions.append(Version(int(number), tag, f"{self.root}/{name}"))
+        for entry in files.listStatus(root) if files.exists(root) else ():
+            name = entry.getPath().getName()
+            number, _, tag = name[1:].partition("-")
+            if name.startswith("v") and number.isdigit():
+                versions.append(Version(int(number), tag, f"{self.root}/{name}"))
         return sorted(versions)
 
     def _is_committed(self, version: Version) -> bool:
-        return self._files.exists(self._path(version.path, COMMIT_MARKER))
+        files, marker = _locate(self._spark, f"{version.path}/{COMMIT_MARKER}")
+        return files.exists(marker)

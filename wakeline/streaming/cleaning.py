@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +15,7 @@ from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.workspace import materialize
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 from wakeline.sources.versions import VersionedFolder
-from wakeline.streaming.job import EVENT_TIME, WatermarkedJob, is_timely, version_per_batch
+from wakeline.streaming.job import EVENT_TIME, WatermarkedJob, is_stored, is_timely
 
 
 class LiveDeduplication(WatermarkedJob):
@@ -67,7 +67,7 @@ class LiveCleaning(LiveDeduplication):
         self._batches = VersionedFolder(self.spark, f"{self.folder}/cleaned")
 
     def deliver(self, first_copies: DataFrame) -> DataStreamWriter:
-        return version_per_batch(self._points(first_copies), self._batches, self._clean_batch)
+        return self._points(first_copies).writeStream.foreachBatch(self._take_batch)
 
     def read(self) -> DataFrame:
         derived = {name: F.lit(0.0) for name in STEP_COLUMNS} | {"leg_seq": F.lit(0).cast("bigint")}
@@ -77,14 +77,18 @@ class LiveCleaning(LiveDeduplication):
         project = self.settings.project
         return first_copies.where(has_position(project)).withColumns(position_columns(project)).drop("n_copies")
 
-    def _clean_batch(self, batch: DataFrame, path: str) -> None:
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Even a repeated batch must be read, or the deduplication before it would not save its state.
         points = materialize(batch)
         latest_t = points.agg(F.max("t").cast("double")).first()[0]
-        is_recent = F.lit(True) if latest_t is None else F.col("t") >= latest_t - self.settings.leg_gap
+        if latest_t is not None and not is_stored(batch_id, self._batches):
+            with self._batches.new_version(str(batch_id)) as path:
+                self._clean(points, F.col("t") >= latest_t - self.settings.leg_gap, path)
 
+    def _clean(self, points: DataFrame, is_recent: Column, path: str) -> None:
         rows = points.withColumn("written_leg", F.lit(None).cast("bigint"))
         if (previous := self._batches.current()) is not None:
-            carried = batch.sparkSession.read.parquet(f"{previous.path}/carried")
+            carried = points.sparkSession.read.parquet(f"{previous.path}/carried")
             rows = rows.unionByName(carried, allowMissingColumns=True)
         rules = speed_rules(self.settings)
         survives = F.col(rules[-1].name)
@@ -105,11 +109,10 @@ class LiveCleaning(LiveDeduplication):
     def _continue_tracks(self, survivors: OrderedGroups) -> DataFrame:
         """Add steps, ``leg_seq`` and ``long_enough``, going on from the rows already written."""
         settings, written = self.settings, F.col("written_leg")
+        counted = survivors.with_totals(_size=F.count("*"), _written=F.count(written))
         return (
-            add_legs(add_steps(survivors, settings.metric), settings.leg_gap)
-            .with_next("t")
+            add_legs(add_steps(counted.with_next("t"), settings.metric), settings.leg_gap)
             .with_last_known(_earlier_legs=written - F.col("leg_seq"))
-            .with_counts(_size=F.lit(True), _written=written.isNotNull())
             .with_columns(
                 leg_seq=F.coalesce(written, F.col("leg_seq") + F.col("_earlier_legs"), "leg_seq"),
                 long_enough=(F.col("_written") > 0) | is_long_enough("_size", settings.min_rows, "track"),

@@ -11,7 +11,7 @@ from wakeline.scaling.workspace import materialize
 from wakeline.sources import feed
 from wakeline.sources.drops import number_lines, scan_drops
 from wakeline.sources.versions import VersionedFolder, make_folder
-from wakeline.streaming.job import LiveJob, version_per_batch
+from wakeline.streaming.job import LiveJob, is_stored
 
 _REPORTS = "file_name string, id string, t bigint, lon double, lat double, x double, y double"
 _QUARANTINE = "file_name string, line_no bigint, reason string, raw_line string"
@@ -28,7 +28,7 @@ class DropIngest(LiveJob):
         self._batches = VersionedFolder(spark, f"{self.folder}/loaded")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"loaded": version_per_batch(self.source, self._batches, self._load)}
+        return {"loaded": self.source.writeStream.foreachBatch(self._load)}
 
     def read(self) -> DataFrame:
         return self._batches.read_all("reports", _REPORTS)
@@ -37,8 +37,11 @@ class DropIngest(LiveJob):
         """The lines that could not be loaded."""
         return self._batches.read_all("quarantine", _QUARANTINE)
 
-    def _load(self, text: DataFrame, path: str) -> None:
+    def _load(self, text: DataFrame, batch_id: int) -> None:
+        if is_stored(batch_id, self._batches):
+            return
         parsed = materialize(feed.parse_lines(number_lines(text)))
-        reports = project_mercator(feed.accepted(parsed))
-        reports.select(StructType.fromDDL(_REPORTS).names).write.parquet(f"{path}/reports")
-        feed.refused(parsed).write.parquet(f"{path}/quarantine")
+        reports = project_mercator(feed.accepted(parsed)).select(StructType.fromDDL(_REPORTS).names)
+        with self._batches.new_version(str(batch_id)) as path:
+            reports.write.parquet(f"{path}/reports")
+            feed.refused(parsed).write.parquet(f"{path}/quarantine")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +14,12 @@ from pyspark.sql.types import StructType
 from wakeline.functions.ais import MAX_DELAY
 from wakeline.functions.times import delay_seconds
 from wakeline.operators.normalize import has_id_and_time
+from wakeline.session import session_settings
 from wakeline.sources.versions import VersionedFolder, make_folder
 
 EVENT_TIME = "event_time"
 END_OF_TIME = datetime.datetime(9999, 1, 1, tzinfo=datetime.UTC)
+_BATCH_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def is_timely() -> Column:
@@ -53,9 +54,14 @@ class LiveJob(ABC):
             for name, writer in self.writers().items()
         ]
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        queries = self.start(availableNow=True)
+    def catch_up(self, more_follows: bool = False) -> None:
+        """Process everything that has arrived, then stop.
+
+        If ``more_follows`` at once, the results that this makes final are left for the next
+        batch to write, which saves a batch of their own.
+        """
+        with session_settings(self.spark, {_BATCH_WITHOUT_DATA: str(not more_follows)}):
+            queries = self.start(availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -84,7 +90,7 @@ class WatermarkedJob(LiveJob):
 
     def finish(self) -> None:
         """Move the job's clock to the end of time, which releases all that is held back."""
-        self.catch_up()
+        self.catch_up(more_follows=True)
         tick = self.spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).alias(EVENT_TIME))
         tick.write.mode("append").parquet(self._clock_folder())
         self.catch_up()
@@ -122,18 +128,7 @@ class AggregatingJob(WatermarkedJob):
         return self.stored("results", self.results().schema)
 
 
-def version_per_batch(
-    rows: DataFrame, versions: VersionedFolder, write: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """A writer that turns each batch into one version, however often Spark presents the batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = versions.current()
-        if current is not None and int(current.tag) >= batch_id:
-            # Stateful steps before the sink save their state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with versions.new_version(str(batch_id)) as path:
-            write(batch, path)
-
-    return rows.writeStream.foreachBatch(handle)
+def is_stored(batch_id: int, versions: VersionedFolder) -> bool:
+    """Whether a batch is among versions tagged with batch ids. After a stop, Spark repeats one."""
+    current = versions.current()
+    return current is not None and int(current.tag) >= batch_id

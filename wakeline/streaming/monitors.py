@@ -16,7 +16,7 @@ from wakeline.operators.zones import ZoneIndex
 from wakeline.session import session_settings
 from wakeline.settings import LEG_GAP
 from wakeline.sources.versions import VersionedFolder
-from wakeline.streaming.job import EVENT_TIME, AggregatingJob, LiveJob, is_timely, version_per_batch
+from wakeline.streaming.job import EVENT_TIME, AggregatingJob, LiveJob, is_stored, is_timely
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -94,15 +94,19 @@ class LatestPositions(LiveJob):
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"positions": version_per_batch(self._candidates, self._table, self._upsert)}
+        return {"positions": self._candidates.writeStream.foreachBatch(self._upsert)}
 
     def read(self) -> DataFrame:
         return self._table.read_current("rows", self._candidates.schema)
 
-    def _upsert(self, batch: DataFrame, path: str) -> None:
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        if is_stored(batch_id, self._table):
+            return
         newest_then_first = F.struct("t", F.bitwise_not("row_id"))
-        merged = self.read().unionByName(batch).groupBy("id").agg(
+        vessels = self.read().unionByName(batch).groupBy("id")
+        merged = vessels.agg(
             F.max_by(F.struct(*self.DETAILS), newest_then_first).alias("latest"),
             F.sum("n_reports").alias("n_reports"),
         )
-        merged.select("id", "latest.*", "n_reports").write.parquet(f"{path}/rows")
+        with self._table.new_version(str(batch_id)) as path:
+            merged.select("id", "latest.*", "n_reports").write.parquet(f"{path}/rows")

@@ -8,9 +8,17 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.session import session_settings
+from wakeline.sources.versions import is_on_local_disk
 from wakeline.streaming.job import LiveJob
 
 WAVES = 3
+# On a local disk, Spark's default way to rename a checkpoint file starts several shell commands.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def replay(
@@ -28,9 +36,10 @@ def replay(
     """
     fractions = [wave / n_waves for wave in range(n_waves)]
     starts = archive.agg(F.percentile_approx(order, fractions, 100)).first()[0] or [0]
-    for start, end in pairwise(starts):
-        deliver(archive.where((order >= start) & (order < end)))
-        job.catch_up()
-    deliver(archive.where(order >= starts[-1]))
-    job.finish()
+    with session_settings(job.spark, _LOCAL_DISK if is_on_local_disk(job.spark, job.folder) else {}):
+        for start, end in pairwise(starts):
+            deliver(archive.where((order >= start) & (order < end)))
+            job.catch_up(more_follows=True)
+        deliver(archive.where(order >= starts[-1]))
+        job.finish()
     return job.read()
