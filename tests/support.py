@@ -1,11 +1,78 @@
 """Helpers for building small inputs and for comparing results."""
 
+import inspect
+from importlib import import_module
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wakeline.operators.cleaning import clean
+from wakeline.operators.normalize import as_tracks
+from wakeline.settings import CleaningSettings
 from wakeline.sources.tables import SCHEMAS
 
+REPORTS = "row_id bigint, id bigint, t bigint, lon double, lat double"
+JOB_MODULES = ("cleaning", "stages", "files", "maintenance", "diagnostics", "tracks", "traffic", "live")
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow keeps Python workers out of every later scan."""
+    schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def reports(spark, rows, extra=""):
+    """Standard reports from ``(id, t, lon, lat, ...)`` tuples, delivered in the order given."""
+    return frame(spark, [(place, *row) for place, row in enumerate(rows)], REPORTS + extra)
+
+
+def cleaned(spark, rows, extra="", **settings):
+    """Such rows as cleaned tracks, by default with no limit on speed or length."""
+    lenient = CleaningSettings(**{"min_rows": 0, "max_speed": float("inf"), **settings})
+    return clean(as_tracks(reports(spark, rows, extra)), lenient)
+
+
+def values(rows, *columns, by=None):
+    """Collect columns as sorted tuples, or as plain values if there is one, ordered ``by`` another."""
+    collected = sorted(rows.collect(), key=lambda row: [row[name] for name in ([by] if by else columns)])
+    picked = [tuple(row[name] for name in columns) for row in collected]
+    return picked if len(columns) > 1 else [value for (value,) in picked]
+
+
+def metres(lon1, lat1, lon2, lat2):
+    """The great-circle distance, from the angle between two unit vectors."""
+
+    def vector(lon, lat):
+        lon, lat = np.radians(lon), np.radians(lat)
+        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    a, b = vector(lon1, lat1), vector(lon2, lat2)
+    return 6371008.8 * 2 * np.arctan2(np.linalg.norm(a - b), np.linalg.norm(a + b))
+
+
+def jobs_in(module_name):
+    """The ready-made jobs of one module of ``wakeline.plans``, by name."""
+    module = import_module(f"wakeline.plans.{module_name}")
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def jobs_with_sql():
+    """Each job that has a SQL statement beside it, as ``name: (job, statement)``."""
+    return {
+        name: (job, statement)
+        for module in JOB_MODULES
+        for name, job in jobs_in(module).items()
+        if (statement := getattr(import_module(f"wakeline.plans.{module}_sql"), name.upper(), None))
+    }
+
 
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""

@@ -64,7 +64,7 @@ def forecast_next_step(cleaned: OrderedGroups) -> DataFrame:
     blend = [1.0, 0.0] * 3
     if not examples.where(F.col("label") != 0).isEmpty():
         model = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
-        blend = model.fit(as_vectors(examples, names)).coefficients.round(6).tolist()
+        blend = model.fit(as_vectors(examples, names)).coefficients.toArray().round(6).tolist()
     predicted = {
         f"predicted_d{axis}": sum(share * term for share, term in zip(blend, terms[axis])) for axis in terms
     }

@@ -17,6 +17,7 @@ from wakeline.functions.geo import angle_change, great_circle_m
 from wakeline.functions.grid import key_of_position, key_to_cell, keys_around
 from wakeline.functions.numbers import interpolate
 from wakeline.operators.lanes import as_links, link_length_m, nearest_first
+from wakeline.operators.steps import STILL_SPEED, elapsed, true_step_m
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
@@ -31,14 +32,18 @@ JOINING_COST = 400_000
 
 _ENDS = ["tile_degrees", "origin", "target"]
 _PATCH = ["tile_degrees", "tile_x", "tile_y"]
-_PATHS = "tile_degrees int, origin bigint, target bigint, path array<struct<lon: double, lat: double>>"
+_PATHS = (
+    "tile_degrees int, origin bigint, target bigint, "
+    "path array<struct<lon: double, lat: double, pace: double>>"
+)
 
 
 def fill_gaps(cleaned: OrderedGroups) -> DataFrame:
     """Waypoints through each silence, from the last position before it to the first after it.
 
-    ``leg_seq`` is the leg that follows, and ``estimated_t`` assumes an even speed. ``method`` is
-    ``lanes``, or ``direct`` where no lane leads between the ends or they are too close for one.
+    ``leg_seq`` is the leg that follows. ``estimated_t`` spreads the silence over the path, going
+    slower where others did. ``method`` is ``lanes``, or ``direct`` where no lane leads between the
+    ends or they are too close for one.
     """
     steps = materialize(
         cleaned.rows()
@@ -76,27 +81,32 @@ def _tile(east: Column | int = 0, north: Column | int = 0) -> dict[str, Column]:
 
 
 def _links_by_patch(steps: DataFrame, sizes: list[int]) -> DataFrame:
-    """The links with their cost and the mean position of their ends, copied to nine patches each."""
+    """The links with their cost, mean end position and seconds per metre, in nine patches each."""
     n_vessels = F.col("n_vessels")
     length_m = link_length_m("origin", "target", TILE_CELLS / F.col("tile_degrees"))
     return (
         _on_grid(steps, F.explode(F.lit(sizes).cast("array<int>")))
         .where(F.col("origin") != F.col("target"))
         .groupBy(*_ENDS)
-        .agg(F.count_distinct("id").alias("n_vessels"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+        .agg(
+            F.count_distinct("id").alias("n_vessels"),
+            F.avg("lon").alias("lon"),
+            F.avg("lat").alias("lat"),
+            (1 / F.avg(F.greatest(true_step_m() / elapsed(), F.lit(STILL_SPEED)))).alias("pace"),
+        )
         .where(n_vessels >= MIN_VESSELS)
         .withColumn("cost", length_m * (0.25 + 2 / F.sqrt(n_vessels)))
         .withColumn("east", F.explode(F.lit([-1, 0, 1])))
         .withColumn("north", F.explode(F.lit([-1, 0, 1])))
         .withColumns(_tile(F.col("east"), F.col("north")))
-        .select(*(F.col(name).alias(name) for name in (*_PATCH, "origin", "target", "cost", "lon", "lat")))
+        .select(*_PATCH, "origin", "target", "cost", "lon", "lat", "pace")
     )
 
 
 def _route_patch(requests: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     """The positions between the ends of each request that can be routed; one search per origin."""
     network = as_links(links["origin"], links["target"], links["cost"])
-    arrival = {(link.origin, link.target): {"lon": link.lon, "lat": link.lat} for link in links.itertuples()}
+    arrival = links.set_index(["origin", "target"])[["lon", "lat", "pace"]].to_dict("index")
     found = []
     for (size, origin), targets in requests.groupby(["tile_degrees", "origin"])["target"]:
         joining = JOINING_COST * size / TILE_CELLS
@@ -115,16 +125,17 @@ def _route_patch(requests: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _waypoints(gaps: DataFrame) -> DataFrame:
-    start, end = (
-        F.array(F.struct(F.col(f"{side}lon").alias("lon"), F.col(f"{side}lat").alias("lat")))
-        for side in ("prev_", "")
-    )
+    def known_end(lon: str, lat: str) -> Column:
+        return F.array(F.struct(lon, lat, F.lit(None))).cast(gaps.schema["path"].dataType)
+
+    start, end = known_end("prev_lon", "prev_lat"), known_end("lon", "lat")
     points = F.coalesce(F.concat(start, "path", end), F.concat(start, end))
     # A gap has at most as many waypoints as its patch has cells.
     gap = Window.partitionBy("id", "leg_seq")
     along = gap.orderBy("point_no")
     step_m = great_circle_m(F.lag("lon").over(along), F.lag("lat").over(along), "lon", "lat")
-    share = F.coalesce(F.try_divide("sailed_m", F.max("sailed_m").over(gap)), "point_no")
+    pace = F.coalesce("pace", F.lag("pace").over(along), F.lit(1.0))
+    share = F.coalesce(F.try_divide("usual_s", F.max("usual_s").over(gap)), "point_no")
     return (
         gaps.select(
             "id",
@@ -135,7 +146,8 @@ def _waypoints(gaps: DataFrame) -> DataFrame:
             F.posexplode(points).alias("point_no", "point"),
         )
         .select("*", "point.*")
-        .withColumn("step_m", F.coalesce(step_m, F.lit(0.0)))
+        .withColumns({"step_m": F.coalesce(step_m, F.lit(0.0)), "pace": pace})
+        .withColumn("usual_s", F.sum(F.col("step_m") * F.col("pace")).over(along))
         .withColumn("sailed_m", F.sum("step_m").over(along))
         .withColumn("estimated_t", interpolate("prev_t", "t", share))
         .select("id", "leg_seq", "point_no", "estimated_t", "lon", "lat", "sailed_m", "method")

@@ -79,8 +79,7 @@ class DailyArchive:
 
     def finished_days(self) -> set[datetime.date]:
         """The days that are done, including those of which nothing was kept."""
-        lists = [f"{version.path}/days" for version in self._folder.committed()]
-        return {row[DAY] for row in self._spark.read.schema(f"{DAY} date").parquet(*lists).collect()}
+        return {row[DAY] for row in self._folder.read_all("days", f"{DAY} date").collect()}
 
     def backfill(self, reports: DataFrame, max_days: int | None = None, days_per_job: int = 32) -> list[datetime.date]:
         """Clean the oldest unfinished days, ``max_days`` of them or all, and say which they were."""
@@ -88,22 +87,29 @@ class DailyArchive:
         calendar = materialize(dated.select(DAY).distinct())
         pending = sorted({row[DAY] for row in calendar.collect()} - self.finished_days())[:max_days]
         for start in range(0, len(pending), days_per_job):
-            days = pending[start : start + days_per_job]
-            opens, closes = (
-                datetime.datetime.combine(day, clock, datetime.UTC)
-                for day, clock in ((days[0], datetime.time.min), (days[-1], datetime.time.max))
-            )
-            # The range repeats the list of days in a form that reaches the file scan.
-            delivered = dated.where(F.col("received_at").between(opens, closes) & F.col(DAY).isin(days))
-            tracks = _cleaned(delivered, self._settings, (DAY, "id"))
-            with self._folder.new_version() as path:
-                tracks.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{path}/tracks")
-                calendar.where(F.col(DAY).isin(days)).write.parquet(f"{path}/days")
+            self._store(dated, calendar, pending[start : start + days_per_job])
+        if self._folder.current() is None:
+            self._store(dated, calendar, [])
         return pending
 
-    def read(self, like: DataFrame) -> DataFrame:
-        """The rows of all finished days. ``like`` is any table with the columns of the input."""
-        nothing = _cleaned(like.withColumn(DAY, utc_date_of("received_at")).limit(0), self._settings)
-        reader = self._spark.read.schema(nothing.schema)
-        stored = [reader.parquet(f"{version.path}/tracks") for version in self._folder.committed()]
-        return reduce(DataFrame.unionByName, stored) if stored else nothing
+    def read(self) -> DataFrame:
+        """The rows of all finished days."""
+        versions = self._folder.committed()
+        if not versions:
+            raise FileNotFoundError(f"{self._folder.root} holds no archive")
+        reader = self._spark.read.schema(self._spark.read.parquet(f"{versions[-1].path}/schema").schema)
+        return reduce(DataFrame.unionByName, (reader.parquet(f"{v.path}/tracks") for v in versions))
+
+    def _store(self, dated: DataFrame, calendar: DataFrame, days: list[datetime.date]) -> None:
+        delivered = dated.where(F.col(DAY).isin(days))
+        if days:
+            # This repeats the list of days in a form that reaches the file scan.
+            opens = datetime.datetime.combine(days[0], datetime.time.min, datetime.UTC)
+            closes = datetime.datetime.combine(days[-1], datetime.time.max, datetime.UTC)
+            delivered = delivered.where(F.col("received_at").between(opens, closes))
+        tracks = _cleaned(delivered, self._settings, (DAY, "id"))
+        with self._folder.new_version() as path:
+            tracks.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{path}/tracks")
+            # If nothing is kept of these days, no other file tells a reader the columns.
+            tracks.limit(0).write.parquet(f"{path}/schema")
+            calendar.where(F.col(DAY).isin(days)).write.parquet(f"{path}/days")

@@ -7,7 +7,7 @@ handing a few remembered rows from each batch to the next. No group is ever held
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from wakeline.scaling.workspace import materialize
 
 Arrays = dict[str, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 Memory = pa.Table | None
 
 ROUNDING_NOISE = 1e-10
@@ -71,13 +72,13 @@ def solve_partitions(
 ) -> DataFrame:
     """Solve sorted partitions that hold whole groups."""
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Batches) -> Batches:
         memories = [None] * len(recurrences)
         for batch in batches:
-            solved, memories = _solve_batch(batch, keys, recurrences, memories)
+            solved, memories = solve_batch(batch, keys, recurrences, memories)
             yield from solved.to_batches()
 
-    return rows.mapInArrow(solve, _solved_schema(rows.schema, recurrences))
+    return _map_batches(rows, solve, recurrences)
 
 
 def solve_slices(
@@ -102,20 +103,28 @@ def solve_slices(
         endings |= _final_memories(stale, keys, slice_column, recurrences, corrections)
     shared_seeds = rows.sparkSession.sparkContext.broadcast(seeds)
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Batches) -> Batches:
         memories = None
         for batch in batches:
             memories = memories or shared_seeds.value[batch[slice_column][0].as_py()]
-            solved, memories = _solve_batch(batch, keys, recurrences, memories)
+            solved, memories = solve_batch(batch, keys, recurrences, memories)
             yield from solved.to_batches()
 
-    return materialize(rows.mapInArrow(solve, _solved_schema(rows.schema, recurrences)))
+    return materialize(_map_batches(rows, solve, recurrences))
 
 
-def _solved_schema(schema: StructType, recurrences: Sequence[Recurrence]) -> StructType:
+def _map_batches(
+    rows: DataFrame, solve: Callable[[Batches], Batches], recurrences: Sequence[Recurrence]
+) -> DataFrame:
     made = {name: kind for recurrence in recurrences for name, kind in recurrence.outputs.items()}
-    kept = [field for field in schema if field.name not in made]
-    return StructType(kept + [StructField(name, from_arrow_type(kind)) for name, kind in made.items()])
+    fields = [field for field in rows.schema if field.name not in made]
+    fields += [StructField(name, from_arrow_type(kind)) for name, kind in made.items()]
+    # mapInArrow cannot take columns whose names contain dots, so they go in under numbers.
+    names = rows.columns
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(names))))
+    return numbered.mapInArrow(
+        lambda batches: solve(batch.rename_columns(names) for batch in batches), StructType(fields)
+    )
 
 
 def _arrays(table: pa.Table, recurrence: Recurrence) -> Arrays:
@@ -132,12 +141,13 @@ def _with_outputs(table: pa.Table, arrays: Arrays, recurrence: Recurrence) -> pa
     return table
 
 
-def _solve_batch(
+def solve_batch(
     batch: pa.RecordBatch,
     keys: Sequence[str],
     recurrences: Sequence[Recurrence],
     memories: Sequence[Memory],
 ) -> tuple[pa.Table, list[Memory]]:
+    """Add the outputs of each recurrence in turn, and say what each remembers afterwards."""
     table = pa.Table.from_batches([batch])
     updated = []
     for recurrence, memory in zip(recurrences, memories):
@@ -186,12 +196,12 @@ def _final_memories(
     """Run each slice from its seed and fetch what it remembers at its end: one row per slice."""
     shared_seeds = rows.sparkSession.sparkContext.broadcast(seeds)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         number = memories = None
         for batch in batches:
             number = batch[slice_column][0].as_py()
             memories = memories or shared_seeds.value.get(number, [None] * len(recurrences))
-            _, memories = _solve_batch(batch, keys, recurrences, memories)
+            _, memories = solve_batch(batch, keys, recurrences, memories)
         if memories:
             packed = pa.array([[_pack(memory) for memory in memories]], pa.list_(pa.binary()))
             yield pa.record_batch({"number": [number], "memories": packed})

@@ -21,7 +21,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="wakeline-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -33,5 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    shared_folder(rows.sparkSession)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
