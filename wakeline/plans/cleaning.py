@@ -21,6 +21,7 @@ from wakeline.sources.tables import read_table
 NAUTICAL_SETTINGS = CleaningSettings(
     metric="haversine", speed_unit="knots", min_rows_scope="leg", max_rows=1000
 )
+MAX_SETTINGS = 1000
 
 
 def _run(spark: SparkSession, data_dir: str, **options: Any) -> CleaningRun:
@@ -116,8 +117,11 @@ def missing_coord_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each set of limits in ``cleaning_settings`` would remove and leave."""
+    rows = read_table(spark, data_dir, "cleaning_settings").take(MAX_SETTINGS + 1)
+    if len(rows) > MAX_SETTINGS:
+        raise ValueError(f"each set of limits is a cleaning run; compare at most {MAX_SETTINGS}")
     candidates = {
         row.settings_id: CleaningSettings(row.min_rows, row.max_speed, row.min_speed, row.leg_gap)
-        for row in read_table(spark, data_dir, "cleaning_settings").collect()
+        for row in rows
     }
     return accounting.compare_settings(inputs.points(spark, data_dir).keep("x", "y"), candidates)

@@ -44,4 +44,4 @@ def clean_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, reports = DailyArchive(spark, new_folder(spark, "days")), inputs.reports(spark, data_dir, "received_at")
     archive.backfill(reports, max_days=DAYS_IN_FIRST_SITTING)
     archive.backfill(reports)
-    return result(archive.read(reports), "report_id delivery_day shipid t dt speed leg_seq")
+    return result(archive.read(), "report_id delivery_day shipid t dt speed leg_seq")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -12,13 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wakeline.functions.ais import MAX_DELAY
-from wakeline.functions.times import delay_seconds
+from wakeline.functions.times import DAY_SECONDS, delay_seconds
 from wakeline.operators.normalize import has_id_and_time
 from wakeline.session import session_settings
 from wakeline.sources.versions import VersionedFolder, make_folder
 
 EVENT_TIME = "event_time"
-END_OF_TIME = datetime.datetime(9999, 1, 1, tzinfo=datetime.UTC)
+# A watermark starts at 1970, and Spark drops what is not after it. So that a clock that was reset
+# loses no rows, event times count from the year 1 instead: this many seconds, all whole days.
+_EPOCH_SHIFT_S = 719_162 * DAY_SECONDS
+_END_OF_TIME_S = 10**12
 _BATCH_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -27,6 +29,11 @@ def is_timely() -> Column:
     return has_id_and_time() & delay_seconds().between(0, MAX_DELAY)
 
 
+def window_start() -> Column:
+    """The epoch second at which the ``window`` of an aggregation by ``event_time`` opens."""
+    return F.unix_seconds("window.start") - _EPOCH_SHIFT_S
+
+
 class LiveJob(ABC):
     """Streaming queries over one ``source`` that keep everything they need under ``folder``.
 
@@ -91,24 +98,25 @@ class WatermarkedJob(LiveJob):
     def finish(self) -> None:
         """Move the job's clock to the end of time, which releases all that is held back."""
         self.catch_up(more_follows=True)
-        tick = self.spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).alias(EVENT_TIME))
-        tick.write.mode("append").parquet(self._clock_folder())
+        tick = F.timestamp_seconds(F.lit(_END_OF_TIME_S)).alias(EVENT_TIME)
+        self.spark.range(1, numPartitions=1).select(tick).write.mode("append").parquet(self._clock_folder())
         self.catch_up()
 
-    def watermarked(self, rows: DataFrame, event_time: Column, max_delay_s: int) -> DataFrame:
-        """Add ``event_time`` with a watermark that :meth:`finish` can advance.
+    def watermarked(self, rows: DataFrame, seconds: Column, max_delay_s: int) -> DataFrame:
+        """Add ``event_time`` from epoch ``seconds``, with a watermark that :meth:`finish` can advance.
 
         The closing tick joins the rows with nulls in all other columns. Nothing ever passes its
         own time, so it never shows in a result.
         """
         clock = self.spark.readStream.schema(f"{EVENT_TIME} timestamp").parquet(self._clock_folder())
-        timed = rows.withColumn(EVENT_TIME, event_time).unionByName(clock, allowMissingColumns=True)
+        timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(seconds + _EPOCH_SHIFT_S))
+        timed = timed.unionByName(clock, allowMissingColumns=True)
         # A row exactly on the watermark counts as late, so it has to trail one second more.
         return timed.withWatermark(EVENT_TIME, f"{max_delay_s + 1} seconds")
 
     def by_time_of_fix(self, timely: DataFrame) -> DataFrame:
         """:meth:`watermarked` by ``t``, for rows that are known to be timely."""
-        return self.watermarked(timely, F.timestamp_seconds("t"), MAX_DELAY)
+        return self.watermarked(timely, F.col("t"), MAX_DELAY)
 
     def _clock_folder(self) -> str:
         return make_folder(self.spark, f"{self.folder}/clock")

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.functions.ais import MAX_DELAY
 from wakeline.functions.geo import valid_position, wrap_lon
-from wakeline.functions.times import delay_seconds
+from wakeline.functions.times import MICROS, delay_seconds
 from wakeline.operators.normalize import has_id_and_time
 from wakeline.operators.zones import ZoneIndex
 from wakeline.session import session_settings
 from wakeline.settings import LEG_GAP
 from wakeline.sources.versions import VersionedFolder
-from wakeline.streaming.job import EVENT_TIME, AggregatingJob, LiveJob, is_stored, is_timely
+from wakeline.streaming.job import EVENT_TIME, AggregatingJob, LiveJob, is_stored, is_timely, window_start
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -53,10 +53,10 @@ class FeedHealth(AggregatingJob):
             "n_late": delay_seconds() > MAX_DELAY,
         }
         return (
-            self.watermarked(heard, F.col("received_at"), max_delay_s=0)
+            self.watermarked(heard, F.floor(F.unix_micros("received_at") / MICROS), max_delay_s=0)
             .groupBy("station_id", F.window(EVENT_TIME, "1 hour", "15 minutes"))
             .agg(F.count("*").alias("n_reports"), *(F.count_if(test).alias(n) for n, test in faults.items()))
-            .select("station_id", F.col("window.start").alias("window_start"), "n_reports", *faults)
+            .select("station_id", F.timestamp_seconds(window_start()).alias("window_start"), "n_reports", *faults)
         )
 
 
@@ -77,7 +77,7 @@ class ZoneOccupancy(AggregatingJob):
             .agg(F.count("*").alias("n_reports"))
             .groupBy("zone_id", "window")
             .agg(F.sum("n_reports").alias("n_reports"), F.count("*").alias("n_vessels"))
-            .select("zone_id", F.unix_seconds("window.start").alias("hour_start"), "n_reports", "n_vessels")
+            .select("zone_id", window_start().alias("hour_start"), "n_reports", "n_vessels")
         )
 
 
