@@ -6,7 +6,6 @@ plain longitude/latitude plane. Insideness follows the even-odd rule, and edges
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,49 +17,57 @@ from wakeline.functions.numbers import is_finite
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import Lookup
 
-_FINEST_CELLS_PER_DEGREE = 16.0
-_CELL_BUDGET = 50_000
-_CELL = ["_zone_x", "_zone_y"]
+_COLUMNS_PER_DEGREE = 2
+_MOST_ROWS_PER_DEGREE = 256
+_CELL_BUDGET = 100_000
+_CELL = ["_column", "_row"]
 
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """For each map cell, the zones that may cover it, with only the edges that can matter there."""
+    """For each map cell, the zones that may cover it, with only the edges at its latitude.
+
+    Cells are wide but very low, so a position is tested against a handful of edges even in a zone
+    with hundreds.
+    """
 
     cells: Lookup
-    cells_per_degree: float
+    rows_per_degree: float
 
     @classmethod
     def of(cls, zones: DataFrame) -> ZoneIndex:
-        """Build the index. Larger zones get coarser cells, which keeps its size in bounds."""
+        """Build the index. Larger zones get taller cells, which keeps its size in bounds."""
         outlines = _outlines(zones)
-        width, height = F.col("east") - F.col("west"), F.col("north") - F.col("south")
-        area, girth = outlines.agg(F.sum(width * height), F.sum(width + height)).first()
-        cell_degrees = max(math.sqrt((area or 0) / _CELL_BUDGET), (girth or 0) / _CELL_BUDGET)
-        per_degree = 1 / max(cell_degrees, 1 / _FINEST_CELLS_PER_DEGREE)
+        n_columns = (F.col("east") - F.col("west")) * _COLUMNS_PER_DEGREE + 1
+        (to_cover,) = outlines.agg(F.sum(n_columns * (F.col("north") - F.col("south")))).first()
+        rows_per_degree = min(_MOST_ROWS_PER_DEGREE, _CELL_BUDGET / (to_cover or 1))
 
-        def cells(low: str, high: str) -> Column:
+        def cells(low: str, high: str, per_degree: float) -> Column:
             return F.explode(F.sequence(cell_index(low, per_degree), cell_index(high, per_degree)))
 
         def in_row(edge: Column) -> Column:
-            ends = [F.floor(edge[end] * per_degree) for end in ("y1", "y2")]
-            return F.col("_zone_y").between(F.least(*ends), F.greatest(*ends))
+            ends = [F.floor(edge[end] * rows_per_degree) for end in ("y1", "y2")]
+            return F.col("_row").between(F.least(*ends), F.greatest(*ends))
 
+        corners_x = F.concat("_edges.x1", "_edges.x2")
         table = (
-            outlines.withColumn("_zone_y", cells("south", "north"))
-            .withColumn("edges", F.filter("edges", in_row))
-            .withColumn("_zone_x", cells("west", "east"))
-            .groupBy(*_CELL)
-            .agg(F.collect_list(F.struct("zone_id", "limit_knots", "edges")).alias("_zones"))
+            outlines.withColumn("_row", cells("south", "north", rows_per_degree))
+            .withColumn("_edges", F.filter("edges", in_row))
+            .withColumns({"_left": F.array_min(corners_x), "_right": F.array_max(corners_x)})
+            .withColumn("_column", cells("west", "east", _COLUMNS_PER_DEGREE))
+            .select(*_CELL, "zone_id", "limit_knots", "_edges", "_left", "_right")
         )
-        return cls(Lookup.of(table, _CELL), per_degree)
+        return cls(Lookup.of(table, _CELL), rows_per_degree)
 
     def join(self, positions: DataFrame) -> DataFrame:
         """One row per position and zone that holds it, with ``zone_id`` and ``limit_knots``."""
-        cell = {key: cell_index(c, self.cells_per_degree) for key, c in zip(_CELL, ("lon", "lat"))}
-        holding = F.filter("_zones", lambda zone: _encloses(zone["edges"], F.col("lon"), F.col("lat")))
-        near = self.cells.join(positions.withColumns(cell), "inner")
-        return near.select(*positions.columns, F.inline(holding)).drop("edges")
+        lon, lat = F.col("lon"), F.col("lat")
+        cell = {"_column": cell_index(lon, _COLUMNS_PER_DEGREE), "_row": cell_index(lat, self.rows_per_degree)}
+        return (
+            self.cells.join(positions.withColumns(cell), "inner")
+            .where(lon.between(F.col("_left"), F.col("_right")) & _encloses(F.col("_edges"), lon, lat))
+            .select(*positions.columns, "zone_id", "limit_knots")
+        )
 
 
 def _outlines(zones: DataFrame) -> DataFrame:

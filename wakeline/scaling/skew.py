@@ -17,6 +17,8 @@ MAX_LISTED_KEYS = 2_000
 MAX_SLICES = 32_768
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
+SMALLEST_TASK_ROWS = 10_000
+LARGEST_TASK_ROWS = 2_000_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -24,6 +26,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share some rows: one per core, unless that makes them tiny or huge."""
+    fewest, most = (math.ceil(n_rows / size) for size in (LARGEST_TASK_ROWS, SMALLEST_TASK_ROWS))
+    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys of a table that have more than :func:`max_group_rows` rows.
@@ -65,7 +73,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, prepared for joins with rows whose keys may be badly skewed.
+    """A table with few rows per key, prepared for joins with rows whose keys may be badly skewed.
 
     A table that is measured to be small is broadcast. Otherwise only its entries for the
     heaviest keys are, and the remaining rows take an ordinary shuffle join.

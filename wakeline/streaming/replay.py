@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.scaling.skew import tasks_for
 from wakeline.session import session_settings
 from wakeline.sources.versions import is_on_local_disk
 from wakeline.streaming.job import LiveJob
@@ -35,8 +36,13 @@ def replay(
     checkpoint for the next, so it never sees a wave that is half delivered.
     """
     fractions = [wave / n_waves for wave in range(n_waves)]
-    starts = archive.agg(F.percentile_approx(order, fractions, 100)).first()[0] or [0]
-    with session_settings(job.spark, _LOCAL_DISK if is_on_local_disk(job.spark, job.folder) else {}):
+    n_rows, starts = archive.agg(F.count("*"), F.percentile_approx(order, fractions, 100)).first()
+    starts = starts or [0]
+    # A stream keeps the number of partitions that it starts with, and cannot adapt it to its data.
+    settings = {"spark.sql.shuffle.partitions": str(tasks_for(job.spark, n_rows // n_waves))}
+    if is_on_local_disk(job.spark, job.folder):
+        settings |= _LOCAL_DISK
+    with session_settings(job.spark, settings):
         for start, end in pairwise(starts):
             deliver(archive.where((order >= start) & (order < end)))
             job.catch_up(more_follows=True)
