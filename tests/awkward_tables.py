@@ -20,7 +20,15 @@ STARTS = {
     9: (350.0, 80.0, 1_709_160_000),
     2**62: (-0.001, 0.0, -4000),
 }
-BAD_POSITIONS = [(None, 1.0), (1.0, None), (NAN, 0.0), (0.0, NAN), (INF, 0.0), (5.0, 90.0), (0.0, -INF)]
+BAD_POSITIONS = [
+    (None, 1.0),
+    (1.0, None),
+    (NAN, 0.0),
+    (0.0, NAN),
+    (INF, 0.0),
+    (5.0, 90.0),
+    (0.0, -INF),
+]
 
 
 def instant(seconds):
@@ -34,7 +42,9 @@ def position_reports(chance):
         for _ in range(21 if vessel == 2**62 else 110):
             t += chance.choices([1, 60, 300, 1800, 1801, 90_000], [2, 40, 14, 2, 2, 0.3])[0]
             if chance.random() < 0.15:
-                east, north = chance.choice([(0, 0), (0, 0), (0.0039, 0.0007), (-0.0039, 0), (0, -0.0011)])
+                east, north = chance.choice(
+                    [(0, 0), (0, 0), (0.0039, 0.0007), (-0.0039, 0), (0, -0.0011)]
+                )
             lon, lat = round(lon + east, 5), round(lat + north, 5)
             for _ in range(chance.choices([1, 2, 4], [20, 2, 1])[0]):
                 faults = [(lon, lat), (round(lon + 1, 5), lat), chance.choice(BAD_POSITIONS)]
@@ -50,7 +60,9 @@ def position_reports(chance):
             chance.choice([None, -1, 0, 5, 15]),
             chance.choice([None, "", "NA", ' "a",\\\r\n']),
             chance.choice([None, 1, 2, 99]),
-            instant((row[1] or 0) + chance.choices([-0.001, 0, 2.5, 3600, 3600.001], [1, 9, 9, 5, 1])[0]),
+            instant(
+                (row[1] or 0) + chance.choices([-0.001, 0, 2.5, 3600, 3600.001], [1, 9, 9, 5, 1])[0]
+            ),
         )
         for place, row in enumerate(rows)
     ]
@@ -60,33 +72,77 @@ def awkward_rows(seed=0):
     """Rows for every table, by name."""
     chance = random.Random(seed)
     reports = position_reports(chance)
-    forms = ["%Y-%m-%dT%H:%M:%SZ", " %Y-%m-%d %H:%M:%S.000001", "%d/%m/%Y %H:%M", "%d %b %Y %H:%M:%S", "%Y"]
+    forms = [
+        "%Y-%m-%dT%H:%M:%SZ",
+        " %Y-%m-%d %H:%M:%S.000001",
+        "%d/%m/%Y %H:%M",
+        "%d %b %Y %H:%M:%S",
+        "%Y",
+    ]
     lines = [",".join("" if value is None else str(value) for value in row[1:5]) for row in reports]
     updates = [
-        (n, chance.choice([row[0], 5000 + n % 7]), n % 4 == 0, *([None] * 4 if n % 4 == 0 else other[1:5]))
+        (
+            n,
+            chance.choice([row[0], 5000 + n % 7]),
+            n % 4 == 0,
+            *([None] * 4 if n % 4 == 0 else other[1:5]),
+        )
         for n, (row, other) in enumerate(zip(reports[:20] * 2, reports[20:]))
     ]
-    details = [(n, chance.choice([0, 7, 8, 77]), chance.choice([None, reports[n // 2][2]])) for n in range(30)]
-    details = [(*row, f"N{row[0]}", chance.choice([None, " ", "Tug ", "ALL"]), 1, None) for row in details]
+    details = [
+        (n, chance.choice([0, 7, 8, 77]), chance.choice([None, reports[n // 2][2]]))
+        for n in range(30)
+    ]
+    details = [
+        (*row, f"N{row[0]}", chance.choice([None, " ", "Tug ", "ALL"]), 1, None) for row in details
+    ]
     return {
         "position_reports": reports,
         "hashed_reports": [
-            (row[0], str(row[1] or ""), instant(row[2] or 0).strftime(chance.choice(forms)), *row[3:7])
+            (
+                row[0],
+                str(row[1] or ""),
+                instant(row[2] or 0).strftime(chance.choice(forms)),
+                *row[3:7],
+            )
             for row in reports
         ],
         "feed_lines": [("a", 0, "shipid,t,lon,lat"), ("B", 0, " shipid ,t,lon,lat"), ("c", 0, "")]
-        + [(chance.choice("aaaBBBcd"), 2 * n + 1, line) for n, line in enumerate([*lines, "", " ", "1,2"])],
+        + [
+            (chance.choice("aaaBBBcd"), 2 * n + 1, line)
+            for n, line in enumerate([*lines, "", " ", "1,2"])
+        ],
         "report_updates": [(*row, instant(86400 * (row[0] % 3))) for row in updates + updates[:5]],
         "vessel_details": details + details[:5],
-        "ports": [(1, "a", 0.0, 0.0, 900.0), (2, "a", 0.02, 0.0, 1500.0), (3, "b", -180.0, -10.0, 700.0)],
+        "ports": [
+            (1, "a", 0.0, 0.0, 900.0),
+            (2, "a", 0.02, 0.0, 1500.0),
+            (3, "b", -180.0, -10.0, 700.0),
+        ],
         "stations": [(1, "a", 0.0, 0.0, 2000.0), (2, "b", 180.0, -10.0, None)],
         "sea_zones": [
-            (1, "a", "fairway", 5.0, [(0.0, 0.0), (0.0, -1.0), (None, 3.0), (1.0, -1.0), (1.0, 0.0)]),
-            (2, "b", "reserve", None, [(-180.0, -50.0), (180.0, -50.0), (180.0, 85.0), (-180.0, 0.0)]),
+            (
+                1,
+                "a",
+                "fairway",
+                5.0,
+                [(0.0, 0.0), (0.0, -1.0), (None, 3.0), (1.0, -1.0), (1.0, 0.0)],
+            ),
+            (
+                2,
+                "b",
+                "reserve",
+                None,
+                [(-180.0, -50.0), (180.0, -50.0), (180.0, 85.0), (-180.0, 0.0)],
+            ),
             (3, "c", "reserve", None, [(0.0, 0.0), (1.0, 0.0)]),
             (4, "d", "reserve", None, []),
         ],
-        "cleaning_settings": [(1, "a", 20, 25.0, -0.5, 1800), (-2, "b", 0, 3.0, 0.5, 60), (3, "c", 999, 0.0, 0.0, 0)],
+        "cleaning_settings": [
+            (1, "a", 20, 25.0, -0.5, 1800),
+            (-2, "b", 0, 3.0, 0.5, 60),
+            (3, "c", 999, 0.0, 0.0, 0),
+        ],
     }
 
 
@@ -95,5 +151,9 @@ def write_tables(folder, rows_by_table):
     for name, columns in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
         records = [dict(zip(schema.names, row, strict=True)) for row in rows_by_table.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet", write_statistics=False)
+        pq.write_table(
+            pa.Table.from_pylist(records, schema),
+            f"{folder}/{name}.parquet",
+            write_statistics=False,
+        )
     return folder

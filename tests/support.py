@@ -15,7 +15,16 @@ from wakeline.settings import CleaningSettings
 from wakeline.sources.tables import SCHEMAS
 
 REPORTS = "row_id bigint, id bigint, t bigint, lon double, lat double"
-JOB_MODULES = ("cleaning", "stages", "files", "maintenance", "diagnostics", "tracks", "traffic", "live")
+JOB_MODULES = (
+    "cleaning",
+    "stages",
+    "files",
+    "maintenance",
+    "diagnostics",
+    "tracks",
+    "traffic",
+    "live",
+)
 
 
 def frame(spark, rows, schema):
@@ -37,8 +46,10 @@ def cleaned(spark, rows, extra="", **settings):
 
 
 def values(rows, *columns, by=None):
-    """Collect columns as sorted tuples, or as plain values if there is one, ordered ``by`` another."""
-    collected = sorted(rows.collect(), key=lambda row: [row[name] for name in ([by] if by else columns)])
+    """Collect columns as tuples, or one as plain values; sorted, or ordered ``by`` another."""
+    collected = sorted(
+        rows.collect(), key=lambda row: [row[name] for name in ([by] if by else columns)]
+    )
     picked = [tuple(row[name] for name in columns) for row in collected]
     return picked if len(columns) > 1 else [value for (value,) in picked]
 
@@ -83,7 +94,7 @@ def run_sql(statement, data_dir):
 
 
 def assert_same_table(actual, expected):
-    """Compare two Arrow tables in any row order, allowing for rounding in floating-point columns."""
+    """Compare two Arrow tables in any row order, allowing for floating-point rounding."""
     actual, expected = _comparable(actual), _comparable(expected)
     assert list(zip(actual.column_names, actual.schema.types)) == list(
         zip(expected.column_names, expected.schema.types)
@@ -98,7 +109,9 @@ def assert_same_table(actual, expected):
 
 
 def _comparable(table):
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    types = [
+        pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types
+    ]
     table = table.cast(pa.schema(zip(table.column_names, types)))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -26,7 +26,9 @@ def kalman_with_matrices(times, positions):
     for dt, position in zip(np.diff(times), positions[1:]):
         move = np.array([[1, dt], [0, 1]])
         state = move @ state
-        covariance = move @ covariance @ move.T + 0.001 * np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]])
+        covariance = (
+            move @ covariance @ move.T + 0.001 * np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]])
+        )
         gain = covariance[:, 0] / (covariance[0, 0] + 2500)
         state = state + gain * (position - state[0])
         covariance = covariance - np.outer(gain, covariance[0])
@@ -62,7 +64,9 @@ def strands_one_by_one(leg):
 
 def test_strands_match_a_plain_scan(spark, either_path):
     chance = np.random.default_rng(5)
-    times = np.cumsum(chance.choice([20, 60, 300, 700, 1801], 60, p=[0.3, 0.3, 0.2, 0.17, 0.03])).tolist()
+    times = np.cumsum(
+        chance.choice([20, 60, 300, 700, 1801], 60, p=[0.3, 0.3, 0.2, 0.17, 0.03])
+    ).tolist()
     rows = [(1, t, float(chance.choice([179.999, -179.999, 10, 10.1, 50])), 5.0) for t in times]
     rows += [(2, 0, 0.0, 0.0), (2, 60, 9.0, 9.0), (2, 120, 0.001, 0.0)]
     actual = values(assign_strands(cleaned(spark, rows)).rows(), "strand", by="row_id")
@@ -101,8 +105,17 @@ def awkward_shapes():
         "at the limit": [(0, 0), (100, 50), (200, 0)],
         "single": [(1, 1)],
     }
-    rows = [(v, i, float(x), float(y)) for v, s in enumerate(shapes.values()) for i, (x, y) in enumerate(s)]
-    later_legs = [(0, 5000, 0.0, 0.0), (0, 9000, 0.0, 0.0), (0, 9001, 500.0, 0.0), (0, 9002, 0.0, 0.0)]
+    rows = [
+        (v, i, float(x), float(y))
+        for v, s in enumerate(shapes.values())
+        for i, (x, y) in enumerate(s)
+    ]
+    later_legs = [
+        (0, 5000, 0.0, 0.0),
+        (0, 9000, 0.0, 0.0),
+        (0, 9001, 500.0, 0.0),
+        (0, 9002, 0.0, 0.0),
+    ]
     return sorted(rows + later_legs)
 
 

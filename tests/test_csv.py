@@ -7,11 +7,23 @@ import pytest
 from tests.support import frame, values
 from wakeline.session import session_settings
 from wakeline.sources import csv_export, drops, feed
+from wakeline.sources.csv_table import number_in_file_order, read_reports_csv
 
 ARCHIVE = "file_name string, line_no bigint, raw_line string"
 FILES = {
-    "a.csv": ["shipid,t,lon,lat", "7,10,1.5,2", "", "7,11,NA", " ,12,0,0", "shipid,t,lon,lat", '"7",13,1e1,x'],
-    "b +%20.csv": ['LAT,"NOTE, FREE",TIMESTAMP,LON,VESSEL_HASH', '3,"a, ""b""",1970-01-02 00:00:00,4,Ab'],
+    "a.csv": [
+        "shipid,t,lon,lat",
+        "7,10,1.5,2",
+        "",
+        "7,11,NA",
+        " ,12,0,0",
+        "shipid,t,lon,lat",
+        '"7",13,1e1,x',
+    ],
+    "b +%20.csv": [
+        'LAT,"NOTE, FREE",TIMESTAMP,LON,VESSEL_HASH',
+        '3,"a, ""b""",1970-01-02 00:00:00,4,Ab',
+    ],
     "c.csv": ["shipid,clock,lon,lat", "7,10,1,2"],
     "d.csv": ["shipid,t,lon,lat"],
     "e.csv": ["t,shipid,lon,lat", "2024-02-30 00:00:00,8,0,0", "-5,8,0,0"],
@@ -32,12 +44,18 @@ REFUSED = [
 
 
 def archive(spark, files):
-    return frame(spark, [(name, *line) for name, lines in files.items() for line in enumerate(lines)], ARCHIVE)
+    return frame(
+        spark,
+        [(name, *line) for name, lines in files.items() for line in enumerate(lines)],
+        ARCHIVE,
+    )
 
 
 def check_folder(spark, folder):
     lines = feed.load_lines(drops.read_drops(spark, str(folder)))
-    assert values(feed.accepted(lines), "row_id", "file_name", "line_no", "id", "t", "lon", "lat") == LOADED
+    assert values(
+        feed.accepted(lines), "row_id", "file_name", "line_no", "id", "t", "lon", "lat"
+    ) == LOADED
     assert values(feed.refused(lines), "file_name", "line_no", "reason") == REFUSED
 
 
@@ -54,7 +72,9 @@ def test_an_archive_restored_in_volumes_reads_the_same(spark, tmp_path):
 
 
 def test_a_later_line_never_stands_in_for_a_missing_header(spark, tmp_path):
-    headless = archive(spark, {"_x:1.csv.gz": ["", "shipid,t,lon,lat", "7,1,0,0"]}).where("line_no > 0")
+    headless = (
+        archive(spark, {"_x:1.csv.gz": ["", "shipid,t,lon,lat", "7,1,0,0"]}).where("line_no > 0")
+    )
     drops.restore_drops(headless, str(tmp_path))
     for lines in (drops.read_drops(spark, str(tmp_path)), drops.lines_from_archive(headless)):
         refused = feed.refused(feed.parse_lines(lines))
@@ -63,12 +83,19 @@ def test_a_later_line_never_stands_in_for_a_missing_header(spark, tmp_path):
 
 def test_the_quarantine_has_a_folder_per_reason(spark, tmp_path):
     parsed = feed.parse_lines(drops.lines_from_archive(archive(spark, FILES)))
-    assert values(feed.write_quarantine(parsed, f"{tmp_path}/q"), "file_name", "line_no", "reason") == REFUSED
-    assert {path.name for path in tmp_path.glob("q/reason=*")} == {f"reason={row[2]}" for row in REFUSED}
+    assert values(
+        feed.write_quarantine(parsed, f"{tmp_path}/q"), "file_name", "line_no", "reason"
+    ) == REFUSED
+    assert {
+        path.name for path in tmp_path.glob("q/reason=*")
+    } == {f"reason={row[2]}" for row in REFUSED}
 
 
 def test_a_column_has_the_widest_type_among_its_values(spark):
-    table = archive(spark, {"f": ["a,b,c,d,e", '1,1,1,NA,"+2"', "-2,9223372036854775808,x,,n/a", "1,2"], "g": ["z"]})
+    table = archive(
+        spark,
+        {"f": ["a,b,c,d,e", '1,1,1,NA,"+2"', "-2,9223372036854775808,x,,n/a", "1,2"], "g": ["z"]},
+    )
     profile = feed.profile_columns(drops.archived_headers(table), drops.lines_from_archive(table))
     assert values(profile, "column_name", "inferred_type", "n_values", "n_missing") == [
         ("a", "bigint", 2, 0),
@@ -83,7 +110,19 @@ def test_a_column_has_the_widest_type_among_its_values(spark):
 @pytest.mark.parametrize("rows_per_file", [3, 1000])
 def test_an_export_reads_back_unchanged_and_in_order(spark, tmp_path, monkeypatch, rows_per_file):
     monkeypatch.setattr(csv_export, "ROWS_PER_FILE", rows_per_file)
-    texts = ["NA", " padded ", " ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\rlf\r\n"]
+    texts = [
+        "NA",
+        " padded ",
+        " ",
+        "a,b",
+        '"',
+        '""',
+        'say "hi"',
+        "back\\",
+        '\\"',
+        "two\nlines",
+        "cr\rlf\r\n",
+    ]
     texts += ["\r", "\n", "#hash", "\ttab", "nul\0", "港外 ⚓", "null", "long " * 2000]
     moment = datetime.datetime(2024, 3, 10, 5, 30, 0, 123456, datetime.UTC)
     rows = [(99 - t, t, 0.1 + 0.2 * t, text, moment) for t, text in enumerate(texts)]
@@ -92,7 +131,22 @@ def test_an_export_reads_back_unchanged_and_in_order(spark, tmp_path, monkeypatc
     table = frame(spark, [(0, None, float("nan"), "", None), *rows], schema)
 
     csv_export.write_csv(table, f"{tmp_path}/out")
-    back = csv_export.with_place(csv_export.read_csv(spark, f"{tmp_path}/out", table.schema))
+    back = csv_export.read_csv(spark, f"{tmp_path}/out", table.schema)
+    back = number_in_file_order(back, "place")
     actual = [tuple(row.values()) for row in back.toArrow().sort_by("place").to_pylist()]
-    assert actual == [(*row, place) for place, row in enumerate([*rows, (0, None, None, None, None)])]
-    assert {file.read_text().split("\n")[0] for file in tmp_path.glob("out/*.csv")} == {",t,v,text,at"}
+    assert actual == [
+        (*row, place) for place, row in enumerate([*rows, (0, None, None, None, None)])
+    ]
+    assert {
+        file.read_text().split("\n")[0] for file in tmp_path.glob("out/*.csv")
+    } == {",t,v,text,at"}
+
+
+def test_a_csv_table_is_typed_and_numbered_across_files_and_splits(spark, tmp_path):
+    (tmp_path / "2.csv").write_text("t,lon,note\n" + "".join(f"{t}, 1e1,NA\n" for t in range(30)))
+    (tmp_path / "1.csv").write_text('t,lon,note\nNA,7,"a, ""b"""\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        table = read_reports_csv(spark, str(tmp_path))
+    assert [kind for _, kind in table.dtypes] == ["bigint", "bigint", "double", "string"]
+    expected = [(0, None, 7, 'a, "b"'), *((t + 1, t, 10, "NA") for t in range(30))]
+    assert values(table, "row_id", "t", "lon", "note") == expected

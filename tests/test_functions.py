@@ -29,7 +29,9 @@ def test_mercator_projects_wraps_and_refuses(spark):
         (180, 0): [20037508.343, 0],
         (-180, 0): [-20037508.343, 0],
     }
-    cases |= dict.fromkeys([(0, 90), (181, 91), (NAN, 0), (0, NAN), (INF, 0), (None, 0)], [None, None])
+    cases |= dict.fromkeys(
+        [(0, 90), (181, 91), (NAN, 0), (0, NAN), (INF, 0), (None, 0)], [None, None]
+    )
     position = position_columns()
     actual = evaluate(spark, F.array(position["x"], position["y"]), cases, "lon double, lat double")
     assert actual == [pytest.approx(expected, abs=1e-3) for expected in cases.values()]
@@ -113,9 +115,29 @@ def test_times_are_read_in_every_known_form(spark):
         "29 fEb 2024 00:00:00": 1709164800,
     }
     # Made-up faulty times.
-    faulty = [None, "", "junk", "1704067200", "2024", "2024-1-1", "2023-02-29", "2024-01-01T24:00:00"]
-    faulty += ["2024-01-01 00:00:60", "2024-01-01 00:00", "2024-01-01Z", "2024-01-01\n", "0000-01-01"]
-    faulty += ["2024-01-01T00:00:00.1234567", "13/13/2024 00:00", "01/02/2024", "31 Apr 2024 00:00:00"]
+    faulty = [
+        None,
+        "",
+        "junk",
+        "1704067200",
+        "2024",
+        "2024-1-1",
+        "2023-02-29",
+        "2024-01-01T24:00:00",
+    ]
+    faulty += [
+        "2024-01-01 00:00:60",
+        "2024-01-01 00:00",
+        "2024-01-01Z",
+        "2024-01-01\n",
+        "0000-01-01",
+    ]
+    faulty += [
+        "2024-01-01T00:00:00.1234567",
+        "13/13/2024 00:00",
+        "01/02/2024",
+        "31 Apr 2024 00:00:00",
+    ]
     cases |= dict.fromkeys(faulty)
     actual = evaluate(spark, F.unix_micros(times.parse_instant("v")) / 1e6, cases, "v string")
     assert dict(zip(cases, actual)) == cases
@@ -134,7 +156,9 @@ def test_times_are_read_in_every_known_form(spark):
 )
 def test_epoch_seconds_of_any_column_type(spark, kind, value, seconds):
     rows = frame(spark, [(value,)], f"v {kind}")
-    assert rows.select(times.epoch_seconds(F.col("v"), rows.schema["v"].dataType)).first()[0] == seconds
+    assert rows.select(
+        times.epoch_seconds(F.col("v"), rows.schema["v"].dataType)
+    ).first()[0] == seconds
 
 
 def test_fields_are_split_like_the_csv_module_does(spark):
@@ -147,10 +171,20 @@ def test_fields_are_split_like_the_csv_module_does(spark):
 def test_only_finite_decimal_notation_is_a_number(spark):
     cases = {"1": 1, "-.5": -0.5, "+2.": 2, "3.6e1": 36}
     cases |= dict.fromkeys(["", "NaN", "Infinity", "1e999", "0x1p3", "1d", "1,5", "e5"])
-    assert evaluate(spark, text.parse_decimal(F.col("v")), cases, "v string") == list(cases.values())
+    assert evaluate(
+        spark, text.parse_decimal(F.col("v")), cases, "v string"
+    ) == list(cases.values())
 
 
 def test_geometry_text_has_five_plain_decimals(spark):
-    lines = [[{"lon": -0.000001, "lat": 1e-5}], [{"lon": -180.0, "lat": 36.0}, {"lon": -0.0, "lat": 2.123456}]]
-    actual = evaluate(spark, text.wkt_line(F.col("v")), lines, "v array<struct<lon: double, lat: double>>")
-    assert actual == ["POINT (0.00000 0.00001)", "LINESTRING (-180.00000 36.00000, 0.00000 2.12346)"]
+    lines = [
+        [{"lon": -0.000001, "lat": 1e-5}],
+        [{"lon": -180.0, "lat": 36.0}, {"lon": -0.0, "lat": 2.123456}],
+    ]
+    actual = evaluate(
+        spark, text.wkt_line(F.col("v")), lines, "v array<struct<lon: double, lat: double>>"
+    )
+    assert actual == [
+        "POINT (0.00000 0.00001)",
+        "LINESTRING (-180.00000 36.00000, 0.00000 2.12346)",
+    ]

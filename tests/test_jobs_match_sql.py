@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import assert_same_table, jobs_with_sql, run_sql
 from wakeline.scaling.skew import MAX_GROUP_ROWS
 from wakeline.session import session_settings
@@ -22,6 +23,28 @@ SLICED = (
     "port_flows",
     "zone_visits",
 )
+# These have rules of their own for nulls, ties, the seams of the map or times before 1970.
+AWKWARD = (
+    "clean_tracks",
+    "clean_csv_feed",
+    "clean_hashed_tracks",
+    "zero_motion_share",
+    "settings_sweep",
+    "refresh_clean_tracks",
+    "station_daily_quality",
+    "duplicate_conflicts",
+    "mercator_distortion",
+    "frozen_position_runs",
+    "resample_legs",
+    "fleet_distance_rollup",
+    "attach_vessel_details",
+    "stream_zone_occupancy",
+)
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
 
 
 def check(spark, name, data_dir):
@@ -40,3 +63,25 @@ def test_job_matches_sql(spark, data_root, name):
 def test_job_matches_sql_when_busy_vessels_are_sliced(spark, data_root, name):
     with session_settings(spark, {MAX_GROUP_ROWS: "700"}):
         check(spark, name, data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", AWKWARD)
+def test_job_matches_sql_on_awkward_rows(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [
+        ("clean_tracks", 0),
+        ("clean_daily_deliveries", 0),
+        ("settings_sweep", 0),
+        ("stage_row_counts", 7),
+        ("quality_report", 20),
+        ("missing_coord_counts", 3),
+        ("repair_error_backtest", 2),
+    ],
+)
+def test_empty_tables_give_only_the_fixed_rows(spark, tmp_path, name, n_rows):
+    job, _ = JOBS[name]
+    assert len(job(spark, str(write_tables(tmp_path, {}))).collect()) == n_rows

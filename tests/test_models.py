@@ -36,12 +36,16 @@ def test_ship_types_are_learned_without_the_held_out_labels(spark, data_root):
     relabelled = F.when(is_test_vessel(), "submarine").otherwise(F.col("ship_type"))
     details = inputs.details(spark, data_dir).withColumn("ship_type", relabelled)
     again = predict_ship_types(inputs.cleaned(spark, data_dir), details)
-    assert values(again, "predicted_type", by="id") == list(vessels.sort_values("shipid").predicted_type)
+    assert values(again, "predicted_type", by="id") == list(
+        vessels.sort_values("shipid").predicted_type
+    )
 
 
 @pytest.mark.slow
 def test_every_navigation_status_is_recognised(spark, data_root):
-    assert model_scores.balanced_status_accuracy(run_job(spark, data_root, "nav_status_classifier")) >= 0.8
+    assert model_scores.balanced_status_accuracy(
+        run_job(spark, data_root, "nav_status_classifier")
+    ) >= 0.8
 
 
 @pytest.mark.slow
@@ -69,21 +73,36 @@ def test_leg_clusters_are_compact(spark, data_root):
 
 @pytest.mark.parametrize(("known", "expected"), [(None, None), ("tug", "tug")])
 def test_only_labels_seen_in_training_are_predicted(spark, known, expected):
-    rows = frame(spark, [(1.0, known, False), (2.0, "cargo", True)], "v double, label string, is_test boolean")
-    assert [row.guess for row in classify(rows, ["v"], "label", "guess").collect()] == [expected] * 2
+    rows = frame(
+        spark,
+        [(1.0, known, False), (2.0, "cargo", True)],
+        "v double, label string, is_test boolean",
+    )
+    assert [
+        row.guess for row in classify(rows, ["v"], "label", "guess").collect()
+    ] == [expected] * 2
 
 
 def test_a_forecast_does_not_see_the_step_that_it_predicts(spark):
     training = [(1, 60 * i, 300.0 * i, 0.0) for i in range(10)]
-    twins = [(v, 60 * i, 200.0 * i, y * (i == 3)) for v, y in ((5, 0.0), (10, 900.0)) for i in range(4)]
+    twins = [
+        (v, 60 * i, 200.0 * i, y * (i == 3)) for v, y in ((5, 0.0), (10, 900.0)) for i in range(4)
+    ]
     forecast = forecast_next_step(cleaned(spark, training + twins, project=False)).where("is_test")
-    assert values(forecast, "predicted_dx", "predicted_dy") == [pytest.approx((200, 0), abs=0.1)] * 4
+    assert values(
+        forecast, "predicted_dx", "predicted_dy"
+    ) == [pytest.approx((200, 0), abs=0.1)] * 4
 
 
 def passage(vessel, bend, start_lon=0.0, wait=60, steps=40):
     """A made-up passage of 0.4 degrees eastwards that bends north or south by ``bend`` degrees."""
     return [
-        (vessel, wait * i, start_lon + 0.4 * i / steps, float(bend * np.sin(np.pi * i / steps)) + 0.0001 * vessel)
+        (
+            vessel,
+            wait * i,
+            start_lon + 0.4 * i / steps,
+            float(bend * np.sin(np.pi * i / steps)) + 0.0001 * vessel,
+        )
         for i in range(steps + 1)
     ]
 
@@ -93,7 +112,11 @@ def test_routes_on_either_side_of_an_island_are_told_apart(spark):
     rows = []
     for vessel, bend in enumerate(bends):
         sailed = passage(vessel, bend, start_lon=179.8, steps=30 + vessel)
-        rows += [(vessel, -700, *sailed[0][2:]), *sailed, (vessel, sailed[-1][1] + 700, *sailed[-1][2:])]
+        rows += [
+            (vessel, -700, *sailed[0][2:]),
+            *sailed,
+            (vessel, sailed[-1][1] + 700, *sailed[-1][2:]),
+        ]
     harbours = frame(spark, [(1, 179.8, 0, 500), (2, -179.8, 0, 500)], PORTS)
     voyages = routes.trace_voyages(cleaned(spark, rows), harbours)
     learned = routes.learn_routes(voyages)
@@ -115,7 +138,11 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     tugs = [row for vessel in range(30, 35) for row in passage(vessel, 0.02, wait=600)]
     details = frame(spark, [(vessel, vessel, "Tug ") for vessel in range(30, 35)], DETAILS)
     scored = score_legs(cleaned(spark, ordinary + crawling + astray + backwards + tugs), details)
-    assert values(scored.where("score > 1"), "id", "reason") == [(20, "speed"), (21, "waters"), (22, "course")]
+    assert values(scored.where("score > 1"), "id", "reason") == [
+        (20, "speed"),
+        (21, "waters"),
+        (22, "course"),
+    ]
 
 
 @pytest.mark.parametrize("start_lon", [10.0, 179.8])
@@ -131,7 +158,10 @@ def test_a_hidden_stretch_is_recovered_from_the_lane(spark, start_lon):
     path = values(filled.where("id = 0"), "estimated_t", "lon", "lat", "method", by="point_no")
     assert (path[0][0], path[-1][0], path[0][3]) == (truth[4][1], truth[-5][1], "lanes")
     _, times, lons, lats = zip(*truth)
-    misses = [metres(lon, lat, np.interp(t, times, lons), np.interp(t, times, lats)) for t, lon, lat, _ in path]
+    misses = [
+        metres(lon, lat, np.interp(t, times, lons), np.interp(t, times, lats))
+        for t, lon, lat, _ in path
+    ]
     # The straight line between the ends misses by 11 km.
     assert len(path) > 10
     assert max(misses) < 500

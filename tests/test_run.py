@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, reports, values
 from wakeline import CleaningRun, CleaningSettings, Roles, run_cleaning
+from wakeline.__main__ import main
 from wakeline.operators.cleaning import verdicts
 from wakeline.sources.versions import VersionedFolder
 
@@ -20,13 +21,15 @@ FAULTY += [(1, 30, 30.0, 0.0), (1, 40, 9000.0, 0.0), (1, 50, 50.0, 0.0), (1, 60,
 FAULTY += [(2, 5, 0.0, 0.0), (None, 0, 0.0, 0.0), (1, None, 0.0, 0.0), (1, 5000, 0.0, 0.0)]
 
 
-def written_rows(run):
-    files = sorted(Path(run.folder, "tracks").glob("*.csv"))
+def written_rows(folder):
+    files = sorted(Path(folder, "tracks").glob("*.csv"))
     return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
 
 def test_every_report_gets_the_first_reason_that_applies(spark, either_path):
-    judged = values(verdicts(reports(spark, FAULTY), IN_METRES), "reason", "duplicate_of", by="row_id")
+    judged = values(
+        verdicts(reports(spark, FAULTY), IN_METRES), "reason", "duplicate_of", by="row_id"
+    )
     assert {row_id: verdict for row_id, verdict in enumerate(judged) if verdict[0]} == {
         3: ("duplicate", 2),
         4: ("no_position", None),
@@ -40,7 +43,8 @@ def test_every_report_gets_the_first_reason_that_applies(spark, either_path):
 
 
 def test_the_output_is_csv_in_time_order_with_the_identity_first(spark, tmp_path):
-    rows = written_rows(run_cleaning(reports(spark, FAULTY), tmp_path, roles=STANDARD, settings=IN_METRES))
+    run = run_cleaning(reports(spark, FAULTY), tmp_path, roles=STANDARD, settings=IN_METRES)
+    rows = written_rows(run.folder)
     assert list(rows[0]) == ["", *"id t lon lat x y dt dx dy dist_m speed leg_seq leg_num".split()]
     assert [row[""] for row in rows] == ["0", "1", "2", "8", "12"]
     # The dropped short track has used up leg number 1.
@@ -52,7 +56,7 @@ def test_switches_add_tables_and_a_second_run_replaces_the_first(spark, tmp_path
     plain = run_cleaning(reports(spark, FAULTY), tmp_path, **options)
     full = run_cleaning(reports(spark, FAULTY), tmp_path, counts=True, statistics=True, **options)
     assert VersionedFolder(spark, tmp_path).current().path == full.folder
-    assert written_rows(full) == written_rows(plain)
+    assert written_rows(full.folder) == written_rows(plain.folder)
     counts = spark.read.parquet(f"{full.folder}/stage_counts")
     assert values(counts, "rows_dropped", by="stage_no") == [2, 2, 1, 2, 0, 1, 8]
     sizes = {"description": 16, "zero_motion": 5, "travel": 21}
@@ -65,7 +69,9 @@ def test_cleaning_again_removes_nothing(spark):
     assert_same_table(twice.select(once.columns).toArrow(), once.toArrow())
 
 
-@pytest.mark.parametrize(("fill", "expected"), [(True, (49 / 9, True, True)), (False, (None, True, False))])
+@pytest.mark.parametrize(
+    ("fill", "expected"), [(True, (49 / 9, True, True)), (False, (None, True, False))]
+)
 def test_repair_fills_from_five_rows_before_and_four_after(spark, fill, expected):
     rows = [(1, t, None if t == 6 else float(t), 0.0) for t in range(12)]
     run = CleaningRun(reports(spark, rows), STANDARD, IN_METRES, repair=True, fill=fill)
@@ -78,21 +84,41 @@ def test_length_rules_can_apply_to_legs(spark, either_path):
     times = [0, 1, 5000, 5001, 5002, 9000, 9001, 9002, 9003, 9004]
     table = reports(spark, [(1, t, 0.0, 0.0) for t in times] + [(1, 2, None, None)])
     settings = CleaningSettings(min_rows=3, min_rows_scope="leg", max_rows=4, project=False)
-    kept = values(CleaningRun(table, STANDARD, settings).tracks, "leg_seq", "leg_part", "dt", by="t")
+    kept = values(
+        CleaningRun(table, STANDARD, settings).tracks, "leg_seq", "leg_part", "dt", by="t"
+    )
     assert kept == [(1, 0, None), (1, 0, 1), (1, 0, 1), (2, 0, None), *[(2, 0, 1)] * 3, (2, 1, 1)]
     assert values(verdicts(table, settings).where("reason = 'short_track'"), "t") == [0, 1]
 
 
 def test_other_columns_survive_whatever_they_are_called(spark, tmp_path):
-    own = {"SPEED": F.lit(7), "wind.kn": F.lit(3.5), "note, free": F.lit("ok"), "reason": F.lit("x")}
+    own = {
+        "SPEED": F.lit(7),
+        "wind.kn": F.lit(3.5),
+        "note, free": F.lit("ok"),
+        "reason": F.lit("x"),
+    }
     table = reports(spark, FAULTY).withColumns(own)
-    first = written_rows(run_cleaning(table, tmp_path, roles=STANDARD, settings=IN_METRES, repair=True))[0]
-    assert [first[name] for name in ("input_SPEED", "wind.kn", "note, free", "input_reason")] == ["7", "3.5", "ok", "x"]
+    run = run_cleaning(table, tmp_path, roles=STANDARD, settings=IN_METRES, repair=True)
+    first = written_rows(run.folder)[0]
+    assert [
+        first[name] for name in ("input_SPEED", "wind.kn", "note, free", "input_reason")
+    ] == ["7", "3.5", "ok", "x"]
 
 
 def test_text_times_keep_their_microseconds_and_bad_ones_are_counted(spark):
-    clocks = ["2024-03-01T00:00:00.000001Z", "01 Mar 2024 00:00:01", "03/01/2024 00:00:01", "soon", None]
-    table = frame(spark, [(n, "a", t, 1, 2) for n, t in enumerate(clocks)], "n int, v string, at string, e int, o int")
+    clocks = [
+        "2024-03-01T00:00:00.000001Z",
+        "01 Mar 2024 00:00:01",
+        "03/01/2024 00:00:01",
+        "soon",
+        None,
+    ]
+    table = frame(
+        spark,
+        [(n, "a", t, 1, 2) for n, t in enumerate(clocks)],
+        "n int, v string, at string, e int, o int",
+    )
     run = CleaningRun(table, Roles("v", "at", "e", "o", "n"), CleaningSettings(min_rows=1))
     assert values(run.tracks, "row_id", "dt") == [(0, None), (1, 0.999999)]
     assert run.unreadable_times == 1
@@ -118,3 +144,21 @@ def test_bad_roles_fail_before_anything_is_written(spark, tmp_path, roles, messa
 def test_contradictory_settings_are_refused(options):
     with pytest.raises(ValueError):
         CleaningSettings(**options)
+
+
+def test_the_command_line_cleans_a_csv_file_with_all_its_columns(spark, tmp_path, capsys):
+    # A made-up delivery with a repeat, a missing position and a missing speed.
+    lines = [
+        "MMSI,When,X,Y,speed",
+        "7,2024-03-01T00:01:00Z,10.001,5,NA",
+        "7,01 Mar 2024 00:00:00,10,5,3",
+    ]
+    lines += ["7,03/01/2024 00:01,11,5,9", "7,2024-03-01 00:02:00,NA,5,9"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    options = "--id MMSI --t When --lon X --lat Y --min-rows 1 --counts".split()
+    main([f"{tmp_path}/in.csv", f"{tmp_path}/out", *options])
+
+    *counts, folder = capsys.readouterr().out.splitlines()
+    assert any("no_position" in line for line in counts)
+    kept = [(row[""], row["dt"], row["input_speed"]) for row in written_rows(folder)]
+    assert kept == [("1", "", "3"), ("0", "60.0", "")]

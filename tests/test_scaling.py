@@ -47,7 +47,9 @@ def test_no_task_gets_a_heavy_key_or_one_of_its_times(skewed):
 
 def test_values_cross_the_cuts(skewed):
     v = F.col("v")
-    actual = grouped(skewed).with_previous("v").with_next("v").with_last_known(a=v).with_next_known(b=v)
+    actual = (
+        grouped(skewed).with_previous("v").with_next("v").with_last_known(a=v).with_next_known(b=v)
+    )
     expected = skewed.withColumns(
         {
             "prev_v": F.lag(v).over(plain_window()),
@@ -69,7 +71,9 @@ def test_sums_and_totals_cross_the_cuts(skewed):
             "c": F.count(v).over(Window.partitionBy("key", "stretch")),
         }
     )
-    assert_same_table(actual.with_totals(["stretch"], c=F.count(v)).rows().toArrow(), expected.toArrow())
+    assert_same_table(
+        actual.with_totals(["stretch"], c=F.count(v)).rows().toArrow(), expected.toArrow()
+    )
 
 
 def test_frames_reach_over_slices_that_a_filter_has_emptied(skewed):
@@ -86,7 +90,10 @@ def test_all_rows_are_sliced_if_heavy_keys_are_too_many_to_list(skewed, monkeypa
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     actual = grouped(skewed).with_previous("v")
     assert actual.light.isEmpty()
-    assert_same_table(actual.rows().toArrow(), skewed.withColumn("prev_v", F.lag("v").over(plain_window())).toArrow())
+    assert_same_table(
+        actual.rows().toArrow(),
+        skewed.withColumn("prev_v", F.lag("v").over(plain_window())).toArrow(),
+    )
 
 
 def test_offsets_number_a_whole_table(skewed):
@@ -106,7 +113,9 @@ def test_lookup_too_large_to_broadcast_gives_the_plain_join(spark, skewed, monke
 def test_lookup_is_also_measured_in_bytes(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     assert skew.Lookup.of(frame(spark, [(1, "short")], "key int, text string"), ["key"]).is_small
-    assert not skew.Lookup.of(frame(spark, [(1, "long" * 50)], "key int, text string"), ["key"]).is_small
+    assert not skew.Lookup.of(
+        frame(spark, [(1, "long" * 50)], "key int, text string"), ["key"]
+    ).is_small
 
 
 @pytest.mark.parametrize("limit", ["1000", "3"])
@@ -128,7 +137,9 @@ def test_quantiles_are_exact(spark, limit):
         actual = {key: rest for key, *rest in values(found, "key", "n", *fractions)}
     assert actual.pop("empty") == [0, None, None, None]
     assert actual == {
-        key: pytest.approx([len(numbers), *np.quantile(numbers, list(fractions.values()))], rel=1e-12)
+        key: pytest.approx(
+            [len(numbers), *np.quantile(numbers, list(fractions.values()))], rel=1e-12
+        )
         for key, numbers in groups.items()
     }
 

@@ -11,9 +11,15 @@ from wakeline.operators import sketches
 
 def test_quantile_estimates_are_close_in_rank(spark):
     numbers = np.random.default_rng(11).pareto(1, 60_000).round(2)
-    rows = frame(spark, [(v, None) for v in numbers.tolist()], "v double, empty double").repartition(8)
-    estimates = values(sketches.approximate_quantiles(rows, ["v", "empty"]), "permille", "n", "estimate")
-    assert [row[:2] for row in estimates] == [(permille, len(numbers)) for permille in sketches.PERMILLES]
+    rows = (
+        frame(spark, [(v, None) for v in numbers.tolist()], "v double, empty double").repartition(8)
+    )
+    estimates = values(
+        sketches.approximate_quantiles(rows, ["v", "empty"]), "permille", "n", "estimate"
+    )
+    assert [row[:2] for row in estimates] == [
+        (permille, len(numbers)) for permille in sketches.PERMILLES
+    ]
     for permille, _, estimate in estimates:
         assert (numbers < estimate).mean() <= permille / 1000 + 0.0005
         assert (numbers <= estimate).mean() >= permille / 1000 - 0.0005
@@ -33,7 +39,9 @@ def test_weeks_count_a_vessel_once_however_often_it_is_seen(spark):
 def test_busy_vessels_are_found_among_more_vessels_than_counters(spark):
     ids = np.concatenate([np.arange(1000, 121_000), np.repeat(np.arange(40), np.arange(40) * 10)])
     np.random.default_rng(12).shuffle(ids)
-    table = frame(spark, [(vessel,) for vessel in [*ids.tolist(), None]], "id bigint").repartition(2)
+    table = (
+        frame(spark, [(vessel,) for vessel in [*ids.tolist(), None]], "id bigint").repartition(2)
+    )
     listed = values(sketches.busiest_vessels(table), "id", "approx_reports", "total_reports")
     counts, total = Counter(ids.tolist()), len(ids)
     assert {v for v, n in counts.items() if n > total / 1000} <= {vessel for vessel, _, _ in listed}

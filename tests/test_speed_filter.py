@@ -47,7 +47,9 @@ def as_track(moves):
 
 
 WAITS, PLACES = [1, 5, 10, 10, 30, 100, 101], [0, 0, 3, 20, 250, 700, 720, 5000]
-TRACKS = st.lists(st.tuples(st.sampled_from(WAITS), st.sampled_from(PLACES)), min_size=1, max_size=60)
+TRACKS = st.lists(
+    st.tuples(st.sampled_from(WAITS), st.sampled_from(PLACES)), min_size=1, max_size=60
+)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -55,7 +57,10 @@ TRACKS = st.lists(st.tuples(st.sampled_from(WAITS), st.sampled_from(PLACES)), mi
 def test_batches_of_any_size_give_the_rounds_of_the_definition(tracks, batch_rows):
     points = [(vessel, t, x) for vessel, track in enumerate(tracks) for t, x in track]
     table = pa.Table.from_pylist(
-        [{"id": v, "row_id": n, CLOCK: t * 1e6, "x": x, "y": 0.0} for n, (v, t, x) in enumerate(points)]
+        [
+            {"id": v, "row_id": n, CLOCK: t * 1e6, "x": x, "y": 0.0}
+            for n, (v, t, x) in enumerate(points)
+        ]
     )
     actual, memories = [], [None, None]
     for batch in table.to_batches(batch_rows):
@@ -71,14 +76,18 @@ def test_spark_gives_the_rounds_of_the_definition(spark, either_path):
     lasting_jump = as_track([(1, 0)] + [(5, 9000)] * 25)
     tracks = [erratic, lasting_jump, as_track([(1, 0)])]
     rows = [(vessel, t, x, 0.0) for vessel, track in enumerate(tracks) for t, x in track]
-    judged = judge_speeds(usable_points(as_tracks(reports(spark, rows)), project=False), [FAST, SLOW])
+    judged = judge_speeds(
+        usable_points(as_tracks(reports(spark, rows)), project=False), [FAST, SLOW]
+    )
     actual = values(judged.rows(), f"{FAST.name}_round", f"{SLOW.name}_round", by="row_id")
     assert actual == [rounds for track in tracks for rounds in expected_rounds(track)]
 
 
 def kept_times(spark, track, **options):
     chosen = CleaningSettings(**{"project": False, **options})
-    points = usable_points(as_tracks(reports(spark, [(1, t, x, 0.0) for t, x in track])), chosen.project)
+    points = usable_points(
+        as_tracks(reports(spark, [(1, t, x, 0.0) for t, x in track])), chosen.project
+    )
     return values(drop_speed_outliers(points, speed_rules(chosen)).rows(), "t")
 
 

@@ -41,11 +41,18 @@ def test_a_failed_version_is_never_current(spark, tmp_path):
 def test_the_newest_update_decides_in_any_order_of_delivery(spark, tmp_path):
     table = ReportTable(spark, tmp_path)
     table.create(reports(spark, [(1, t, 0.0, 0.0) for t in (10, 11, 12)]))
-    newer = updates(spark, (5, 0, None), (6, 1, (2, None, 1.0, 1.0)), (7, 8, None), (8, 9, (3, 3, 3.0, 3.0)))
+    newer = updates(
+        spark, (5, 0, None), (6, 1, (2, None, 1.0, 1.0)), (7, 8, None), (8, 9, (3, 3, 3.0, 3.0))
+    )
     older = updates(spark, (1, 0, (9, 9, 9.0, 9.0)), (2, 1, None), (3, 8, (9, 9, 9.0, 9.0)))
     expected = [(1, 2, None, 6), (2, 1, 12, None), (9, 3, 3, 8)]
 
-    for step in (lambda: table.merge(newer), lambda: table.merge(newer), table.compact, lambda: table.merge(older)):
+    for step in (
+        lambda: table.merge(newer),
+        lambda: table.merge(newer),
+        table.compact,
+        lambda: table.merge(older),
+    ):
         step()
         assert values(table.read(), "row_id", "id", "t", "update_id") == expected
     table.merge(updates(spark, (9, 2, None)))
@@ -56,13 +63,20 @@ def test_the_newest_update_decides_in_any_order_of_delivery(spark, tmp_path):
 
 
 def test_a_refresh_follows_a_report_to_another_vessel(spark, tmp_path):
-    original = reports(spark, [(vessel, t, 0.0, 0.0) for vessel, t in [(1, 0), (1, 9), (2, 0), (3, 0), (3, 9)]])
+    original = reports(
+        spark, [(vessel, t, 0.0, 0.0) for vessel, t in [(1, 0), (1, 9), (2, 0), (3, 0), (3, 9)]]
+    )
     table = CleanTrackTable(spark, tmp_path, IN_METRES)
     table.build(original)
     assert values(table.read(), "id") == [1, 1, 3, 3]
     for _ in range(2):
         table.refresh(original, updates(spark, (1, 1, (2, 9, 0.0, 0.0))))
-        assert values(table.read(), "row_id", "id", "refreshed") == [(1, 2, True), (2, 2, True), (3, 3, False), (4, 3, False)]
+        assert values(table.read(), "row_id", "id", "refreshed") == [
+            (1, 2, True),
+            (2, 2, True),
+            (3, 3, False),
+            (4, 3, False),
+        ]
 
 
 def test_a_backfill_resumes_and_redoes_only_half_written_days(spark, tmp_path):
@@ -70,7 +84,11 @@ def test_a_backfill_resumes_and_redoes_only_half_written_days(spark, tmp_path):
         return datetime.datetime(2024, 3, day, hour, tzinfo=datetime.UTC)
 
     arrivals = [(1, 0), (1, 23), (2, 0), (3, 1), (3, 2)]
-    table = reports(spark, [(1, t, 0.0, 0.0, received(*at)) for t, at in enumerate(arrivals)], ", received_at timestamp")
+    table = reports(
+        spark,
+        [(1, t, 0.0, 0.0, received(*at)) for t, at in enumerate(arrivals)],
+        ", received_at timestamp",
+    )
     first, second, third = (datetime.date(2024, 3, day) for day in (1, 2, 3))
     archive = DailyArchive(spark, tmp_path, IN_METRES)
 

@@ -27,7 +27,9 @@ class Feed:
         return self.make_job(source, self.folder / "job")
 
     def send(self, *rows, more_follows=False):
-        frame(self.spark, rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.folder}/inbox")
+        frame(
+            self.spark, rows, SCHEMA
+        ).coalesce(1).write.mode("append").parquet(f"{self.folder}/inbox")
         self.job().catch_up(more_follows)
 
 
@@ -42,7 +44,9 @@ def forget_last_commit(job_folder, query):
 def test_a_lower_id_wins_even_at_the_last_timely_second(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveDeduplication)
     feed.send(report(5, 1, 0, 1.0), report(6, 2, 3600), report(7, 2, 9000, delay=-5400))
-    feed.send(report(4, 1, 0, None, delay=3600), report(3, 1, 0, delay=3600.001), report(8, 2, 3700))
+    feed.send(
+        report(4, 1, 0, None, delay=3600), report(3, 1, 0, delay=3600.001), report(8, 2, 3700)
+    )
     assert values(feed.job().read(), "row_id", "lon", "n_copies") == [(4, None, 2)]
     feed.job().finish()
     assert values(feed.job().read(), "row_id") == [4, 6, 8]
@@ -55,14 +59,20 @@ def test_a_delayed_report_joins_two_legs(spark, tmp_path):
     feed.send(report(3, 1, 1800, delay=3600), report(4, 1, 5401))
     feed.job().finish()
     legs = values(feed.job().read(), "id", "start_t", "end_t", "n_reports")
-    assert [(v, a - START, b - START, n) for v, a, b, n in legs] == [(1, 0, 3600, 3), (1, 5401, 5401, 1), (2, 5400, 5400, 1)]
+    assert [(v, a - START, b - START, n) for v, a, b, n in legs] == [
+        (1, 0, 3600, 3),
+        (1, 5401, 5401, 1),
+        (2, 5400, 5400, 1),
+    ]
 
 
 def test_live_cleaning_keeps_what_the_batch_run_keeps(spark, tmp_path):
     settings = CleaningSettings(min_rows=3, min_speed=0.01, project=False)
     # Vessel 1 jumps for good across a batch boundary, 2 only slowly gets enough rows, 3 never does.
     moves = [(1, t, t + 1e6 * (t > 3000)) for t in range(0, 12000, 400)] + [(1, 19000, 0.0)]
-    moves += [(2, t, float(t)) for t in (0, 3000, 6000, 6100, 15000)] + [(3, 100, 0.0), (3, 9000, 5.0)]
+    moves += (
+        [(2, t, float(t)) for t in (0, 3000, 6000, 6100, 15000)] + [(3, 100, 0.0), (3, 9000, 5.0)]
+    )
     rows = [report(n, *move, delay=n * 977 % 3600) for n, move in enumerate(moves)]
     rows.sort(key=lambda row: row[-1])
 

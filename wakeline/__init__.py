@@ -4,11 +4,18 @@ import sys
 
 from pyspark import cloudpickle
 
-from wakeline.plans.run import CleaningRun, run_cleaning
+from wakeline.plans.run import CleaningRun, DropFolder, run_cleaning
 from wakeline.session import build_session
 from wakeline.settings import CleaningSettings, Roles
 
-__all__ = ["CleaningRun", "CleaningSettings", "Roles", "build_session", "run_cleaning"]
+__all__ = [
+    "CleaningRun",
+    "CleaningSettings",
+    "DropFolder",
+    "Roles",
+    "build_session",
+    "run_cleaning",
+]
 
 # The few Python steps travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,20 +7,35 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from typing import get_args
 
-from wakeline.plans.run import run_cleaning
+from wakeline.plans.run import DropFolder, run_cleaning
 from wakeline.session import build_session
-from wakeline.settings import DEFAULT_ROLES, DEFAULT_SETTINGS, CleaningSettings, Metric, Roles, Scope, SpeedUnit
+from wakeline.settings import (
+    DEFAULT_ROLES,
+    DEFAULT_SETTINGS,
+    CleaningSettings,
+    Metric,
+    Roles,
+    Scope,
+    SpeedUnit,
+)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="wakeline",
         description="Clean vessel position reports and write them as CSV in time order.",
+        epilog="@FILE reads further arguments from a file, one per line.",
+        fromfile_prefix_chars="@",
         formatter_class=argparse.ArgumentDefaultsHelpFormatter,
     )
-    parser.add_argument("input", help="a CSV file or a folder of them")
+    parser.add_argument("input", help="a file or a folder of files")
     parser.add_argument("output", help="the folder that gets a new version of the results")
-    parser.add_argument("--parquet", action="store_true", help="the input is a Parquet table")
+    parser.add_argument(
+        "--format",
+        choices=("csv", "drops", "parquet"),
+        default="csv",
+        help="drops are CSV files with differing headers, whose bad lines are quarantined",
+    )
     parser.add_argument("--repair", action="store_true", help="keep rejected reports, repositioned")
     parser.add_argument("--no-fill", action="store_true", help="in a repair run, leave them blank")
     parser.add_argument("--counts", action="store_true", help="show what each stage removes")
@@ -28,11 +43,15 @@ def _parser() -> argparse.ArgumentParser:
 
     columns = parser.add_argument_group("input columns")
     for role, name in asdict(DEFAULT_ROLES).items():
-        columns.add_argument(f"--{role.replace('_', '-')}", default=name, help=f"the column for {role}")
+        columns.add_argument(
+            f"--{role.replace('_', '-')}", default=name, help=f"the column for {role}"
+        )
 
     limits = parser.add_argument_group("settings")
     limits.add_argument("--min-rows", type=int, help="a vessel needs more rows than this")
-    limits.add_argument("--min-rows-scope", choices=get_args(Scope), help="or a leg at least so many")
+    limits.add_argument(
+        "--min-rows-scope", choices=get_args(Scope), help="or a leg at least so many"
+    )
     limits.add_argument("--max-rows", type=int, help="cut legs into pieces of this many rows")
     limits.add_argument("--max-speed", type=float, help="drop faster reports")
     limits.add_argument("--min-speed", type=float, help="drop slower reports")
@@ -48,11 +67,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command, and print the folder that holds the results."""
     args = _parser().parse_args(argv)
     spark = build_session()
+    readers = {"csv": str, "drops": DropFolder, "parquet": spark.read.parquet}
     run = run_cleaning(
-        spark.read.parquet(args.input) if args.parquet else args.input,
+        readers[args.format](args.input),
         args.output,
         roles=Roles(**{role: getattr(args, role) for role in asdict(DEFAULT_ROLES)}),
-        settings=CleaningSettings(**{name: getattr(args, name) for name in asdict(DEFAULT_SETTINGS)}),
+        settings=CleaningSettings(
+            **{name: getattr(args, name) for name in asdict(DEFAULT_SETTINGS)}
+        ),
         repair=args.repair,
         fill=not args.no_fill,
         counts=args.counts,

@@ -75,7 +75,9 @@ def planar_course(dx: ColumnLike, dy: ColumnLike) -> Column:
     return F.pmod(F.degrees(F.atan2(dx, dy)), F.lit(360.0))
 
 
-def great_circle_m(lon1: ColumnLike, lat1: ColumnLike, lon2: ColumnLike, lat2: ColumnLike) -> Column:
+def great_circle_m(
+    lon1: ColumnLike, lat1: ColumnLike, lon2: ColumnLike, lat2: ColumnLike
+) -> Column:
     """Metres along the great circle, by the haversine formula."""
     north = F.sin(F.radians(as_column(lat2) - as_column(lat1)) / 2)
     east = F.sin(F.radians(angle_change(lon1, lon2)) / 2)
@@ -84,7 +86,9 @@ def great_circle_m(lon1: ColumnLike, lat1: ColumnLike, lon2: ColumnLike, lat2: C
     return 2 * EARTH_RADIUS * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
-def initial_bearing(lon1: ColumnLike, lat1: ColumnLike, lon2: ColumnLike, lat2: ColumnLike) -> Column:
+def initial_bearing(
+    lon1: ColumnLike, lat1: ColumnLike, lon2: ColumnLike, lat2: ColumnLike
+) -> Column:
     """The great-circle course at the first position, in [0, 360). Null without movement."""
     east = F.radians(angle_change(lon1, lon2))
     start, end = F.radians(lat1), F.radians(lat2)
@@ -102,7 +106,7 @@ def unit_vector(lon: ColumnLike, lat: ColumnLike) -> tuple[Column, Column, Colum
 
 
 def mean_position(lon: ColumnLike, lat: ColumnLike) -> tuple[Column, Column, Column]:
-    """Aggregates for the centre of a group's positions, and their RMS distance from it in metres."""
+    """Aggregates for the centre of some positions, and their RMS distance from it in metres."""
     x, y, z = map(F.avg, unit_vector(lon, lat))
     scatter_m = EARTH_RADIUS * F.sqrt(sum(map(F.var_pop, unit_vector(lon, lat))))
     return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))), scatter_m

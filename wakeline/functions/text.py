@@ -9,6 +9,8 @@ from wakeline.functions.numbers import ColumnLike, as_column, is_finite
 
 # What providers write in place of a value.
 MISSING_TOKENS = ("", "NA", "NaN", "null", "n/a")
+# From narrow to wide: a column has the widest type among its values.
+TYPES = ("bigint", "double", "string")
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -34,20 +36,21 @@ def field_value(field: Column) -> Column:
     return F.when(field.startswith('"'), F.trim(unquoted)).otherwise(field)
 
 
-def is_whole_number(text: Column) -> Column:
-    """Whether text is an optionally signed whole number that fits 64 bits."""
-    return text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
-
-
-def is_decimal_number(text: Column) -> Column:
-    """Whether text is a number in decimal notation, with optional point and exponent."""
-    return text.rlike(_DECIMAL_NUMBER)
+def type_rank(text: Column) -> Column:
+    """The place in ``TYPES`` of the narrowest type that holds a value; null if it is missing."""
+    is_whole = text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
+    return (
+        F.when(text.isNull() | text.isin(*MISSING_TOKENS), None)
+        .when(is_whole, TYPES.index("bigint"))
+        .when(text.rlike(_DECIMAL_NUMBER), TYPES.index("double"))
+        .otherwise(TYPES.index("string"))
+    )
 
 
 def parse_decimal(text: Column) -> Column:
     """The finite number that text spells in decimal notation; otherwise null."""
     number = text.try_cast("double")
-    return F.when(is_decimal_number(text) & is_finite(number), number)
+    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
 
 
 def wkt_line(points: Column) -> Column:

@@ -43,7 +43,9 @@ def parse_instant(text: ColumnLike) -> Column:
         return _in_utc(F.rpad(F.regexp_replace(text, _SLASHED, f"{date} $4"), 19, ":00"))
 
     month = F.array_position(F.lit(list(MONTHS)), F.lower(text.substr(4, 3))).cast("string")
-    named = F.concat(F.concat_ws("-", text.substr(8, 4), month, text.substr(1, 2)), text.substr(12, 9))
+    named = F.concat(
+        F.concat_ws("-", text.substr(8, 4), month, text.substr(1, 2)), text.substr(12, 9)
+    )
     return (
         F.when(text.rlike(rf"{_ISO}\z"), _in_utc(text))
         .when(text.rlike(rf"{_ISO}(?:Z|[+-]{_MINUTE})\z"), text.try_cast("timestamp"))

@@ -52,7 +52,10 @@ def score_legs(cleaned: OrderedGroups, details: DataFrame, cells_per_degree: int
         return (F.sum(steps * excess) / (F.sum(steps) + BENEFIT_OF_DOUBT)).alias(f"{aspect}_score")
 
     worst = F.greatest(
-        *(F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("reason")) for aspect in ASPECTS)
+        *(
+            F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("reason"))
+            for aspect in ASPECTS
+        )
     )
     return (
         join_lookup(rated, norms, ["ship_type", "aspect"])
@@ -73,7 +76,11 @@ def _observations(cleaned: OrderedGroups, cells_per_degree: int) -> DataFrame:
         "course": (cell, F.when(speed >= STILL_SPEED, sector)),
     }
     observations = [
-        F.struct(F.lit(aspect).alias("aspect"), where.cast("bigint").alias("cell"), what.cast("bigint").alias("value"))
+        F.struct(
+            F.lit(aspect).alias("aspect"),
+            where.cast("bigint").alias("cell"),
+            what.cast("bigint").alias("value"),
+        )
         for aspect, (where, what) in seen.items()
     ]
     return (
@@ -96,8 +103,8 @@ def _surprise(observed: DataFrame) -> DataFrame:
         )
     )
     tally = votes.groupBy(*_SETTING, "value").agg(F.sum("vote").alias("votes"))
-    tally = tally.join(tally.groupBy(*_SETTING).agg(F.sum("votes").alias("voters")), _SETTING)
+    turnout = votes.groupBy(*_SETTING).agg(F.sum("vote").alias("voters"))
     # The vessel's own vote is replaced by an uninformed one.
     share = (F.col("votes") - F.col("vote") + UNINFORMED) / F.col("voters")
-    rated = join_lookup(votes, tally, [*_SETTING, "value"])
+    rated = join_lookup(join_lookup(votes, turnout, _SETTING), tally, [*_SETTING, "value"])
     return rated.select("id", *_SETTING, "value", (-F.log(share)).alias("surprise"))

@@ -47,7 +47,12 @@ def predict_ship_types(cleaned: OrderedGroups, details: DataFrame) -> DataFrame:
         .with_previous("speed", "dx", "dy")
         .rows()
         .groupBy("id")
-        .agg(*(F.coalesce(F.round(value, 4), F.lit(-1.0)).alias(name) for name, value in habits.items()))
+        .agg(
+            *(
+                F.coalesce(F.round(value, 4), F.lit(-1.0)).alias(name)
+                for name, value in habits.items()
+            )
+        )
         .join(declared_types(details), "id", "left")
         .withColumn("is_test", is_test_vessel())
     )

@@ -54,21 +54,28 @@ def forecast_next_step(cleaned: OrderedGroups) -> DataFrame:
     }
     names = [f"term_{place}" for place in range(len(terms["x"]))]
     both_axes = [
-        F.struct(F.col(f"next_d{axis}").alias("label"), *(t.alias(n) for t, n in zip(terms[axis], names)))
+        F.struct(
+            F.col(f"next_d{axis}").alias("label"), *(t.alias(n) for t, n in zip(terms[axis], names))
+        )
         for axis in terms
     ]
     # Long steps miss by more. Weighting them down brings least squares close to least mean error.
     weight = 1 / (1 + speed * F.col("next_dt"))
-    examples = rows.where(~F.col("is_test")).select(F.inline(F.array(*both_axes)), weight.alias("weight"))
+    examples = rows.where(~F.col("is_test")).select(
+        F.inline(F.array(*both_axes)), weight.alias("weight")
+    )
 
     blend = [1.0, 0.0] * 3
     if not examples.where(F.col("label") != 0).isEmpty():
         model = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
         blend = model.fit(as_vectors(examples, names)).coefficients.toArray().round(6).tolist()
     predicted = {
-        f"predicted_d{axis}": sum(share * term for share, term in zip(blend, terms[axis])) for axis in terms
+        f"predicted_d{axis}": sum(share * term for share, term in zip(blend, terms[axis]))
+        for axis in terms
     }
-    return rows.withColumns(predicted).drop("speed", *velocity, *(f"prev_{name}" for name in velocity))
+    return rows.withColumns(predicted).drop(
+        "speed", *velocity, *(f"prev_{name}" for name in velocity)
+    )
 
 
 def forecast_arrivals(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
@@ -83,12 +90,16 @@ def forecast_arrivals(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
     approaching = (
         add_surrounding_calls(add_port(cleaned, ports), "leg_seq")
         .with_running_sums(sailed_m=F.when(moving, step_m), sailed_s=F.when(moving, F.col("dt")))
-        .with_last_known(last_moved_t=F.when(moving | F.col("is_start"), t), last_still_t=F.when(~moving, t))
+        .with_last_known(
+            last_moved_t=F.when(moving | F.col("is_start"), t), last_still_t=F.when(~moving, t)
+        )
         .rows()
         .where(F.col("port_id").isNull() & (call["leg_seq"] == F.col("leg_seq")))
         .withColumn("port_id", call["port_id"])
     )
-    goals = ports.select("port_id", F.col("lon").alias("port_lon"), F.col("lat").alias("port_lat"), "radius_m")
+    goals = ports.select(
+        "port_id", F.col("lon").alias("port_lon"), F.col("lat").alias("port_lat"), "radius_m"
+    )
 
     to_centre = great_circle_m("lon", "lat", "port_lon", "port_lat")
     to_go_m = F.greatest(to_centre - F.col("radius_m"), F.lit(0.0))
@@ -100,7 +111,9 @@ def forecast_arrivals(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
         "usual_speed": log_level(usual_speed),
         "heading_in": F.coalesce(F.round(4 * F.try_divide(gained_m, step_m)), F.lit(0.0)),
         "waited": log_level(F.when(~moving, t - F.col("last_moved_t")), 1),
-        "has_stopped": F.coalesce(F.col("last_still_t") > F.col("last_call.t"), F.lit(False)).cast("int"),
+        "has_stopped": F.coalesce(
+            F.col("last_still_t") > F.col("last_call.t"), F.lit(False)
+        ).cast("int"),
         "round_trip": F.col("last_call.port_id").eqNullSafe(F.col("port_id")).cast("int"),
     }
     rows = materialize(
@@ -114,6 +127,8 @@ def forecast_arrivals(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
             *(value.alias(name) for name, value in features.items()),
         )
     )
-    corrected = regress(rows, list(features), F.log(F.col("remaining_s") / F.col("guess_s")), "correction")
+    corrected = regress(
+        rows, list(features), F.log(F.col("remaining_s") / F.col("guess_s")), "correction"
+    )
     predicted = corrected.withColumn("predicted_s", F.col("guess_s") * F.exp("correction"))
     return predicted.drop("guess_s", "correction", *features)

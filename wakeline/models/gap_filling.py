@@ -7,8 +7,6 @@ search stays within a patch of three by three tiles, however far the vessel went
 
 from __future__ import annotations
 
-import itertools
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from wakeline.functions.numbers import interpolate
 from wakeline.operators.lanes import as_links, link_length_m, nearest_first
 from wakeline.operators.steps import STILL_SPEED, elapsed, true_step_m
 from wakeline.scaling.ordered import OrderedGroups
-from wakeline.scaling.skew import join_lookup
+from wakeline.scaling.skew import Lookup, join_lookup
 from wakeline.scaling.workspace import materialize
 
 # The tile sizes in degrees. Each divides 360, so that tiles close around the globe.
@@ -29,6 +27,7 @@ TILE_CELLS = 64
 MIN_VESSELS = 2
 # What it costs to reach the lanes from a neighbouring cell, in metres per degree of cell size.
 JOINING_COST = 400_000
+SEARCHES_PER_TASK = 64
 
 _ENDS = ["tile_degrees", "origin", "target"]
 _PATCH = ["tile_degrees", "tile_x", "tile_y"]
@@ -50,20 +49,31 @@ def fill_gaps(cleaned: OrderedGroups) -> DataFrame:
         .where(F.col("prev_t").isNotNull())
         .select("id", "leg_seq", "is_start", "prev_t", "t", "prev_lon", "prev_lat", "lon", "lat")
     )
-    span = F.greatest(F.abs(angle_change("prev_lon", "lon")), F.abs(F.col("lat") - F.col("prev_lat")))
+    span = F.greatest(
+        F.abs(angle_change("prev_lon", "lon")), F.abs(F.col("lat") - F.col("prev_lat"))
+    )
     fitting = (F.when(span <= 0.75 * size, size) for size in TILE_DEGREES)
     gaps = _on_grid(steps.where("is_start"), F.coalesce(*fitting, F.lit(TILE_DEGREES[-1])))
 
-    requests = materialize(gaps.select(*_ENDS).distinct().withColumns(_tile()))
-    sizes = [row.tile_degrees for row in requests.select("tile_degrees").distinct().collect()]
-    paths = (
-        requests.groupBy(*_PATCH)
-        .cogroup(_links_by_patch(steps.where(~F.col("is_start")), sizes).groupBy(*_PATCH))
-        .applyInPandas(_route_patch, _PATHS)
-    )
+    moved = gaps.where(F.col("origin") != F.col("target"))
+    requests = materialize(moved.select(*_ENDS).distinct().withColumns(_tile()))
+    paths = _find_paths(requests, steps.where(~F.col("is_start")))
     return _waypoints(join_lookup(gaps, paths, _ENDS))
 
 
+def _find_paths(requests: DataFrame, steps: DataFrame) -> DataFrame:
+    """Bring each patch's requests together with its links. A busy patch gets several tasks."""
+    sizes = [row.tile_degrees for row in requests.select("tile_degrees").distinct().collect()]
+    n_tasks = F.ceil(F.count_distinct("origin") / SEARCHES_PER_TASK)
+    patches = Lookup.of(requests.groupBy(*_PATCH).agg(n_tasks.alias("n_tasks")), _PATCH)
+    one_task = F.pmod(F.xxhash64("origin"), "n_tasks")
+    every_task = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))
+    wanted = patches.join(requests, "inner").withColumn("task", one_task)
+    links = patches.join(_links_by_patch(steps, sizes), "inner").withColumn("task", every_task)
+    together = wanted.groupBy(*_PATCH, "task").cogroup(links.groupBy(*_PATCH, "task"))
+    return together.applyInPandas(_route_patch, _PATHS)
+
+
 def _on_grid(steps: DataFrame, tile_degrees: Column) -> DataFrame:
     per_degree = TILE_CELLS / F.col("tile_degrees")
     return steps.withColumn("tile_degrees", tile_degrees).withColumns(
@@ -111,19 +121,26 @@ def _route_patch(requests: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     for (size, origin), targets in requests.groupby(["tile_degrees", "origin"])["target"]:
         joining = JOINING_COST * size / TILE_CELLS
         starts = {cell: joining * (cell != origin) for cell in keys_around(origin)}
-        reached = {cell: (cost, via) for cell, cost, via in nearest_first(network, starts)}
+        cost_to, via = {}, {}
+        for cell, cost, previous in nearest_first(network, starts):
+            cost_to[cell], via[cell] = cost, previous
         for target in targets:
-            exits = [(reached[c][0] + joining * (c != target), c) for c in keys_around(target) if c in reached]
-            if not exits:
-                continue
-            cells = [min(exits)[1]]
-            while (via := reached[cells[-1]][1]) != cells[-1]:
-                cells.append(via)
-            if path := [arrival[link] for link in itertools.pairwise(cells[::-1]) if link[1] != target]:
-                found.append((size, origin, target, path))
+            exits = cost_to.keys() & keys_around(target)
+            if exits:
+                _, last = min((cost_to[cell] + joining * (cell != target), cell) for cell in exits)
+                path = [arrival[link] for link in _links_to(last, via) if link[1] != target]
+                found.append((size, origin, target, path or None))
     return pd.DataFrame(found, columns=[*_ENDS, "path"])
 
 
+def _links_to(cell: int, via: dict[int, int]) -> list[tuple[int, int]]:
+    links = []
+    while via[cell] != cell:
+        links.append((via[cell], cell))
+        cell = via[cell]
+    return links[::-1]
+
+
 def _waypoints(gaps: DataFrame) -> DataFrame:
     def known_end(lon: str, lat: str) -> Column:
         return F.array(F.struct(lon, lat, F.lit(None))).cast(gaps.schema["path"].dataType)

@@ -14,7 +14,7 @@ from wakeline.scaling.ordered import OrderedGroups
 
 
 def cluster_legs(cleaned: OrderedGroups, n_clusters: int = 5, min_rows: int = 20) -> DataFrame:
-    """Three measures of each long enough leg, and its k-means ``cluster_no`` once they are scaled."""
+    """Three measures of each long enough leg, and its k-means ``cluster_no`` after scaling."""
     made_good = planar_length(*(F.max_by(axis, "t") - F.min_by(axis, "t") for axis in "xy"))
     measures = {
         "mean_speed": F.sum("dist_m") / F.sum("dt"),
@@ -34,6 +34,17 @@ def cluster_legs(cleaned: OrderedGroups, n_clusters: int = 5, min_rows: int = 20
     if legs.isEmpty():
         return legs.withColumn("cluster_no", F.lit(0))
     vectors = as_vectors(legs, measures)
-    scaled = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(vectors).transform(vectors)
-    k_means = KMeans(k=n_clusters, featuresCol="scaled", predictionCol="cluster_no", seed=SEED, maxIter=50, tol=0.005)
+    scaled = (
+        StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
+        .fit(vectors)
+        .transform(vectors)
+    )
+    k_means = KMeans(
+        k=n_clusters,
+        featuresCol="scaled",
+        predictionCol="cluster_no",
+        seed=SEED,
+        maxIter=50,
+        tol=0.005,
+    )
     return k_means.fit(scaled).transform(scaled).drop("features", "scaled")

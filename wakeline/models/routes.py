@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import angle_change, great_circle_m, initial_bearing, mean_position, wrap_lon
+from wakeline.functions.geo import (
+    angle_change,
+    great_circle_m,
+    initial_bearing,
+    mean_position,
+    wrap_lon,
+)
 from wakeline.functions.numbers import interpolate
 from wakeline.functions.text import wkt_line
 from wakeline.operators.ports import add_port, add_surrounding_calls
@@ -51,7 +57,10 @@ def trace_voyages(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
     return materialize(
         add_surrounding_calls(logged, "leg_seq", "log_m")
         .rows()
-        .withColumn("station", F.explode(F.when(passes_station, F.sequence(F.floor(before) + 1, F.floor(after)))))
+        .withColumn(
+            "station",
+            F.explode(F.when(passes_station, F.sequence(F.floor(before) + 1, F.floor(after)))),
+        )
         .groupBy(
             "id",
             start["t"].alias("depart_t"),
@@ -59,7 +68,10 @@ def trace_voyages(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
             start["port_id"].alias("from_port_id"),
             end["port_id"].alias("to_port_id"),
         )
-        .agg(F.max(length_m).alias("length_m"), F.sort_array(F.collect_list(station)).alias("stations"))
+        .agg(
+            F.max(length_m).alias("length_m"),
+            F.sort_array(F.collect_list(station)).alias("stations"),
+        )
     )
 
 
@@ -84,7 +96,9 @@ def learn_routes(voyages: DataFrame, min_voyages: int = 2) -> DataFrame:
         .withColumn("route_no", F.dense_rank().over(pair.orderBy(F.desc("n_voyages"), "run")) - 1)
         .select(*_ROUTE, "bin", "n_voyages")
     )
-    points = join_lookup(binned, bins, [*_PORTS, "bin"], "inner").select(*_ROUTE, "n_voyages", F.inline("stations"))
+    points = join_lookup(binned, bins, [*_PORTS, "bin"], "inner").select(
+        *_ROUTE, "n_voyages", F.inline("stations")
+    )
     lon, lat, scatter_m = mean_position("lon", "lat")
     return (
         points.groupBy(*_ROUTE, "n_voyages", "station")
@@ -103,23 +117,31 @@ def assign_routes(voyages: DataFrame, routes: DataFrame) -> DataFrame:
     ``deviation_m`` is its mean distance from the ``centre_line``, and it is ``on_route`` if that
     stays within the corridor.
     """
-    described = F.struct("route_no", "n_voyages", "width_m", wkt_line(F.col("centre")).alias("centre_line"))
-    choices = routes.groupBy(*_PORTS).agg(F.collect_list(F.struct("centre", described.alias("route"))).alias("choices"))
+    described = F.struct(
+        "route_no", "n_voyages", "width_m", wkt_line(F.col("centre")).alias("centre_line")
+    )
+    choices = routes.groupBy(*_PORTS).agg(
+        F.collect_list(F.struct("centre", described.alias("route"))).alias("choices")
+    )
 
     def fit(choice: Column) -> Column:
-        apart = F.zip_with("stations", choice["centre"], lambda a, b: great_circle_m(a.lon, a.lat, b.lon, b.lat))
+        apart = F.zip_with(
+            "stations", choice["centre"], lambda a, b: great_circle_m(a.lon, a.lat, b.lon, b.lat)
+        )
         return F.struct(_mean(apart).alias("deviation_m"), choice["route"].alias("route"))
 
     return (
         join_lookup(voyages, choices, _PORTS)
         .withColumn("best", F.array_min(F.transform("choices", fit)))
         .select(*voyages.drop("stations").columns, "best.route.*", "best.deviation_m")
-        .withColumn("on_route", F.coalesce(F.col("deviation_m") <= F.col("width_m") / 2, F.lit(False)))
+        .withColumn(
+            "on_route", F.coalesce(F.col("deviation_m") <= F.col("width_m") / 2, F.lit(False))
+        )
     )
 
 
 def _swing() -> Column:
-    """A voyage's mean distance to the right of its direct line, as a share of that line's length."""
+    """A voyage's mean distance to the right of its direct line, relative to the line's length."""
     first, last = F.element_at("stations", 1), F.element_at("stations", -1)
 
     def seen_from_first(point: Column) -> tuple[Column, Column]:

@@ -16,7 +16,13 @@ from wakeline.scaling.workspace import materialize
 
 SEED = 17
 HOLD_OUT_EVERY = 5
-_FOREST = {"numTrees": 24, "maxDepth": 8, "seed": SEED, "labelCol": "_target", "weightCol": "_weight"}
+_FOREST = {
+    "numTrees": 24,
+    "maxDepth": 8,
+    "seed": SEED,
+    "labelCol": "_target",
+    "weightCol": "_weight",
+}
 
 
 def is_test_vessel() -> Column:
@@ -59,9 +65,14 @@ def classify(rows: DataFrame, features: Sequence[str], label: str, prediction: s
     # Whole-number weights add up exactly in any order, so no split is decided by rounding.
     weight = F.ceil(F.col("count") / F.col("_total") * 1e6)
     weighted = join_lookup(examples, totals, [label]).withColumn("_weight", weight)
-    indexer = StringIndexer(inputCol=label, outputCol="_target", stringOrderType="alphabetAsc").fit(totals)
+    indexer = (
+        StringIndexer(inputCol=label, outputCol="_target", stringOrderType="alphabetAsc")
+        .fit(totals)
+    )
     model = RandomForestClassifier(**_FOREST).fit(as_vectors(indexer.transform(weighted), features))
-    predicted = model.setRawPredictionCol("").setProbabilityCol("").transform(as_vectors(rows, features))
+    predicted = (
+        model.setRawPredictionCol("").setProbabilityCol("").transform(as_vectors(rows, features))
+    )
     named = F.lit(list(indexer.labels))[F.col("prediction").cast("int")].cast(label_type)
     return predicted.select(*rows.columns, named.alias(prediction))
 
@@ -73,9 +84,15 @@ def regress(rows: DataFrame, features: Sequence[str], target: Column, prediction
     """
     merged = rows.where(~F.col("is_test")).groupBy(*features)
     # Sixty-fourths add up exactly in any order, so no split is decided by rounding.
-    examples = merged.agg((F.round(F.avg(target) * 64) / 64).alias("_target"), F.count("*").alias("_weight"))
+    examples = merged.agg(
+        (F.round(F.avg(target) * 64) / 64).alias("_target"), F.count("*").alias("_weight")
+    )
     examples = in_fixed_order(examples, *features)
     if examples.isEmpty():
         return rows.withColumn(prediction, F.lit(0.0))
-    model = RandomForestRegressor(**_FOREST, featureSubsetStrategy="0.6").fit(as_vectors(examples, features))
-    return model.transform(as_vectors(rows, features)).select(*rows.columns, F.col("prediction").alias(prediction))
+    model = RandomForestRegressor(
+        **_FOREST, featureSubsetStrategy="0.6"
+    ).fit(as_vectors(examples, features))
+    return model.transform(as_vectors(rows, features)).select(
+        *rows.columns, F.col("prediction").alias(prediction)
+    )

@@ -72,4 +72,6 @@ def verdicts(reports: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS)
     tracks = as_tracks(reports.select("row_id", "id", "t", "lon", "lat"))
     placed = audit(tracks, settings).rows().select("row_id", "id", "t", "reason", "duplicate_of")
     unplaced = reports.where(~has_id_and_time()).select("row_id", "id", "t")
-    return placed.unionByName(unplaced.withColumn("reason", F.lit(REASONS[0])), allowMissingColumns=True)
+    return placed.unionByName(
+        unplaced.withColumn("reason", F.lit(REASONS[0])), allowMissingColumns=True
+    )

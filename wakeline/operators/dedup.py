@@ -37,7 +37,9 @@ def mark_repeats(tracks: OrderedGroups) -> OrderedGroups:
     copies, first = [*tracks.keys, "t"], F.min("row_id")
 
     def by_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("duplicate_of", first.over(Window.partitionBy(*copies).orderBy("row_id")))
+        return rows.withColumn(
+            "duplicate_of", first.over(Window.partitionBy(*copies).orderBy("row_id"))
+        )
 
     def by_lookup(rows: DataFrame) -> DataFrame:
         counted = rows.groupBy(*copies).agg(first.alias("duplicate_of"), F.count("*").alias("n"))

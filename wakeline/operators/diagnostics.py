@@ -50,7 +50,9 @@ def interval_histogram(tracks: OrderedGroups) -> DataFrame:
         add_intervals(drop_repeats(tracks))
         .rows()
         .where(F.col("dt").isNotNull())
-        .groupBy(F.coalesce("nav_status", F.lit(-1)).alias("nav_status"), bucket.alias("bucket_low"))
+        .groupBy(
+            F.coalesce("nav_status", F.lit(-1)).alias("nav_status"), bucket.alias("bucket_low")
+        )
         .agg(F.count("*").alias("n_steps"))
         .withColumn("cum_share", so_far / F.sum("n_steps").over(status))
     )
@@ -88,7 +90,9 @@ def compare_reported_speed(cleaned: OrderedGroups, min_knots: float = 1.0) -> Da
     steps = (
         cleaned.rows()
         .where(~F.col("is_start") & (reported_knots() >= min_knots))
-        .select("id", (derived / F.col("sog")).alias("ratio"), (derived - F.col("sog")).alias("diff"))
+        .select(
+            "id", (derived / F.col("sog")).alias("ratio"), (derived - F.col("sog")).alias("diff")
+        )
     )
     return exact_quantiles(
         materialize(steps),
@@ -111,7 +115,11 @@ def find_shared_ids(
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         sides = {"prev_": F.lag, "next_": F.lead}
-        return {side + c: look(c).over(window) for side, look in sides.items() for c in ("t", "lon", "lat")}
+        return {
+            side + c: look(c).over(window)
+            for side, look in sides.items()
+            for c in ("t", "lon", "lat")
+        }
 
     def seconds(start: str, end: str) -> Column:
         return F.col(f"{end}t") - F.col(f"{start}t")
@@ -145,7 +153,9 @@ def find_frozen_runs(
 ) -> DataFrame:
     """Runs of identical positions during which the vessel mostly claims to be moving."""
     unchanged = (
-        (F.col("lon") == F.col("prev_lon")) & (F.col("lat") == F.col("prev_lat")) & (elapsed() <= leg_gap)
+        (
+            F.col("lon") == F.col("prev_lon")
+        ) & (F.col("lat") == F.col("prev_lat")) & (elapsed() <= leg_gap)
     )
     return (
         drop_repeats(tracks)

@@ -11,7 +11,9 @@ from wakeline.functions.times import utc_date
 from wakeline.scaling.workspace import materialize
 
 
-def find_encounters(positions: DataFrame, max_dist_m: float = 500, max_apart_s: int = 60) -> DataFrame:
+def find_encounters(
+    positions: DataFrame, max_dist_m: float = 500, max_apart_s: int = 60
+) -> DataFrame:
     """Per vessel pair and UTC day, the pairs of their rows that are close in space and time.
 
     Rows meet only in boxes of space and time that are a few times the size of those limits.
@@ -21,9 +23,9 @@ def find_encounters(positions: DataFrame, max_dist_m: float = 500, max_apart_s:
     cube_m, slot_s = 4.0 * max_dist_m, 2 * max_apart_s
     positions = materialize(positions.select("id", "t", "lon", "lat"))
     t, other_t = F.col("t"), F.col("other_t")
-    seekers = positions.withColumn(
-        "_cube", F.explode(cubes_within("lon", "lat", F.lit(max_dist_m), cube_m))
-    ).withColumn("_slot", F.explode(F.sequence(F.floor(t / slot_s), F.floor((t + max_apart_s) / slot_s))))
+    cubes = cubes_within("lon", "lat", F.lit(max_dist_m), cube_m)
+    slots = F.sequence(F.floor(t / slot_s), F.floor((t + max_apart_s) / slot_s))
+    seekers = positions.withColumn("_cube", F.explode(cubes)).withColumn("_slot", F.explode(slots))
     others = positions.select(
         cube_of("lon", "lat", cube_m).alias("_cube"),
         F.floor(t / slot_s).alias("_slot"),

@@ -23,35 +23,51 @@ Links = Mapping[int, list[tuple[int, float]]]
 
 def link_length_m(origin: str, target: str, cells_per_degree: float | Column) -> Column:
     """Great-circle metres between the centres of two cells, given by their keys."""
-    return great_circle_m(*cell_centre(origin, cells_per_degree), *cell_centre(target, cells_per_degree))
+    return great_circle_m(
+        *cell_centre(origin, cells_per_degree), *cell_centre(target, cells_per_degree)
+    )
 
 
-def distances_to_port(cleaned: OrderedGroups, ports: DataFrame, cells_per_degree: int = 32) -> DataFrame:
+def distances_to_port(
+    cleaned: OrderedGroups, ports: DataFrame, cells_per_degree: int = 32
+) -> DataFrame:
     """For each travelled cell, the length of the shortest chain of links to a cell with a port."""
     here = key_of_position("lon", "lat", cells_per_degree)
-    before = F.when(F.col("is_start"), here).otherwise(key_of_position("prev_lon", "prev_lat", cells_per_degree))
-    moves = materialize(cleaned.rows().select(before.alias("origin"), here.alias("target")).distinct())
+    before = F.when(F.col("is_start"), here).otherwise(
+        key_of_position("prev_lon", "prev_lat", cells_per_degree)
+    )
+    moves = materialize(
+        cleaned.rows().select(before.alias("origin"), here.alias("target")).distinct()
+    )
     links = moves.where(F.col("origin") != F.col("target"))
     links = links.withColumn("length", link_length_m("origin", "target", cells_per_degree))
     port_cell = key_of_position(wrap_lon("lon"), "lat", cells_per_degree)
-    reached = shortest_distances(links, ports.where(valid_position()).select(port_cell.alias("cell")))
+    reached = shortest_distances(
+        links, ports.where(valid_position()).select(port_cell.alias("cell"))
+    )
     cell_x, cell_y = key_to_cell("cell")
     return (
         moves.select(F.col("target").alias("cell"))
         .distinct()
         .join(reached, "cell", "left")
-        .select(cell_x.alias("cell_x"), cell_y.alias("cell_y"), F.col("distance").alias("port_dist_m"))
+        .select(
+            cell_x.alias("cell_x"), cell_y.alias("cell_y"), F.col("distance").alias("port_dist_m")
+        )
     )
 
 
-def shortest_distances(links: DataFrame, goals: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def shortest_distances(
+    links: DataFrame, goals: DataFrame, tile_cells: int = TILE_CELLS
+) -> DataFrame:
     """The ``distance`` along ``links`` from every ``cell`` that can reach one of the ``goals``.
 
     Each pass solves every map tile completely from what is known at its rim, so the number of
     passes grows with the tiles that a path crosses, not with its links. The tiling moves by half
     a tile between passes, or a lane that weaves along a rim would advance one link at a time.
     """
-    known = goals.distinct().select("cell", F.lit(0.0).alias("distance"), F.lit(True).alias("is_new"))
+    known = goals.distinct().select(
+        "cell", F.lit(0.0).alias("distance"), F.lit(True).alias("is_new")
+    )
     for shift in itertools.cycle((tile_cells // 4, 3 * tile_cells // 4)):
         tile = [F.floor((index + shift) / tile_cells) for index in key_to_cell("origin")]
         offers = (
@@ -100,5 +116,8 @@ def _solve_tile(links: pd.DataFrame) -> pd.DataFrame:
     if links["is_new"].any():
         known = links.dropna(subset="distance")
         backwards = as_links(links["target"], links["origin"], links["length"])
-        offers = [found[:2] for found in nearest_first(backwards, dict(zip(known["target"], known["distance"])))]
+        offers = [
+            found[:2]
+            for found in nearest_first(backwards, dict(zip(known["target"], known["distance"])))
+        ]
     return pd.DataFrame(offers, columns=["cell", "offer"])

@@ -36,7 +36,7 @@ def number_legs(legs: DataFrame) -> DataFrame:
 
 
 def mark_long_enough(legs: OrderedGroups, min_rows: int, scope: Scope = "track") -> OrderedGroups:
-    """Add ``long_enough``: the track has more than ``min_rows`` rows, or the leg at least so many."""
+    """Add ``long_enough``: a track has over ``min_rows`` rows, or a leg at least so many."""
     counted = legs.with_totals(["leg_seq"] if scope == "leg" else [], _size=F.count("*"))
     return counted.with_columns(long_enough=is_long_enough("_size", min_rows, scope)).drop("_size")
 
@@ -58,14 +58,18 @@ def split_legs(legs: OrderedGroups, max_rows: int) -> OrderedGroups:
 
 
 def divide_into_legs(
-    tracks: OrderedGroups, settings: CleaningSettings, measure: Callable[[OrderedGroups], OrderedGroups]
+    tracks: OrderedGroups, settings: CleaningSettings, measure: Callable[
+        [OrderedGroups], OrderedGroups
+    ]
 ) -> OrderedGroups:
-    """Add legs, ``long_enough`` and, if ``max_rows`` is set, ``leg_part``. ``measure`` adds ``dt``."""
+    """Add legs, ``long_enough`` and any ``leg_part``. The step ``measure`` must add ``dt``."""
     if settings.min_rows_scope == "track":
         # Counting first spares the count of heavy tracks all the windows that follow.
         legs = add_legs(measure(mark_long_enough(tracks, settings.min_rows)), settings.leg_gap)
     else:
-        legs = mark_long_enough(add_legs(measure(tracks), settings.leg_gap), settings.min_rows, "leg")
+        legs = mark_long_enough(
+            add_legs(measure(tracks), settings.leg_gap), settings.min_rows, "leg"
+        )
     return legs if settings.max_rows is None else split_legs(legs, settings.max_rows)
 
 
@@ -125,7 +129,9 @@ def project_legs_to_utm(legs: OrderedGroups) -> DataFrame:
     A leg stays on the grid of its first point, so that no step mixes two zones.
     """
     own_grid = F.when(
-        F.col("is_start"), F.struct(utm.utm_zone("lon").alias("zone"), (F.col("lat") < 0).alias("south"))
+        F.col("is_start"), F.struct(
+            utm.utm_zone("lon").alias("zone"), (F.col("lat") < 0).alias("south")
+        )
     )
     grid = F.coalesce(own_grid, F.col("_grid"))
     offset = F.col("_offset")
@@ -133,10 +139,14 @@ def project_legs_to_utm(legs: OrderedGroups) -> DataFrame:
     return (
         legs.with_last_known(_grid=own_grid)
         .rows()
-        .withColumns({"utm_zone": grid["zone"], "hemisphere": F.when(grid["south"], "S").otherwise("N")})
+        .withColumns(
+            {"utm_zone": grid["zone"], "hemisphere": F.when(grid["south"], "S").otherwise("N")}
+        )
         .withColumn("_offset", utm.meridian_offset("lon", "utm_zone"))
         .withColumns({"_xi": xi, "_eta": eta})
         .withColumn("easting", utm.easting(F.col("_xi"), F.col("_eta")))
-        .withColumn("northing", utm.northing(F.col("_xi"), F.col("_eta"), F.col("hemisphere") == "S"))
+        .withColumn(
+            "northing", utm.northing(F.col("_xi"), F.col("_eta"), F.col("hemisphere") == "S")
+        )
         .drop("_grid", "_offset", "_xi", "_eta")
     )

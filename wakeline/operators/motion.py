@@ -22,7 +22,9 @@ def resample(cleaned: OrderedGroups, every_s: int = 300) -> DataFrame:
     first, last = round_down(covered_after, every_s) + every_s, round_down(F.floor(t), every_s)
     share = (tick - F.col("prev_t")) / F.col("dt")
     position = (
-        F.when(tick == t, F.col(axis)).otherwise(interpolate(f"prev_{axis}", axis, share)).alias(axis)
+        F.when(tick == t, F.col(axis)).otherwise(
+            interpolate(f"prev_{axis}", axis, share)
+        ).alias(axis)
         for axis in ("x", "y")
     )
     return (
@@ -34,7 +36,7 @@ def resample(cleaned: OrderedGroups, every_s: int = 300) -> DataFrame:
 
 
 def find_stops(cleaned: OrderedGroups, min_duration_s: int = 900) -> DataFrame:
-    """Unbroken runs of slow steps, with the mean position of the rows at both ends of those steps."""
+    """Unbroken runs of slow steps, with the mean position of the rows that they join."""
     slow = ~F.col("is_start") & (F.col("speed") < STILL_SPEED)
     n_rows = F.count("*") + 1
     centre = (((F.sum(c) + F.min_by(f"prev_{c}", "t")) / n_rows).alias(c) for c in ("lon", "lat"))
@@ -55,7 +57,9 @@ def find_stops(cleaned: OrderedGroups, min_duration_s: int = 900) -> DataFrame:
     )
 
 
-def find_turns(cleaned: OrderedGroups, min_turn_deg: float = 60, min_step_m: float = 100) -> DataFrame:
+def find_turns(
+    cleaned: OrderedGroups, min_turn_deg: float = 60, min_step_m: float = 100
+) -> DataFrame:
     """Rows at which the course changes sharply between two steps long enough to have a course."""
     moving_in = ~F.col("is_start") & (F.col("dist_m") >= min_step_m)
     moving_out = ~F.col("next_is_start") & (planar_length("next_dx", "next_dy") >= min_step_m)

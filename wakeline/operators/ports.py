@@ -40,7 +40,9 @@ def add_port(cleaned: OrderedGroups, ports: DataFrame) -> OrderedGroups:
 
     def claim(port: Column) -> Column:
         distance = great_circle_m(port["lon"], port["lat"], "lon", "lat")
-        return F.when(distance <= port["radius_m"], F.struct(distance, port["port_id"].alias("port_id")))
+        return F.when(
+            distance <= port["radius_m"], F.struct(distance, port["port_id"].alias("port_id"))
+        )
 
     return (
         cleaned.with_columns(_cube=cube_of("lon", "lat", cube_m))

@@ -34,7 +34,7 @@ def mask_rejected(
 
 
 def add_rolling_means(legs: OrderedGroups) -> OrderedGroups:
-    """Add ``x_mean`` and ``y_mean``. Rows without position take a place in the frame, but no part."""
+    """Add ``x_mean`` and ``y_mean``. Rows without position only take up room in the frame."""
 
     def means(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(-ROWS_BEFORE, ROWS_AFTER)
@@ -84,7 +84,7 @@ def interpolate_rejected(
 
 
 def backtest_fills(cleaned: OrderedGroups) -> DataFrame:
-    """Hide each inner position of the cleaned legs in turn, and measure how far each fill misses."""
+    """Hide each inner position of the legs in turn, and measure how far each fill misses."""
 
     def estimates(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(-ROWS_BEFORE, ROWS_AFTER)
@@ -92,8 +92,12 @@ def backtest_fills(cleaned: OrderedGroups) -> DataFrame:
         others = F.count("*").over(frame) - 1
         columns = {}
         for axis in AXES:
-            columns[f"rolling_mean_{axis}"] = F.try_divide(F.sum(axis).over(frame) - F.col(axis), others)
-            columns[f"linear_{axis}"] = interpolate(f"prev_{axis}", F.lead(axis).over(window), share)
+            columns[f"rolling_mean_{axis}"] = F.try_divide(
+                F.sum(axis).over(frame) - F.col(axis), others
+            )
+            columns[f"linear_{axis}"] = interpolate(
+                f"prev_{axis}", F.lead(axis).over(window), share
+            )
         return columns
 
     def errors(method: str) -> Column:

@@ -12,6 +12,7 @@ of two footprints. The result is exact, yet the legs of a busy lane are never al
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,11 +24,13 @@ from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
 
-EARLY_THRESHOLDS = (0.8,)
+# If a typical cell is part of no more shapes than this, a single threshold will do.
+QUIET_CELL_SHAPES = 200
 # A cell that more shapes than this have in common is joined in several tasks.
-_SHAPES_PER_SALT = 2_000
+SHAPES_PER_SALT = 2_000
 _ROUNDING = 1e-9
 _LEG = ["id", "leg_seq"]
+_OTHER_LEG = ["other_id", "other_leg_seq"]
 
 
 def find_similar_legs(
@@ -40,58 +43,77 @@ def find_similar_legs(
     """Each leg's best matches by ``match_rank``; ties go to the lowest vessel and leg."""
     cell = key_of_position("lon", "lat", cells_per_degree).alias("cell")
     footprints = materialize(cleaned.rows().select(*_LEG, cell).distinct())
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64("cell", F.lit(half))).alias(half) for half in "ab"))
-    legs = footprints.groupBy(*_LEG).agg(fingerprint.alias("shape"), F.count("*").alias("size"))
+    # A shape is named by 128 bits that do not depend on the order of its cells.
+    shape = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "cell")).alias(half) for half in "ab"))
+    legs = footprints.groupBy(*_LEG).agg(shape.alias("shape"), F.count("*").alias("size"))
     legs = materialize(legs.where(F.col("size") >= min_cells))
 
-    samples = _first(legs, ["shape"], _LEG, 1).drop("rank")
-    cells = _rank_by_rarity(footprints.join(samples, _LEG).drop(*_LEG))
-    as_other = legs.select(*(F.col(name).alias(f"other_{name}") for name in ("shape", *_LEG)))
-    owners = materialize(_enough_for_anyone(as_other, "other_shape", ["other_id", "other_leg_seq"], n_matches))
-
-    best_first = [F.desc("similarity"), "other_id", "other_leg_seq"]
-
-    def matches_of(seekers: DataFrame, threshold: float) -> DataFrame:
-        pairs = _similar_shapes(cells.join(seekers, "shape", "left_semi"), cells, threshold)
-        offers = _enough_for_anyone(pairs.join(owners, "other_shape"), "shape", best_first, n_matches)
-        foreign = seekers.join(offers, "shape").where(F.col("id") != F.col("other_id"))
-        return _first(foreign, _LEG, best_first, n_matches).select(
-            *_LEG, F.col("rank").alias("match_rank"), "other_id", "other_leg_seq", "similarity"
-        )
+    one_per_shape = _first(legs, ["shape"], _LEG, 1).drop("rank")
+    cells = _rank_by_rarity(footprints.join(one_per_shape, _LEG).drop(*_LEG))
+    others = legs.select("shape", *_LEG).toDF("other_shape", *_OTHER_LEG)
+    owners = materialize(_enough_for_anyone(others, "other_shape", _OTHER_LEG, n_matches))
 
     results = []
-    for threshold in (value for value in EARLY_THRESHOLDS if value > min_similarity):
-        matches = materialize(matches_of(legs, threshold))
+    for threshold in _early_thresholds(cells, min_similarity):
+        matches = materialize(_best_matches(legs, cells, owners, threshold, n_matches))
         satisfied = matches.where(F.col("match_rank") == n_matches).select(*_LEG)
         results.append(matches.join(satisfied, _LEG, "left_semi"))
         legs = legs.join(satisfied, _LEG, "left_anti")
-    return reduce(DataFrame.unionByName, [*results, matches_of(legs, min_similarity)])
+    results.append(_best_matches(legs, cells, owners, min_similarity, n_matches))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _early_thresholds(cells: DataFrame, lowest: float) -> list[float]:
+    """Evenly spaced thresholds above ``lowest``: one for each fourfold crowding of the cells."""
+    (crowding,) = cells.agg(F.avg("n_shapes") / QUIET_CELL_SHAPES).first()
+    n_steps = math.ceil(math.log(max(crowding or 1, 1), 4)) + 1
+    return [1 - (1 - lowest) * step / n_steps for step in range(1, n_steps)]
+
+
+def _best_matches(
+    legs: DataFrame, cells: DataFrame, owners: DataFrame, threshold: float, n: int
+) -> DataFrame:
+    """The first ``n`` matches of each of ``legs`` among those that reach the threshold."""
+    seekers = cells.join(legs.select("shape").distinct(), "shape", "left_semi")
+    best_first = [F.desc("similarity"), *_OTHER_LEG]
+    offers = _similar_shapes(seekers, cells, threshold).join(owners, "other_shape")
+    offered = join_lookup(
+        legs, _enough_for_anyone(offers, "shape", best_first, n), ["shape"], "inner"
+    )
+    best = _first(offered.where(F.col("id") != F.col("other_id")), _LEG, best_first, n)
+    return best.select(*_LEG, F.col("rank").alias("match_rank"), *_OTHER_LEG, "similarity")
 
 
-def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows per key, with their ``rank``. Spark prunes the rest before the shuffle."""
+def _first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The first ``n`` rows per key, with their ``rank``. The rest go before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def _enough_for_anyone(offers: DataFrame, key: str, order: Sequence[Column | str], n: int) -> DataFrame:
+def _enough_for_anyone(
+    offers: DataFrame, key: str, order: Sequence[Column | str], n: int
+) -> DataFrame:
     """The few offers per key that contain the best ``n`` whichever single vessel is left out."""
     per_vessel = _first(offers, [key, "other_id"], order, n)
     return _first(per_vessel, [key], order, 2 * n).drop("rank")
 
 
 def _rank_by_rarity(cells: DataFrame) -> DataFrame:
-    """Add to each cell of each shape how many are ``left`` from it on, going from rare to common."""
+    """Add how many of a shape's cells are ``left`` from each on, going from rare to common."""
     usage = cells.groupBy("cell").agg(F.count("*").alias("n_shapes"))
-    shapes = OrderedGroups.of(materialize(join_lookup(cells, usage, ["cell"])), ["shape"], ["n_shapes", "cell"])
+    shapes = OrderedGroups.of(
+        materialize(join_lookup(cells, usage, ["cell"])), ["shape"], ["n_shapes", "cell"]
+    )
     ranked = shapes.with_running_sums(left=F.lit(1)).rows()
     return materialize(ranked.withColumn("left", F.col("size") - F.col("left") + 1))
 
 
 def _similar_shapes(seekers: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a ``shape`` among the seekers and any ``other_shape`` that reach the threshold."""
+    """The pairs of a seeker's ``shape`` and any ``other_shape`` that reach the threshold."""
     in_prefix = F.col("left") >= F.col("size") * threshold - _ROUNDING
-    n_salts = F.ceil(F.col("n_shapes") / _SHAPES_PER_SALT)
+    n_salts = F.ceil(F.col("n_shapes") / SHAPES_PER_SALT)
     probes = seekers.where(in_prefix).withColumn("salt", F.pmod(F.xxhash64("shape"), n_salts))
     listed = cells.where(in_prefix).select(
         "cell",
@@ -99,7 +121,9 @@ def _similar_shapes(seekers: DataFrame, cells: DataFrame, threshold: float) -> D
         *(F.col(name).alias(f"other_{name}") for name in ("shape", "size", "left")),
     )
     sizes = F.col("size") + F.col("other_size")
-    within_reach = F.least("left", "other_left") >= sizes * (threshold / (1 + threshold)) - _ROUNDING
+    within_reach = (
+        F.least("left", "other_left") >= sizes * (threshold / (1 + threshold)) - _ROUNDING
+    )
     candidates = (
         probes.join(listed, ["cell", "salt"])
         .where(within_reach)

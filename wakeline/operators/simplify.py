@@ -46,7 +46,9 @@ def simplify(
     pieces = _in_short_stretches(legs, tolerance_m, hull_budget)
     pieces = pieces.repartition(*stretch).sortWithinPartitions(*stretch, "n")
     # The row between two stretches belongs to both.
-    return kept.unionByName(_simplify_runs(pieces, stretch, tolerance_m).select(kept.columns).distinct())
+    return kept.unionByName(
+        _simplify_runs(pieces, stretch, tolerance_m).select(kept.columns).distinct()
+    )
 
 
 def _simplify_runs(rows: DataFrame, keys: Sequence[str], tolerance_m: float) -> DataFrame:
@@ -130,7 +132,9 @@ def _in_short_stretches(legs: OrderedGroups, tolerance_m: float, hull_budget: in
         generations.append(materialize(_cut(rows, pending, block_rows, tolerance_m, hull_budget)))
     stretches = reduce(DataFrame.unionByName, generations).where(~too_long)
 
-    opens = stretches.select("id", F.col("first").alias("n"), F.struct("first", "last", "straight").alias("own"))
+    opens = stretches.select(
+        "id", F.col("first").alias("n"), F.struct("first", "last", "straight").alias("own")
+    )
     is_end = F.col("n").isin(F.col("first"), F.col("last"))
     return (
         replace(numbered, heavy=rows)
@@ -158,7 +162,9 @@ def _cut(
 
     # These stretches are longer than a block, so they touch each block twice at most, and there
     # are no more blocks than slices and heavy vessels together.
-    blocks = stretches.withColumn("block", F.explode(F.sequence(block_of("first"), block_of("last"))))
+    blocks = stretches.withColumn(
+        "block", F.explode(F.sequence(block_of("first"), block_of("last")))
+    )
     members = (
         rows.select("id", "n", "x", "y", block_of("n").alias("block"))
         .join(F.broadcast(blocks), ["id", "block"])
@@ -200,7 +206,9 @@ def _on_hull(points: np.ndarray, budget: int) -> np.ndarray | None:
 
 def _cut_while_certain(outlines: pd.DataFrame, tolerance_m: float) -> pd.DataFrame:
     """Cut one stretch as often as the outlines of its blocks allow."""
-    points, block, sent = _positions(outlines), outlines["block"].to_numpy(), outlines["sent"].to_numpy()
+    points, block, sent = (
+        _positions(outlines), outlines["block"].to_numpy(), outlines["sent"].to_numpy()
+    )
     whole = (0, len(points) - 1)
     good_for_one_cut = (sent == "best").any()
 
@@ -216,7 +224,9 @@ def _cut_while_certain(outlines: pd.DataFrame, tolerance_m: float) -> pd.DataFra
         first, last = pending.pop()
         distance = _distances(points[first : last + 1], points[first], points[last])
         unseen = max(unseen_at_most(end, first, last) for end in (first, last))
-        if unseen > max(distance.max(), tolerance_m) or (good_for_one_cut and (first, last) != whole):
+        if unseen > max(distance.max(), tolerance_m) or (
+            good_for_one_cut and (first, last) != whole
+        ):
             finished.append((first, last, False))
         elif distance.max() <= tolerance_m:
             finished.append((first, last, True))
@@ -227,4 +237,6 @@ def _cut_while_certain(outlines: pd.DataFrame, tolerance_m: float) -> pd.DataFra
     first, last, straight = map(list, zip(*finished))
     start, end = outlines.iloc[first].reset_index(), outlines.iloc[last].reset_index()
     chord = {"x1": start["x"], "y1": start["y"], "x2": end["x"], "y2": end["y"]}
-    return pd.DataFrame({"id": start["id"], "first": start["n"], "last": end["n"], **chord, "straight": straight})
+    return pd.DataFrame(
+        {"id": start["id"], "first": start["n"], "last": end["n"], **chord, "straight": straight}
+    )

@@ -18,7 +18,9 @@ VESSEL_SKETCH_BITS = 14
 
 
 def approximate_quantiles(
-    rows: DataFrame, measures: Sequence[str], permilles: Sequence[int] = PERMILLES, accuracy: int = 10_000
+    rows: DataFrame, measures: Sequence[
+        str
+    ], permilles: Sequence[int] = PERMILLES, accuracy: int = 10_000
 ) -> DataFrame:
     """An ``estimate`` per ``measure`` and ``permille``, off by at most ``1 / accuracy`` in rank."""
     fractions = [permille / 1000 for permille in permilles]
@@ -34,7 +36,9 @@ def approximate_quantiles(
         rows.agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("measure", "n", F.posexplode("estimates").alias("place", "estimate"))
-        .select("measure", F.lit(list(permilles))[F.col("place")].alias("permille"), "n", "estimate")
+        .select(
+            "measure", F.lit(list(permilles))[F.col("place")].alias("permille"), "n", "estimate"
+        )
     )
 
 
@@ -45,7 +49,10 @@ def sketch_cell_days(reports: DataFrame, cells_per_degree: int = 8) -> DataFrame
         .withColumn("lon", wrap_lon("lon"))
         .withColumns({**map_cell(cells_per_degree), "day": utc_date("t")})
         .groupBy("cell_x", "cell_y", "day")
-        .agg(F.count("*").alias("n_reports"), F.hll_sketch_agg("id", VESSEL_SKETCH_BITS).alias("vessels"))
+        .agg(
+            F.count("*").alias("n_reports"),
+            F.hll_sketch_agg("id", VESSEL_SKETCH_BITS).alias("vessels"),
+        )
     )
 
 

@@ -85,7 +85,7 @@ class SpeedRule(Recurrence):
         survives[:] = drop_round == 0
 
     def remember(self, rows: Arrays) -> np.ndarray:
-        """The recent rows that outlast all rows after them; no other becomes a predecessor again."""
+        """The recent rows that outlast all later ones; no other becomes a predecessor again."""
         clock = rows[CLOCK]
         recent = np.flatnonzero(clock[-1] - clock <= self.leg_gap * MICROS)
         lifetime = np.where(rows[self.name], _NEVER, rows[f"{self.name}_round"])[recent]
@@ -95,7 +95,7 @@ class SpeedRule(Recurrence):
     def _test(
         self, rows: Arrays, group: np.ndarray, start: np.ndarray, end: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the steps from rows ``start`` to rows ``end`` break the limit, and their speeds."""
+        """Which steps from rows ``start`` to rows ``end`` break the limit, and their speeds."""
         seconds = (rows[CLOCK][end] - rows[CLOCK][start]) / MICROS
         tested = (group[start] == group[end]) & (seconds <= self.leg_gap)
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -143,7 +143,9 @@ def speed_rules(
 
 def with_clock(points: OrderedGroups) -> OrderedGroups:
     """Add the time in the exact form in which recurrences read it."""
-    return points.with_columns(**{CLOCK: epoch_micros(F.col("t"), points.light.schema["t"].dataType)})
+    return points.with_columns(
+        **{CLOCK: epoch_micros(F.col("t"), points.light.schema["t"].dataType)}
+    )
 
 
 def judge_speeds(points: OrderedGroups, rules: Sequence[SpeedRule]) -> OrderedGroups:

@@ -42,7 +42,9 @@ def add_steps(tracks: OrderedGroups, metric: Metric = "planar") -> OrderedGroups
     dist_m = planar_length("dx", "dy") if metric == "planar" else true_step_m()
     return (
         tracks.with_previous("t", "x", "y", "lon", "lat")
-        .with_columns(dt=elapsed(), dx=F.col("x") - F.col("prev_x"), dy=F.col("y") - F.col("prev_y"))
+        .with_columns(
+            dt=elapsed(), dx=F.col("x") - F.col("prev_x"), dy=F.col("y") - F.col("prev_y")
+        )
         .with_columns(dist_m=dist_m)
         .with_columns(speed=F.try_divide("dist_m", "dt"))
     )

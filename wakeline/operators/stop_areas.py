@@ -19,7 +19,9 @@ _NEIGHBOURS = ((1, -1), (1, 0), (1, 1), (0, 1))
 _CELL = ["cell_x", "cell_y"]
 
 
-def find_stop_areas(cleaned: OrderedGroups, cells_per_degree: int = 256, min_rows: int = 10) -> DataFrame:
+def find_stop_areas(
+    cleaned: OrderedGroups, cells_per_degree: int = 256, min_rows: int = 10
+) -> DataFrame:
     """The cells with at least ``min_rows`` still rows, each with the area that it is part of."""
     presence = materialize(
         cleaned.rows()
@@ -28,15 +30,24 @@ def find_stop_areas(cleaned: OrderedGroups, cells_per_degree: int = 256, min_row
         .groupBy(*_CELL, "id")
         .agg(F.count("*").alias("n_still"))
     )
-    busy = presence.groupBy(*_CELL).agg(F.sum("n_still").alias("n_still")).where(F.col("n_still") >= min_rows)
+    busy = presence.groupBy(*_CELL).agg(
+        F.sum("n_still").alias("n_still")
+    ).where(F.col("n_still") >= min_rows)
     cells = connect_cells(busy)
     areas = (
         join_lookup(presence, cells.select(*_CELL, "area"), _CELL, "inner")
         .groupBy("area")
-        .agg(F.count_distinct(*_CELL).alias("area_cells"), F.count_distinct("id").alias("area_vessels"))
+        .agg(
+            F.count_distinct(*_CELL).alias("area_cells"),
+            F.count_distinct("id").alias("area_vessels"),
+        )
     )
     area_x, area_y = key_to_cell("area")
-    return join_lookup(cells, areas, ["area"]).withColumns({"area_x": area_x, "area_y": area_y}).drop("area")
+    return (
+        join_lookup(cells, areas, ["area"])
+        .withColumns({"area_x": area_x, "area_y": area_y})
+        .drop("area")
+    )
 
 
 def connect_cells(cells: DataFrame, tile_sides: tuple[int, ...] = TILE_SIDES) -> DataFrame:
@@ -52,8 +63,12 @@ def connect_cells(cells: DataFrame, tile_sides: tuple[int, ...] = TILE_SIDES) ->
         if undecided.isEmpty():
             break
         tile = [F.floor((F.col(axis) + CELL_ORIGIN) / side) for axis in _CELL]
-        merged = undecided.groupBy(*tile).applyInPandas(_merge_touching, "area bigint, merged bigint")
-        relabelled = join_lookup(labelled, merged, ["area"]).withColumn("area", F.coalesce("merged", "area"))
+        merged = undecided.groupBy(*tile).applyInPandas(
+            _merge_touching, "area bigint, merged bigint"
+        )
+        relabelled = join_lookup(labelled, merged, ["area"]).withColumn(
+            "area", F.coalesce("merged", "area")
+        )
         labelled = relabelled.drop("merged")
         undecided = labelled.where(_on_rim("cell_x", side) | _on_rim("cell_y", side))
     return labelled

@@ -28,9 +28,13 @@ class StrandAssignment(Recurrence):
 
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
         lon, lat = np.radians(rows["lon"]), np.radians(rows["lat"])
-        on_sphere = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        on_sphere = np.column_stack(
+            [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+        )
         starts_group = np.diff(group, prepend=-1).astype(bool)
-        points = zip(starts_group.tolist(), settled.tolist(), rows[CLOCK].tolist(), on_sphere.tolist())
+        points = zip(
+            starts_group.tolist(), settled.tolist(), rows[CLOCK].tolist(), on_sphere.tolist()
+        )
         tips, opened = {}, 0
         for place, (is_first, known, clock, position) in enumerate(points):
             if is_first:
@@ -53,15 +57,19 @@ class StrandAssignment(Recurrence):
     def revise(self, result: Arrays, assumed: Arrays, actual: Arrays) -> Arrays:
         """Strand numbers are never forgotten, but they can be renamed without running again."""
         actual_at = dict(zip(actual[CLOCK], actual["strand"]))
-        renamed = {old: actual_at.get(at, old) for at, old in zip(assumed[CLOCK], assumed["strand"])}
+        renamed = {
+            old: actual_at.get(at, old) for at, old in zip(assumed[CLOCK], assumed["strand"])
+        }
         shift = actual["_opened"][-1] - assumed["_opened"][-1]
         strands = [renamed.get(strand, strand + shift) for strand in result["strand"]]
         return result | {"strand": np.array(strands), "_opened": result["_opened"] + shift}
 
     def _first_in_reach(
-        self, tips: dict[int, tuple[float, list[float]]], clock: float, position: list[float], default: int
+        self, tips: dict[
+            int, tuple[float, list[float]]
+        ], clock: float, position: list[float], default: int
     ) -> int:
-        """The lowest strand that can take a point. Strands found to have fallen silent are dropped."""
+        """The lowest strand that can take a point. Those found to be silent are forgotten."""
         for strand in sorted(tips):
             tip_clock, tip = tips[strand]
             seconds = (clock - tip_clock) / MICROS
@@ -74,7 +82,9 @@ class StrandAssignment(Recurrence):
         return default
 
 
-def assign_strands(legs: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS) -> OrderedGroups:
-    """Add ``strand``, counted from 0 within each leg, such that every strand is physically possible."""
+def assign_strands(
+    legs: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS
+) -> OrderedGroups:
+    """Add ``strand``, from 0 within each leg, such that every strand is physically possible."""
     assignment = StrandAssignment(settings.speed_limits[1], settings.leg_gap)
     return with_clock(legs).solve(assignment, within=["leg_seq"]).drop(CLOCK, "_opened")

@@ -62,7 +62,7 @@ def attach_details(reports: DataFrame, details: DataFrame, columns: Sequence[str
 
 
 def distance_by_type_and_day(cleaned: OrderedGroups, details: DataFrame) -> DataFrame:
-    """Vessels, seconds tracked and true metres sailed by type and UTC day, with ``ALL`` subtotals."""
+    """Vessels, seconds and true metres sailed by type and UTC day, with ``ALL`` subtotals."""
     vessel_days = (
         cleaned.rows()
         .where(~F.col("is_start"))
@@ -98,8 +98,12 @@ def filter_speeds_by_type(
     typed = points.map(Lookup.of(declared_types(details), ["id"]).join)
     typed = typed.with_columns(ship_type=F.coalesce("ship_type", F.lit(UNKNOWN_TYPE)))
     under_way = (F.col("dt") <= settings.leg_gap) & (F.col("speed") >= STILL_SPEED)
-    speeds = materialize(add_steps(typed, "haversine").rows().where(under_way).select("ship_type", "speed"))
-    usual = Lookup.of(exact_quantiles(speeds, ["ship_type"], "speed", {"_usual": quantile}), ["ship_type"])
+    speeds = materialize(
+        add_steps(typed, "haversine").rows().where(under_way).select("ship_type", "speed")
+    )
+    usual = Lookup.of(
+        exact_quantiles(speeds, ["ship_type"], "speed", {"_usual": quantile}), ["ship_type"]
+    )
     limit = F.coalesce(headroom * F.col("_usual"), F.lit(settings.speed_limits[1]))
     limited = typed.map(usual.join).with_columns(speed_limit=limit).drop("_usual")
     rule = SpeedRule("_not_fast", "speed_limit", leg_gap=settings.leg_gap, metric="haversine")

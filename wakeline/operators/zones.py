@@ -62,10 +62,15 @@ class ZoneIndex:
     def join(self, positions: DataFrame) -> DataFrame:
         """One row per position and zone that holds it, with ``zone_id`` and ``limit_knots``."""
         lon, lat = F.col("lon"), F.col("lat")
-        cell = {"_column": cell_index(lon, _COLUMNS_PER_DEGREE), "_row": cell_index(lat, self.rows_per_degree)}
+        cell = {
+            "_column": cell_index(lon, _COLUMNS_PER_DEGREE),
+            "_row": cell_index(lat, self.rows_per_degree),
+        }
         return (
             self.cells.join(positions.withColumns(cell), "inner")
-            .where(lon.between(F.col("_left"), F.col("_right")) & _encloses(F.col("_edges"), lon, lat))
+            .where(
+                lon.between(F.col("_left"), F.col("_right")) & _encloses(F.col("_edges"), lon, lat)
+            )
             .select(*positions.columns, "zone_id", "limit_knots")
         )
 
@@ -77,11 +82,15 @@ def _outlines(zones: DataFrame) -> DataFrame:
     def edge(start: Column, place: Column) -> Column:
         end = corners[(place + 1) % F.size(corners)]
         return F.struct(
-            start["lon"].alias("x1"), start["lat"].alias("y1"), end["lon"].alias("x2"), end["lat"].alias("y2")
+            start[
+                "lon"
+            ].alias("x1"), start["lat"].alias("y1"), end["lon"].alias("x2"), end["lat"].alias("y2")
         )
 
     return (
-        zones.withColumn("corners", F.filter("ring", lambda c: is_finite(c["lon"]) & is_finite(c["lat"])))
+        zones.withColumn(
+            "corners", F.filter("ring", lambda c: is_finite(c["lon"]) & is_finite(c["lat"]))
+        )
         .where(F.size(corners) >= 3)
         .select(
             "zone_id",
@@ -100,7 +109,10 @@ def _encloses(edges: Column, x: Column, y: Column) -> Column:
     """Whether a ray going east from (x, y) crosses an odd number of edges, or starts on one."""
 
     def side(edge: Column) -> Column:
-        return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
+        return (
+            (edge["x2"] - edge["x1"]) * (y - edge["y1"])
+            - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
+        )
 
     def crossed(edge: Column) -> Column:
         rising = edge["y2"] > y

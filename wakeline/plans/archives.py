@@ -21,7 +21,9 @@ from wakeline.sources.versions import VersionedFolder
 DAY = "delivery_day"
 
 
-def _cleaned(reports: DataFrame, settings: CleaningSettings, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def _cleaned(
+    reports: DataFrame, settings: CleaningSettings, keys: tuple[str, ...] = ("id",)
+) -> DataFrame:
     tracks = clean(as_tracks(reports, keys), settings).rows()
     return tracks.select(*reports.columns, "x", "y", *STEP_COLUMNS, "leg_seq")
 
@@ -29,7 +31,9 @@ def _cleaned(reports: DataFrame, settings: CleaningSettings, keys: tuple[str, ..
 class CleanTrackTable:
     """Cleaned tracks in a versioned folder. ``refreshed`` marks the vessels last cleaned again."""
 
-    def __init__(self, spark: SparkSession, root: str, settings: CleaningSettings = DEFAULT_SETTINGS) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, settings: CleaningSettings = DEFAULT_SETTINGS
+    ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, root)
         self._settings = settings
@@ -44,11 +48,15 @@ class CleanTrackTable:
         One changed report can alter the fate of any other on its track, but of none elsewhere. So
         the vessels that lose or gain a report are cleaned again in full, and no others.
         """
-        deciding = materialize(deciding_updates(updates.select(*reports.columns, "update_id", "withdrawn")))
+        deciding = materialize(
+            deciding_updates(updates.select(*reports.columns, "update_id", "withdrawn"))
+        )
         losing = reports.join(deciding, "row_id", "left_semi").select("id")
         gaining = deciding.where(~F.col("withdrawn")).select("id")
         touched = Lookup.of(losing.union(gaining).distinct(), ["id"])
-        current = apply_updates(touched.join(reports, "left_semi"), deciding).select(reports.columns)
+        current = (
+            apply_updates(touched.join(reports, "left_semi"), deciding).select(reports.columns)
+        )
         fresh = _cleaned(materialize(current), self._settings).withColumn("refreshed", F.lit(True))
         others = touched.join(self.read(), "left_anti").withColumn("refreshed", F.lit(False))
         self._write(fresh.unionByName(others))
@@ -72,7 +80,9 @@ class DailyArchive:
     stopped job has written is never read, and its days are simply done again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: CleaningSettings = DEFAULT_SETTINGS) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, settings: CleaningSettings = DEFAULT_SETTINGS
+    ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, root)
         self._settings = settings
@@ -81,8 +91,10 @@ class DailyArchive:
         """The days that are done, including those of which nothing was kept."""
         return {row[DAY] for row in self._folder.read_all("days", f"{DAY} date").collect()}
 
-    def backfill(self, reports: DataFrame, max_days: int | None = None, days_per_job: int = 32) -> list[datetime.date]:
-        """Clean the oldest unfinished days, ``max_days`` of them or all, and say which they were."""
+    def backfill(
+        self, reports: DataFrame, max_days: int | None = None, days_per_job: int = 32
+    ) -> list[datetime.date]:
+        """Clean the oldest unfinished days, ``max_days`` of them or all, and list them."""
         dated = reports.withColumn(DAY, utc_date_of("received_at"))
         calendar = materialize(dated.select(DAY).distinct())
         pending = sorted({row[DAY] for row in calendar.collect()} - self.finished_days())[:max_days]
@@ -97,7 +109,9 @@ class DailyArchive:
         versions = self._folder.committed()
         if not versions:
             raise FileNotFoundError(f"{self._folder.root} holds no archive")
-        reader = self._spark.read.schema(self._spark.read.parquet(f"{versions[-1].path}/schema").schema)
+        reader = self._spark.read.schema(
+            self._spark.read.parquet(f"{versions[-1].path}/schema").schema
+        )
         return reduce(DataFrame.unionByName, (reader.parquet(f"{v.path}/tracks") for v in versions))
 
     def _store(self, dated: DataFrame, calendar: DataFrame, days: list[datetime.date]) -> None:

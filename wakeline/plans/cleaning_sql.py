@@ -81,8 +81,10 @@ MISSING_COORD_COUNTS = f"""
         UNION ALL SELECT 'repaired', x_mean IS NULL, y_mean IS NULL FROM masked
     )
     SELECT stage, count(no_lon) AS n_rows, count(*) FILTER (no_lon) AS missing_lon,
-        count(*) FILTER (no_lat) AS missing_lat, count(*) FILTER (no_lon OR no_lat) AS missing_either
-    FROM (VALUES ('loaded'), ('masked'), ('repaired')) AS stages (stage) LEFT JOIN flags USING (stage)
+        count(*) FILTER (no_lat) AS missing_lat,
+        count(*) FILTER (no_lon OR no_lat) AS missing_either
+    FROM (VALUES ('loaded'), ('masked'),
+        ('repaired')) AS stages (stage) LEFT JOIN flags USING (stage)
     GROUP BY stage"""
 
 STAGE_ROW_COUNTS = f"""
@@ -93,7 +95,8 @@ STAGE_ROW_COUNTS = f"""
     ),
     counted AS (
         SELECT stage_no, stage, count(reason) AS rows_dropped,
-            (SELECT count(*) FROM verdicts) - sum(count(reason)) OVER (ORDER BY stage_no) AS rows_out
+            (SELECT count(*) FROM verdicts)
+                - sum(count(reason)) OVER (ORDER BY stage_no) AS rows_out
         FROM stages LEFT JOIN verdicts ON reason = stage GROUP BY stage_no, stage
         UNION ALL SELECT 7, 'total', count(reason), count(*) - count(reason) FROM verdicts
     )
@@ -145,7 +148,8 @@ _VARIANTS = f"""{CLEANED},
         UNION ALL SELECT 'clean_leg', leg_seq, report_id, shipid, t, lon, lat, x, y FROM cleaned
     ),
     changes AS (
-        SELECT *, (t - lag(t) OVER w)::DOUBLE AS dt, x - lag(x) OVER w AS dx, y - lag(y) OVER w AS dy,
+        SELECT *, (t - lag(t) OVER w)::DOUBLE AS dt, x - lag(x) OVER w AS dx,
+            y - lag(y) OVER w AS dy,
             lon = lag(lon) OVER w AS same_lon, lat = lag(lat) OVER w AS same_lat
         FROM variants WINDOW w AS (PARTITION BY variant, shipid, leg_seq ORDER BY t, report_id)
     )"""

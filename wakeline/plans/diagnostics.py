@@ -43,11 +43,13 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_interval_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often vessels report in each navigation status, as a guide to choosing ``leg_gap``."""
-    return diagnostics.interval_histogram(inputs.tracks(spark, data_dir, "nav_status").keep("nav_status"))
+    return diagnostics.interval_histogram(
+        inputs.tracks(spark, data_dir, "nav_status").keep("nav_status")
+    )
 
 
 def mercator_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What measuring in the projection costs at each latitude, as a guide to choosing ``metric``."""
+    """What measuring in the projection costs at each latitude, for choosing ``metric``."""
     return diagnostics.projection_error(inputs.points(spark, data_dir))
 
 

@@ -66,7 +66,8 @@ REPORTED_SPEED_CHECK = f"""
 SHARED_ID_SUSPECTS = f"""
     WITH {POINTS},
     triples AS (
-        SELECT *, lag(struct_pack(t, lon, lat)) OVER w AS a, lead(struct_pack(t, lon, lat)) OVER w AS b
+        SELECT *, lag(struct_pack(t, lon, lat)) OVER w AS a,
+            lead(struct_pack(t, lon, lat)) OVER w AS b
         FROM points WINDOW w AS {TRACK}
     ),
     judged AS (

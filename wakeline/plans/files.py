@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators.normalize import project_mercator
 from wakeline.scaling.workspace import new_folder
 from wakeline.sources import csv_export, drops, feed
+from wakeline.sources.csv_table import number_in_file_order, read_reports_csv
 from wakeline.sources.tables import read_table
 
 
@@ -19,7 +20,9 @@ def _restored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV drops of both layouts as one typed, projected table, numbered in file order."""
     reports = feed.accepted(feed.load_lines(_restored_lines(spark, data_dir)))
-    return project_mercator(reports).select("row_id", "file_name", "id", "t", "lon", "lat", "x", "y")
+    return project_mercator(reports).select(
+        "row_id", "file_name", "id", "t", "lon", "lat", "x", "y"
+    )
 
 
 def row_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +47,13 @@ def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports, written as time-ordered CSV and read back with their place in the files."""
     table, folder = read_table(spark, data_dir, "position_reports"), new_folder(spark, "export")
     csv_export.write_csv(table, folder, "report_id")
-    exported = csv_export.with_place(csv_export.read_csv(spark, folder, table.schema, "report_id"))
-    return exported.select("report_id", "place", *table.columns[1:])
+    exported = csv_export.read_csv(spark, folder, table.schema, "report_id")
+    return number_in_file_order(exported, "place").select("report_id", "place", *table.columns[1:])
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashed provider's delivery as CSV, read with inferred types and numbered afresh."""
+    table, folder = read_table(spark, data_dir, "hashed_reports"), new_folder(spark, "delivery")
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.orderBy("row_id").drop("row_id").write.csv(folder, header=True, escape='"', **untrimmed)
+    return read_reports_csv(spark, folder, multiLine=True)

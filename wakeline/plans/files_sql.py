@@ -13,7 +13,8 @@ QUARANTINE_FEED_LINES = f"""
 INFER_FEED_SCHEMA = rf"""
     WITH {FEED},
     named AS (
-        SELECT file_name, unnest(range(len(names)))::INTEGER AS column_no, unnest(names) AS column_name
+        SELECT file_name, unnest(range(len(names)))::INTEGER AS column_no,
+            unnest(names) AS column_name
         FROM headers
     ),
     cells AS (
@@ -26,9 +27,11 @@ INFER_FEED_SCHEMA = rf"""
     SELECT file_name, named.column_no, column_name,
         CASE
             WHEN count(*) FILTER (NOT missing) = 0 THEN NULL
-            WHEN bool_and(missing OR regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL)
+            WHEN bool_and(missing OR regexp_full_match(text, '[+-]?\d+')
+                AND try_cast(text AS BIGINT) IS NOT NULL)
                 THEN 'bigint'
-            WHEN bool_and(missing OR regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+            WHEN bool_and(missing OR regexp_full_match(text,
+                '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
             ELSE 'string'
         END AS inferred_type,
         count(*) FILTER (NOT missing) AS n_values, count(*) FILTER (missing) AS n_missing
@@ -40,3 +43,10 @@ EXPORT_REPORTS_CSV = """
         if(isnan(sog), NULL, sog) AS sog, if(isnan(cog), NULL, cog) AS cog, nav_status,
         nullif(destination, '') AS destination, station_id, received_at
     FROM position_reports"""
+
+CSV_SCAN = """
+    SELECT row_number() OVER (ORDER BY row_id) - 1 AS row_id,
+        nullif(vessel_hash, '') AS vessel_hash, nullif(time_text, '') AS time_text,
+        if(isnan(lon_deg), NULL, lon_deg) AS lon_deg, if(isnan(lat_deg), NULL, lat_deg) AS lat_deg,
+        if(isnan(sog), NULL, sog) AS sog, if(isnan(draught_m), NULL, draught_m) AS draught_m
+    FROM hashed_reports"""

@@ -47,6 +47,6 @@ def details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result(rows: DataFrame | OrderedGroups, columns: str) -> DataFrame:
-    """Select space-separated ``columns``, with ``report_id`` and ``shipid`` named as in the tables."""
+    """Select space-separated ``columns``, with the tables' names for row and vessel."""
     rows = rows.rows() if isinstance(rows, OrderedGroups) else rows
     return rows.withColumnsRenamed({"row_id": "report_id", "id": "shipid"}).select(columns.split())

@@ -37,7 +37,9 @@ def next_position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a vessel at sea still needs to reach its next port."""
-    arrivals = forecast_arrivals(inputs.cleaned(spark, data_dir), read_table(spark, data_dir, "ports"))
+    arrivals = forecast_arrivals(
+        inputs.cleaned(spark, data_dir), read_table(spark, data_dir, "ports")
+    )
     return result(arrivals, "report_id shipid port_id remaining_s is_test predicted_s")
 
 
@@ -49,7 +51,9 @@ def leg_motion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voyage between ports with the usual route nearest to it: its centre line and width."""
-    voyages = routes.trace_voyages(inputs.cleaned(spark, data_dir), read_table(spark, data_dir, "ports"))
+    voyages = routes.trace_voyages(
+        inputs.cleaned(spark, data_dir), read_table(spark, data_dir, "ports")
+    )
     return result(
         routes.assign_routes(voyages, routes.learn_routes(voyages)),
         "shipid depart_t arrive_t from_port_id to_port_id length_m route_no deviation_m on_route "

@@ -21,6 +21,9 @@ from wakeline.streaming.job import LiveJob
 from wakeline.streaming.monitors import FeedHealth, LatestPositions, LegSessions, ZoneOccupancy
 from wakeline.streaming.replay import replay
 
+# Jobs with a side table take whole reports, so that nothing is lost of those they set aside.
+_OTHER_COLUMNS = ("sog", "cog", "nav_status", "destination", "station_id")
+
 
 def _replay_reports(
     spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], LiveJob], *extra: str
@@ -46,13 +49,13 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each timely report of the live feed."""
-    firsts = _replay_reports(spark, data_dir, LiveDeduplication)
+    firsts = _replay_reports(spark, data_dir, LiveDeduplication, *_OTHER_COLUMNS)
     return result(firsts, "shipid t report_id lon lat n_copies")
 
 
 def stream_clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously cleaned tracks: what the batch run would keep of the timely reports."""
-    tracks = _replay_reports(spark, data_dir, LiveCleaning)
+    tracks = _replay_reports(spark, data_dir, LiveCleaning, *_OTHER_COLUMNS)
     return result(tracks, "report_id shipid t x y dt dist_m speed leg_seq")
 
 

@@ -27,7 +27,8 @@ STREAM_LEG_SESSIONS = f"""
     FROM {stepped("usable")} GROUP BY shipid, leg_seq"""
 
 STREAM_LATEST_POSITIONS = f"""
-    SELECT shipid, report_id, t, lon, lat, nav_status, count(*) OVER (PARTITION BY shipid) AS n_reports
+    SELECT shipid, report_id, t, lon, lat, nav_status,
+        count(*) OVER (PARTITION BY shipid) AS n_reports
     FROM position_reports WHERE shipid IS NOT NULL AND t IS NOT NULL AND {VALID}
     QUALIFY row_number() OVER (PARTITION BY shipid ORDER BY t DESC, report_id) = 1"""
 

@@ -16,7 +16,8 @@ _UPDATED = """
 
 UPSERT_REPORT_UPDATES = f"""
     WITH {_UPDATED}
-    SELECT * REPLACE (if(isnan(lon), NULL, lon) AS lon, if(isnan(lat), NULL, lat) AS lat) FROM updated"""
+    SELECT * REPLACE (if(isnan(lon), NULL, lon) AS lon, if(isnan(lat), NULL, lat) AS lat)
+    FROM updated"""
 
 REFRESH_CLEAN_TRACKS = f"""
     WITH {_UPDATED}, {up_to_cleaned("updated")},

@@ -6,7 +6,9 @@ round of the speed filter. It shares no code with the jobs, and is not meant for
 
 TRACK = "(PARTITION BY shipid ORDER BY t, report_id)"
 LEG = "(PARTITION BY shipid, leg_seq ORDER BY t, report_id)"
-FRAME = "(PARTITION BY shipid, leg_seq ORDER BY t, report_id ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING)"
+FRAME = (
+    "(PARTITION BY shipid, leg_seq ORDER BY t, report_id ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING)"
+)
 VALID = "coalesce(isfinite(lon) AND abs(lat) < 90, false)"
 WRAPPED = "CASE WHEN abs(lon) > 180 THEN lon - 360 * floor((lon + 180) / 360) ELSE lon END"
 X = f"CASE WHEN {VALID} THEN 6378137 * radians({WRAPPED}) END"
@@ -71,7 +73,8 @@ def dropped(source: str, test: str = "> 25", leg_gap: str = "1800", on_sphere: b
                 {distance} / (t - (before).t)::DOUBLE AS drop_speed,
                 coalesce(t - (before).t <= {leg_gap} AND drop_speed {test}, false) AS goes
             FROM (
-                SELECT *, lag(struct_pack(id := report_id, t, x, y, lon, lat)) OVER {TRACK} AS before
+                SELECT *, lag(struct_pack(id := report_id, t, x, y, lon,
+                    lat)) OVER {TRACK} AS before
                 FROM ({remaining})
             )"""
 
@@ -137,7 +140,8 @@ HASHED_TIMES = r"""
             WHEN regexp_matches(text, '[T ](2[4-9]|[3-9]\d):|:[6-9]\d') THEN NULL
             WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?Z?)?')
                 THEN epoch_us(try_cast(rtrim(text, 'Z') AS TIMESTAMP))
-            WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d')
+            WHEN regexp_full_match(text,
+                '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d')
                 THEN epoch_us(try_cast(text AS TIMESTAMPTZ))
             WHEN regexp_full_match(text, '\d\d/\d\d/\d{4} \d\d:\d\d(:\d\d)?')
                 THEN epoch_us(try_strptime(text, [
@@ -160,7 +164,8 @@ def _coordinate(role: int) -> str:
 FEED = rf"""
     split_lines AS (
         SELECT *, [
-            trim(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, ' ')
+            trim(CASE WHEN field LIKE '"%"'
+                THEN replace(field[2:-2], '""', '"') ELSE field END, ' ')
             FOR field IN regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"|[^,]*)', 1)
         ] AS fields
         FROM feed_lines
@@ -217,7 +222,8 @@ def in_zones(source: str) -> str:
             SELECT report_id, zone_id
             FROM {source} JOIN edges ON lat >= least(y1, y2) AND lat <= greatest(y1, y2)
             GROUP BY ALL
-            HAVING count_if((y1 > lat) <> (y2 > lat) AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
+            HAVING count_if((y1 > lat) <> (y2 > lat)
+                AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
                 OR bool_or(
                     (x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1)
                     AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)

@@ -35,12 +35,16 @@ def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment at which each report was received, as epoch seconds with their fraction."""
     table = inputs.position_reports(spark, data_dir, "received_at").drop("t")
     reports = normalize.standardize(table, Roles(t="received_at", row_id="report_id"))
-    return result(reports.withColumn("received_s", F.col("t").cast("double")), "report_id received_s")
+    return result(
+        reports.withColumn("received_s", F.col("t").cast("double")), "report_id received_s"
+    )
 
 
 def project_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's position in Web Mercator metres, null where it cannot be projected."""
-    return result(normalize.project_mercator(inputs.reports(spark, data_dir)), "report_id lon lat x y")
+    return result(
+        normalize.project_mercator(inputs.reports(spark, data_dir)), "report_id lon lat x y"
+    )
 
 
 def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,9 @@ def step_bearing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_utm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leg in the UTM zone of its first position."""
-    projected = legs.project_legs_to_utm(legs.add_legs(add_intervals(inputs.points(spark, data_dir))))
+    projected = legs.project_legs_to_utm(
+        legs.add_legs(add_intervals(inputs.points(spark, data_dir)))
+    )
     return result(projected, "report_id shipid leg_seq utm_zone hemisphere easting northing")
 
 
@@ -135,8 +141,10 @@ def speed_filter_knots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_filter_by_ship_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the too-fast filter leaves when each ship type has a limit learned from its own speeds."""
-    survivors = filter_speeds_by_type(inputs.points(spark, data_dir), inputs.details(spark, data_dir))
+    """What the too-fast filter leaves when each ship type gets a limit from its own speeds."""
+    survivors = filter_speeds_by_type(
+        inputs.points(spark, data_dir), inputs.details(spark, data_dir)
+    )
     return result(survivors, "report_id shipid t ship_type speed_limit")
 
 
@@ -186,7 +194,9 @@ def split_long_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of track pieces: short legs dropped, long ones cut every thousand positions."""
     pieces = legs.index_pieces(_long_legs(spark, data_dir), NAUTICAL_SETTINGS.max_rows)
     return result(
-        pieces.withColumnsRenamed({"first_row_id": "first_report_id", "last_row_id": "last_report_id"}),
+        pieces.withColumnsRenamed(
+            {"first_row_id": "first_report_id", "last_row_id": "last_report_id"}
+        ),
         "shipid leg_seq leg_part n_rows start_t end_t first_report_id last_report_id",
     )
 
@@ -199,7 +209,9 @@ def rolling_mean_coords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions that were never received, filled from the rolling mean; all others untouched."""
-    firsts = drop_repeats(inputs.tracks(spark, data_dir)).with_columns(**normalize.position_columns())
+    firsts = drop_repeats(
+        inputs.tracks(spark, data_dir)
+    ).with_columns(**normalize.position_columns())
     filled = repair.fill_from_rolling_means(legs.add_legs(add_intervals(firsts)))
     return result(filled, "report_id shipid t leg_seq x y imputed")
 

@@ -30,11 +30,13 @@ PARSE_TIMESTAMPS = f"""
 EPOCH_SECONDS = "SELECT report_id, epoch_us(received_at) / 1e6 AS received_s FROM position_reports"
 
 PROJECT_MERCATOR = f"""
-    SELECT report_id, if(isnan(lon), NULL, lon) AS lon, if(isnan(lat), NULL, lat) AS lat, {X} AS x, {Y} AS y
+    SELECT report_id, if(isnan(lon), NULL, lon) AS lon, if(isnan(lat), NULL, lat) AS lat, {X} AS x,
+        {Y} AS y
     FROM position_reports"""
 
 DEDUP_REPORTS = """
-    SELECT shipid, t, report_id, if(isnan(lon), NULL, lon) AS lon, if(isnan(lat), NULL, lat) AS lat, station_id,
+    SELECT shipid, t, report_id, if(isnan(lon), NULL, lon) AS lon,
+        if(isnan(lat), NULL, lat) AS lat, station_id,
         received_at, count(*) OVER (PARTITION BY shipid, t) AS n_copies
     FROM position_reports WHERE shipid IS NOT NULL AND t IS NOT NULL
     QUALIFY report_id = min(report_id) OVER (PARTITION BY shipid, t)"""
@@ -79,7 +81,8 @@ DROP_FAST_POINTS = f"""
 
 FILTER_SPEED_OUTLIERS = f"""
     WITH {POINTS}
-    SELECT report_id, shipid, t, dt, dist_m, speed FROM {stepped(without("points", dropped("points")))}"""
+    SELECT report_id, shipid, t, dt, dist_m, speed
+    FROM {stepped(without("points", dropped("points")))}"""
 
 DROP_SLOW_POINTS = f"""
     WITH {POINTS}, not_fast AS {without("points", dropped("points"))}

@@ -33,7 +33,9 @@ def leg_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned legs on a common five-minute clock."""
-    return result(motion.resample(inputs.cleaned(spark, data_dir)), "shipid grid_t leg_seq x y observed")
+    return result(
+        motion.resample(inputs.cleaned(spark, data_dir)), "shipid grid_t leg_seq x y observed"
+    )
 
 
 def simplify_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ LEG_SUMMARIES = f"""
         SELECT shipid, leg_seq, leg_num, count(*) AS n_rows, min(t) AS start_t, max(t) AS end_t,
             arg_min(lon, t) AS start_lon, arg_min(lat, t) AS start_lat,
             arg_max(lon, t) AS end_lon, arg_max(lat, t) AS end_lat,
-            sum(if(is_start, 0, true_m)) AS path_m, max(true_m / dt) FILTER (NOT is_start) AS max_speed
+            sum(if(is_start, 0, true_m)) AS path_m,
+            max(true_m / dt) FILTER (NOT is_start) AS max_speed
         FROM cleaned GROUP BY ALL
     )
-    SELECT * EXCLUDE (max_speed), {metres("start_lon", "start_lat", "end_lon", "end_lat")} AS direct_m,
+    SELECT * EXCLUDE (max_speed),
+        {metres("start_lon", "start_lat", "end_lon", "end_lat")} AS direct_m,
         path_m / nullif(end_t - start_t, 0) AS mean_speed, max_speed
     FROM legs"""
 
@@ -23,7 +25,8 @@ LEG_GEOMETRIES = f"""
         FROM cleaned
     )
     SELECT shipid, leg_seq, leg_part, count(*) AS n_rows,
-        if(count(*) = 1, 'POINT (', 'LINESTRING (') || string_agg(pair, ', ' ORDER BY t) || ')' AS wkt
+        if(count(*) = 1, 'POINT (', 'LINESTRING (') || string_agg(pair, ', ' ORDER BY t)
+            || ')' AS wkt
     FROM pieces GROUP BY ALL"""
 
 RESAMPLE_LEGS = f"""

@@ -31,19 +31,25 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vessels_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vessels per map cell and week, estimated from stored daily sketches alone."""
-    days, folder = sketches.sketch_cell_days(inputs.reports(spark, data_dir)), new_folder(spark, "sketches")
+    days, folder = (
+        sketches.sketch_cell_days(inputs.reports(spark, data_dir)), new_folder(spark, "sketches")
+    )
     days.write.parquet(folder)
     return sketches.merge_into_weeks(spark.read.schema(days.schema).parquet(folder))
 
 
 def fleet_distance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance sailed and time tracked by ship type and day, with subtotals."""
-    return distance_by_type_and_day(inputs.cleaned(spark, data_dir), inputs.details(spark, data_dir))
+    return distance_by_type_and_day(
+        inputs.cleaned(spark, data_dir), inputs.details(spark, data_dir)
+    )
 
 
 def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's stays of ten minutes or more in a port."""
-    return result(ports.find_calls(_with_ports(spark, data_dir)), "shipid arrive_t depart_t port_id n_rows")
+    return result(
+        ports.find_calls(_with_ports(spark, data_dir)), "shipid arrive_t depart_t port_id n_rows"
+    )
 
 
 def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,9 @@ def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passage through a charted zone, and whether it broke the zone's speed limit."""
-    visits = find_visits(inputs.cleaned(spark, data_dir, "sog"), read_table(spark, data_dir, "sea_zones"))
+    visits = find_visits(
+        inputs.cleaned(spark, data_dir, "sog"), read_table(spark, data_dir, "sea_zones")
+    )
     return result(visits, "zone_id shipid enter_t exit_t n_rows n_over_limit")
 
 

@@ -13,7 +13,8 @@ TRAFFIC_DENSITY_GRID = f"""
 FLEET_DISTANCE_ROLLUP = f"""
     WITH {CLEANED}, {SHIP_TYPES},
     steps AS (
-        SELECT shipid, coalesce(ship_type, 'unknown') AS kind, {day_of("t")}::VARCHAR AS day, dt, true_m
+        SELECT shipid, coalesce(ship_type, 'unknown') AS kind, {day_of("t")}::VARCHAR AS day, dt,
+            true_m
         FROM cleaned LEFT JOIN ship_types USING (shipid) WHERE NOT is_start
     )
     SELECT coalesce(kind, 'ALL') AS ship_type, coalesce(day, 'ALL') AS sail_day,
@@ -24,7 +25,8 @@ CALLS = f"""{CLEANED},
     nearest AS (
         SELECT report_id, first(port_id ORDER BY distance, port_id) AS port_id
         FROM (
-            SELECT report_id, port_id, radius_m, {metres("p.lon", "p.lat", "c.lon", "c.lat")} AS distance
+            SELECT report_id, port_id, radius_m,
+                {metres("p.lon", "p.lat", "c.lon", "c.lat")} AS distance
             FROM cleaned AS c JOIN ports AS p
                 ON c.lat BETWEEN p.lat - radius_m / 100000 AND p.lat + radius_m / 100000
         )
@@ -83,7 +85,8 @@ SIMILAR_LEGS = f"""
     WITH {CLEANED},
     footprints AS (
         SELECT *, count(*) OVER (PARTITION BY shipid, leg_seq) AS size
-        FROM (SELECT DISTINCT shipid, leg_seq, floor(64 * lon) AS cx, floor(64 * lat) AS cy FROM cleaned)
+        FROM (SELECT DISTINCT shipid, leg_seq, floor(64 * lon) AS cx, floor(64 * lat) AS cy
+            FROM cleaned)
         QUALIFY size >= 10
     ),
     overlapping AS (
@@ -103,7 +106,8 @@ STOP_AREA_CLUSTERS = f"""
         SELECT shipid, floor(256 * lon)::INTEGER AS cell_x, floor(256 * lat)::INTEGER AS cell_y
         FROM cleaned WHERE NOT is_start AND speed < 0.5
     ),
-    cells AS (SELECT cell_x, cell_y, count(*) AS n_still FROM still GROUP BY ALL HAVING n_still >= 10),
+    cells AS (SELECT cell_x, cell_y, count(*) AS n_still
+        FROM still GROUP BY ALL HAVING n_still >= 10),
     labelled AS (
         WITH RECURSIVE reach AS (
             SELECT cell_x, cell_y, [cell_x, cell_y] AS origin FROM cells

@@ -117,7 +117,9 @@ class OrderedGroups:
 
     def with_next(self, *names: str) -> OrderedGroups:
         """Add ``next_<name>`` for each name: its value on the row after, null on the last."""
-        return self._with_adjacent({f"next_{name}": F.col(name) for name in names}, F.lead, F.min_by)
+        return self._with_adjacent(
+            {f"next_{name}": F.col(name) for name in names}, F.lead, F.min_by
+        )
 
     def with_last_known(self, **values: Column) -> OrderedGroups:
         """Add each value from the nearest earlier row on which it is not null."""
@@ -146,11 +148,17 @@ class OrderedGroups:
         """Add aggregates over the whole group, or over its rows that agree on ``within``."""
         keys = (*self.keys, *within)
         # Naming the order lets this share its sort, and often its pass, with the other windows.
-        whole = _window(keys, self.order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        light = self.light.withColumns({name: total.over(whole) for name, total in aggregates.items()})
+        whole = _window(keys, self.order).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
+        light = self.light.withColumns(
+            {name: total.over(whole) for name, total in aggregates.items()}
+        )
         if self.heavy is None:
             return replace(self, light=light)
-        totals = self.heavy.groupBy(*keys).agg(*(total.alias(name) for name, total in aggregates.items()))
+        totals = self.heavy.groupBy(*keys).agg(
+            *(total.alias(name) for name, total in aggregates.items())
+        )
         return replace(self, light=light, heavy=join_lookup(self.heavy, totals, keys))
 
     def with_neighbours(
@@ -233,7 +241,9 @@ class OrderedGroups:
         return self._with_carry(
             values,
             local=nearest,
-            summary=lambda value: outermost(value, F.when(value.isNotNull(), F.struct(*self.order))),
+            summary=lambda value: outermost(
+                value, F.when(value.isNotNull(), F.struct(*self.order))
+            ),
             carry=nearest,
             stitch=lambda local, carry, _: F.coalesce(local, carry),
             reverse=reverse,
@@ -285,7 +295,9 @@ class OrderedGroups:
         }
         if not self.by_slice:
             heavy = heavy.repartitionById(self.n_slices, SLICE)
-        heavy = heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left").withColumns(stitched)
+        heavy = (
+            heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left").withColumns(stitched)
+        )
         return replace(self, light=light, heavy=heavy.drop("_piece", "_carry"), by_slice=True)
 
     def _rows_to_lend(self, heavy: DataFrame, reach: int, backwards: bool) -> DataFrame:

@@ -49,14 +49,22 @@ def _by_histogram(
 ) -> DataFrame:
     """Count the values in bins, then sort only the few bins that hold a wanted rank."""
     rows = rows.withColumn("_value", F.col(value).cast("double"))
-    extent = (F.count("_value").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    extent = (
+        F.count("_value").alias("_n"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    )
     groups = materialize(rows.groupBy(*keys).agg(*aggregates, *extent))
-    binned = join_lookup(rows.dropna(subset="_value"), groups.select(*keys, "_n", "_low", "_high"), keys)
+    binned = join_lookup(
+        rows.dropna(subset="_value"), groups.select(*keys, "_n", "_low", "_high"), keys
+    )
     binned = binned.withColumn("_bin", _bin())
 
     # A group has fewer than 62,000 bins, whatever its values.
     up_to_bin = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_bin"))
-    ranks = [nearest(_position(fraction)) for fraction in fractions for nearest in (F.floor, F.ceil)]
+    ranks = [
+        nearest(_position(fraction)) for fraction in fractions for nearest in (F.floor, F.ceil)
+    ]
     wanted = (
         binned.groupBy(*keys, "_n", "_bin")
         .agg(F.count("*").alias("_size"))
@@ -102,5 +110,7 @@ def _holds(rank: Column) -> Column:
 
 def _interpolated(fraction: float) -> Column:
     position = _position(fraction)
-    below, above = (F.max(F.when(_holds(nearest(position)), F.col("_value"))) for nearest in (F.floor, F.ceil))
+    below, above = (
+        F.max(F.when(_holds(nearest(position)), F.col("_value"))) for nearest in (F.floor, F.ceil)
+    )
     return below + (above - below) * F.max(position - F.floor(position))

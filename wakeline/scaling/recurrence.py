@@ -44,14 +44,14 @@ class Recurrence(ABC):
 
     @abstractmethod
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
-        """Write the outputs of the rows that are not ``settled``. ``group`` numbers their groups."""
+        """Write the outputs of the rows that are not ``settled``. Groups are numbered."""
 
     @abstractmethod
     def remember(self, rows: Arrays) -> np.ndarray:
         """The positions, in order, of those solved rows of one group that can affect later ones."""
 
     def revise(self, result: Arrays, assumed: Arrays, actual: Arrays) -> Arrays:
-        """Guess how a memory that was reached from ``assumed`` would look if reached from ``actual``.
+        """Guess how a memory reached from ``assumed`` would look if reached from ``actual``.
 
         The guess is always verified, so it only affects speed. The default suits calculations
         that soon forget how they started.
@@ -128,7 +128,7 @@ def _map_batches(
 
 
 def _arrays(table: pa.Table, recurrence: Recurrence) -> Arrays:
-    """The recurrence's columns for NumPy: inputs as they are, outputs writable and zero if unset."""
+    """The recurrence's columns for NumPy. The outputs are writable, and zero where unset."""
     arrays = {name: table[name].to_numpy() for name in recurrence.inputs}
     for name, kind in recurrence.outputs.items():
         arrays[name] = table[name].fill_null(pa.scalar(0).cast(kind)).to_numpy().copy()

@@ -88,11 +88,15 @@ class Lookup:
         """Materialize ``table`` and measure it, in rows and in bytes."""
         table = materialize(table)
         sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-        n_rows, n_bytes = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("size")).first()
-        return cls(table, list(on), n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES)
+        n_rows, n_bytes = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(
+            F.count("*"), F.sum("size")
+        ).first()
+        return cls(
+            table, list(on), n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+        )
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``, with ``rows`` on the left."""
+        """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``rows`` are on the left."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         heavy = None if rows.isStreaming else find_heavy_keys(rows, self.on)
@@ -103,6 +107,8 @@ class Lookup:
         return rows.where(~heavy.listed).join(self.table, self.on, how).unionByName(in_place)
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows`` to a :class:`Lookup` that is needed only once."""
     return Lookup.of(table, on).join(rows, how)

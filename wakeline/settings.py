@@ -57,7 +57,11 @@ class CleaningSettings:
     project: bool = True
 
     def __post_init__(self) -> None:
-        for name, kind in {"metric": Metric, "speed_unit": SpeedUnit, "min_rows_scope": Scope}.items():
+        for name, kind in {
+            "metric": Metric,
+            "speed_unit": SpeedUnit,
+            "min_rows_scope": Scope,
+        }.items():
             if getattr(self, name) not in get_args(kind):
                 raise ValueError(f"{name} must be one of {get_args(kind)}")
         if self.leg_gap < 0:

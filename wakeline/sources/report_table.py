@@ -17,13 +17,17 @@ _BASE, _CHANGES = "base", "changes"
 def deciding_updates(updates: DataFrame) -> DataFrame:
     """The newest update of each ``row_id``."""
     others = [name for name in updates.columns if name != "row_id"]
-    return updates.groupBy("row_id").agg(*(F.max_by(name, "update_id").alias(name) for name in others))
+    return updates.groupBy("row_id").agg(
+        *(F.max_by(name, "update_id").alias(name) for name in others)
+    )
 
 
 def apply_updates(reports: DataFrame, deciding: DataFrame) -> DataFrame:
     """The reports after :func:`deciding_updates`, with ``update_id`` set on those that changed."""
     untouched = reports.join(deciding, "row_id", "left_anti")
-    return untouched.unionByName(deciding.where(~F.col("withdrawn")).drop("withdrawn"), allowMissingColumns=True)
+    return untouched.unionByName(
+        deciding.where(~F.col("withdrawn")).drop("withdrawn"), allowMissingColumns=True
+    )
 
 
 class ReportTable:
@@ -48,14 +52,17 @@ class ReportTable:
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery. Deliveries may come in any order, and more than once."""
         base, changes = self._parts()
-        known = [base.where(F.col("update_id").isNotNull()).join(updates, "row_id", "left_semi"), changes]
+        known = [
+            base.where(F.col("update_id").isNotNull()).join(updates, "row_id", "left_semi"),
+            changes,
+        ]
         combined = updates.select(base.columns)
         for earlier in known:
             combined = combined.unionByName(earlier)
         self._write(_CHANGES, deciding_updates(combined))
 
     def compact(self) -> None:
-        """Fold the changes into a new base. Withdrawals stay on record, to outrank older updates."""
+        """Fold the changes into a new base. Withdrawals stay in it, to outrank older updates."""
         self._write(_BASE, self._with_withdrawn())
 
     def read(self) -> DataFrame:
@@ -72,7 +79,12 @@ class ReportTable:
             raise FileNotFoundError(f"{self._folder.root} holds no table")
         base = self._spark.read.parquet(max(v for v in versions if v.tag == _BASE).path)
         latest = versions[-1]
-        return base, base.limit(0) if latest.tag == _BASE else self._spark.read.schema(base.schema).parquet(latest.path)
+        return (
+            base,
+            base.limit(0) if latest.tag == _BASE else self._spark.read.schema(
+                base.schema
+            ).parquet(latest.path),
+        )
 
     def _write(self, tag: str, rows: DataFrame) -> None:
         with self._folder.new_version(tag) as path:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Declared schemas spare every job a pass over the file footers.
 SCHEMAS = {
     "position_reports": (
-        "report_id bigint, shipid bigint, t bigint, lon double, lat double, sog double, cog double, "
-        "nav_status int, destination string, station_id bigint, received_at timestamp"
+        "report_id bigint, shipid bigint, t bigint, lon double, lat double, sog double, "
+        "cog double, nav_status int, destination string, station_id bigint, received_at timestamp"
     ),
     "hashed_reports": (
         "row_id bigint, vessel_hash string, time_text string, lon_deg double, lat_deg double, "

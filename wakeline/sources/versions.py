@@ -20,7 +20,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder on any file system that Spark can reach, unless it exists. Returns ``path``."""
+    """Make sure that a folder exists, on any file system that Spark can reach. Returns it."""
     files, folder = _locate(spark, path)
     files.mkdirs(folder)
     return path

@@ -59,7 +59,9 @@ class LiveCleaning(LiveDeduplication):
     * all survivors of a vessel that does not have enough of them yet.
     """
 
-    def __init__(self, source: DataFrame, folder: str, settings: CleaningSettings = DEFAULT_SETTINGS) -> None:
+    def __init__(
+        self, source: DataFrame, folder: str, settings: CleaningSettings = DEFAULT_SETTINGS
+    ) -> None:
         if settings.min_rows_scope != "track" or settings.max_rows is not None:
             raise ValueError("live cleaning has no rules for the length of single legs")
         super().__init__(source, folder)
@@ -71,14 +73,20 @@ class LiveCleaning(LiveDeduplication):
 
     def read(self) -> DataFrame:
         derived = {name: F.lit(0.0) for name in STEP_COLUMNS} | {"leg_seq": F.lit(0).cast("bigint")}
-        return self._batches.read_all("rows", self._points(self.first_copies()).withColumns(derived).schema)
+        return self._batches.read_all(
+            "rows", self._points(self.first_copies()).withColumns(derived).schema
+        )
 
     def _points(self, first_copies: DataFrame) -> DataFrame:
         project = self.settings.project
-        return first_copies.where(has_position(project)).withColumns(position_columns(project)).drop("n_copies")
+        return (
+            first_copies.where(has_position(project))
+            .withColumns(position_columns(project))
+            .drop("n_copies")
+        )
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch must be read, or the deduplication before it would not save its state.
+        # Even a repeated batch must be read, or the deduplication would not save its state.
         points = materialize(batch)
         latest_t = points.agg(F.max("t").cast("double")).first()[0]
         if latest_t is not None and not is_stored(batch_id, self._batches):
@@ -115,7 +123,9 @@ class LiveCleaning(LiveDeduplication):
             .with_last_known(_earlier_legs=written - F.col("leg_seq"))
             .with_columns(
                 leg_seq=F.coalesce(written, F.col("leg_seq") + F.col("_earlier_legs"), "leg_seq"),
-                long_enough=(F.col("_written") > 0) | is_long_enough("_size", settings.min_rows, "track"),
+                long_enough=(F.col("_written") > 0) | is_long_enough(
+                    "_size", settings.min_rows, "track"
+                ),
             )
             .rows()
         )

@@ -99,16 +99,20 @@ class WatermarkedJob(LiveJob):
         """Move the job's clock to the end of time, which releases all that is held back."""
         self.catch_up(more_follows=True)
         tick = F.timestamp_seconds(F.lit(_END_OF_TIME_S)).alias(EVENT_TIME)
-        self.spark.range(1, numPartitions=1).select(tick).write.mode("append").parquet(self._clock_folder())
+        self.spark.range(1, numPartitions=1).select(tick).write.mode("append").parquet(
+            self._clock_folder()
+        )
         self.catch_up()
 
     def watermarked(self, rows: DataFrame, seconds: Column, max_delay_s: int) -> DataFrame:
-        """Add ``event_time`` from epoch ``seconds``, with a watermark that :meth:`finish` can advance.
+        """Add ``event_time`` from epoch ``seconds``, with a watermark that :meth:`finish` ends.
 
         The closing tick joins the rows with nulls in all other columns. Nothing ever passes its
         own time, so it never shows in a result.
         """
-        clock = self.spark.readStream.schema(f"{EVENT_TIME} timestamp").parquet(self._clock_folder())
+        clock = (
+            self.spark.readStream.schema(f"{EVENT_TIME} timestamp").parquet(self._clock_folder())
+        )
         timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(seconds + _EPOCH_SHIFT_S))
         timed = timed.unionByName(clock, allowMissingColumns=True)
         # A row exactly on the watermark counts as late, so it has to trail one second more.

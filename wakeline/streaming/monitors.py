@@ -16,7 +16,14 @@ from wakeline.operators.zones import ZoneIndex
 from wakeline.session import session_settings
 from wakeline.settings import LEG_GAP
 from wakeline.sources.versions import VersionedFolder
-from wakeline.streaming.job import EVENT_TIME, AggregatingJob, LiveJob, is_stored, is_timely, window_start
+from wakeline.streaming.job import (
+    EVENT_TIME,
+    AggregatingJob,
+    LiveJob,
+    is_stored,
+    is_timely,
+    window_start,
+)
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -32,18 +39,22 @@ class LegSessions(AggregatingJob):
         reports = self.by_time_of_fix(self.source.where(is_timely() & valid_position()))
         return (
             reports.groupBy("id", F.session_window(EVENT_TIME, f"{self.leg_gap} seconds"))
-            .agg(F.min("t").alias("start_t"), F.max("t").alias("end_t"), F.count("*").alias("n_reports"))
+            .agg(
+                F.min("t").alias("start_t"),
+                F.max("t").alias("end_t"),
+                F.count("*").alias("n_reports"),
+            )
             .drop("session_window")
         )
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
-        """Start with map-side merging, so that a busy vessel is shuffled as legs, not as reports."""
+        """Start with map-side merging, so that a busy vessel is shuffled as a few legs."""
         with session_settings(self.spark, {_MERGE_BEFORE_SHUFFLE: "true"}):
             return super().start(**trigger)
 
 
 class FeedHealth(AggregatingJob):
-    """Counts received, faulty and late reports per station, in hours that start every 15 minutes."""
+    """Counts received, faulty and late reports per station, over an hour every 15 minutes."""
 
     def results(self) -> DataFrame:
         heard = self.source.where(F.col("station_id").isNotNull())
@@ -55,8 +66,16 @@ class FeedHealth(AggregatingJob):
         return (
             self.watermarked(heard, F.floor(F.unix_micros("received_at") / MICROS), max_delay_s=0)
             .groupBy("station_id", F.window(EVENT_TIME, "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("n_reports"), *(F.count_if(test).alias(n) for n, test in faults.items()))
-            .select("station_id", F.timestamp_seconds(window_start()).alias("window_start"), "n_reports", *faults)
+            .agg(
+                F.count("*").alias("n_reports"),
+                *(F.count_if(test).alias(n) for n, test in faults.items()),
+            )
+            .select(
+                "station_id",
+                F.timestamp_seconds(window_start()).alias("window_start"),
+                "n_reports",
+                *faults,
+            )
         )
 
 

@@ -17,7 +17,8 @@ WAVES = 3
 # On a local disk, Spark's default way to rename a checkpoint file starts several shell commands.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     )
 }
 
