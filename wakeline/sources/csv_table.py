@@ -52,7 +52,7 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
 
 
 def _with_inferred_types(text: DataFrame, columns: list[str]) -> DataFrame:
-    """Convert the columns that hold only numbers. Spark's own inference would stop at one ``NA``."""
+    """Convert the columns that hold only numbers. Spark's own inference stops at one ``NA``."""
     values = {name: F.trim(_column(name)) for name in columns}
     ranks = text.agg(*(F.max(type_rank(value)) for value in values.values())).first()
     numbers = {
