@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import cleaned, metres, values
 from wakeline.operators.kalman import filter_positions
+from wakeline.operators.polylines import arrivals_on_hull, chord_distances
 from wakeline.operators.simplify import simplify
 from wakeline.operators.strands import assign_strands
 from wakeline.scaling.skew import MAX_GROUP_ROWS
@@ -126,3 +129,15 @@ def test_simplification_matches_the_recursive_rule(spark, limit, hull_budget):
         kept = simplify(cleaned(spark, rows, project=False), hull_budget=hull_budget)
         actual = values(kept, "id", "t", "x", "y")
     assert actual == sorted(row for leg in split_at_gaps(rows) for row in douglas_peucker(leg))
+
+
+GRID_POINTS = st.builds(complex, st.integers(-4, 4), st.integers(-4, 4))
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(GRID_POINTS, min_size=1, max_size=40), GRID_POINTS, GRID_POINTS)
+def test_the_first_farthest_point_from_any_chord_is_on_the_hull(points, start, end):
+    # A coarse grid far from the origin brings out ties, collinear points and rounding.
+    points, start, end = (2e7 + 111.3 * np.array(given) for given in (points, start, end))
+    distance = chord_distances(points, start, end)
+    assert distance.max() < 1e-6 or arrivals_on_hull(points)[distance.argmax()]

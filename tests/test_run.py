@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, reports, values
-from wakeline import CleaningRun, CleaningSettings, Roles, run_cleaning
+from wakeline import CleaningRun, CleaningSettings, Roles, read_tracks, run_cleaning
 from wakeline.__main__ import main
 from wakeline.operators.cleaning import verdicts
 from wakeline.sources.versions import VersionedFolder
@@ -56,6 +56,7 @@ def test_switches_add_tables_and_a_second_run_replaces_the_first(spark, tmp_path
     plain = run_cleaning(reports(spark, FAULTY), tmp_path, **options)
     full = run_cleaning(reports(spark, FAULTY), tmp_path, counts=True, statistics=True, **options)
     assert VersionedFolder(spark, tmp_path).current().path == full.folder
+    assert_same_table(read_tracks(spark, tmp_path).toArrow(), full.tracks.toArrow())
     assert written_rows(full.folder) == written_rows(plain.folder)
     counts = spark.read.parquet(f"{full.folder}/stage_counts")
     assert values(counts, "rows_dropped", by="stage_no") == [2, 2, 1, 2, 0, 1, 8]

@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from wakeline.plans.run import CleaningRun, DropFolder, run_cleaning
+from wakeline.plans.run import CleaningRun, DropFolder, read_tracks, run_cleaning
 from wakeline.session import build_session
 from wakeline.settings import CleaningSettings, Roles
 
@@ -14,6 +14,7 @@ __all__ = [
     "DropFolder",
     "Roles",
     "build_session",
+    "read_tracks",
     "run_cleaning",
 ]
 

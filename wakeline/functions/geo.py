@@ -14,6 +14,8 @@ MERCATOR_RADIUS = 6378137.0
 EARTH_RADIUS = 6371008.8
 # One knot in metres per second.
 KNOT = 1852 / 3600
+# The columns of a projected position.
+AXES = ("x", "y")
 
 
 def valid_lon(lon: ColumnLike = "lon") -> Column:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import great_circle_m, planar_length
-from wakeline.models.training import as_vectors, is_test_vessel, log_level, regress
+from wakeline.functions.geo import AXES, great_circle_m, planar_length
+from wakeline.models.training import is_test_vessel, log_level, regress
 from wakeline.operators.ports import add_port, add_surrounding_calls
 from wakeline.operators.steps import STILL_SPEED, confine_steps_to_legs, true_step_m
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
 
+# A vessel holds its course while its velocity changes by less than this share from step to step.
+STEADY_CHANGE = 0.25
 # Before a vessel has been seen moving, it is taken to have sailed this far in this long.
 PRIOR_METRES, PRIOR_SECONDS = 300.0, 60.0
 
@@ -24,58 +27,55 @@ def forecast_next_step(cleaned: OrderedGroups) -> DataFrame:
     The forecast blends the last two velocities. The blend is learned separately for vessels that
     lie still, hold their course or manoeuvre, and is the same for both axes.
     """
-    velocity = {f"v{axis}": F.col(f"d{axis}") / F.col("dt") for axis in "xy"}
+    velocity = {f"v{axis}": F.col(f"d{axis}") / F.col("dt") for axis in AXES}
+    outcome = ["row_id", "id", "is_test", "next_dt", "next_dx", "next_dy"]
     rows = materialize(
         confine_steps_to_legs(cleaned)
-        .with_columns(**velocity)
+        .with_columns(**velocity, is_test=is_test_vessel())
         .with_previous(*velocity)
+        .with_columns(prev_vx=F.coalesce("prev_vx", "vx"), prev_vy=F.coalesce("prev_vy", "vy"))
         .with_next("dt", "dx", "dy")
         .rows()
         .dropna(subset=["dt", "next_dt"])
-        .select(
-            "row_id",
-            "id",
-            is_test_vessel().alias("is_test"),
-            *("next_dt", "next_dx", "next_dy", "speed", *velocity),
-            *(F.coalesce(f"prev_{name}", name).alias(f"prev_{name}") for name in velocity),
-        )
+        .select(*outcome, "speed", "vx", "vy", "prev_vx", "prev_vy")
     )
+    blend = _learn_blend(rows.where(~F.col("is_test")))
 
+    def predicted(axis: str) -> Column:
+        shares = zip(blend, _dead_reckonings(axis))
+        return sum(share * metres for share, metres in shares).alias(f"predicted_d{axis}")
+
+    return rows.select(*outcome, *map(predicted, AXES))
+
+
+def _dead_reckonings(axis: str) -> list[Column]:
+    """For each regime, how far the last two velocities would lead; zero outside that regime."""
     speed = F.col("speed")
     change = planar_length(F.col("vx") - F.col("prev_vx"), F.col("vy") - F.col("prev_vy"))
-    regime = F.when(speed < STILL_SPEED, 0).when(change < 0.25 * speed, 1).otherwise(2)
-    terms = {
-        axis: [
-            F.when(regime == which, F.col(f"{age}v{axis}") * F.col("next_dt")).otherwise(0.0)
-            for which in range(3)
-            for age in ("", "prev_")
-        ]
-        for axis in "xy"
-    }
-    names = [f"term_{place}" for place in range(len(terms["x"]))]
+    still, steady = speed < STILL_SPEED, change < STEADY_CHANGE * speed
+    return [
+        F.when(regime, F.col(velocity) * F.col("next_dt")).otherwise(0.0)
+        for regime in (still, ~still & steady, ~still & ~steady)
+        for velocity in (f"v{axis}", f"prev_v{axis}")
+    ]
+
+
+def _learn_blend(training: DataFrame) -> list[float]:
+    """The share of each of :func:`_dead_reckonings`. Without examples, the last velocity holds."""
+    if training.where("next_dx != 0 OR next_dy != 0").isEmpty():
+        return [1.0, 0.0] * 3
     both_axes = [
         F.struct(
-            F.col(f"next_d{axis}").alias("label"), *(t.alias(n) for t, n in zip(terms[axis], names))
+            F.col(f"next_d{axis}").alias("label"), F.array(*_dead_reckonings(axis)).alias("terms")
         )
-        for axis in terms
+        for axis in AXES
     ]
     # Long steps miss by more. Weighting them down brings least squares close to least mean error.
-    weight = 1 / (1 + speed * F.col("next_dt"))
-    examples = rows.where(~F.col("is_test")).select(
-        F.inline(F.array(*both_axes)), weight.alias("weight")
-    )
-
-    blend = [1.0, 0.0] * 3
-    if not examples.where(F.col("label") != 0).isEmpty():
-        model = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
-        blend = model.fit(as_vectors(examples, names)).coefficients.toArray().round(6).tolist()
-    predicted = {
-        f"predicted_d{axis}": sum(share * term for share, term in zip(blend, terms[axis]))
-        for axis in terms
-    }
-    return rows.withColumns(predicted).drop(
-        "speed", *velocity, *(f"prev_{name}" for name in velocity)
-    )
+    weight = 1 / (1 + F.col("speed") * F.col("next_dt"))
+    examples = training.select(F.inline(F.array(*both_axes)), weight.alias("weight"))
+    regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("terms"))))
+    return model.coefficients.toArray().round(6).tolist()
 
 
 def forecast_arrivals(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:

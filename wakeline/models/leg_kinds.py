@@ -21,30 +21,20 @@ def cluster_legs(cleaned: OrderedGroups, n_clusters: int = 5, min_rows: int = 20
         "still_share": F.avg((F.col("speed") < STILL_SPEED).cast("int")),
         "straightness": F.coalesce(F.try_divide(made_good, F.sum("dist_m")), F.lit(0.0)),
     }
-    legs = in_fixed_order(
+    legs = (
         confine_steps_to_legs(cleaned)
         .rows()
         .groupBy("id", "leg_seq")
         .agg(F.count("*").alias("n_rows"), *(value.alias(name) for name, value in measures.items()))
         .where(F.col("n_rows") >= max(min_rows, 2))
-        .drop("n_rows"),
-        "id",
-        "leg_seq",
+        .drop("n_rows")
     )
-    if legs.isEmpty():
+    examples = in_fixed_order(legs, "id", "leg_seq")
+    if examples is None:
         return legs.withColumn("cluster_no", F.lit(0))
-    vectors = as_vectors(legs, measures)
-    scaled = (
-        StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
-        .fit(vectors)
-        .transform(vectors)
-    )
-    k_means = KMeans(
-        k=n_clusters,
-        featuresCol="scaled",
-        predictionCol="cluster_no",
-        seed=SEED,
-        maxIter=50,
-        tol=0.005,
-    )
-    return k_means.fit(scaled).transform(scaled).drop("features", "scaled")
+    vectors = as_vectors(examples, measures)
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(vectors)
+    scaled = scaler.transform(vectors)
+    k_means = KMeans(k=n_clusters, featuresCol="scaled", seed=SEED, maxIter=50, tol=0.005)
+    clustered = k_means.fit(scaled).transform(scaled)
+    return clustered.select(*legs.columns, F.col("prediction").alias("cluster_no"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import ColumnLike
-from wakeline.scaling.skew import join_lookup
+from wakeline.scaling.skew import MAX_SLICES, join_lookup
 from wakeline.scaling.workspace import materialize
 
 SEED = 17
 HOLD_OUT_EVERY = 5
+EXAMPLES_PER_TASK = 20_000
 _FOREST = {
     "numTrees": 24,
     "maxDepth": 8,
@@ -44,9 +46,15 @@ def as_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
-    """Lay rows out by a unique key. Estimators draw their samples by position in a partition."""
-    n_partitions = rows.sparkSession.sparkContext.defaultParallelism
+def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame | None:
+    """Lay rows out by a unique key, alike on any cluster; None if there are no rows.
+
+    Estimators draw their random samples by position in a partition.
+    """
+    rows = materialize(rows)
+    n_partitions = min(math.ceil(rows.count() / EXAMPLES_PER_TASK), MAX_SLICES)
+    if not n_partitions:
+        return None
     return materialize(rows.repartition(n_partitions, *key).sortWithinPartitions(*key))
 
 
@@ -58,22 +66,19 @@ def classify(rows: DataFrame, features: Sequence[str], label: str, prediction: s
     label_type = rows.schema[label].dataType
     known = rows.where(~F.col("is_test") & F.col(label).isNotNull())
     examples = in_fixed_order(known.groupBy(*features, label).count(), *features, label)
-    if examples.isEmpty():
+    if examples is None:
         return rows.withColumn(prediction, F.lit(None).cast(label_type))
 
     totals = examples.groupBy(label).agg(F.sum("count").alias("_total"))
     # Whole-number weights add up exactly in any order, so no split is decided by rounding.
     weight = F.ceil(F.col("count") / F.col("_total") * 1e6)
     weighted = join_lookup(examples, totals, [label]).withColumn("_weight", weight)
-    indexer = (
-        StringIndexer(inputCol=label, outputCol="_target", stringOrderType="alphabetAsc")
-        .fit(totals)
-    )
-    model = RandomForestClassifier(**_FOREST).fit(as_vectors(indexer.transform(weighted), features))
-    predicted = (
-        model.setRawPredictionCol("").setProbabilityCol("").transform(as_vectors(rows, features))
-    )
-    named = F.lit(list(indexer.labels))[F.col("prediction").cast("int")].cast(label_type)
+    indexer = StringIndexer(inputCol=label, outputCol="_target", stringOrderType="alphabetAsc")
+    classes = indexer.fit(totals)
+    forest = RandomForestClassifier(**_FOREST, rawPredictionCol="", probabilityCol="")
+    model = forest.fit(as_vectors(classes.transform(weighted), features))
+    named = F.lit(list(classes.labels))[F.col("prediction").cast("int")].cast(label_type)
+    predicted = model.transform(as_vectors(rows, features))
     return predicted.select(*rows.columns, named.alias(prediction))
 
 
@@ -82,17 +87,13 @@ def regress(rows: DataFrame, features: Sequence[str], target: Column, prediction
 
     Without such rows, the prediction is zero.
     """
-    merged = rows.where(~F.col("is_test")).groupBy(*features)
     # Sixty-fourths add up exactly in any order, so no split is decided by rounding.
-    examples = merged.agg(
-        (F.round(F.avg(target) * 64) / 64).alias("_target"), F.count("*").alias("_weight")
-    )
-    examples = in_fixed_order(examples, *features)
-    if examples.isEmpty():
+    mean = F.round(F.avg(target) * 64) / 64
+    alike = rows.where(~F.col("is_test")).groupBy(*features)
+    merged = alike.agg(mean.alias("_target"), F.count("*").alias("_weight"))
+    examples = in_fixed_order(merged, *features)
+    if examples is None:
         return rows.withColumn(prediction, F.lit(0.0))
-    model = RandomForestRegressor(
-        **_FOREST, featureSubsetStrategy="0.6"
-    ).fit(as_vectors(examples, features))
-    return model.transform(as_vectors(rows, features)).select(
-        *rows.columns, F.col("prediction").alias(prediction)
-    )
+    forest = RandomForestRegressor(**_FOREST, featureSubsetStrategy="0.6", predictionCol=prediction)
+    model = forest.fit(as_vectors(examples, features))
+    return model.transform(as_vectors(rows, features)).drop("features")

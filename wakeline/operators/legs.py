@@ -73,6 +73,11 @@ def divide_into_legs(
     return legs if settings.max_rows is None else split_legs(legs, settings.max_rows)
 
 
+def leg_columns(settings: CleaningSettings) -> list[str]:
+    """The columns in which :func:`divide_into_legs` numbers the parts of a track."""
+    return ["leg_seq"] if settings.max_rows is None else ["leg_seq", "leg_part"]
+
+
 def index_pieces(legs: OrderedGroups, max_rows: int) -> DataFrame:
     """One row per piece of :func:`split_legs`, with its size and its first and last report."""
     return (

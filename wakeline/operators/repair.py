@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import mercator_lat, mercator_lon, planar_length
+from wakeline.functions.geo import AXES, mercator_lat, mercator_lon, planar_length
 from wakeline.functions.numbers import interpolate
 from wakeline.operators.cleaning import audit
 from wakeline.operators.legs import divide_into_legs
@@ -17,8 +17,6 @@ from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 ROWS_BEFORE = 5
 ROWS_AFTER = 4
 
-AXES = ("x", "y")
-
 
 def mask_rejected(
     tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS

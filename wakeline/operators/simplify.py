@@ -7,6 +7,9 @@ The row farthest from a chord always lies on the convex hull of its neighbours.
 long stretch sends only its hull to the task that looks for cuts. That task goes on cutting for as
 long as the hulls prove its choices, which gets through the thousands of turns of a shuttle ferry
 in one Spark job instead of one job each.
+
+A *stretch* runs from row ``first`` to row ``last`` of a vessel, and its chord from (``x1``, ``y1``)
+to (``x2``, ``y2``).
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.polylines import arrivals_on_hull, chord_distances, douglas_peucker
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.recurrence import group_numbers
 from wakeline.scaling.skew import Lookup, max_group_rows
@@ -29,8 +33,6 @@ from wakeline.scaling.workspace import materialize
 
 # The most hull rows that the blocks of one stretch may send, together.
 HULL_BUDGET = 1_000_000
-# Rows within this many metres of a hull's edge count as lying on it.
-_ON_EDGE_M = 1e-6
 
 
 def simplify(
@@ -45,10 +47,9 @@ def simplify(
     stretch = ["id", "first"]
     pieces = _in_short_stretches(legs, tolerance_m, hull_budget)
     pieces = pieces.repartition(*stretch).sortWithinPartitions(*stretch, "n")
+    kept_of_heavy = _simplify_runs(pieces, stretch, tolerance_m).select(kept.columns)
     # The row between two stretches belongs to both.
-    return kept.unionByName(
-        _simplify_runs(pieces, stretch, tolerance_m).select(kept.columns).distinct()
-    )
+    return kept.unionByName(kept_of_heavy.distinct())
 
 
 def _simplify_runs(rows: DataFrame, keys: Sequence[str], tolerance_m: float) -> DataFrame:
@@ -56,7 +57,7 @@ def _simplify_runs(rows: DataFrame, keys: Sequence[str], tolerance_m: float) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_runs(batches, keys):
-            kept = _douglas_peucker(_positions(table), group_numbers(table, keys), tolerance_m)
+            kept = douglas_peucker(_positions(table), group_numbers(table, keys), tolerance_m)
             yield from table.filter(kept).to_batches()
 
     return rows.mapInArrow(run, rows.schema)
@@ -80,36 +81,6 @@ def _positions(rows: pa.Table | pd.DataFrame, suffix: str = "") -> np.ndarray:
     return rows[f"x{suffix}"].to_numpy() + 1j * rows[f"y{suffix}"].to_numpy()
 
 
-def _distances(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """From each point to the line segment between ``start`` and ``end``."""
-    chord, offset = end - start, points - start
-    square = chord.real**2 + chord.imag**2
-    along = (offset.real * chord.real + offset.imag * chord.imag) / np.where(square, square, 1)
-    return np.abs(offset - np.clip(along, 0, 1) * chord)
-
-
-def _douglas_peucker(points: np.ndarray, run: np.ndarray, tolerance_m: float) -> np.ndarray:
-    """Which points to keep. All stretches of one depth are searched together."""
-    first = np.flatnonzero(np.diff(run, prepend=-1))
-    last = np.append(first[1:], len(points)) - 1
-    kept = np.zeros(len(points), dtype=bool)
-    kept[first] = kept[last] = True
-    while (has_inside := last - first > 1).any():
-        first, last = first[has_inside], last[has_inside]
-        sizes = last - first - 1
-        starts = np.cumsum(sizes) - sizes
-        stretch = np.repeat(np.arange(len(first)), sizes)
-        inside = np.arange(len(stretch)) + (first + 1 - starts)[stretch]
-        distance = _distances(points[inside], points[first][stretch], points[last][stretch])
-        greatest = np.maximum.reduceat(distance, starts)
-        contenders = np.where(distance == greatest[stretch], inside, len(points))
-        is_cut = greatest > tolerance_m
-        cuts = np.minimum.reduceat(contenders, starts)[is_cut]
-        kept[cuts] = True
-        first, last = np.append(first[is_cut], cuts), np.append(cuts, last[is_cut])
-    return kept
-
-
 def _in_short_stretches(legs: OrderedGroups, tolerance_m: float, hull_budget: int) -> DataFrame:
     """The heavy rows, numbered ``n``, each with the ``first`` row of a stretch that fits one task.
 
@@ -160,8 +131,8 @@ def _cut(
     def cut(outlines: pd.DataFrame) -> pd.DataFrame:
         return _cut_while_certain(outlines.sort_values("n"), tolerance_m)
 
-    # These stretches are longer than a block, so they touch each block twice at most, and there
-    # are no more blocks than slices and heavy vessels together.
+    # The rows fill at most n_slices blocks and each stretch is longer than one, so this table has
+    # fewer than three rows per slice.
     blocks = stretches.withColumn(
         "block", F.explode(F.sequence(block_of("first"), block_of("last")))
     )
@@ -180,35 +151,17 @@ def _outline(block: pd.DataFrame, budget: int) -> pd.DataFrame:
     if block["n"].iloc[0] == block["first"].iloc[0] or block["n"].iloc[-1] == block["last"].iloc[0]:
         return block
     points = _positions(block)
-    on_hull = _on_hull(points, budget)
-    if on_hull is not None:
+    on_hull = arrivals_on_hull(points)
+    if on_hull.sum() <= budget:
         return block[on_hull].assign(sent="hull")
-    distance = _distances(points, _positions(block, "1"), _positions(block, "2"))
+    distance = chord_distances(points, _positions(block, "1"), _positions(block, "2"))
     return block.iloc[[distance.argmax()]].assign(sent="best")
 
 
-def _on_hull(points: np.ndarray, budget: int) -> np.ndarray | None:
-    """Which points arrive on the rim of the convex hull, by quickhull. None if over ``budget``."""
-    arrivals = np.flatnonzero(np.append(True, points[1:] != points[:-1]))
-    on_hull = np.zeros(len(points), dtype=bool)
-    edges = [(points.min(), points.max(), arrivals), (points.max(), points.min(), arrivals)]
-    while edges:
-        start, end, candidates = edges.pop()
-        outward = ((points[candidates] - start) * np.conj(np.sign(end - start))).imag
-        not_inside = candidates[outward >= -_ON_EDGE_M]
-        if outward.max() <= _ON_EDGE_M:
-            on_hull[not_inside] = True
-        else:
-            corner = points[candidates[outward.argmax()]]
-            edges += [(start, corner, not_inside), (corner, end, not_inside)]
-    return on_hull if on_hull.sum() <= budget else None
-
-
 def _cut_while_certain(outlines: pd.DataFrame, tolerance_m: float) -> pd.DataFrame:
     """Cut one stretch as often as the outlines of its blocks allow."""
-    points, block, sent = (
-        _positions(outlines), outlines["block"].to_numpy(), outlines["sent"].to_numpy()
-    )
+    points = _positions(outlines)
+    block, sent = outlines["block"].to_numpy(), outlines["sent"].to_numpy()
     whole = (0, len(points) - 1)
     good_for_one_cut = (sent == "best").any()
 
@@ -217,16 +170,15 @@ def _cut_while_certain(outlines: pd.DataFrame, tolerance_m: float) -> pd.DataFra
         if sent[place] == "all":
             return 0.0
         hull = points[slice(*np.searchsorted(block, [block[place], block[place] + 1]))]
-        return _distances(hull, points[first], points[last]).max()
+        return chord_distances(hull, points[first], points[last]).max()
 
     pending, finished = [whole], []
     while pending:
         first, last = pending.pop()
-        distance = _distances(points[first : last + 1], points[first], points[last])
+        distance = chord_distances(points[first : last + 1], points[first], points[last])
         unseen = max(unseen_at_most(end, first, last) for end in (first, last))
-        if unseen > max(distance.max(), tolerance_m) or (
-            good_for_one_cut and (first, last) != whole
-        ):
+        out_of_evidence = good_for_one_cut and (first, last) != whole
+        if out_of_evidence or unseen > max(distance.max(), tolerance_m):
             finished.append((first, last, False))
         elif distance.max() <= tolerance_m:
             finished.append((first, last, True))

@@ -7,9 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.functions.times import utc_date_of
 from wakeline.operators.cleaning import clean
+from wakeline.operators.legs import leg_columns
 from wakeline.operators.normalize import as_tracks
 from wakeline.operators.steps import STEP_COLUMNS
 from wakeline.scaling.skew import Lookup
@@ -25,7 +27,7 @@ def _cleaned(
     reports: DataFrame, settings: CleaningSettings, keys: tuple[str, ...] = ("id",)
 ) -> DataFrame:
     tracks = clean(as_tracks(reports, keys), settings).rows()
-    return tracks.select(*reports.columns, "x", "y", *STEP_COLUMNS, "leg_seq")
+    return tracks.select(*reports.columns, "x", "y", *STEP_COLUMNS, *leg_columns(settings))
 
 
 class CleanTrackTable:
@@ -54,19 +56,15 @@ class CleanTrackTable:
         losing = reports.join(deciding, "row_id", "left_semi").select("id")
         gaining = deciding.where(~F.col("withdrawn")).select("id")
         touched = Lookup.of(losing.union(gaining).distinct(), ["id"])
-        current = (
-            apply_updates(touched.join(reports, "left_semi"), deciding).select(reports.columns)
-        )
+        updated = apply_updates(touched.join(reports, "left_semi"), deciding)
+        current = updated.select(reports.columns)
         fresh = _cleaned(materialize(current), self._settings).withColumn("refreshed", F.lit(True))
         others = touched.join(self.read(), "left_anti").withColumn("refreshed", F.lit(False))
         self._write(fresh.unionByName(others))
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        version = self._folder.current()
-        if version is None:
-            raise FileNotFoundError(f"{self._folder.root} holds no table")
-        return self._spark.read.parquet(version.path)
+        return self._spark.read.parquet(self._folder.require_current().path)
 
     def _write(self, rows: DataFrame) -> None:
         with self._folder.new_version() as path:
@@ -89,32 +87,30 @@ class DailyArchive:
 
     def finished_days(self) -> set[datetime.date]:
         """The days that are done, including those of which nothing was kept."""
-        return {row[DAY] for row in self._folder.read_all("days", f"{DAY} date").collect()}
+        lists = (self._folder.notes(version)["days"] for version in self._folder.committed())
+        return {datetime.date.fromisoformat(day) for days in lists for day in days}
 
     def backfill(
         self, reports: DataFrame, max_days: int | None = None, days_per_job: int = 32
     ) -> list[datetime.date]:
         """Clean the oldest unfinished days, ``max_days`` of them or all, and list them."""
         dated = reports.withColumn(DAY, utc_date_of("received_at"))
-        calendar = materialize(dated.select(DAY).distinct())
-        pending = sorted({row[DAY] for row in calendar.collect()} - self.finished_days())[:max_days]
+        calendar = {row[DAY] for row in dated.select(DAY).distinct().collect()}
+        pending = sorted(calendar - self.finished_days())[:max_days]
         for start in range(0, len(pending), days_per_job):
-            self._store(dated, calendar, pending[start : start + days_per_job])
+            self._store(dated, pending[start : start + days_per_job])
         if self._folder.current() is None:
-            self._store(dated, calendar, [])
+            self._store(dated, [])
         return pending
 
     def read(self) -> DataFrame:
         """The rows of all finished days."""
-        versions = self._folder.committed()
-        if not versions:
-            raise FileNotFoundError(f"{self._folder.root} holds no archive")
-        reader = self._spark.read.schema(
-            self._spark.read.parquet(f"{versions[-1].path}/schema").schema
-        )
-        return reduce(DataFrame.unionByName, (reader.parquet(f"{v.path}/tracks") for v in versions))
+        # If nothing was kept of some days, no data file could tell their columns.
+        schema = StructType.fromJson(self._folder.notes(self._folder.require_current())["schema"])
+        paths = [version.path for version in self._folder.committed()]
+        return reduce(DataFrame.unionByName, map(self._spark.read.schema(schema).parquet, paths))
 
-    def _store(self, dated: DataFrame, calendar: DataFrame, days: list[datetime.date]) -> None:
+    def _store(self, dated: DataFrame, days: list[datetime.date]) -> None:
         delivered = dated.where(F.col(DAY).isin(days))
         if days:
             # This repeats the list of days in a form that reaches the file scan.
@@ -122,8 +118,6 @@ class DailyArchive:
             closes = datetime.datetime.combine(days[-1], datetime.time.max, datetime.UTC)
             delivered = delivered.where(F.col("received_at").between(opens, closes))
         tracks = _cleaned(delivered, self._settings, (DAY, "id"))
-        with self._folder.new_version() as path:
-            tracks.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{path}/tracks")
-            # If nothing is kept of these days, no other file tells a reader the columns.
-            tracks.limit(0).write.parquet(f"{path}/schema")
-            calendar.where(F.col(DAY).isin(days)).write.parquet(f"{path}/days")
+        notes = {"days": [day.isoformat() for day in days], "schema": tracks.schema.jsonValue()}
+        with self._folder.new_version(**notes) as path:
+            tracks.hint("rebalance", DAY).write.partitionBy(DAY).parquet(path)

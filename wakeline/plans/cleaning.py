@@ -11,7 +11,7 @@ from wakeline.operators import accounting
 from wakeline.operators.cleaning import verdicts
 from wakeline.plans import inputs
 from wakeline.plans.inputs import HASHED_ROLES, REPORT_ROLES, result
-from wakeline.plans.run import CleaningRun, DropFolder, run_cleaning
+from wakeline.plans.run import CleaningRun, DropFolder, read_tracks, run_cleaning
 from wakeline.scaling.workspace import new_folder
 from wakeline.settings import CleaningSettings
 from wakeline.sources.drops import restore_drops
@@ -43,7 +43,8 @@ def clean_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run from files to files: restore the archived drops, clean them and read the CSV back."""
     folder = new_folder(spark, "feed")
     restore_drops(read_table(spark, data_dir, "feed_lines"), f"{folder}/drops")
-    written = run_cleaning(DropFolder(f"{folder}/drops"), f"{folder}/cleaned").written_tracks()
+    run_cleaning(DropFolder(f"{folder}/drops"), f"{folder}/cleaned")
+    written = read_tracks(spark, f"{folder}/cleaned")
     return written.select("row_id id t lon lat x y dt dx dy dist_m speed leg_num".split())
 
 

@@ -33,9 +33,8 @@ def upsert_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored cleaned tracks after corrections, with only the vessels concerned cleaned again."""
-    table, reports = (
-        CleanTrackTable(spark, new_folder(spark, "cleaned")), inputs.reports(spark, data_dir)
-    )
+    reports = inputs.reports(spark, data_dir)
+    table = CleanTrackTable(spark, new_folder(spark, "cleaned"))
     table.build(reports)
     table.refresh(reports, _updates(spark, data_dir))
     return result(table.read(), "report_id shipid t x y dt dist_m speed leg_seq refreshed")
@@ -43,10 +42,8 @@ def refresh_clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of days that are each cleaned alone, backfilled in two sittings."""
-    archive, reports = (
-        DailyArchive(spark, new_folder(spark, "days")),
-        inputs.reports(spark, data_dir, "received_at"),
-    )
+    reports = inputs.reports(spark, data_dir, "received_at")
+    archive = DailyArchive(spark, new_folder(spark, "days"))
     archive.backfill(reports, max_days=DAYS_IN_FIRST_SITTING)
     archive.backfill(reports)
     return result(archive.read(), "report_id delivery_day shipid t dt speed leg_seq")

@@ -31,9 +31,8 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vessels_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vessels per map cell and week, estimated from stored daily sketches alone."""
-    days, folder = (
-        sketches.sketch_cell_days(inputs.reports(spark, data_dir)), new_folder(spark, "sketches")
-    )
+    folder = new_folder(spark, "sketches")
+    days = sketches.sketch_cell_days(inputs.reports(spark, data_dir))
     days.write.parquet(folder)
     return sketches.merge_into_weeks(spark.read.schema(days.schema).parquet(folder))
 

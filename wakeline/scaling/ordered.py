@@ -295,10 +295,9 @@ class OrderedGroups:
         }
         if not self.by_slice:
             heavy = heavy.repartitionById(self.n_slices, SLICE)
-        heavy = (
-            heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left").withColumns(stitched)
-        )
-        return replace(self, light=light, heavy=heavy.drop("_piece", "_carry"), by_slice=True)
+        heavy = heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left")
+        heavy = heavy.withColumns(stitched).drop("_piece", "_carry")
+        return replace(self, light=light, heavy=heavy, by_slice=True)
 
     def _rows_to_lend(self, heavy: DataFrame, reach: int, backwards: bool) -> DataFrame:
         """Copies of the ``reach`` rows beside each cut, addressed to the slices beyond it."""

@@ -52,14 +52,10 @@ class ReportTable:
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery. Deliveries may come in any order, and more than once."""
         base, changes = self._parts()
-        known = [
-            base.where(F.col("update_id").isNotNull()).join(updates, "row_id", "left_semi"),
-            changes,
-        ]
-        combined = updates.select(base.columns)
-        for earlier in known:
-            combined = combined.unionByName(earlier)
-        self._write(_CHANGES, deciding_updates(combined))
+        delivered = deciding_updates(updates.select(base.columns))
+        folded_in = base.where("update_id IS NOT NULL").join(delivered, "row_id", "left_semi")
+        contenders = delivered.unionByName(changes).unionByName(folded_in)
+        self._write(_CHANGES, deciding_updates(contenders))
 
     def compact(self) -> None:
         """Fold the changes into a new base. Withdrawals stay in it, to outrank older updates."""
@@ -74,17 +70,12 @@ class ReportTable:
         return base.join(changes, "row_id", "left_anti").unionByName(changes)
 
     def _parts(self) -> tuple[DataFrame, DataFrame]:
-        versions = self._folder.committed()
-        if not versions:
-            raise FileNotFoundError(f"{self._folder.root} holds no table")
-        base = self._spark.read.parquet(max(v for v in versions if v.tag == _BASE).path)
-        latest = versions[-1]
-        return (
-            base,
-            base.limit(0) if latest.tag == _BASE else self._spark.read.schema(
-                base.schema
-            ).parquet(latest.path),
-        )
+        latest = self._folder.require_current()
+        last_base = max(version for version in self._folder.committed() if version.tag == _BASE)
+        base = self._spark.read.parquet(last_base.path)
+        if latest == last_base:
+            return base, base.limit(0)
+        return base, self._spark.read.schema(base.schema).parquet(latest.path)
 
     def _write(self, tag: str, rows: DataFrame) -> None:
         with self._folder.new_version(tag) as path:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
+NOTES_FILE = "_notes.json"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -60,6 +63,13 @@ class VersionedFolder:
         """The latest complete version, if there is one."""
         return next(filter(self._is_committed, reversed(self._started())), None)
 
+    def require_current(self) -> Version:
+        """The latest complete version. Raises ``FileNotFoundError`` if there is none."""
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.root}")
+        return version
+
     def read_current(self, name: str, schema: StructType | str) -> DataFrame:
         """The Parquet table ``name`` in the current version; empty if there is no version."""
         version = self.current()
@@ -69,14 +79,29 @@ class VersionedFolder:
         """The Parquet tables ``name`` of all complete versions, for versions that add rows."""
         return self._read(self.committed(), name, schema)
 
+    def notes(self, version: Version) -> dict[str, Any]:
+        """The notes that a version was written with."""
+        files, path = _locate(self._spark, f"{version.path}/{NOTES_FILE}")
+        with closing(files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     @contextmanager
-    def new_version(self, tag: str = "") -> Iterator[str]:
-        """Give a fresh path to write under, and commit it if the block ends without an error."""
+    def new_version(self, tag: str = "", **notes: Any) -> Iterator[str]:
+        """Give a fresh path to write under, and commit it if the block ends without an error.
+
+        Any ``notes`` are stored with the version as JSON.
+        """
         number = max((version.number for version in self._started()), default=0) + 1
         path = f"{self.root}/v{number:06d}" + (f"-{tag}" if tag else "")
         yield path
-        files, marker = _locate(self._spark, f"{path}/{COMMIT_MARKER}")
-        files.create(marker, False).close()
+        if notes:
+            self._create(f"{path}/{NOTES_FILE}", json.dumps(notes, indent=1).encode())
+        self._create(f"{path}/{COMMIT_MARKER}", b"")
+
+    def _create(self, path: str, content: bytes) -> None:
+        files, location = _locate(self._spark, path)
+        with closing(files.create(location, False)) as stream:
+            stream.write(content)
 
     def _read(self, versions: list[Version], name: str, schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{v.path}/{name}" for v in versions))

@@ -110,9 +110,8 @@ class WatermarkedJob(LiveJob):
         The closing tick joins the rows with nulls in all other columns. Nothing ever passes its
         own time, so it never shows in a result.
         """
-        clock = (
-            self.spark.readStream.schema(f"{EVENT_TIME} timestamp").parquet(self._clock_folder())
-        )
+        reader = self.spark.readStream.schema(f"{EVENT_TIME} timestamp")
+        clock = reader.parquet(self._clock_folder())
         timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(seconds + _EPOCH_SHIFT_S))
         timed = timed.unionByName(clock, allowMissingColumns=True)
         # A row exactly on the watermark counts as late, so it has to trail one second more.
