@@ -56,4 +56,6 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     table, folder = read_table(spark, data_dir, "hashed_reports"), new_folder(spark, "delivery")
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     table.orderBy("row_id").drop("row_id").write.csv(folder, header=True, escape='"', **untrimmed)
-    return read_reports_csv(spark, folder, multiLine=True)
+    scanned = read_reports_csv(spark, folder, multiLine=True)
+    # Inferred types depend on the values, but a job's columns should not.
+    return scanned.select(*(scanned[field.name].cast(field.dataType) for field in table.schema))
