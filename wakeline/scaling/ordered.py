@@ -24,6 +24,8 @@ from wakeline.scaling.skew import find_heavy_keys, join_lookup
 from wakeline.scaling.workspace import materialize
 
 SLICE = "_slice"
+# Looking across the cuts runs all earlier windows again, so longer chains are checkpointed.
+MAX_DEPTH = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +50,7 @@ class OrderedGroups:
         light: The rows of the groups that fit one task.
         heavy: The other rows, if there are any. They are sliced when a window first needs it.
         n_slices: How many slices the heavy rows are cut into.
-        by_slice: Whether Spark knows that each partition of ``heavy`` is one slice.
+        depth: How many windows the heavy rows have been given since their last checkpoint.
     """
 
     keys: tuple[str, ...]
@@ -56,7 +58,7 @@ class OrderedGroups:
     light: DataFrame
     heavy: DataFrame | None = None
     n_slices: int = 0
-    by_slice: bool = False
+    depth: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -101,11 +103,11 @@ class OrderedGroups:
 
     def materialized(self) -> OrderedGroups:
         """The same groups, computed once for several uses."""
-        return replace(self.map(materialize), by_slice=False)
+        return replace(self.map(materialize), depth=0)
 
     def reordered(self, *order: str) -> OrderedGroups:
         """The same groups sorted another way."""
-        return replace(self.drop(SLICE), order=order, by_slice=False)
+        return replace(self.drop(SLICE), order=order, depth=0)
 
     def aggregated(self, by: Sequence[str], *aggregates: Column) -> OrderedGroups:
         """Collapse each group to one row per value of ``by``, which becomes the order."""
@@ -177,7 +179,8 @@ class OrderedGroups:
         light = self.light.withColumns(columns(_window(keys, self.order)))
         if self.heavy is None:
             return replace(self, light=light)
-        heavy = self._sliced().withColumn("_own", F.lit(True))
+        heavy, depth = self._sliced()
+        heavy = heavy.withColumn("_own", F.lit(True))
         loans = [
             self._rows_to_lend(heavy, reach, backwards)
             for reach, backwards in ((before, False), (after, True))
@@ -187,7 +190,7 @@ class OrderedGroups:
             heavy = heavy.unionByName(materialize(reduce(DataFrame.unionByName, loans)))
         heavy = heavy.repartitionById(self.n_slices, SLICE)
         heavy = heavy.withColumns(columns(_window((*self.keys, SLICE, *within), self.order)))
-        return replace(self, light=light, heavy=heavy.where("_own").drop("_own"), by_slice=True)
+        return replace(self, light=light, heavy=heavy.where("_own").drop("_own"), depth=depth + 1)
 
     def solve(self, *recurrences: Recurrence, within: Sequence[str] = ()) -> OrderedGroups:
         """Add the columns of calculations in which each row builds on earlier results."""
@@ -197,7 +200,7 @@ class OrderedGroups:
         if self.heavy is None:
             return solved
         heavy = solve_slices(self._fresh_slices(), keys, SLICE, recurrences)
-        return replace(solved, heavy=heavy, by_slice=False)
+        return replace(solved, heavy=heavy, depth=0)
 
     def _fresh_slices(self) -> DataFrame:
         """The heavy rows in sorted order, each partition being one slice.
@@ -210,8 +213,13 @@ class OrderedGroups:
         ranged = ranged.sortWithinPartitions(*position)
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
-    def _sliced(self) -> DataFrame:
-        return self.heavy if SLICE in self.heavy.columns else self._fresh_slices()
+    def _sliced(self) -> tuple[DataFrame, int]:
+        """The heavy rows with their slice numbers, and their ``depth``."""
+        if SLICE not in self.heavy.columns:
+            return self._fresh_slices(), 0
+        if self.depth >= MAX_DEPTH:
+            return materialize(self.heavy), 0
+        return self.heavy, self.depth
 
     def _with_adjacent(
         self,
@@ -271,7 +279,7 @@ class OrderedGroups:
         if self.heavy is None:
             return replace(self, light=light)
 
-        heavy = self._sliced()
+        heavy, depth = self._sliced()
         piece = (*self.keys, SLICE, *within)
         slices = _window(keys, [SLICE], reverse)
         inherited = F.struct(*(carry(F.col(name), slices).alias(name) for name in terms))
@@ -293,11 +301,11 @@ class OrderedGroups:
             name: stitch(local(term, window), F.col("_carry")[name], window)
             for name, term in terms.items()
         }
-        if not self.by_slice:
+        if depth == 0:
             heavy = heavy.repartitionById(self.n_slices, SLICE)
         heavy = heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left")
         heavy = heavy.withColumns(stitched).drop("_piece", "_carry")
-        return replace(self, light=light, heavy=heavy, by_slice=True)
+        return replace(self, light=light, heavy=heavy, depth=depth + 1)
 
     def _rows_to_lend(self, heavy: DataFrame, reach: int, backwards: bool) -> DataFrame:
         """Copies of the ``reach`` rows beside each cut, addressed to the slices beyond it."""
