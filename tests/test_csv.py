@@ -144,7 +144,7 @@ def test_an_export_reads_back_unchanged_and_in_order(spark, tmp_path, monkeypatc
 
 def test_a_csv_table_is_typed_and_numbered_across_files_and_splits(spark, tmp_path):
     (tmp_path / "2.csv").write_text("t,lon,note\n" + "".join(f"{t}, 1e1,NA\n" for t in range(30)))
-    (tmp_path / "1.csv").write_text('t,lon,note\nNA,7,"a, ""b"""\n')
+    (tmp_path / "1.csv").write_text('t,lon,note\nN/A,7,"a, ""b"""\n')
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
         table = read_reports_csv(spark, str(tmp_path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "bigint", "double", "string"]

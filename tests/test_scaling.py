@@ -86,14 +86,16 @@ def test_frames_reach_over_slices_that_a_filter_has_emptied(skewed):
     assert_same_table(actual.rows().toArrow(), expected.toArrow())
 
 
-def test_all_rows_are_sliced_if_heavy_keys_are_too_many_to_list(skewed, monkeypatch):
+@pytest.mark.parametrize(("allowance", "n_light"), [(1, 0), (40, 18)])
+def test_heavy_keys_too_many_to_list_stay_whole_only_if_they_fit(
+    skewed, monkeypatch, allowance, n_light
+):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+    monkeypatch.setattr(skew, "EVEN_LOAD_ALLOWANCE", allowance)
     actual = grouped(skewed).with_previous("v")
-    assert actual.light.isEmpty()
-    assert_same_table(
-        actual.rows().toArrow(),
-        skewed.withColumn("prev_v", F.lag("v").over(plain_window())).toArrow(),
-    )
+    expected = skewed.withColumn("prev_v", F.lag("v").over(plain_window()))
+    assert actual.light.count() == n_light
+    assert_same_table(actual.rows().toArrow(), expected.toArrow())
 
 
 def test_offsets_number_a_whole_table(skewed):

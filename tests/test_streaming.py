@@ -1,6 +1,7 @@
 """Live jobs at the edges of timeliness, resumed by a new instance after every batch."""
 
 import datetime
+from functools import partial
 
 from tests.support import REPORTS, assert_same_table, frame, values
 from wakeline import CleaningRun, CleaningSettings, Roles
@@ -76,7 +77,7 @@ def test_live_cleaning_keeps_what_the_batch_run_keeps(spark, tmp_path):
     rows = [report(n, *move, delay=n * 977 % 3600) for n, move in enumerate(moves)]
     rows.sort(key=lambda row: row[-1])
 
-    feed = Feed(spark, tmp_path, lambda source, folder: LiveCleaning(source, folder, settings))
+    feed = Feed(spark, tmp_path, partial(LiveCleaning, settings=settings, extra=["received_at"]))
     feed.send(*rows[:20])
     assert not feed.job().read().isEmpty()
     forget_last_commit(tmp_path / "job", "results")

@@ -111,9 +111,7 @@ def forecast_arrivals(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
         "usual_speed": log_level(usual_speed),
         "heading_in": F.coalesce(F.round(4 * F.try_divide(gained_m, step_m)), F.lit(0.0)),
         "waited": log_level(F.when(~moving, t - F.col("last_moved_t")), 1),
-        "has_stopped": F.coalesce(
-            F.col("last_still_t") > F.col("last_call.t"), F.lit(False)
-        ).cast("int"),
+        "has_stopped": F.when(F.col("last_still_t") > F.col("last_call.t"), 1).otherwise(0),
         "round_trip": F.col("last_call.port_id").eqNullSafe(F.col("port_id")).cast("int"),
     }
     rows = materialize(

@@ -16,7 +16,7 @@ from wakeline.functions.grid import cell_centre, key_of_position, key_to_cell
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.workspace import materialize
 
-TILE_CELLS = 128
+TILE_CELLS = 64
 
 Links = Mapping[int, list[tuple[int, float]]]
 

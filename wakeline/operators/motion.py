@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import angle_change, planar_course, planar_length
+from wakeline.functions.geo import AXES, angle_change, planar_course, planar_length
 from wakeline.functions.grid import map_cell
 from wakeline.functions.numbers import interpolate, round_down
 from wakeline.operators.steps import STILL_SPEED
@@ -21,17 +21,16 @@ def resample(cleaned: OrderedGroups, every_s: int = 300) -> DataFrame:
     covered_after = F.when(F.col("is_start"), F.ceil(t) - 1).otherwise(F.floor("prev_t"))
     first, last = round_down(covered_after, every_s) + every_s, round_down(F.floor(t), every_s)
     share = (tick - F.col("prev_t")) / F.col("dt")
-    position = (
-        F.when(tick == t, F.col(axis)).otherwise(
-            interpolate(f"prev_{axis}", axis, share)
-        ).alias(axis)
-        for axis in ("x", "y")
-    )
+
+    def position(axis: str) -> Column:
+        between = interpolate(f"prev_{axis}", axis, share)
+        return F.when(tick == t, F.col(axis)).otherwise(between).alias(axis)
+
     return (
         cleaned.rows()
         .where(first <= last)
         .withColumn("grid_t", F.explode(F.sequence(first, last, F.lit(every_s))))
-        .select("id", "grid_t", "leg_seq", *position, (tick == t).alias("observed"))
+        .select("id", "grid_t", "leg_seq", *map(position, AXES), (tick == t).alias("observed"))
     )
 
 

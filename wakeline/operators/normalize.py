@@ -7,7 +7,7 @@ from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from wakeline.functions.geo import mercator_x, mercator_y, valid_position, wrap_lon
 from wakeline.functions.numbers import is_finite, nan_to_null
@@ -53,6 +53,8 @@ def bind_roles(rows: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
 def standardize(rows: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Bind the roles and make ``t`` epoch seconds. Anything unreadable becomes null."""
     rows = bind_roles(rows, roles)
+    if not isinstance(rows.schema["row_id"].dataType, IntegralType):
+        raise ValueError(f"column {roles.row_id!r} must number the rows with whole numbers")
     columns = {name: nan_to_null(F.col(name).try_cast("double")) for name in ("lon", "lat")}
     columns["t"] = epoch_seconds(F.col("t"), rows.schema["t"].dataType)
     if isinstance(rows.schema["id"].dataType, StringType):

@@ -30,10 +30,8 @@ def find_stop_areas(
         .groupBy(*_CELL, "id")
         .agg(F.count("*").alias("n_still"))
     )
-    busy = presence.groupBy(*_CELL).agg(
-        F.sum("n_still").alias("n_still")
-    ).where(F.col("n_still") >= min_rows)
-    cells = connect_cells(busy)
+    counted = presence.groupBy(*_CELL).agg(F.sum("n_still").alias("n_still"))
+    cells = connect_cells(counted.where(F.col("n_still") >= min_rows))
     areas = (
         join_lookup(presence, cells.select(*_CELL, "area"), _CELL, "inner")
         .groupBy("area")

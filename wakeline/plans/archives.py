@@ -14,13 +14,14 @@ from wakeline.operators.cleaning import clean
 from wakeline.operators.legs import leg_columns
 from wakeline.operators.normalize import as_tracks
 from wakeline.operators.steps import STEP_COLUMNS
-from wakeline.scaling.skew import Lookup
+from wakeline.scaling.skew import Lookup, join_lookup
 from wakeline.scaling.workspace import materialize
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 from wakeline.sources.report_table import apply_updates, deciding_updates
 from wakeline.sources.versions import VersionedFolder
 
 DAY = "delivery_day"
+_BASE = "base"
 
 
 def _cleaned(
@@ -31,7 +32,10 @@ def _cleaned(
 
 
 class CleanTrackTable:
-    """Cleaned tracks in a versioned folder. ``refreshed`` marks the vessels last cleaned again."""
+    """Cleaned tracks, stored as a base and as the vessels whose rows replace theirs in it.
+
+    A refresh therefore writes only what it has cleaned again, never the whole table.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, settings: CleaningSettings = DEFAULT_SETTINGS
@@ -42,7 +46,8 @@ class CleanTrackTable:
 
     def build(self, reports: DataFrame) -> None:
         """Clean and store all reports."""
-        self._write(_cleaned(reports, self._settings).withColumn("refreshed", F.lit(False)))
+        with self._folder.new_version(_BASE) as path:
+            _cleaned(reports, self._settings).write.parquet(path)
 
     def refresh(self, reports: DataFrame, updates: DataFrame) -> None:
         """Catch up with all ``updates`` so far to the ``reports`` that the table was built from.
@@ -50,25 +55,28 @@ class CleanTrackTable:
         One changed report can alter the fate of any other on its track, but of none elsewhere. So
         the vessels that lose or gain a report are cleaned again in full, and no others.
         """
-        deciding = materialize(
-            deciding_updates(updates.select(*reports.columns, "update_id", "withdrawn"))
-        )
+        updates = updates.select(*reports.columns, "update_id", "withdrawn")
+        deciding = materialize(deciding_updates(updates))
         losing = reports.join(deciding, "row_id", "left_semi").select("id")
         gaining = deciding.where(~F.col("withdrawn")).select("id")
         touched = Lookup.of(losing.union(gaining).distinct(), ["id"])
         updated = apply_updates(touched.join(reports, "left_semi"), deciding)
-        current = updated.select(reports.columns)
-        fresh = _cleaned(materialize(current), self._settings).withColumn("refreshed", F.lit(True))
-        others = touched.join(self.read(), "left_anti").withColumn("refreshed", F.lit(False))
-        self._write(fresh.unionByName(others))
+        tracks = _cleaned(materialize(updated.select(reports.columns)), self._settings)
+        with self._folder.new_version("refresh") as path:
+            touched.table.write.parquet(f"{path}/vessels")
+            tracks.write.parquet(f"{path}/tracks")
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self._spark.read.parquet(self._folder.require_current().path)
-
-    def _write(self, rows: DataFrame) -> None:
-        with self._folder.new_version() as path:
-            rows.write.parquet(path)
+        """The stored rows. ``refreshed`` marks those of the vessels that were cleaned again."""
+        latest, built = self._folder.require_current(), self._folder.require_current(_BASE)
+        base = self._spark.read.parquet(built.path)
+        if latest == built:
+            return base.withColumn("refreshed", F.lit(False))
+        vessels = self._spark.read.parquet(f"{latest.path}/vessels")
+        fresh = self._spark.read.schema(base.schema).parquet(f"{latest.path}/tracks")
+        others = join_lookup(base, vessels, ["id"], "left_anti")
+        marked = fresh.withColumn("refreshed", F.lit(True))
+        return marked.unionByName(others.withColumn("refreshed", F.lit(False)))
 
 
 class DailyArchive:

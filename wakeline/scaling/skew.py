@@ -14,15 +14,20 @@ from wakeline.scaling.workspace import materialize
 MAX_GROUP_ROWS = "spark.wakeline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 MAX_LISTED_KEYS = 2_000
+# Keys behind thousands of larger ones spread evenly over the tasks by themselves. They stay whole
+# up to this many times the usual limit.
+EVEN_LOAD_ALLOWANCE = 40
 MAX_SLICES = 32_768
+
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
+
 SMALLEST_TASK_ROWS = 10_000
 LARGEST_TASK_ROWS = 2_000_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is given."""
+    """The number of rows above which a key is set apart and shared among tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
@@ -38,7 +43,7 @@ class HeavyKeys:
 
     Attributes:
         listed: True on the rows of the largest such keys, ``MAX_LISTED_KEYS`` of them at most.
-        complete: Whether every heavy key is listed.
+        complete: Whether all other keys are small enough to stay whole.
         n_slices: How many tasks should share the heavy rows.
     """
 
@@ -64,7 +69,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     largest = sizes.where(F.col("n") > limit).orderBy(F.desc("n")).take(MAX_LISTED_KEYS)
     if not largest:
         return None
-    complete = len(largest) < MAX_LISTED_KEYS
+    complete = len(largest) < MAX_LISTED_KEYS or largest[-1].n <= EVEN_LOAD_ALLOWANCE * limit
     n_rows = sum(key.n for key in largest) if complete else rows.count()
     n_slices = max(math.ceil(n_rows / limit), spark.sparkContext.defaultParallelism)
     listed = key_hash.isin([key.key_hash for key in largest])
@@ -88,12 +93,10 @@ class Lookup:
         """Materialize ``table`` and measure it, in rows and in bytes."""
         table = materialize(table)
         sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-        n_rows, n_bytes = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(
-            F.count("*"), F.sum("size")
-        ).first()
-        return cls(
-            table, list(on), n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
-        )
+        enough_to_tell = sizes.limit(MAX_BROADCAST_ROWS + 1)
+        n_rows, n_bytes = enough_to_tell.agg(F.count("*"), F.sum("size")).first()
+        is_small = n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+        return cls(table, list(on), is_small)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``rows`` are on the left."""

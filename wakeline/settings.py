@@ -18,7 +18,7 @@ LEG_GAP = 1800
 class Roles:
     """The input columns that hold the vessel, the time and the position.
 
-    ``row_id`` names a unique column that gives the delivery order, which decides between
+    ``row_id`` names a column of unique numbers in delivery order, which decides between
     repeated reports. CSV input needs none: its rows are numbered as they are read.
     """
 

@@ -53,15 +53,19 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
 
 def _with_inferred_types(text: DataFrame, columns: list[str]) -> DataFrame:
     """Convert the columns that hold only numbers. Spark's own inference stops at one ``NA``."""
-    values = {name: F.trim(_column(name)) for name in columns}
+    values = {name: _unless_missing(F.trim(_column(name))) for name in columns}
     ranks = text.agg(*(F.max(type_rank(value)) for value in values.values())).first()
     numbers = {
-        name: F.when(~value.isin(*MISSING_TOKENS), value).cast(TYPES[rank])
+        name: value.cast(TYPES[rank])
         for (name, value), rank in zip(values.items(), ranks)
         if rank is not None and TYPES[rank] != "string"
     }
     return text.withColumns(numbers)
 
 
+def _unless_missing(value: Column) -> Column:
+    return F.when(~F.lower(value).isin([token.lower() for token in MISSING_TOKENS]), value)
+
+
 def _column(name: str) -> Column:
     return F.col(f"`{name}`")

@@ -70,8 +70,7 @@ class ReportTable:
         return base.join(changes, "row_id", "left_anti").unionByName(changes)
 
     def _parts(self) -> tuple[DataFrame, DataFrame]:
-        latest = self._folder.require_current()
-        last_base = max(version for version in self._folder.committed() if version.tag == _BASE)
+        latest, last_base = self._folder.require_current(), self._folder.require_current(_BASE)
         base = self._spark.read.parquet(last_base.path)
         if latest == last_base:
             return base, base.limit(0)

@@ -54,18 +54,21 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
         self._spark = spark
+        # Once this is the writer it knows all versions, and need not list a growing folder again.
+        self._known: list[Version] | None = None
 
     def committed(self) -> list[Version]:
         """The complete versions, oldest first."""
         return [version for version in self._started() if self._is_committed(version)]
 
-    def current(self) -> Version | None:
-        """The latest complete version, if there is one."""
-        return next(filter(self._is_committed, reversed(self._started())), None)
+    def current(self, tag: str | None = None) -> Version | None:
+        """The latest complete version, or the latest with this ``tag``, if there is one."""
+        newest_first = (v for v in reversed(self._started()) if tag in (None, v.tag))
+        return next(filter(self._is_committed, newest_first), None)
 
-    def require_current(self) -> Version:
-        """The latest complete version. Raises ``FileNotFoundError`` if there is none."""
-        version = self.current()
+    def require_current(self, tag: str | None = None) -> Version:
+        """Like :meth:`current`, but raises ``FileNotFoundError`` if there is none."""
+        version = self.current(tag)
         if version is None:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         return version
@@ -91,8 +94,10 @@ class VersionedFolder:
 
         Any ``notes`` are stored with the version as JSON.
         """
-        number = max((version.number for version in self._started()), default=0) + 1
+        self._known = self._started()
+        number = self._known[-1].number + 1 if self._known else 1
         path = f"{self.root}/v{number:06d}" + (f"-{tag}" if tag else "")
+        self._known.append(Version(number, tag, path))
         yield path
         if notes:
             self._create(f"{path}/{NOTES_FILE}", json.dumps(notes, indent=1).encode())
@@ -107,6 +112,8 @@ class VersionedFolder:
         return self._spark.read.schema(schema).parquet(*(f"{v.path}/{name}" for v in versions))
 
     def _started(self) -> list[Version]:
+        if self._known is not None:
+            return self._known
         files, root = _locate(self._spark, self.root)
         versions = []
         for entry in files.listStatus(root) if files.exists(root) else ():

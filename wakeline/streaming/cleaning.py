@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,9 +24,14 @@ class LiveDeduplication(WatermarkedJob):
     """Writes the first copy of each vessel and time once no other timely copy can arrive.
 
     ``dropDuplicates`` would keep whichever copy comes first over the wire. Waiting for the
-    watermark keeps the one with the lowest ``row_id``, as the batch run does.
+    watermark keeps the one with the lowest ``row_id``, as the batch run does. Besides the role
+    columns, the results have the source's ``extra`` ones.
     """
 
+    def __init__(self, source: DataFrame, folder: str, extra: Sequence[str] = ()) -> None:
+        super().__init__(source, folder)
+        self.columns = ["id", "t", "row_id", "lon", "lat", *extra]
+
     def writers(self) -> dict[str, DataStreamWriter]:
         return {
             "results": self.deliver(self.first_copies()),
@@ -40,7 +47,7 @@ class LiveDeduplication(WatermarkedJob):
 
     def first_copies(self) -> DataFrame:
         """The stream of first copies. Each batch holds only later times than the one before."""
-        timely = self.source.where(is_timely()).select("id", "t", "row_id", "lon", "lat")
+        timely = self.source.where(is_timely()).select(self.columns)
         return count_copies(self.by_time_of_fix(timely), ["id", "t", EVENT_TIME]).drop(EVENT_TIME)
 
     def deliver(self, first_copies: DataFrame) -> DataStreamWriter:
@@ -60,11 +67,15 @@ class LiveCleaning(LiveDeduplication):
     """
 
     def __init__(
-        self, source: DataFrame, folder: str, settings: CleaningSettings = DEFAULT_SETTINGS
+        self,
+        source: DataFrame,
+        folder: str,
+        settings: CleaningSettings = DEFAULT_SETTINGS,
+        extra: Sequence[str] = (),
     ) -> None:
         if settings.min_rows_scope != "track" or settings.max_rows is not None:
             raise ValueError("live cleaning has no rules for the length of single legs")
-        super().__init__(source, folder)
+        super().__init__(source, folder, extra)
         self.settings = settings
         self._batches = VersionedFolder(self.spark, f"{self.folder}/cleaned")
 
@@ -73,9 +84,8 @@ class LiveCleaning(LiveDeduplication):
 
     def read(self) -> DataFrame:
         derived = {name: F.lit(0.0) for name in STEP_COLUMNS} | {"leg_seq": F.lit(0).cast("bigint")}
-        return self._batches.read_all(
-            "rows", self._points(self.first_copies()).withColumns(derived).schema
-        )
+        schema = self._points(self.first_copies()).withColumns(derived).schema
+        return self._batches.read_all("rows", schema)
 
     def _points(self, first_copies: DataFrame) -> DataFrame:
         project = self.settings.project
@@ -118,14 +128,13 @@ class LiveCleaning(LiveDeduplication):
         """Add steps, ``leg_seq`` and ``long_enough``, going on from the rows already written."""
         settings, written = self.settings, F.col("written_leg")
         counted = survivors.with_totals(_size=F.count("*"), _written=F.count(written))
+        enough_here = is_long_enough("_size", settings.min_rows, "track")
         return (
             add_legs(add_steps(counted.with_next("t"), settings.metric), settings.leg_gap)
             .with_last_known(_earlier_legs=written - F.col("leg_seq"))
             .with_columns(
                 leg_seq=F.coalesce(written, F.col("leg_seq") + F.col("_earlier_legs"), "leg_seq"),
-                long_enough=(F.col("_written") > 0) | is_long_enough(
-                    "_size", settings.min_rows, "track"
-                ),
+                long_enough=enough_here | (F.col("_written") > 0),
             )
             .rows()
         )

@@ -55,7 +55,8 @@ class LiveJob(ABC):
         """The results stored so far."""
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
-        """Start the queries, with the arguments of ``DataStreamWriter.trigger``."""
+        """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any."""
+        trigger = trigger or {"processingTime": "0 seconds"}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
             for name, writer in self.writers().items()
@@ -98,10 +99,9 @@ class WatermarkedJob(LiveJob):
     def finish(self) -> None:
         """Move the job's clock to the end of time, which releases all that is held back."""
         self.catch_up(more_follows=True)
-        tick = F.timestamp_seconds(F.lit(_END_OF_TIME_S)).alias(EVENT_TIME)
-        self.spark.range(1, numPartitions=1).select(tick).write.mode("append").parquet(
-            self._clock_folder()
-        )
+        end = F.timestamp_seconds(F.lit(_END_OF_TIME_S))
+        tick = self.spark.range(1, numPartitions=1).select(end.alias(EVENT_TIME))
+        tick.write.mode("append").parquet(self._clock_folder())
         self.catch_up()
 
     def watermarked(self, rows: DataFrame, seconds: Column, max_delay_s: int) -> DataFrame:
