@@ -57,9 +57,8 @@ def parse_instant(text: ColumnLike) -> Column:
 
 def parse_feed_time(text: Column) -> Column:
     """Epoch seconds from a whole number or a UTC ``yyyy-MM-dd HH:mm:ss``; otherwise null."""
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint")).when(
-        text.rlike(rf"\A{_DATE} {_SECOND}\z"), F.unix_seconds(_in_utc(text))
-    )
+    of_clock = F.when(text.rlike(rf"\A{_DATE} {_SECOND}\z"), F.unix_seconds(_in_utc(text)))
+    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint")).otherwise(of_clock)
 
 
 def epoch_seconds(time: Column, kind: T.DataType) -> Column:

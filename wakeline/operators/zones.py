@@ -128,9 +128,8 @@ def _encloses(edges: Column, x: Column, y: Column) -> Column:
 
 def find_visits(cleaned: OrderedGroups, zones: DataFrame) -> DataFrame:
     """Each unbroken run of a leg's rows inside a zone, and how many of them reported speeding."""
-    continues = F.col("prev_zone_id").eqNullSafe(F.col("zone_id")) & F.col("prev_t").eqNullSafe(
-        F.col("_before_in_leg")
-    )
+    same_zone = F.col("prev_zone_id").eqNullSafe(F.col("zone_id"))
+    continues = same_zone & F.col("prev_t").eqNullSafe(F.col("_before_in_leg"))
     limit = F.col("limit_knots")
     speeding = F.coalesce(reported_knots() > limit, F.when(limit.isNotNull(), False))
     return (
