@@ -28,6 +28,7 @@ AWKWARD = (
     "clean_tracks",
     "clean_csv_feed",
     "clean_hashed_tracks",
+    "csv_scan",
     "zero_motion_share",
     "settings_sweep",
     "refresh_clean_tracks",

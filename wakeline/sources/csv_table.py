@@ -54,7 +54,7 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
 def _with_inferred_types(text: DataFrame, columns: list[str]) -> DataFrame:
     """Convert the columns that hold only numbers. Spark's own inference stops at one ``NA``."""
     values = {name: _unless_missing(F.trim(_column(name))) for name in columns}
-    ranks = text.agg(*(F.max(type_rank(value)) for value in values.values())).first()
+    ranks = text.agg(*(F.max(_rank(value)) for value in values.values())).first()
     numbers = {
         name: value.cast(TYPES[rank])
         for (name, value), rank in zip(values.items(), ranks)
@@ -63,6 +63,12 @@ def _with_inferred_types(text: DataFrame, columns: list[str]) -> DataFrame:
     return text.withColumns(numbers)
 
 
+def _rank(value: Column) -> Column:
+    """Like :func:`type_rank`, but an infinity does not turn a column of numbers into text."""
+    is_infinite = value.rlike(r"(?i)\A[+-]?inf(?:inity)?\z")
+    return F.when(is_infinite, TYPES.index("double")).otherwise(type_rank(value))
+
+
 def _unless_missing(value: Column) -> Column:
     return F.when(~F.lower(value).isin([token.lower() for token in MISSING_TOKENS]), value)
 
