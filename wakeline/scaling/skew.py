@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wakeline.scaling.workspace import materialize
 
@@ -21,6 +22,7 @@ MAX_SLICES = 32_768
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_SALTED_KEYS = 500_000
 
 SMALLEST_TASK_ROWS = 10_000
 LARGEST_TASK_ROWS = 2_000_000
@@ -76,27 +78,43 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     return HeavyKeys(listed, complete, min(n_slices, MAX_SLICES))
 
 
+def _measure(table: DataFrame) -> tuple[int, bool]:
+    """The rows of a table, and whether they are few and narrow enough to broadcast."""
+    numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
+    width = sum(_width(F.col(field.name), field.dataType) for field in numbered.schema)
+    n_rows, n_bytes = numbered.agg(F.count("*"), F.sum(width)).first()
+    return n_rows, n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType | MapType):
+        return _width(F.to_json(value), StringType())
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    return F.lit(8)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, prepared for joins with rows whose keys may be badly skewed.
 
-    A table that is measured to be small is broadcast. Otherwise only its entries for the
-    heaviest keys are, and the remaining rows take an ordinary shuffle join.
+    A table that is measured to be small is broadcast. Otherwise only its entries for the heaviest
+    keys are, and the remaining rows take an ordinary shuffle join. If even those entries are too
+    many or too large, each heavy key is salted in proportion to its rows.
     """
 
     table: DataFrame
     on: list[str]
+    n_rows: int
     is_small: bool
 
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str]) -> Lookup:
         """Materialize ``table`` and measure it, in rows and in bytes."""
         table = materialize(table)
-        sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-        enough_to_tell = sizes.limit(MAX_BROADCAST_ROWS + 1)
-        n_rows, n_bytes = enough_to_tell.agg(F.count("*"), F.sum("size")).first()
-        is_small = n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
-        return cls(table, list(on), is_small)
+        return cls(table, list(on), *_measure(table))
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``rows`` are on the left."""
@@ -105,10 +123,28 @@ class Lookup:
         heavy = None if rows.isStreaming else find_heavy_keys(rows, self.on)
         if heavy is None:
             return rows.join(self.table, self.on, how)
-        listed = F.broadcast(self.table.where(heavy.listed))
-        in_place = rows.where(heavy.listed).join(listed, self.on, how)
+        listed = self.table.where(heavy.listed)
+        if not (heavy.complete and _measure(listed)[1]):
+            return self._salted_join(rows, how)
+        in_place = rows.where(heavy.listed).join(F.broadcast(listed), self.on, how)
         return rows.where(~heavy.listed).join(self.table, self.on, how).unionByName(in_place)
 
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        # At most MAX_SALTED_KEYS keys can exceed this share, which bounds the broadcast.
+        share = max(max_group_rows(rows.sparkSession), rows.count() // MAX_SALTED_KEYS)
+        key_hash, n_parts = F.xxhash64(*self.on), F.coalesce("_parts", F.lit(1))
+        parts = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / share)).toDF("_key", "_parts")
+        parts = F.broadcast(materialize(parts.where(F.col("_parts") > 1)))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sized = side.join(parts, key_hash == F.col("_key"), "left")
+            return sized.withColumn("_salt", salt).drop("_key", "_parts")
+
+        content = F.xxhash64(F.to_json(F.struct("*")))
+        spread = salted(rows, F.pmod(content, n_parts))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        return spread.join(copied, [*self.on, "_salt"], how).drop("_salt")
+
 
 def join_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
