@@ -19,9 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.scaling.recurrence import Recurrence, solve_partitions, solve_slices
-from wakeline.scaling.skew import find_heavy_keys, join_lookup
-from wakeline.scaling.workspace import materialize
+from wakeline.scaling.recurrence import Quorum, Recurrence, solve_partitions, solve_slices
+from wakeline.scaling.skew import find_heavy_keys, join_lookup, max_group_rows, slices_for
+from wakeline.scaling.workspace import materialize, materialize_counting
 
 SLICE = "_slice"
 # Looking across the cuts runs all earlier windows again, so longer chains are checkpointed.
@@ -51,6 +51,7 @@ class OrderedGroups:
         heavy: The other rows, if there are any. They are sliced when a window first needs it.
         n_slices: How many slices the heavy rows are cut into.
         depth: How many windows the heavy rows have been given since their last checkpoint.
+        in_order: The same object as ``heavy`` for as long as each partition is one sorted slice.
     """
 
     keys: tuple[str, ...]
@@ -59,6 +60,7 @@ class OrderedGroups:
     heavy: DataFrame | None = None
     n_slices: int = 0
     depth: int = 0
+    in_order: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -83,15 +85,15 @@ class OrderedGroups:
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep the rows that meet ``condition``."""
-        return self.map(lambda rows: rows.where(condition))
+        return self._row_by_row(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add or replace columns that depend on their own row only."""
-        return self.map(lambda rows: rows.withColumns(columns))
+        return self._row_by_row(lambda rows: rows.withColumns(columns))
 
     def drop(self, *names: str) -> OrderedGroups:
         """Remove columns."""
-        return self.map(lambda rows: rows.drop(*names))
+        return self._row_by_row(lambda rows: rows.drop(*names))
 
     def keep(self, *names: str) -> OrderedGroups:
         """Remove all columns but ``names``, the keys and the order.
@@ -105,9 +107,16 @@ class OrderedGroups:
         """The same groups, computed once for several uses."""
         return replace(self.map(materialize), depth=0)
 
+    def sliced(self) -> OrderedGroups:
+        """The same groups, with the heavy rows cut and sorted once for several calculations."""
+        if self.heavy is None or self.heavy is self.in_order:
+            return self
+        heavy = self._fresh_slices()
+        return replace(self, heavy=heavy, depth=0, in_order=heavy)
+
     def reordered(self, *order: str) -> OrderedGroups:
         """The same groups sorted another way."""
-        return replace(self.drop(SLICE), order=order, depth=0)
+        return replace(self.drop(SLICE), order=order, depth=0, in_order=None)
 
     def aggregated(self, by: Sequence[str], *aggregates: Column) -> OrderedGroups:
         """Collapse each group to one row per value of ``by``, which becomes the order."""
@@ -192,16 +201,31 @@ class OrderedGroups:
         heavy = heavy.withColumns(columns(_window((*self.keys, SLICE, *within), self.order)))
         return replace(self, light=light, heavy=heavy.where("_own").drop("_own"), depth=depth + 1)
 
-    def solve(self, *recurrences: Recurrence, within: Sequence[str] = ()) -> OrderedGroups:
-        """Add the columns of calculations in which each row builds on earlier results."""
+    def solve(
+        self, *recurrences: Recurrence, within: Sequence[str] = (), quorum: Quorum | None = None
+    ) -> OrderedGroups:
+        """Add the columns of calculations in which each row builds on earlier results.
+
+        Spark forgets the grouping across this step, so a window after it shuffles again. Whatever
+        fits into the same pass is better done there, including a ``quorum``.
+        """
         keys = (*self.keys, *within)
         light = self.light.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
-        solved = replace(self, light=solve_partitions(light, keys, recurrences))
+        solved = replace(self, light=solve_partitions(light, keys, recurrences, quorum))
         if self.heavy is None:
             return solved
-        heavy = solve_slices(self._fresh_slices(), keys, SLICE, recurrences)
+        heavy = solve_slices(self.sliced().heavy, keys, SLICE, recurrences)
+        if quorum is not None:
+            on, count = [*keys, *quorum.within], F.col(quorum.counter)
+            reached = heavy.where(count == max(quorum.size, 1)).select(*on, count.alias("_reached"))
+            heavy = join_lookup(heavy.where(count.isNotNull()), reached, on)
+            heavy = heavy.withColumn(quorum.name, F.col("_reached").isNotNull()).drop("_reached")
         return replace(solved, heavy=heavy, depth=0)
 
+    def _row_by_row(self, step: Step) -> OrderedGroups:
+        changed = self.map(step)
+        return replace(changed, in_order=changed.heavy if self.heavy is self.in_order else None)
+
     def _fresh_slices(self) -> DataFrame:
         """The heavy rows in sorted order, each partition being one slice.
 
@@ -323,6 +347,11 @@ class OrderedGroups:
 
 def with_offsets(rows: DataFrame, order: Sequence[str], **sizes: Column) -> DataFrame:
     """Add the sum of each size over all earlier rows of the table; size 1 numbers them from 0."""
-    table = OrderedGroups.of(materialize(rows.withColumn("_all", F.lit(0))), ["_all"], order)
+    rows, (n_rows,) = materialize_counting(rows.withColumn("_all", F.lit(0)), F.count("*"))
+    if n_rows <= max_group_rows(rows.sparkSession):
+        table = OrderedGroups(("_all",), tuple(order), rows.repartition(1))
+    else:
+        n_slices = slices_for(rows.sparkSession, n_rows)
+        table = OrderedGroups(("_all",), tuple(order), rows.limit(0), rows, n_slices)
     offsets = {name: F.col(name) - size for name, size in sizes.items()}
     return table.with_running_sums(**sizes).with_columns(**offsets).rows().drop("_all")

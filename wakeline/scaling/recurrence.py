@@ -7,12 +7,15 @@ handing a few remembered rows from each batch to the next. No group is ever held
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import AccumulatorParam
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -22,8 +25,11 @@ from wakeline.scaling.workspace import materialize
 Arrays = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 Memory = pa.Table | None
+BySlice = dict[int, list[Memory]]
 
 ROUNDING_NOISE = 1e-10
+# A slice counts on from here where it inherits a counter, so a negative count is a relative one.
+INHERITED = -(1 << 62)
 
 
 class Recurrence(ABC):
@@ -36,11 +42,14 @@ class Recurrence(ABC):
         inputs: The columns that are read. They must not be null on rows that take part.
         outputs: The columns that are added, with their types.
         among: A boolean column. If named, other rows are passed over and get null outputs.
+        counters: Outputs that only count upwards or start again, and affect no other. Slices need
+            not agree on them: what a slice inherits is added afterwards.
     """
 
     inputs: Sequence[str]
     outputs: dict[str, pa.DataType]
     among: str | None = None
+    counters: Sequence[str] = ()
 
     @abstractmethod
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
@@ -67,18 +76,52 @@ def group_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     return np.cumsum(starts)
 
 
+@dataclass(frozen=True)
+class Quorum:
+    """Keeps the rows that ``counter`` numbers from 1, and says in ``name`` if it reaches ``size``.
+
+    The counter starts again with each group, and with each change of the columns ``within``.
+    """
+
+    name: str
+    counter: str
+    size: int
+    within: Sequence[str] = ()
+
+    def mark(self, tables: Iterator[pa.Table], keys: Sequence[str]) -> Iterator[pa.Table]:
+        """Decide on a stream of whole groups, holding back fewer than ``size`` rows."""
+        undecided: list[pa.Table] = []
+        for table in tables:
+            table = pa.concat_tables([*undecided, table.filter(table[self.counter].is_valid())])
+            if len(table):
+                group = group_numbers(table, [*keys, *self.within])
+                last_rows = np.flatnonzero(np.diff(group, append=-1))
+                reached = table[self.counter].to_numpy()[last_rows] >= self.size
+                n_decided = len(table) if reached[-1] else int(np.searchsorted(group, group[-1]))
+                undecided = [table[n_decided:]]
+                yield table.append_column(self.name, [reached[group]])[:n_decided]
+        for table in undecided:
+            yield table.append_column(self.name, [np.zeros(len(table), dtype=bool)])
+
+
 def solve_partitions(
-    rows: DataFrame, keys: Sequence[str], recurrences: Sequence[Recurrence]
+    rows: DataFrame,
+    keys: Sequence[str],
+    recurrences: Sequence[Recurrence],
+    quorum: Quorum | None = None,
 ) -> DataFrame:
     """Solve sorted partitions that hold whole groups."""
 
-    def solve(batches: Batches) -> Batches:
+    def solve(batches: Batches) -> Iterator[pa.Table]:
         memories = [None] * len(recurrences)
         for batch in batches:
             solved, memories = solve_batch(batch, keys, recurrences, memories)
-            yield from solved.to_batches()
+            yield solved
 
-    return _map_batches(rows, solve, recurrences)
+    if quorum is None:
+        return _map_batches(rows, solve, _outputs(recurrences))
+    outputs = _outputs(recurrences) | {quorum.name: pa.bool_()}
+    return _map_batches(rows, lambda batches: quorum.mark(solve(batches), keys), outputs)
 
 
 def solve_slices(
@@ -86,45 +129,104 @@ def solve_slices(
 ) -> DataFrame:
     """Solve a sorted table in which each partition is one slice and groups run across slices.
 
-    All slices run at once from a guess at the memory they inherit. Those whose guess turns out
-    wrong run again, until every slice starts from exactly what its predecessor ends with. That
-    usually takes two passes, and gives the result of one sequential scan.
+    All slices run at once, each from a guess at the memory that it inherits, made from the last
+    rows before it. Only those whose guess was wrong run again, until every slice starts from just
+    what its predecessor ends with. That gives the result of one sequential scan.
     """
-    blank = [None] * len(recurrences)
-    made = {name for recurrence in recurrences for name in recurrence.outputs}
     read = {name for recurrence in recurrences for name in (*recurrence.inputs, recurrence.among)}
-    narrow = rows.select(*(c for c in rows.columns if c in {*keys, slice_column, *read, *made}))
+    needed = {*keys, slice_column, *read, *_outputs(recurrences)}
+    narrow = rows.select(*(name for name in rows.columns if name in needed))
+    problem, number = (keys, slice_column, recurrences), F.col(slice_column)
+
+    guesses = _final_memories(narrow, *problem, seeds={}, last_batches=2)
+    seeds, handed = {}, [None] * len(recurrences)
+    for place in sorted(guesses):
+        seeds[place], handed = handed, list(map(_handed_on, recurrences, guesses[place]))
+    solved, endings = _solve_from(rows, *problem, seeds)
 
-    endings = _final_memories(narrow, keys, slice_column, recurrences, {})
-    seeds = dict.fromkeys(endings, blank)
+    wrong: set[int] = set()
     while corrections := _correct_seeds(seeds, endings, keys, recurrences):
         seeds |= corrections
-        stale = narrow.where(F.col(slice_column).isin(list(corrections)))
-        endings |= _final_memories(stale, keys, slice_column, recurrences, corrections)
-    shared_seeds = rows.sparkSession.sparkContext.broadcast(seeds)
+        wrong |= corrections.keys()
+        endings |= _final_memories(narrow.where(number.isin(*corrections)), *problem, corrections)
+    if wrong:
+        again, _ = _solve_from(rows.where(number.isin(wrong)), *problem, seeds)
+        solved = solved.where(~number.isin(wrong)).unionByName(again)
+    return solved.withColumns(_absolute_counts(number, endings, recurrences))
+
+
+class _LatestPerKey(AccumulatorParam):
+    """Gathers dictionaries, so that a repeated task changes nothing."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, value1: dict, value2: dict) -> dict:
+        value1.update(value2)
+        return value1
+
+
+def _solve_from(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slice_column: str,
+    recurrences: Sequence[Recurrence],
+    seeds: BySlice,
+) -> tuple[DataFrame, BySlice]:
+    """Solve and store each slice from its seed. Also gives what each remembers at its end."""
+    context = rows.sparkSession.sparkContext
+    shared_seeds, endings = context.broadcast(seeds), context.accumulator({}, _LatestPerKey())
 
-    def solve(batches: Batches) -> Batches:
-        memories = None
+    def solve(batches: Batches) -> Iterator[pa.Table]:
+        number = memories = None
         for batch in batches:
-            memories = memories or shared_seeds.value[batch[slice_column][0].as_py()]
+            number = batch[slice_column][0].as_py()
+            memories = memories or shared_seeds.value[number]
             solved, memories = solve_batch(batch, keys, recurrences, memories)
-            yield from solved.to_batches()
+            yield solved
+        if memories:
+            endings.add({number: list(map(_pack, memories))})
+
+    solved = materialize(_map_batches(rows, solve, _outputs(recurrences)))
+    return solved, {number: list(map(_unpack, packed)) for number, packed in endings.value.items()}
+
+
+def _absolute_counts(
+    number: Column, endings: BySlice, recurrences: Sequence[Recurrence]
+) -> dict[str, Column]:
+    """Each counter, plus the count that its slice inherits wherever it is relative."""
+    columns = {}
+    for place, recurrence in enumerate(recurrences):
+        for name in recurrence.counters:
+            inherited = [0]
+            for earlier in range(max(endings, default=0)):
+                memory = endings[earlier][place] if earlier in endings else None
+                count = INHERITED if memory is None else memory[name][-1].as_py()
+                inherited.append(count if count >= 0 else count - INHERITED + inherited[-1])
+            start = F.split(F.lit(",".join(map(str, inherited))), ",").cast("array<bigint>")[number]
+            count = F.col(name)
+            columns[name] = F.when(count < 0, count - INHERITED + start).otherwise(count)
+    return columns
+
 
-    return materialize(_map_batches(rows, solve, recurrences))
+def _outputs(recurrences: Sequence[Recurrence]) -> dict[str, pa.DataType]:
+    return {name: kind for recurrence in recurrences for name, kind in recurrence.outputs.items()}
 
 
 def _map_batches(
-    rows: DataFrame, solve: Callable[[Batches], Batches], recurrences: Sequence[Recurrence]
+    rows: DataFrame, solve: Callable[[Batches], Iterator[pa.Table]], made: dict[str, pa.DataType]
 ) -> DataFrame:
-    made = {name: kind for recurrence in recurrences for name, kind in recurrence.outputs.items()}
     fields = [field for field in rows.schema if field.name not in made]
     fields += [StructField(name, from_arrow_type(kind)) for name, kind in made.items()]
     # mapInArrow cannot take columns whose names contain dots, so they go in under numbers.
     names = rows.columns
     numbered = rows.toDF(*(f"c{place}" for place in range(len(names))))
-    return numbered.mapInArrow(
-        lambda batches: solve(batch.rename_columns(names) for batch in batches), StructType(fields)
-    )
+
+    def run(batches: Batches) -> Batches:
+        for table in solve(batch.rename_columns(names) for batch in batches):
+            yield from filter(len, table.combine_chunks().to_batches())
+
+    return numbered.mapInArrow(run, StructType(fields))
 
 
 def _arrays(table: pa.Table, recurrence: Recurrence) -> Arrays:
@@ -191,14 +293,15 @@ def _final_memories(
     keys: Sequence[str],
     slice_column: str,
     recurrences: Sequence[Recurrence],
-    seeds: dict[int, list[Memory]],
-) -> dict[int, list[Memory]]:
-    """Run each slice from its seed and fetch what it remembers at its end: one row per slice."""
+    seeds: BySlice,
+    last_batches: int | None = None,
+) -> BySlice:
+    """Run each slice, or its ``last_batches``, and fetch what it remembers at its end."""
     shared_seeds = rows.sparkSession.sparkContext.broadcast(seeds)
 
     def run(batches: Batches) -> Batches:
         number = memories = None
-        for batch in batches:
+        for batch in deque(batches, last_batches) if last_batches else batches:
             number = batch[slice_column][0].as_py()
             memories = memories or shared_seeds.value.get(number, [None] * len(recurrences))
             _, memories = solve_batch(batch, keys, recurrences, memories)
@@ -223,23 +326,29 @@ def _unpack(packed: bytes | None) -> Memory:
     return None if packed is None else pa.ipc.open_stream(packed).read_all()
 
 
+def _handed_on(recurrence: Recurrence, ending: Memory) -> Memory:
+    """A slice's ending as the next slice takes it over: with counters that are relative."""
+    for name in () if ending is None else recurrence.counters:
+        relative = pa.array([INHERITED] * len(ending))
+        ending = ending.set_column(ending.column_names.index(name), name, relative)
+    return ending
+
+
 def _correct_seeds(
-    seeds: dict[int, list[Memory]],
-    endings: dict[int, list[Memory]],
-    keys: Sequence[str],
-    recurrences: Sequence[Recurrence],
-) -> dict[int, list[Memory]]:
+    seeds: BySlice, endings: BySlice, keys: Sequence[str], recurrences: Sequence[Recurrence]
+) -> BySlice:
     """Better seeds for the slices that did not start from what their predecessor hands over."""
     corrections = {}
     handed = [None] * len(recurrences)
     for number in sorted(seeds):
+        ending = list(map(_handed_on, recurrences, endings[number]))
         if all(map(_same_memory, seeds[number], handed)):
-            handed = endings[number]
+            handed = ending
             continue
         corrections[number] = handed
         handed = [
             _revised(recurrence, keys, *memories)
-            for recurrence, *memories in zip(recurrences, endings[number], seeds[number], handed)
+            for recurrence, *memories in zip(recurrences, ending, seeds[number], handed)
         ]
     return corrections
 

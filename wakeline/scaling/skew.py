@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from wakeline.scaling.workspace import materialize
+from wakeline.scaling.workspace import materialize, materialize_counting
 
 MAX_GROUP_ROWS = "spark.wakeline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -39,6 +39,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
 
 
+def slices_for(spark: SparkSession, n_rows: int) -> int:
+    """How many slices the rows of heavy keys should be cut into."""
+    wanted = max(math.ceil(n_rows / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
+    return min(wanted, MAX_SLICES)
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys of a table that have more than :func:`max_group_rows` rows.
@@ -73,17 +79,8 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
         return None
     complete = len(largest) < MAX_LISTED_KEYS or largest[-1].n <= EVEN_LOAD_ALLOWANCE * limit
     n_rows = sum(key.n for key in largest) if complete else rows.count()
-    n_slices = max(math.ceil(n_rows / limit), spark.sparkContext.defaultParallelism)
     listed = key_hash.isin([key.key_hash for key in largest])
-    return HeavyKeys(listed, complete, min(n_slices, MAX_SLICES))
-
-
-def _measure(table: DataFrame) -> tuple[int, bool]:
-    """The rows of a table, and whether they are few and narrow enough to broadcast."""
-    numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
-    width = sum(_width(F.col(field.name), field.dataType) for field in numbered.schema)
-    n_rows, n_bytes = numbered.agg(F.count("*"), F.sum(width)).first()
-    return n_rows, n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    return HeavyKeys(listed, complete, slices_for(spark, n_rows))
 
 
 def _width(value: Column, kind: DataType) -> Column:
@@ -113,8 +110,10 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str]) -> Lookup:
         """Materialize ``table`` and measure it, in rows and in bytes."""
-        table = materialize(table)
-        return cls(table, list(on), *_measure(table))
+        width = sum(_width(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
+        table, (n_rows, n_bytes) = materialize_counting(table, F.count("*"), F.sum(width))
+        is_small = n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+        return cls(table, list(on), n_rows, is_small)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``rows`` are on the left."""
@@ -123,10 +122,10 @@ class Lookup:
         heavy = None if rows.isStreaming else find_heavy_keys(rows, self.on)
         if heavy is None:
             return rows.join(self.table, self.on, how)
-        listed = self.table.where(heavy.listed)
-        if not (heavy.complete and _measure(listed)[1]):
+        listed = Lookup.of(self.table.where(heavy.listed), self.on)
+        if not (heavy.complete and listed.is_small):
             return self._salted_join(rows, how)
-        in_place = rows.where(heavy.listed).join(F.broadcast(listed), self.on, how)
+        in_place = listed.join(rows.where(heavy.listed), how)
         return rows.where(~heavy.listed).join(self.table, self.on, how).unionByName(in_place)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -13,7 +15,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting, and then gets a temporary folder.
+    Only a local session may go without the setting, and then gets a temporary folder that lasts as
+    long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -21,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="wakeline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -36,3 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def materialize_counting(rows: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
+    """:func:`materialize`, and in the same pass some whole-number aggregates. Null gives 0.
+
+    They are taken by the tasks that write, whose results Spark counts once even if it retries them.
+    """
+    name = f"counts-{uuid.uuid4().hex}"
+    observed = rows.observe(name, *counts)
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, and a busy session may drop those.
+    found = observed._jdf.queryExecution().observedMetrics().get(name)
+    if found.isDefined():
+        return stored, [found.get().get(place) or 0 for place in range(len(counts))]
+    return stored, [count or 0 for count in stored.agg(*counts).first()]
