@@ -27,6 +27,7 @@ from wakeline.llm.batches import Ragged
 from wakeline.llm.segments import SegmentEncoder, is_space, is_stop
 
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+STEM_LETTERS = 5
 # Words are 31-bit hashes. These two are reserved: the edge of a text, and "any word".
 BOUNDARY, ANY_WORD = 0, 1
 WORD_BITS = 31
@@ -35,13 +36,20 @@ SHARED_SLOTS = 1 << 21
 
 
 class WordPairs(SegmentEncoder):
-    """Reads texts as case-folded words, without punctuation."""
+    """Reads texts as case-folded words, without punctuation.
+
+    A long word counts as two, its stem and its ending, so that its forms learn from each other.
+    """
 
     def cuts(self, texts: Ragged) -> np.ndarray:
         return is_space(texts.values) | is_stop(texts.values)
 
     def encode_segment(self, segment: str) -> list[int]:
-        hashes = map(xxhash.xxh32_intdigest, map(str.encode, WORD.findall(segment.casefold())))
+        parts = []
+        for word in WORD.findall(segment.casefold()):
+            stem, ending = word[:STEM_LETTERS], word[STEM_LETTERS:]
+            parts += (f"{stem}-", f"-{ending}") if ending else (stem,)
+        hashes = (xxhash.xxh32_intdigest(part.encode()) for part in parts)
         return [max(value & WORD_MASK, ANY_WORD + 1) for value in hashes]
 
     def pairs(self, texts: pa.StringArray) -> Ragged:

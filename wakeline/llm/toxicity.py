@@ -6,8 +6,9 @@ Spark counts the words and word pairs of all labelled documents. The models of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ from wakeline.llm.training import Calibration, labelled_texts
 from wakeline.scaling.workspace import materialize
 
 THRESHOLD = 0.7
+# In nats per word: about one strongly toxic word in five hundred.
+GAP_SCALE = 0.02
+# An odd number with well-mixed bits, for multiplicative hashing.
+MULTIPLIER = 0x2545F4914F6CDD1D
 # Per word or pair: its occurrences and its documents, in the ordinary class 0 and the toxic 1.
 COUNTS = "gram bigint, n0 bigint, n1 bigint, docs0 bigint, docs1 bigint"
 SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double, predicted int"
@@ -36,10 +41,35 @@ SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score dou
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models, and the map from the gap between their likelihoods to a probability."""
+    """Both language models, and the map from the gap between their likelihoods to a score."""
 
     classes: ClassModels
-    calibration: Calibration
+    usual_gap: float = 0.0
+    calibration: Calibration = Calibration()
+
+    def margins(self, gaps: np.ndarray) -> np.ndarray:
+        """Gaps on a scale that keeps the huge ones of very short texts from ruling the fit."""
+        return np.arcsinh((gaps - self.usual_gap) / GAP_SCALE)
+
+
+def _one_of_each_family(examples: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the first of all examples that share a label and a MinHash.
+
+    A thousand copies of one text are no more evidence about its words than the text itself.
+    """
+    reader = PerWorker(WordPairs)
+
+    def smallest_shingles(texts: pa.StringArray) -> list[np.ndarray]:
+        pairs = reader.get().pairs(texts)
+        owners, hashes = pairs.row_numbers(), np.zeros(len(pairs.values), dtype=np.int64)
+        for back in (0, 2, 3):
+            same_text = owners[back:] == owners[: -back or None]
+            hashes[back:] += np.where(same_text, pairs.values[: -back or None], 0)
+            hashes = (hashes ^ (hashes >> 29)) * MULTIPLIER
+        return [np.minimum.reduceat(hashes, pairs.bounds[:-1])]
+
+    marked = examples.withColumn("family", map_texts("text", "hash bigint", smallest_shingles))
+    return materialize(marked.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")))
 
 
 def _count_chunk(pairs: Ragged, is_toxic: np.ndarray) -> pa.RecordBatch:
@@ -82,7 +112,7 @@ def _evidence(n_ordinary: int, n_toxic: int) -> Column:
 
     ordinary, toxic = F.col("docs0"), F.col("docs1")
     apart = log_likelihood(ordinary, n_ordinary) + log_likelihood(toxic, n_toxic)
-    return 2 * (apart - log_likelihood(ordinary + toxic, n_ordinary + n_toxic))
+    return 2 * F.abs(apart - log_likelihood(ordinary + toxic, n_ordinary + n_toxic))
 
 
 def _by_class(table: pa.Table, stem: str) -> np.ndarray:
@@ -90,9 +120,10 @@ def _by_class(table: pa.Table, stem: str) -> np.ndarray:
 
 
 def _estimate(
-    examples: DataFrame, discount: float, min_evidence: float, max_expressions: int
+    examples: DataFrame, discount: float, strictness: float, max_expressions: int
 ) -> ClassModels:
     sizes = dict(examples.groupBy("label").count().collect())
+    min_evidence = strictness * math.log1p(sum(sizes.values()))
     counts = count_expressions(examples).select(
         F.shiftright("gram", WORD_BITS).alias("context"),
         F.col("gram").bitwiseAND(WORD_MASK).alias("word"),
@@ -140,33 +171,42 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     discount: float = 0.75,
-    min_evidence: float = 15.0,
+    strictness: float = 1.5,
     max_expressions: int = 500_000,
     max_calibration_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of all documents whose ``doc_id`` has a label: 1 for toxic, else 0.
 
-    Null labels are ignored. Without labels every text scores one half.
+    Copies and near copies count once, and null labels are ignored. Scores are probabilities as if
+    both classes were equally common. Without labels every text scores one half.
 
     Args:
         discount: What each count gives up to the level below.
-        min_evidence: The G statistic from which a word or pair is distinctive. Chance reaches 15
-            about once in ten thousand tries.
+        strictness: A word or pair is distinctive if its G statistic reaches this many times the
+            logarithm of the number of examples. 1 is the Bayesian information criterion, and 0
+            gives each class all its own counts.
         max_expressions: How many words, and how many pairs, may have counts of their own in a
             class. Those with less evidence are smoothed through the shared level like rare ones.
         max_calibration_rows: The sample of labelled documents that turns margins into scores.
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
-    examples = labelled_texts(docs, labels, label)
-    classes = _estimate(examples, discount, min_evidence, max_expressions)
-    sample = labelled_texts(docs, labels, label, max_calibration_rows)
-    margin = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
-    scored = with_toxicity(sample, ToxicityModel(classes, Calibration()))
-    margins = scored.groupBy("doc_id", "label").agg(F.max(margin).alias("margin")).toArrow()
-    margins = margins.sort_by("doc_id")
-    calibration = Calibration.fit(margins["margin"].to_numpy(), margins["label"].to_numpy())
-    return ToxicityModel(classes, calibration)
+    labels = _one_of_each_family(labelled_texts(docs, labels, label))
+    examples = labelled_texts(docs, labels, "label")
+    model = ToxicityModel(_estimate(examples, discount, strictness, max_expressions))
+    return _calibrated(model, labelled_texts(docs, labels, "label", max_calibration_rows))
+
+
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    gap = F.max(F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")).alias("gap")
+    scored = with_toxicity(sample, model).groupBy("doc_id", "label").agg(gap).toArrow()
+    if not len(scored):
+        return model
+    gaps, is_toxic = (scored.sort_by("doc_id")[name].to_numpy() for name in ("gap", "label"))
+    model = replace(model, usual_gap=float(np.median(gaps)))
+    fitted = Calibration.fit(model.margins(gaps), is_toxic)
+    prior = math.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 1))
+    return replace(model, calibration=replace(fitted, intercept=fitted.intercept - prior))
 
 
 def _scores(model: ToxicityModel, threshold: float, text: str) -> Column:
@@ -174,7 +214,7 @@ def _scores(model: ToxicityModel, threshold: float, text: str) -> Column:
 
     def score(texts: pa.StringArray) -> list[np.ndarray]:
         ordinary, toxic = model.classes.mean_log_likelihoods(reader.get().pairs(texts)).T
-        scores = model.calibration.probabilities(toxic - ordinary)
+        scores = model.calibration.probabilities(model.margins(toxic - ordinary))
         return [ordinary, toxic, scores, (scores >= threshold).astype(np.int32)]
 
     return map_texts(text, SCORES, score)
