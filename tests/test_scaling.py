@@ -161,3 +161,13 @@ def test_scratch_folders_lie_in_the_configured_folder():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
         new_folder(cluster_session({}), "trial")
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_heavy_keys_too_many_to_list_are_salted_in_a_lookup(spark, skewed, monkeypatch, how):
+    for name in ("MAX_BROADCAST_ROWS", "MAX_LISTED_KEYS", "EVEN_LOAD_ALLOWANCE"):
+        monkeypatch.setattr(skew, name, 1)
+    table = frame(spark, [("warm", 1), ("b", 2), ("unused", 3), (None, 4)], "key string, w int")
+    joined = skew.join_lookup(skewed, table, ["key"], how)
+    assert "_salt" in joined._jdf.queryExecution().toString()
+    assert_same_table(joined.toArrow(), skewed.join(table, "key", how).toArrow())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -22,6 +24,27 @@ _DATE = rf"{_YEAR}-\d\d-\d\d"
 _ISO = rf"\A{_DATE}[T ]{_SECOND}(?:\.\d{{1,6}})?"
 _SLASHED = rf"\A(\d\d)/(\d\d)/({_YEAR}) ({_MINUTE}(?::[0-5]\d)?)\z"
 _NAMED_MONTH = rf"(?i)\A\d\d (?:{'|'.join(MONTHS)}) {_YEAR} {_SECOND}\z"
+_EXACT_SECONDS = "decimal(18, 6)"
+_QUOTED_LITERAL = re.compile("'[^']*'")
+_ZONE_LETTER = re.compile("[VzOXxZ]")
+
+
+@dataclass(frozen=True)
+class TimeReading:
+    """How a provider's times are to be read. Each value is judged alone.
+
+    Attributes:
+        pattern: A Spark datetime pattern, such as ``d/M/yyyy H:mm``, in place of the usual forms.
+        absolute: Mirror dates before 1970 to after it. Epoch numbers keep their sign.
+        numbers_in_text: Text that is only a number means epoch seconds, as in a CSV file.
+    """
+
+    pattern: str | None = None
+    absolute: bool = False
+    numbers_in_text: bool = False
+
+
+USUAL_TIMES = TimeReading()
 
 
 def _in_utc(iso_text: Column) -> Column:
@@ -55,13 +78,25 @@ def parse_instant(text: ColumnLike) -> Column:
     )
 
 
-def parse_feed_time(text: Column) -> Column:
-    """Epoch seconds from a whole number or a UTC ``yyyy-MM-dd HH:mm:ss``; otherwise null."""
-    of_clock = F.when(text.rlike(rf"\A{_DATE} {_SECOND}\z"), F.unix_seconds(_in_utc(text)))
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint")).otherwise(of_clock)
+def parse_with_pattern(text: Column, pattern: str) -> Column:
+    """Read a time by a Spark datetime pattern, as UTC unless it has a zone; otherwise null."""
+    text = F.trim(text)
+    if not _ZONE_LETTER.search(_QUOTED_LITERAL.sub("", pattern)):
+        text, pattern = F.concat(text, F.lit("|Z")), f"{pattern}|X"
+    return F.try_to_timestamp(text, F.lit(pattern))
+
+
+def parse_feed_time(text: Column, reading: TimeReading = USUAL_TIMES) -> Column:
+    """Whole epoch seconds from a number, or by default a UTC ``yyyy-MM-dd HH:mm:ss``; else null."""
+    if reading.pattern is None:
+        seconds = F.unix_seconds(F.when(text.rlike(rf"\A{_DATE} {_SECOND}\z"), _in_utc(text)))
+    else:
+        seconds = F.unix_seconds(parse_with_pattern(text, reading.pattern))
+    number = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint"))
+    return F.coalesce(F.abs(seconds) if reading.absolute else seconds, number)
 
 
-def epoch_seconds(time: Column, kind: T.DataType) -> Column:
+def epoch_seconds(time: Column, kind: T.DataType, reading: TimeReading = USUAL_TIMES) -> Column:
     """Seconds since 1970 from a column of numbers, timestamps, dates or text.
 
     Numbers pass unchanged. Everything else becomes a decimal, because a double of this size
@@ -71,11 +106,47 @@ def epoch_seconds(time: Column, kind: T.DataType) -> Column:
         return F.when(is_finite(time), time)
     if isinstance(kind, T.NumericType):
         return time
-    if isinstance(kind, (T.StringType, T.TimestampNTZType, T.DateType)):
-        time = parse_instant(time.cast("string"))
-    elif not isinstance(kind, T.TimestampType):
+    is_text = isinstance(kind, T.StringType)
+    if is_text and reading.pattern is not None:
+        instant = parse_with_pattern(time, reading.pattern)
+    elif isinstance(kind, (T.StringType, T.TimestampNTZType, T.DateType)):
+        instant = parse_instant(time.cast("string"))
+    elif isinstance(kind, T.TimestampType):
+        instant = time
+    else:
         raise TypeError(f"cannot read times from a column of type {kind.simpleString()}")
-    return (F.unix_micros(time) * F.lit(Decimal(1) / MICROS)).cast("decimal(18, 6)")
+    micros = F.abs(F.unix_micros(instant)) if reading.absolute else F.unix_micros(instant)
+    seconds = (micros * F.lit(Decimal(1) / MICROS)).try_cast(_EXACT_SECONDS)
+    if is_text and reading.numbers_in_text:
+        return F.coalesce(seconds, F.trim(time).try_cast(_EXACT_SECONDS))
+    return seconds
+
+
+@dataclass(frozen=True)
+class Ticks:
+    """Epoch seconds of any numeric type as plain 64-bit numbers, and back without loss."""
+
+    kind: T.DataType
+
+    @property
+    def are_whole(self) -> bool:
+        """Whether the numbers are integers rather than doubles."""
+        is_short_decimal = isinstance(self.kind, T.DecimalType) and self.kind.precision <= 18
+        return is_short_decimal or isinstance(self.kind, T.IntegralType)
+
+    @property
+    def per_second(self) -> int:
+        """How many of them make a second."""
+        return 10 ** getattr(self.kind, "scale", 0) if self.are_whole else 1
+
+    def of(self, seconds: Column) -> Column:
+        """The ticks of a time."""
+        return (seconds * self.per_second).cast("bigint" if self.are_whole else "double")
+
+    def seconds(self, ticks: Column) -> Column:
+        """The inverse of :meth:`of`."""
+        tick = Decimal(1) / self.per_second
+        return (ticks if self.per_second == 1 else ticks * F.lit(tick)).cast(self.kind)
 
 
 def epoch_micros(seconds: Column, kind: T.DataType) -> Column:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.dedup import mark_repeats, usable_points
-from wakeline.operators.legs import divide_into_legs, is_long_enough
-from wakeline.operators.normalize import as_tracks, has_id_and_time, position_columns
-from wakeline.operators.speed_filter import drop_speed_outliers, judge_speeds, speed_rules
-from wakeline.operators.steps import add_steps, confine_steps_to_legs
+from wakeline.operators.legs import is_long_enough
+from wakeline.operators.normalize import as_tracks, has_id_and_time
+from wakeline.operators.steps import confine_steps_to_legs, measure_steps
+from wakeline.operators.track_pass import IS_POINT, TrackPass
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 
@@ -23,8 +20,9 @@ def surviving_legs(
     tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS
 ) -> OrderedGroups:
     """All of :func:`clean` but its last step: short tracks remain, with ``long_enough`` false."""
-    points = drop_speed_outliers(usable_points(tracks, settings.project), speed_rules(settings))
-    legs = divide_into_legs(points, settings, partial(add_steps, metric=settings.metric))
+    tests = TrackPass(tracks, settings)
+    survivors = tests.legs_of_survivors().drop("duplicate_of", *tests.verdicts)
+    legs = measure_steps(survivors, settings.metric)
     # If single legs can be dropped, a step across a silence may start from a row that is gone.
     return confine_steps_to_legs(legs) if settings.min_rows_scope == "leg" else legs
 
@@ -40,11 +38,14 @@ def audit(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS)
     Also adds ``x``, ``y`` and ``duplicate_of``. Repair and the quality reports build
     on this, which spares them a join of the cleaned rows back to the raw ones.
     """
-    rules = speed_rules(settings, among="_is_point")
-    is_repeat, survives = F.col("duplicate_of").isNotNull(), F.col(rules[-1].name)
-    marked = mark_repeats(tracks).with_columns(**position_columns(settings.project))
-    judged = judge_speeds(marked.with_columns(_is_point=~is_repeat & F.col("x").isNotNull()), rules)
+    tests = TrackPass(tracks, settings)
+    return add_reasons(tests.judged(), tests)
 
+
+def add_reasons(judged: OrderedGroups, tests: TrackPass) -> OrderedGroups:
+    """Turn the verdicts that ``tests`` have given all rows into the ``reason`` of :func:`audit`."""
+    settings, rules = tests.settings, tests.rules
+    is_repeat, survives = F.col("duplicate_of").isNotNull(), F.col(rules[-1].name)
     within = []
     if settings.min_rows_scope == "leg":
         judged = judged.with_last_known(_last_t=F.when(survives, F.col("t")))
@@ -52,14 +53,13 @@ def audit(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS)
         within = ["_leg"]
     reason = (
         F.when(is_repeat, "duplicate")
-        .when(~F.col("_is_point"), "no_position")
+        .when(~F.col(IS_POINT), "no_position")
         .when(~F.col(rules[0].name), "too_fast")
         .when(~survives, "too_slow")
         .when(~is_long_enough("_size", settings.min_rows, settings.min_rows_scope), "short_track")
     )
-    verdicts = [name for rule in rules for name in rule.outputs]
     audited = judged.with_totals(within, _size=F.count_if(survives)).with_columns(reason=reason)
-    return audited.drop("_is_point", "_last_t", "_leg", "_size", *verdicts)
+    return audited.drop("_last_t", "_leg", "_size", *tests.verdicts)
 
 
 def opens_leg(survives: Column, last_t: str, settings: CleaningSettings) -> Column:

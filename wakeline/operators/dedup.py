@@ -32,23 +32,6 @@ def usable_points(tracks: OrderedGroups, project: bool = True) -> OrderedGroups:
     return points.with_columns(**position_columns(project))
 
 
-def mark_repeats(tracks: OrderedGroups) -> OrderedGroups:
-    """Add ``duplicate_of``: the first copy's ``row_id`` on later copies, and otherwise null."""
-    copies, first = [*tracks.keys, "t"], F.min("row_id")
-
-    def by_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(
-            "duplicate_of", first.over(Window.partitionBy(*copies).orderBy("row_id"))
-        )
-
-    def by_lookup(rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy(*copies).agg(first.alias("duplicate_of"), F.count("*").alias("n"))
-        return join_lookup(rows, counted.where(F.col("n") > 1).drop("n"), copies)
-
-    marked = tracks.map(by_window, on_heavy=by_lookup)
-    return marked.with_columns(duplicate_of=F.nullif("duplicate_of", "row_id"))
-
-
 def count_copies(reports: DataFrame, keys: Sequence[str] = ("id", "t")) -> DataFrame:
     """The first copy of each vessel and time, with the number of copies as ``n_copies``."""
     firsts = (F.min_by(name, "row_id").alias(name) for name in reports.columns if name not in keys)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from wakeline.functions.geo import great_circle_m
 from wakeline.functions.text import wkt_line
 from wakeline.operators.steps import true_step_m
 from wakeline.scaling.ordered import OrderedGroups, with_offsets
-from wakeline.scaling.skew import join_lookup
+from wakeline.scaling.skew import Lookup
 from wakeline.scaling.workspace import materialize
 from wakeline.settings import LEG_GAP, CleaningSettings, Scope
 
@@ -27,12 +25,17 @@ def add_legs(tracks: OrderedGroups, leg_gap: float = LEG_GAP) -> OrderedGroups:
     return starts.with_running_sums(leg_seq=after_silence.cast("int"))
 
 
-def number_legs(legs: DataFrame) -> DataFrame:
-    """Add ``leg_num``, which numbers the legs of all vessels from 0 in order of their start."""
-    legs = materialize(legs)
+def leg_numbers(legs: DataFrame) -> Lookup:
+    """The ``leg_num`` of each leg: from 0 across all vessels, in the order of their starts."""
     starts = legs.where("is_start").select("id", "leg_seq", "t", "row_id")
     numbers = with_offsets(starts, ["t", "row_id"], leg_num=F.lit(1)).drop("t", "row_id")
-    return join_lookup(legs, numbers, ["id", "leg_seq"])
+    return Lookup.of(numbers, ["id", "leg_seq"])
+
+
+def number_legs(legs: DataFrame) -> DataFrame:
+    """Add the :func:`leg_numbers`."""
+    legs = materialize(legs)
+    return leg_numbers(legs).join(legs)
 
 
 def mark_long_enough(legs: OrderedGroups, min_rows: int, scope: Scope = "track") -> OrderedGroups:
@@ -57,24 +60,8 @@ def split_legs(legs: OrderedGroups, max_rows: int) -> OrderedGroups:
     return numbered.with_columns(leg_part=F.floor((F.col("leg_part") - 1) / max_rows))
 
 
-def divide_into_legs(
-    tracks: OrderedGroups, settings: CleaningSettings, measure: Callable[
-        [OrderedGroups], OrderedGroups
-    ]
-) -> OrderedGroups:
-    """Add legs, ``long_enough`` and any ``leg_part``. The step ``measure`` must add ``dt``."""
-    if settings.min_rows_scope == "track":
-        # Counting first spares the count of heavy tracks all the windows that follow.
-        legs = add_legs(measure(mark_long_enough(tracks, settings.min_rows)), settings.leg_gap)
-    else:
-        legs = mark_long_enough(
-            add_legs(measure(tracks), settings.leg_gap), settings.min_rows, "leg"
-        )
-    return legs if settings.max_rows is None else split_legs(legs, settings.max_rows)
-
-
 def leg_columns(settings: CleaningSettings) -> list[str]:
-    """The columns in which :func:`divide_into_legs` numbers the parts of a track."""
+    """The columns in which cleaning numbers the parts of a track."""
     return ["leg_seq"] if settings.max_rows is None else ["leg_seq", "leg_part"]
 
 
@@ -133,11 +120,8 @@ def project_legs_to_utm(legs: OrderedGroups) -> DataFrame:
 
     A leg stays on the grid of its first point, so that no step mixes two zones.
     """
-    own_grid = F.when(
-        F.col("is_start"), F.struct(
-            utm.utm_zone("lon").alias("zone"), (F.col("lat") < 0).alias("south")
-        )
-    )
+    here = F.struct(utm.utm_zone("lon").alias("zone"), (F.col("lat") < 0).alias("south"))
+    own_grid = F.when(F.col("is_start"), here)
     grid = F.coalesce(own_grid, F.col("_grid"))
     offset = F.col("_offset")
     xi, eta = utm.conformal_angles(F.when(F.abs(offset) <= MAX_MERIDIAN_OFFSET, offset), "lat")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import AXES, mercator_lat, mercator_lon, planar_length
 from wakeline.functions.numbers import interpolate
-from wakeline.operators.cleaning import audit
-from wakeline.operators.legs import divide_into_legs
-from wakeline.operators.steps import add_intervals
+from wakeline.operators.cleaning import add_reasons, audit
+from wakeline.operators.steps import elapsed
+from wakeline.operators.track_pass import TrackPass
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 
@@ -27,8 +27,10 @@ def mask_rejected(
     """
     kept = F.col("reason").isNull()
     blanked = {name: F.when(kept, F.col(name)) for name in ("lon", "lat", *AXES)}
-    masked = audit(tracks, settings).with_columns(**blanked, rejected=~kept)
-    return divide_into_legs(masked.drop("reason", "duplicate_of"), settings, add_intervals)
+    tests = TrackPass(tracks, settings)
+    audited = add_reasons(tests.legs_of_all_rows(), tests)
+    masked = audited.with_columns(**blanked, rejected=~kept, dt=elapsed())
+    return masked.drop("reason", "duplicate_of")
 
 
 def add_rolling_means(legs: OrderedGroups) -> OrderedGroups:

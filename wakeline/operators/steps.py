@@ -39,12 +39,15 @@ def add_steps(tracks: OrderedGroups, metric: Metric = "planar") -> OrderedGroups
 
     All are null on a track's first row, and ``speed`` also where no time has passed.
     """
+    return measure_steps(tracks.with_previous("t", "x", "y", "lon", "lat"), metric)
+
+
+def measure_steps(tracks: OrderedGroups, metric: Metric = "planar") -> OrderedGroups:
+    """:func:`add_steps` for rows that already have the previous row as ``prev_*``."""
+    dx, dy = F.col("x") - F.col("prev_x"), F.col("y") - F.col("prev_y")
     dist_m = planar_length("dx", "dy") if metric == "planar" else true_step_m()
     return (
-        tracks.with_previous("t", "x", "y", "lon", "lat")
-        .with_columns(
-            dt=elapsed(), dx=F.col("x") - F.col("prev_x"), dy=F.col("y") - F.col("prev_y")
-        )
+        tracks.with_columns(dt=elapsed(), dx=dx, dy=dy)
         .with_columns(dist_m=dist_m)
         .with_columns(speed=F.try_divide("dist_m", "dt"))
     )
