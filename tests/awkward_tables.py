@@ -112,6 +112,11 @@ def awkward_rows(seed=0):
             (chance.choice("aaaBBBcd"), 2 * n + 1, line)
             for n, line in enumerate([*lines, "", " ", "1,2"])
         ],
+        "archive_records": [
+            (5 * n, f"{n % 9},{line}" + chance.choice(["", ",1e1,0,NA", ',,5," a,""\n\n1,2,3"']))
+            for n, line in enumerate([*lines, "07,31/12/1969 23:59:00,0,0", "7,soon,0,0"])
+        ]
+        + [(1, "")],
         "report_updates": [(*row, instant(86400 * (row[0] % 3))) for row in updates + updates[:5]],
         "vessel_details": details + details[:5],
         "ports": [

@@ -1,6 +1,8 @@
 """CSV drops in and CSV exports out. All lines and texts here are made up, faults included."""
 
+import csv
 import datetime
+import random
 
 import pytest
 
@@ -148,5 +150,75 @@ def test_a_csv_table_is_typed_and_numbered_across_files_and_splits(spark, tmp_pa
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
         table = read_reports_csv(spark, str(tmp_path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "bigint", "double", "string"]
-    expected = [(0, None, 7, 'a, "b"'), *((t + 1, t, 10, "NA") for t in range(30))]
+    expected = [(0, None, 7, 'a, "b"'), *((t + 1, t, 10, None) for t in range(30))]
     assert values(table, "row_id", "t", "lon", "note") == expected
+
+
+@pytest.mark.parametrize(("split_bytes", "line_end"), [("100000", "\n"), ("61", "\r\n")])
+def test_quoted_values_span_lines_batches_and_splits(spark, tmp_path, split_bytes, line_end):
+    chance = random.Random(3)
+    parts = ["\n", "\n", "\r\n", '"', '",', ',"', "7,looks like a record", " ", "\\", "港", "#"]
+    rows = [
+        (n, *(f"{''.join(chance.choices(parts, k=chance.randrange(5)))}x" for _ in range(2)))
+        for n in range(40)
+    ]
+    rows.append((40, "many\n" * 60, 'ends in a break"\n'))
+    for name, some in (("a.csv", rows[:15]), ("b.csv", []), ("c.csv", rows[15:])):
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([["", "a\nb", "c"], [], *some])
+    tiny = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with session_settings(spark, tiny):
+        table = read_reports_csv(spark, str(tmp_path))
+    assert table.columns == ["row_id", "source_index", "a\nb", "c"]
+    assert values(table, *table.columns) == [(row[0], *row) for row in rows]
+
+
+def test_codes_and_long_numbers_keep_every_digit(spark, tmp_path):
+    big = 2**64
+    lines = ["id,serial,note", f'007,{big},5" nails', f" 7,{big + 1}", "NA,1,na"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    table = read_reports_csv(spark, f"{tmp_path}/in.csv", codes=["ID"])
+    assert values(table, "id", "serial", "note", by="row_id") == [
+        ("007", str(big), '5" nails'),
+        ("7", str(big + 1), None),
+        (None, "1", "na"),
+    ]
+
+
+def test_a_caller_can_give_the_dialect_and_types(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes("a;b\n'Ål;\\'x\n';1\n-;junk\n".encode("latin-1"))
+    options = {"sep": ";", "quote": "'", "escape": "\\", "encoding": "ISO-8859-1", "nullValue": "-"}
+    table = read_reports_csv(spark, f"{tmp_path}/in.csv", schema="b tinyint", options=options)
+    assert dict(table.dtypes)["b"] == "tinyint"
+    assert values(table, "a", "b", by="row_id") == [("Ål;'x\n", 1), (None, None)]
+
+
+@pytest.mark.parametrize(("second", "message"), [("b,a\n", "differs"), ('a,b\n1,"2\n', "inside")])
+def test_files_that_cannot_be_one_table_are_refused(spark, tmp_path, second, message):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text(second)
+    with pytest.raises(ValueError, match=message):
+        read_reports_csv(spark, str(tmp_path))
+
+
+def test_a_byte_order_mark_is_no_part_of_a_header(spark, tmp_path):
+    table = archive(spark, {"a.csv": ["\ufeffshipid,t,lon,lat", "7,1,0,0"]})
+    drops.restore_drops(table, str(tmp_path))
+    for lines in (drops.read_drops(spark, str(tmp_path)), drops.lines_from_archive(table)):
+        assert values(feed.parse_lines(lines), "id", "reason") == [("7", None)]
+
+
+def test_other_columns_of_drops_are_matched_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('sog,shipid,t,lon,lat,note,sog\n 3 ,7,1,0,0," x, ""y""",9\n')
+    (tmp_path / "b.csv").write_text("VESSEL_HASH,t,note,TIMESTAMP,LON,LAT\nh,warm,NA,2,0,0\n")
+    (tmp_path / "c.csv").write_text("unusable,header\n1,2\n")
+    lines = feed.load_lines(drops.read_drops(spark, str(tmp_path)), other_columns=True)
+    loaded = feed.accepted(lines)
+    assert loaded.columns[7:] == ["note", "sog", "t_2"]
+    assert values(loaded, "t", "note", "sog", "t_2") == [
+        (1, 'x, "y"', "3", None),
+        (2, None, None, "warm"),
+    ]

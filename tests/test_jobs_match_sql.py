@@ -13,6 +13,8 @@ JOBS = jobs_with_sql()
 # Between them, these use every operation that treats heavy vessels differently.
 SLICED = (
     "clean_tracks",
+    "clean_hashed_tracks",
+    "clean_tracks_as_documented",
     "repair_tracks",
     "quality_report",
     "cumulative_travel",
@@ -27,6 +29,8 @@ SLICED = (
 AWKWARD = (
     "clean_tracks",
     "clean_csv_feed",
+    "clean_csv_file",
+    "merge_feed_layouts",
     "clean_hashed_tracks",
     "csv_scan",
     "zero_motion_share",

@@ -1,13 +1,16 @@
 """The shape of the physical plans that decide how cleaning scales."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 
 from wakeline.operators.dedup import drop_repeats
-from wakeline.plans import inputs, stages, traffic
+from wakeline.plans import cleaning, inputs, stages, traffic
+from wakeline.scaling import skew
 from wakeline.scaling.skew import MAX_GROUP_ROWS
 from wakeline.session import session_settings
+from wakeline.sources import drops, feed
 
 
 @pytest.fixture
@@ -34,9 +37,9 @@ def test_steps_and_legs_take_one_shuffle_and_no_python(spark, data_dir, plan_of)
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_cleaning_reads_five_columns_and_passes_python_once(spark, data_dir, plan_of):
+def test_cleaning_reads_five_columns_and_shuffles_and_passes_python_once(spark, data_dir, plan_of):
     plan = plan_of(inputs.cleaned(spark, data_dir).rows())
-    assert (shuffles(plan), plan.count("MapInArrow")) == (2, 1)
+    assert (shuffles(plan), plan.count("MapInArrow")) == (1, 1)
     assert "struct<report_id:bigint,shipid:bigint,t:bigint,lon:double,lat:double>" in plan
     assert "IsNotNull(shipid), IsNotNull(t)" in plan
 
@@ -52,3 +55,36 @@ def test_copies_in_heavy_tracks_are_thinned_before_the_shuffle(spark, data_dir,
     with session_settings(spark, {MAX_GROUP_ROWS: "100"}):
         plan = plan_of(drop_repeats(inputs.tracks(spark, data_dir)).heavy)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that afterwards holds the final plan of each query that the block ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = latest()
+    with session_settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    for found in map(store.execution, range(before + 1, latest() + 1)):
+        plans.append(found.get().physicalPlanDescription().split("== Initial Plan ==")[0])
+
+
+def test_the_run_shuffles_by_vessel_once_and_joins_leg_numbers_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), executed_plans(spark) as plans:
+        cleaning.clean_tracks(spark, data_dir).collect()
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\w+, \d+\)", "".join(plans))) == 1
+    assert len(re.findall(r"Join \[id#", "".join(plans))) == 1
+
+
+def test_raw_lines_are_joined_once_and_never_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("shipid,t,lon,lat\n7,1,0,0\n")
+    with executed_plans(spark) as plans:
+        feed.load_lines(drops.read_drops(spark, str(tmp_path))).collect()
+    scan, *_, parse = plans
+    assert (shuffles(scan), shuffles(parse), parse.count("Join ")) == (0, 0, 1)

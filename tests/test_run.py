@@ -3,11 +3,12 @@
 import csv
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, reports, values
-from wakeline import CleaningRun, CleaningSettings, Roles, read_tracks, run_cleaning
+from wakeline import CleaningRun, CleaningSettings, DropFolder, Roles, read_tracks, run_cleaning
 from wakeline.__main__ import main
 from wakeline.operators.cleaning import verdicts
 from wakeline.sources.versions import VersionedFolder
@@ -163,3 +164,51 @@ def test_the_command_line_cleans_a_csv_file_with_all_its_columns(spark, tmp_path
     assert any("no_position" in line for line in counts)
     kept = [(row[""], row["dt"], row["input_speed"]) for row in written_rows(folder)]
     assert kept == [("1", "", "3"), ("0", "60.0", "")]
+
+
+def made_up_file(folder, times, sep=","):
+    lines = [("shipid", "t", "lon", "lat", "note"), *(("7", t, "0", "0", "ok") for t in times)]
+    folder.mkdir(exist_ok=True)
+    (folder / "in.csv").write_text("\n".join(map(sep.join, lines)))
+    return str(folder)
+
+
+def test_a_junk_time_costs_one_row_and_only_junk_commits_nothing(spark, tmp_path):
+    output = tmp_path / "out"
+    source = made_up_file(tmp_path / "a", ["1", "junk", "3.5", " 4", "NA"])
+    good = run_cleaning(source, output, settings=IN_METRES)
+    assert (values(good.tracks, "t"), good.unreadable_times) == ([1, 3.5, 4], 1)
+    hopeless = made_up_file(tmp_path / "b", ["junk", "NA"])
+    for source in (hopeless, DropFolder(hopeless)):
+        with pytest.raises(ValueError, match="none of the 2 rows has a readable time"):
+            run_cleaning(source, output)
+    assert VersionedFolder(spark, output).current().path == good.folder
+
+
+@pytest.mark.parametrize("kind", ["csv", "drops"])
+def test_a_callers_time_format_and_mirrored_epochs(spark, tmp_path, capsys, kind):
+    times = ["1/3/2024 0:00", "31/12/1969 23:59", "-5", "31/2/2024 0:00", "2024-03-01 00:00:01"]
+    source = made_up_file(tmp_path / "in", times, ";" if kind == "csv" else ",")
+    options = ["--format", kind, "--csv-option", "sep=;", "--min-rows", "0", "--abs-epoch"]
+    main([source, f"{tmp_path}/out", "--time-format", "d/M/yyyy H:mm", *options])
+    rows = written_rows(capsys.readouterr().out.strip())
+    assert [(float(row["t"]), row["note"]) for row in rows] == [
+        (-5, "ok"),
+        (60, "ok"),
+        (1_709_251_200, "ok"),
+    ]
+
+
+@pytest.mark.slow
+def test_a_table_saved_as_csv_cleans_alike_and_its_output_cleans_again(spark, data_root, tmp_path):
+    path, roles = data_root / "sf0.01" / "position_reports.parquet", Roles(row_id="report_id")
+    pd.read_parquet(path).to_csv(tmp_path / "in.csv", index=False)
+    expected = CleaningRun(spark.read.parquet(str(path)), roles).tracks
+    once = run_cleaning(tmp_path / "in.csv", tmp_path / "once", roles=roles)
+    twice = run_cleaning(f"{once.folder}/tracks", tmp_path / "twice", roles=STANDARD)
+
+    compared = ["x", "y", "speed", "leg_seq"]
+    wanted = expected.select("row_id", *compared).toArrow()
+    assert_same_table(once.tracks.select("row_id", *compared).toArrow(), wanted)
+    again = twice.tracks.select(F.col("source_index").alias("row_id"), *compared)
+    assert_same_table(again.toArrow(), wanted)

@@ -4,13 +4,14 @@ import sys
 
 from pyspark import cloudpickle
 
-from wakeline.plans.run import CleaningRun, DropFolder, read_tracks, run_cleaning
+from wakeline.plans.run import CleaningRun, CsvFile, DropFolder, read_tracks, run_cleaning
 from wakeline.session import build_session
 from wakeline.settings import CleaningSettings, Roles
 
 __all__ = [
     "CleaningRun",
     "CleaningSettings",
+    "CsvFile",
     "DropFolder",
     "Roles",
     "build_session",

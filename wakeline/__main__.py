@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 from typing import get_args
 
-from wakeline.plans.run import DropFolder, run_cleaning
+from wakeline.plans.run import CsvFile, DropFolder, run_cleaning
 from wakeline.session import build_session
 from wakeline.settings import (
     DEFAULT_ROLES,
@@ -47,6 +48,14 @@ def _parser() -> argparse.ArgumentParser:
             f"--{role.replace('_', '-')}", default=name, help=f"the column for {role}"
         )
 
+    reading = parser.add_argument_group("reading")
+    reading.add_argument("--time-format", help="a Spark datetime pattern, such as d/M/yyyy H:mm")
+    reading.add_argument("--abs-epoch", action="store_true", help="mirror dates before 1970")
+    reading.add_argument("--schema", help="types of CSV columns, such as 'sog float, cog int'")
+    reading.add_argument(
+        "--csv-option", action="append", default=[], metavar="NAME=VALUE", help="such as 'sep=;'"
+    )
+
     limits = parser.add_argument_group("settings")
     limits.add_argument("--min-rows", type=int, help="a vessel needs more rows than this")
     limits.add_argument(
@@ -67,7 +76,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command, and print the folder that holds the results."""
     args = _parser().parse_args(argv)
     spark = build_session()
-    readers = {"csv": str, "drops": DropFolder, "parquet": spark.read.parquet}
+    options = dict(option.partition("=")[::2] for option in args.csv_option)
+    csv_file = partial(CsvFile, options=options, schema=args.schema)
+    readers = {"csv": csv_file, "drops": DropFolder, "parquet": spark.read.parquet}
     run = run_cleaning(
         readers[args.format](args.input),
         args.output,
@@ -79,6 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         fill=not args.no_fill,
         counts=args.counts,
         statistics=args.statistics,
+        time_format=args.time_format,
+        abs_epoch=args.abs_epoch,
     )
     if args.counts:
         spark.read.parquet(f"{run.folder}/stage_counts").orderBy("stage_no").show()

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from wakeline.functions.geo import mercator_x, mercator_y, valid_position, wrap_lon
 from wakeline.functions.numbers import is_finite, nan_to_null
-from wakeline.functions.times import epoch_seconds, parse_instant
+from wakeline.functions.times import USUAL_TIMES, TimeReading, epoch_seconds
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.settings import DEFAULT_ROLES, Roles
 
@@ -45,31 +45,32 @@ def bind_roles(rows: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
 
     def renamed(name: str) -> str:
         taken = name.lower() in _DERIVED or name.lower().startswith(_DERIVED_PREFIXES)
-        return role_of.get(name.lower(), f"input_{name}" if taken else name)
+        if taken and name.lower() not in role_of:
+            while name.lower() in present:
+                name = f"input_{name}"
+        return role_of.get(name.lower(), name)
 
     return rows.toDF(*map(renamed, rows.columns))
 
 
-def standardize(rows: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Bind the roles and make ``t`` epoch seconds. Anything unreadable becomes null."""
-    rows = bind_roles(rows, roles)
+def standardize(
+    rows: DataFrame, roles: Roles = DEFAULT_ROLES, times: TimeReading = USUAL_TIMES
+) -> DataFrame:
+    """:func:`bind_roles` and :func:`convert_roles`."""
+    return convert_roles(bind_roles(rows, roles), times)
+
+
+def convert_roles(rows: DataFrame, times: TimeReading = USUAL_TIMES) -> DataFrame:
+    """Make ``t`` epoch seconds and the position numbers. Anything unreadable becomes null."""
     if not isinstance(rows.schema["row_id"].dataType, IntegralType):
-        raise ValueError(f"column {roles.row_id!r} must number the rows with whole numbers")
+        raise ValueError("the column for row_id must number the rows with whole numbers")
     columns = {name: nan_to_null(F.col(name).try_cast("double")) for name in ("lon", "lat")}
-    columns["t"] = epoch_seconds(F.col("t"), rows.schema["t"].dataType)
+    columns["t"] = epoch_seconds(F.col("t"), rows.schema["t"].dataType, times)
     if isinstance(rows.schema["id"].dataType, StringType):
         columns["id"] = F.nullif("id", F.lit(""))
     return rows.withColumns(columns)
 
 
-def count_unreadable_times(rows: DataFrame, roles: Roles = DEFAULT_ROLES) -> int:
-    """How many rows have text in the time column that is no time."""
-    times = bind_roles(rows, roles).select("t")
-    if not isinstance(times.schema["t"].dataType, StringType):
-        return 0
-    return times.where(F.col("t").isNotNull() & parse_instant("t").isNull()).count()
-
-
 def has_id_and_time() -> Column:
     """Whether a report can be placed on a track at all."""
     return F.col("id").isNotNull() & F.col("t").isNotNull()

@@ -14,6 +14,7 @@ from wakeline.plans.inputs import HASHED_ROLES, REPORT_ROLES, result
 from wakeline.plans.run import CleaningRun, DropFolder, read_tracks, run_cleaning
 from wakeline.scaling.workspace import new_folder
 from wakeline.settings import CleaningSettings
+from wakeline.sources.csv_table import restore_file
 from wakeline.sources.drops import restore_drops
 from wakeline.sources.tables import read_table
 
@@ -21,7 +22,9 @@ from wakeline.sources.tables import read_table
 NAUTICAL_SETTINGS = CleaningSettings(
     metric="haversine", speed_unit="knots", min_rows_scope="leg", max_rows=1000
 )
-MAX_SETTINGS = 1000
+# How the provider of ``archive_records`` writes its file.
+ARCHIVE_HEADER = ",shipid,t,lon,lat,sog,nav_status,destination"
+ARCHIVE_TIME_FORMAT = "d/M/yyyy H:mm:ss"
 
 
 def _run(spark: SparkSession, data_dir: str, **options: Any) -> CleaningRun:
@@ -48,6 +51,17 @@ def clean_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("row_id id t lon lat x y dt dx dy dist_m speed leg_num".split())
 
 
+def clean_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run on one ordinary CSV file with line breaks, long ids and day-first times."""
+    folder = new_folder(spark, "file")
+    restore_file(read_table(spark, data_dir, "archive_records"), ARCHIVE_HEADER, f"{folder}/in")
+    run_cleaning(f"{folder}/in", f"{folder}/out", time_format=ARCHIVE_TIME_FORMAT, abs_epoch=True)
+    # Inferred types depend on the values, but a job's columns should not.
+    types = {"source_index": "bigint", "t": "bigint", "sog": "double", "nav_status": "int"}
+    written = read_tracks(spark, f"{folder}/out").drop("leg_seq")
+    return written.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
+
+
 def clean_hashed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default run on the provider that hashes vessel ids and writes its times as text."""
     table = read_table(spark, data_dir, "hashed_reports")
@@ -118,11 +132,5 @@ def missing_coord_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each set of limits in ``cleaning_settings`` would remove and leave."""
-    rows = read_table(spark, data_dir, "cleaning_settings").take(MAX_SETTINGS + 1)
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"each set of limits is a cleaning run; compare at most {MAX_SETTINGS}")
-    candidates = {
-        row.settings_id: CleaningSettings(row.min_rows, row.max_speed, row.min_speed, row.leg_gap)
-        for row in rows
-    }
+    candidates = read_table(spark, data_dir, "cleaning_settings")
     return accounting.compare_settings(inputs.points(spark, data_dir).keep("x", "y"), candidates)

@@ -6,6 +6,7 @@ from wakeline.plans.shared_sql import (
     FRAME,
     HASHED_TIMES,
     LEG,
+    MISSING_IN_CSV,
     POINTS,
     VERDICTS,
     dropped,
@@ -27,6 +28,31 @@ CLEAN_CSV_FEED = f"""
     SELECT report_id AS row_id, shipid AS id, t, lon, lat, x, y, dt, dx, dy, dist_m, speed, leg_num
     FROM cleaned"""
 
+CLEAN_CSV_FILE = rf"""
+    WITH records AS (
+        SELECT row_number() OVER (ORDER BY record_no) - 1 AS report_id, [
+            CASE WHEN text NOT IN {MISSING_IN_CSV} THEN text END
+            FOR text IN [
+                CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
+                FOR field IN regexp_extract_all(',' || raw_record, ',("(?:[^"]|"")*"|[^,]*)', 1)
+            ]
+        ] AS fields
+        FROM archive_records WHERE trim(raw_record, ' ') <> ''
+    ),
+    renamed AS (
+        SELECT report_id, fields[1]::BIGINT AS source_index, trim(fields[2], ' ') AS shipid,
+            CASE WHEN regexp_full_match(fields[3], ' *[+-]?\d+ *') THEN fields[3]::BIGINT
+                ELSE abs(epoch(try_strptime(trim(fields[3], ' '), '%d/%m/%Y %H:%M:%S')))::BIGINT
+            END AS t,
+            try_cast(fields[4] AS DOUBLE) AS lon, try_cast(fields[5] AS DOUBLE) AS lat,
+            fields[6]::DOUBLE AS sog, fields[7]::INTEGER AS nav_status, fields[8] AS destination
+        FROM records
+    ),
+    {up_to_cleaned("renamed")}
+    SELECT report_id AS row_id, source_index, shipid AS id, t, lon, lat, sog, nav_status,
+        destination, x, y, dt, dx, dy, dist_m, speed, leg_num
+    FROM cleaned"""
+
 CLEAN_HASHED_TRACKS = f"""
     WITH {HASHED_TIMES},
     renamed AS (

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators.normalize import project_mercator
+from wakeline.plans.inputs import HASHED_ROLES
+from wakeline.plans.run import CsvFile
 from wakeline.scaling.workspace import new_folder
 from wakeline.sources import csv_export, drops, feed
-from wakeline.sources.csv_table import number_in_file_order, read_reports_csv
+from wakeline.sources.csv_table import number_in_file_order
 from wakeline.sources.tables import read_table
 
+# The further columns of the drops that analysts use, as the providers spell them.
+FEED_DETAILS = ("sog", "cog", "nav_status", "destination", "REMARK", "KNOTS")
 
-def _restored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _restored_lines(spark: SparkSession, data_dir: str) -> drops.Lines:
     folder = new_folder(spark, "drops")
     drops.restore_drops(read_table(spark, data_dir, "feed_lines"), folder)
     return drops.read_drops(spark, folder)
@@ -25,6 +31,19 @@ def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_feed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drops of all layouts, stored as one table that keeps every column of every header."""
+    lines = feed.load_lines(_restored_lines(spark, data_dir), other_columns=True)
+    merged, folder = feed.accepted(lines), new_folder(spark, "merged")
+    merged.write.parquet(folder)
+    details = (
+        (F.col(name) if name in merged.columns else F.lit(None).cast("string")).alias(name.lower())
+        for name in FEED_DETAILS
+    )
+    stored = spark.read.schema(merged.schema).parquet(folder)
+    return stored.select("row_id", "file_name", "id", "t", "lon", "lat", *details)
+
+
 def row_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and the text behind each ``row_id``, for tracing a cleaned row to its source."""
     lines = feed.load_lines(_restored_lines(spark, data_dir))
@@ -56,6 +75,6 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     table, folder = read_table(spark, data_dir, "hashed_reports"), new_folder(spark, "delivery")
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     table.orderBy("row_id").drop("row_id").write.csv(folder, header=True, escape='"', **untrimmed)
-    scanned = read_reports_csv(spark, folder, multiLine=True)
+    scanned = CsvFile(folder).read(HASHED_ROLES)
     # Inferred types depend on the values, but a job's columns should not.
     return scanned.select(*(scanned[field.name].cast(field.dataType) for field in table.schema))

@@ -1,9 +1,24 @@
 """The results of :mod:`wakeline.plans.files`, stated in DuckDB SQL."""
 
-from wakeline.plans.shared_sql import FEED
+from wakeline.plans.shared_sql import FEED, MISSING_IN_CSV
 
 LOAD_POSITIONS = f"WITH {FEED} SELECT * FROM loaded"
 
+MERGE_FEED_LAYOUTS = f"""
+    WITH {FEED}
+    SELECT row_id, file_name, id, t, lon, lat, found[1] AS sog, found[2] AS cog,
+        found[3] AS nav_status, found[4] AS destination, found[5] AS remark, found[6] AS knots
+    FROM (
+        SELECT *, [
+            CASE WHEN text NOT IN ('', 'NA', 'NaN', 'null', 'n/a') THEN text END
+            FOR text IN [
+                fields[list_position(names, name)]
+                FOR name IN ['sog', 'cog', 'nav_status', 'destination', 'REMARK', 'KNOTS']
+            ]
+        ] AS found
+        FROM numbered_lines WHERE reason IS NULL
+    )"""
+
 ROW_IDENTITY = f"WITH {FEED} SELECT row_id, file_name, raw_line FROM numbered_lines"
 
 QUARANTINE_FEED_LINES = f"""
@@ -44,9 +59,10 @@ EXPORT_REPORTS_CSV = """
         nullif(destination, '') AS destination, station_id, received_at
     FROM position_reports"""
 
-CSV_SCAN = """
+CSV_SCAN = f"""
     SELECT row_number() OVER (ORDER BY row_id) - 1 AS row_id,
-        nullif(vessel_hash, '') AS vessel_hash, nullif(time_text, '') AS time_text,
+        nullif(trim(vessel_hash, ' '), '') AS vessel_hash,
+        CASE WHEN time_text NOT IN {MISSING_IN_CSV} THEN time_text END AS time_text,
         if(isnan(lon_deg), NULL, lon_deg) AS lon_deg, if(isnan(lat_deg), NULL, lat_deg) AS lat_deg,
         if(isnan(sog), NULL, sog) AS sog, if(isnan(draught_m), NULL, draught_m) AS draught_m
     FROM hashed_reports"""

@@ -9,6 +9,7 @@ LEG = "(PARTITION BY shipid, leg_seq ORDER BY t, report_id)"
 FRAME = (
     "(PARTITION BY shipid, leg_seq ORDER BY t, report_id ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING)"
 )
+MISSING_IN_CSV = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', '#N/A', '<NA>')"
 VALID = "coalesce(isfinite(lon) AND abs(lat) < 90, false)"
 WRAPPED = "CASE WHEN abs(lon) > 180 THEN lon - 360 * floor((lon + 180) / 360) ELSE lon END"
 X = f"CASE WHEN {VALID} THEN 6378137 * radians({WRAPPED}) END"

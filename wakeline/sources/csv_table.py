@@ -2,31 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.functions.text import MISSING_TOKENS, TYPES, type_rank
 from wakeline.scaling.ordered import with_offsets
 from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
+from wakeline.sources.csv_records import Dialect, read_records
 
+# Table tools save their row index under an empty name.
+UNNAMED_COLUMN = "source_index"
+# What they write in place of a value, besides what providers do.
+_MISSING = (*MISSING_TOKENS, "N/A", "nan", "NULL", "#N/A", "<NA>")
 _SPLIT = ["_path", "_block"]
 
 
 def read_reports_csv(
-    spark: SparkSession, path: str, identity: str = "row_id", **options: str | bool
+    spark: SparkSession,
+    path: str,
+    identity: str = "row_id",
+    *,
+    codes: Sequence[str] = (),
+    schema: StructType | str | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Read a headed CSV file, or a folder of them, and infer the type of each column.
+    """Read a headed CSV file, or a folder of them. Quoted values may span lines.
+
+    Empty values and marks such as ``NA`` become null in every column. A column is numeric if all
+    its other values are numbers that fit, and otherwise text.
 
-    Unless the files have the column ``identity``, it is added and numbers the rows in file order.
-    ``options`` go to Spark's CSV reader; pass ``multiLine=True`` if values hold line breaks.
+    Args:
+        identity: Unless the files have this column, it is added and numbers the rows in file order.
+        codes: Columns that stay text, trimmed of spaces, because ``007`` is not ``7``.
+        schema: The types of some or all columns, by name. A value that does not fit becomes null.
+        options: ``sep``, ``quote``, ``escape``, ``encoding``, ``nullValue`` and the like.
     """
-    dialect = {"header": True, "escape": '"', "enforceSchema": False}
-    text = spark.read.options(**(dialect | options)).csv(path)
-    columns = text.columns
-    if identity not in columns:
-        text = number_in_file_order(text, identity).select(identity, *map(_column, columns))
-    return _with_inferred_types(text, columns)
+    header, records = read_records(spark, path, Dialect.of(options or {}))
+    fields = (F.col("values")[f"c{place}"] for place in range(len(header)))
+    texts = dict(zip(column_names(header), (F.when(~v.isin(*_MISSING), v) for v in fields)))
+    trimmed = {name: _unless_missing(F.trim(text)) for name, text in texts.items()}
+    spelling = {name.lower(): name for name in texts}
+
+    coded = (spelling[name.lower()] for name in codes if name.lower() in spelling)
+    typed = {name: trimmed[name] for name in coded}
+    for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema) or ():
+        if field.name.lower() not in spelling:
+            raise ValueError(f"the schema names {field.name!r}, which is not in {list(texts)}")
+        name = spelling[field.name.lower()]
+        typed[name] = texts[name].try_cast(field.dataType)
+    typed |= _as_numbers(records, {name: trimmed[name] for name in texts if name not in typed})
+    numbering = [] if identity.lower() in spelling else [F.col("number").alias(identity)]
+    return records.select(*numbering, *(v.alias(name) for name, v in (texts | typed).items()))
+
+
+def column_names(header: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Distinct names for a header's columns. One that is taken gets ``_2``, ``_3`` and so on."""
+    taken, names = {name.lower() for name in reserved}, []
+    for written in header:
+        name = stem = written.strip().replace("`", "'") or UNNAMED_COLUMN
+        copies = 1
+        while name.lower() in taken:
+            copies += 1
+            name = f"{stem}_{copies}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def restore_file(archive: DataFrame, header: str, folder: str) -> None:
+    """Write a table of ``record_no`` and ``raw_record`` as the one CSV file in a new folder.
+
+    A single file has a single writer, so this is no way to store an archive that outgrows a disk.
+    """
+    heading = archive.sparkSession.range(1).select(F.lit(header).alias("raw_record"))
+    lines = archive.unionByName(heading, allowMissingColumns=True).repartition(1)
+    lines.sortWithinPartitions("record_no").select("raw_record").write.text(folder)
 
 
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
@@ -51,26 +105,29 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     return join_lookup(rows, starts, _SPLIT).select(*map(_column, scan.columns), number.alias(name))
 
 
-def _with_inferred_types(text: DataFrame, columns: list[str]) -> DataFrame:
-    """Convert the columns that hold only numbers. Spark's own inference stops at one ``NA``."""
-    values = {name: _unless_missing(F.trim(_column(name))) for name in columns}
-    ranks = text.agg(*(F.max(_rank(value)) for value in values.values())).first()
-    numbers = {
+def _as_numbers(records: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
+    """The columns that hold only numbers, converted. Spark's own inference stops at one ``NA``."""
+    ranks = records.agg(*(F.max(_rank(v)) for v in values.values())).first() if values else ()
+    return {
         name: value.cast(TYPES[rank])
         for (name, value), rank in zip(values.items(), ranks)
         if rank is not None and TYPES[rank] != "string"
     }
-    return text.withColumns(numbers)
 
 
 def _rank(value: Column) -> Column:
-    """Like :func:`type_rank`, but an infinity does not turn a column of numbers into text."""
-    is_infinite = value.rlike(r"(?i)\A[+-]?inf(?:inity)?\z")
-    return F.when(is_infinite, TYPES.index("double")).otherwise(type_rank(value))
+    """Like :func:`type_rank`, but infinities are numbers, and digits beyond 64 bits are not."""
+    rank, is_infinite = type_rank(value), value.rlike(r"(?i)\A[+-]?inf(?:inity)?\z")
+    loses_digits = value.rlike(r"\A[+-]?\d{19,}\z") & (rank == TYPES.index("double"))
+    return (
+        F.when(is_infinite, TYPES.index("double"))
+        .when(loses_digits, TYPES.index("string"))
+        .otherwise(rank)
+    )
 
 
 def _unless_missing(value: Column) -> Column:
-    return F.when(~F.lower(value).isin([token.lower() for token in MISSING_TOKENS]), value)
+    return F.when(~F.lower(value).isin([token.lower() for token in _MISSING]), value)
 
 
 def _column(name: str) -> Column:

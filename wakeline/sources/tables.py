@@ -15,6 +15,7 @@ SCHEMAS = {
         "sog double, draught_m double"
     ),
     "feed_lines": "file_name string, line_no bigint, raw_line string",
+    "archive_records": "record_no bigint, raw_record string",
     "report_updates": (
         "update_id bigint, report_id bigint, withdrawn boolean, shipid bigint, t bigint, "
         "lon double, lat double, sent_at timestamp"
