@@ -21,6 +21,7 @@ from wakeline.llm.transducers import Deobfuscator
 CARD = "4111111111111111"
 PARTS = [*"@.+- ()a\n0", "1.2.3.4", "255", "256", "007", "x@y.z", CARD, "+1 202 555 0100", "é"]
 DISGUISES = [" at ", " dot ", "[at]", "one ", "double ", "plus ", "​", "５", "о", "ſix", "İ"]
+SUSPICIOUS_TEXTS = st.lists(st.sampled_from(PARTS * 2 + DISGUISES), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def plain_spans(text):
 
 
 @THOROUGH
-@given(text=st.lists(st.sampled_from(PARTS * 2 + DISGUISES), max_size=25).map("".join) | TRICKY_TEXTS)
+@given(text=SUSPICIOUS_TEXTS | TRICKY_TEXTS)
 def test_plain_spans_are_those_of_the_simple_patterns(deobfuscator, text):
     spans = find_spans(text, deobfuscator)
     assert {span[:3] for span in spans if span.plain} == plain_spans(text)

@@ -38,7 +38,8 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
 def test_a_hot_cell_is_cut_into_even_runs_of_the_curve(spark, either_path):
     chance = random.Random(0)
     rows = [(1, "hot", 5.0)] * 20
-    rows += [(n, chance.choice([None, "a", "z"]), chance.choice([None, np.nan, n])) for n in range(23)]
+    for n in range(23):
+        rows.append((n, chance.choice([None, "a", "z"]), chance.choice([None, np.nan, n])))
     table = frame(spark, rows, "doc_id int, source string, size double")
     sharded = assign_shards(table, ["source", "size"], 6)
     ordered = sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))

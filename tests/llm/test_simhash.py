@@ -58,7 +58,8 @@ def groups_of(links):
 
 
 def close_pairs(fingerprints, limit):
-    return [(a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) % 2**64).bit_count() <= limit]
+    pairs = combinations(fingerprints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= limit]
 
 
 @THOROUGH
@@ -75,7 +76,8 @@ def test_a_word_has_one_golay_index_or_six():
 @pytest.mark.parametrize("limit", [2, 5])
 def test_close_fingerprints_always_share_a_key(limit):
     chance = random.Random(limit)
-    errors = list(combinations(range(64), 2)) + [chance.sample(range(64), limit) for _ in range(999)]
+    errors = [chance.sample(range(64), limit) for _ in range(999)]
+    errors += combinations(range(64), 2)
     originals = [signed(chance.getrandbits(64)) for _ in errors]
     copies = list(map(flipped, originals, errors))
     keys = {}
