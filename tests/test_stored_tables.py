@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import REPORTS, frame, reports, values
+from tests.support import REPORTS, assert_same_table, frame, reports, values
 from wakeline.plans.archives import CleanTrackTable, DailyArchive
 from wakeline.settings import CleaningSettings
+from wakeline.sources import layers
 from wakeline.sources.report_table import ReportTable
 from wakeline.sources.versions import COMMIT_MARKER, VersionedFolder
 
@@ -100,3 +101,40 @@ def test_a_backfill_resumes_and_redoes_only_half_written_days(spark, tmp_path):
     assert archive.backfill(table) == []
     stored = values(archive.read(), "row_id", "delivery_day", "dt")
     assert stored == [(0, first, None), (1, first, 1), (3, third, None), (4, third, 1)]
+
+
+def test_separate_refreshes_equal_one_and_clean_only_their_vessels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "MIN_LAYERS_TO_MERGE", 3)
+    original = reports(spark, [(vessel, t, 0.0, 0.0) for vessel in range(5) for t in range(3)])
+    first = [(1, 0, None), (2, 3, (2, 7, 0.0, 0.0)), (6, 12, (4, 9, 0.0, 0.0))]
+    # One report moves on from vessel 2 to 3, and a late withdrawal has already been overruled.
+    second = [(4, 3, (3, 7, 0.0, 0.0)), (5, 12, None)]
+    apart, together = (CleanTrackTable(spark, tmp_path / name, IN_METRES) for name in "ab")
+    apart.build(original)
+    together.build(original)
+
+    deliveries = (first, second, first)
+    assert [apart.refresh(original, updates(spark, *some)) for some in deliveries] == [4, 2, 0]
+    together.refresh(original, updates(spark, *first, *second))
+    assert_same_table(apart.read().toArrow(), together.read().toArrow())
+    assert values(apart.read(), "row_id") == list(range(1, 15))
+
+
+def test_small_layers_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    folder = layers.LayeredFolder(spark, tmp_path)
+    folder.add("", rows=layers.Change(spark.range(100, 100_000)))
+    (large,) = folder.layers("rows")
+    for number in range(20):
+        folder.add("", rows=layers.Change(spark.range(number, number + 1, numPartitions=1)))
+    assert folder.layers("rows")[0] == large
+    assert len(folder.layers("rows")) <= layers.MIN_LAYERS_TO_MERGE
+    assert values(folder.read("rows").where("id <= 100"), "id") == [*range(20), 100]
+
+
+def test_grown_changes_are_folded_into_the_base(spark, tmp_path):
+    table = ReportTable(spark, tmp_path)
+    table.create(reports(spark, [(1, 0, 0.0, 0.0)]))
+    for number in (1, 2):
+        table.merge(updates(spark, (number, number, (1, number, 0.0, 0.0))))
+    assert values(layers.LayeredFolder(spark, tmp_path).read("changes"), "row_id") == [2]
+    assert values(table.read(), "row_id") == [0, 1, 2]

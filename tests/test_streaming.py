@@ -3,11 +3,16 @@
 import datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from tests.support import REPORTS, assert_same_table, frame, values
 from wakeline import CleaningRun, CleaningSettings, Roles
+from wakeline.session import session_settings
+from wakeline.sources.versions import VersionedFolder, make_folder
 from wakeline.streaming.cleaning import LiveCleaning, LiveDeduplication
 from wakeline.streaming.ingest import DropIngest
 from wakeline.streaming.monitors import LatestPositions, LegSessions
+from wakeline.streaming.replay import MAX_WAVE_ROWS, replay
 
 SCHEMA = f"{REPORTS}, nav_status int, received_at timestamp"
 START = 1_700_000_000
@@ -112,3 +117,53 @@ def test_each_drop_is_loaded_once(spark, tmp_path):
     job().finish()
     assert values(job().read(), "file_name", "id") == [("first.csv", "7"), ("resent.csv", "7")]
     assert values(job().quarantined(), "line_no", "reason") == [(2, "field_count")] * 2
+
+
+def last_written(spark, folder, table):
+    return spark.read.parquet(f"{VersionedFolder(spark, folder).current().path}/{table}")
+
+
+def test_a_batch_of_one_vessel_stores_one_position(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LatestPositions)
+    feed.send(*(report(vessel, vessel, 0) for vessel in range(50)))
+    feed.send(report(99, 7, 60))
+    assert values(last_written(spark, tmp_path / "job/positions", "rows"), "id") == [7]
+    assert values(feed.job().read(), "row_id", by="id") == [*range(7), 99, *range(8, 50)]
+
+
+def test_a_batch_of_one_vessel_carries_only_its_rows(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(LiveCleaning, settings=CleaningSettings(min_rows=1)))
+    feed.send(*(report(vessel, vessel, 0) for vessel in range(50)), report(99, 7, 9000))
+    feed.job().finish()
+    assert values(last_written(spark, tmp_path / "job/cleaned", "carried"), "id") == [7]
+    assert values(feed.job().read(), "row_id", "leg_seq") == [(7, 0), (99, 1)]
+
+
+class WatchedDeduplication(LiveDeduplication):
+    started = ()
+
+    def start(self, **trigger):
+        queries = super().start(**trigger)
+        self.started = (*self.started, *queries)
+        return queries
+
+    def peak_state(self):
+        batches = (batch for query in self.started for batch in query.recentProgress)
+        states = (state for batch in batches for state in batch.stateOperators)
+        return max(state.numRowsTotal + state.numRowsRemoved for state in states)
+
+
+def test_a_longer_archive_takes_no_more_state(spark, tmp_path):
+    peaks = []
+    for n_rows in (300, 700):
+        archive = frame(spark, [report(n, n % 5, 600 * n) for n in range(n_rows)], SCHEMA)
+        inbox = make_folder(spark, f"{tmp_path}/inbox{n_rows}")
+        job = WatchedDeduplication(spark.readStream.schema(SCHEMA).parquet(inbox), f"{inbox}-job")
+
+        def deliver(wave, inbox=inbox):
+            wave.write.mode("append").parquet(inbox)
+
+        with session_settings(spark, {MAX_WAVE_ROWS: "100"}):
+            assert replay(archive, F.col("received_at"), deliver, job).count() == n_rows
+        peaks.append(job.peak_state())
+    assert peaks[1] <= 1.1 * peaks[0] < 250

@@ -17,11 +17,11 @@ from wakeline.operators.steps import STEP_COLUMNS
 from wakeline.scaling.skew import Lookup, join_lookup
 from wakeline.scaling.workspace import materialize
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
+from wakeline.sources.layers import Change, LayeredFolder
 from wakeline.sources.report_table import apply_updates, deciding_updates
 from wakeline.sources.versions import VersionedFolder
 
 DAY = "delivery_day"
-_BASE = "base"
 
 
 def _cleaned(
@@ -31,52 +31,83 @@ def _cleaned(
     return tracks.select(*reports.columns, "x", "y", *STEP_COLUMNS, *leg_columns(settings))
 
 
+def _newest_generations(vessels: DataFrame) -> DataFrame:
+    return vessels.groupBy("id").agg(F.max("newest").alias("newest"))
+
+
 class CleanTrackTable:
-    """Cleaned tracks, stored as a base and as the vessels whose rows replace theirs in it.
+    """Cleaned tracks, to which each refresh adds a new *generation* of some vessels' rows.
 
-    A refresh therefore writes only what it has cleaned again, never the whole table.
+    The table also keeps the updates that it has seen. A refresh therefore needs only the latest
+    delivery, and writes only what it has cleaned again.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, settings: CleaningSettings = DEFAULT_SETTINGS
     ) -> None:
-        self._spark = spark
-        self._folder = VersionedFolder(spark, root)
+        self._folder = LayeredFolder(spark, root)
         self._settings = settings
 
     def build(self, reports: DataFrame) -> None:
-        """Clean and store all reports."""
-        with self._folder.new_version(_BASE) as path:
-            _cleaned(reports, self._settings).write.parquet(path)
-
-    def refresh(self, reports: DataFrame, updates: DataFrame) -> None:
-        """Catch up with all ``updates`` so far to the ``reports`` that the table was built from.
+        """Clean and store all reports, and forget any earlier updates."""
+        nothing = reports.limit(0)
+        of_updates = {"update_id": F.lit(0).cast("bigint"), "withdrawn": F.lit(False)}
+        tables = {
+            "tracks": _cleaned(reports, self._settings).withColumn("_generation", F.lit(0)),
+            "vessels": nothing.select("id", F.lit(0).alias("newest")),
+            "updates": nothing.withColumns(of_updates | {"_first_id": F.col("id")}),
+        }
+        self._folder.add("base", **{n: Change(rows, replaces=True) for n, rows in tables.items()})
+
+    def refresh(self, reports: DataFrame, updates: DataFrame) -> int:
+        """Take a delivery of ``updates`` to the ``reports`` that the table was built from.
 
         One changed report can alter the fate of any other on its track, but of none elsewhere. So
-        the vessels that lose or gain a report are cleaned again in full, and no others.
+        the vessels that lose or gain a report by this delivery are cleaned again in full, and no
+        others. Deliveries may come in any order and more than once. Returns the number of vessels.
         """
-        updates = updates.select(*reports.columns, "update_id", "withdrawn")
-        deciding = materialize(deciding_updates(updates))
-        losing = reports.join(deciding, "row_id", "left_semi").select("id")
-        gaining = deciding.where(~F.col("withdrawn")).select("id")
-        touched = Lookup.of(losing.union(gaining).distinct(), ["id"])
-        updated = apply_updates(touched.join(reports, "left_semi"), deciding)
-        tracks = _cleaned(materialize(updated.select(reports.columns)), self._settings)
-        with self._folder.new_version("refresh") as path:
-            touched.table.write.parquet(f"{path}/vessels")
-            tracks.write.parquet(f"{path}/tracks")
+        known = deciding_updates(self._folder.read("updates"))
+        standing = known.select("row_id", F.struct("update_id", "id").alias("_standing"))
+        outranks = F.coalesce(F.col("update_id") > F.col("_standing.update_id"), F.lit(True))
+        news = materialize(
+            deciding_updates(updates.select(*reports.columns, "update_id", "withdrawn"))
+            .join(standing, "row_id", "left")
+            .where(outranks)
+        )
+        owners = reports.join(news, "row_id", "left_semi").select("row_id", "id")
+        news = materialize(news.join(owners.toDF("row_id", "_first_id"), "row_id", "left"))
+        if news.isEmpty():
+            return 0
+
+        was_updated = F.col("_standing").isNotNull()
+        loser = F.when(was_updated, F.col("_standing.id")).otherwise(F.col("_first_id"))
+        concerned = news.select(F.explode(F.array(loser, "id")).alias("id"))
+        touched = Lookup.of(concerned.dropna().distinct(), ["id"])
+        news = news.drop("_standing")
+        deciding = deciding_updates(known.unionByName(news))
+        current = touched.join(apply_updates(reports, deciding), "left_semi")
+        tracks = _cleaned(materialize(current.select(reports.columns)), self._settings)
+
+        generation = F.lit(self._folder.require_current().number)
+        self._folder.add(
+            "refresh",
+            tracks=Change(tracks.withColumn("_generation", generation), self._not_superseded),
+            vessels=Change(touched.table.withColumn("newest", generation), _newest_generations),
+            updates=Change(news, deciding_updates),
+        )
+        return touched.n_rows
 
     def read(self) -> DataFrame:
-        """The stored rows. ``refreshed`` marks those of the vessels that were cleaned again."""
-        latest, built = self._folder.require_current(), self._folder.require_current(_BASE)
-        base = self._spark.read.parquet(built.path)
-        if latest == built:
-            return base.withColumn("refreshed", F.lit(False))
-        vessels = self._spark.read.parquet(f"{latest.path}/vessels")
-        fresh = self._spark.read.schema(base.schema).parquet(f"{latest.path}/tracks")
-        others = join_lookup(base, vessels, ["id"], "left_anti")
-        marked = fresh.withColumn("refreshed", F.lit(True))
-        return marked.unionByName(others.withColumn("refreshed", F.lit(False)))
+        """The stored rows. ``refreshed`` marks the vessels that have lost or gained a report."""
+        deciding = deciding_updates(self._folder.read("updates"))
+        concerned = deciding.select(F.explode(F.array("_first_id", "id")).alias("id")).distinct()
+        tracks = self._not_superseded(self._folder.read("tracks")).drop("_generation")
+        marked = join_lookup(tracks, concerned.withColumn("refreshed", F.lit(True)), ["id"])
+        return marked.fillna({"refreshed": False})
+
+    def _not_superseded(self, tracks: DataFrame) -> DataFrame:
+        dated = join_lookup(tracks, _newest_generations(self._folder.read("vessels")), ["id"])
+        return dated.where(F.col("_generation") >= F.coalesce("newest", F.lit(0))).drop("newest")
 
 
 class DailyArchive:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.sources.versions import VersionedFolder
+from wakeline.sources.layers import Change, LayeredFolder
 
-_BASE, _CHANGES = "base", "changes"
+# Changes are folded into the base once they take up this share of its size.
+MAX_CHANGED_SHARE = 0.25
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
@@ -31,51 +32,47 @@ def apply_updates(reports: DataFrame, deciding: DataFrame) -> DataFrame:
 
 
 class ReportTable:
-    """A large base that is written once, and a small set of changes that each delivery replaces.
+    """A large base, and layers of changes to which each delivery adds only its own.
 
     Updates are scattered over all files of the base, so rewriting it would make every delivery
-    cost as much as the whole table. The changes are applied on reading instead, and
-    :meth:`compact` folds them in when they have grown.
+    cost as much as the whole table. The changes are applied on reading instead, and folded in
+    when they have grown.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._folder = VersionedFolder(spark, root)
+        self._folder = LayeredFolder(spark, root)
 
     def create(self, reports: DataFrame) -> None:
         """Store the starting rows."""
         if self._folder.current() is not None:
             raise FileExistsError(f"{self._folder.root} already holds a table")
         unchanged = {"update_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
-        self._write(_BASE, reports.withColumns(unchanged))
+        self._start_afresh(reports.withColumns(unchanged))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery. Deliveries may come in any order, and more than once."""
-        base, changes = self._parts()
-        delivered = deciding_updates(updates.select(base.columns))
-        folded_in = base.where("update_id IS NOT NULL").join(delivered, "row_id", "left_semi")
-        contenders = delivered.unionByName(changes).unionByName(folded_in)
-        self._write(_CHANGES, deciding_updates(contenders))
+        if self._size("changes") > MAX_CHANGED_SHARE * self._size("base"):
+            self.compact()
+        delivered = deciding_updates(updates.select(self._folder.read("base").columns))
+        self._folder.add("changes", changes=Change(delivered, deciding_updates))
 
     def compact(self) -> None:
         """Fold the changes into a new base. Withdrawals stay in it, to outrank older updates."""
-        self._write(_BASE, self._with_withdrawn())
+        self._start_afresh(self._with_withdrawn())
 
     def read(self) -> DataFrame:
         """The current reports, with the ``update_id`` that last changed each, if any did."""
         return self._with_withdrawn().where(~F.col("withdrawn")).drop("withdrawn")
 
     def _with_withdrawn(self) -> DataFrame:
-        base, changes = self._parts()
-        return base.join(changes, "row_id", "left_anti").unionByName(changes)
-
-    def _parts(self) -> tuple[DataFrame, DataFrame]:
-        latest, last_base = self._folder.require_current(), self._folder.require_current(_BASE)
-        base = self._spark.read.parquet(last_base.path)
-        if latest == last_base:
-            return base, base.limit(0)
-        return base, self._spark.read.schema(base.schema).parquet(latest.path)
-
-    def _write(self, tag: str, rows: DataFrame) -> None:
-        with self._folder.new_version(tag) as path:
-            rows.write.parquet(path)
+        base, changes = self._folder.read("base"), self._folder.read("changes")
+        folded_in = base.where("update_id IS NOT NULL").join(changes, "row_id", "left_semi")
+        deciding = deciding_updates(changes.unionByName(folded_in))
+        return base.join(changes, "row_id", "left_anti").unionByName(deciding)
+
+    def _size(self, name: str) -> int:
+        return sum(layer.size for layer in self._folder.layers(name))
+
+    def _start_afresh(self, rows: DataFrame) -> None:
+        no_changes = Change(rows.limit(0), replaces=True)
+        self._folder.add("base", base=Change(rows, replaces=True), changes=no_changes)

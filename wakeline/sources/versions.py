@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 NOTES_FILE = "_notes.json"
@@ -29,6 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def size_on_disk(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    files, folder = _locate(spark, path)
+    return files.getContentSummary(folder).getLength()
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     """Whether a path is reached through the operating system, not through a cluster's storage."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
@@ -73,15 +78,6 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         return version
 
-    def read_current(self, name: str, schema: StructType | str) -> DataFrame:
-        """The Parquet table ``name`` in the current version; empty if there is no version."""
-        version = self.current()
-        return self._read([] if version is None else [version], name, schema)
-
-    def read_all(self, name: str, schema: StructType | str) -> DataFrame:
-        """The Parquet tables ``name`` of all complete versions, for versions that add rows."""
-        return self._read(self.committed(), name, schema)
-
     def notes(self, version: Version) -> dict[str, Any]:
         """The notes that a version was written with."""
         files, path = _locate(self._spark, f"{version.path}/{NOTES_FILE}")
@@ -108,9 +104,6 @@ class VersionedFolder:
         with closing(files.create(location, False)) as stream:
             stream.write(content)
 
-    def _read(self, versions: list[Version], name: str, schema: StructType | str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{v.path}/{name}" for v in versions))
-
     def _started(self) -> list[Version]:
         if self._known is not None:
             return self._known

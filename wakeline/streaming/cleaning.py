@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,9 +14,10 @@ from wakeline.operators.normalize import has_position, position_columns
 from wakeline.operators.speed_filter import judge_speeds, speed_rules
 from wakeline.operators.steps import STEP_COLUMNS, add_steps
 from wakeline.scaling.ordered import OrderedGroups
+from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
-from wakeline.sources.versions import VersionedFolder
+from wakeline.sources.layers import Change, LayeredFolder
 from wakeline.streaming.job import EVENT_TIME, WatermarkedJob, is_stored, is_timely
 
 
@@ -55,11 +56,16 @@ class LiveDeduplication(WatermarkedJob):
         return self.append_to("results", first_copies)
 
 
+def _of_last_batch(carried: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("id").orderBy(F.desc("_batch")))
+    return carried.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 class LiveCleaning(LiveDeduplication):
     """Writes the rows that the batch run would keep of the timely reports.
 
     Each batch goes through the batch operators, so a busy vessel is sliced like anywhere else,
-    together with the few rows *carried* over from the batch before:
+    together with the few rows that its own vessels have *carried* over from their last batch:
 
     * those of the last ``leg_gap`` seconds with their verdicts, which the speed filter needs;
     * each vessel's last survivor, from which its next step and leg number follow;
@@ -77,7 +83,7 @@ class LiveCleaning(LiveDeduplication):
             raise ValueError("live cleaning has no rules for the length of single legs")
         super().__init__(source, folder, extra)
         self.settings = settings
-        self._batches = VersionedFolder(self.spark, f"{self.folder}/cleaned")
+        self._batches = LayeredFolder(self.spark, f"{self.folder}/cleaned")
 
     def deliver(self, first_copies: DataFrame) -> DataStreamWriter:
         return self._points(first_copies).writeStream.foreachBatch(self._take_batch)
@@ -85,7 +91,7 @@ class LiveCleaning(LiveDeduplication):
     def read(self) -> DataFrame:
         derived = {name: F.lit(0.0) for name in STEP_COLUMNS} | {"leg_seq": F.lit(0).cast("bigint")}
         schema = self._points(self.first_copies()).withColumns(derived).schema
-        return self._batches.read_all("rows", schema)
+        return self._batches.read("rows", schema)
 
     def _points(self, first_copies: DataFrame) -> DataFrame:
         project = self.settings.project
@@ -100,28 +106,32 @@ class LiveCleaning(LiveDeduplication):
         points = materialize(batch)
         latest_t = points.agg(F.max("t").cast("double")).first()[0]
         if latest_t is not None and not is_stored(batch_id, self._batches):
-            with self._batches.new_version(str(batch_id)) as path:
-                self._clean(points, F.col("t") >= latest_t - self.settings.leg_gap, path)
+            self._clean(points, F.col("t") >= latest_t - self.settings.leg_gap, batch_id)
 
-    def _clean(self, points: DataFrame, is_recent: Column, path: str) -> None:
+    def _clean(self, points: DataFrame, is_recent: Column, batch_id: int) -> None:
         rows = points.withColumn("written_leg", F.lit(None).cast("bigint"))
-        if (previous := self._batches.current()) is not None:
-            carried = points.sparkSession.read.parquet(f"{previous.path}/carried")
-            rows = rows.unionByName(carried, allowMissingColumns=True)
+        if self._batches.current() is not None:
+            vessels = points.select("id").distinct()
+            carried = join_lookup(self._batches.read("carried"), vessels, ["id"], "left_semi")
+            rows = rows.unionByName(_of_last_batch(carried).drop("_batch"), True)
         rules = speed_rules(self.settings)
         survives = F.col(rules[-1].name)
         judged = judge_speeds(OrderedGroups.of(rows, ["id"], ["t", "row_id"]), rules).materialized()
         survivors = materialize(self._continue_tracks(judged.where(survives)))
 
         due = survivors.where(F.col("long_enough") & F.col("written_leg").isNull())
-        due.select(*points.columns, *STEP_COLUMNS, "leg_seq").write.parquet(f"{path}/rows")
         dropped = judged.rows().where(~survives & is_recent)
-        (
+        carried = (
             survivors.where(is_recent | F.col("next_t").isNull() | ~F.col("long_enough"))
             .withColumn("written_leg", F.when(F.col("long_enough"), F.col("leg_seq")))
             .select(dropped.columns)
             .unionByName(dropped)
-            .write.parquet(f"{path}/carried")
+            .withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        )
+        self._batches.add(
+            str(batch_id),
+            rows=Change(due.select(*points.columns, *STEP_COLUMNS, "leg_seq")),
+            carried=Change(carried, _of_last_batch),
         )
 
     def _continue_tracks(self, survivors: OrderedGroups) -> DataFrame:

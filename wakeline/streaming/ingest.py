@@ -10,7 +10,8 @@ from wakeline.operators.normalize import project_mercator
 from wakeline.scaling.workspace import materialize
 from wakeline.sources import feed
 from wakeline.sources.drops import number_lines, scan_drops
-from wakeline.sources.versions import VersionedFolder, make_folder
+from wakeline.sources.layers import Change, LayeredFolder
+from wakeline.sources.versions import make_folder
 from wakeline.streaming.job import LiveJob, is_stored
 
 _REPORTS = "file_name string, id string, t bigint, lon double, lat double, x double, y double"
@@ -25,23 +26,22 @@ class DropIngest(LiveJob):
 
     def __init__(self, spark: SparkSession, drop_folder: str, folder: str) -> None:
         super().__init__(scan_drops(spark, make_folder(spark, drop_folder), streaming=True), folder)
-        self._batches = VersionedFolder(spark, f"{self.folder}/loaded")
+        self._batches = LayeredFolder(spark, f"{self.folder}/loaded")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"loaded": self.source.writeStream.foreachBatch(self._load)}
 
     def read(self) -> DataFrame:
-        return self._batches.read_all("reports", _REPORTS)
+        return self._batches.read("reports", _REPORTS)
 
     def quarantined(self) -> DataFrame:
         """The lines that could not be loaded."""
-        return self._batches.read_all("quarantine", _QUARANTINE)
+        return self._batches.read("quarantine", _QUARANTINE)
 
     def _load(self, text: DataFrame, batch_id: int) -> None:
         if is_stored(batch_id, self._batches):
             return
         parsed = materialize(feed.parse_lines(number_lines(text)))
         reports = project_mercator(feed.accepted(parsed)).select(StructType.fromDDL(_REPORTS).names)
-        with self._batches.new_version(str(batch_id)) as path:
-            reports.write.parquet(f"{path}/reports")
-            feed.refused(parsed).write.parquet(f"{path}/quarantine")
+        failures = feed.refused(parsed)
+        self._batches.add(str(batch_id), reports=Change(reports), quarantine=Change(failures))

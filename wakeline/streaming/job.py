@@ -22,6 +22,13 @@ EVENT_TIME = "event_time"
 _EPOCH_SHIFT_S = 719_162 * DAY_SECONDS
 _END_OF_TIME_S = 10**12
 _BATCH_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+# On local disk instead of the heap, so that a burst of reports cannot exhaust an executor.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def is_timely() -> Column:
@@ -96,6 +103,11 @@ class WatermarkedJob(LiveJob):
     Its source must deliver reports in the order of ``received_at``.
     """
 
+    def start(self, **trigger: Any) -> list[StreamingQuery]:
+        """Start with what is held back kept in RocksDB."""
+        with session_settings(self.spark, _STATE_ON_DISK):
+            return super().start(**trigger)
+
     def finish(self) -> None:
         """Move the job's clock to the end of time, which releases all that is held back."""
         self.catch_up(more_follows=True)
@@ -110,12 +122,12 @@ class WatermarkedJob(LiveJob):
         The closing tick joins the rows with nulls in all other columns. Nothing ever passes its
         own time, so it never shows in a result.
         """
-        reader = self.spark.readStream.schema(f"{EVENT_TIME} timestamp")
-        clock = reader.parquet(self._clock_folder())
         timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(seconds + _EPOCH_SHIFT_S))
-        timed = timed.unionByName(clock, allowMissingColumns=True)
+        # The nulls must be read, not constant. In a batch with only the tick, Spark would otherwise
+        # conclude that the rows released from the state are null too, and optimize joins away.
+        clock = self.spark.readStream.schema(timed.schema).parquet(self._clock_folder())
         # A row exactly on the watermark counts as late, so it has to trail one second more.
-        return timed.withWatermark(EVENT_TIME, f"{max_delay_s + 1} seconds")
+        return timed.union(clock).withWatermark(EVENT_TIME, f"{max_delay_s + 1} seconds")
 
     def by_time_of_fix(self, timely: DataFrame) -> DataFrame:
         """:meth:`watermarked` by ``t``, for rows that are known to be timely."""

@@ -15,7 +15,7 @@ from wakeline.operators.normalize import has_id_and_time
 from wakeline.operators.zones import ZoneIndex
 from wakeline.session import session_settings
 from wakeline.settings import LEG_GAP
-from wakeline.sources.versions import VersionedFolder
+from wakeline.sources.layers import Change, LayeredFolder
 from wakeline.streaming.job import (
     EVENT_TIME,
     AggregatingJob,
@@ -101,13 +101,16 @@ class ZoneOccupancy(AggregatingJob):
 
 
 class LatestPositions(LiveJob):
-    """Keeps a table of each vessel's newest usable report, in whatever order reports arrive."""
+    """Keeps a table of each vessel's newest usable report, in whatever order reports arrive.
+
+    A batch writes one row for each of its own vessels, and touches no others.
+    """
 
     DETAILS = ("row_id", "t", "lon", "lat", "nav_status")
 
     def __init__(self, source: DataFrame, folder: str) -> None:
         super().__init__(source, folder)
-        self._table = VersionedFolder(self.spark, f"{self.folder}/positions")
+        self._table = LayeredFolder(self.spark, f"{self.folder}/positions")
         self._candidates = source.where(has_id_and_time() & valid_position()).select(
             "id", *self.DETAILS, F.lit(1).cast("bigint").alias("n_reports")
         )
@@ -116,16 +119,16 @@ class LatestPositions(LiveJob):
         return {"positions": self._candidates.writeStream.foreachBatch(self._upsert)}
 
     def read(self) -> DataFrame:
-        return self._table.read_current("rows", self._candidates.schema)
+        return self._per_vessel(self._table.read("rows", self._candidates.schema))
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        if is_stored(batch_id, self._table):
-            return
+        if not is_stored(batch_id, self._table):
+            self._table.add(str(batch_id), rows=Change(self._per_vessel(batch), self._per_vessel))
+
+    def _per_vessel(self, rows: DataFrame) -> DataFrame:
         newest_then_first = F.struct("t", F.bitwise_not("row_id"))
-        vessels = self.read().unionByName(batch).groupBy("id")
-        merged = vessels.agg(
+        merged = rows.groupBy("id").agg(
             F.max_by(F.struct(*self.DETAILS), newest_then_first).alias("latest"),
             F.sum("n_reports").alias("n_reports"),
         )
-        with self._table.new_version(str(batch_id)) as path:
-            merged.select("id", "latest.*", "n_reports").write.parquet(f"{path}/rows")
+        return merged.select("id", "latest.*", "n_reports")

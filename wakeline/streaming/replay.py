@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.scaling.skew import tasks_for
+from wakeline.scaling.skew import SMALLEST_TASK_ROWS, tasks_for
+from wakeline.scaling.workspace import new_folder
 from wakeline.session import session_settings
 from wakeline.sources.versions import is_on_local_disk
 from wakeline.streaming.job import LiveJob
 
-WAVES = 3
+MIN_WAVES = 3
+MAX_WAVE_ROWS = "spark.wakeline.maxWaveRows"
 # On a local disk, Spark's default way to rename a checkpoint file starts several shell commands.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -24,29 +26,33 @@ _LOCAL_DISK = {
 
 
 def replay(
-    archive: DataFrame,
-    order: Column,
-    deliver: Callable[[DataFrame], None],
-    job: LiveJob,
-    n_waves: int = WAVES,
+    archive: DataFrame, order: Column, deliver: Callable[[DataFrame], None], job: LiveJob
 ) -> DataFrame:
-    """Feed the whole archive to ``job`` in waves of similar size, and return its final results.
+    """Feed the whole archive to ``job`` in waves of bounded size, and return its final results.
 
-    ``deliver`` puts a wave where the job's source finds it. Waves follow the whole number
-    ``order``, and rows that tie stay together. The job stops after each wave and resumes from its
-    checkpoint for the next, so it never sees a wave that is half delivered.
+    A wave has about ``MAX_WAVE_ROWS`` rows at most, by default one small task for each core. So a
+    longer archive means more waves, never more state.
+
+    ``deliver`` puts a wave where the job's source finds it. Waves follow ``order``, and rows that
+    tie stay together. The job stops after each wave and resumes from its checkpoint for the next,
+    so it never sees a wave that is half delivered.
     """
-    fractions = [wave / n_waves for wave in range(n_waves)]
-    n_rows, starts = archive.agg(F.count("*"), F.percentile_approx(order, fractions, 100)).first()
-    starts = starts or [0]
+    spark, n_rows = job.spark, archive.count()
+    by_cores = SMALLEST_TASK_ROWS * spark.sparkContext.defaultParallelism
+    n_waves = max(MIN_WAVES, math.ceil(n_rows / int(spark.conf.get(MAX_WAVE_ROWS, str(by_cores)))))
+    waves = archive.repartitionByRange(n_waves, order).withColumn("wave", F.spark_partition_id())
+    folder = new_folder(spark, "waves")
+    waves.write.partitionBy("wave").parquet(folder)
+    waves = spark.read.schema(waves.schema).parquet(folder)
+
     # A stream keeps the number of partitions that it starts with, and cannot adapt it to its data.
-    settings = {"spark.sql.shuffle.partitions": str(tasks_for(job.spark, n_rows // n_waves))}
-    if is_on_local_disk(job.spark, job.folder):
+    settings = {"spark.sql.shuffle.partitions": str(tasks_for(spark, n_rows // n_waves))}
+    if is_on_local_disk(spark, job.folder):
         settings |= _LOCAL_DISK
-    with session_settings(job.spark, settings):
-        for start, end in pairwise(starts):
-            deliver(archive.where((order >= start) & (order < end)))
-            job.catch_up(more_follows=True)
-        deliver(archive.where(order >= starts[-1]))
+    with session_settings(spark, settings):
+        for number in range(n_waves):
+            if number:
+                job.catch_up(more_follows=True)
+            deliver(waves.where(F.col("wave") == number).drop("wave"))
         job.finish()
     return job.read()
