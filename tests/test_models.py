@@ -165,3 +165,13 @@ def test_a_hidden_stretch_is_recovered_from_the_lane(spark, start_lon):
     # The straight line between the ends misses by 11 km.
     assert len(path) > 10
     assert max(misses) < 500
+
+
+def test_a_lane_of_one_other_vessel_is_followed_far_out_of_the_first_patch(spark):
+    detour = passage(1, 2.6, 10.3, wait=600, steps=200)
+    # The vessel itself has often gone straight, but that must not vouch for its own silence.
+    own = [(0, t + 10**5 * n, *at) for n in range(3) for _, t, *at in passage(0, 0.0, 10.3)]
+    silent = [(0, 10**6, 10.3, 0.0), (0, 10**6 + 120_000, 10.7, 0.0)]
+    filled = fill_gaps(cleaned(spark, detour + own + silent)).where("id = 0 AND leg_seq = 4")
+    path = values(filled, "lat", "method")
+    assert path[-1] == (pytest.approx(2.6, abs=0.05), "lanes")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +41,11 @@ def key_to_cell(key: ColumnLike) -> tuple[Column, Column]:
     return (x - CELL_ORIGIN).cast("int"), (y - CELL_ORIGIN).cast("int")
 
 
+def cells_of_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`key_to_cell` for use inside a task."""
+    return (keys >> _KEY_BITS) - CELL_ORIGIN, keys % (1 << _KEY_BITS) - CELL_ORIGIN
+
+
 def keys_around(key: int) -> list[int]:
     """A :func:`cell_key` and those of the eight cells around it."""
     return [key + (east << _KEY_BITS) + north for east in (-1, 0, 1) for north in (-1, 0, 1)]

@@ -1,136 +1,188 @@
 """Reconstructing a vessel's likely path through a silence from the lanes that others sailed.
 
 The path is the cheapest chain of links between the two known positions, where a link costs its
-length, and less the more vessels have used it. Longer gaps are routed on coarser grids, so every
-search stays within a patch of three by three tiles, however far the vessel went.
+length, and less the more vessels have used it. The vessel's own passages never count.
+
+Each search sees a patch of three by three tiles. It starts on the finest grid that holds both ends,
+and if the lanes run out of the patch before they arrive, it is repeated on the next coarser one.
+The last patch is the whole globe.
 """
 
 from __future__ import annotations
 
+import math
+from collections import ChainMap
+from collections.abc import Mapping
+from functools import partial, reduce
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import angle_change, great_circle_m
-from wakeline.functions.grid import key_of_position, key_to_cell, keys_around
+from wakeline.functions.grid import cells_of_keys, key_of_position, key_to_cell, keys_around
 from wakeline.functions.numbers import interpolate
-from wakeline.operators.lanes import as_links, link_length_m, nearest_first
+from wakeline.operators.lanes import Links, as_links, link_length_m, nearest_first
 from wakeline.operators.steps import STILL_SPEED, elapsed, true_step_m
 from wakeline.scaling.ordered import OrderedGroups
-from wakeline.scaling.skew import Lookup, join_lookup
+from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
+from wakeline.settings import DEFAULT_SETTINGS
 
 # The tile sizes in degrees. Each divides 360, so that tiles close around the globe.
 TILE_DEGREES = (1, 4, 20, 120)
 TILE_CELLS = 64
-# With two vessels on a link, at least one is not the vessel whose gap is being filled.
-MIN_VESSELS = 2
 # What it costs to reach the lanes from a neighbouring cell, in metres per degree of cell size.
 JOINING_COST = 400_000
+# The cost of a metre falls from the sum of these, for one vessel, towards the first, for many.
+BASE_COST, DOUBT_COST = 0.25, 2.0
 SEARCHES_PER_TASK = 64
 
-_ENDS = ["tile_degrees", "origin", "target"]
-_PATCH = ["tile_degrees", "tile_x", "tile_y"]
-_PATHS = (
-    "tile_degrees int, origin bigint, target bigint, "
-    "path array<struct<lon: double, lat: double, pace: double>>"
-)
+_GAP = ["id", "leg_seq"]
+_LINK = ["origin", "target"]
+_PATCH = ["tile_x", "tile_y"]
+# What a vessel contributes to a link: its mean end position and seconds per metre, and a count.
+_SHARES = ["lon", "lat", "pace", "n_vessels"]
+_PATHS = "gap bigint, path array<struct<lon: double, lat: double, pace: double>>, ran_out boolean"
 
 
-def fill_gaps(cleaned: OrderedGroups) -> DataFrame:
+def fill_gaps(cleaned: OrderedGroups, max_speed: float = DEFAULT_SETTINGS.max_speed) -> DataFrame:
     """Waypoints through each silence, from the last position before it to the first after it.
 
     ``leg_seq`` is the leg that follows. ``estimated_t`` spreads the silence over the path, going
-    slower where others did. ``method`` is ``lanes``, or ``direct`` where no lane leads between the
-    ends or they are too close for one.
+    slower where others did. ``method`` is ``lanes``, or ``direct`` where the ends are too close for
+    a lane, or none leads between them that is cheap enough to sail at ``max_speed``.
     """
     steps = materialize(
         cleaned.rows()
         .where(F.col("prev_t").isNotNull())
-        .select("id", "leg_seq", "is_start", "prev_t", "t", "prev_lon", "prev_lat", "lon", "lat")
+        .select(*_GAP, "is_start", "prev_t", "t", "prev_lon", "prev_lat", "lon", "lat")
+        .withColumn("gap", F.monotonically_increasing_id())
     )
-    span = F.greatest(
-        F.abs(angle_change("prev_lon", "lon")), F.abs(F.col("lat") - F.col("prev_lat"))
+    east, north = angle_change("prev_lon", "lon"), F.col("lat") - F.col("prev_lat")
+    span = F.least(F.greatest(F.abs(east), F.abs(north)) / 0.75, F.lit(TILE_DEGREES[-1]))
+    gaps = steps.where("is_start")
+    waiting = gaps.withColumn("max_cost", elapsed() * max_speed * (BASE_COST + DOUBT_COST))
+    paths = []
+    for size in TILE_DEGREES:
+        found = materialize(_find_paths(waiting.where(span <= size), steps, size))
+        paths.append(found.where(F.col("path").isNotNull()).drop("ran_out"))
+        unfinished = waiting.join(found.where("ran_out"), "gap", "left_semi")
+        waiting = materialize(waiting.where(span > size).unionByName(unfinished))
+        if waiting.isEmpty():
+            break
+    return _waypoints(gaps.join(reduce(DataFrame.unionByName, paths), "gap", "left"))
+
+
+def _find_paths(gaps: DataFrame, steps: DataFrame, tile_degrees: int) -> DataFrame:
+    """Bring each patch's gaps together with its links. A busy patch gets several tasks.
+
+    A task gets the sums of all vessels' shares in each link, and as ``own`` rows the shares of the
+    vessels whose gaps it fills.
+    """
+    requests = _moves(gaps, tile_degrees).withColumns(_tile(tile_degrees))
+    n_tasks = F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("n_tasks")
+    requests = join_lookup(requests, requests.groupBy(*_PATCH).agg(n_tasks), _PATCH)
+    task = F.pmod(F.xxhash64(*_GAP), "n_tasks").alias("task")
+    vessel = F.col("id").cast("string").alias("own")
+    requests = materialize(requests.select(*_PATCH, task, vessel, "gap", *_LINK, "max_cost"))
+
+    pace = 1 / F.avg(F.greatest(true_step_m() / elapsed(), F.lit(STILL_SPEED)))
+    shares = materialize(
+        _moves(steps.where(~F.col("is_start")), tile_degrees)
+        .groupBy(*_LINK, vessel)
+        .agg(F.avg("lon"), F.avg("lat"), pace, F.lit(1.0))
+        .toDF(*_LINK, "own", *_SHARES)
     )
-    fitting = (F.when(span <= 0.75 * size, size) for size in TILE_DEGREES)
-    gaps = _on_grid(steps.where("is_start"), F.coalesce(*fitting, F.lit(TILE_DEGREES[-1])))
-
-    moved = gaps.where(F.col("origin") != F.col("target"))
-    requests = materialize(moved.select(*_ENDS).distinct().withColumns(_tile()))
-    paths = _find_paths(requests, steps.where(~F.col("is_start")))
-    return _waypoints(join_lookup(gaps, paths, _ENDS))
-
-
-def _find_paths(requests: DataFrame, steps: DataFrame) -> DataFrame:
-    """Bring each patch's requests together with its links. A busy patch gets several tasks."""
-    sizes = [row.tile_degrees for row in requests.select("tile_degrees").distinct().collect()]
-    n_tasks = F.ceil(F.count_distinct("origin") / SEARCHES_PER_TASK)
-    patches = Lookup.of(requests.groupBy(*_PATCH).agg(n_tasks.alias("n_tasks")), _PATCH)
-    one_task = F.pmod(F.xxhash64("origin"), "n_tasks")
-    every_task = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))
-    wanted = patches.join(requests, "inner").withColumn("task", one_task)
-    links = patches.join(_links_by_patch(steps, sizes), "inner").withColumn("task", every_task)
-    together = wanted.groupBy(*_PATCH, "task").cogroup(links.groupBy(*_PATCH, "task"))
-    return together.applyInPandas(_route_patch, _PATHS)
-
-
-def _on_grid(steps: DataFrame, tile_degrees: Column) -> DataFrame:
-    per_degree = TILE_CELLS / F.col("tile_degrees")
-    return steps.withColumn("tile_degrees", tile_degrees).withColumns(
-        {
-            "origin": key_of_position("prev_lon", "prev_lat", per_degree),
-            "target": key_of_position("lon", "lat", per_degree),
-        }
+    sums = shares.groupBy(*_LINK).agg(*(F.sum(name).alias(name) for name in _SHARES))
+
+    def sent(links: DataFrame, address: list[str]) -> DataFrame:
+        around = (
+            links.withColumn("length", link_length_m(*_LINK, TILE_CELLS / tile_degrees))
+            .withColumn("east", F.explode(F.lit([-1, 0, 1])))
+            .withColumn("north", F.explode(F.lit([-1, 0, 1])))
+            .withColumns(_tile(tile_degrees, F.col("east"), F.col("north")))
+        )
+        tasks = requests.select(*address, F.col("task").alias("to_task")).distinct()
+        return join_lookup(around, tasks, address, "inner")
+
+    links = sent(sums, _PATCH).unionByName(sent(shares, [*_PATCH, "own"]), True)
+    together = requests.groupBy(*_PATCH, "task").cogroup(links.groupBy(*_PATCH, "to_task"))
+    return together.applyInPandas(
+        lambda wanted, offered: _route_patch(wanted, offered, tile_degrees), _PATHS
     )
 
 
-def _tile(east: Column | int = 0, north: Column | int = 0) -> dict[str, Column]:
+def _moves(steps: DataFrame, tile_degrees: int) -> DataFrame:
+    """The steps that lead from one cell, their ``origin``, to another, their ``target``."""
+    per_degree = TILE_CELLS / tile_degrees
+    ends = {
+        "origin": key_of_position("prev_lon", "prev_lat", per_degree),
+        "target": key_of_position("lon", "lat", per_degree),
+    }
+    return steps.withColumns(ends).where(F.col("origin") != F.col("target"))
+
+
+def _tile(tile_degrees: int, east: Column | int = 0, north: Column | int = 0) -> dict[str, Column]:
     """The tile of a row's ``origin``, or one of its neighbours."""
     x, y = (F.floor(index / TILE_CELLS) for index in key_to_cell("origin"))
-    return {"tile_x": F.pmod(x + east, F.floor(360 / F.col("tile_degrees"))), "tile_y": y + north}
+    return {"tile_x": F.pmod(x + east, F.lit(360 // tile_degrees)), "tile_y": y + north}
 
 
-def _links_by_patch(steps: DataFrame, sizes: list[int]) -> DataFrame:
-    """The links with their cost, mean end position and seconds per metre, in nine patches each."""
-    n_vessels = F.col("n_vessels")
-    length_m = link_length_m("origin", "target", TILE_CELLS / F.col("tile_degrees"))
-    return (
-        _on_grid(steps, F.explode(F.lit(sizes).cast("array<int>")))
-        .where(F.col("origin") != F.col("target"))
-        .groupBy(*_ENDS)
-        .agg(
-            F.count_distinct("id").alias("n_vessels"),
-            F.avg("lon").alias("lon"),
-            F.avg("lat").alias("lat"),
-            (1 / F.avg(F.greatest(true_step_m() / elapsed(), F.lit(STILL_SPEED)))).alias("pace"),
-        )
-        .where(n_vessels >= MIN_VESSELS)
-        .withColumn("cost", length_m * (0.25 + 2 / F.sqrt(n_vessels)))
-        .withColumn("east", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("north", F.explode(F.lit([-1, 0, 1])))
-        .withColumns(_tile(F.col("east"), F.col("north")))
-        .select(*_PATCH, "origin", "target", "cost", "lon", "lat", "pace")
-    )
+def _route_patch(requests: pd.DataFrame, links: pd.DataFrame, tile_degrees: int) -> pd.DataFrame:
+    """Search for each request on the links that remain when its own vessel's shares are gone."""
+    sums = links[links["own"].isna()]
+    lengths, shares = dict(zip(_ends(sums), sums["length"])), _shares_by_link(sums)
 
+    def cost(link: tuple[int, int], n_vessels: float) -> float:
+        return lengths[link] * (BASE_COST + DOUBT_COST / math.sqrt(n_vessels))
 
-def _route_patch(requests: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """The positions between the ends of each request that can be routed; one search per origin."""
-    network = as_links(links["origin"], links["target"], links["cost"])
-    arrival = links.set_index(["origin", "target"])[["lon", "lat", "pace"]].to_dict("index")
+    network = as_links(sums["origin"], sums["target"], map(cost, lengths, sums["n_vessels"]))
+    own_shares = {vessel: _shares_by_link(own) for vessel, own in links.groupby("own")}
     found = []
-    for (size, origin), targets in requests.groupby(["tile_degrees", "origin"])["target"]:
-        joining = JOINING_COST * size / TILE_CELLS
-        starts = {cell: joining * (cell != origin) for cell in keys_around(origin)}
-        cost_to, via = {}, {}
-        for cell, cost, previous in nearest_first(network, starts):
-            cost_to[cell], via[cell] = cost, previous
-        for target in targets:
-            exits = cost_to.keys() & keys_around(target)
-            if exits:
-                _, last = min((cost_to[cell] + joining * (cell != target), cell) for cell in exits)
-                path = [arrival[link] for link in _links_to(last, via) if link[1] != target]
-                found.append((size, origin, target, path or None))
-    return pd.DataFrame(found, columns=[*_ENDS, "path"])
+    for vessel, wanted in requests.groupby("own"):
+        rest = {link: shares[link] - own for link, own in own_shares.get(vessel, {}).items()}
+        others, thinned = ChainMap(rest, shares), {}
+        for origin, _ in rest:
+            onward = ((target, others[origin, target][-1]) for target, _ in network[origin])
+            thinned[origin] = [(target, cost((origin, target), n)) for target, n in onward if n]
+        search = partial(_cheapest_chain, network | thinned, tile_degrees)
+        for request in wanted.itertuples():
+            chain, ran_out = search(request.origin, request.target, request.max_cost)
+            means = (others[link] / others[link][-1] for link in chain if link[1] != request.target)
+            path = [dict(zip(_SHARES[:-1], mean.tolist())) for mean in means]
+            found.append((request.gap, path or None, ran_out))
+    return pd.DataFrame(found, columns=["gap", "path", "ran_out"])
+
+
+def _ends(links: pd.DataFrame) -> list[tuple[int, int]]:
+    return list(zip(links["origin"], links["target"]))
+
+
+def _shares_by_link(links: pd.DataFrame) -> Mapping[tuple[int, int], np.ndarray]:
+    return dict(zip(_ends(links), links[_SHARES].to_numpy()))
+
+
+def _cheapest_chain(
+    network: Links, tile_degrees: int, origin: int, target: int, max_cost: float
+) -> tuple[list[tuple[int, int]], bool]:
+    """The links from near ``origin`` to near ``target``, or else whether a lane left the patch."""
+    joining = JOINING_COST * tile_degrees / TILE_CELLS
+    starts = {cell: joining * (cell != origin) for cell in keys_around(origin)}
+    exits = {cell: joining * (cell != target) for cell in keys_around(target)}
+    via, best_cost, best_exit = {}, max_cost + 2 * joining, None
+    for cell, cost, previous in nearest_first(network, starts):
+        if cost > best_cost:
+            break
+        via[cell] = previous
+        if cell in exits and cost + exits[cell] < best_cost:
+            best_cost, best_exit = cost + exits[cell], cell
+    if best_exit is not None:
+        return _links_to(best_exit, via), False
+    tiles = np.array(cells_of_keys(np.array([origin, *via]))) // TILE_CELLS
+    east, north = tiles - tiles[:, :1]
+    return [], bool((((east + 1) % (360 // tile_degrees) > 2) | (abs(north) > 1)).any())
 
 
 def _links_to(cell: int, via: dict[int, int]) -> list[tuple[int, int]]:

@@ -37,7 +37,10 @@ _ROUTE = [*_PORTS, "route_no"]
 
 
 def trace_voyages(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
-    """The passages between calls at two different ports within one leg, with their ``stations``."""
+    """All passages between calls at two different ports, with their ``stations``.
+
+    One that is not ``unbroken`` spans a silence, across which its course is taken to be straight.
+    """
     start, end = F.col("last_call"), F.col("next_call")
     length_m = end["log_m"] - start["log_m"]
 
@@ -51,7 +54,7 @@ def trace_voyages(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
         wrap_lon(F.col("prev_lon") + angle_change("prev_lon", "lon") * share).alias("lon"),
         interpolate("prev_lat", "lat", share).alias("lat"),
     )
-    on_voyage = (start["port_id"] != end["port_id"]) & (start["leg_seq"] == end["leg_seq"])
+    on_voyage = start["port_id"] != end["port_id"]
     passes_station = on_voyage & (F.col("t") <= end["t"]) & (F.floor(before) < F.floor(after))
     logged = add_port(cleaned, ports).with_running_sums(log_m=true_step_m()).with_previous("log_m")
     return materialize(
@@ -70,18 +73,19 @@ def trace_voyages(cleaned: OrderedGroups, ports: DataFrame) -> DataFrame:
         )
         .agg(
             F.max(length_m).alias("length_m"),
+            F.bool_and(start["leg_seq"] == end["leg_seq"]).alias("unbroken"),
             F.sort_array(F.collect_list(station)).alias("stations"),
         )
     )
 
 
 def learn_routes(voyages: DataFrame, min_voyages: int = 2) -> DataFrame:
-    """The routes of each ordered pair of ports; ``route_no`` 0 is the most used.
+    """The routes of the unbroken voyages from port to port; ``route_no`` 0 is the most used.
 
     ``centre`` holds the mean position of each station. ``width_m`` is four times the typical
     distance of the route's voyages from it: a corridor that holds nearly all of them.
     """
-    binned = voyages.withColumn("bin", F.floor(_swing() / SWING_BIN))
+    binned = voyages.where("unbroken").withColumn("bin", F.floor(_swing() / SWING_BIN))
     # Swings are clipped, so a pair of ports has about a hundred bins at most.
     pair = Window.partitionBy(*_PORTS)
     n = F.col("n")

@@ -57,7 +57,7 @@ def route_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(
         routes.assign_routes(voyages, routes.learn_routes(voyages)),
         "shipid depart_t arrive_t from_port_id to_port_id length_m route_no deviation_m on_route "
-        "n_voyages width_m centre_line",
+        "n_voyages width_m centre_line unbroken",
     )
 
 
