@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import great_circle_m
 from wakeline.functions.grid import cube_of, cubes_within
 from wakeline.functions.times import utc_date
+from wakeline.scaling.skew import Lookup
 from wakeline.scaling.workspace import materialize
 
+# A box with more pairs of rows than this is compared in several tasks.
+PAIRS_PER_SALT = 250_000
+_BOX = ["_cube", "_slot"]
 
-def find_encounters(
+
+def find_contacts(
     positions: DataFrame, max_dist_m: float = 500, max_apart_s: int = 60
 ) -> DataFrame:
-    """Per vessel pair and UTC day, the pairs of their rows that are close in space and time.
+    """Each pair of rows of two vessels that are close in space and time, the earlier one first.
 
-    Rows meet only in boxes of space and time that are a few times the size of those limits.
-    However long a vessel's track or however busy a place, a box holds only what physically fits
-    into it. The earlier row of a pair does the looking, so each pair is found once.
+    Rows meet only in boxes of space and time that are a few times the size of those limits. The
+    rows of a crowded box are dealt over salts, and whoever looks into it visits every salt.
     """
     cube_m, slot_s = 4.0 * max_dist_m, 2 * max_apart_s
     positions = materialize(positions.select("id", "t", "lon", "lat"))
@@ -33,10 +37,35 @@ def find_encounters(
     )
     comes_first = (t < other_t) | ((t == other_t) & (F.col("id") < F.col("other_id")))
     return (
-        seekers.join(others, ["_cube", "_slot"])
+        _join_boxes(seekers, others)
         .where((F.col("id") != F.col("other_id")) & comes_first & (other_t - t <= max_apart_s))
         .withColumn("dist_m", great_circle_m("lon", "lat", "other_lon", "other_lat"))
         .where(F.col("dist_m") <= max_dist_m)
+        .select("id", "t", "other_id", "other_t", "dist_m")
+    )
+
+
+def _join_boxes(seekers: DataFrame, others: DataFrame) -> DataFrame:
+    wanted = F.least(F.ceil(F.count("*") ** 2 / PAIRS_PER_SALT), F.count("*")).alias("_salts")
+    crowded = Lookup.of(others.groupBy(*_BOX).agg(wanted).where(F.col("_salts") > 1), _BOX)
+    if not crowded.n_rows:
+        return seekers.join(others, _BOX)
+    n_salts, keys = F.coalesce("_salts", F.lit(1)), [*_BOX, "_salt"]
+    seekers = crowded.join(seekers).withColumn("_salt", F.explode(F.sequence(F.lit(1), n_salts)))
+    own_salt = 1 + F.pmod(F.xxhash64("other_id", "other_t"), n_salts)
+    others = crowded.join(others).withColumn("_salt", own_salt)
+    # Spark would merge the salts again, because it sizes tasks by their input and not their work.
+    n_tasks = int(others.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return seekers.repartition(n_tasks, *keys).join(others.repartition(n_tasks, *keys), keys)
+
+
+def find_encounters(
+    positions: DataFrame, max_dist_m: float = 500, max_apart_s: int = 60
+) -> DataFrame:
+    """The results of :func:`find_contacts`, summed up per vessel pair and UTC day."""
+    t = F.col("t")
+    return (
+        find_contacts(positions, max_dist_m, max_apart_s)
         .groupBy(
             F.least("id", "other_id").alias("id_a"),
             F.greatest("id", "other_id").alias("id_b"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import great_circle_m, valid_position, wrap_lon
-from wakeline.functions.grid import cell_centre, key_of_position, key_to_cell
+from wakeline.functions.grid import cell_centre, cell_key, key_of_position, key_to_cell
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.workspace import materialize
 
@@ -69,10 +69,14 @@ def shortest_distances(
         "cell", F.lit(0.0).alias("distance"), F.lit(True).alias("is_new")
     )
     for shift in itertools.cycle((tile_cells // 4, 3 * tile_cells // 4)):
-        tile = [F.floor((index + shift) / tile_cells) for index in key_to_cell("origin")]
+        indices = (F.floor((index + shift) / tile_cells) for index in key_to_cell("origin"))
+        tiled = links.withColumn("tile", cell_key(*indices))
+        reached = known.withColumnRenamed("cell", "target")
+        active = tiled.join(reached.where("is_new"), "target").select("tile").distinct()
         offers = (
-            links.join(known.withColumnRenamed("cell", "target"), "target", "left")
-            .groupBy(*tile)
+            tiled.join(active, "tile", "left_semi")
+            .join(reached, "target", "left")
+            .groupBy("tile")
             .applyInPandas(_solve_tile, "cell bigint, offer double")
         )
         before, offer = F.min("distance"), F.min("offer")
@@ -112,12 +116,7 @@ def nearest_first(links: Links, starts: Mapping[int, float]) -> Iterator[tuple[i
 
 
 def _solve_tile(links: pd.DataFrame) -> pd.DataFrame:
-    offers = []
-    if links["is_new"].any():
-        known = links.dropna(subset="distance")
-        backwards = as_links(links["target"], links["origin"], links["length"])
-        offers = [
-            found[:2]
-            for found in nearest_first(backwards, dict(zip(known["target"], known["distance"])))
-        ]
-    return pd.DataFrame(offers, columns=["cell", "offer"])
+    known = links.dropna(subset="distance")
+    backwards = as_links(links["target"], links["origin"], links["length"])
+    found = nearest_first(backwards, dict(zip(known["target"], known["distance"])))
+    return pd.DataFrame([(cell, offer) for cell, offer, _ in found], columns=["cell", "offer"])

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.grid import cell_key, key_of_position, key_to_cell
 from wakeline.scaling.ordered import OrderedGroups
-from wakeline.scaling.skew import join_lookup
+from wakeline.scaling.skew import Lookup, join_lookup
 from wakeline.scaling.workspace import materialize
 
 # If a typical cell is part of no more shapes than this, a single threshold will do.
@@ -131,11 +132,12 @@ def _similar_shapes(seekers: DataFrame, cells: DataFrame, threshold: float) -> D
         .distinct()
     )
 
-    tiles = _as_bitmaps(cells)
+    tiles = Lookup.of(_as_bitmaps(cells), ["shape"])
+    other_key = ["other_shape", "tile"]
+    other_tiles = replace(tiles, table=tiles.table.toDF(*other_key, "other_bits"), on=other_key)
     shared = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
     return (
-        candidates.join(tiles, "shape")
-        .join(tiles.toDF("other_shape", "tile", "other_bits"), ["other_shape", "tile"])
+        other_tiles.join(tiles.join(materialize(candidates), "inner"), "inner")
         .groupBy("shape", "other_shape", "sizes")
         .agg((shared / (F.col("sizes") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
