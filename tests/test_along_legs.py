@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import cleaned, metres, values
+from wakeline.operators import simplify as simplification
 from wakeline.operators.kalman import filter_positions
 from wakeline.operators.polylines import arrivals_on_hull, chord_distances
 from wakeline.operators.simplify import simplify
@@ -55,6 +56,16 @@ def test_kalman_filter_matches_the_matrix_form(spark, either_path):
     assert set(actual[40:46]) == {(1234.5, -6789.0)}
 
 
+@pytest.mark.parametrize("seconds", [1, 60])
+def test_kalman_lanes_join_up_along_a_long_leg(spark, seconds):
+    times = np.arange(700) * seconds
+    positions = 2e7 + 5 * times + np.random.default_rng(5).normal(0, 50, len(times))
+    rows = [(1, t, x, 0.0) for t, x in zip(times.tolist(), positions.tolist())]
+    filtered = filter_positions(cleaned(spark, rows, project=False)).rows()
+    expected = kalman_with_matrices(times, positions)
+    np.testing.assert_allclose(values(filtered, "x_filtered", by="t"), expected, rtol=0, atol=1e-6)
+
+
 def strands_one_by_one(leg):
     tips, strands = [], []
     for _, t, lon, lat in leg:
@@ -122,8 +133,11 @@ def awkward_shapes():
     return sorted(rows + later_legs)
 
 
-@pytest.mark.parametrize(("limit", "hull_budget"), [("1000", 1000), ("20", 1000), ("40", 0)])
-def test_simplification_matches_the_recursive_rule(spark, limit, hull_budget):
+@pytest.mark.parametrize(
+    ("limit", "hull_budget"), [("1000", 1000), ("20", 1000), ("40", 0), ("12", 0)]
+)
+def test_simplification_matches_the_recursive_rule(spark, monkeypatch, limit, hull_budget):
+    monkeypatch.setattr(simplification, "FAN_IN", 2)
     rows = awkward_shapes()
     with session_settings(spark, {MAX_GROUP_ROWS: limit}):
         kept = simplify(cleaned(spark, rows, project=False), hull_budget=hull_budget)
@@ -131,6 +145,17 @@ def test_simplification_matches_the_recursive_rule(spark, limit, hull_budget):
     assert actual == sorted(row for leg in split_at_gaps(rows) for row in douglas_peucker(leg))
 
 
+def test_a_shuttle_takes_few_rounds_however_large_its_hulls(spark, monkeypatch):
+    rounds, cut = [], simplification._cut
+    monkeypatch.setattr(simplification, "_cut", lambda *given: rounds.append(1) or cut(*given))
+    crossing = [(0.0, 0.0), (500.0, 10.0), (1000.0, 0.0), (500.0, -10.0)]
+    rows = [(1, t, *position) for t, position in enumerate(crossing * 100)]
+    with session_settings(spark, {MAX_GROUP_ROWS: "20"}):
+        kept = simplify(cleaned(spark, rows, project=False), hull_budget=0)
+        assert values(kept, "id", "t", "x", "y") == sorted(douglas_peucker(rows))
+    assert len(rounds) <= 3
+
+
 GRID_POINTS = st.builds(complex, st.integers(-4, 4), st.integers(-4, 4))
 
 

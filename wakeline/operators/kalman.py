@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.recurrence import Arrays, Recurrence
 
+LANE_ROWS = 32
+SETTLED_WITHIN = 1e-13
+
 
 @dataclass(frozen=True)
 class KalmanFilter(Recurrence):
@@ -35,35 +38,50 @@ class KalmanFilter(Recurrence):
     )
 
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
-        noise, measured = self.acceleration_noise, self.position_variance
-        state = initial = (0.0, 0.0, 0.0, 0.0, measured, 0.0, self.velocity_variance)
-        states = []
-        steps = zip(settled.tolist(), *(rows[name].tolist() for name in self.inputs))
-        for place, (known, is_start, dt, dx, dy) in enumerate(steps):
-            if known:
-                state = tuple(float(rows[name][place]) for name in self.outputs)
-            elif is_start:
-                state = initial
-            else:
-                off_x, off_y, vx, vy, var_pos, cov, var_vel = state
-                var_pos += dt * (2 * cov + dt * (var_vel + noise * dt / 3))
-                cov += dt * (var_vel + noise * dt / 2)
-                var_vel += noise * dt
-                miss_x, miss_y = off_x + vx * dt - dx, off_y + vy * dt - dy
-                trust, gain = measured / (var_pos + measured), cov / (var_pos + measured)
-                state = (
-                    trust * miss_x,
-                    trust * miss_y,
-                    vx - gain * miss_x,
-                    vy - gain * miss_y,
-                    trust * var_pos,
-                    trust * cov,
-                    var_vel - gain * cov,
-                )
-            states.append(state)
-        for name, values in zip(self.outputs, np.array(states).T):
+        """Cut the rows into lanes and advance all lanes together, one step at a time.
+
+        A lane that starts inside a leg runs again until the state handed to it stops changing.
+        The filter soon forgets how it began, so that takes a few sweeps however long the leg is.
+        """
+        is_given = settled | rows["is_start"]
+        initial = (0.0, 0.0, 0.0, 0.0, self.position_variance, 0.0, self.velocity_variance)
+        states = np.where(settled, [rows[name] for name in self.outputs], np.c_[list(initial)])
+        steps = np.array([rows[name] for name in ("dt", "dx", "dy")])
+
+        places = np.arange(len(settled))
+        since_given = places - np.maximum.accumulate(np.where(is_given, places, 0))
+        firsts = np.flatnonzero(since_given % LANE_ROWS == 1)
+        stops = np.append(np.flatnonzero(is_given), len(places))
+        sizes = np.minimum(stops[np.searchsorted(stops, firsts)] - firsts, LANE_ROWS)
+        handed = np.full((len(states), len(firsts)), np.inf)
+        while any(stale := (abs(states[:, firsts - 1] - handed) > SETTLED_WITHIN).any(axis=0)):
+            at, left = firsts[stale], sizes[stale]
+            handed[:, stale] = states[:, at - 1]
+            while len(at):
+                states[:, at] = self._advance(states[:, at - 1], *steps[:, at])
+                at, left = at[left > 1] + 1, left[left > 1] - 1
+        for name, values in zip(self.outputs, states):
             rows[name][:] = values
 
+    def _advance(
+        self, state: np.ndarray, dt: np.ndarray, dx: np.ndarray, dy: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        noise, measured = self.acceleration_noise, self.position_variance
+        off_x, off_y, vx, vy, var_pos, cov, var_vel = state
+        var_pos = var_pos + dt * (2 * cov + dt * (var_vel + noise * dt / 3))
+        cov = cov + dt * (var_vel + noise * dt / 2)
+        miss_x, miss_y = off_x + vx * dt - dx, off_y + vy * dt - dy
+        trust, gain = measured / (var_pos + measured), cov / (var_pos + measured)
+        return (
+            trust * miss_x,
+            trust * miss_y,
+            vx - gain * miss_x,
+            vy - gain * miss_y,
+            trust * var_pos,
+            trust * cov,
+            var_vel + noise * dt - gain * cov,
+        )
+
     def remember(self, rows: Arrays) -> np.ndarray:
         return np.array([len(rows["dt"]) - 1])
 

@@ -6,7 +6,8 @@ certain to keep, until its stretches fit; the result is the same as for the uncu
 The row farthest from a chord always lies on the convex hull of its neighbours. So each block of a
 long stretch sends only its hull to the task that looks for cuts. That task goes on cutting for as
 long as the hulls prove its choices, which gets through the thousands of turns of a shuttle ferry
-in one Spark job instead of one job each.
+in one Spark job instead of one job each. Where the hulls are too many for that task, those far from
+the start of the stretch are first merged, level by level, into a few.
 
 A *stretch* runs from row ``first`` to row ``last`` of a vessel, and its chord from (``x1``, ``y1``)
 to (``x2``, ``y2``).
@@ -22,17 +23,19 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.polylines import arrivals_on_hull, chord_distances, douglas_peucker
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.recurrence import group_numbers
 from wakeline.scaling.skew import Lookup, max_group_rows
-from wakeline.scaling.workspace import materialize
+from wakeline.scaling.workspace import materialize, materialize_counting
 
-# The most hull rows that the blocks of one stretch may send, together.
+# A stretch's hulls are sent one by one up to this many rows, and for FAN_IN blocks at least.
 HULL_BUDGET = 1_000_000
+FAN_IN = 32
+_BLOCK = ["id", "first", "block"]
 
 
 def simplify(
@@ -87,8 +90,8 @@ def _in_short_stretches(legs: OrderedGroups, tolerance_m: float, hull_budget: in
     Of a long stretch that is ``straight`` within the tolerance, only the two ends remain.
     """
     numbered = legs.with_running_sums(n=F.lit(1))
-    rows = materialize(numbered.heavy)
-    block_rows = max(max_group_rows(rows.sparkSession), math.ceil(rows.count() / legs.n_slices))
+    rows, (n_rows,) = materialize_counting(numbered.heavy, F.count("*"))
+    block_rows = max(max_group_rows(rows.sparkSession), math.ceil(n_rows / legs.n_slices))
     chord = (
         pick(axis, "n").alias(f"{axis}{end}")
         for end, pick in ((1, F.min_by), (2, F.max_by))
@@ -124,10 +127,6 @@ def _cut(
     def block_of(name: str) -> Column:
         return F.floor(F.col(name) / block_rows)
 
-    def outline(block: pd.DataFrame) -> pd.DataFrame:
-        n_blocks = (block["last"].iloc[0] - block["first"].iloc[0]) // block_rows + 1
-        return _outline(block.sort_values("n"), hull_budget // n_blocks)
-
     def cut(outlines: pd.DataFrame) -> pd.DataFrame:
         return _cut_while_certain(outlines.sort_values("n"), tolerance_m)
 
@@ -142,28 +141,50 @@ def _cut(
         .where(F.col("n").between(F.col("first"), F.col("last")))
         .withColumn("sent", F.lit("all"))
     )
-    outlines = members.groupBy("id", "first", "block").applyInPandas(outline, members.schema)
+    outlines, (n_rows, n_blocks) = materialize_counting(
+        members.groupBy(*_BLOCK).applyInPandas(_outline, members.schema),
+        F.count("*"),
+        F.max(block_of("last") - block_of("first")),
+    )
+    if n_rows > hull_budget and n_blocks > FAN_IN:
+        outlines = _merge_far_hulls(outlines, n_blocks, hull_budget)
     return outlines.groupBy("id", "first").applyInPandas(cut, stretches.schema)
 
 
-def _outline(block: pd.DataFrame, budget: int) -> pd.DataFrame:
-    """What a block has ``sent``: all rows at a stretch's end, else its hull, else its best row."""
+def _outline(block: pd.DataFrame) -> pd.DataFrame:
+    """What a block has ``sent``: all rows at a stretch's end, or else every arrival on its hull."""
+    block = block.sort_values("n")
     if block["n"].iloc[0] == block["first"].iloc[0] or block["n"].iloc[-1] == block["last"].iloc[0]:
         return block
-    points = _positions(block)
-    on_hull = arrivals_on_hull(points)
-    if on_hull.sum() <= budget:
-        return block[on_hull].assign(sent="hull")
-    distance = chord_distances(points, _positions(block, "1"), _positions(block, "2"))
-    return block.iloc[[distance.argmax()]].assign(sent="best")
+    return block[arrivals_on_hull(_positions(block))].assign(sent="hull")
+
+
+def _merge_far_hulls(outlines: DataFrame, n_blocks: int, hull_budget: int) -> DataFrame:
+    """Leave each stretch about ``FAN_IN`` merged hulls beyond those that fit the budget."""
+    so_far = Window.partitionBy("id", "first").orderBy("block")
+    is_far = (F.sum("count").over(so_far) > hull_budget) & (F.rank().over(so_far) > FAN_IN)
+    sizes = outlines.where(F.col("sent") == "hull").groupBy(*_BLOCK).count()
+    # There are no more blocks than slices.
+    far_blocks = F.broadcast(materialize(sizes.withColumn("far", is_far).where("far")))
+    far, width = outlines.join(far_blocks, _BLOCK, "left_semi"), 1
+    while n_blocks > width * FAN_IN:
+        width *= FAN_IN
+        neighbours = far.groupBy("id", "first", F.floor(F.col("block") / width))
+        far = neighbours.applyInPandas(_merged_hull, far.schema)
+    return outlines.join(far_blocks, _BLOCK, "left_anti").unionByName(far)
+
+
+def _merged_hull(hulls: pd.DataFrame) -> pd.DataFrame:
+    """Neighbouring hulls as one, with only the first arrival at each of its points."""
+    firsts = hulls.sort_values("n").drop_duplicates(["x", "y"])
+    on_hull = firsts[arrivals_on_hull(_positions(firsts))]
+    return on_hull.assign(block=hulls["block"].min(), sent="merged")
 
 
 def _cut_while_certain(outlines: pd.DataFrame, tolerance_m: float) -> pd.DataFrame:
     """Cut one stretch as often as the outlines of its blocks allow."""
     points = _positions(outlines)
     block, sent = outlines["block"].to_numpy(), outlines["sent"].to_numpy()
-    whole = (0, len(points) - 1)
-    good_for_one_cut = (sent == "best").any()
 
     def unseen_at_most(place: int, first: int, last: int) -> float:
         """A bound on the distance of the rows that the block around ``place`` has not sent."""
@@ -172,13 +193,15 @@ def _cut_while_certain(outlines: pd.DataFrame, tolerance_m: float) -> pd.DataFra
         hull = points[slice(*np.searchsorted(block, [block[place], block[place] + 1]))]
         return chord_distances(hull, points[first], points[last]).max()
 
-    pending, finished = [whole], []
+    pending, finished = [(0, len(points) - 1)], []
     while pending:
         first, last = pending.pop()
         distance = chord_distances(points[first : last + 1], points[first], points[last])
         unseen = max(unseen_at_most(end, first, last) for end in (first, last))
-        out_of_evidence = good_for_one_cut and (first, last) != whole
-        if out_of_evidence or unseen > max(distance.max(), tolerance_m):
+        if sent[first] == "merged":
+            # A later arrival that was not sent could tie with the farthest row, and come first.
+            unseen = np.nextafter(unseen, np.inf)
+        if unseen > max(distance.max(), tolerance_m):
             finished.append((first, last, False))
         elif distance.max() <= tolerance_m:
             finished.append((first, last, True))

@@ -10,11 +10,14 @@ import pyarrow as pa
 
 from wakeline.functions.geo import EARTH_RADIUS
 from wakeline.functions.times import MICROS
-from wakeline.operators.speed_filter import CLOCK, with_clock
+from wakeline.operators.speed_filter import CLOCK, metres_between, with_clock
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.recurrence import Arrays, Recurrence
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 
+# The time and position of the latest point of each open strand, lowest strand first.
+Tips = dict[int, tuple[float, list[float]]]
+
 
 @dataclass(frozen=True)
 class StrandAssignment(Recurrence):
@@ -27,25 +30,36 @@ class StrandAssignment(Recurrence):
     outputs = {"strand": pa.int64(), "_opened": pa.int64()}
 
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
+        """Decide single points only where a track is disturbed, and whole runs elsewhere.
+
+        Once a point is on the lowest open strand, so are all that follow it by possible steps.
+        """
+        clock, places = rows[CLOCK], np.arange(len(group))
+        seconds = np.diff(clock) / MICROS
+        in_reach = metres_between(rows, places[:-1], places[1:]) <= self.max_speed * seconds
+        follows = in_reach & (seconds <= self.leg_gap) & (np.diff(group) == 0) & ~settled[1:]
+        breaks = np.flatnonzero(~np.append(follows, False))
+        run_ends = breaks[np.searchsorted(breaks, places)]
         lon, lat = np.radians(rows["lon"]), np.radians(rows["lat"])
-        on_sphere = np.column_stack(
-            [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
-        )
-        starts_group = np.diff(group, prepend=-1).astype(bool)
-        points = zip(
-            starts_group.tolist(), settled.tolist(), rows[CLOCK].tolist(), on_sphere.tolist()
-        )
-        tips, opened = {}, 0
-        for place, (is_first, known, clock, position) in enumerate(points):
-            if is_first:
+        on_sphere = np.c_[np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+
+        tips: Tips = {}
+        place = opened = 0
+        while place < len(group):
+            if place and group[place] != group[place - 1]:
                 tips, opened = {}, 0
-            if known:
+            last = place
+            if settled[place]:
                 strand, opened = int(rows["strand"][place]), int(rows["_opened"][place])
+                tips = dict(sorted((tips | {strand: None}).items()))
             else:
-                strand = self._first_in_reach(tips, clock, position, default=opened)
+                strand = self._first_in_reach(tips, clock[place], on_sphere[place].tolist(), opened)
                 opened = max(opened, strand + 1)
-                rows["strand"][place], rows["_opened"][place] = strand, opened
-            tips[strand] = (clock, position)
+                if strand == next(iter(tips), strand):
+                    last = run_ends[place]
+                rows["strand"][place : last + 1], rows["_opened"][place : last + 1] = strand, opened
+            tips[strand] = (clock[last], on_sphere[last].tolist())
+            place = last + 1
 
     def remember(self, rows: Arrays) -> np.ndarray:
         """The latest point of each strand that can still be continued."""
@@ -64,14 +78,9 @@ class StrandAssignment(Recurrence):
         strands = [renamed.get(strand, strand + shift) for strand in result["strand"]]
         return result | {"strand": np.array(strands), "_opened": result["_opened"] + shift}
 
-    def _first_in_reach(
-        self, tips: dict[
-            int, tuple[float, list[float]]
-        ], clock: float, position: list[float], default: int
-    ) -> int:
+    def _first_in_reach(self, tips: Tips, clock: float, position: list[float], default: int) -> int:
         """The lowest strand that can take a point. Those found to be silent are forgotten."""
-        for strand in sorted(tips):
-            tip_clock, tip = tips[strand]
+        for strand, (tip_clock, tip) in list(tips.items()):
             seconds = (clock - tip_clock) / MICROS
             if seconds > self.leg_gap:
                 del tips[strand]
