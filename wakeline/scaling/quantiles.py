@@ -47,7 +47,6 @@ def _by_histogram(
     fractions: Sequence[float],
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    """Count the values in bins, then sort only the few bins that hold a wanted rank."""
     rows = rows.withColumn("_value", F.col(value).cast("double"))
     extent = (
         F.count("_value").alias("_n"),
@@ -55,10 +54,20 @@ def _by_histogram(
         F.max("_value").alias("_high"),
     )
     groups = materialize(rows.groupBy(*keys).agg(*aggregates, *extent))
-    binned = join_lookup(
-        rows.dropna(subset="_value"), groups.select(*keys, "_n", "_low", "_high"), keys
-    )
-    binned = binned.withColumn("_bin", _bin())
+    extents = groups.select(*keys, "_n", "_low", "_high")
+    values = join_lookup(rows.dropna(subset="_value"), extents, keys)
+    found = quantiles_in_two_passes(values, keys, fractions)
+    return groups.drop("_n", "_low", "_high").join(found, list(keys), "left")
+
+
+def quantiles_in_two_passes(
+    rows: DataFrame, keys: Sequence[str], fractions: Sequence[float]
+) -> DataFrame:
+    """Per group the array ``_found``: count the values in bins, then sort the bins that matter.
+
+    Each row has a finite ``_value`` and its group's size and range: ``_n``, ``_low``, ``_high``.
+    """
+    binned = rows.withColumn("_bin", _bin())
 
     # A group has fewer than 62,000 bins, whatever its values.
     up_to_bin = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_bin"))
@@ -77,7 +86,7 @@ def _by_histogram(
         .groupBy(*keys, "_n", "_below", "_value")
         .agg(F.count("*").alias("_size"))
     )
-    found = (
+    return (
         OrderedGroups.of(materialize(values), [*keys, "_below"], ["_value"])
         .with_running_sums(_end=F.col("_size"))
         .with_columns(_end=F.col("_below") + F.col("_end"))
@@ -85,7 +94,6 @@ def _by_histogram(
         .groupBy(*keys)
         .agg(F.array(*map(_interpolated, fractions)).alias("_found"))
     )
-    return groups.drop("_n", "_low", "_high").join(found, list(keys), "left")
 
 
 def _bin() -> Column:
