@@ -28,6 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and root that Spark would assume for it, for use outside Spark."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def size_on_disk(spark: SparkSession, path: str) -> int:
     """The bytes of all files under a path."""
     files, folder = _locate(spark, path)
