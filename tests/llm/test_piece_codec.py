@@ -105,6 +105,11 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
         assert_others_untouched(result, "ids")
 
 
+def test_broken_utf8_becomes_the_replacement_character(spark, model):
+    broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    assert piece_codec.with_round_trip(broken, model).select("decoded").first() == ("a\ufffdb",)
+
+
 def test_nulls_and_empty_tables(spark, model):
     rows = frame(spark, [(None,), ([],), ([1, None, model.ids[" the"]],)], "ids array<int>")
     assert values(piece_codec.with_decoded_text(rows.coalesce(1), model), "decoded") == [

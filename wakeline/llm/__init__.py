@@ -3,6 +3,7 @@
 Nothing else in the library depends on this package. Its operators share these rules:
 
 * A null text counts as an empty one, and every text is processed whole, however long.
+* Bytes that are not UTF-8 count as the replacement character.
 * Repeated rows stay repeated unless removing them is the point, and no rows in means no rows out.
 * Other columns pass through. One that is named like a result column is replaced by it.
 """

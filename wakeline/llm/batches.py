@@ -96,6 +96,11 @@ def chunk_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts, len(ends)])]
 
 
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
     """Runs of whole texts, each with its place in the batch. Nulls become empty texts."""
     for rows in chunk_slices(pc.binary_length(texts).fill_null(0).to_numpy()):
@@ -118,4 +123,4 @@ def map_texts(text: str, schema: str, kernel: Callable[[pa.StringArray], Sequenc
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Otherwise the optimizer copies the call into every filter on its result.
-    return F.arrow_udf(run, result).asNondeterministic()(F.col(text).cast("string"))
+    return F.arrow_udf(run, result).asNondeterministic()(valid_text(text))

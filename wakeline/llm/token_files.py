@@ -10,8 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby, islice
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import text_chunks
+from wakeline.llm.batches import text_chunks, valid_text
 from wakeline.llm.seekable import SeekableReader, SeekableWriter
 from wakeline.llm.tokenizer import TokenEncoder
 from wakeline.scaling.ordered import OrderedGroups, with_offsets
 from wakeline.scaling.workspace import materialize
-from wakeline.sources.versions import VersionedFolder
+from wakeline.sources.versions import VersionedFolder, full_address
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,11 +34,11 @@ DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 WRITE_BUFFER_BYTES = 1 << 20
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(folder).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), "/" + folder[len("file:") :].lstrip("/") if scheme else folder
-    return fs.FileSystem.from_uri(folder)
+def _locate(address: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = address.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else address)
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class TokenFiles:
         return self._read(located.rows().select("holder.*", "doc_id"), selective=True)
 
     def _read(self, tasks: DataFrame, selective: bool) -> DataFrame:
-        path = self.path
+        path = full_address(self.spark, self.path)
 
         def read(batches: Batches) -> Batches:
             files, root = _locate(path)
@@ -166,14 +166,15 @@ def write_token_files(
             )
 
     ordered = (
-        docs.select(F.col(doc_id).cast("bigint"), F.col(text).cast("string"))
+        docs.select(F.col(doc_id).cast("bigint"), valid_text(text))
         .toDF("doc_id", "text")
         .where(F.col("doc_id").isNotNull())
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
     with VersionedFolder(docs.sparkSession, folder).new_version(end_id=end_id) as version:
-        written = ordered.mapInArrow(lambda batches: write(version, batches), FILES)
+        address = full_address(docs.sparkSession, version)
+        written = ordered.mapInArrow(partial(write, address), FILES)
         manifest = with_offsets(written, ["first_doc_id"], start=F.col("n_tokens"))
         manifest.write.parquet(f"{version}/manifest")
     return TokenFiles(docs.sparkSession, version)

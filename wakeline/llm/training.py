@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.batches import valid_text
 from wakeline.scaling.skew import join_lookup
 
 Linear = Callable[[np.ndarray], np.ndarray]
@@ -28,7 +29,7 @@ def labelled_texts(
     if max_rows is not None:
         known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = docs.select("doc_id", valid_text("text").alias("text"))
     return join_lookup(texts, known, ["doc_id"], "inner")
 
 
