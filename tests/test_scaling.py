@@ -76,6 +76,13 @@ def test_sums_and_totals_cross_the_cuts(skewed):
     )
 
 
+def test_sums_of_groups_and_of_stretches_share_one_carry(skewed):
+    n = F.col("n")
+    actual = grouped(skewed).with_running_sums(["stretch"], overall=["a"], a=n, b=n)
+    sums = {"a": F.sum(n).over(plain_window()), "b": F.sum(n).over(plain_window("stretch"))}
+    assert_same_table(actual.rows().toArrow(), skewed.withColumns(sums).toArrow())
+
+
 def test_frames_reach_over_slices_that_a_filter_has_emptied(skewed):
     def columns(window):
         return {"a": F.sum("n").over(window.rowsBetween(-5, 4))}

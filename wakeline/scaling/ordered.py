@@ -140,11 +140,13 @@ class OrderedGroups:
         """Add each value from the nearest later row on which it is not null."""
         return self._with_nearest(values, reverse=True)
 
-    def with_running_sums(self, within: Sequence[str] = (), **terms: Column) -> OrderedGroups:
+    def with_running_sums(
+        self, within: Sequence[str] = (), overall: Sequence[str] = (), **terms: Column
+    ) -> OrderedGroups:
         """Add the sum of each term up to and including the row. Null counts as zero.
 
         ``within`` names columns that mark unbroken stretches of a group, such as legs. The sums
-        start again on each stretch.
+        start again on each stretch, except those that are named in ``overall``.
         """
         return self._with_carry(
             {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()},
@@ -153,6 +155,7 @@ class OrderedGroups:
             carry=lambda summary, slices: F.sum(summary).over(_before_here(slices)),
             stitch=lambda local, carry, _: local + F.coalesce(carry, F.lit(0)),
             within=within,
+            overall=overall,
         )
 
     def with_totals(self, within: Sequence[str] = (), **aggregates: Column) -> OrderedGroups:
@@ -290,6 +293,7 @@ class OrderedGroups:
         carry: Callable[[Column, WindowSpec], Column],
         stitch: Callable[[Column, Column, WindowSpec], Column],
         within: Sequence[str] = (),
+        overall: Sequence[str] = (),
         reverse: bool = False,
     ) -> OrderedGroups:
         """Evaluate the window function ``local`` for each term.
@@ -297,37 +301,47 @@ class OrderedGroups:
         For heavy groups, ``summary`` reduces every slice to one value, ``carry`` derives from
         those what a slice inherits, and ``stitch`` merges that with the slice's own result.
         """
-        keys = (*self.keys, *within)
-        whole = _window(keys, self.order, reverse)
-        light = self.light.withColumns({name: local(term, whole) for name, term in terms.items()})
+        scopes = {name: (*self.keys, *(() if name in overall else within)) for name in terms}
+        whole = {name: _window(scope, self.order, reverse) for name, scope in scopes.items()}
+        light = self.light.withColumns({name: local(terms[name], whole[name]) for name in terms})
         if self.heavy is None:
             return replace(self, light=light)
 
         heavy, depth = self._sliced()
-        piece = (*self.keys, SLICE, *within)
-        slices = _window(keys, [SLICE], reverse)
-        inherited = F.struct(*(carry(F.col(name), slices).alias(name) for name in terms))
+        piece, stretch = F.struct(*self.keys, SLICE), F.struct(SLICE, *within)
+        inherited = (
+            carry(F.col(name), _window(scope, [SLICE], reverse)).alias(name)
+            for name, scope in scopes.items()
+        )
+        group = Window.partitionBy(*self.keys)
+        # Of the stretches in a slice, only the one that began in an earlier slice inherits.
+        n_earlier = F.row_number().over(_window((*self.keys, *within), [SLICE], reverse))
         carries = (
-            heavy.groupBy(*piece)
+            heavy.groupBy(*self.keys, SLICE, *within)
             .agg(*(summary(term).alias(name) for name, term in terms.items()))
             .select(
-                F.struct(*piece).alias("_piece"),
-                inherited.alias("_carry"),
-                F.count("*").over(Window.partitionBy(*keys)).alias("_pieces"),
+                *self.keys,
+                SLICE,
+                (F.min(SLICE).over(group) < F.max(SLICE).over(group)).alias("_is_cut"),
+                F.struct(stretch.alias("_stretch"), *inherited).alias("_carry"),
+                n_earlier.alias("_earlier"),
             )
-            .where(F.col("_pieces") > 1)
-            .drop("_pieces")
+            .where("_is_cut")
+            .groupBy(*self.keys, SLICE)
+            .agg(F.max_by("_carry", "_earlier").alias("_carry"))
+            .select(piece.alias("_piece"), "_carry")
         )
-        # Only pieces that touch a cut are left: at most two rows for each of the n_slices.
+        # Only groups that cross a cut are left: at most two rows for each of the n_slices.
         carries = F.broadcast(materialize(carries))
-        window = _window(piece, self.order, reverse)
-        stitched = {
-            name: stitch(local(term, window), F.col("_carry")[name], window)
-            for name, term in terms.items()
-        }
+        stitched = {}
+        for name, scope in scopes.items():
+            window, handed = _window((*scope, SLICE), self.order, reverse), F.col("_carry")[name]
+            if scope != self.keys:
+                handed = F.when(F.col("_carry._stretch") == stretch, handed)
+            stitched[name] = stitch(local(terms[name], window), handed, window)
         if depth == 0:
             heavy = heavy.repartitionById(self.n_slices, SLICE)
-        heavy = heavy.join(carries, F.struct(*piece) == F.col("_piece"), "left")
+        heavy = heavy.join(carries, piece == F.col("_piece"), "left")
         heavy = heavy.withColumns(stitched).drop("_piece", "_carry")
         return replace(self, light=light, heavy=heavy, depth=depth + 1)
 
