@@ -9,7 +9,6 @@ no rows out.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.llm import jobs, packing, pii, quality, simhash, toxicity
 from wakeline.scaling.workspace import new_folder
@@ -31,9 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by marks, and bring ``n_chars`` up to date where there is a text."""
-    n_chars = F.coalesce(F.char_length("text").cast("bigint"), F.col("n_chars"))
-    return pii.mask_personal_data(docs).withColumn("n_chars", n_chars)
+    """Replace identifiers by marks, and bring ``n_chars`` up to date where that happens."""
+    return pii.mask_personal_data(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

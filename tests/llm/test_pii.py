@@ -92,6 +92,7 @@ def test_a_disguise_is_found_at_its_own_characters(deobfuscator, kind, written):
         "It is on sale at example.com now.",
         "We looked at the dot com boom at nine.",
         "One, two, three, and a dash of salt at 10.30.",
+        "Oh, oh, oh, oh, oh, oh, oh, oh, oh, oh, oh, oh!",
         "Order 123456789 ships in version 1.2.3.",
         "Обычный русский текст без адресов.",
     ],

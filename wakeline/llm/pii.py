@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.batches import PerWorker, map_texts
-from wakeline.llm.columns import with_fields
+from wakeline.llm.columns import spare_name, with_fields
 from wakeline.llm.transducers import Deobfuscator
 
 KINDS = ("email", "ip", "card", "phone")
@@ -24,8 +24,11 @@ SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, plain: boo
 
 DIGIT = re.compile("[0-9]")
 SPELLED_WORD = re.compile(r"[^\W\d]{2,}")
-# "Buy it at example.com" and "look at the dot com boom" name nobody.
-PROSE = re.compile(r"(?:[A-Za-z]+|[0-9.]+) at (?:[A-Za-z0-9.-]+|(?:the|a|this|that) .*)")
+# "Buy it at example.com", "look at the dot com boom" and a long "oh, oh, oh" name nobody.
+PROSE = re.compile(
+    r"(?:[A-Za-z]+|[0-9.]+) at (?:[A-Za-z0-9.-]+|(?:the|a|this|that) .*)"
+    r"|(?i:([^\W\d]+)(?:[ ,-]+\1)+)"
+)
 # Nor does a lone "one" or "un" belong to the number beside it.
 WORD_BEFORE, WORD_AFTER = re.compile(r"(?:\w+ +)?"), re.compile(r"(?:\.? +\w+)?")
 
@@ -147,11 +150,11 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_fields(docs, map_texts(text, SPANS, kernel))
 
 
-def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, text: str = "text", length: str | None = None) -> DataFrame:
     """Replace the spans of :func:`with_personal_data` by ``<EMAIL>``, ``<IP>`` and so on.
 
-    Overlapping spans become one mark, of the first one's kind. All else stays as it is, null texts
-    included.
+    Overlapping spans become one mark, of the first one's kind. A column ``length`` gets the new
+    number of characters of each text that changes. All else stays as it is, null texts included.
     """
     deobfuscator = PerWorker(Deobfuscator)
 
@@ -161,4 +164,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         return _masked(text, marks) if marks else None
 
     changed = map_texts(text, "text string", lambda texts: [list(map(masked, texts.to_pylist()))])
-    return docs.withColumn(text, F.coalesce(changed["text"], F.col(text)))
+    holder = spare_name(docs, "_masked")
+    news = {text: F.col(holder)} | ({length: F.char_length(holder)} if length else {})
+    updated = {name: F.coalesce(new, F.col(name)) for name, new in news.items()}
+    return docs.withColumn(holder, changed["text"]).withColumns(updated).drop(holder)
