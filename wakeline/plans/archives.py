@@ -71,6 +71,7 @@ class CleanTrackTable:
         outranks = F.coalesce(F.col("update_id") > F.col("_standing.update_id"), F.lit(True))
         news = materialize(
             deciding_updates(updates.select(*reports.columns, "update_id", "withdrawn"))
+            .withColumn("id", F.when(~F.col("withdrawn"), F.col("id")))
             .join(standing, "row_id", "left")
             .where(outranks)
         )
@@ -85,7 +86,8 @@ class CleanTrackTable:
         touched = Lookup.of(concerned.dropna().distinct(), ["id"])
         news = news.drop("_standing")
         deciding = deciding_updates(known.unionByName(news))
-        current = touched.join(apply_updates(reports, deciding), "left_semi")
+        updated = apply_updates(touched.join(reports, "left_semi"), deciding)
+        current = touched.join(updated, "left_semi")
         tracks = _cleaned(materialize(current.select(reports.columns)), self._settings)
 
         generation = F.lit(self._folder.require_current().number)
