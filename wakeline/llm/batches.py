@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+CHUNK_BYTES = 3 << 20
 # Counted on top of each value, so that a chunk of tiny values is bounded in rows as well.
 ROW_BYTES = 256
 
@@ -96,28 +98,43 @@ def chunk_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts, len(ends)])]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts over in small batches, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, and by default one may have 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def valid_text(name: str) -> Column:
     """A column as text that Python can decode: bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.col(name).cast("string"))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
+def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts, each with its place in the batch. Nulls become empty texts."""
-    for rows in chunk_slices(pc.binary_length(texts).fill_null(0).to_numpy()):
+    for rows in chunk_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
         yield rows, texts[rows].cast(pa.string()).fill_null("")
 
 
-def map_texts(text: str, schema: str, kernel: Callable[[pa.StringArray], Sequence[Any]]) -> Column:
+def map_texts(
+    text: str,
+    schema: str,
+    kernel: Callable[[pa.StringArray], Sequence[Any]],
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """A struct column whose fields ``kernel`` computes for each chunk of a text column.
 
     Only the text crosses to Python; the other columns wait in the JVM.
     """
+    limit_batches(SparkSession.active())
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for _, texts in text_chunks(batch):
+            for _, texts in text_chunks(batch, chunk_bytes):
                 columns = zip(kernel(texts), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)

@@ -22,6 +22,8 @@ from wakeline.llm.text_measures import TextMeasures, Words
 from wakeline.llm.training import Calibration, fit_logistic, labelled_texts
 from wakeline.scaling.workspace import materialize
 
+# Features take some fifty times the room of their text.
+FEATURE_CHUNK_BYTES = 384 << 10
 SHARD_ROWS = 1_000
 N_FOLDS = 4
 FITTED_SHARD = "shard int, weights array<float>, margins array<double>, labels array<boolean>"
@@ -74,8 +76,8 @@ def _cross_validate(shard: pa.Table, ridge: float) -> pa.Table:
     folds = [shard.take(np.arange(fold, len(shard), N_FOLDS)) for fold in range(N_FOLDS)]
     labels = [fold["label"].to_numpy() for fold in folds]
     features = [
-        [NgramFeatures.of(texts, Words.of(texts)) for _, texts in text_chunks(column)]
-        for column in (fold["text"].combine_chunks() for fold in folds)
+        [NgramFeatures.of(texts, Words.of(texts)) for _, texts in chunks]
+        for chunks in (text_chunks(f["text"].combine_chunks(), FEATURE_CHUNK_BYTES) for f in folds)
     ]
     mean_weights, margins = np.zeros(N_FEATURES + 1), []
     for held_out in range(N_FOLDS):
@@ -139,7 +141,7 @@ def _verdict(model: QualityModel, rules: QualityRules, text: str) -> Column:
         scores = model.probabilities(NgramFeatures.of(texts, words))
         return [*measures, failed, ~failed & (scores >= rules.min_probability), scores]
 
-    return map_texts(text, VERDICT, judge)
+    return map_texts(text, VERDICT, judge, FEATURE_CHUNK_BYTES)
 
 
 def with_quality(
