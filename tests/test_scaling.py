@@ -77,7 +77,7 @@ def test_sums_and_totals_cross_the_cuts(skewed):
 
 
 def test_sums_of_groups_and_of_stretches_share_one_carry(skewed):
-    n = F.col("n")
+    n, skewed = F.col("n"), skewed.withColumn("stretch", -F.floor(F.col("t") / 2))
     actual = grouped(skewed).with_running_sums(["stretch"], overall=["a"], a=n, b=n)
     sums = {"a": F.sum(n).over(plain_window()), "b": F.sum(n).over(plain_window("stretch"))}
     assert_same_table(actual.rows().toArrow(), skewed.withColumns(sums).toArrow())

@@ -152,7 +152,9 @@ class OrderedGroups:
             {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()},
             local=lambda term, window: F.sum(term).over(_up_to_here(window)),
             summary=F.sum,
-            carry=lambda summary, slices: F.sum(summary).over(_before_here(slices)),
+            carry=lambda summary, slices: F.sum(summary).over(
+                slices.rangeBetween(Window.unboundedPreceding, -1)
+            ),
             stitch=lambda local, carry, _: local + F.coalesce(carry, F.lit(0)),
             within=within,
             overall=overall,
