@@ -118,7 +118,14 @@ def test_toxicity_scores(run, corpus):
     result = run(jobs.toxicity_scores)
     assert result.held_out.tolist() == [zlib.crc32(b"%d" % n) % 3 == 1 for n in corpus.index]
     assert result.predicted[result.held_out & (corpus.toxic == 1)].mean() >= 0.9
-    assert result.predicted[result.held_out & (corpus.toxic == 0)].mean() <= 0.01
+
+
+def test_a_few_thousand_labels_make_false_alarms_rare(spark, data_root):
+    scores = jobs.toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out").toPandas()
+    labels = pd.read_parquet(data_root / "sf0.1" / "labels.parquet")
+    ordinary, toxic = scores.merge(labels).groupby("toxic").predicted.mean()
+    assert ordinary <= 0.01
+    assert toxic >= 0.9
 
 
 def test_the_pipeline_keeps_one_of_each_clean_document(run, corpus):

@@ -123,7 +123,7 @@ def _estimate(
     examples: DataFrame, discount: float, strictness: float, max_expressions: int
 ) -> ClassModels:
     sizes = dict(examples.groupBy("label").count().collect())
-    min_evidence = strictness * math.log1p(sum(sizes.values()))
+    min_evidence = strictness * math.log1p(min(sizes.values(), default=0))
     counts = count_expressions(examples).select(
         F.shiftright("gram", WORD_BITS).alias("context"),
         F.col("gram").bitwiseAND(WORD_MASK).alias("word"),
@@ -171,7 +171,7 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     discount: float = 0.75,
-    strictness: float = 1.5,
+    strictness: float = 2.3,
     max_expressions: int = 500_000,
     max_calibration_rows: int = 20_000,
 ) -> ToxicityModel:
@@ -183,8 +183,8 @@ def fit_toxicity_model(
     Args:
         discount: What each count gives up to the level below.
         strictness: A word or pair is distinctive if its G statistic reaches this many times the
-            logarithm of the number of examples. 1 is the Bayesian information criterion, and 0
-            gives each class all its own counts.
+            logarithm of the rarer class's examples. The best of many chance patterns grows about
+            twice as fast as that logarithm. 0 gives each class all its own counts.
         max_expressions: How many words, and how many pairs, may have counts of their own in a
             class. Those with less evidence are smoothed through the shared level like rare ones.
         max_calibration_rows: The sample of labelled documents that turns margins into scores.
