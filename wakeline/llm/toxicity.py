@@ -30,6 +30,8 @@ from wakeline.llm.training import Calibration, labelled_texts
 from wakeline.scaling.workspace import materialize
 
 THRESHOLD = 0.7
+# With enough examples every small difference is significant, so it must also be this large.
+MIN_LIFT = 2
 # In nats per word: about one strongly toxic word in five hundred.
 GAP_SCALE = 0.02
 # An odd number with well-mixed bits, for multiplicative hashing.
@@ -102,7 +104,10 @@ def count_expressions(examples: DataFrame) -> DataFrame:
 
 
 def _evidence(n_ordinary: int, n_toxic: int) -> Column:
-    """The G statistic for an expression being in a larger share of one class's documents."""
+    """The G statistic for an expression that is far more common in toxic documents, or else 0.
+
+    What only ordinary documents share, such as boilerplate, must not excuse an insult beside it.
+    """
 
     def log_likelihood(hits: Column, n_docs: int) -> Column:
         return sum(
@@ -112,7 +117,9 @@ def _evidence(n_ordinary: int, n_toxic: int) -> Column:
 
     ordinary, toxic = F.col("docs0"), F.col("docs1")
     apart = log_likelihood(ordinary, n_ordinary) + log_likelihood(toxic, n_toxic)
-    return 2 * F.abs(apart - log_likelihood(ordinary + toxic, n_ordinary + n_toxic))
+    gain = F.abs(apart - log_likelihood(ordinary + toxic, n_ordinary + n_toxic))
+    leans_toxic = toxic / max(n_toxic, 1) > MIN_LIFT * ordinary / max(n_ordinary, 1)
+    return F.when(leans_toxic, 2 * gain).otherwise(0.0)
 
 
 def _by_class(table: pa.Table, stem: str) -> np.ndarray:
