@@ -138,6 +138,8 @@ def map_texts(
                 columns = zip(kernel(texts), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Workers outlive their tasks, and the next one may need its memory outside Arrow.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(run, result).asNondeterministic()(valid_text(text))
