@@ -21,6 +21,9 @@ from wakeline.llm.transducers import Deobfuscator
 CARD = "4111111111111111"
 PARTS = [*"@.+- ()a\n0", "1.2.3.4", "255", "256", "007", "x@y.z", CARD, "+1 202 555 0100", "é"]
 DISGUISES = [" at ", " dot ", "[at]", "one ", "double ", "plus ", "​", "５", "о", "ſix", "İ"]
+DISGUISES += ["&#64;", "&commat;", "%40", "_at_", "_dot_", "a b ", "  ", "O", "forty ", " point "]
+HOSTILE_UNITS = ["a", "1", "1.", "1 ", "a@", "+1", "one ", " at a", "a.", "[ "]
+HOSTILE_UNITS += [" ", "a ", "O", "-at-a", "a point ", "&#", "twenty "]
 SUSPICIOUS_TEXTS = st.lists(st.sampled_from(PARTS * 2 + DISGUISES), max_size=25).map("".join)
 
 
@@ -71,6 +74,23 @@ def test_plain_spans_are_those_of_the_simple_patterns(deobfuscator, text):
         ("email", "аnn＠ехаmple．соm"),
         ("email", "a​nn­@⁠example.com"),
         ("ip", "one nine two dot zero dot two dot one four"),
+        ("email", "ann_at_example_dot_com"),
+        ("email", "ann -at- example -dot- com"),
+        ("email", "ann  at  example  dot  com"),
+        ("email", "ann @ example . com"),
+        ("email", "a n n @ e x a m p l e . c o m"),
+        ("email", "&#97;nn&commat;example&#x2E;com"),
+        ("email", "ann%40example.com"),
+        ("email", "anne point roy arobase example point org"),
+        ("email", "ana arroba example punto com"),
+        ("email", "anna at example punkt com"),
+        ("ip", "192 point 0 point 2 point 14"),
+        ("ip", "1 9 2 . 0 . 2 . 1 4"),
+        ("ip", "one hundred and ninety-two dot zero dot two dot fourteen"),
+        ("card", "4l11 1I11 1111 111l"),
+        ("phone", "+1 2O2 555 O1OO"),
+        ("phone", "plus forty four, twenty, seventy-nine forty-six, oh nine fifty eight"),
+        ("phone", "one eight hundred five five five oh one ninety-nine"),
         ("ip", "192[.]0[.]2[.]14"),
         ("ip", "١٩٢.٠.٢.١٤"),
         ("card", "four one one one " + "one " * 11 + "one"),
@@ -93,6 +113,11 @@ def test_a_disguise_is_found_at_its_own_characters(deobfuscator, kind, written):
         "We looked at the dot com boom at nine.",
         "One, two, three, and a dash of salt at 10.30.",
         "Oh, oh, oh, oh, oh, oh, oh, oh, oh, oh, oh, oh!",
+        "He stopped at some point in time, and at one point he left.",
+        "See stay-at-home.com for the a b c d e f g of it.",
+        "Ten, nine, eight, seven, six, five, four, three, two, one, go!",
+        "It rose by ten, twenty, thirty, forty, fifty percent.",
+        "Totals   4111   1111   1111   1111",
         "Order 123456789 ships in version 1.2.3.",
         "Обычный русский текст без адресов.",
     ],
@@ -101,7 +126,7 @@ def test_prose_is_left_alone(deobfuscator, text):
     assert find_spans(text, deobfuscator) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1", "one ", " at a", "a.", "[ "])
+@pytest.mark.parametrize("unit", HOSTILE_UNITS)
 def test_hostile_runs_take_linear_time(deobfuscator, unit):
     text = f"@ {unit * 60_000} ann@example.com"
     assert find_spans(text, deobfuscator)[-1] == ("email", len(text) - 15, len(text), True)

@@ -1,8 +1,8 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Each text is searched twice: as it stands, and after transducers have undone look-alike characters,
-spelled digits and "at" or "dot" disguises. Finds in the normalized text are mapped back, so all
-spans count the code points of the original.
+Each text is searched twice: as it stands, and after transducers have undone escapes, look-alike
+characters, spacing, spelled numbers and "at" or "dot" disguises. Finds in the normalized text are
+mapped back, so all spans count the code points of the original.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ PROSE = re.compile(
 )
 # Nor does a lone "one" or "un" belong to the number beside it.
 WORD_BEFORE, WORD_AFTER = re.compile(r"(?:\w+ +)?"), re.compile(r"(?:\.? +\w+)?")
+# The digits of someone counting up, down or in tens.
+COUNTING = " ".join(
+    "".join(map(str, numbers)) for numbers in (range(21), range(20, -1, -1), range(10, 101, 10))
+)
 
 
 class Span(NamedTuple):
@@ -57,6 +61,10 @@ def _is_phone(found: str) -> bool:
     return 9 <= len(DIGIT.findall(found)) <= 15
 
 
+def _is_dictated_phone(found: str) -> bool:
+    return _is_phone(found) and "".join(DIGIT.findall(found)) not in COUNTING
+
+
 class Detector(NamedTuple):
     """Leftmost matches that do not overlap. Those that are not valid are dropped."""
 
@@ -84,7 +92,7 @@ PHONE = Detector("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone)
 CARD_LAYOUTS = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 PRINTED_CARD = Detector("card", re.compile(rf"(?a)(?<![\d+])(?:{CARD_LAYOUTS})(?!\d)"), _is_card)
 # A number without a country code counts only if someone took the trouble to spell it.
-SPELLED_PHONE = Detector("phone", CARD.pattern, _is_phone)
+SPELLED_PHONE = Detector("phone", CARD.pattern, _is_dictated_phone)
 
 
 def _masked(text: str, spans: list[tuple[int, int, str]]) -> str:
@@ -132,7 +140,7 @@ def find_spans(text: str, deobfuscator: Deobfuscator) -> list[Span]:
             for known in overlapping - {None}
         )
 
-    spans += [span for span in _uncovered(text, deobfuscator) if not is_known(span)]
+    spans += {span for span in _uncovered(text, deobfuscator) if not is_known(span)}
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 

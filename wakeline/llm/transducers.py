@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and dots, above the ASCII characters that they look like.
 LOOK_ALIKES = {
@@ -26,12 +28,43 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-DIGITS = {name: str(digit) for row in DIGIT_NAMES for digit, name in enumerate(row.split())}
-DIGITS["oh"] = "0"
+TEEN_NAMES = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen"
+TENS_NAMES = "twenty thirty forty fifty sixty seventy eighty ninety"
+NUMBERS = {
+    "oh": 0,
+    **{name: digit for row in DIGIT_NAMES for digit, name in enumerate(row.split())},
+    **{name: number for number, name in enumerate(TEEN_NAMES.split(), 10)},
+    **{name: 10 * tens for tens, name in enumerate(TENS_NAMES.split(), 2)},
+}
 REPEATS = {"": 1, "double": 2, "triple": 3}
-SIGNS = {"at": "@", "dot": ".", "dash": "-", "hyphen": "-", "underscore": "_", "plus": "+"}
-
-DIGIT_NAME = rf"(?:(double|triple)[ -])?({'|'.join(DIGITS)})(?u:\b)"
+# Letters that pass for digits inside a number.
+DIGIT_LETTERS = str.maketrans("OolI", "0011")
+
+# The signs in identifiers, and their names in the same languages.
+SIGN_NAMES = {
+    "@": "at|arobase|arroba",
+    ".": "dot|punkt|point|punto",
+    "-": "dash|hyphen",
+    "_": "underscore",
+    "+": "plus",
+}
+SIGNS = {name: sign for sign, names in SIGN_NAMES.items() for name in names.split("|")}
+# Common top-level domains that are no English words.
+TOP_LEVEL = "com|org|net|edu|gov|info|eu|uk|de|fr|es|ch|ca"
+
+ESCAPE = r"&#[0-9]{2,6};|&#x[0-9a-f]{2,5};|&(?:commat|period|plus|hyphen|lowbar);|%40|%2[bde]"
+NUMBER_NAME = "|".join(NUMBERS)
+UNITS, TEENS, TENS = (
+    "|".join(names)
+    for names in (DIGIT_NAMES[0].split()[1:], TEEN_NAMES.split(), TENS_NAMES.split())
+)
+# One number with the pause after it, if another follows.
+SPELLED_NUMBER = (
+    r"(?u:\b)(?:(?P<repeat>double|triple)[ -])?"
+    rf"(?:(?P<tens>{TENS})[ -](?=(?:{UNITS})(?u:\b)))?(?P<name>{NUMBER_NAME})"
+    rf"(?: hundred(?: and)?(?= (?:{TEENS}|{TENS})(?u:\b))|(?P<hundred> hundred))?(?u:\b)"
+    rf"(?:(?:,? |-)(?=(?:(?:double|triple)[ -])?(?:{NUMBER_NAME})(?u:\b)))?"
+)
 DOMAIN = r"(?:[a-z0-9-]++\.)+[a-z]{2,}+(?u:\b)"
 
 
@@ -101,29 +134,56 @@ def _ascii_twins() -> dict[int, str]:
     return twins
 
 
+def _sign(match: re.Match[str]) -> str:
+    return SIGNS.get(match["sign"].lower(), match["sign"])
+
+
+def _digits(match: re.Match[str]) -> str:
+    said = {part: word.lower() for part, word in match.groupdict("").items()}
+    number = NUMBERS.get(said["tens"], 0) + NUMBERS[said["name"]]
+    return str(number) * REPEATS[said["repeat"]] + ("00" if said["hundred"] else "")
+
+
+def _closed_up(match: re.Match[str]) -> str:
+    """Characters that are spaced out, joined if they have the signs of an address."""
+    run = match[0]
+    return run.replace(" ", "") if "@" in run or run.count(".") == 3 else run
+
+
 class Deobfuscator:
-    """The chain that turns ``jоhn [at] example dot com`` into ``john@example.com``."""
+    """The chain that turns ``jоhn [at] example dot com`` into ``john@example.com``.
+
+    No rule reaches across a line break.
+    """
 
     def __init__(self) -> None:
         twins = _ascii_twins()
         # One range for all beyond the basic plane keeps the character class a quick table lookup.
         disguised = "".join(chr(code) for code in twins if code <= 0xFFFF) + "\U00010000-\U0001ffff"
-
-        def sign(match: re.Match[str]) -> str:
-            return SIGNS.get(match[1].lower(), match[1])
-
-        def digits(match: re.Match[str]) -> str:
-            return DIGITS[match[2].lower()] * REPEATS[(match[1] or "").lower()]
-
+        at_or_dot = f"{SIGN_NAMES['@']}|{SIGN_NAMES['.']}"
         rules = (
+            (f"(?ai){ESCAPE}", lambda match: html.unescape(unquote(match[0]))),
             (f"[{INVISIBLE}]", lambda _: ""),
             (f"[{disguised}][{disguised}]*", lambda match: match[0].translate(twins)),
-            (r"(?ai) ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?", sign),
-            (rf"(?ai)(?u:\b){DIGIT_NAME}(?:(?:,? |-)(?={DIGIT_NAME}))?", digits),
-            (r"(?ai) (?<=\w )(dot|dash|hyphen|underscore|@) (?=\w)", sign),
-            (r"(?ai)\b(plus) (?=\d)", sign),
+            (r"(?a)(?<!\S)\w(?: [\w.@-](?u:(?!\w))){6,}+", _closed_up),
+            # Wide gaps between numbers stay, or the rows of a table would run together.
+            (r"(?<![\d ]) {2,}+|(?<=\d) {2,}+(?!\d)", lambda _: " "),
+            (rf"(?ai) ?[\[({{<] ?(?P<sign>{at_or_dot}|@|\.) ?[\])}}>] ?", _sign),
+            (rf"(?ai) ([-_*])(?P<sign>{at_or_dot})\1 ", _sign),
+            # "stay-at-home.com" names nobody; a joined "at" needs a "dot" in the same style.
+            (r"(?ai)([-_])(?P<sign>at(?=\1[a-z0-9]++\1dot\1)|dot)\1(?=[a-z0-9])", _sign),
+            (
+                r"\b(?=[OolI]*+[0-9])[0-9OolI]++(?![\w@])",
+                lambda match: match[0].translate(DIGIT_LETTERS),
+            ),
+            (f"(?ai){SPELLED_NUMBER}", _digits),
+            # "point" and a loose full stop are too common to count wherever they stand.
+            (rf"(?ai) (?<=\w )(?P<sign>point|\.) (?=(?:{TOP_LEVEL})\b|\w++ arobase )", _sign),
+            (r"(?ai) (?<=\d )(?P<sign>point|\.) (?=\d)", _sign),
+            (rf"(?ai) (?<=\w )(?!at |point |plus )(?P<sign>{'|'.join(SIGNS)}|@) (?=\w)", _sign),
+            (r"(?ai)\b(?P<sign>plus) (?=\d)", _sign),
             # In "write to me at ann.lee at example.com" only the second is a disguise.
-            (rf"(?ai) (?<=\w )(at) (?={DOMAIN})(?![\w.%+-]++(?:@| at {DOMAIN}))", sign),
+            (rf"(?ai) (?<=\w )(?P<sign>at) (?={DOMAIN})(?![\w.%+-]++(?:@| at {DOMAIN}))", _sign),
         )
         self._chain = [Transducer(re.compile(pattern), rewrite) for pattern, rewrite in rules]
 
