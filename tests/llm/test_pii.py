@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from tests.llm.support import (
     in_any_order,
     odd_documents,
 )
-from wakeline.llm.pii import find_spans, mask_personal_data, with_personal_data
+from wakeline.llm.pii import find_spans, find_spans_of_all, mask_personal_data, with_personal_data
 from wakeline.llm.transducers import Deobfuscator
 
 CARD = "4111111111111111"
@@ -25,6 +26,11 @@ DISGUISES += ["&#64;", "&commat;", "%40", "_at_", "_dot_", "a b ", "  ", "O", "f
 HOSTILE_UNITS = ["a", "1", "1.", "1 ", "a@", "+1", "one ", " at a", "a.", "[ "]
 HOSTILE_UNITS += [" ", "a ", "O", "-at-a", "a point ", "&#", "twenty "]
 SUSPICIOUS_TEXTS = st.lists(st.sampled_from(PARTS * 2 + DISGUISES), max_size=25).map("".join)
+SPOKEN = ["one", "SIX", "fünf", "triple ten", "two hundred", "t w o", "ann", "com"]
+PAUSES = [*" .-", ", ", " . ", " dot ", "_dot_", "(punto)", " at ", "{AT}", " dash ", " plus "]
+DICTATIONS = st.lists(
+    st.tuples(st.sampled_from(SPOKEN), st.sampled_from(PAUSES), st.integers(1, 4)), max_size=4
+).map(lambda runs: "".join((word + pause) * n for word, pause, n in runs))
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +69,13 @@ def test_plain_spans_are_those_of_the_simple_patterns(deobfuscator, text):
     assert len({span[:3] for span in spans}) == len(spans)
 
 
+@THOROUGH
+@given(texts=st.lists(SUSPICIOUS_TEXTS | DICTATIONS | TRICKY_TEXTS, min_size=1, max_size=6))
+def test_passing_over_lines_without_a_clue_loses_nothing(deobfuscator, texts):
+    expected = [find_spans(text, deobfuscator) for text in texts]
+    assert find_spans_of_all(pa.array(texts, pa.string()), deobfuscator) == expected
+
+
 @pytest.mark.parametrize(
     ("kind", "written"),
     [
@@ -104,6 +117,8 @@ def test_a_disguise_is_found_at_its_own_characters(deobfuscator, kind, written):
     before = "🚢 Take one [dot] two​ and write to me at "
     spans = find_spans(f"{before}{written}; thanks", deobfuscator)
     assert spans == [(kind, len(before), len(before) + len(written), False)]
+    on_its_own_line = find_spans_of_all(pa.array(["", f"🚢\n{written}\n"]), deobfuscator)
+    assert on_its_own_line == [[], [(kind, 2, 2 + len(written), False)]]
 
 
 @pytest.mark.parametrize(

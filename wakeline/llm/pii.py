@@ -11,7 +11,9 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,6 +146,21 @@ def find_spans(text: str, deobfuscator: Deobfuscator) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def find_spans_of_all(texts: pa.StringArray, deobfuscator: Deobfuscator) -> list[list[Span]]:
+    """:func:`find_spans` for each text. Arrow picks the lines in which it can find anything."""
+    parts = pc.split_pattern(texts, "\n")
+    lines, owners = parts.flatten(), parts.value_parent_indices().to_numpy()
+    starts = np.append(0, np.cumsum(pc.utf8_length(lines).to_numpy() + 1))
+    shifts = starts[:-1] - starts[parts.offsets.to_numpy()[owners]]
+    suspects = pc.indices_nonzero(pc.match_substring_regex(lines, deobfuscator.clue))
+    found: list[list[Span]] = [[] for _ in range(len(texts))]
+    for number in suspects.to_pylist():
+        shift = int(shifts[number])
+        for kind, start, end, plain in find_spans(lines[number].as_py(), deobfuscator):
+            found[owners[number]].append(Span(kind, start + shift, end + shift, plain))
+    return found
+
+
 def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add or replace ``spans``: the :class:`Span` values of each whole text, without a shuffle.
 
@@ -151,11 +168,8 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     empty table stays empty. Time is linear in the length of a text.
     """
     deobfuscator = PerWorker(Deobfuscator)
-
-    def kernel(texts: pa.StringArray) -> list[list[list[Span]]]:
-        return [[find_spans(text, deobfuscator.get()) for text in texts.to_pylist()]]
-
-    return with_fields(docs, map_texts(text, SPANS, kernel))
+    spans = map_texts(text, SPANS, lambda texts: [find_spans_of_all(texts, deobfuscator.get())])
+    return with_fields(docs, spans)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", length: str | None = None) -> DataFrame:
@@ -166,12 +180,14 @@ def mask_personal_data(docs: DataFrame, text: str = "text", length: str | None =
     """
     deobfuscator = PerWorker(Deobfuscator)
 
-    def masked(text: str) -> str | None:
-        spans = find_spans(text, deobfuscator.get())
+    def masked(text: pa.StringScalar, spans: list[Span]) -> str | None:
         marks = [(span.start, span.end, f"<{span.kind.upper()}>") for span in spans]
-        return _masked(text, marks) if marks else None
+        return _masked(text.as_py(), marks) if marks else None
+
+    def kernel(texts: pa.StringArray) -> list[list[str | None]]:
+        return [list(map(masked, texts, find_spans_of_all(texts, deobfuscator.get())))]
 
-    changed = map_texts(text, "text string", lambda texts: [list(map(masked, texts.to_pylist()))])
+    changed = map_texts(text, "text string", kernel)
     holder = spare_name(docs, "_masked")
     news = {text: F.col(holder)} | ({length: F.char_length(holder)} if length else {})
     updated = {name: F.coalesce(new, F.col(name)) for name, new in news.items()}

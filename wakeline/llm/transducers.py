@@ -153,7 +153,8 @@ def _closed_up(match: re.Match[str]) -> str:
 class Deobfuscator:
     """The chain that turns ``jоhn [at] example dot com`` into ``john@example.com``.
 
-    No rule reaches across a line break.
+    No rule reaches across a line break. ``clue`` is an RE2 pattern that matches in every line whose
+    normal form has an ``@`` or a row of numbers.
     """
 
     def __init__(self) -> None:
@@ -187,6 +188,11 @@ class Deobfuscator:
         )
         self._chain = [Transducer(re.compile(pattern), rewrite) for pattern, rewrite in rules]
 
+        filler = "|".join(("[^a-z]", "double", "triple", "hundred", "and", *SIGNS))
+        words = f"{SIGN_NAMES['@']}|(?:{NUMBER_NAME})(?:{filler})+(?:{NUMBER_NAME})"
+        spelled = f"(?:^|[^a-z])(?:{words})(?:[^a-z]|$)"
+        self.clue = rf"[0-9@{INVISIBLE}{disguised}]| \. |(?i:{ESCAPE}|{spelled})"
+
     def normalize(self, text: str) -> Normalized:
         """Run the chain, in time linear in the text."""
         history = []
