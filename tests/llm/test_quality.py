@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,25 @@ def test_features_do_not_depend_on_the_neighbours_in_a_batch(texts):
     assert margins(texts) == pytest.approx([margins([text])[0] for text in texts])
 
 
+@THOROUGH
+@given(st.lists(TRICKY_TEXTS, min_size=1, max_size=4), st.integers(1, 9))
+def test_features_do_not_depend_on_the_windows_in_which_they_are_counted(texts, window):
+    def margins():
+        array = pa.array(texts, pa.string())
+        return NgramFeatures.of(array, Words.of(array)).times(np.arange(N_FEATURES)).tolist()
+
+    whole = margins()
+    with patch("wakeline.llm.ngram_features.WINDOW_SYMBOLS", window):
+        assert margins() == whole
+
+
+def test_colliding_hashes_do_not_make_repeats():
+    texts = [prose(1, 200), f"{prose(2, 30)} {prose(1, 50)} {prose(2, 30)}"]
+    array = pa.array(texts)
+    with patch("wakeline.llm.text_measures.MULTIPLIER", np.uint64(0)):
+        assert list(zip(*TextMeasures.of(array, Words.of(array)))) == list(map(measures, texts))
+
+
 def test_calibration_recovers_true_probabilities():
     chance = np.random.default_rng(0)
     margins = chance.normal(5, 3, 50_000)

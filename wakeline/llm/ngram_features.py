@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,11 @@ CHARACTER_ORDERS = (3, 4)
 MULTIPLIER = np.uint32(0x9E3779B1)
 # Stands for any word that repeats the one before it, so that stuttering is one feature.
 SAME_AGAIN = 1
+# N-grams are counted for so many symbols at a time, however long a text is.
+WINDOW_SYMBOLS = 1 << 19
+
+# Ascending keys, each a text's number above a feature's, and how often each occurs.
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 class Block(NamedTuple):
@@ -63,19 +69,34 @@ class NgramFeatures(NamedTuple):
         )
 
 
+def _tally(symbols: Ragged, text_keys: np.ndarray, orders: tuple[int, ...], start: int) -> Tally:
+    """Count the n-grams that begin in the window at ``start``."""
+    end = start + WINDOW_SYMBOLS + max(orders) - 1
+    values = symbols.values[start:end]
+    owners = np.repeat(text_keys[:-1], np.diff(np.clip(symbols.bounds, start, end)))
+    hashes, keys = values * MULTIPLIER, []
+    for order in range(1, max(orders) + 1):
+        if order > 1:
+            hashes = (hashes[:-1] + values[order - 1 :]) * MULTIPLIER
+        if order in orders:
+            features = hashes[:WINDOW_SYMBOLS] >> (32 - BLOCK_BITS)
+            starts, ends = owners[: len(features)], owners[order - 1 :][: len(features)]
+            keys.append((starts | features)[starts == ends])
+    return np.unique(np.concatenate(keys), return_counts=True)
+
+
+def _merged(first: Tally, second: Tally) -> Tally:
+    keys, counts = map(np.concatenate, zip(first, second))
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
 def _block(symbols: Ragged, orders: tuple[int, ...], first_feature: int) -> Block:
     n_texts = len(symbols.bounds) - 1
     key_type = np.min_scalar_type(n_texts << BLOCK_BITS)
     text_keys = np.arange(n_texts + 1, dtype=key_type) << BLOCK_BITS
-    owners = np.repeat(text_keys[:-1], symbols.lengths())
-    hashes, keys = symbols.values * MULTIPLIER, []
-    for order in range(1, max(orders) + 1):
-        if order > 1:
-            hashes = (hashes[:-1] + symbols.values[order - 1 :]) * MULTIPLIER
-        if order in orders:
-            starts, ends = owners[: len(hashes)], owners[order - 1 :]
-            keys.append((starts | (hashes >> (32 - BLOCK_BITS)))[starts == ends])
-    distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+    windows = range(0, max(len(symbols.values), 1), WINDOW_SYMBOLS)
+    distinct, counts = reduce(_merged, (_tally(symbols, text_keys, orders, at) for at in windows))
     numbers = (distinct & ((1 << BLOCK_BITS) - 1)).astype(np.intp) + first_feature
     features = Ragged(numbers, np.searchsorted(distinct, text_keys))
     return Block(features, np.sqrt(counts / np.repeat(features.sums(counts), features.lengths())))

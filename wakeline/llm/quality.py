@@ -22,7 +22,7 @@ from wakeline.llm.text_measures import TextMeasures, Words
 from wakeline.llm.training import Calibration, fit_logistic, labelled_texts
 from wakeline.scaling.workspace import materialize
 
-# Features take some fifty times the room of their text.
+# The features of short texts take many times their room.
 FEATURE_CHUNK_BYTES = 384 << 10
 SHARD_ROWS = 1_000
 N_FOLDS = 4

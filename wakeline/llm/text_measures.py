@@ -14,6 +14,8 @@ from wakeline.llm.segments import is_space
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
+# 2**64 divided by the golden ratio, for multiplicative hashing.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -77,11 +79,24 @@ def _duplicate_lines(texts: pa.StringArray) -> np.ndarray:
     return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
 
 
+def _possible_repeats(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Where the runs start whose hash occurs twice. Only those need to be compared in full."""
+    first_owners = owners[: 1 - REPEAT_WINDOW]
+    hashes = first_owners.astype(np.uint64)
+    for step in range(REPEAT_WINDOW):
+        hashes *= MULTIPLIER
+        hashes += codes[step : step + len(hashes)].view(np.uint32)
+    ordered = np.sort(hashes)
+    recurs = pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    in_one_text = first_owners == owners[REPEAT_WINDOW - 1 :]
+    return np.flatnonzero(recurs.to_numpy(zero_copy_only=False) & in_one_text)
+
+
 def _repeated_words(codes: Ragged) -> np.ndarray:
     owners = codes.row_numbers()
     covered = np.zeros(len(owners), dtype=bool)
     if len(owners) >= REPEAT_WINDOW:
-        starts = np.flatnonzero(owners[: 1 - REPEAT_WINDOW] == owners[REPEAT_WINDOW - 1 :])
+        starts = _possible_repeats(codes.values, owners)
         runs = sliding_window_view(codes.values, REPEAT_WINDOW)[starts]
         keys = np.column_stack((owners[starts], runs))
         kind = pa.binary(keys.itemsize * keys.shape[1])
