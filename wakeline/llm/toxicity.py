@@ -198,10 +198,11 @@ def fit_toxicity_model(
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
-    labels = _one_of_each_family(labelled_texts(docs, labels, label))
-    examples = labelled_texts(docs, labels, "label")
+    labelled = labelled_texts(docs, labels, label)
+    originals = _one_of_each_family(labelled)
+    examples = labelled_texts(labelled, originals, "label")
     model = ToxicityModel(_estimate(examples, discount, strictness, max_expressions))
-    return _calibrated(model, labelled_texts(docs, labels, "label", max_calibration_rows))
+    return _calibrated(model, labelled_texts(labelled, originals, "label", max_calibration_rows))
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.batches import valid_text
-from wakeline.scaling.skew import join_lookup
+from wakeline.scaling.skew import Lookup
+from wakeline.scaling.workspace import materialize
 
 Linear = Callable[[np.ndarray], np.ndarray]
 
+# The 64-bit words of the bitmap that stands in for labels too many to broadcast.
+SIEVE_WORDS = 500_000
+
 
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int | None = None
@@ -23,6 +27,9 @@ def labelled_texts(
 
     Null labels and ids are ignored, and conflicting labels count as true. With ``max_rows``, the
     labels are a sample of that size by a hash of the id, the same under any partitioning.
+
+    Few labels are broadcast. Otherwise a bitmap of their ids holds back most other texts from the
+    shuffle, and the result is stored so that its readers do not repeat the join.
     """
     known = labels.select("doc_id", F.col(label).cast("boolean").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -30,7 +37,19 @@ def labelled_texts(
         known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", valid_text("text").alias("text"))
-    return join_lookup(texts, known, ["doc_id"], "inner")
+    lookup = Lookup.of(known, ["doc_id"])
+    if lookup.is_small:
+        return lookup.join(texts, "inner")
+    return materialize(lookup.join(_sieved(texts, lookup.table), "inner"))
+
+
+def _sieved(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """All texts whose ``doc_id`` is known, and those few others whose id hashes like one."""
+    slot = F.xxhash64(F.col("doc_id").cast("string"))
+    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(SIEVE_WORDS)), slot.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    sieve = F.broadcast(known.groupBy(word).agg(bits).toDF("word", "bits"))
+    return texts.join(sieve, (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
