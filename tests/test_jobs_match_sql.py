@@ -32,7 +32,6 @@ AWKWARD = (
     "clean_csv_file",
     "merge_feed_layouts",
     "clean_hashed_tracks",
-    "csv_scan",
     "zero_motion_share",
     "settings_sweep",
     "refresh_clean_tracks",

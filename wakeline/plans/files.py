@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.normalize import project_mercator
-from wakeline.plans.inputs import HASHED_ROLES
-from wakeline.plans.run import CsvFile
 from wakeline.scaling.workspace import new_folder
 from wakeline.sources import csv_export, drops, feed
 from wakeline.sources.csv_table import number_in_file_order
@@ -68,13 +66,3 @@ def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_export.write_csv(table, folder, "report_id")
     exported = csv_export.read_csv(spark, folder, table.schema, "report_id")
     return number_in_file_order(exported, "place").select("report_id", "place", *table.columns[1:])
-
-
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashed provider's delivery as CSV, read with inferred types and numbered afresh."""
-    table, folder = read_table(spark, data_dir, "hashed_reports"), new_folder(spark, "delivery")
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    table.orderBy("row_id").drop("row_id").write.csv(folder, header=True, escape='"', **untrimmed)
-    scanned = CsvFile(folder).read(HASHED_ROLES)
-    # Inferred types depend on the values, but a job's columns should not.
-    return scanned.select(*(scanned[field.name].cast(field.dataType) for field in table.schema))
