@@ -100,6 +100,25 @@ def test_with_every_expression_distinctive_it_is_plain_kneser_ney(spark):
     np.testing.assert_allclose(actual, expected, rtol=1e-6)
 
 
+def counted_words(spark, texts, words):
+    """Which of ``words`` reach the counts of a model that learns from toxic ``texts``."""
+    docs = documents(spark, list(enumerate(texts))).coalesce(2)
+    labels = frame(spark, [(n, 1) for n in range(len(texts))], LABELS)
+    known = fit_toxicity_model(docs, labels, strictness=0.0).classes.word_terms.keys
+    return np.isin(WordPairs().encode(pa.array(words)).values, known)
+
+
+def test_different_texts_that_share_a_long_passage_are_all_counted(spark):
+    marks = [f"q{n}" for n in range(60)]
+    texts = [f"{prose(0, 120)} {prose(n + 1, 40)} {mark}" for n, mark in enumerate(marks)]
+    assert counted_words(spark, texts, marks).all()
+
+
+def test_near_copies_are_counted_once(spark):
+    marks = [f"q{n}" for n in range(10)]
+    assert counted_words(spark, [f"{prose(0, 900)} {mark}" for mark in marks], marks).sum() == 1
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     scored = with_toxicity(odd_documents(spark), model)
     rows = scored.select("doc_id", "score", "predicted").collect()

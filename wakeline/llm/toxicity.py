@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.batches import PerWorker, Ragged, map_texts, text_chunks
 from wakeline.llm.columns import with_fields
+from wakeline.llm.copies import originals
 from wakeline.llm.kneser_ney import (
     ANY_WORD,
     SHARED_SLOTS,
@@ -34,8 +35,6 @@ THRESHOLD = 0.7
 MIN_LIFT = 2
 # In nats per word: about one strongly toxic word in five hundred.
 GAP_SCALE = 0.02
-# An odd number with well-mixed bits, for multiplicative hashing.
-MULTIPLIER = 0x2545F4914F6CDD1D
 # Per word or pair: its occurrences and its documents, in the ordinary class 0 and the toxic 1.
 COUNTS = "gram bigint, n0 bigint, n1 bigint, docs0 bigint, docs1 bigint"
 SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double, predicted int"
@@ -54,26 +53,6 @@ class ToxicityModel:
         return np.arcsinh((gaps - self.usual_gap) / GAP_SCALE)
 
 
-def _one_of_each_family(examples: DataFrame) -> DataFrame:
-    """``doc_id`` and ``label`` of the first of all examples that share a label and a MinHash.
-
-    A thousand copies of one text are no more evidence about its words than the text itself.
-    """
-    reader = PerWorker(WordPairs)
-
-    def smallest_shingles(texts: pa.StringArray) -> list[np.ndarray]:
-        pairs = reader.get().pairs(texts)
-        owners, hashes = pairs.row_numbers(), np.zeros(len(pairs.values), dtype=np.int64)
-        for back in (0, 2, 3):
-            same_text = owners[back:] == owners[: -back or None]
-            hashes[back:] += np.where(same_text, pairs.values[: -back or None], 0)
-            hashes = (hashes ^ (hashes >> 29)) * MULTIPLIER
-        return [np.minimum.reduceat(hashes, pairs.bounds[:-1])]
-
-    marked = examples.withColumn("family", map_texts("text", "hash bigint", smallest_shingles))
-    return materialize(marked.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")))
-
-
 def _count_chunk(pairs: Ragged, is_toxic: np.ndarray) -> pa.RecordBatch:
     words = (ANY_WORD << WORD_BITS) | (pairs.values & WORD_MASK)
     grams = pa.array(np.concatenate((pairs.values, words))).dictionary_encode()
@@ -184,8 +163,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of all documents whose ``doc_id`` has a label: 1 for toxic, else 0.
 
-    Copies and near copies count once, and null labels are ignored. Scores are probabilities as if
-    both classes were equally common. Without labels every text scores one half.
+    Equal texts count once, verified near copies are left out, and null labels are ignored. Scores
+    are probabilities as if both classes were equally common. Without labels every text scores one
+    half.
 
     Args:
         discount: What each count gives up to the level below.
@@ -199,10 +179,10 @@ def fit_toxicity_model(
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
     labelled = labelled_texts(docs, labels, label)
-    originals = _one_of_each_family(labelled)
-    examples = labelled_texts(labelled, originals, "label")
+    counted = originals(labelled)
+    examples = labelled_texts(labelled, counted, "label")
     model = ToxicityModel(_estimate(examples, discount, strictness, max_expressions))
-    return _calibrated(model, labelled_texts(labelled, originals, "label", max_calibration_rows))
+    return _calibrated(model, labelled_texts(labelled, counted, "label", max_calibration_rows))
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
