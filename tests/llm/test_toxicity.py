@@ -27,12 +27,17 @@ def sample_text(doc_id):
     return " ".join(words)
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark, **options):
     rows = [(doc_id, sample_text(doc_id)) for doc_id in range(100, 400)]
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]
     labels += [(7, 0), (3, 0), (5, 0), (5, 0), (9, None), (None, 1), (4040, 1)]
-    return fit_toxicity_model(odd_documents(spark, rows + ODD_ROWS), frame(spark, labels, LABELS))
+    docs = odd_documents(spark, rows + ODD_ROWS)
+    return fit_toxicity_model(docs, frame(spark, labels, LABELS), **options)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
 
 
 def test_unseen_toxic_documents_go_and_the_others_stay(spark, model):
@@ -100,6 +105,16 @@ def test_with_every_expression_distinctive_it_is_plain_kneser_ney(spark):
     np.testing.assert_allclose(actual, expected, rtol=1e-6)
 
 
+def test_terms_that_workers_do_not_hold_count_all_the_same(spark, model):
+    unseen = [(doc_id, sample_text(doc_id)) for doc_id in range(1000, 1030)]
+    docs = odd_documents(spark, [(0, f"{prose(0, 30)} wet sock"), *unseen, unseen[0], *ODD_ROWS])
+    held, joined = (with_toxicity(docs, m) for m in (model, fitted(spark, max_expressions=3)))
+    assert joined.columns == held.columns
+    scores = ("ordinary_log_likelihood", "toxic_log_likelihood", "score", "predicted")
+    actual, expected = (sorted(rows.select(*scores).collect()) for rows in (joined, held))
+    np.testing.assert_allclose(actual, expected, rtol=1e-9)
+
+
 def counted_words(spark, texts, words):
     """Which of ``words`` reach the counts of a model that learns from toxic ``texts``."""
     docs = documents(spark, list(enumerate(texts))).coalesce(2)

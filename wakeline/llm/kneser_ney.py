@@ -15,7 +15,7 @@ Arrays with two columns hold the ordinary class first.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -74,6 +74,19 @@ class ClassTable(NamedTuple):
             values[listed] = self.values[places[listed]]
         return values
 
+    def extended(self, keys: np.ndarray, values: np.ndarray) -> ClassTable:
+        """The table with further ascending ``keys`` and their values."""
+        places = np.searchsorted(self.keys, keys)
+        return ClassTable(
+            np.insert(self.keys, places, keys), np.insert(self.values, places, values, axis=0)
+        )
+
+
+def term_keys(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of the terms that pairs need: their own, their context's and their word's."""
+    words = pairs & WORD_MASK
+    return pairs, (pairs - words) | ANY_WORD, (ANY_WORD << WORD_BITS) | words
+
 
 @dataclass(frozen=True)
 class ClassModels:
@@ -86,43 +99,33 @@ class ClassModels:
     shared: np.ndarray
 
     @classmethod
-    def estimate(
-        cls,
-        pair_counts: ClassTable,
-        context_counts: np.ndarray,
-        word_contexts: ClassTable,
-        n_pairs: np.ndarray,
-        pooled_contexts: np.ndarray,
-        discount: float,
+    def back_off(
+        cls, word_spare: np.ndarray, handed_down: np.ndarray, discount: float
     ) -> ClassModels:
-        """Turn counts into probabilities.
+        """The shared level, as yet without the terms of distinctive expressions.
 
         Args:
-            pair_counts: How often each distinctive pair occurs.
-            context_counts: How often the first word of each of those pairs occurs.
-            word_contexts: How many different words precede each distinctive word.
-            n_pairs: How many different pairs each class has.
-            pooled_contexts: Per shared slot, the contexts of all its words in both classes.
+            word_spare: What the distinctive words of each class leave over.
+            handed_down: Per shared slot, the contexts of its words that neither class keeps.
             discount: ``D``, between 0 and 1.
         """
-        pair_terms = np.maximum(pair_counts.values - discount, 0) / np.maximum(context_counts, 1)
-        contexts, places = np.unique(pair_counts.keys >> WORD_BITS, return_inverse=True)
-        context_spare = np.ones((len(contexts), 2))
-        np.subtract.at(context_spare, places, pair_terms)
-
-        own = np.maximum(word_contexts.values - discount, 0)
-        word_terms = own / np.maximum(n_pairs, 1)
-        handed_down = pooled_contexts.astype(np.float64)
-        np.subtract.at(handed_down, word_contexts.keys % SHARED_SLOTS, own.sum(axis=1))
-
         # The shared level is discounted in its turn, in favour of words that were never seen.
         seen = np.maximum(handed_down - discount, 0) / max(handed_down.sum(), 1)
-        return cls(
-            ClassTable(pair_counts.keys, pair_terms),
-            ClassTable(contexts, context_spare),
-            ClassTable(word_contexts.keys, word_terms),
-            1 - word_terms.sum(axis=0),
-            (seen + (1 - seen.sum()) / SHARED_SLOTS).astype(np.float32),
+        shared = (seen + (1 - seen.sum()) / SHARED_SLOTS).astype(np.float32)
+        empty = ClassTable(np.zeros(0, np.int64), np.zeros((0, 2)))
+        return cls(empty, empty, empty, word_spare, shared)
+
+    def with_terms(self, terms: pa.Table | pa.RecordBatch) -> ClassModels:
+        """Add rows of a ``key`` as in :func:`term_keys`, ``term0`` and ``term1``."""
+        keys, firsts = np.unique(terms["key"].to_numpy(), return_index=True)
+        values = np.column_stack([terms[f"term{c}"].to_numpy()[firsts] for c in (0, 1)])
+        is_context, is_word = keys & WORD_MASK == ANY_WORD, keys >> WORD_BITS == ANY_WORD
+        is_pair, contexts = ~(is_context | is_word), keys[is_context] >> WORD_BITS
+        return replace(
+            self,
+            pair_terms=self.pair_terms.extended(keys[is_pair], values[is_pair]),
+            context_spare=self.context_spare.extended(contexts, values[is_context]),
+            word_terms=self.word_terms.extended(keys[is_word] & WORD_MASK, values[is_word]),
         )
 
     def probabilities(self, pairs: np.ndarray) -> np.ndarray:

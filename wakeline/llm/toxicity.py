@@ -1,7 +1,8 @@
 """Scoring toxicity by how much better a toxic language model explains a text than an ordinary one.
 
-Spark counts the words and word pairs of all labelled documents. The models of
-:mod:`wakeline.llm.kneser_ney` that come of it have a bounded size, so scoring needs no shuffle.
+Spark counts the words and word pairs of all labelled documents and makes the terms of
+:mod:`wakeline.llm.kneser_ney` from them. Every worker holds the most frequent terms, so a small
+model scores without a shuffle. All further terms stay in a table that is joined to the texts.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wakeline.llm.batches import PerWorker, Ragged, map_texts, text_chunks
-from wakeline.llm.columns import with_fields
+from wakeline.llm.batches import PerWorker, Ragged, limit_batches, text_chunks, valid_text
+from wakeline.llm.columns import spare_name, with_fields
 from wakeline.llm.copies import originals
 from wakeline.llm.kneser_ney import (
     ANY_WORD,
@@ -24,11 +26,11 @@ from wakeline.llm.kneser_ney import (
     WORD_BITS,
     WORD_MASK,
     ClassModels,
-    ClassTable,
     WordPairs,
 )
+from wakeline.llm.stored_terms import StoredTerms
 from wakeline.llm.training import Calibration, labelled_texts
-from wakeline.scaling.workspace import materialize
+from wakeline.scaling.workspace import materialize, materialize_counting
 
 THRESHOLD = 0.7
 # With enough examples every small difference is significant, so it must also be this large.
@@ -42,11 +44,15 @@ SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score dou
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models, and the map from the gap between their likelihoods to a score."""
+    """Both language models, and the map from the gap between their likelihoods to a score.
+
+    ``stored`` has the terms that ``classes`` does not hold, if there are any.
+    """
 
     classes: ClassModels
     usual_gap: float = 0.0
     calibration: Calibration = Calibration()
+    stored: StoredTerms | None = None
 
     def margins(self, gaps: np.ndarray) -> np.ndarray:
         """Gaps on a scale that keeps the huge ones of very short texts from ruling the fit."""
@@ -107,7 +113,7 @@ def _by_class(table: pa.Table, stem: str) -> np.ndarray:
 
 def _estimate(
     examples: DataFrame, discount: float, strictness: float, max_expressions: int
-) -> ClassModels:
+) -> ToxicityModel:
     sizes = dict(examples.groupBy("label").count().collect())
     min_evidence = strictness * math.log1p(min(sizes.values(), default=0))
     counts = count_expressions(examples).select(
@@ -128,27 +134,60 @@ def _estimate(
         )
     )
 
-    def strongest(rows: DataFrame) -> pa.Table:
-        ranked = rows.where(is_distinctive).orderBy(F.desc("evidence"), "key")
-        return ranked.limit(max_expressions).toArrow().sort_by("key")
+    words = folded.groupBy("word").agg(
+        F.bool_or(is_word & is_distinctive).alias("is_distinctive"),
+        F.sum(F.when(is_word, F.col("n0") + F.col("n1"))).alias("uses"),
+        *(F.sum(f"contexts{c}").alias(f"contexts{c}") for c in (0, 1)),
+    )
+    own = [F.when(F.col("is_distinctive"), F.col(f"contexts{c}")).otherwise(0) for c in (0, 1)]
+    by_slot = words.groupBy((F.col("word") % SHARED_SLOTS).alias("slot"))
+    slots = by_slot.agg(
+        *(F.sum(f"contexts{c}").alias(f"contexts{c}") for c in (0, 1)),
+        *(_discounted_sum(own[c], discount).alias(f"own{c}") for c in (0, 1)),
+    ).toArrow()
+    contexts, kept = _by_class(slots, "contexts"), _by_class(slots, "own")
+    n_pairs = np.maximum(contexts.sum(axis=0), 1)
+    handed_down = np.bincount(slots["slot"].to_numpy(), (contexts - kept).sum(axis=1), SHARED_SLOTS)
+    classes = ClassModels.back_off(1 - kept.sum(axis=0) / n_pairs, handed_down, discount)
 
-    contexts = [F.sum(f"contexts{c}").alias(f"contexts{c}") for c in (0, 1)]
-    own_evidence = F.max(F.when(is_word, F.col("evidence"))).alias("evidence")
-    words = strongest(folded.groupBy(F.col("word").alias("key")).agg(own_evidence, *contexts))
     totals = folded.where(is_word).select("word", "n0", "n1").toDF("context", "total0", "total1")
-    gram = F.shiftleft("context", WORD_BITS) + F.col("word")
-    pairs = strongest(folded.where(~is_word).join(totals, "context").withColumn("key", gram))
-    slots = folded.groupBy((F.col("word") % SHARED_SLOTS).alias("slot")).agg(*contexts).toArrow()
-
-    slot_contexts = _by_class(slots, "contexts")
-    return ClassModels.estimate(
-        ClassTable(pairs["key"].to_numpy(), _by_class(pairs, "n")),
-        _by_class(pairs, "total"),
-        ClassTable(words["key"].to_numpy(), _by_class(words, "contexts")),
-        slot_contexts.sum(axis=0),
-        np.bincount(slots["slot"].to_numpy(), slot_contexts.sum(axis=1), SHARED_SLOTS),
-        discount,
+    pairs = folded.where(~is_word).join(totals, "context")
+    terms = _terms(pairs, words.where("is_distinctive"), n_pairs.tolist(), discount)
+    terms, (n_terms,) = materialize_counting(terms, F.count("*"))
+    if n_terms <= max_expressions:
+        return ToxicityModel(classes.with_terms(terms.toArrow()))
+    frequent = materialize(terms.orderBy(F.desc("uses"), "key").limit(max_expressions))
+    rest = materialize(terms.drop("uses").join(frequent.select("key"), "key", "left_anti"))
+    return ToxicityModel(classes.with_terms(frequent.toArrow()), stored=StoredTerms.of(rest))
+
+
+def _discounted_sum(counts: Column, discount: float) -> Column:
+    return F.sum(counts) - discount * F.count_if(counts > 0)
+
+
+def _terms(pairs: DataFrame, words: DataFrame, n_pairs: list[int], discount: float) -> DataFrame:
+    """The rows for :meth:`ClassModels.with_terms`, each with its ``uses`` in the examples."""
+
+    def share(count: str, total: Column | int) -> Column:
+        return F.greatest(F.col(count) - discount, F.lit(0.0)) / total
+
+    totals = [F.greatest(f"total{c}", F.lit(1)) for c in (0, 1)]
+    context = F.shiftleft("context", WORD_BITS)
+    of_pairs = pairs.select(
+        context + F.col("word"),
+        *(share(f"n{c}", totals[c]) for c in (0, 1)),
+        F.col("n0") + F.col("n1"),
+    )
+    of_contexts = pairs.groupBy(context + ANY_WORD).agg(
+        *(1 - _discounted_sum(F.col(f"n{c}"), discount) / F.max(totals[c]) for c in (0, 1)),
+        F.max(F.col("total0") + F.col("total1")),
+    )
+    of_words = words.select(
+        F.col("word") + (ANY_WORD << WORD_BITS),
+        *(share(f"contexts{c}", n_pairs[c]) for c in (0, 1)),
+        "uses",
     )
+    return of_pairs.union(of_contexts).union(of_words).toDF("key", "term0", "term1", "uses")
 
 
 def fit_toxicity_model(
@@ -172,8 +211,8 @@ def fit_toxicity_model(
         strictness: A word or pair is distinctive if its G statistic reaches this many times the
             logarithm of the rarer class's examples. The best of many chance patterns grows about
             twice as fast as that logarithm. 0 gives each class all its own counts.
-        max_expressions: How many words, and how many pairs, may have counts of their own in a
-            class. Those with less evidence are smoothed through the shared level like rare ones.
+        max_expressions: How many terms of words and pairs every worker holds, the most frequent
+            first. All others are joined to the texts, so this affects speed and memory alone.
         max_calibration_rows: The sample of labelled documents that turns margins into scores.
     """
     if not 0 < discount < 1:
@@ -181,7 +220,7 @@ def fit_toxicity_model(
     labelled = labelled_texts(docs, labels, label)
     counted = originals(labelled)
     examples = labelled_texts(labelled, counted, "label")
-    model = ToxicityModel(_estimate(examples, discount, strictness, max_expressions))
+    model = _estimate(examples, discount, strictness, max_expressions)
     return _calibrated(model, labelled_texts(labelled, counted, "label", max_calibration_rows))
 
 
@@ -197,15 +236,39 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     return replace(model, calibration=replace(fitted, intercept=fitted.intercept - prior))
 
 
-def _scores(model: ToxicityModel, threshold: float, text: str) -> Column:
-    reader = PerWorker(WordPairs)
-
-    def score(texts: pa.StringArray) -> list[np.ndarray]:
-        ordinary, toxic = model.classes.mean_log_likelihoods(reader.get().pairs(texts)).T
-        scores = model.calibration.probabilities(model.margins(toxic - ordinary))
-        return [ordinary, toxic, scores, (scores >= threshold).astype(np.int32)]
+def _scores(model: ToxicityModel, threshold: float, text: str, terms: str | None) -> Column:
+    limit_batches(SparkSession.active())
+    # Workers cannot be sent a DataFrame. They get its rows in the column ``terms``.
+    reader, model = PerWorker(WordPairs), replace(model, stored=None)
+    names = StructType.fromDDL(SCORES).names
 
-    return map_texts(text, SCORES, score)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows, texts in text_chunks(batch.field("text")):
+                classes = model.classes
+                if terms:
+                    joined = batch.field(terms)[rows].flatten()
+                    classes = classes.with_terms(pa.RecordBatch.from_struct_array(joined))
+                ordinary, toxic = classes.mean_log_likelihoods(reader.get().pairs(texts)).T
+                scores = model.calibration.probabilities(model.margins(toxic - ordinary))
+                fields = [ordinary, toxic, scores, (scores >= threshold).astype(np.int32)]
+                yield pa.StructArray.from_arrays([pa.array(field) for field in fields], names)
+        # Workers outlive their tasks, and the next one may need its memory outside Arrow.
+        pa.default_memory_pool().release_unused()
+
+    given = F.struct(valid_text(text).alias("text"), *([terms] if terms else []))
+    # Otherwise the optimizer copies the call into every filter on its result.
+    return F.arrow_udf(score, SCORES).asNondeterministic()(given)
+
+
+def _scored(
+    docs: DataFrame, model: ToxicityModel, threshold: float, text: str
+) -> tuple[DataFrame, str]:
+    """``docs`` with a struct of ``SCORES``, and the name of that column."""
+    name, terms = spare_name(docs, "_scores"), None
+    if model.stored is not None:
+        docs, terms = model.stored.attach(docs, text, name), name
+    return docs.withColumn(name, _scores(model, threshold, text, terms)), name
 
 
 def with_toxicity(
@@ -217,11 +280,13 @@ def with_toxicity(
     text is scored by its end alone. Repeated rows are each scored, an empty table stays empty, and
     input columns with the names of these are replaced.
     """
-    return with_fields(docs, _scores(model, threshold, text))
+    scored, scores = _scored(docs, model, threshold, text)
+    return with_fields(scored, F.col(scores)).drop(scores)
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
     """The rows that :func:`with_toxicity` does not call toxic, with their own columns only."""
-    return docs.where(_scores(model, threshold, text)["predicted"] == 0)
+    scored, scores = _scored(docs, model, threshold, text)
+    return scored.where(F.col(scores)["predicted"] == 0).drop(scores)
