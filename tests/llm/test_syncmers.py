@@ -1,5 +1,8 @@
 """Anchors against a plain scan, and what they tell about edited and moved passages."""
 
+import base64
+import random
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -31,13 +34,18 @@ def spark_hash(symbols):
     return (state + 2**63) % 2**64
 
 
-def anchor_positions(symbols, k, s):
+def syncmer_positions(symbols, k, s):
     firsts = {}
     for start in range(len(symbols) - k + 1):
         inner = [spark_hash(symbols[at : at + s]) for at in range(start, start + k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
             firsts.setdefault(tuple(symbols[start : start + k]), start)
-    return sorted(firsts.values()) or [0] * bool(symbols)
+    return sorted(firsts.values())
+
+
+def anchor_positions(symbols, k, s):
+    of_short_text = [0] * bool(symbols) + syncmer_positions("".join(symbols), k, s)
+    return syncmer_positions(symbols, k, s) or of_short_text
 
 
 def compared(spark, pairs, measure):
@@ -81,6 +89,23 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert compared(spark, pairs, likeness) == list(pairs.values())
 
 
+def test_edits_are_recognised_in_short_texts_and_in_those_without_spaces(spark):
+    # Random bytes, made up for the test.
+    blob, other = (base64.b64encode(random.Random(n).randbytes(2250)).decode() for n in (0, 1))
+    edited = blob[:2000] + other[:1000]
+    pairs = [
+        (blob, edited),
+        (f"{prose(0, 20)} {blob}", f"{prose(0, 20)} {edited}"),
+        ("northbound container vessel departed", "northbound container vessel anchors"),
+        (blob, other),
+        ("northbound container vessel departed", "small fishing boat returning"),
+    ]
+    alone, in_prose, short, *unrelated = compared(spark, pairs, likeness)
+    assert [alone, in_prose] == pytest.approx([0.5, 0.5], abs=0.03)
+    assert 0.3 < short < 0.8
+    assert unrelated == [0.0, 0.0]
+
+
 def test_odd_rows_and_empty_tables(spark):
     printed = with_fingerprints(odd_documents(spark))
     rows = printed.select("doc_id", as_hex(F.col("anchors"))).collect()

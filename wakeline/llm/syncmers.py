@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.columns import let
 
-# Words; kana and ideographs, which are written without spaces, count one by one.
-WORDS = r"[^\s\u3040-\u9FFF]+|\S"
+LONGEST_WORD = 64
+_LETTER = r"[^\s぀-鿿]"
+# Words. What is written without spaces counts by the character: kana, ideographs, and runs too long
+# for a word, such as base64 or minified code.
+WORDS = rf"(?<!{_LETTER}){_LETTER}{{1,{LONGEST_WORD}}}+(?!{_LETTER})|\S"
 CHARACTERS = r"(?s)."
 
 POSITION_MASK = (1 << 31) - 1
@@ -51,24 +54,32 @@ class Syncmers:
         """The anchors of a whole text, each at its first position, counted in symbols from 0.
 
         A run whose smallest hash ties between an edge and the inside is chosen. A text too short
-        to have a syncmer gets one anchor for all its symbols; a null or blank text gets none.
+        to have a syncmer gets one anchor for all its symbols, and the syncmers of their characters,
+        at positions counted in those. A null or blank text gets none.
         """
         symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.symbols), 0)
         return let(symbols, self._anchors)
 
     def _anchors(self, symbols: Column) -> Column:
-        inner_hashes = F.transform(
-            F.sequence(F.lit(0), F.size(symbols) - self.s),
-            lambda start: F.xxhash64(*(symbols[start + step] for step in range(self.s))),
-        )
-        syncmers = F.when(F.size(symbols) >= self.k, let(inner_hashes, self._closed_syncmers))
+        characters = F.regexp_extract_all(F.array_join(symbols, ""), F.lit(CHARACTERS), 0)
         whole_text = F.when(F.size(symbols) > 0, F.xxhash64(symbols).bitwiseAND(HASH_MASK))
+        finer = F.concat(F.array_compact(F.array(whole_text)), let(characters, self._syncmers))
+
+        def or_finer(found: Column) -> Column:
+            return F.when(F.size(found) > 0, found).otherwise(F.sort_array(finer))
 
         def first_occurrences(found: Column) -> Column:
-            firsts = F.filter(found, lambda anchor, place: ~_agrees(found, anchor, place - 1))
-            return F.when(F.size(found) > 0, firsts).otherwise(F.array_compact(F.array(whole_text)))
+            return F.filter(found, lambda anchor, place: ~_agrees(found, anchor, place - 1))
 
-        return let(syncmers, first_occurrences)
+        return let(let(self._syncmers(symbols), or_finer), first_occurrences)
+
+    def _syncmers(self, symbols: Column) -> Column:
+        inner_hashes = F.transform(
+            F.sequence(F.lit(0), F.size(symbols) - self.s),
+            lambda start: F.xxhash64(*(symbols[start + step] for step in range(self.s))),
+        )
+        found = F.when(F.size(symbols) >= self.k, let(inner_hashes, self._closed_syncmers))
+        return found.otherwise(F.array().cast("array<bigint>"))
 
     def _closed_syncmers(self, hashes: Column) -> Column:
         last = self.k - self.s
