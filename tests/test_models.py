@@ -175,3 +175,18 @@ def test_a_lane_of_one_other_vessel_is_followed_far_out_of_the_first_patch(spark
     filled = fill_gaps(cleaned(spark, detour + own + silent)).where("id = 0 AND leg_seq = 4")
     path = values(filled, "lat", "method")
     assert path[-1] == (pytest.approx(2.6, abs=0.05), "lanes")
+
+
+def test_a_busy_lane_out_of_the_patch_beats_a_quiet_one_inside_it(spark):
+    def sailed(vessel, corners):
+        stages = np.linspace(0, len(corners) - 1, 60 * (len(corners) - 1) + 1)
+        lons, lats = (np.interp(stages, range(len(corners)), axis) for axis in zip(*corners))
+        return [(vessel, 600 * n, *at) for n, at in enumerate(zip(lons.tolist(), lats.tolist()))]
+
+    # The first patch ends at 2 degrees north.
+    start, end = (10.15, 0.95), (10.85, 0.95)
+    quiet = sailed(1, [start, (10.5, 0.6), end])
+    busy = [row for vessel in range(2, 32) for row in sailed(vessel, [start, (10.5, 2.2), end])]
+    silent = [(0, 0, *start), (0, 80_000, *end)]
+    filled = fill_gaps(cleaned(spark, quiet + busy + silent)).where("id = 0")
+    assert values(filled, "lat", "method")[-1] == (pytest.approx(2.2, abs=0.01), "lanes")

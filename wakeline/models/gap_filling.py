@@ -3,9 +3,9 @@
 The path is the cheapest chain of links between the two known positions, where a link costs its
 length, and less the more vessels have used it. The vessel's own passages never count.
 
-Each search sees a patch of three by three tiles. It starts on the finest grid that holds both ends,
-and if the lanes run out of the patch before they arrive, it is repeated on the next coarser one.
-The last patch is the whole globe.
+A search starts with a patch of three by three tiles, on the finest grid where that holds both ends.
+While a lane leaves the patch more cheaply than the best chain arrives, the patch is widened at the
+same cell size. Only if such lanes never arrive is the search repeated on the next coarser grid.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from wakeline.operators.lanes import Links, as_links, link_length_m, nearest_fir
 from wakeline.operators.steps import STILL_SPEED, elapsed, true_step_m
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import join_lookup
-from wakeline.scaling.workspace import materialize
+from wakeline.scaling.workspace import materialize, materialize_counting
 from wakeline.settings import DEFAULT_SETTINGS
 
 # The tile sizes in degrees. Each divides 360, so that tiles close around the globe.
@@ -44,7 +44,10 @@ _LINK = ["origin", "target"]
 _PATCH = ["tile_x", "tile_y"]
 # What a vessel contributes to a link: its mean end position and seconds per metre, and a count.
 _SHARES = ["lon", "lat", "pace", "n_vessels"]
-_PATHS = "gap bigint, path array<struct<lon: double, lat: double, pace: double>>, ran_out boolean"
+_PATHS = (
+    "gap bigint, path array<struct<lon: double, lat: double, pace: double>>, "
+    "arrived boolean, ran_out boolean"
+)
 
 
 def fill_gaps(cleaned: OrderedGroups, max_speed: float = DEFAULT_SETTINGS.max_speed) -> DataFrame:
@@ -66,9 +69,9 @@ def fill_gaps(cleaned: OrderedGroups, max_speed: float = DEFAULT_SETTINGS.max_sp
     waiting = gaps.withColumn("max_cost", elapsed() * max_speed * (BASE_COST + DOUBT_COST))
     paths = []
     for size in TILE_DEGREES:
-        found = materialize(_find_paths(waiting.where(span <= size), steps, size))
-        paths.append(found.where(F.col("path").isNotNull()).drop("ran_out"))
-        unfinished = waiting.join(found.where("ran_out"), "gap", "left_semi")
+        found = _find_paths(waiting.where(span <= size), steps, size)
+        paths.append(found.where(F.col("path").isNotNull()).drop("strayed"))
+        unfinished = waiting.join(found.where("strayed"), "gap", "left_semi")
         waiting = materialize(waiting.where(span > size).unionByName(unfinished))
         if waiting.isEmpty():
             break
@@ -76,41 +79,71 @@ def fill_gaps(cleaned: OrderedGroups, max_speed: float = DEFAULT_SETTINGS.max_sp
 
 
 def _find_paths(gaps: DataFrame, steps: DataFrame, tile_degrees: int) -> DataFrame:
-    """Bring each patch's gaps together with its links. A busy patch gets several tasks.
+    """Each gap's cheapest ``path`` on one grid, however far it leads.
 
-    A task gets the sums of all vessels' shares in each link, and as ``own`` rows the shares of the
-    vessels whose gaps it fills.
+    A search has ``strayed`` if its lanes left the first patch and none of them arrived.
     """
-    requests = _moves(gaps, tile_degrees).withColumns(_tile(tile_degrees))
-    n_tasks = F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("n_tasks")
-    requests = join_lookup(requests, requests.groupBy(*_PATCH).agg(n_tasks), _PATCH)
-    task = F.pmod(F.xxhash64(*_GAP), "n_tasks").alias("task")
-    vessel = F.col("id").cast("string").alias("own")
-    requests = materialize(requests.select(*_PATCH, task, vessel, "gap", *_LINK, "max_cost"))
-
     pace = 1 / F.avg(F.greatest(true_step_m() / elapsed(), F.lit(STILL_SPEED)))
+    vessel = F.col("id").cast("string").alias("own")
     shares = materialize(
         _moves(steps.where(~F.col("is_start")), tile_degrees)
         .groupBy(*_LINK, vessel)
         .agg(F.avg("lon"), F.avg("lat"), pace, F.lit(1.0))
         .toDF(*_LINK, "own", *_SHARES)
     )
+    requests = _moves(gaps, tile_degrees).withColumns({**_tile(tile_degrees), "own": vessel})
+    settled, reach = [], 1
+    while True:
+        found, (n_open,) = materialize_counting(
+            _search_patches(requests, shares, tile_degrees, reach), F.count_if("ran_out")
+        )
+        strayed = (~F.col("arrived") & F.lit(reach > 1)).alias("strayed")
+        settled.append(found.where(~F.col("ran_out")).select("gap", "path", strayed))
+        if not n_open:
+            return reduce(DataFrame.unionByName, settled)
+        requests = materialize(requests.join(found.where("ran_out"), "gap", "left_semi"))
+        reach *= 3
+
+
+def _search_patches(
+    requests: DataFrame, shares: DataFrame, tile_degrees: int, reach: int
+) -> DataFrame:
+    """Bring each tile's gaps together with the links up to ``reach`` tiles away.
+
+    A busy patch gets several tasks. A task gets the sums of all vessels' shares in each link, and
+    as ``own`` rows the shares of the vessels whose gaps it fills.
+    """
+    n_tasks = F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("n_tasks")
+    requests = join_lookup(requests, requests.groupBy(*_PATCH).agg(n_tasks), _PATCH)
+    task = F.pmod(F.xxhash64(*_GAP), "n_tasks").alias("task")
+    requests = materialize(requests.select(*_PATCH, task, "own", "gap", *_LINK, "max_cost"))
     sums = shares.groupBy(*_LINK).agg(*(F.sum(name).alias(name) for name in _SHARES))
 
+    n_around = 360 // tile_degrees
+    farthest = min(reach, n_around // 2)
+    offsets = F.explode(F.sequence(F.lit(-farthest), F.lit(farthest)))
+    receiver = {f"to_{name}": F.col(name) for name in (*_PATCH, "task")}
+
     def sent(links: DataFrame, address: list[str]) -> DataFrame:
-        around = (
-            links.withColumn("length", link_length_m(*_LINK, TILE_CELLS / tile_degrees))
-            .withColumn("east", F.explode(F.lit([-1, 0, 1])))
-            .withColumn("north", F.explode(F.lit([-1, 0, 1])))
-            .withColumns(_tile(tile_degrees, F.col("east"), F.col("north")))
+        tasks = (
+            requests.select(*address, "task")
+            .distinct()
+            .withColumns(receiver)
+            .withColumn("east", offsets)
+            .withColumn("north", offsets)
+            .withColumn("tile_x", F.pmod(F.col("tile_x") + F.col("east"), F.lit(n_around)))
+            .withColumn("tile_y", F.col("tile_y") + F.col("north"))
+            .select(*address, *receiver)
+            .distinct()
         )
-        tasks = requests.select(*address, F.col("task").alias("to_task")).distinct()
-        return join_lookup(around, tasks, address, "inner")
+        length = link_length_m(*_LINK, TILE_CELLS / tile_degrees)
+        located = links.withColumns({**_tile(tile_degrees), "length": length})
+        return join_lookup(located, tasks, address, "inner")
 
     links = sent(sums, _PATCH).unionByName(sent(shares, [*_PATCH, "own"]), True)
-    together = requests.groupBy(*_PATCH, "task").cogroup(links.groupBy(*_PATCH, "to_task"))
+    together = requests.groupBy(*_PATCH, "task").cogroup(links.groupBy(*receiver))
     return together.applyInPandas(
-        lambda wanted, offered: _route_patch(wanted, offered, tile_degrees), _PATHS
+        lambda wanted, offered: _route_patch(wanted, offered, tile_degrees, reach), _PATHS
     )
 
 
@@ -124,13 +157,15 @@ def _moves(steps: DataFrame, tile_degrees: int) -> DataFrame:
     return steps.withColumns(ends).where(F.col("origin") != F.col("target"))
 
 
-def _tile(tile_degrees: int, east: Column | int = 0, north: Column | int = 0) -> dict[str, Column]:
-    """The tile of a row's ``origin``, or one of its neighbours."""
+def _tile(tile_degrees: int) -> dict[str, Column]:
+    """The tile of a row's ``origin``."""
     x, y = (F.floor(index / TILE_CELLS) for index in key_to_cell("origin"))
-    return {"tile_x": F.pmod(x + east, F.lit(360 // tile_degrees)), "tile_y": y + north}
+    return {"tile_x": F.pmod(x, F.lit(360 // tile_degrees)), "tile_y": y}
 
 
-def _route_patch(requests: pd.DataFrame, links: pd.DataFrame, tile_degrees: int) -> pd.DataFrame:
+def _route_patch(
+    requests: pd.DataFrame, links: pd.DataFrame, tile_degrees: int, reach: int
+) -> pd.DataFrame:
     """Search for each request on the links that remain when its own vessel's shares are gone."""
     sums = links[links["own"].isna()]
     lengths, shares = dict(zip(_ends(sums), sums["length"])), _shares_by_link(sums)
@@ -147,13 +182,13 @@ def _route_patch(requests: pd.DataFrame, links: pd.DataFrame, tile_degrees: int)
         for origin, _ in rest:
             onward = ((target, others[origin, target][-1]) for target, _ in network[origin])
             thinned[origin] = [(target, cost((origin, target), n)) for target, n in onward if n]
-        search = partial(_cheapest_chain, network | thinned, tile_degrees)
+        search = partial(_cheapest_chain, network | thinned, tile_degrees, reach)
         for request in wanted.itertuples():
-            chain, ran_out = search(request.origin, request.target, request.max_cost)
+            chain, arrived, ran_out = search(request.origin, request.target, request.max_cost)
             means = (others[link] / others[link][-1] for link in chain if link[1] != request.target)
             path = [dict(zip(_SHARES[:-1], mean.tolist())) for mean in means]
-            found.append((request.gap, path or None, ran_out))
-    return pd.DataFrame(found, columns=["gap", "path", "ran_out"])
+            found.append((request.gap, path or None, arrived, ran_out))
+    return pd.DataFrame(found, columns=["gap", "path", "arrived", "ran_out"])
 
 
 def _ends(links: pd.DataFrame) -> list[tuple[int, int]]:
@@ -165,9 +200,12 @@ def _shares_by_link(links: pd.DataFrame) -> Mapping[tuple[int, int], np.ndarray]
 
 
 def _cheapest_chain(
-    network: Links, tile_degrees: int, origin: int, target: int, max_cost: float
-) -> tuple[list[tuple[int, int]], bool]:
-    """The links from near ``origin`` to near ``target``, or else whether a lane left the patch."""
+    network: Links, tile_degrees: int, reach: int, origin: int, target: int, max_cost: float
+) -> tuple[list[tuple[int, int]], bool, bool]:
+    """The links from near ``origin`` to near ``target``, and two facts about the search.
+
+    They are whether it arrived, and whether a lane that might be cheaper left the patch.
+    """
     joining = JOINING_COST * tile_degrees / TILE_CELLS
     starts = {cell: joining * (cell != origin) for cell in keys_around(origin)}
     exits = {cell: joining * (cell != target) for cell in keys_around(target)}
@@ -178,11 +216,11 @@ def _cheapest_chain(
         via[cell] = previous
         if cell in exits and cost + exits[cell] < best_cost:
             best_cost, best_exit = cost + exits[cell], cell
-    if best_exit is not None:
-        return _links_to(best_exit, via), False
     tiles = np.array(cells_of_keys(np.array([origin, *via]))) // TILE_CELLS
     east, north = tiles - tiles[:, :1]
-    return [], bool((((east + 1) % (360 // tile_degrees) > 2) | (abs(north) > 1)).any())
+    outside = ((east + reach) % (360 // tile_degrees) > 2 * reach) | (abs(north) > reach)
+    arrived = best_exit is not None
+    return _links_to(best_exit, via) if arrived else [], arrived, bool(outside.any())
 
 
 def _links_to(cell: int, via: dict[int, int]) -> list[tuple[int, int]]:
