@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import frame, values
 from wakeline.session import session_settings
-from wakeline.sources import csv_export, drops, feed
+from wakeline.sources import csv_export, csv_table, drops, feed
 from wakeline.sources.csv_table import number_in_file_order, read_reports_csv
 
 ARCHIVE = "file_name string, line_no bigint, raw_line string"
@@ -222,3 +222,25 @@ def test_other_columns_of_drops_are_matched_by_name(spark, tmp_path):
         (1, 'x, "y"', "3", None),
         (2, None, None, "warm"),
     ]
+
+
+def test_one_file_is_restored_from_ranges_written_in_parallel(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_table, "new_folder", lambda *_: str(tmp_path / "parts"), raising=False)
+    records = [(3 * n, f'{n},"é\n{n}"' if n % 7 else "") for n in range(25_000)]
+    shuffled = random.Random(0).sample(records, len(records))
+    archive = frame(spark, shuffled, "record_no bigint, raw_record string")
+    csv_table.restore_file(archive, ",note", str(tmp_path / "in"))
+
+    (restored,) = (tmp_path / "in").glob("[!._]*")
+    lines = [",note", *(record for _, record in records), ""]
+    assert restored.read_bytes() == "\n".join(lines).encode()
+    n_writers = len(list(tmp_path.glob("parts/part-*")))
+    assert n_writers == min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_an_empty_archive_gives_a_header_and_is_not_restored_twice(spark, tmp_path):
+    archive = frame(spark, [], "record_no bigint, raw_record string")
+    csv_table.restore_file(archive, "a,b", str(tmp_path / "in"))
+    with pytest.raises(FileExistsError):
+        csv_table.restore_file(archive, "c,d", str(tmp_path / "in"))
+    assert [file.read_text() for file in (tmp_path / "in").glob("[!._]*")] == ["a,b\n"]

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.text import MISSING_TOKENS, TYPES, type_rank
 from wakeline.scaling.ordered import with_offsets
-from wakeline.scaling.skew import join_lookup
-from wakeline.scaling.workspace import materialize
+from wakeline.scaling.skew import join_lookup, tasks_for
+from wakeline.scaling.workspace import materialize, new_folder
 from wakeline.sources.csv_records import Dialect, read_records
+from wakeline.sources.versions import claim_folder, join_parts
 
 # Table tools save their row index under an empty name.
 UNNAMED_COLUMN = "source_index"
@@ -76,11 +77,15 @@ def column_names(header: Iterable[str], reserved: Iterable[str] = ()) -> list[st
 def restore_file(archive: DataFrame, header: str, folder: str) -> None:
     """Write a table of ``record_no`` and ``raw_record`` as the one CSV file in a new folder.
 
-    A single file has a single writer, so this is no way to store an archive that outgrows a disk.
+    Ranges of records are sorted and written in parallel into the shared folder, where they stay.
+    Only copying their bytes into the one file is serial.
     """
-    heading = archive.sparkSession.range(1).select(F.lit(header).alias("raw_record"))
-    lines = archive.unionByName(heading, allowMissingColumns=True).repartition(1)
-    lines.sortWithinPartitions("record_no").select("raw_record").write.text(folder)
+    spark = archive.sparkSession
+    parts, n_tasks = new_folder(spark, "records"), tasks_for(spark, archive.count())
+    ordered = archive.repartitionByRange(n_tasks, "record_no").sortWithinPartitions("record_no")
+    ordered.select("raw_record").write.text(parts, compression="none")
+    claim_folder(spark, folder)
+    join_parts(spark, parts, f"{header}\n".encode(), f"{folder}/records.csv")
 
 
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:

@@ -28,6 +28,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that must not exist yet."""
+    files, folder = _locate(spark, path)
+    if files.exists(folder):
+        raise FileExistsError(path)
+    files.mkdirs(folder)
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """A path with the scheme and root that Spark would assume for it, for use outside Spark."""
     files, location = _locate(spark, path)
@@ -45,6 +53,26 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def join_parts(spark: SparkSession, parts: str, heading: bytes, path: str) -> None:
+    """Copy ``heading`` and then the part files of a folder, in task order, into a new file.
+
+    The file keeps a name that readers pass over until it is complete.
+    """
+    sources, folder = _locate(spark, parts)
+    found = {status.getPath().getName(): status.getPath() for status in sources.listStatus(folder)}
+    names = sorted(name for name in found if name.startswith("part-"))
+    files, target = _locate(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}")
+    copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    with closing(files.create(draft, False)) as joined:
+        joined.write(bytearray(heading))
+        for name in sorted(names, key=lambda name: int(name.split("-")[1])):
+            with closing(sources.open(found[name])) as part:
+                copy(part, joined, spark._jsc.hadoopConfiguration(), False)
+    if not files.rename(draft, target):
+        raise OSError(f"could not complete {path}")
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One subfolder, named ``v<number>`` or ``v<number>-<tag>``."""
