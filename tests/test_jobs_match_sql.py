@@ -31,6 +31,7 @@ AWKWARD = (
     "clean_csv_feed",
     "clean_csv_file",
     "merge_feed_layouts",
+    "audit_time_formats",
     "clean_hashed_tracks",
     "zero_motion_share",
     "settings_sweep",

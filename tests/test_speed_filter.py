@@ -58,7 +58,7 @@ def test_batches_of_any_size_give_the_rounds_of_the_definition(tracks, batch_row
     points = [(vessel, t, x) for vessel, track in enumerate(tracks) for t, x in track]
     table = pa.Table.from_pylist(
         [
-            {"id": v, "row_id": n, CLOCK: t * 1e6, "x": x, "y": 0.0}
+            {"id": v, "row_id": n, **dict(zip(CLOCK, (t, 0))), "x": x, "y": 0.0}
             for n, (v, t, x) in enumerate(points)
         ]
     )

@@ -49,7 +49,15 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     reading = parser.add_argument_group("reading")
-    reading.add_argument("--time-format", help="a Spark datetime pattern, such as d/M/yyyy H:mm")
+    formats = reading.add_mutually_exclusive_group()
+    formats.add_argument("--time-format", help="the one pattern of dates, such as d/M/yyyy H:mm")
+    formats.add_argument(
+        "--time-formats",
+        nargs="+",
+        default=[],
+        metavar="FORMAT",
+        help="patterns to try in order, after whole epoch seconds and before the default forms",
+    )
     reading.add_argument("--abs-epoch", action="store_true", help="mirror dates before 1970")
     reading.add_argument("--schema", help="types of CSV columns, such as 'sog float, cog int'")
     reading.add_argument(
@@ -91,6 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         counts=args.counts,
         statistics=args.statistics,
         time_format=args.time_format,
+        time_formats=args.time_formats,
         abs_epoch=args.abs_epoch,
     )
     if args.counts:

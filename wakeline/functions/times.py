@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 from wakeline.functions.numbers import ColumnLike, as_column, is_finite
 
 MICROS = 1_000_000
+NANOS = 1_000_000_000
 DAY_SECONDS = 86_400
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -24,29 +26,97 @@ _DATE = rf"{_YEAR}-\d\d-\d\d"
 _ISO = rf"\A{_DATE}[T ]{_SECOND}(?:\.\d{{1,6}})?"
 _SLASHED = rf"\A(\d\d)/(\d\d)/({_YEAR}) ({_MINUTE}(?::[0-5]\d)?)\z"
 _NAMED_MONTH = rf"(?i)\A\d\d (?:{'|'.join(MONTHS)}) {_YEAR} {_SECOND}\z"
-_EXACT_SECONDS = "decimal(18, 6)"
+_WHOLE_NUMBER = r"\A[+-]?\d++\z"
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
 _QUOTED_LITERAL = re.compile("'[^']*'")
-_ZONE_LETTER = re.compile("[VzOXxZ]")
+_PATTERN_PART = re.compile(r"(?:'[^']*')+|([A-Za-z])\1*|.", re.DOTALL)
+
+# The forms of a time in text that have a name. Any other form is a Spark datetime pattern.
+EPOCH = "epoch"
+DECIMAL_EPOCH = "decimal_epoch"
+DEFAULT = "default"
+
+# The types that hold epoch seconds exactly: whole ones, those of any date, and all of them.
+WHOLE_SECONDS, DATE_SECONDS, ANY_SECONDS = T.LongType(), T.DecimalType(18, 6), T.DecimalType(25, 6)
 
 
 @dataclass(frozen=True)
 class TimeReading:
-    """How a provider's times are to be read. Each value is judged alone.
+    """How times in text are to be read. Each value is judged alone, whatever else its column holds.
 
     Attributes:
-        pattern: A Spark datetime pattern, such as ``d/M/yyyy H:mm``, in place of the usual forms.
+        forms: Tried in order; the first that reads all of a value counts. ``epoch`` is a whole
+            number of seconds within 64 bits, ``decimal_epoch`` may also have a fraction or an
+            exponent, ``default`` stands for the forms of :func:`parse_instant`, and anything else
+            is a pattern for :func:`parse_with_pattern`. Without any, the source chooses.
         absolute: Mirror dates before 1970 to after it. Epoch numbers keep their sign.
-        numbers_in_text: Text that is only a number means epoch seconds, as in a CSV file.
     """
 
-    pattern: str | None = None
+    forms: tuple[str, ...] = ()
     absolute: bool = False
-    numbers_in_text: bool = False
+
+    @classmethod
+    def of(
+        cls, only: str | None = None, further: Sequence[str] = (), absolute: bool = False
+    ) -> TimeReading:
+        """Whole epoch seconds, and ``only`` one pattern or ``further`` ones before the default.
+
+        ``further`` may list the named forms too, which puts them in another place. That lets a
+        pattern of mere digits, such as ``yyyyMMddHHmmss``, come before ``epoch``.
+        """
+        further = [further] if isinstance(further, str) else list(further)
+        if only is not None and further:
+            raise ValueError("give one time format or a list of them, not both")
+        if further:
+            first, last = ([] if name in further else [name] for name in (EPOCH, DEFAULT))
+            return cls(tuple(dict.fromkeys([*first, *further, *last])), absolute)
+        return cls(() if only is None else (only, EPOCH), absolute)
+
+    def or_else(self, *forms: str) -> TimeReading:
+        """The same reading, with these forms if it has none."""
+        return replace(self, forms=self.forms or forms)
+
+    @property
+    def kind(self) -> T.DataType:
+        """The narrowest type that holds whatever the forms can read."""
+        patterns = set(self.forms) - {EPOCH, DECIMAL_EPOCH, DEFAULT}
+        if {DECIMAL_EPOCH, DEFAULT} & set(self.forms) or any("S" in _letters(p) for p in patterns):
+            return ANY_SECONDS if {EPOCH, DECIMAL_EPOCH} & set(self.forms) else DATE_SECONDS
+        return WHOLE_SECONDS
+
+    def by_form(self, text: Column) -> dict[str, Column]:
+        """The epoch seconds that each form reads in a text; null where it does not fit."""
+        return {form: self._read(F.trim(text), form).try_cast(self.kind) for form in self.forms}
+
+    def seconds(self, text: Column) -> Column:
+        """The epoch seconds of a text by the first form that fits; null if none does."""
+        return F.coalesce(*self.by_form(text).values())
+
+    def seconds_of_instant(self, instant: Column) -> Column:
+        """The epoch seconds of a timestamp, with their fraction."""
+        return self._mirrored(F.unix_micros(instant)) * F.lit(Decimal(1) / MICROS)
+
+    def _read(self, text: Column, form: str) -> Column:
+        if form == EPOCH:
+            return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(WHOLE_SECONDS))
+        if form == DECIMAL_EPOCH:
+            return F.when(text.rlike(_DECIMAL_NUMBER), _within_64_bits(text.try_cast(ANY_SECONDS)))
+        instant = parse_instant(text) if form == DEFAULT else parse_with_pattern(text, form)
+        if self.kind == WHOLE_SECONDS:
+            return self._mirrored(F.unix_seconds(instant))
+        return self.seconds_of_instant(instant)
+
+    def _mirrored(self, time: Column) -> Column:
+        return F.abs(time) if self.absolute else time
 
 
 USUAL_TIMES = TimeReading()
 
 
+def _within_64_bits(number: Column) -> Column:
+    return F.when(number.between(-(1 << 63), (1 << 63) - 1), number)
+
+
 def _in_utc(iso_text: Column) -> Column:
     return F.concat(iso_text, F.lit("Z")).try_cast("timestamp")
 
@@ -79,74 +149,90 @@ def parse_instant(text: ColumnLike) -> Column:
 
 
 def parse_with_pattern(text: Column, pattern: str) -> Column:
-    """Read a time by a Spark datetime pattern, as UTC unless it has a zone; otherwise null."""
-    text = F.trim(text)
-    if not _ZONE_LETTER.search(_QUOTED_LITERAL.sub("", pattern)):
-        text, pattern = F.concat(text, F.lit("|Z")), f"{pattern}|X"
-    return F.try_to_timestamp(text, F.lit(pattern))
+    """Read a time by a Spark datetime pattern, as UTC unless it has a zone; otherwise null.
+
+    A single ``d``, ``M``, ``H``, ``m`` or ``s`` takes one or two digits, and ``yyyy`` takes four.
+    """
+    text = zoned = F.trim(text)
+    fits = text.rlike(rf"(?iu)\A{_PATTERN_PART.sub(_shape, pattern)}\z")
+    if not re.search("[VzOXxZ]", _letters(pattern)):
+        zoned, pattern = F.concat(text, F.lit("|Z")), f"{pattern}|X"
+    return F.when(fits, F.try_to_timestamp(zoned, F.lit(pattern)))
+
+
+def _letters(pattern: str) -> str:
+    return _QUOTED_LITERAL.sub("", pattern)
 
 
-def parse_feed_time(text: Column, reading: TimeReading = USUAL_TIMES) -> Column:
-    """Whole epoch seconds from a number, or by default a UTC ``yyyy-MM-dd HH:mm:ss``; else null."""
-    if reading.pattern is None:
-        seconds = F.unix_seconds(F.when(text.rlike(rf"\A{_DATE} {_SECOND}\z"), _in_utc(text)))
-    else:
-        seconds = F.unix_seconds(parse_with_pattern(text, reading.pattern))
-    number = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint"))
-    return F.coalesce(F.abs(seconds) if reading.absolute else seconds, number)
+def _shape(found: re.Match) -> str:
+    """A regular expression for one part of a pattern.
+
+    Spark's parser takes any number of digits for a single letter, and it pays for each value of
+    another shape with an exception, which would make a list of patterns very slow.
+    """
+    part, letter = found.group(0, 1)
+    if part in ("[", "]"):
+        return "(?:" if part == "[" else ")?"
+    if letter is None:
+        literal = (part[1:-1].replace("''", "'") or "'") if len(part) > 1 else part
+        return "".join(rf"\x{{{ord(character):x}}}" for character in literal)
+    if letter in "dMHhKkms" and len(part) <= 2:
+        return rf"\d{{{len(part)},2}}"
+    return _YEAR if part == "yyyy" else ".{0,64}"
 
 
 def epoch_seconds(time: Column, kind: T.DataType, reading: TimeReading = USUAL_TIMES) -> Column:
     """Seconds since 1970 from a column of numbers, timestamps, dates or text.
 
-    Numbers pass unchanged. Everything else becomes a decimal, because a double of this size
-    cannot hold microseconds and the differences between reports must be exact.
+    Numbers pass unchanged, except for NaN, infinities and decimals beyond 64 bits. Fractions of
+    other times are decimal, because a double of this size cannot hold microseconds and the
+    differences between reports must be exact.
     """
     if isinstance(kind, (T.FloatType, T.DoubleType)):
         return F.when(is_finite(time), time)
+    if isinstance(kind, T.DecimalType) and kind.precision - kind.scale > 18:
+        return _within_64_bits(time)
     if isinstance(kind, T.NumericType):
         return time
-    is_text = isinstance(kind, T.StringType)
-    if is_text and reading.pattern is not None:
-        instant = parse_with_pattern(time, reading.pattern)
-    elif isinstance(kind, (T.StringType, T.TimestampNTZType, T.DateType)):
-        instant = parse_instant(time.cast("string"))
-    elif isinstance(kind, T.TimestampType):
-        instant = time
-    else:
+    if isinstance(kind, T.StringType):
+        return reading.or_else(DEFAULT).seconds(time)
+    if isinstance(kind, (T.TimestampNTZType, T.DateType)):
+        time = parse_instant(time.cast("string"))
+    elif not isinstance(kind, T.TimestampType):
         raise TypeError(f"cannot read times from a column of type {kind.simpleString()}")
-    micros = F.abs(F.unix_micros(instant)) if reading.absolute else F.unix_micros(instant)
-    seconds = (micros * F.lit(Decimal(1) / MICROS)).try_cast(_EXACT_SECONDS)
-    if is_text and reading.numbers_in_text:
-        return F.coalesce(seconds, F.trim(time).try_cast(_EXACT_SECONDS))
-    return seconds
+    return reading.seconds_of_instant(time).try_cast(DATE_SECONDS)
 
 
 @dataclass(frozen=True)
-class Ticks:
-    """Epoch seconds of any numeric type as plain 64-bit numbers, and back without loss."""
+class Clock:
+    """Epoch seconds of any numeric type as plain seconds and nanoseconds, and back without loss.
 
-    kind: T.DataType
+    No single 64-bit number holds both the fraction of one time and the 19 digits of another.
+    """
 
-    @property
-    def are_whole(self) -> bool:
-        """Whether the numbers are integers rather than doubles."""
-        is_short_decimal = isinstance(self.kind, T.DecimalType) and self.kind.precision <= 18
-        return is_short_decimal or isinstance(self.kind, T.IntegralType)
+    kind: T.DataType
 
     @property
-    def per_second(self) -> int:
-        """How many of them make a second."""
-        return 10 ** getattr(self.kind, "scale", 0) if self.are_whole else 1
-
-    def of(self, seconds: Column) -> Column:
-        """The ticks of a time."""
-        return (seconds * self.per_second).cast("bigint" if self.are_whole else "double")
-
-    def seconds(self, ticks: Column) -> Column:
-        """The inverse of :meth:`of`."""
-        tick = Decimal(1) / self.per_second
-        return (ticks if self.per_second == 1 else ticks * F.lit(tick)).cast(self.kind)
+    def is_whole(self) -> bool:
+        """Whether the seconds are integers. If not, they are doubles and include the fraction."""
+        return isinstance(self.kind, T.IntegralType | T.DecimalType)
+
+    def split(self, time: Column) -> tuple[Column, Column]:
+        """The seconds and the nanoseconds of a time."""
+        nanos = time % 1 * NANOS if isinstance(self.kind, T.DecimalType) else F.lit(0)
+        return time.cast("bigint" if self.is_whole else "double"), nanos.cast("int")
+
+    def join(self, seconds: Column, nanos: Column) -> Column:
+        """The inverse of :meth:`split`."""
+        if isinstance(self.kind, T.DecimalType):
+            seconds = seconds + nanos * F.lit(Decimal(1) / NANOS)
+        return seconds.cast(self.kind)
+
+
+def seconds_since(earlier: ColumnLike, later: ColumnLike = "t") -> Column:
+    """The difference of two times as a double: exact first, and safe from overflow."""
+    roughly = as_column(later).cast("double") - as_column(earlier).cast("double")
+    return F.coalesce(F.try_subtract(later, earlier).cast("double"), roughly)
 
 
 def epoch_micros(seconds: Column, kind: T.DataType) -> Column:

@@ -11,8 +11,16 @@ from pyspark.sql.types import IntegralType, StringType
 
 from wakeline.functions.geo import mercator_x, mercator_y, valid_position, wrap_lon
 from wakeline.functions.numbers import is_finite, nan_to_null
-from wakeline.functions.times import USUAL_TIMES, TimeReading, epoch_seconds
+from wakeline.functions.times import (
+    ANY_SECONDS,
+    DATE_SECONDS,
+    USUAL_TIMES,
+    WHOLE_SECONDS,
+    TimeReading,
+    epoch_seconds,
+)
 from wakeline.scaling.ordered import OrderedGroups
+from wakeline.scaling.workspace import materialize_counting
 from wakeline.settings import DEFAULT_ROLES, Roles
 
 # Names that cleaning gives to columns of its own.
@@ -71,6 +79,27 @@ def convert_roles(rows: DataFrame, times: TimeReading = USUAL_TIMES) -> DataFram
     return rows.withColumns(columns)
 
 
+def convert_roles_once(rows: DataFrame, times: TimeReading = USUAL_TIMES) -> tuple[DataFrame, int]:
+    """:func:`convert_roles`, and the number of times in text that cannot be read.
+
+    Reading text is costly, so the result is stored. Times that might have needed the widest type
+    get the narrowest that changes none of them: whole seconds are then written as they came.
+    """
+    if not isinstance(rows.schema["t"].dataType, StringType):
+        return convert_roles(rows, times), 0
+    t = F.col("t")
+    converted = convert_roles(rows.withColumn("_had_time", F.trim(t) != ""), times)
+    kind = converted.schema["t"].dataType
+    narrower = (WHOLE_SECONDS, DATE_SECONDS) if kind == ANY_SECONDS else ()
+    reports, (n_unreadable, *n_changed) = materialize_counting(
+        converted,
+        F.count_if(F.col("_had_time") & t.isNull()),
+        *(F.count_if(~t.try_cast(other).eqNullSafe(t)) for other in narrower),
+    )
+    kind = next((other for other, n in zip(narrower, n_changed) if not n), kind)
+    return reports.withColumn("t", t.cast(kind)).drop("_had_time"), n_unreadable
+
+
 def has_id_and_time() -> Column:
     """Whether a report can be placed on a track at all."""
     return F.col("id").isNotNull() & F.col("t").isNotNull()

@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS
-from wakeline.functions.times import MICROS, epoch_micros
+from wakeline.functions.times import NANOS, Clock
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.recurrence import Arrays, Recurrence
 from wakeline.settings import DEFAULT_SETTINGS, LEG_GAP, CleaningSettings, Metric
 
-CLOCK = "_micros"
+CLOCK = ("_seconds", "_nanos")
 _NEVER = np.iinfo(np.int32).max
 
+Places = np.ndarray | slice | int
+
 
 @dataclass(frozen=True)
 class SpeedRule(Recurrence):
@@ -51,7 +53,7 @@ class SpeedRule(Recurrence):
     @property
     def inputs(self) -> Sequence[str]:
         position = ("x", "y") if self.metric == "planar" else ("lon", "lat")
-        return ("row_id", CLOCK, *position, *([self.limit] if isinstance(self.limit, str) else []))
+        return ("row_id", *CLOCK, *position, *([self.limit] if isinstance(self.limit, str) else []))
 
     @property
     def outputs(self) -> dict[str, pa.DataType]:
@@ -86,8 +88,7 @@ class SpeedRule(Recurrence):
 
     def remember(self, rows: Arrays) -> np.ndarray:
         """The recent rows that outlast all later ones; no other becomes a predecessor again."""
-        clock = rows[CLOCK]
-        recent = np.flatnonzero(clock[-1] - clock <= self.leg_gap * MICROS)
+        recent = np.flatnonzero(seconds_between(rows, slice(None), -1) <= self.leg_gap)
         lifetime = np.where(rows[self.name], _NEVER, rows[f"{self.name}_round"])[recent]
         longest_after = np.append(np.maximum.accumulate(lifetime[::-1])[::-1][1:], 0)
         return recent[lifetime > longest_after]
@@ -96,7 +97,7 @@ class SpeedRule(Recurrence):
         self, rows: Arrays, group: np.ndarray, start: np.ndarray, end: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Which steps from rows ``start`` to rows ``end`` break the limit, and their speeds."""
-        seconds = (rows[CLOCK][end] - rows[CLOCK][start]) / MICROS
+        seconds = seconds_between(rows, start, end)
         tested = (group[start] == group[end]) & (seconds <= self.leg_gap)
         with np.errstate(divide="ignore", invalid="ignore"):
             speed = self._metres(rows, start, end) / seconds
@@ -110,7 +111,16 @@ class SpeedRule(Recurrence):
         return np.sqrt(dx * dx + dy * dy)
 
 
-def metres_between(rows: Arrays, start: np.ndarray, end: np.ndarray | int) -> np.ndarray:
+def seconds_between(rows: Arrays, start: Places, end: Places) -> np.ndarray:
+    """Seconds from rows of a batch to later ones of their track, given by their positions in it."""
+    seconds, nanos = (rows[name][end] - rows[name][start] for name in CLOCK)
+    if seconds.dtype == np.int64:
+        # Without the sign, even the step from the lowest time to the highest fits.
+        seconds = seconds.view(np.uint64)
+    return (seconds * float(NANOS) + nanos) / NANOS
+
+
+def metres_between(rows: Arrays, start: Places, end: Places) -> np.ndarray:
     """Great-circle metres between rows of a batch, given by their positions in it."""
     lon, lat = rows["lon"], rows["lat"]
     east = lon[end] - lon[start]
@@ -141,16 +151,19 @@ def speed_rules(
     return [fast, slow] if lowest > 0 else [fast]
 
 
+def clock_of(points: OrderedGroups) -> Clock:
+    """The clock for the type of these rows' times."""
+    return Clock(points.light.schema["t"].dataType)
+
+
 def with_clock(points: OrderedGroups) -> OrderedGroups:
-    """Add the time in the exact form in which recurrences read it."""
-    return points.with_columns(
-        **{CLOCK: epoch_micros(F.col("t"), points.light.schema["t"].dataType)}
-    )
+    """Add the ``CLOCK`` columns: the time in the exact form in which recurrences read it."""
+    return points.with_columns(**dict(zip(CLOCK, clock_of(points).split(F.col("t")))))
 
 
 def judge_speeds(points: OrderedGroups, rules: Sequence[SpeedRule]) -> OrderedGroups:
     """Add the verdict columns of each rule, in one pass and without dropping a row."""
-    return with_clock(points).solve(*rules).drop(CLOCK)
+    return with_clock(points).solve(*rules).drop(*CLOCK)
 
 
 def drop_speed_outliers(points: OrderedGroups, rules: Sequence[SpeedRule]) -> OrderedGroups:

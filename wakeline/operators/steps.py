@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import great_circle_m, initial_bearing, planar_length
+from wakeline.functions.times import seconds_since
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.settings import Metric
 
@@ -16,7 +17,7 @@ STILL_SPEED = 0.5
 
 def elapsed() -> Column:
     """Seconds since the previous row."""
-    return (F.col("t") - F.col("prev_t")).cast("double")
+    return seconds_since("prev_t")
 
 
 def true_step_m() -> Column:

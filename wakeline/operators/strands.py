@@ -7,14 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS
-from wakeline.functions.times import MICROS
-from wakeline.operators.speed_filter import CLOCK, metres_between, with_clock
+from wakeline.functions.times import MICROS, epoch_micros
+from wakeline.operators.speed_filter import metres_between
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.recurrence import Arrays, Recurrence
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 
+CLOCK = "_micros"
 # The time and position of the latest point of each open strand, lowest strand first.
 Tips = dict[int, tuple[float, list[float]]]
 
@@ -96,4 +98,5 @@ def assign_strands(
 ) -> OrderedGroups:
     """Add ``strand``, from 0 within each leg, such that every strand is physically possible."""
     assignment = StrandAssignment(settings.speed_limits[1], settings.leg_gap)
-    return with_clock(legs).solve(assignment, within=["leg_seq"]).drop(CLOCK, "_opened")
+    timed = legs.with_columns(**{CLOCK: epoch_micros(F.col("t"), legs.light.schema["t"].dataType)})
+    return timed.solve(assignment, within=["leg_seq"]).drop(CLOCK, "_opened")

@@ -12,14 +12,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import Ticks
+from wakeline.functions.times import Clock
 from wakeline.operators.normalize import has_position, position_columns
-from wakeline.operators.speed_filter import CLOCK, SpeedRule, speed_rules, with_clock
+from wakeline.operators.speed_filter import (
+    CLOCK,
+    SpeedRule,
+    clock_of,
+    seconds_between,
+    speed_rules,
+    with_clock,
+)
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.recurrence import Arrays, Quorum, Recurrence
 from wakeline.settings import CleaningSettings
 
-TICKS, IS_POINT = "_ticks", "_is_point"
+IS_POINT = "_is_point"
 
 
 def _latest(marked: np.ndarray) -> np.ndarray:
@@ -27,25 +34,29 @@ def _latest(marked: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(marked, np.arange(len(marked)), 0))
 
 
+def _intervals(rows: Arrays) -> np.ndarray:
+    """The seconds since the row before, which mean nothing on the first row of a group."""
+    return np.append(0.0, seconds_between(rows, slice(-1), slice(1, None)))
+
+
 class FirstCopies(Recurrence):
     """Finds the first delivered copy of each time, which is a *point* if it has a position."""
 
-    inputs = (TICKS, "row_id", "_usable")
+    inputs = (*CLOCK, "row_id", "_usable")
     outputs = {"_first_id": pa.int64(), IS_POINT: pa.bool_()}
 
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
-        moves_on = (group[1:] != group[:-1]) | (rows[TICKS][1:] != rows[TICKS][:-1])
-        is_first = np.append(True, moves_on) & ~settled
+        is_first = ((np.diff(group, prepend=-1) > 0) | (_intervals(rows) > 0)) & ~settled
         rows["_first_id"][is_first] = rows["row_id"][is_first]
         rows["_first_id"][:] = rows["_first_id"][_latest(is_first)]
         rows[IS_POINT][is_first] = rows["_usable"][is_first]
 
     def remember(self, rows: Arrays) -> np.ndarray:
-        return np.array([len(rows[TICKS]) - 1])
+        return np.array([len(rows[CLOCK[0]]) - 1])
 
     def revise(self, result: Arrays, assumed: Arrays, actual: Arrays) -> Arrays:
         """A slice that holds nothing but further copies hands on the first one that it is given."""
-        if result[TICKS][0] != actual[TICKS][0]:
+        if any(result[name][0] != actual[name][0] for name in CLOCK):
             return result
         return result | {"_first_id": actual["_first_id"]}
 
@@ -54,7 +65,7 @@ class FirstCopies(Recurrence):
 class LegWalk(Recurrence):
     """Gives each row the time and ``positions`` of the row before, its leg and its places."""
 
-    ticks: Ticks
+    clock: Clock
     leg_gap: float
     positions: Sequence[str] = ()
     among: str | None = None
@@ -63,13 +74,14 @@ class LegWalk(Recurrence):
 
     @property
     def inputs(self) -> Sequence[str]:
-        return (TICKS, *self.positions)
+        return (*CLOCK, *self.positions)
 
     @property
     def outputs(self) -> dict[str, pa.DataType]:
         return {
             "is_start": pa.bool_(),
-            f"prev_{TICKS}": pa.int64() if self.ticks.are_whole else pa.float64(),
+            f"prev_{CLOCK[0]}": pa.int64() if self.clock.is_whole else pa.float64(),
+            f"prev_{CLOCK[1]}": pa.int32(),
             **{f"prev_{name}": pa.float64() for name in self.positions},
             **dict.fromkeys(self.counters, pa.int64()),
         }
@@ -79,8 +91,7 @@ class LegWalk(Recurrence):
             rows[f"prev_{name}"][1:] = np.where(group[1:] == group[:-1], rows[name][:-1], 0)
         is_new = ~settled
         opens_track = is_new & (np.diff(group, prepend=-1) > 0)
-        seconds = (rows[TICKS] - rows[f"prev_{TICKS}"]) / self.ticks.per_second
-        after_silence = is_new & ~opens_track & (seconds > self.leg_gap)
+        after_silence = is_new & ~opens_track & (_intervals(rows) > self.leg_gap)
         rows["is_start"] |= opens_track | after_silence
         for name, terms, restarts in (
             ("leg_seq", after_silence, opens_track),
@@ -91,7 +102,7 @@ class LegWalk(Recurrence):
             rows[name][:] = totals + (rows[name] + terms - totals)[_latest(restarts)]
 
     def remember(self, rows: Arrays) -> np.ndarray:
-        return np.array([len(rows[TICKS]) - 1])
+        return np.array([len(rows[CLOCK[0]]) - 1])
 
 
 @dataclass(frozen=True)
@@ -120,26 +131,22 @@ class TrackPass:
 
     def legs_of_all_rows(self) -> OrderedGroups:
         """All rows, with ``prev_t``, their legs and ``long_enough``."""
-        return self._walk(LegWalk(self._ticks, self.settings.leg_gap))
+        return self._walk(LegWalk(clock_of(self.tracks), self.settings.leg_gap))
 
     def legs_of_survivors(self) -> OrderedGroups:
         """The same among the survivors alone, and with the previous position as well."""
         positions = ("x", "y", "lon", "lat")
-        survives = self.rules[-1].name
-        return self._walk(LegWalk(self._ticks, self.settings.leg_gap, positions, survives))
-
-    @property
-    def _ticks(self) -> Ticks:
-        return Ticks(self.tracks.light.schema["t"].dataType)
+        clock, survives = clock_of(self.tracks), self.rules[-1].name
+        return self._walk(LegWalk(clock, self.settings.leg_gap, positions, survives))
 
     def _solve(self, *more: Recurrence, quorum: Quorum | None = None) -> OrderedGroups:
         project = self.settings.project
-        helpers = {TICKS: self._ticks.of(F.col("t")), "_usable": has_position(project)}
+        helpers = {"_usable": has_position(project)}
         return (
             with_clock(self.tracks.with_columns(**position_columns(project), **helpers))
             .solve(FirstCopies(), *self.rules, *more, quorum=quorum)
             .with_columns(duplicate_of=F.nullif("_first_id", "row_id"))
-            .drop(CLOCK, "_first_id", *helpers)
+            .drop(*CLOCK, "_first_id", *helpers)
         )
 
     def _walk(self, walk: LegWalk) -> OrderedGroups:
@@ -149,9 +156,10 @@ class TrackPass:
         else:
             quorum = Quorum("long_enough", "_in_track", settings.min_rows + 1)
         previous = {f"prev_{name}": F.col(f"prev_{name}") for name in walk.positions}
-        previous["prev_t"] = walk.ticks.seconds(F.col(f"prev_{TICKS}"))
+        previous_clock = [f"prev_{name}" for name in CLOCK]
+        previous["prev_t"] = walk.clock.join(*map(F.col, previous_clock))
         columns = {name: F.when(has_previous, value) for name, value in previous.items()}
         if settings.max_rows is not None:
             columns["leg_part"] = F.floor((F.col("_in_leg") - 1) / settings.max_rows)
         walked = self._solve(walk, quorum=quorum).with_columns(**columns)
-        return walked.drop("_in_track", "_in_leg", f"prev_{TICKS}")
+        return walked.drop("_in_track", "_in_leg", *previous_clock)

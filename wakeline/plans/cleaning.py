@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from wakeline.operators import accounting
 from wakeline.operators.cleaning import verdicts
 from wakeline.plans import inputs
-from wakeline.plans.inputs import HASHED_ROLES, REPORT_ROLES, result
+from wakeline.plans.inputs import ARCHIVE_TIME_FORMAT, HASHED_ROLES, REPORT_ROLES, result
 from wakeline.plans.run import CleaningRun, DropFolder, read_tracks, run_cleaning
 from wakeline.scaling.workspace import new_folder
 from wakeline.settings import CleaningSettings
-from wakeline.sources.csv_table import restore_file
 from wakeline.sources.drops import restore_drops
 from wakeline.sources.tables import read_table
 
@@ -22,9 +21,6 @@ from wakeline.sources.tables import read_table
 NAUTICAL_SETTINGS = CleaningSettings(
     metric="haversine", speed_unit="knots", min_rows_scope="leg", max_rows=1000
 )
-# How the provider of ``archive_records`` writes its file.
-ARCHIVE_HEADER = ",shipid,t,lon,lat,sog,nav_status,destination"
-ARCHIVE_TIME_FORMAT = "d/M/yyyy H:mm:ss"
 
 
 def _run(spark: SparkSession, data_dir: str, **options: Any) -> CleaningRun:
@@ -53,12 +49,11 @@ def clean_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run on one ordinary CSV file with line breaks, long ids and day-first times."""
-    folder = new_folder(spark, "file")
-    restore_file(read_table(spark, data_dir, "archive_records"), ARCHIVE_HEADER, f"{folder}/in")
-    run_cleaning(f"{folder}/in", f"{folder}/out", time_format=ARCHIVE_TIME_FORMAT, abs_epoch=True)
+    source, output = inputs.archive_file(spark, data_dir), new_folder(spark, "tracks")
+    run_cleaning(source, output, time_format=ARCHIVE_TIME_FORMAT, abs_epoch=True)
     # Inferred types depend on the values, but a job's columns should not.
-    types = {"source_index": "bigint", "t": "bigint", "sog": "double", "nav_status": "int"}
-    written = read_tracks(spark, f"{folder}/out").drop("leg_seq")
+    types = {"source_index": "bigint", "sog": "double", "nav_status": "int"}
+    written = read_tracks(spark, output).drop("leg_seq")
     return written.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 

@@ -8,6 +8,7 @@ from wakeline.plans.shared_sql import (
     LEG,
     MISSING_IN_CSV,
     POINTS,
+    RECORDS,
     VERDICTS,
     dropped,
     stepped,
@@ -29,16 +30,7 @@ CLEAN_CSV_FEED = f"""
     FROM cleaned"""
 
 CLEAN_CSV_FILE = rf"""
-    WITH records AS (
-        SELECT row_number() OVER (ORDER BY record_no) - 1 AS report_id, [
-            CASE WHEN text NOT IN {MISSING_IN_CSV} THEN text END
-            FOR text IN [
-                CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
-                FOR field IN regexp_extract_all(',' || raw_record, ',("(?:[^"]|"")*"|[^,]*)', 1)
-            ]
-        ] AS fields
-        FROM archive_records WHERE trim(raw_record, ' ') <> ''
-    ),
+    WITH {RECORDS},
     renamed AS (
         SELECT report_id, fields[1]::BIGINT AS source_index, trim(fields[2], ' ') AS shipid,
             CASE WHEN regexp_full_match(fields[3], ' *[+-]?\d+ *') THEN fields[3]::BIGINT

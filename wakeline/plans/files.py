@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.times import TimeReading
 from wakeline.operators.normalize import project_mercator
+from wakeline.operators.time_audit import audit_times, explain_times
+from wakeline.plans import inputs
 from wakeline.scaling.workspace import new_folder
 from wakeline.sources import csv_export, drops, feed
-from wakeline.sources.csv_table import number_in_file_order
+from wakeline.sources.csv_table import number_in_file_order, read_reports_csv
 from wakeline.sources.tables import read_table
 
 # The further columns of the drops that analysts use, as the providers spell them.
 FEED_DETAILS = ("sog", "cog", "nav_status", "destination", "REMARK", "KNOTS")
+# The patterns that the providers are known to use besides the default forms, likeliest first.
+TIME_FORMATS = ("d/M/yyyy H:mm:ss", "M/d/yyyy H:mm:ss", "d/M/yyyy H:mm", "yyyy/MM/dd HH:mm:ss")
+# The columns of the archived file besides vessel and time. Naming their types saves a pass.
+ARCHIVE_SCHEMA = (
+    "source_index bigint, lon double, lat double, sog double, nav_status int, destination string"
+)
 
 
 def _restored_lines(spark: SparkSession, data_dir: str) -> drops.Lines:
@@ -60,6 +69,31 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.profile_columns(drops.archived_headers(archive), drops.lines_from_archive(archive))
 
 
+def _written_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``feed``, ``row_id`` and ``text`` of every time that a provider has sent as text."""
+    hashed = read_table(spark, data_dir, "hashed_reports")
+    archive = read_reports_csv(
+        spark, inputs.archive_file(spark, data_dir), codes=["shipid", "t"], schema=ARCHIVE_SCHEMA
+    )
+    return (
+        hashed.select(F.lit("hashed"), "row_id", "time_text")
+        .union(archive.select(F.lit("archive"), "row_id", "t"))
+        .toDF("feed", "row_id", "text")
+    )
+
+
+def audit_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times of each feed each format reads, and how many are ambiguous or get lost."""
+    reading = TimeReading.of(further=TIME_FORMATS)
+    return audit_times(_written_times(spark, data_dir), "text", reading, ["feed"])
+
+
+def read_feed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that came as text, with the format that reads it and its exact epoch seconds."""
+    reading = TimeReading.of(further=TIME_FORMATS)
+    return explain_times(_written_times(spark, data_dir), "text", reading, ["feed", "row_id"])
+
+
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports, written as time-ordered CSV and read back with their place in the files."""
     table, folder = read_table(spark, data_dir, "position_reports"), new_folder(spark, "export")

@@ -1,6 +1,6 @@
 """The results of :mod:`wakeline.plans.files`, stated in DuckDB SQL."""
 
-from wakeline.plans.shared_sql import FEED
+from wakeline.plans.shared_sql import DEFAULT_MICROS, FEED, RECORDS
 
 LOAD_POSITIONS = f"WITH {FEED} SELECT * FROM loaded"
 
@@ -58,3 +58,45 @@ EXPORT_REPORTS_CSV = """
         if(isnan(sog), NULL, sog) AS sog, if(isnan(cog), NULL, cog) AS cog, nav_status,
         nullif(destination, '') AS destination, station_id, received_at
     FROM position_reports"""
+
+
+def _by_pattern(shape: str, layout: str) -> str:
+    return f"""CASE WHEN regexp_full_match(text, '{shape}')
+        THEN epoch_us(try_strptime(text, '{layout}')) END"""
+
+
+_SHORT_DATE, _MINUTE = r"\d\d?/\d\d?/\d{4}", r"([01]?\d|2[0-3]):[0-5]\d"
+_READINGS = ", ".join(
+    (
+        r"if(regexp_full_match(text, '[+-]?\d+'), try_cast(text AS BIGINT), NULL) * 1e6::HUGEINT",
+        _by_pattern(rf"{_SHORT_DATE} {_MINUTE}:[0-5]\d", "%d/%m/%Y %H:%M:%S"),
+        _by_pattern(rf"{_SHORT_DATE} {_MINUTE}:[0-5]\d", "%m/%d/%Y %H:%M:%S"),
+        _by_pattern(f"{_SHORT_DATE} {_MINUTE}", "%d/%m/%Y %H:%M"),
+        _by_pattern(r"\d{4}/\d\d/\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d", "%Y/%m/%d %H:%M:%S"),
+        DEFAULT_MICROS,
+    )
+)
+
+READ_FEED_TIMES = f"""
+    WITH {RECORDS},
+    texts AS (
+        SELECT 'hashed' AS feed, row_id, trim(time_text, ' ') AS text FROM hashed_reports
+        UNION ALL SELECT 'archive', report_id, trim(fields[3], ' ') FROM records
+    ),
+    tried AS (
+        SELECT *, [micros FOR micros IN readings IF micros IS NOT NULL] AS found
+        FROM (SELECT *, [{_READINGS}] AS readings FROM texts)
+    )
+    SELECT feed, row_id,
+        CASE WHEN coalesce(text, '') = '' THEN 'missing' WHEN len(found) = 0 THEN 'unreadable' ELSE [
+            'epoch', 'd/M/yyyy H:mm:ss', 'M/d/yyyy H:mm:ss', 'd/M/yyyy H:mm',
+            'yyyy/MM/dd HH:mm:ss', 'default'
+        ][list_position(readings, found[1])] END AS time_form,
+        (found[1]::DECIMAL(25, 0) * 0.000001)::DECIMAL(25, 6) AS t,
+        len(list_distinct(found)) > 1 AS is_ambiguous
+    FROM tried"""
+
+AUDIT_TIME_FORMATS = f"""
+    SELECT feed, time_form, count(*) AS n_values, count_if(is_ambiguous)::BIGINT AS n_ambiguous,
+        floor(min(t))::BIGINT AS min_t, floor(max(t))::BIGINT AS max_t
+    FROM ({READ_FEED_TIMES}) GROUP BY ALL"""

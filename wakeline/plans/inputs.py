@@ -8,11 +8,16 @@ from wakeline.operators.cleaning import clean
 from wakeline.operators.dedup import usable_points
 from wakeline.operators.normalize import as_tracks, standardize
 from wakeline.scaling.ordered import OrderedGroups
+from wakeline.scaling.workspace import new_folder
 from wakeline.settings import Roles
+from wakeline.sources.csv_table import restore_file
 from wakeline.sources.tables import read_table
 
 REPORT_ROLES = Roles(row_id="report_id")
 HASHED_ROLES = Roles(id="vessel_hash", t="time_text", lon="lon_deg", lat="lat_deg")
+# How the provider of ``archive_records`` writes its file.
+ARCHIVE_HEADER = ",shipid,t,lon,lat,sog,nav_status,destination"
+ARCHIVE_TIME_FORMAT = "d/M/yyyy H:mm:ss"
 
 
 def position_reports(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -46,6 +51,13 @@ def details(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vessel_details").withColumnRenamed("shipid", "id")
 
 
+def archive_file(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the one CSV file that ``archive_records`` holds."""
+    folder = new_folder(spark, "file")
+    restore_file(read_table(spark, data_dir, "archive_records"), ARCHIVE_HEADER, folder)
+    return folder
+
+
 def result(rows: DataFrame | OrderedGroups, columns: str) -> DataFrame:
     """Select space-separated ``columns``, with the tables' names for row and vessel."""
     rows = rows.rows() if isinstance(rows, OrderedGroups) else rows

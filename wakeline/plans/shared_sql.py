@@ -135,25 +135,38 @@ SHIP_TYPES = """
         FROM vessel_details WHERE trim(ship_type, ' ') <> '' GROUP BY shipid
     )"""
 
-HASHED_TIMES = r"""
+DEFAULT_MICROS = r"""CASE
+    WHEN regexp_matches(text, '[T ](2[4-9]|[3-9]\d):|:[6-9]\d') THEN NULL
+    WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?Z?)?')
+        THEN epoch_us(try_cast(rtrim(text, 'Z') AS TIMESTAMP))
+    WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d')
+        THEN epoch_us(try_cast(text AS TIMESTAMPTZ))
+    WHEN regexp_full_match(text, '\d\d/\d\d/\d{4} \d\d:\d\d(:\d\d)?')
+        THEN epoch_us(try_strptime(text, [
+            '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M'
+        ]))
+    WHEN regexp_full_match(text, '\d\d [A-Za-z]{3} \d{4} \d\d:\d\d:\d\d')
+        THEN epoch_us(try_strptime(text, '%d %b %Y %H:%M:%S'))
+END"""
+
+HASHED_TIMES = f"""
     hashed_times AS (
-        SELECT *, CASE
-            WHEN regexp_matches(text, '[T ](2[4-9]|[3-9]\d):|:[6-9]\d') THEN NULL
-            WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?Z?)?')
-                THEN epoch_us(try_cast(rtrim(text, 'Z') AS TIMESTAMP))
-            WHEN regexp_full_match(text,
-                '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d')
-                THEN epoch_us(try_cast(text AS TIMESTAMPTZ))
-            WHEN regexp_full_match(text, '\d\d/\d\d/\d{4} \d\d:\d\d(:\d\d)?')
-                THEN epoch_us(try_strptime(text, [
-                    '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M'
-                ]))
-            WHEN regexp_full_match(text, '\d\d [A-Za-z]{3} \d{4} \d\d:\d\d:\d\d')
-                THEN epoch_us(try_strptime(text, '%d %b %Y %H:%M:%S'))
-        END AS micros
+        SELECT *, {DEFAULT_MICROS} AS micros
         FROM (SELECT *, trim(time_text, ' ') AS text FROM hashed_reports)
     )"""
 
+RECORDS = f"""
+    records AS (
+        SELECT *, row_number() OVER (ORDER BY record_no) - 1 AS report_id, [
+            CASE WHEN text NOT IN {MISSING_IN_CSV} THEN text END
+            FOR text IN [
+                CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
+                FOR field IN regexp_extract_all(',' || raw_record, ',("(?:[^"]|"")*"|[^,]*)', 1)
+            ]
+        ] AS fields
+        FROM archive_records WHERE trim(raw_record, ' ') <> ''
+    )"""
+
 
 def _coordinate(role: int) -> str:
     return rf"""CASE
