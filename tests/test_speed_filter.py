@@ -3,14 +3,22 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import reports, values
+from tests.support import metres, reports, values
 from wakeline.operators.dedup import usable_points
 from wakeline.operators.normalize import as_tracks
-from wakeline.operators.speed_filter import CLOCK, drop_speed_outliers, judge_speeds, speed_rules
+from wakeline.operators.speed_filter import (
+    CLOCK,
+    SpeedRule,
+    drop_speed_outliers,
+    judge_speeds,
+    speed_rules,
+)
 from wakeline.scaling.recurrence import solve_batch
 from wakeline.settings import CleaningSettings
 
@@ -69,6 +77,48 @@ def test_batches_of_any_size_give_the_rounds_of_the_definition(tracks, batch_row
     assert actual == [rounds for track in tracks for rounds in expected_rounds(track)]
 
 
+def solved(rule, **columns):
+    """The verdicts on one track with a report every second."""
+    places = np.arange(len(next(iter(columns.values()))))
+    track = {"id": 0 * places, "row_id": places, **dict(zip(CLOCK, (places, 0 * places)))}
+    table, _ = solve_batch(pa.table(track | columns), ["id"], [rule], [None])
+    return table.select(list(rule.outputs)).to_pydict().values()
+
+
+@pytest.mark.parametrize("n_rounds", [3, 30, 3000, 29_999])
+def test_the_work_does_not_grow_with_the_rounds(monkeypatch, n_rounds):
+    steps, make_test = [], SpeedRule._offending_speed
+
+    def counting(*arguments):
+        test = make_test(*arguments)
+        return lambda *step: steps.append(step) or test(*step)
+
+    monkeypatch.setattr(SpeedRule, "_offending_speed", counting)
+    # Tracks with a wrong first report, which costs one of the others in each round.
+    vessels, places = np.divmod(np.arange(30_000), n_rounds + 1)
+    x = np.where(places == 0, 1e9, 0.0)
+    _, rounds, *_ = solved(SpeedRule("ok", 25, leg_gap=1e6), id=vessels, x=x, y=0 * x)
+    assert max(rounds) == n_rounds
+    assert len(steps) <= len(x)
+
+
+def test_later_rounds_measure_great_circles_against_each_rows_own_limit():
+    chance = np.random.default_rng(2)
+    lon = chance.choice([179.9995, -179.9999, -179.997, 179.99], 300)
+    lat, limits = 60 + chance.random(300) / 5000, chance.choice([20, 40], 300)
+    expected, remaining, number = {}, list(range(300)), 0
+    while gone := {
+        end: (number + 1, start, pytest.approx(speed))
+        for start, end in pairwise(remaining)
+        if (speed := metres(lon[start], lat[start], lon[end], lat[end]) / (end - start)) > limits[end]
+    }:
+        expected, number = expected | gone, number + 1
+        remaining = [row for row in remaining if row not in gone]
+    verdicts = solved(SpeedRule("ok", "limit", metric="haversine"), lon=lon, lat=lat, limit=limits)
+    assert {row: tuple(rest) for row, (ok, *rest) in enumerate(zip(*verdicts)) if not ok} == expected
+    assert number > 3
+
+
 def test_spark_gives_the_rounds_of_the_definition(spark, either_path):
     chance = random.Random(3)
     erratic = as_track([(chance.choice(WAITS), chance.choice(PLACES)) for _ in range(50)])

@@ -7,11 +7,17 @@ with the last kept report gives these rows.
 
 A report's fate depends only on the fates of the reports in the ``leg_gap`` seconds before it.
 That makes the filter a forward recurrence: one pass over the data, however many rounds it takes.
+
+The rounds are never played. In round 1 a report meets the report just before it. If it passes, it
+meets the next one only in the round after that report has gone, and so on: the reports that it can
+meet are those that outlast all later ones. They form a stack, with the last survivor at the bottom.
+Whatever a report passes is popped for good, so there are at most two comparisons per report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +34,8 @@ CLOCK = ("_seconds", "_nanos")
 _NEVER = np.iinfo(np.int32).max
 
 Places = np.ndarray | slice | int
+# The speed of the step between two rows if it breaks the limit, and otherwise None.
+StepTest = Callable[[int, int], float | None]
 
 
 @dataclass(frozen=True)
@@ -65,25 +73,18 @@ class SpeedRule(Recurrence):
         }
 
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
-        """Play the rounds on a linked list, testing only the rows that have a new predecessor."""
+        """Test all neighbours at once, and then only the rows that follow a dropped one."""
         survives, drop_round, against, drop_speed = (rows[name] for name in self.outputs)
-        size = len(group)
-        # The spare last entry stands for "no row" at either end.
-        earlier, later = np.arange(-1, size), np.arange(1, size + 2)
-        undecided = np.append(~settled, False)
-        scheduled = np.flatnonzero(settled & ~survives)
-        suspects, this_round = np.arange(1, size), 0
-
-        while len(suspects) or len(scheduled):
-            this_round += 1
-            suspects = suspects[undecided[suspects] & (earlier[suspects] >= 0)]
-            offends, speed = self._test(rows, group, earlier[suspects], suspects)
-            offenders = suspects[offends]
-            drop_round[offenders], drop_speed[offenders] = this_round, speed[offends]
-            against[offenders] = rows["row_id"][earlier[offenders]]
-            due = drop_round[scheduled] <= this_round
-            suspects = _unlink(np.union1d(offenders, scheduled[due]), earlier, later)
-            scheduled = scheduled[~due]
+        offends, speed = self._test_neighbours(rows, group)
+        before = np.flatnonzero(offends & ~settled[1:])
+        drop_round[before + 1], drop_speed[before + 1] = 1, speed[before]
+        against[before + 1] = rows["row_id"][before]
+
+        undecided = np.append(~settled & (drop_round == 0), False)
+        if later := _later_drops(drop_round, undecided, self._offending_speed(rows, group)):
+            dropped, rounds, met, speeds = map(list, zip(*later))
+            drop_round[dropped], drop_speed[dropped] = rounds, speeds
+            against[dropped] = rows["row_id"][met]
         survives[:] = drop_round == 0
 
     def remember(self, rows: Arrays) -> np.ndarray:
@@ -93,22 +94,67 @@ class SpeedRule(Recurrence):
         longest_after = np.append(np.maximum.accumulate(lifetime[::-1])[::-1][1:], 0)
         return recent[lifetime > longest_after]
 
-    def _test(
-        self, rows: Arrays, group: np.ndarray, start: np.ndarray, end: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which steps from rows ``start`` to rows ``end`` break the limit, and their speeds."""
+    def _test_neighbours(self, rows: Arrays, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which steps from one row to the next break the limit, and their speeds."""
+        start, end = slice(-1), slice(1, None)
         seconds = seconds_between(rows, start, end)
         tested = (group[start] == group[end]) & (seconds <= self.leg_gap)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            speed = self._metres(rows, start, end) / seconds
+        with np.errstate(all="ignore"):
+            if self.metric == "haversine":
+                speed = metres_between(rows, start, end) / seconds
+            else:
+                dx, dy = np.diff(rows["x"]), np.diff(rows["y"])
+                speed = np.sqrt(dx * dx + dy * dy) / seconds
         limit = rows[self.limit][end] if isinstance(self.limit, str) else self.limit
         return tested & (speed < limit if self.is_minimum else speed > limit), speed
 
-    def _metres(self, rows: Arrays, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        if self.metric == "haversine":
-            return metres_between(rows, start, end)
-        dx, dy = rows["x"][end] - rows["x"][start], rows["y"][end] - rows["y"][start]
-        return np.sqrt(dx * dx + dy * dy)
+    def _offending_speed(self, rows: Arrays, group: np.ndarray) -> StepTest:
+        """The same test for one step, on plain numbers, which cost far less than tiny arrays."""
+        _, whole, nanos, east, north, *limits = (memoryview(rows[name]) for name in self.inputs)
+        groups, on_sphere = memoryview(group), self.metric == "haversine"
+
+        def test(start: int, end: int) -> float | None:
+            seconds = ((whole[end] - whole[start]) * NANOS + nanos[end] - nanos[start]) / NANOS
+            if groups[start] != groups[end] or seconds > self.leg_gap:
+                return None
+            dx, dy = east[end] - east[start], north[end] - north[start]
+            metres = _arc(dx, north[start], north[end]) if on_sphere else math.sqrt(dx * dx + dy * dy)
+            speed = metres / seconds if seconds else metres * math.inf
+            limit = limits[0][end] if limits else self.limit
+            return speed if (speed < limit if self.is_minimum else speed > limit) else None
+
+        return test
+
+
+def _later_drops(
+    drop_round: np.ndarray, undecided: np.ndarray, test: StepTest
+) -> list[tuple[int, int, int, float]]:
+    """Follow up each run of rows that are known to go in one round, until a row survives.
+
+    Returns every further row that goes, with its round, the row that it fails against and the
+    speed. The rows between the runs follow a survivor and have passed it, so they need no visit.
+    """
+    edges = np.flatnonzero(np.diff(drop_round, prepend=0, append=0))
+    runs = np.column_stack((edges[:-1], edges[1:], drop_round[edges[:-1]]))
+    is_undecided, stack, drops, row = memoryview(undecided), [], [], 0
+    for start, end, last_round in runs[runs[:, 2] > 0].tolist():
+        if start > row:
+            stack = [(start - 1, _NEVER)]
+        row = end
+        while True:
+            while stack and stack[-1][1] <= last_round:
+                stack.pop()
+            if not is_undecided[row]:
+                stack.append((row - 1, last_round))
+                break
+            while stack and (speed := test(stack[-1][0], row)) is None:
+                _, last_round = stack.pop()
+            if not stack:
+                break
+            last_round += 1
+            drops.append((row, last_round, stack[-1][0], speed))
+            row += 1
+    return drops
 
 
 def seconds_between(rows: Arrays, start: Places, end: Places) -> np.ndarray:
@@ -130,14 +176,12 @@ def metres_between(rows: Arrays, start: Places, end: Places) -> np.ndarray:
     return 2 * EARTH_RADIUS * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
 
 
-def _unlink(gone: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Take the sorted rows ``gone`` out of the list. Returns the rows with a new predecessor."""
-    if not len(gone):
-        return gone
-    apart = later[gone[:-1]] != gone[1:]
-    left, right = earlier[gone[np.append(True, apart)]], later[gone[np.append(apart, True)]]
-    later[left], earlier[right] = right, left
-    return right
+def _arc(east: float, start_lat: float, end_lat: float) -> float:
+    """:func:`metres_between` for one step that leads so many degrees ``east``."""
+    across = math.sin(math.radians(math.remainder(east, 360)) / 2)
+    along = math.sin(math.radians(end_lat - start_lat) / 2)
+    shrink = math.cos(math.radians(start_lat)) * math.cos(math.radians(end_lat))
+    return 2 * EARTH_RADIUS * math.asin(math.sqrt(min(along**2 + shrink * across**2, 1)))
 
 
 def speed_rules(
