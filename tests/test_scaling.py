@@ -178,3 +178,13 @@ def test_heavy_keys_too_many_to_list_are_salted_in_a_lookup(spark, skewed, monke
     joined = skew.join_lookup(skewed, table, ["key"], how)
     assert "_salt" in joined._jdf.queryExecution().toString()
     assert_same_table(joined.toArrow(), skewed.join(table, "key", how).toArrow())
+
+
+def test_salting_leaves_columns_of_any_name_alone(spark, skewed, monkeypatch):
+    for name in ("MAX_BROADCAST_ROWS", "MAX_LISTED_KEYS", "EVEN_LOAD_ALLOWANCE"):
+        monkeypatch.setattr(skew, name, 1)
+    rows = skewed.withColumns({"_salt": F.lit("mine"), "_key": F.lit(7)})
+    table = frame(spark, [("warm", 1), ("b", 2)], "key string, _parts int")
+    joined = skew.join_lookup(rows, table, ["key"])
+    assert "_salt_" in joined._jdf.queryExecution().toString()
+    assert_same_table(joined.toArrow(), rows.join(table, "key", "left").toArrow())

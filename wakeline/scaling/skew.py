@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from wakeline.scaling.workspace import materialize, materialize_counting
+from wakeline.scaling.workspace import materialize, materialize_counting, observed_counts
 
 MAX_GROUP_ROWS = "spark.wakeline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -65,8 +66,8 @@ class HeavyKeys:
         return rows.where(~is_heavy), rows.where(is_heavy)
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """Count the rows per key, reading only the key columns. None means that no key is heavy.
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, HeavyKeys | None]:
+    """The number of rows, and the heavy keys if there are any. Only the key columns are read.
 
     Keys are told apart by hash. A collision only sends a light key down the careful path.
     """
@@ -74,13 +75,21 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     limit = max_group_rows(spark)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("n"))
-    largest = sizes.where(F.col("n") > limit).orderBy(F.desc("n")).take(MAX_LISTED_KEYS)
+    heavy = sizes.observe("all_rows", F.sum("n")).where(F.col("n") > limit)
+    heavy = heavy.orderBy(F.desc("n")).limit(MAX_LISTED_KEYS)
+    largest = heavy.collect()
+    (n_rows,) = observed_counts(heavy, "all_rows") or [rows.count()]
     if not largest:
-        return None
+        return n_rows, None
     complete = len(largest) < MAX_LISTED_KEYS or largest[-1].n <= EVEN_LOAD_ALLOWANCE * limit
-    n_rows = sum(key.n for key in largest) if complete else rows.count()
+    n_heavy = sum(key.n for key in largest) if complete else n_rows
     listed = key_hash.isin([key.key_hash for key in largest])
-    return HeavyKeys(listed, complete, slices_for(spark, n_rows))
+    return n_rows, HeavyKeys(listed, complete, slices_for(spark, n_heavy))
+
+
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+    """The heavy keys that :func:`count_keys` finds."""
+    return count_keys(rows, keys)[1]
 
 
 def _width(value: Column, kind: DataType) -> Column:
@@ -131,18 +140,19 @@ class Lookup:
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         # At most MAX_SALTED_KEYS keys can exceed this share, which bounds the broadcast.
         share = max(max_group_rows(rows.sparkSession), rows.count() // MAX_SALTED_KEYS)
-        key_hash, n_parts = F.xxhash64(*self.on), F.coalesce("_parts", F.lit(1))
-        parts = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / share)).toDF("_key", "_parts")
-        parts = F.broadcast(materialize(parts.where(F.col("_parts") > 1)))
+        key, size, salt = (f"_{stem}_{uuid.uuid4().hex}" for stem in ("key", "parts", "salt"))
+        key_hash, n_parts = F.xxhash64(*self.on), F.coalesce(size, F.lit(1))
+        parts = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / share)).toDF(key, size)
+        parts = F.broadcast(materialize(parts.where(F.col(size) > 1)))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            sized = side.join(parts, key_hash == F.col("_key"), "left")
-            return sized.withColumn("_salt", salt).drop("_key", "_parts")
+        def salted(side: DataFrame, part: Column) -> DataFrame:
+            sized = side.join(parts, key_hash == F.col(key), "left")
+            return sized.withColumn(salt, part).drop(key, size)
 
         content = F.xxhash64(F.to_json(F.struct("*")))
         spread = salted(rows, F.pmod(content, n_parts))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        return spread.join(copied, [*self.on, "_salt"], how).drop("_salt")
+        return spread.join(copied, [*self.on, salt], how).drop(salt)
 
 
 def join_lookup(

@@ -50,8 +50,14 @@ def materialize_counting(rows: DataFrame, *counts: Column) -> tuple[DataFrame, l
     name = f"counts-{uuid.uuid4().hex}"
     observed = rows.observe(name, *counts)
     stored = materialize(observed)
+    found = observed_counts(observed, name)
+    return stored, found or [count or 0 for count in stored.agg(*counts).first()]
+
+
+def observed_counts(executed: DataFrame, name: str) -> list[int] | None:
+    """What ``observe`` has counted in an action on ``executed``; None if the plan did without."""
     # An Observation would wait for a listener event, and a busy session may drop those.
-    found = observed._jdf.queryExecution().observedMetrics().get(name)
-    if found.isDefined():
-        return stored, [found.get().get(place) or 0 for place in range(len(counts))]
-    return stored, [count or 0 for count in stored.agg(*counts).first()]
+    found = executed._jdf.queryExecution().observedMetrics().get(name)
+    if found.isEmpty():
+        return None
+    return [found.get().get(place) or 0 for place in range(found.get().length())]
