@@ -17,7 +17,7 @@ def along_x(points):
 
 def test_a_silence_of_exactly_the_gap_stays_inside_the_leg(spark):
     rows = [(1, t, 0.0, 0.0) for t in (0, 1800, 3601)] + [(2, 100, 0.0, 0.0)]
-    numbered = legs.number_legs(cleaned(spark, rows).rows())
+    numbered = legs.number_legs(cleaned(spark, rows))
     assert values(numbered, "leg_seq", "leg_num", by="row_id") == [(0, 0), (0, 0), (1, 2), (0, 1)]
 
 

@@ -5,8 +5,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from tests.support import assert_same_table, run_sql
 from wakeline.operators.dedup import drop_repeats
-from wakeline.plans import cleaning, inputs, stages, traffic
+from wakeline.plans import cleaning, cleaning_sql, inputs, stages, traffic
 from wakeline.scaling import skew
 from wakeline.scaling.skew import MAX_GROUP_ROWS
 from wakeline.session import session_settings
@@ -18,6 +19,11 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(autouse=True)
+def several_tasks(monkeypatch):
+    monkeypatch.setattr(skew, "SMALLEST_TASK_ROWS", 1000)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -31,6 +37,10 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
+def python_steps(plan):
+    return re.findall(r"\w*(?:Python|Arrow|Pandas)\w* .*", plan)
+
+
 def test_steps_and_legs_take_one_shuffle_and_no_python(spark, data_dir, plan_of):
     plan = plan_of(stages.point_speed_by_leg(spark, data_dir))
     assert shuffles(plan) == 1
@@ -39,7 +49,7 @@ def test_steps_and_legs_take_one_shuffle_and_no_python(spark, data_dir, plan_of)
 
 def test_cleaning_reads_five_columns_and_shuffles_and_passes_python_once(spark, data_dir, plan_of):
     plan = plan_of(inputs.cleaned(spark, data_dir).rows())
-    assert (shuffles(plan), plan.count("MapInArrow")) == (1, 1)
+    assert (shuffles(plan), len(python_steps(plan))) == (1, 1)
     assert "struct<report_id:bigint,shipid:bigint,t:bigint,lon:double,lat:double>" in plan
     assert "IsNotNull(shipid), IsNotNull(t)" in plan
 
@@ -58,7 +68,7 @@ def test_copies_in_heavy_tracks_are_thinned_before_the_shuffle(spark, data_dir,
 
 
 @contextmanager
-def executed_plans(spark):
+def executed_plans(spark, mode="simple"):
     """Gives a list that afterwards holds the final plan of each query that the block ran."""
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
@@ -67,19 +77,63 @@ def executed_plans(spark):
         return store.executionsList().last().executionId() if store.executionsCount() else -1
 
     before = latest()
-    with session_settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+    in_full = {"spark.sql.ui.explainMode": mode, "spark.sql.debug.maxToStringFields": "200"}
+    with session_settings(spark, in_full):
         yield plans
     for found in map(store.execution, range(before + 1, latest() + 1)):
-        plans.append(found.get().physicalPlanDescription().split("== Initial Plan ==")[0])
+        described = found.get().physicalPlanDescription()
+        plans.append(re.sub(r"(?s)== Initial Plan ==.*?(\n\n|\Z)", "", described))
+
+
+def shuffles_of(column, plans):
+    """How the rows that have a column are partitioned by each of their shuffles."""
+    schemes = []
+    for plan in plans:
+        for node in re.findall(r" Exchange (\(\d+\))", plan):
+            columns, arguments = plan.split(f"{node} Exchange\n")[1].split("\n", 1)
+            if re.search(rf"\b{column}#", columns):
+                schemes.append(re.search(r"Arguments: (\w+\(?\w+)", arguments)[1])
+    return schemes
+
+
+RUNS = [cleaning.clean_tracks, cleaning.repair_tracks, cleaning.mask_rejected_coords]
 
 
-def test_the_run_shuffles_by_vessel_once_and_joins_leg_numbers_once(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+@pytest.mark.parametrize("run", RUNS)
+@pytest.mark.parametrize("max_broadcast", [skew.MAX_BROADCAST_ROWS, 0], ids=["few", "many legs"])
+def test_a_run_moves_reports_once_by_vessel_and_once_to_write_them(
+    spark, data_dir, monkeypatch, run, max_broadcast
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
     no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, no_broadcasts), executed_plans(spark) as plans:
-        cleaning.clean_tracks(spark, data_dir).collect()
-    assert len(re.findall(r"Exchange hashpartitioning\(id#\w+, \d+\)", "".join(plans))) == 1
-    assert len(re.findall(r"Join \[id#", "".join(plans))) == 1
+    with session_settings(spark, no_broadcasts), executed_plans(spark, "formatted") as plans:
+        result = run(spark, data_dir).toArrow()
+    for column in ("destination", "lon"):
+        assert shuffles_of(column, plans) == ["hashpartitioning(id", "rangepartitioning(t"]
+    assert_same_table(result, run_sql(getattr(cleaning_sql, run.__name__.upper()), data_dir))
+    assert not spark.catalog.listTables()
+
+
+def test_repair_cuts_heavy_vessels_once_and_never_regroups_them(spark, data_dir):
+    with session_settings(spark, {MAX_GROUP_ROWS: "100"}):
+        with executed_plans(spark, "formatted") as plans:
+            cleaning.repair_tracks(spark, data_dir).collect()
+    expected = ["rangepartitioning(id", "hashpartitioning(id", "rangepartitioning(t"]
+    assert shuffles_of("destination", plans) == expected
+
+
+@pytest.mark.parametrize("max_group_rows", ["50000", "100"])
+@pytest.mark.parametrize("run", RUNS[:2])
+def test_other_columns_never_reach_python(spark, data_dir, run, max_group_rows):
+    with session_settings(spark, {MAX_GROUP_ROWS: max_group_rows}), executed_plans(spark) as plans:
+        run(spark, data_dir)
+    steps = python_steps("".join(plans))
+    assert steps
+    assert not re.search("destination|received_at|sog|cog|station_id|nav_status", "".join(steps))
+
+
+def test_the_reasons_for_rejection_take_one_shuffle(spark, data_dir, plan_of):
+    assert shuffles(plan_of(cleaning.rejected_rows(spark, data_dir))) == 1
 
 
 def test_raw_lines_are_joined_once_and_never_shuffled(spark, tmp_path):

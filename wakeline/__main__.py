@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         help="patterns to try in order, after whole epoch seconds and before the default forms",
     )
     reading.add_argument("--abs-epoch", action="store_true", help="mirror dates before 1970")
+    reading.add_argument("--recover", action="store_true", help="quarantine unclosed quotes")
     reading.add_argument("--schema", help="types of CSV columns, such as 'sog float, cog int'")
     reading.add_argument(
         "--csv-option", action="append", default=[], metavar="NAME=VALUE", help="such as 'sep=;'"
@@ -85,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session()
     options = dict(option.partition("=")[::2] for option in args.csv_option)
-    csv_file = partial(CsvFile, options=options, schema=args.schema)
+    csv_file = partial(CsvFile, options=options, schema=args.schema, recover=args.recover)
     readers = {"csv": csv_file, "drops": DropFolder, "parquet": spark.read.parquet}
     run = run_cleaning(
         readers[args.format](args.input),

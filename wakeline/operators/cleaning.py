@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.legs import is_long_enough
 from wakeline.operators.normalize import as_tracks, has_id_and_time
 from wakeline.operators.steps import confine_steps_to_legs, measure_steps
-from wakeline.operators.track_pass import IS_POINT, TrackPass
+from wakeline.operators.track_pass import IS_KEPT, IS_POINT, TrackPass
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 
@@ -35,31 +34,18 @@ def clean(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS)
 def audit(tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS) -> OrderedGroups:
     """Keep every row and add the ``reason`` for which :func:`clean` drops it, null if it stays.
 
-    Also adds ``x``, ``y`` and ``duplicate_of``. Repair and the quality reports build
-    on this, which spares them a join of the cleaned rows back to the raw ones.
+    Also adds ``x``, ``y`` and ``duplicate_of``. The quality reports build on this, which spares
+    them a join of the cleaned rows back to the raw ones.
     """
     tests = TrackPass(tracks, settings)
-    return add_reasons(tests.judged(), tests)
-
-
-def add_reasons(judged: OrderedGroups, tests: TrackPass) -> OrderedGroups:
-    """Turn the verdicts that ``tests`` have given all rows into the ``reason`` of :func:`audit`."""
-    settings, rules = tests.settings, tests.rules
-    is_repeat, survives = F.col("duplicate_of").isNotNull(), F.col(rules[-1].name)
-    within = []
-    if settings.min_rows_scope == "leg":
-        judged = judged.with_last_known(_last_t=F.when(survives, F.col("t")))
-        judged = judged.with_running_sums(_leg=opens_leg(survives, "_last_t", settings).cast("int"))
-        within = ["_leg"]
     reason = (
-        F.when(is_repeat, "duplicate")
+        F.when(F.col("duplicate_of").isNotNull(), "duplicate")
         .when(~F.col(IS_POINT), "no_position")
-        .when(~F.col(rules[0].name), "too_fast")
-        .when(~survives, "too_slow")
-        .when(~is_long_enough("_size", settings.min_rows, settings.min_rows_scope), "short_track")
+        .when(~F.col(tests.rules[0].name), "too_fast")
+        .when(~F.col(tests.rules[-1].name), "too_slow")
+        .when(~F.col(IS_KEPT), "short_track")
     )
-    audited = judged.with_totals(within, _size=F.count_if(survives)).with_columns(reason=reason)
-    return audited.drop("_last_t", "_leg", "_size", *tests.verdicts)
+    return tests.judged().with_columns(reason=reason).drop(*tests.verdicts)
 
 
 def opens_leg(survives: Column, last_t: str, settings: CleaningSettings) -> Column:

@@ -9,9 +9,9 @@ from wakeline.functions import utm
 from wakeline.functions.geo import great_circle_m
 from wakeline.functions.text import wkt_line
 from wakeline.operators.steps import true_step_m
+from wakeline.scaling.buckets import StoredRows
 from wakeline.scaling.ordered import OrderedGroups, with_offsets
 from wakeline.scaling.skew import Lookup
-from wakeline.scaling.workspace import materialize
 from wakeline.settings import LEG_GAP, CleaningSettings, Scope
 
 # Beyond this many degrees from its meridian, a UTM zone distorts too much to be of use.
@@ -32,10 +32,10 @@ def leg_numbers(legs: DataFrame) -> Lookup:
     return Lookup.of(numbers, ["id", "leg_seq"])
 
 
-def number_legs(legs: DataFrame) -> DataFrame:
-    """Add the :func:`leg_numbers`."""
-    legs = materialize(legs)
-    return leg_numbers(legs).join(legs)
+def number_legs(legs: OrderedGroups) -> DataFrame:
+    """Add the :func:`leg_numbers`. However many legs there are, no report is shuffled for it."""
+    stored, _ = StoredRows.of(legs, F.count("*"))
+    return stored.join(leg_numbers(stored.rows))
 
 
 def mark_long_enough(legs: OrderedGroups, min_rows: int, scope: Scope = "track") -> OrderedGroups:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import AXES, mercator_lat, mercator_lon, planar_length
 from wakeline.functions.numbers import interpolate
-from wakeline.operators.cleaning import add_reasons, audit
+from wakeline.operators.cleaning import audit
 from wakeline.operators.steps import elapsed
-from wakeline.operators.track_pass import TrackPass
+from wakeline.operators.track_pass import IS_KEPT, TrackPass
+from wakeline.scaling.look_ahead import NeighbourMeans, SliceableLookAhead
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 
@@ -25,12 +26,22 @@ def mask_rejected(
 
     Legs and ``long_enough`` are worked out over all rows, the rejected ones included.
     """
-    kept = F.col("reason").isNull()
+    return _masked(TrackPass(tracks, settings))
+
+
+def repair_rejected(
+    tracks: OrderedGroups, settings: CleaningSettings = DEFAULT_SETTINGS
+) -> OrderedGroups:
+    """:func:`mask_rejected` and :func:`fill_from_rolling_means`, with one shuffle and one pass."""
+    means = NeighbourMeans(AXES, IS_KEPT, ROWS_BEFORE, ROWS_AFTER, within=["leg_seq"])
+    return _filled(_masked(TrackPass(tracks, settings), means), settings.project)
+
+
+def _masked(tests: TrackPass, *then: SliceableLookAhead) -> OrderedGroups:
+    kept = F.col(IS_KEPT)
     blanked = {name: F.when(kept, F.col(name)) for name in ("lon", "lat", *AXES)}
-    tests = TrackPass(tracks, settings)
-    audited = add_reasons(tests.legs_of_all_rows(), tests)
-    masked = audited.with_columns(**blanked, rejected=~kept, dt=elapsed())
-    return masked.drop("reason", "duplicate_of")
+    masked = tests.legs_of_all_rows(*then).with_columns(**blanked, rejected=~kept, dt=elapsed())
+    return masked.drop("duplicate_of", *tests.verdicts)
 
 
 def add_rolling_means(legs: OrderedGroups) -> OrderedGroups:
@@ -45,12 +56,16 @@ def add_rolling_means(legs: OrderedGroups) -> OrderedGroups:
 
 def fill_from_rolling_means(legs: OrderedGroups, project: bool = True) -> OrderedGroups:
     """Give rows without position the rolling mean of their leg, and flag them as ``imputed``."""
+    return _filled(add_rolling_means(legs), project)
+
+
+def _filled(legs: OrderedGroups, project: bool) -> OrderedGroups:
     x, y = F.col("x_mean"), F.col("y_mean")
     lon, lat = (mercator_lon(x), mercator_lat(y)) if project else (x, y)
     estimates = {"lon": lon, "lat": lat, "x": x, "y": y}
     filled = {name: F.coalesce(name, estimate) for name, estimate in estimates.items()}
     imputed = F.col("x").isNull() & x.isNotNull()
-    return add_rolling_means(legs).with_columns(**filled, imputed=imputed).drop("x_mean", "y_mean")
+    return legs.with_columns(**filled, imputed=imputed).drop("x_mean", "y_mean")
 
 
 def interpolate_rejected(

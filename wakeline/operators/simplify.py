@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.polylines import arrivals_on_hull, chord_distances, douglas_peucker
 from wakeline.scaling.ordered import OrderedGroups
-from wakeline.scaling.recurrence import group_numbers
 from wakeline.scaling.skew import Lookup, max_group_rows
+from wakeline.scaling.sorted_pass import group_numbers
 from wakeline.scaling.workspace import materialize, materialize_counting
 
 # A stretch's hulls are sent one by one up to this many rows, and for FAN_IN blocks at least.

@@ -5,14 +5,13 @@ As windows after the filter, they would shuffle and sort every report a second t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import Clock
 from wakeline.operators.normalize import has_position, position_columns
 from wakeline.operators.speed_filter import (
     CLOCK,
@@ -22,11 +21,12 @@ from wakeline.operators.speed_filter import (
     speed_rules,
     with_clock,
 )
+from wakeline.scaling.look_ahead import Quorum, SliceableLookAhead
 from wakeline.scaling.ordered import OrderedGroups
-from wakeline.scaling.recurrence import Arrays, Quorum, Recurrence
+from wakeline.scaling.recurrence import Arrays, Recurrence
 from wakeline.settings import CleaningSettings
 
-IS_POINT = "_is_point"
+IS_POINT, IS_KEPT = "_is_point", "_is_kept"
 
 
 def _latest(marked: np.ndarray) -> np.ndarray:
@@ -63,40 +63,46 @@ class FirstCopies(Recurrence):
 
 @dataclass(frozen=True)
 class LegWalk(Recurrence):
-    """Gives each row the time and ``positions`` of the row before, its leg and its places."""
+    """Gives each row its leg, its places in track and leg, and ``prev_<name>`` of some columns.
+
+    Attributes:
+        previous: The columns to take from the row before, with their types.
+        prefix: Put before the names of the other outputs, to tell two walks apart.
+    """
 
-    clock: Clock
     leg_gap: float
-    positions: Sequence[str] = ()
+    previous: Mapping[str, pa.DataType] = field(default_factory=dict)
     among: str | None = None
-
-    counters = ("leg_seq", "_in_track", "_in_leg")
+    prefix: str = ""
 
     @property
     def inputs(self) -> Sequence[str]:
-        return (*CLOCK, *self.positions)
+        return tuple(dict.fromkeys((*CLOCK, *self.previous)))
+
+    @property
+    def counters(self) -> Sequence[str]:
+        return tuple(self.prefix + name for name in ("leg_seq", "_in_track", "_in_leg"))
 
     @property
     def outputs(self) -> dict[str, pa.DataType]:
         return {
-            "is_start": pa.bool_(),
-            f"prev_{CLOCK[0]}": pa.int64() if self.clock.is_whole else pa.float64(),
-            f"prev_{CLOCK[1]}": pa.int32(),
-            **{f"prev_{name}": pa.float64() for name in self.positions},
+            f"{self.prefix}is_start": pa.bool_(),
+            **{f"prev_{name}": kind for name, kind in self.previous.items()},
             **dict.fromkeys(self.counters, pa.int64()),
         }
 
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
-        for name in self.inputs:
+        for name in self.previous:
             rows[f"prev_{name}"][1:] = np.where(group[1:] == group[:-1], rows[name][:-1], 0)
         is_new = ~settled
         opens_track = is_new & (np.diff(group, prepend=-1) > 0)
         after_silence = is_new & ~opens_track & (_intervals(rows) > self.leg_gap)
-        rows["is_start"] |= opens_track | after_silence
+        rows[f"{self.prefix}is_start"] |= opens_track | after_silence
+        leg_seq, in_track, in_leg = self.counters
         for name, terms, restarts in (
-            ("leg_seq", after_silence, opens_track),
-            ("_in_track", is_new, opens_track),
-            ("_in_leg", is_new, opens_track | after_silence),
+            (leg_seq, after_silence, opens_track),
+            (in_track, is_new, opens_track),
+            (in_leg, is_new, opens_track | after_silence),
         ):
             totals = np.cumsum(terms)
             rows[name][:] = totals + (rows[name] + terms - totals)[_latest(restarts)]
@@ -104,10 +110,17 @@ class LegWalk(Recurrence):
     def remember(self, rows: Arrays) -> np.ndarray:
         return np.array([len(rows[CLOCK[0]]) - 1])
 
+    def length_rule(self, name: str, settings: CleaningSettings) -> Quorum:
+        """Marks the walked rows whose track, or leg, has enough of them."""
+        leg_seq, in_track, in_leg = self.counters
+        if settings.min_rows_scope == "leg":
+            return Quorum(name, in_leg, settings.min_rows, [leg_seq])
+        return Quorum(name, in_track, settings.min_rows + 1)
+
 
 @dataclass(frozen=True)
 class TrackPass:
-    """One pass along raw tracks that finds repeats, unusable positions and speed outliers.
+    """One pass along raw tracks that finds repeats, unusable positions, outliers and short tracks.
 
     Each of its forms adds ``x``, ``y``, ``duplicate_of`` and the ``verdicts``.
     """
@@ -123,43 +136,57 @@ class TrackPass:
     @property
     def verdicts(self) -> list[str]:
         """The working columns that tell which test a row has failed."""
-        return [IS_POINT, *(name for rule in self.rules for name in rule.outputs)]
+        return [IS_POINT, *(name for rule in self.rules for name in rule.outputs), IS_KEPT]
 
     def judged(self) -> OrderedGroups:
-        """All rows."""
-        return self._solve()
+        """All rows. ``IS_KEPT`` marks the survivors whose track has enough of them."""
+        count = self._survivor_count
+        enough = count.length_rule(IS_KEPT, self.settings)
+        return self._solve(count, then=[enough]).drop(*count.outputs)
 
-    def legs_of_all_rows(self) -> OrderedGroups:
-        """All rows, with ``prev_t``, their legs and ``long_enough``."""
-        return self._walk(LegWalk(clock_of(self.tracks), self.settings.leg_gap))
+    def legs_of_all_rows(self, *then: SliceableLookAhead) -> OrderedGroups:
+        """The same with ``prev_t``, legs and ``long_enough``, and what looks ahead from there."""
+        count = self._survivor_count
+        enough = count.length_rule(IS_KEPT, self.settings)
+        return self._walk(count, then=[enough, *then]).drop(*count.outputs)
 
     def legs_of_survivors(self) -> OrderedGroups:
-        """The same among the survivors alone, and with the previous position as well."""
-        positions = ("x", "y", "lon", "lat")
-        clock, survives = clock_of(self.tracks), self.rules[-1].name
-        return self._walk(LegWalk(clock, self.settings.leg_gap, positions, survives))
+        """The survivors, with their previous time and position, legs and ``long_enough``."""
+        return self._walk(positions=("x", "y", "lon", "lat"), among=self.rules[-1].name)
+
+    @property
+    def _survivor_count(self) -> LegWalk:
+        return LegWalk(self.settings.leg_gap, among=self.rules[-1].name, prefix="_surviving_")
 
-    def _solve(self, *more: Recurrence, quorum: Quorum | None = None) -> OrderedGroups:
+    def _solve(
+        self, *more: Recurrence, keep: str | None = None, then: Sequence[SliceableLookAhead]
+    ) -> OrderedGroups:
         project = self.settings.project
-        helpers = {"_usable": has_position(project)}
+        points = self.tracks.with_columns(**position_columns(project), _usable=has_position(project))
         return (
-            with_clock(self.tracks.with_columns(**position_columns(project), **helpers))
-            .solve(FirstCopies(), *self.rules, *more, quorum=quorum)
+            with_clock(points)
+            .solve(FirstCopies(), *self.rules, *more, keep=keep, then=then)
             .with_columns(duplicate_of=F.nullif("_first_id", "row_id"))
-            .drop(*CLOCK, "_first_id", *helpers)
+            .drop(*CLOCK, "_first_id", "_usable")
         )
 
-    def _walk(self, walk: LegWalk) -> OrderedGroups:
-        settings, has_previous = self.settings, F.col("_in_track") > 1
-        if settings.min_rows_scope == "leg":
-            quorum = Quorum("long_enough", "_in_leg", settings.min_rows, ["leg_seq"])
-        else:
-            quorum = Quorum("long_enough", "_in_track", settings.min_rows + 1)
-        previous = {f"prev_{name}": F.col(f"prev_{name}") for name in walk.positions}
+    def _walk(
+        self,
+        *more: Recurrence,
+        positions: Sequence[str] = (),
+        among: str | None = None,
+        then: Sequence[SliceableLookAhead] = (),
+    ) -> OrderedGroups:
+        settings, clock = self.settings, clock_of(self.tracks)
+        kinds = dict(zip(CLOCK, (pa.int64() if clock.is_whole else pa.float64(), pa.int32())))
+        walk = LegWalk(settings.leg_gap, kinds | dict.fromkeys(positions, pa.float64()), among)
+        enough = walk.length_rule("long_enough", settings)
+        walked = self._solve(*more, walk, keep=among, then=[*then, enough])
+
         previous_clock = [f"prev_{name}" for name in CLOCK]
-        previous["prev_t"] = walk.clock.join(*map(F.col, previous_clock))
-        columns = {name: F.when(has_previous, value) for name, value in previous.items()}
+        previous = {f"prev_{name}": F.col(f"prev_{name}") for name in positions}
+        previous["prev_t"] = clock.join(*map(F.col, previous_clock))
+        columns = {name: F.when(F.col("_in_track") > 1, value) for name, value in previous.items()}
         if settings.max_rows is not None:
             columns["leg_part"] = F.floor((F.col("_in_leg") - 1) / settings.max_rows)
-        walked = self._solve(walk, quorum=quorum).with_columns(**columns)
-        return walked.drop("_in_track", "_in_leg", *previous_clock)
+        return walked.with_columns(**columns).drop("_in_track", "_in_leg", *previous_clock)

@@ -69,12 +69,16 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.profile_columns(drops.archived_headers(archive), drops.lines_from_archive(archive))
 
 
+def scan_archive_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ordinary CSV file with quoted line breaks, read in parallel and numbered in file order."""
+    folder = inputs.archive_file(spark, data_dir)
+    return read_reports_csv(spark, folder, codes=["shipid", "t"], schema=ARCHIVE_SCHEMA)
+
+
 def _written_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``feed``, ``row_id`` and ``text`` of every time that a provider has sent as text."""
     hashed = read_table(spark, data_dir, "hashed_reports")
-    archive = read_reports_csv(
-        spark, inputs.archive_file(spark, data_dir), codes=["shipid", "t"], schema=ARCHIVE_SCHEMA
-    )
+    archive = scan_archive_file(spark, data_dir)
     return (
         hashed.select(F.lit("hashed"), "row_id", "time_text")
         .union(archive.select(F.lit("archive"), "row_id", "t"))

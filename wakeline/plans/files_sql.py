@@ -59,6 +59,14 @@ EXPORT_REPORTS_CSV = """
         nullif(destination, '') AS destination, station_id, received_at
     FROM position_reports"""
 
+SCAN_ARCHIVE_FILE = f"""
+    WITH {RECORDS}
+    SELECT report_id AS row_id, fields[1]::BIGINT AS source_index, trim(fields[2], ' ') AS shipid,
+        trim(fields[3], ' ') AS t, try_cast(fields[4] AS DOUBLE) AS lon,
+        try_cast(fields[5] AS DOUBLE) AS lat, fields[6]::DOUBLE AS sog,
+        fields[7]::INTEGER AS nav_status, fields[8] AS destination
+    FROM records"""
+
 
 def _by_pattern(shape: str, layout: str) -> str:
     return f"""CASE WHEN regexp_full_match(text, '{shape}')

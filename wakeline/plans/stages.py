@@ -164,13 +164,13 @@ def segment_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the number of its leg within the whole fleet."""
-    return result(legs.number_legs(_raw_legs(spark, data_dir).rows()), "report_id shipid t leg_num")
+    return result(legs.number_legs(_raw_legs(spark, data_dir)), "report_id shipid t leg_num")
 
 
 def label_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs numbered across the fleet and short tracks dropped, without judging any position."""
     marked = legs.mark_long_enough(_raw_legs(spark, data_dir), DEFAULT_SETTINGS.min_rows)
-    labelled = legs.number_legs(marked.rows()).where("long_enough")
+    labelled = legs.number_legs(marked).where("long_enough")
     return result(labelled, "report_id shipid t dt is_start leg_seq leg_num")
 
 

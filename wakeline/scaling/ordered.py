@@ -19,8 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.scaling.recurrence import Quorum, Recurrence, solve_partitions, solve_slices
-from wakeline.scaling.skew import find_heavy_keys, join_lookup, max_group_rows, slices_for
+from wakeline.scaling.look_ahead import SliceableLookAhead
+from wakeline.scaling.recurrence import Recurrence, solve_partitions, solve_slices
+from wakeline.scaling.skew import count_keys, join_lookup, max_group_rows, slices_for
 from wakeline.scaling.workspace import materialize, materialize_counting
 
 SLICE = "_slice"
@@ -52,6 +53,7 @@ class OrderedGroups:
         n_slices: How many slices the heavy rows are cut into.
         depth: How many windows the heavy rows have been given since their last checkpoint.
         in_order: The same object as ``heavy`` for as long as each partition is one sorted slice.
+        n_given: How many rows there were when they were grouped, if they were counted.
     """
 
     keys: tuple[str, ...]
@@ -61,16 +63,18 @@ class OrderedGroups:
     n_slices: int = 0
     depth: int = 0
     in_order: DataFrame | None = None
+    n_given: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group ``rows``. This counts their keys, so materialize them first if they are costly."""
         keys, order = tuple(keys), tuple(order)
-        heavy_keys = find_heavy_keys(rows, keys)
+        n_rows, heavy_keys = count_keys(rows, keys)
         if heavy_keys is None:
-            return cls(keys, order, rows.repartition(*keys))
+            return cls(keys, order, rows.repartition(*keys), n_given=n_rows)
         light, heavy = heavy_keys.split(rows)
-        return cls(keys, order, light.repartition(*keys), heavy, heavy_keys.n_slices)
+        light = light.repartition(*keys)
+        return cls(keys, order, light, heavy, heavy_keys.n_slices, n_given=n_rows)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
@@ -98,7 +102,7 @@ class OrderedGroups:
     def keep(self, *names: str) -> OrderedGroups:
         """Remove all columns but ``names``, the keys and the order.
 
-        Spark cannot prune columns through a checkpoint or a Python step, so do it before them.
+        Spark cannot prune columns through a checkpoint, and heavy rows go through one.
         """
         wanted = {*self.keys, *self.order, *names}
         return self.drop(*(name for name in self.light.columns if name not in wanted))
@@ -207,24 +211,32 @@ class OrderedGroups:
         return replace(self, light=light, heavy=heavy.where("_own").drop("_own"), depth=depth + 1)
 
     def solve(
-        self, *recurrences: Recurrence, within: Sequence[str] = (), quorum: Quorum | None = None
+        self,
+        *recurrences: Recurrence,
+        within: Sequence[str] = (),
+        keep: str | None = None,
+        then: Sequence[SliceableLookAhead] = (),
     ) -> OrderedGroups:
         """Add the columns of calculations in which each row builds on earlier results.
 
         Spark forgets the grouping across this step, so a window after it shuffles again. Whatever
-        fits into the same pass is better done there, including a ``quorum``.
+        fits into the same pass is better done there: it can ``keep`` only the rows on which a
+        column is true, and ``then`` add columns that look ahead.
         """
         keys = (*self.keys, *within)
         light = self.light.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
-        solved = replace(self, light=solve_partitions(light, keys, recurrences, quorum))
+        solved = replace(self, light=solve_partitions(light, keys, recurrences, keep, then))
         if self.heavy is None:
             return solved
-        heavy = solve_slices(self.sliced().heavy, keys, SLICE, recurrences)
-        if quorum is not None:
-            on, count = [*keys, *quorum.within], F.col(quorum.counter)
-            reached = heavy.where(count == max(quorum.size, 1)).select(*on, count.alias("_reached"))
-            heavy = join_lookup(heavy.where(count.isNotNull()), reached, on)
-            heavy = heavy.withColumn(quorum.name, F.col("_reached").isNotNull()).drop("_reached")
+        heavy, is_in_order = solve_slices(self.sliced().heavy, keys, SLICE, recurrences), True
+        if keep is not None:
+            heavy = heavy.where(F.col(keep))
+        for step in then:
+            if step.needs_order and not is_in_order:
+                heavy = heavy.repartitionById(self.n_slices, SLICE)
+                heavy, is_in_order = heavy.sortWithinPartitions(*self.keys, *self.order), True
+            heavy, kept_places = step.across_slices(heavy, keys, SLICE)
+            is_in_order &= kept_places
         return replace(solved, heavy=heavy, depth=0)
 
     def _row_by_row(self, step: Step) -> OrderedGroups:

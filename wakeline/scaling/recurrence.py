@@ -8,22 +8,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import AccumulatorParam
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
 
+from wakeline.scaling.look_ahead import LookAhead
+from wakeline.scaling.sorted_pass import Batches, Tables, group_numbers, map_in_order, pack, unpack
 from wakeline.scaling.workspace import materialize
 
 Arrays = dict[str, np.ndarray]
-Batches = Iterator[pa.RecordBatch]
 Memory = pa.Table | None
 BySlice = dict[int, list[Memory]]
 
@@ -68,60 +65,29 @@ class Recurrence(ABC):
         return result
 
 
-def group_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    """Number the runs of equal keys in a sorted table from 0."""
-    starts = np.zeros(table.num_rows, dtype=bool)
-    for key in keys:
-        starts[1:] |= pc.not_equal(table[key][1:], table[key][:-1]).to_numpy()
-    return np.cumsum(starts)
-
-
-@dataclass(frozen=True)
-class Quorum:
-    """Keeps the rows that ``counter`` numbers from 1, and says in ``name`` if it reaches ``size``.
-
-    The counter starts again with each group, and with each change of the columns ``within``.
-    """
-
-    name: str
-    counter: str
-    size: int
-    within: Sequence[str] = ()
-
-    def mark(self, tables: Iterator[pa.Table], keys: Sequence[str]) -> Iterator[pa.Table]:
-        """Decide on a stream of whole groups, holding back fewer than ``size`` rows."""
-        undecided: list[pa.Table] = []
-        for table in tables:
-            table = pa.concat_tables([*undecided, table.filter(table[self.counter].is_valid())])
-            if len(table):
-                group = group_numbers(table, [*keys, *self.within])
-                last_rows = np.flatnonzero(np.diff(group, append=-1))
-                reached = table[self.counter].to_numpy()[last_rows] >= self.size
-                n_decided = len(table) if reached[-1] else int(np.searchsorted(group, group[-1]))
-                undecided = [table[n_decided:]]
-                yield table.append_column(self.name, [reached[group]])[:n_decided]
-        for table in undecided:
-            yield table.append_column(self.name, [np.zeros(len(table), dtype=bool)])
-
-
 def solve_partitions(
     rows: DataFrame,
     keys: Sequence[str],
     recurrences: Sequence[Recurrence],
-    quorum: Quorum | None = None,
+    keep: str | None = None,
+    then: Sequence[LookAhead] = (),
 ) -> DataFrame:
-    """Solve sorted partitions that hold whole groups."""
+    """Solve sorted partitions that hold whole groups, and ``then`` look ahead in the rows to keep."""
 
-    def solve(batches: Batches) -> Iterator[pa.Table]:
+    def solve(tables: Tables) -> Tables:
         memories = [None] * len(recurrences)
-        for batch in batches:
-            solved, memories = solve_batch(batch, keys, recurrences, memories)
-            yield solved
+        for table in tables:
+            solved, memories = solve_batch(table, keys, recurrences, memories)
+            yield solved if keep is None else solved.filter(solved[keep])
+
+    def work(tables: Tables) -> Tables:
+        tables = solve(tables)
+        for step in then:
+            tables = step.stream(tables, keys)
+        return tables
 
-    if quorum is None:
-        return _map_batches(rows, solve, _outputs(recurrences))
-    outputs = _outputs(recurrences) | {quorum.name: pa.bool_()}
-    return _map_batches(rows, lambda batches: quorum.mark(solve(batches), keys), outputs)
+    read = {*keys, *_columns(recurrences), keep, *(name for step in then for name in step.inputs)}
+    return map_in_order(rows, read, work, _outputs([*recurrences, *then]))
 
 
 def solve_slices(
@@ -133,8 +99,7 @@ def solve_slices(
     rows before it. Only those whose guess was wrong run again, until every slice starts from just
     what its predecessor ends with. That gives the result of one sequential scan.
     """
-    read = {name for recurrence in recurrences for name in (*recurrence.inputs, recurrence.among)}
-    needed = {*keys, slice_column, *read, *_outputs(recurrences)}
+    needed = {*keys, slice_column, *_columns(recurrences)}
     narrow = rows.select(*(name for name in rows.columns if name in needed))
     problem, number = (keys, slice_column, recurrences), F.col(slice_column)
 
@@ -177,7 +142,7 @@ def _solve_from(
     context = rows.sparkSession.sparkContext
     shared_seeds, endings = context.broadcast(seeds), context.accumulator({}, _LatestPerKey())
 
-    def solve(batches: Batches) -> Iterator[pa.Table]:
+    def solve(batches: Tables) -> Tables:
         number = memories = None
         for batch in batches:
             number = batch[slice_column][0].as_py()
@@ -185,10 +150,11 @@ def _solve_from(
             solved, memories = solve_batch(batch, keys, recurrences, memories)
             yield solved
         if memories:
-            endings.add({number: list(map(_pack, memories))})
+            endings.add({number: list(map(pack, memories))})
 
-    solved = materialize(_map_batches(rows, solve, _outputs(recurrences)))
-    return solved, {number: list(map(_unpack, packed)) for number, packed in endings.value.items()}
+    read = {*keys, slice_column, *_columns(recurrences)}
+    solved = materialize(map_in_order(rows, read, solve, _outputs(recurrences)))
+    return solved, {number: list(map(unpack, packed)) for number, packed in endings.value.items()}
 
 
 def _absolute_counts(
@@ -209,24 +175,13 @@ def _absolute_counts(
     return columns
 
 
-def _outputs(recurrences: Sequence[Recurrence]) -> dict[str, pa.DataType]:
-    return {name: kind for recurrence in recurrences for name, kind in recurrence.outputs.items()}
+def _outputs(steps: Sequence[Recurrence | LookAhead]) -> dict[str, pa.DataType]:
+    return {name: kind for step in steps for name, kind in step.outputs.items()}
 
 
-def _map_batches(
-    rows: DataFrame, solve: Callable[[Batches], Iterator[pa.Table]], made: dict[str, pa.DataType]
-) -> DataFrame:
-    fields = [field for field in rows.schema if field.name not in made]
-    fields += [StructField(name, from_arrow_type(kind)) for name, kind in made.items()]
-    # mapInArrow cannot take columns whose names contain dots, so they go in under numbers.
-    names = rows.columns
-    numbered = rows.toDF(*(f"c{place}" for place in range(len(names))))
-
-    def run(batches: Batches) -> Batches:
-        for table in solve(batch.rename_columns(names) for batch in batches):
-            yield from filter(len, table.combine_chunks().to_batches())
-
-    return numbered.mapInArrow(run, StructType(fields))
+def _columns(recurrences: Sequence[Recurrence]) -> set[str]:
+    """All columns that are read, including outputs that a stream has filled in before."""
+    return {name for r in recurrences for name in (*r.inputs, *r.outputs, r.among) if name}
 
 
 def _arrays(table: pa.Table, recurrence: Recurrence) -> Arrays:
@@ -244,13 +199,13 @@ def _with_outputs(table: pa.Table, arrays: Arrays, recurrence: Recurrence) -> pa
 
 
 def solve_batch(
-    batch: pa.RecordBatch,
+    batch: pa.RecordBatch | pa.Table,
     keys: Sequence[str],
     recurrences: Sequence[Recurrence],
     memories: Sequence[Memory],
 ) -> tuple[pa.Table, list[Memory]]:
     """Add the outputs of each recurrence in turn, and say what each remembers afterwards."""
-    table = pa.Table.from_batches([batch])
+    table = pa.table(batch)
     updated = []
     for recurrence, memory in zip(recurrences, memories):
         table, memory = _advance(table, keys, recurrence, memory)
@@ -306,24 +261,11 @@ def _final_memories(
             memories = memories or shared_seeds.value.get(number, [None] * len(recurrences))
             _, memories = solve_batch(batch, keys, recurrences, memories)
         if memories:
-            packed = pa.array([[_pack(memory) for memory in memories]], pa.list_(pa.binary()))
+            packed = pa.array([[pack(memory) for memory in memories]], pa.list_(pa.binary()))
             yield pa.record_batch({"number": [number], "memories": packed})
 
     endings = rows.mapInArrow(run, "number bigint, memories array<binary>").collect()
-    return {row.number: [_unpack(packed) for packed in row.memories] for row in endings}
-
-
-def _pack(memory: Memory) -> bytes | None:
-    if memory is None:
-        return None
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, memory.schema) as writer:
-        writer.write_table(memory)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(packed: bytes | None) -> Memory:
-    return None if packed is None else pa.ipc.open_stream(packed).read_all()
+    return {row.number: [unpack(packed) for packed in row.memories] for row in endings}
 
 
 def _handed_on(recurrence: Recurrence, ending: Memory) -> Memory:

@@ -4,31 +4,67 @@ Spark's own ``multiLine`` reader gives a whole file to one task. Here files are
 plain lines. A first pass tells for each split how many records it opens and whether it ends inside
 quotes, both for starting outside and for starting inside them. Chaining those few numbers gives
 every split its true start, and a second pass then numbers the records without a shuffle.
+
+A quote that is never closed would swallow the records after it, and turn all later quotes inside
+out. *Recovery* therefore lets a value span lines only if the rest of its record is well-formed:
+every quote stands around a whole field or is escaped. Otherwise the line that opened the value is
+set aside, and the next line starts a record. As that may depend on later splits, each split also
+reports what it would make of a value that reaches it.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise, product
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.scaling.recurrence import Batches, group_numbers
+from wakeline.scaling.look_ahead import LookAhead
+from wakeline.scaling.sorted_pass import PLACE, Batches, Tables, group_numbers, map_in_order
 from wakeline.scaling.workspace import materialize, materialize_counting
 from wakeline.session import session_settings
 
 Split = tuple[str, int]
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_FLAGS = ("is_blank", "from_outside", "from_inside", "breaks")
 _SUMMARY = (
-    "path string, block bigint, header string, n_opened array<bigint>, ends_inside array<boolean>"
+    "path string, block bigint, header string, breaks_first boolean, "
+    "n_opened array<array<bigint>>, ends_inside array<array<boolean>>"
 )
+_NUMBERED = {"number": pa.int64(), "is_whole": pa.bool_(), "is_unclosed": pa.bool_()}
+
+
+class Records(NamedTuple):
+    """What :func:`read_records` finds.
+
+    Attributes:
+        header: The names in the header.
+        rows: The ``values`` and the ``number`` of each record.
+        unclosed: The ``number``, ``path`` and ``line`` of those that recovery has set aside.
+        n_unclosed: How many they are.
+    """
+
+    header: list[str]
+    rows: DataFrame
+    unclosed: DataFrame
+    n_unclosed: int
+
+
+class _Start(NamedTuple):
+    """What a split needs to know of the others."""
+
+    inside: bool
+    last_number: int
+    first_of_file: int
+    breaks_later: bool
 
 
 @dataclass(frozen=True)
@@ -54,17 +90,30 @@ class Dialect:
 
     def ends_inside_quotes(self, line: Column) -> Column:
         """Whether a record's first line leaves a value open. Only a leading quote opens one."""
-        sep, quote, escape = (rf"\x{{{ord(c):x}}}" for c in (self.sep, self.quote, self.escape))
-        escaped = quote * 2 if escape == quote else f"{escape}.?"
-        quoted = f"{quote}(?:[^{quote}{escape}]++|{escaped})*+"
+        sep, quote, quoted = self._patterns()
         closed = f"(?:{quoted}{quote}|(?!{quote}))[^{sep}]*+{sep}"
         return line.rlike(rf"(?s)\A(?:{closed})*+{quoted}\z")
 
-    def split_header(self, header: str) -> list[str]:
-        """The names in a header."""
+    def is_well_formed(self, line: Column) -> Column:
+        """Whether quotes stand only around whole fields, of which the last may be left open."""
+        sep, quote, quoted = self._patterns()
+        whole = rf"(?:{quoted}{quote} *+\r?|[^{sep}{quote}]*+)"
+        return line.rlike(rf"(?s)\A(?:{whole}{sep})*+(?:{whole}|{quoted})\z")
+
+    def _patterns(self) -> tuple[str, str, str]:
+        """Regular expressions for the separator, the quote, and a quoted value without its end."""
+        sep, quote, escape = (rf"\x{{{ord(c):x}}}" for c in (self.sep, self.quote, self.escape))
+        escaped = quote * 2 if escape == quote else f"{escape}.?"
+        return sep, quote, f"{quote}(?:[^{quote}{escape}]++|{escaped})*+"
+
+    def split_header(self, header: str, strict: bool = False) -> list[str]:
+        """The names in a header. If ``strict``, its quotes must be in order."""
         escape = None if self.escape == self.quote else self.escape
-        rows = csv.reader([header], delimiter=self.sep, quotechar=self.quote, escapechar=escape)
-        return next(rows)
+        marks = {"delimiter": self.sep, "quotechar": self.quote, "escapechar": escape}
+        try:
+            return next(csv.reader([header], strict=strict, **marks))
+        except csv.Error as error:
+            raise ValueError(f"the header {header[:200]!r} cannot be read: {error}") from error
 
     def split(self, record: Column, width: int) -> Column:
         """A struct of ``width`` values ``c0``, ``c1`` and so on; null where a record has none."""
@@ -73,47 +122,65 @@ class Dialect:
         return F.from_csv(F.rtrim(record, F.lit("\r")), schema, options)
 
 
-def read_records(spark: SparkSession, path: str, dialect: Dialect) -> tuple[list[str], DataFrame]:
-    """The names in the header of a file or of a folder's files, and all other records.
+def read_records(
+    spark: SparkSession, path: str, dialect: Dialect, recover: bool = False
+) -> Records:
+    """The header of a file or of a folder's files, and all other records.
 
-    Each has its ``values`` and a ``number`` from 0, going through the files in name order. Blank
-    lines between records are skipped.
+    They are numbered from 0, going through the files in name order. Blank lines between records
+    are skipped. A record that is set aside in order to ``recover`` from its unclosed quote keeps
+    its number, so mending it later does not renumber the others.
 
     Raises:
-        ValueError: There is no header, headers differ, or a file ends inside a quoted value.
+        ValueError: There is no header, headers differ, or a file ends inside a quoted value and is
+            not to be recovered.
     """
     # Both passes must cut the files alike, also if the cluster grows in between.
     n_splits = spark.conf.get(_MIN_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {_MIN_SPLITS: n_splits}):
-        lines = _scan(spark, path, dialect)
-        names, starts = _chain(lines.mapInArrow(_summarize, _SUMMARY), dialect)
+        lines = _scan(spark, path, dialect, recover)
+        first_split = F.when(F.col("block") == 0, F.col("line"))
+        summaries = lines.withColumn("line", first_split).mapInArrow(_summarize, _SUMMARY)
+        # One short entry per split: less than Spark itself holds to plan the scan.
+        names, starts = _chain(summaries.collect(), dialect, recover)
         shared_starts = spark.sparkContext.broadcast(starts)
-        numbered = lines.mapInArrow(
-            lambda batches: _number(batches, shared_starts.value),
-            "number bigint, is_whole boolean, block bigint, line string",
+        numbered = map_in_order(
+            lines,
+            ["path", "block", *_FLAGS],
+            lambda tables: _number(tables, shared_starts.value),
+            _NUMBERED,
         )
+        is_whole, is_unclosed = F.col("is_whole"), F.col("is_unclosed")
         fragment = F.struct("block", F.monotonically_increasing_id().alias("place"), "line")
         parsed = numbered.select(
             "number",
-            F.when(F.col("is_whole"), dialect.split(F.col("line"), len(names))).alias("values"),
-            F.when(~F.col("is_whole"), fragment).alias("fragment"),
+            F.when(is_whole, dialect.split(F.col("line"), len(names))).alias("values"),
+            F.when(~is_whole & ~is_unclosed, fragment).alias("fragment"),
+            F.when(is_unclosed, F.struct("path", "line")).alias("unclosed"),
         )
-        parsed, (n_fragments,) = materialize_counting(parsed, F.count("fragment"))
-    records = parsed.where(F.col("fragment").isNull()).drop("fragment")
-    if not n_fragments:
-        return names, records
-    joined = F.array_join(F.sort_array(F.collect_list("fragment"))["line"], dialect.line_end)
-    spanning = parsed.where(F.col("fragment").isNotNull()).groupBy("number")
-    spanning = spanning.agg(dialect.split(joined, len(names)).alias("values"))
-    return names, records.unionByName(materialize(spanning))
-
-
-def _scan(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The lines, and whether each ends inside quotes if it starts outside or inside them."""
+        parsed, (n_fragments, n_unclosed) = materialize_counting(
+            parsed, F.count("fragment"), F.count("unclosed")
+        )
+    records = parsed.where("fragment IS NULL AND unclosed IS NULL").select("number", "values")
+    if n_fragments:
+        joined = F.array_join(F.sort_array(F.collect_list("fragment"))["line"], dialect.line_end)
+        spanning = parsed.where("fragment IS NOT NULL").groupBy("number")
+        spanning = spanning.agg(dialect.split(joined, len(names)).alias("values"))
+        records = records.unionByName(materialize(spanning))
+    unclosed = parsed.where("unclosed IS NOT NULL").select("number", "unclosed.*")
+    return Records(names, records, unclosed, n_unclosed)
+
+
+def _scan(spark: SparkSession, path: str, dialect: Dialect, recover: bool) -> DataFrame:
+    """The lines, and whether each ends inside quotes if it starts outside or inside them.
+
+    For recovery, also whether it ``breaks`` the form of a record whose value goes on into it.
+    """
     line = F.col("value")
     if dialect.encoding is not None:
         line = F.decode(line.cast("binary"), dialect.encoding)
     has_quote, continued = line.contains(dialect.quote), F.concat(F.lit(dialect.quote), line)
+    breaks = (has_quote & ~dialect.is_well_formed(continued)).alias("breaks")
     return spark.read.text(path, lineSep=dialect.line_end).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -121,24 +188,61 @@ def _scan(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
         line.rlike(r"\A *\r?\z").alias("is_blank"),
         (has_quote & dialect.ends_inside_quotes(line)).alias("from_outside"),
         (~has_quote | dialect.ends_inside_quotes(continued)).alias("from_inside"),
+        *([breaks] if recover else []),
     )
 
 
-def _by_split(batches: Batches) -> Iterator[tuple[Split, Iterator[pa.Table]]]:
+class _DoomedValues(LookAhead):
+    """Marks the lines that leave a value open which a later line breaks before any ends it.
+
+    The mark is null where the lines at hand do not decide that.
+    """
+
+    inputs = _FLAGS
+    outputs = {"is_doomed": pa.bool_()}
+
+    def evaluate(self, table: pa.Table, keys: Sequence[str]) -> tuple[list[pa.Array], int]:
+        opens, stays, breaks = (table[name].to_numpy() for name in _FLAGS[1:])
+        deciding, opening = np.flatnonzero(breaks | ~stays), np.flatnonzero(opens)
+        next_deciding = np.searchsorted(deciding, opening, side="right")
+        undecided = opening[next_deciding == len(deciding)]
+        is_doomed, is_unknown = np.zeros((2, len(table)), dtype=bool)
+        is_doomed[opening] = np.append(breaks[deciding], False)[next_deciding]
+        is_unknown[undecided] = True
+        return [pa.array(is_doomed, mask=is_unknown)], int(undecided.min(initial=len(table)))
+
+
+def _with_dooms(pieces: Tables) -> Tables:
+    """The lines of one split, with ``is_doomed`` if they were scanned for recovery."""
+    for first in pieces:
+        lines = chain([first], pieces)
+        yield from _DoomedValues().stream(lines, []) if "breaks" in first.column_names else lines
+
+
+def _by_split(batches: Batches | Tables) -> Iterator[tuple[Split, Tables]]:
     def pieces() -> Iterator[tuple[Split, pa.Table]]:
         for lines in map(pa.table, batches):
             starts = np.flatnonzero(np.diff(group_numbers(lines, ["path", "block"]), prepend=-1))
             for start, end in pairwise([*starts.tolist(), len(lines)]):
-                piece = lines[start:end]
-                yield (piece["path"][0].as_py(), piece["block"][0].as_py()), piece
+                split = lines["path"][start].as_py(), lines["block"][start].as_py()
+                yield split, lines[start:end].drop_columns(["path", "block"])
 
     for split, found in groupby(pieces(), itemgetter(0)):
         yield split, map(itemgetter(1), found)
 
 
-def _follow_quotes(lines: pa.Table, starts_inside: bool) -> tuple[np.ndarray, np.ndarray]:
+def _doomed(lines: pa.Table, breaks_later: bool) -> np.ndarray:
+    if "is_doomed" not in lines.column_names:
+        return np.zeros(len(lines), dtype=bool)
+    return lines["is_doomed"].fill_null(breaks_later).to_numpy()
+
+
+def _follow_quotes(
+    lines: pa.Table, starts_inside: bool, breaks_later: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Which lines open a record, and which end inside quotes."""
-    outside, inside = (lines[name].to_numpy() for name in ("from_outside", "from_inside"))
+    outside = lines["from_outside"].to_numpy() & ~_doomed(lines, breaks_later)
+    inside = lines["from_inside"].to_numpy()
     flipped = np.cumsum(outside & ~inside) % 2 == 1
     last_certain = np.maximum.accumulate(np.where(outside == inside, 1 + np.arange(len(lines)), 0))
     ends_inside = np.append(starts_inside, outside ^ flipped)[last_certain] ^ flipped
@@ -148,48 +252,75 @@ def _follow_quotes(lines: pa.Table, starts_inside: bool) -> tuple[np.ndarray, np
 
 def _summarize(batches: Batches) -> Batches:
     for (path, block), pieces in _by_split(batches):
-        header, n_opened, inside = None, [0, 0], [False, True]
+        summary = {"path": path, "block": block, **_summarize_split(pieces, block == 0)}
+        nullable = {"header": pa.string(), "breaks_first": pa.bool_()}
+        yield pa.record_batch({n: pa.array([v], nullable.get(n)) for n, v in summary.items()})
+
+
+def _summarize_split(pieces: Tables, is_first: bool) -> dict[str, object]:
+    """``n_opened`` and ``ends_inside`` are indexed by ``breaks_later`` and then by ``inside``."""
+    header = breaks_first = None
+
+    def without_text() -> Tables:
+        nonlocal header, breaks_first
         for lines in pieces:
-            for case in (1, 0):
-                opens, ends_inside = _follow_quotes(lines, inside[case])
-                n_opened[case] += int(opens.sum())
-                inside[case] = bool(ends_inside[-1])
-            if block == 0 and header is None and opens.any():
-                first = opens.argmax()
-                last = first + ends_inside[first:].argmin()
-                header = "\n".join(lines["line"][first : last + 1].to_pylist())
-        summary = {"path": [path], "block": [block], "header": pa.array([header], pa.string())}
-        yield pa.record_batch(summary | {"n_opened": [n_opened], "ends_inside": [inside]})
-
-
-def _chain(summaries: DataFrame, dialect: Dialect) -> tuple[list[str], dict[Split, tuple]]:
-    """The header, and per split: inside quotes or not, the last number, the file's first number."""
+            if is_first and header is None:
+                header = _first_record(lines)
+            if breaks_first is None and "breaks" in lines.column_names:
+                breaks, stays = lines["breaks"].to_numpy(), lines["from_inside"].to_numpy()
+                breaks_first = next(map(bool, breaks[breaks | ~stays]), None)
+            yield lines.drop_columns("line")
+
+    n_opened, inside = [[0, 0], [0, 0]], [[False, True], [False, True]]
+    for lines in _with_dooms(without_text()):
+        for later, start in product((False, True), repeat=2):
+            opens, ends_inside = _follow_quotes(lines, inside[later][start], later)
+            n_opened[later][start] += int(opens.sum())
+            inside[later][start] = bool(ends_inside[-1])
+    found = {"header": header, "breaks_first": breaks_first}
+    return found | {"n_opened": n_opened, "ends_inside": inside}
+
+
+def _first_record(lines: pa.Table) -> str | None:
+    opens, ends_inside = _follow_quotes(lines, starts_inside=False)
+    first = opens.argmax()
+    last = first + ends_inside[first:].argmin()
+    return "\n".join(lines["line"][first : last + 1].to_pylist()) if opens.any() else None
+
+
+def _chain(
+    summaries: list[Row], dialect: Dialect, recover: bool
+) -> tuple[list[str], dict[Split, _Start]]:
+    """The header, and how each split starts."""
     names, starts, n_records = None, {}, 0
-    for path, splits in groupby(sorted(summaries.collect(), key=itemgetter(0, 1)), itemgetter(0)):
+    for path, found in groupby(sorted(summaries, key=itemgetter(0, 1)), itemgetter(0)):
+        splits, verdicts = list(found), [True]
+        for split in splits[:0:-1]:
+            verdicts.append(verdicts[-1] if split.breaks_first is None else split.breaks_first)
         inside, n_opened = False, 0
-        for split in splits:
+        for split, later in zip(splits, reversed(verdicts)):
             if split.header is not None:
-                names = names or dialect.split_header(split.header)
+                names = names or dialect.split_header(split.header, strict=recover)
                 if names != dialect.split_header(split.header):
                     raise ValueError(f"the header of {path} differs from {names}")
-            starts[path, split.block] = inside, n_records + n_opened - 2, n_records
-            inside, n_opened = split.ends_inside[inside], n_opened + split.n_opened[inside]
+            starts[path, split.block] = _Start(inside, n_records + n_opened - 2, n_records, later)
+            n_opened += split.n_opened[later][inside]
+            inside = split.ends_inside[later][inside]
         if inside:
-            raise ValueError(f"{path} ends inside a quoted value")
+            raise ValueError(f"{path} ends inside a quoted value; recovery would load the rest")
         n_records += max(n_opened - 1, 0)
     if names is None:
         raise ValueError("the CSV input has no header")
     return names, starts
 
 
-def _number(batches: Batches, starts: dict[Split, tuple]) -> Batches:
-    for split, pieces in _by_split(batches):
-        inside, last_number, first_of_file = starts[split]
-        for lines in pieces:
-            opens, ends_inside = _follow_quotes(lines, inside)
-            numbers = last_number + np.cumsum(opens)
+def _number(tables: Tables, starts: dict[Split, _Start]) -> Tables:
+    for split, pieces in _by_split(tables):
+        inside, last_number, first_of_file, breaks_later = starts[split]
+        for lines in _with_dooms(pieces):
+            opens, ends_inside = _follow_quotes(lines, inside, breaks_later)
+            numbers, is_unclosed = last_number + np.cumsum(opens), opens & _doomed(lines, breaks_later)
             in_record = (opens | np.append(inside, ends_inside[:-1])) & (numbers >= first_of_file)
             inside, last_number = ends_inside[-1], numbers[-1]
-            columns = {"number": numbers, "is_whole": opens & ~ends_inside}
-            numbered = pa.table(columns | {name: lines[name] for name in ("block", "line")})
-            yield from numbered.filter(in_record).to_batches()
+            columns = [lines[PLACE], numbers, opens & ~ends_inside & ~is_unclosed, is_unclosed]
+            yield pa.table(columns, [PLACE, *_NUMBERED]).filter(in_record)

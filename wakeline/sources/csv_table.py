@@ -12,7 +12,7 @@ from wakeline.functions.text import MISSING_TOKENS, TYPES, type_rank
 from wakeline.scaling.ordered import with_offsets
 from wakeline.scaling.skew import join_lookup, tasks_for
 from wakeline.scaling.workspace import materialize, new_folder
-from wakeline.sources.csv_records import Dialect, read_records
+from wakeline.sources.csv_records import Dialect, Records, read_records
 from wakeline.sources.versions import claim_folder, join_parts
 
 # Table tools save their row index under an empty name.
@@ -42,7 +42,19 @@ def read_reports_csv(
         schema: The types of some or all columns, by name. A value that does not fit becomes null.
         options: ``sep``, ``quote``, ``escape``, ``encoding``, ``nullValue`` and the like.
     """
-    header, records = read_records(spark, path, Dialect.of(options or {}))
+    records = read_records(spark, path, Dialect.of(options or {}))
+    return as_table(records, identity, codes=codes, schema=schema)
+
+
+def as_table(
+    found: Records,
+    identity: str = "row_id",
+    *,
+    codes: Sequence[str] = (),
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """Give records their columns and types, as :func:`read_reports_csv` describes."""
+    header, records = found.header, found.rows
     fields = (F.col("values")[f"c{place}"] for place in range(len(header)))
     texts = dict(zip(column_names(header), (F.when(~v.isin(*_MISSING), v) for v in fields)))
     trimmed = {name: _unless_missing(F.trim(text)) for name, text in texts.items()}
@@ -60,6 +72,17 @@ def read_reports_csv(
     return records.select(*numbering, *(v.alias(name) for name, v in (texts | typed).items()))
 
 
+def quarantined(found: Records) -> DataFrame:
+    """The ``file_name``, ``row_id``, ``reason`` and ``raw_line`` of each record that is set aside."""
+    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return found.unclosed.select(
+        F.url_decode(name).alias("file_name"),
+        F.col("number").alias("row_id"),
+        F.lit("unclosed_quote").alias("reason"),
+        F.col("line").alias("raw_line"),
+    )
+
+
 def column_names(header: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
     """Distinct names for a header's columns. One that is taken gets ``_2``, ``_3`` and so on."""
     taken, names = {name.lower() for name in reserved}, []
