@@ -1,4 +1,4 @@
-"""Ready-made jobs over the ``documents`` and ``labels`` tables of a data folder.
+"""Ready-made jobs over the ``documents``, ``labels`` and ``embeddings`` of a data folder.
 
 Long results, such as token ids, are reported by their checksums, so that runs can be compared.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import packing, pii, quality, sharding, simhash, toxicity
+from wakeline.llm import byte_quality, packing, pii, quality, sharding, simhash, toxicity, whitening
 from wakeline.llm.piece_codec import load_bpe_model, with_round_trip
 from wakeline.llm.token_counts import WordPieces, with_token_counts
 from wakeline.llm.token_files import write_token_files
@@ -24,6 +24,7 @@ PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 N_SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
+N_COMPONENTS = 4
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +165,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "toxic_log_likelihood",
         "ordinary_log_likelihood",
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding on each of the four leading components, with the quality of the fit.
+
+    ``deviation`` is null where it exceeds 64 bits, which takes some ten million distinct vectors.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors, N_COMPONENTS)
+    whitened = whitening.with_whitened(vectors, fitted)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def byte_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, judged by its bytes. A fifth are held out."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = byte_quality.fit_byte_classifier(docs, read_labels(spark, data_dir).where(~held_out))
+    scored = byte_quality.with_byte_quality(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
