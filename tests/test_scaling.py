@@ -12,7 +12,7 @@ from tests.support import assert_same_table, frame, values
 from wakeline.scaling import skew
 from wakeline.scaling.ordered import OrderedGroups, with_offsets
 from wakeline.scaling.quantiles import exact_quantiles
-from wakeline.scaling.workspace import CHECKPOINT_DIR, new_folder
+from wakeline.scaling.workspace import CHECKPOINT_DIR, materialize, new_folder
 from wakeline.session import session_settings
 
 
@@ -188,3 +188,11 @@ def test_salting_leaves_columns_of_any_name_alone(spark, skewed, monkeypatch):
     joined = skew.join_lookup(rows, table, ["key"])
     assert "_salt_" in joined._jdf.queryExecution().toString()
     assert_same_table(joined.toArrow(), rows.join(table, "key", "left").toArrow())
+
+
+def test_size_estimates_stay_small_in_a_loop_of_joins(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(10):
+        rows = materialize(rows.join(rows.toDF("id"), "id"))
+    assert values(rows, "id") == [0, 1, 2]
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 256

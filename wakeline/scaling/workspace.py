@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ABSURD_BYTES = 1 << 256
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +40,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    return _with_sane_estimate(rows.checkpoint())
+
+
+def _with_sane_estimate(stored: DataFrame) -> DataFrame:
+    """The same rows, without the estimate of their size if it has become absurd.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop
+    the digits double with every pass, until Spark spends all its time on that multiplication.
+    """
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() < _ABSURD_BYTES:
+        return stored
+    spark = stored.sparkSession
+    afresh = spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema())
+    return DataFrame(afresh, spark)
 
 
 def materialize_counting(rows: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
