@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests import model_scores
 from tests.support import assert_same_table, cleaned, frame, metres, run_sql, values
-from wakeline.models import routes
+from wakeline.functions.grid import cells_of_keys
+from wakeline.models import gap_filling, routes
 from wakeline.models.anomalies import score_legs
 from wakeline.models.classifiers import predict_ship_types
 from wakeline.models.forecasts import forecast_next_step
@@ -190,3 +191,24 @@ def test_a_busy_lane_out_of_the_patch_beats_a_quiet_one_inside_it(spark):
     silent = [(0, 0, *start), (0, 80_000, *end)]
     filled = fill_gaps(cleaned(spark, quiet + busy + silent)).where("id = 0")
     assert values(filled, "lat", "method")[-1] == (pytest.approx(2.2, abs=0.01), "lanes")
+
+
+def test_a_gap_of_several_tiles_follows_a_fine_lane_one_tile_at_a_time(spark, monkeypatch):
+    cross_tile = gap_filling._cross_tile
+
+    def watched(chains, links, shift):
+        east, north = cells_of_keys(links["origin"].to_numpy())
+        if len(links) and max(np.ptp(east), np.ptp(north)) >= gap_filling.TILE_CELLS:
+            raise ValueError("a call was given the links of several tiles")
+        return cross_tile(chains, links, shift)
+
+    monkeypatch.setattr(gap_filling, "_cross_tile", watched)
+    monkeypatch.setattr(gap_filling, "CHAINS_PER_TASK", 1)
+    # Five degrees eastwards, with bends that are only a few cells wide.
+    lane = [(10 + n / 50, 0.25 + 0.05 * float(np.sin(n / 3))) for n in range(251)]
+    sailed = [(1, 300 * n, *position) for n, position in enumerate(lane)]
+    silent = [(vessel, 300 * n, *lane[n]) for vessel in (0, 2, 3) for n in (0, 250)]
+    filled = fill_gaps(cleaned(spark, sailed + silent)).toPandas().sort_values("point_no")
+    assert len(filled) == 3 * len(lane)
+    for _, path in filled.groupby("id"):
+        np.testing.assert_allclose(path[["lon", "lat"]], lane)

@@ -3,52 +3,71 @@
 The path is the cheapest chain of links between the two known positions, where a link costs its
 length, and less the more vessels have used it. The vessel's own passages never count.
 
-A search starts with a patch of three by three tiles, on the finest grid where that holds both ends.
-While a lane leaves the patch more cheaply than the best chain arrives, the patch is widened at the
-same cell size. Only if such lanes never arrive is the search repeated on the next coarser grid.
+All gaps are searched on one fine grid, however long they are. The links stay in their map tiles,
+and only the searches' frontiers move: in each pass a tile extends the chains that have reached it
+as far as its rim, and hands them on. A chain ends when a cheaper one has reached its cell, or when
+it can no longer beat the best that has arrived. No call ever sees the links of more than one tile.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import ChainMap
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections import ChainMap, defaultdict
+from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from wakeline.functions.geo import angle_change, great_circle_m
-from wakeline.functions.grid import cells_of_keys, key_of_position, key_to_cell, keys_around
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from wakeline.functions.geo import great_circle_m
+from wakeline.functions.grid import (
+    cell_key,
+    cells_of_keys,
+    key_of_position,
+    key_to_cell,
+    keys_around,
+)
 from wakeline.functions.numbers import interpolate
-from wakeline.operators.lanes import Links, as_links, link_length_m, nearest_first
+from wakeline.operators.lanes import TILE_CELLS, Links, as_links, link_length_m, nearest_first
 from wakeline.operators.steps import STILL_SPEED, elapsed, true_step_m
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize, materialize_counting
 from wakeline.settings import DEFAULT_SETTINGS
 
-# The tile sizes in degrees. Each divides 360, so that tiles close around the globe.
-TILE_DEGREES = (1, 4, 20, 120)
-TILE_CELLS = 64
-# What it costs to reach the lanes from a neighbouring cell, in metres per degree of cell size.
-JOINING_COST = 400_000
+CELLS_PER_DEGREE = 64
+# What it costs to reach the lanes from a neighbouring cell, in metres.
+JOINING_COST = 6250.0
 # The cost of a metre falls from the sum of these, for one vessel, towards the first, for many.
 BASE_COST, DOUBT_COST = 0.25, 2.0
-SEARCHES_PER_TASK = 64
+# A tile that more chains reach at once is shared among several tasks.
+CHAINS_PER_TASK = 10_000
 
 _GAP = ["id", "leg_seq"]
 _LINK = ["origin", "target"]
-_PATCH = ["tile_x", "tile_y"]
 # What a vessel contributes to a link: its mean end position and seconds per metre, and a count.
 _SHARES = ["lon", "lat", "pace", "n_vessels"]
-_PATHS = (
-    "gap bigint, path array<struct<lon: double, lat: double, pace: double>>, "
-    "arrived boolean, ran_out boolean"
+# In place of a vessel, for the sum of all shares; and of a cell, for a chain that is complete.
+_EVERYONE, _ARRIVED = "", -1
+_SEARCH = ["gap", "own", "goal"]
+# The path of a chain is the ``lon``, ``lat`` and ``pace`` of each of its links, end to end.
+_CHAINS = pa.schema(
+    {
+        "gap": pa.int64(),
+        "own": pa.string(),
+        "goal": pa.int64(),
+        "max_cost": pa.float64(),
+        "cell": pa.int64(),
+        "cost": pa.float64(),
+        "path": pa.list_(pa.float64()),
+    }
 )
 
+Shares = Mapping[tuple[int, int], np.ndarray]
+
 
 def fill_gaps(cleaned: OrderedGroups, max_speed: float = DEFAULT_SETTINGS.max_speed) -> DataFrame:
     """Waypoints through each silence, from the last position before it to the first after it.
@@ -63,172 +82,159 @@ def fill_gaps(cleaned: OrderedGroups, max_speed: float = DEFAULT_SETTINGS.max_sp
         .select(*_GAP, "is_start", "prev_t", "t", "prev_lon", "prev_lat", "lon", "lat")
         .withColumn("gap", F.monotonically_increasing_id())
     )
-    east, north = angle_change("prev_lon", "lon"), F.col("lat") - F.col("prev_lat")
-    span = F.least(F.greatest(F.abs(east), F.abs(north)) / 0.75, F.lit(TILE_DEGREES[-1]))
-    gaps = steps.where("is_start")
-    waiting = gaps.withColumn("max_cost", elapsed() * max_speed * (BASE_COST + DOUBT_COST))
-    paths = []
-    for size in TILE_DEGREES:
-        found = _find_paths(waiting.where(span <= size), steps, size)
-        paths.append(found.where(F.col("path").isNotNull()).drop("strayed"))
-        unfinished = waiting.join(found.where("strayed"), "gap", "left_semi")
-        waiting = materialize(waiting.where(span > size).unionByName(unfinished))
-        if waiting.isEmpty():
-            break
-    return _waypoints(gaps.join(reduce(DataFrame.unionByName, paths), "gap", "left"))
-
-
-def _find_paths(gaps: DataFrame, steps: DataFrame, tile_degrees: int) -> DataFrame:
-    """Each gap's cheapest ``path`` on one grid, however far it leads.
-
-    A search has ``strayed`` if its lanes left the first patch and none of them arrived.
-    """
+    moves = steps.withColumns(
+        {
+            "own": F.col("id").cast("string"),
+            "origin": key_of_position("prev_lon", "prev_lat", CELLS_PER_DEGREE),
+            "target": key_of_position("lon", "lat", CELLS_PER_DEGREE),
+        }
+    ).where(F.col("origin") != F.col("target"))
+    links = _links(moves.where(~F.col("is_start")))
+    chains = _cheapest_chains(moves.where("is_start"), links, max_speed)
+
+    def waypoint(start: Column) -> Column:
+        return F.struct(*(F.col("path")[start + n].alias(_SHARES[n]) for n in range(3)))
+
+    path = F.transform(F.sequence(F.lit(0), F.size("path") - 3, F.lit(3)), waypoint).alias("path")
+    paths = chains.where(F.size("path") > 0).select("gap", path)
+    return _waypoints(steps.where("is_start").join(paths, "gap", "left"))
+
+
+def _links(moves: DataFrame) -> DataFrame:
+    """Each vessel's ``own`` share in each link, and the sum of everyone's."""
     pace = 1 / F.avg(F.greatest(true_step_m() / elapsed(), F.lit(STILL_SPEED)))
-    vessel = F.col("id").cast("string").alias("own")
-    shares = materialize(
-        _moves(steps.where(~F.col("is_start")), tile_degrees)
-        .groupBy(*_LINK, vessel)
-        .agg(F.avg("lon"), F.avg("lat"), pace, F.lit(1.0))
-        .toDF(*_LINK, "own", *_SHARES)
+    shares = moves.groupBy(*_LINK, "own").agg(F.avg("lon"), F.avg("lat"), pace, F.lit(1.0))
+    shares = shares.toDF(*_LINK, "own", *_SHARES)
+    sums = shares.groupBy(*_LINK).agg(F.lit(_EVERYONE), *map(F.sum, _SHARES))
+    length = link_length_m(*_LINK, CELLS_PER_DEGREE)
+    return materialize(shares.union(sums).withColumn("length", length))
+
+
+def _cheapest_chains(gaps: DataFrame, links: DataFrame, max_speed: float) -> DataFrame:
+    """The ``path`` of each ``gap`` that a chain of links can bridge."""
+    offers = gaps.select(
+        "gap",
+        "own",
+        F.col("target").alias("goal"),
+        (elapsed() * max_speed * (BASE_COST + DOUBT_COST) + 2 * JOINING_COST).alias("max_cost"),
+        F.inline(F.array(*map(_joining_from, keys_around(0)))),
+        F.array().cast("array<double>").alias("path"),
     )
-    requests = _moves(gaps, tile_degrees).withColumns({**_tile(tile_degrees), "own": vessel})
-    settled, reach = [], 1
-    while True:
-        found, (n_open,) = materialize_counting(
-            _search_patches(requests, shares, tile_degrees, reach), F.count_if("ran_out")
-        )
-        strayed = (~F.col("arrived") & F.lit(reach > 1)).alias("strayed")
-        settled.append(found.where(~F.col("ran_out")).select("gap", "path", strayed))
+    known = offers.limit(0)
+    # The tiling moves by half a tile between passes, or a lane that weaves along a rim would
+    # advance one link at a time.
+    for shift in itertools.cycle((TILE_CELLS // 4, 3 * TILE_CELLS // 4)):
+        chains, (n_open,) = materialize_counting(_best(known, offers), F.count_if("is_open"))
         if not n_open:
-            return reduce(DataFrame.unionByName, settled)
-        requests = materialize(requests.join(found.where("ran_out"), "gap", "left_semi"))
-        reach *= 3
+            break
+        offers = _extend(chains.where("is_open"), n_open, links, shift)
+        known = chains.withColumn("path", F.when(F.col("cell") == _ARRIVED, F.col("path")))
+    return chains.select("gap", "path")
 
 
-def _search_patches(
-    requests: DataFrame, shares: DataFrame, tile_degrees: int, reach: int
-) -> DataFrame:
-    """Bring each tile's gaps together with the links up to ``reach`` tiles away.
+def _joining_from(offset: int) -> Column:
+    cost = F.lit(JOINING_COST * bool(offset))
+    return F.struct((F.col("origin") + offset).alias("cell"), cost.alias("cost"))
 
-    A busy patch gets several tasks. A task gets the sums of all vessels' shares in each link, and
-    as ``own`` rows the shares of the vessels whose gaps it fills.
-    """
-    n_tasks = F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("n_tasks")
-    requests = join_lookup(requests, requests.groupBy(*_PATCH).agg(n_tasks), _PATCH)
-    task = F.pmod(F.xxhash64(*_GAP), "n_tasks").alias("task")
-    requests = materialize(requests.select(*_PATCH, task, "own", "gap", *_LINK, "max_cost"))
-    sums = shares.groupBy(*_LINK).agg(*(F.sum(name).alias(name) for name in _SHARES))
-
-    n_around = 360 // tile_degrees
-    farthest = min(reach, n_around // 2)
-    offsets = F.explode(F.sequence(F.lit(-farthest), F.lit(farthest)))
-    receiver = {f"to_{name}": F.col(name) for name in (*_PATCH, "task")}
-
-    def sent(links: DataFrame, address: list[str]) -> DataFrame:
-        tasks = (
-            requests.select(*address, "task")
-            .distinct()
-            .withColumns(receiver)
-            .withColumn("east", offsets)
-            .withColumn("north", offsets)
-            .withColumn("tile_x", F.pmod(F.col("tile_x") + F.col("east"), F.lit(n_around)))
-            .withColumn("tile_y", F.col("tile_y") + F.col("north"))
-            .select(*address, *receiver)
-            .distinct()
-        )
-        length = link_length_m(*_LINK, TILE_CELLS / tile_degrees)
-        located = links.withColumns({**_tile(tile_degrees), "length": length})
-        return join_lookup(located, tasks, address, "inner")
-
-    links = sent(sums, _PATCH).unionByName(sent(shares, [*_PATCH, "own"]), True)
-    together = requests.groupBy(*_PATCH, "task").cogroup(links.groupBy(*receiver))
-    return together.applyInPandas(
-        lambda wanted, offered: _route_patch(wanted, offered, tile_degrees, reach), _PATHS
-    )
 
+def _best(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The cheapest chain to each cell, and whether it ``is_open``: new, and able to win yet.
 
-def _moves(steps: DataFrame, tile_degrees: int) -> DataFrame:
-    """The steps that lead from one cell, their ``origin``, to another, their ``target``."""
-    per_degree = TILE_CELLS / tile_degrees
-    ends = {
-        "origin": key_of_position("prev_lon", "prev_lat", per_degree),
-        "target": key_of_position("lon", "lat", per_degree),
-    }
-    return steps.withColumns(ends).where(F.col("origin") != F.col("target"))
+    Of a search without open chains, only the one that has arrived is kept.
+    """
+    gap, has_arrived = Window.partitionBy("gap"), F.col("cell") == _ARRIVED
+    at_best = F.col("cost") + BASE_COST * link_length_m("cell", "goal", CELLS_PER_DEGREE)
+    to_beat = F.least("limit", F.when(has_arrived, F.col("cost")))
+    return (
+        known.select(*offers.columns, F.lit(False).alias("is_new"))
+        .union(offers.withColumn("is_new", F.lit(True)))
+        .repartition("gap")
+        .groupBy(*_SEARCH, "cell")
+        .agg(F.min("max_cost").alias("limit"), F.min(F.struct("cost", "is_new", "path")).alias("c"))
+        .select(*_SEARCH, "cell", "limit", "c.*")
+        .withColumn("max_cost", F.min(to_beat).over(gap))
+        .withColumn("is_open", F.col("is_new") & ~has_arrived & (at_best < F.col("max_cost")))
+        .withColumn("goes_on", F.bool_or("is_open").over(gap))
+        .where(has_arrived | F.col("goes_on"))
+    )
 
 
-def _tile(tile_degrees: int) -> dict[str, Column]:
-    """The tile of a row's ``origin``."""
-    x, y = (F.floor(index / TILE_CELLS) for index in key_to_cell("origin"))
-    return {"tile_x": F.pmod(x, F.lit(360 // tile_degrees)), "tile_y": y}
+def _extend(chains: DataFrame, n_chains: int, links: DataFrame, shift: int) -> DataFrame:
+    """Bring chains together with everyone's links in their tile, and with their own vessels'."""
+
+    def tile(cell: str) -> Column:
+        return cell_key(*(F.floor((index + shift) / TILE_CELLS) for index in key_to_cell(cell)))
+
+    chains = chains.withColumns({"tile": tile("cell"), "task": F.lit(0)})
+    if n_chains > CHAINS_PER_TASK:
+        sizes = chains.groupBy("tile").agg(F.ceil(F.count("*") / CHAINS_PER_TASK).alias("n_tasks"))
+        chains = join_lookup(chains, sizes, ["tile"])
+        chains = chains.withColumn("task", F.pmod(F.xxhash64("gap"), "n_tasks"))
+    whose = F.explode(F.array("own", F.lit(_EVERYONE))).alias("own")
+    addresses = chains.select("tile", "task", whose).distinct().toDF("to_tile", "to_task", "own")
+    located = links.withColumn("to_tile", tile("origin"))
+    sent = join_lookup(located, addresses, ["to_tile", "own"], "inner")
+    together = chains.groupBy("tile", "task").cogroup(sent.groupBy("to_tile", "to_task"))
+    return together.applyInArrow(
+        lambda waiting, offered: _cross_tile(waiting, offered, shift), from_arrow_schema(_CHAINS)
+    )
 
 
-def _route_patch(
-    requests: pd.DataFrame, links: pd.DataFrame, tile_degrees: int, reach: int
-) -> pd.DataFrame:
-    """Search for each request on the links that remain when its own vessel's shares are gone."""
-    sums = links[links["own"].isna()]
-    lengths, shares = dict(zip(_ends(sums), sums["length"])), _shares_by_link(sums)
+def _cross_tile(chains: pa.Table, links: pa.Table, shift: int) -> pa.Table:
+    """Extend each search over the links that remain when its own vessel's shares are gone."""
+    ends = list(zip(*links.select(_LINK).to_pydict().values()))
+    lengths, shares = dict(zip(ends, links["length"].to_pylist())), defaultdict(dict)
+    amounts = np.column_stack([links[name].to_numpy() for name in _SHARES])
+    for vessel, link, share in zip(links["own"].to_pylist(), ends, amounts):
+        shares[vessel][link] = share
+    searches = defaultdict(lambda: defaultdict(list))
+    for chain in chains.select(_CHAINS.names).to_pylist():
+        searches[chain["own"]][chain["gap"]].append(chain)
 
     def cost(link: tuple[int, int], n_vessels: float) -> float:
         return lengths[link] * (BASE_COST + DOUBT_COST / math.sqrt(n_vessels))
 
-    network = as_links(sums["origin"], sums["target"], map(cost, lengths, sums["n_vessels"]))
-    own_shares = {vessel: _shares_by_link(own) for vessel, own in links.groupby("own")}
-    found = []
-    for vessel, wanted in requests.groupby("own"):
-        rest = {link: shares[link] - own for link, own in own_shares.get(vessel, {}).items()}
-        others, thinned = ChainMap(rest, shares), {}
+    sums, found = shares[_EVERYONE], []
+    costs = (cost(link, share[-1]) for link, share in sums.items())
+    network = as_links((origin for origin, _ in sums), (target for _, target in sums), costs)
+    for vessel, by_gap in searches.items():
+        rest = {link: sums[link] - own for link, own in shares[vessel].items()}
+        others, thinned = ChainMap(rest, sums), dict(network)
         for origin, _ in rest:
             onward = ((target, others[origin, target][-1]) for target, _ in network[origin])
             thinned[origin] = [(target, cost((origin, target), n)) for target, n in onward if n]
-        search = partial(_cheapest_chain, network | thinned, tile_degrees, reach)
-        for request in wanted.itertuples():
-            chain, arrived, ran_out = search(request.origin, request.target, request.max_cost)
-            means = (others[link] / others[link][-1] for link in chain if link[1] != request.target)
-            path = [dict(zip(_SHARES[:-1], mean.tolist())) for mean in means]
-            found.append((request.gap, path or None, arrived, ran_out))
-    return pd.DataFrame(found, columns=["gap", "path", "arrived", "ran_out"])
-
-
-def _ends(links: pd.DataFrame) -> list[tuple[int, int]]:
-    return list(zip(links["origin"], links["target"]))
-
-
-def _shares_by_link(links: pd.DataFrame) -> Mapping[tuple[int, int], np.ndarray]:
-    return dict(zip(_ends(links), links[_SHARES].to_numpy()))
-
-
-def _cheapest_chain(
-    network: Links, tile_degrees: int, reach: int, origin: int, target: int, max_cost: float
-) -> tuple[list[tuple[int, int]], bool, bool]:
-    """The links from near ``origin`` to near ``target``, and two facts about the search.
-
-    They are whether it arrived, and whether a lane that might be cheaper left the patch.
-    """
-    joining = JOINING_COST * tile_degrees / TILE_CELLS
-    starts = {cell: joining * (cell != origin) for cell in keys_around(origin)}
-    exits = {cell: joining * (cell != target) for cell in keys_around(target)}
-    via, best_cost, best_exit = {}, max_cost + 2 * joining, None
-    for cell, cost, previous in nearest_first(network, starts):
-        if cost > best_cost:
+        for waiting in by_gap.values():
+            found += _extended(waiting, thinned, others, shift)
+    return pa.Table.from_pylist(found, _CHAINS)
+
+
+def _extended(chains: list[dict], network: Links, shares: Shares, shift: int) -> Iterator[dict]:
+    """The cheapest ways in which the chains of one search leave their tile, or arrive within it."""
+    search, starts, via = chains[0], {chain["cell"]: chain for chain in chains}, {}
+    goal, best_cost = search["goal"], search["max_cost"]
+    landings = {cell: JOINING_COST * (cell != goal) for cell in keys_around(goal)}
+
+    def tile(cell: int) -> list[int]:
+        return [(index + shift) // TILE_CELLS for index in cells_of_keys(cell)]
+
+    def path_to(cell: int) -> list[float]:
+        backwards = []
+        while via[cell] != cell:
+            *sums, n_vessels = shares[via[cell], cell].tolist()
+            backwards += [] if cell == goal else [total / n_vessels for total in sums[::-1]]
+            cell = via[cell]
+        return starts[cell]["path"] + backwards[::-1]
+
+    here = tile(search["cell"])
+    for cell, cost, previous in nearest_first(network, {c: starts[c]["cost"] for c in starts}):
+        if cost >= best_cost:
             break
         via[cell] = previous
-        if cell in exits and cost + exits[cell] < best_cost:
-            best_cost, best_exit = cost + exits[cell], cell
-    tiles = np.array(cells_of_keys(np.array([origin, *via]))) // TILE_CELLS
-    east, north = tiles - tiles[:, :1]
-    outside = ((east + reach) % (360 // tile_degrees) > 2 * reach) | (abs(north) > reach)
-    arrived = best_exit is not None
-    return _links_to(best_exit, via) if arrived else [], arrived, bool(outside.any())
-
-
-def _links_to(cell: int, via: dict[int, int]) -> list[tuple[int, int]]:
-    links = []
-    while via[cell] != cell:
-        links.append((via[cell], cell))
-        cell = via[cell]
-    return links[::-1]
+        if cost + landings.get(cell, math.inf) < best_cost:
+            best_cost = cost + landings[cell]
+            yield search | {"cell": _ARRIVED, "cost": best_cost, "path": path_to(cell)}
+        if cell not in network and tile(cell) != here:
+            yield search | {"cell": cell, "cost": cost, "path": path_to(cell)}
 
 
 def _waypoints(gaps: DataFrame) -> DataFrame:
@@ -237,7 +243,7 @@ def _waypoints(gaps: DataFrame) -> DataFrame:
 
     start, end = known_end("prev_lon", "prev_lat"), known_end("lon", "lat")
     points = F.coalesce(F.concat(start, "path", end), F.concat(start, end))
-    # A gap has at most as many waypoints as its patch has cells.
+    # A cheapest path visits no cell twice, which bounds the waypoints of a gap.
     gap = Window.partitionBy("id", "leg_seq")
     along = gap.orderBy("point_no")
     step_m = great_circle_m(F.lag("lon").over(along), F.lag("lat").over(along), "lon", "lat")
