@@ -139,6 +139,23 @@ def test_a_batch_of_one_vessel_carries_only_its_rows(spark, tmp_path):
     assert values(feed.job().read(), "row_id", "leg_seq") == [(7, 0), (99, 1)]
 
 
+def test_a_batch_of_one_vessel_reads_only_its_share_of_the_carried_rows(spark, tmp_path):
+    asked = []
+
+    class Watched(LiveCleaning):
+        def _carried(self, shares):
+            asked.append(super()._carried(shares))
+            return asked[-1]
+
+    feed = Feed(spark, tmp_path, partial(Watched, settings=CleaningSettings(min_rows=1)))
+    feed.send(*(report(vessel, vessel, 0) for vessel in range(30_000)), report(-1, 7, 9000))
+    feed.job().finish()
+    assert values(feed.job().read(), "row_id", "leg_seq") == [(-1, 1), (7, 0)]
+    assert len(asked[-1].collect()) < 5
+    scan = asked[-1]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 class WatchedDeduplication(LiveDeduplication):
     started = ()
 

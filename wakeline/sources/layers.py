@@ -11,17 +11,21 @@ from pyspark.sql.types import StructType
 from wakeline.sources.versions import VersionedFolder, size_on_disk
 
 MIN_LAYERS_TO_MERGE = 8
+# A reader skips whole pages, so those of a table that is read in small parts are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class Change(NamedTuple):
     """New ``rows`` for a table, on top of its earlier ones unless it ``replaces`` them.
 
     ``condense`` may drop or combine rows of neighbouring layers, as far as no reader can tell.
+    Layers that are ``sorted_by`` a column let a filter on it skip most files and pages.
     """
 
     rows: DataFrame
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
     replaces: bool = False
+    sorted_by: str | None = None
 
 
 class Layer(NamedTuple):
@@ -57,10 +61,11 @@ class LayeredFolder(VersionedFolder):
         # The notes are written when the block ends, by which time they list the new layers.
         with self.new_version(tag, tables=tables) as path:
             for name, change in changes.items():
-                layers = [*earlier.get(name, []), self._write(change.rows, f"{path}/{name}")]
+                layers = [*earlier.get(name, []), self._write(change, f"{path}/{name}")]
                 if n_due := _due_for_merging(layers):
                     merged = change.condense(self._union(layers[-n_due:], change.rows.schema))
-                    layers[-n_due:] = [self._write(merged, f"{path}/{name}-merged")]
+                    whole = change._replace(rows=merged)
+                    layers[-n_due:] = [self._write(whole, f"{path}/{name}-merged")]
                 tables[name] = {"schema": change.rows.schema.jsonValue(), "layers": layers}
 
     def _tables(self) -> dict[str, dict]:
@@ -71,8 +76,11 @@ class LayeredFolder(VersionedFolder):
         paths = (f"{self.root}/{layer.path}" for layer in layers)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, path: str) -> Layer:
-        rows.write.parquet(path)
+    def _write(self, change: Change, path: str) -> Layer:
+        if change.sorted_by is None:
+            change.rows.write.parquet(path)
+        else:
+            change.rows.orderBy(change.sorted_by).write.options(**_SHORT_PAGES).parquet(path)
         return Layer(path.removeprefix(f"{self.root}/"), size_on_disk(self._spark, path))
 
 

@@ -20,6 +20,10 @@ from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 from wakeline.sources.layers import Change, LayeredFolder
 from wakeline.streaming.job import EVENT_TIME, WatermarkedJob, is_stored, is_timely
 
+# Vessels are hashed into so many shares, and a batch reads only the carried rows of its own shares.
+N_SHARES = 1 << 16
+_SHARE = "_share"
+
 
 class LiveDeduplication(WatermarkedJob):
     """Writes the first copy of each vessel and time once no other timely copy can arrive.
@@ -56,6 +60,10 @@ class LiveDeduplication(WatermarkedJob):
         return self.append_to("results", first_copies)
 
 
+def _share() -> Column:
+    return F.pmod(F.hash("id"), F.lit(N_SHARES))
+
+
 def _of_last_batch(carried: DataFrame) -> DataFrame:
     age = F.rank().over(Window.partitionBy("id").orderBy(F.desc("_batch")))
     return carried.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -70,6 +78,9 @@ class LiveCleaning(LiveDeduplication):
     * those of the last ``leg_gap`` seconds with their verdicts, which the speed filter needs;
     * each vessel's last survivor, from which its next step and leg number follow;
     * all survivors of a vessel that does not have enough of them yet.
+
+    They are stored in the order of a hash of the vessel, so what a batch reads of them depends on
+    its own vessels and not on how many others were ever seen.
     """
 
     def __init__(
@@ -104,16 +115,22 @@ class LiveCleaning(LiveDeduplication):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch must be read, or the deduplication would not save its state.
         points = materialize(batch)
-        latest_t = points.agg(F.max("t").cast("double")).first()[0]
+        latest_t, shares = points.agg(F.max("t").cast("double"), F.collect_set(_share())).first()
         if latest_t is not None and not is_stored(batch_id, self._batches):
-            self._clean(points, F.col("t") >= latest_t - self.settings.leg_gap, batch_id)
+            self._clean(points, shares, F.col("t") >= latest_t - self.settings.leg_gap, batch_id)
+
+    def _carried(self, shares: Sequence[int]) -> DataFrame:
+        wanted = f"{_SHARE} IN ({', '.join(map(str, shares))})"
+        return self._batches.read("carried").where(wanted).drop(_SHARE)
 
-    def _clean(self, points: DataFrame, is_recent: Column, batch_id: int) -> None:
+    def _clean(
+        self, points: DataFrame, shares: Sequence[int], is_recent: Column, batch_id: int
+    ) -> None:
         rows = points.withColumn("written_leg", F.lit(None).cast("bigint"))
         if self._batches.current() is not None:
             vessels = points.select("id").distinct()
-            carried = join_lookup(self._batches.read("carried"), vessels, ["id"], "left_semi")
-            rows = rows.unionByName(_of_last_batch(carried).drop("_batch"), True)
+            carried = join_lookup(self._carried(shares), vessels, ["id"], "left_semi")
+            rows = rows.unionByName(materialize(_of_last_batch(carried).drop("_batch")), True)
         rules = speed_rules(self.settings)
         survives = F.col(rules[-1].name)
         judged = judge_speeds(OrderedGroups.of(rows, ["id"], ["t", "row_id"]), rules).materialized()
@@ -126,12 +143,12 @@ class LiveCleaning(LiveDeduplication):
             .withColumn("written_leg", F.when(F.col("long_enough"), F.col("leg_seq")))
             .select(dropped.columns)
             .unionByName(dropped)
-            .withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            .withColumns({"_batch": F.lit(batch_id).cast("bigint"), _SHARE: _share()})
         )
         self._batches.add(
             str(batch_id),
             rows=Change(due.select(*points.columns, *STEP_COLUMNS, "leg_seq")),
-            carried=Change(carried, _of_last_batch),
+            carried=Change(carried, _of_last_batch, sorted_by=_SHARE),
         )
 
     def _continue_tracks(self, survivors: OrderedGroups) -> DataFrame:
