@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before kept, and the data folder, whose
 labelled documents train the two filters. All but the last return the columns that they were given.
 Null and empty texts go in the first stage, repeated rows in the third, and no documents in means
-no rows out.
+no rows out. Texts of any length are processed whole. Further columns pass through whatever they are
+called, and only ``doc_id`` and ``text`` are required.
 """
 
 from __future__ import annotations

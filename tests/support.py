@@ -1,6 +1,8 @@
 """Helpers for building small inputs and for comparing results."""
 
 import inspect
+import re
+from contextlib import contextmanager
 from importlib import import_module
 
 import duckdb
@@ -65,6 +67,24 @@ def metres(lon1, lat1, lon2, lat2):
     return 6371008.8 * 2 * np.arctan2(np.linalg.norm(a - b), np.linalg.norm(a + b))
 
 
+@contextmanager
+def executed_plans(spark, mode="simple"):
+    """Gives a list that afterwards holds the final plan of each query that the block ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = latest()
+    in_full = {"spark.sql.ui.explainMode": mode, "spark.sql.debug.maxToStringFields": "200"}
+    with session_settings(spark, in_full):
+        yield plans
+    for found in map(store.execution, range(before + 1, latest() + 1)):
+        described = found.get().physicalPlanDescription()
+        plans.append(re.sub(r"(?s)== Initial Plan ==.*?(\n\n|\Z)", "", described))
+
+
 def jobs_in(module_name):
     """The ready-made jobs of one module of ``wakeline.plans``, by name."""
     module = import_module(f"wakeline.plans.{module_name}")

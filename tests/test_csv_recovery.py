@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -27,9 +28,8 @@ def line_by_line(lines):
     while start < len(lines):
         end = start + 1
         if LEFT_OPEN.fullmatch(lines[start]):
-            later = range(start + 2, len(lines) + 1)
-            ends = (e for e in later if WELL_FORMED.fullmatch('"' + "\n".join(lines[start + 1 : e])))
-            end = next(ends, None)
+            rests = enumerate(accumulate(lines[start + 1 :], "{}\n{}".format), start + 2)
+            end = next((end for end, rest in rests if WELL_FORMED.fullmatch(f'"{rest}')), None)
         if end is None:
             yield lines[start]
         elif lines[start]:

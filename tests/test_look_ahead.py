@@ -14,8 +14,9 @@ from tests.support import reports, values
 from wakeline import CleaningRun, CleaningSettings, Roles
 from wakeline.operators.cleaning import audit
 from wakeline.operators.normalize import as_tracks
-from wakeline.scaling import skew, sorted_pass
+from wakeline.scaling import skew
 from wakeline.scaling.look_ahead import NeighbourMeans, Quorum
+from wakeline.scaling.sorted_pass import map_in_order
 
 MEANS = NeighbourMeans(["x"], "kept", before=5, after=4, within=["leg"])
 SCHEMA = pa.schema({"id": pa.int64(), "leg": pa.int64(), "n": pa.int64(), "x": pa.float64()})
@@ -126,6 +127,6 @@ def test_columns_of_any_type_wait_while_long_stretches_are_dropped(spark):
 
     others = {"one": F.lit(1), "a.b": F.create_map("id", F.make_ym_interval(F.lit(1)))}
     rows = spark.range(200_000, numPartitions=1).withColumns(others)
-    made = sorted_pass.map_in_order(rows, ["id", "one"], every_fifty_thousandth, {"sum": pa.int64()})
+    made = map_in_order(rows, ["id", "one"], every_fifty_thousandth, {"sum": pa.int64()})
     keyed = made.select("sum", F.map_keys("`a.b`")[0].alias("key"))
     assert values(keyed, "key", "sum") == [(n, n + 1) for n in range(7, 200_000, 50_000)]

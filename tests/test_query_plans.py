@@ -1,11 +1,10 @@
 """The shape of the physical plans that decide how cleaning scales."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, executed_plans, run_sql
 from wakeline.operators.dedup import drop_repeats
 from wakeline.plans import cleaning, cleaning_sql, inputs, stages, traffic
 from wakeline.scaling import skew
@@ -67,24 +66,6 @@ def test_copies_in_heavy_tracks_are_thinned_before_the_shuffle(spark, data_dir,
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
-@contextmanager
-def executed_plans(spark, mode="simple"):
-    """Gives a list that afterwards holds the final plan of each query that the block ran."""
-    store, plans = spark._jsparkSession.sharedState().statusStore(), []
-
-    def latest():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId() if store.executionsCount() else -1
-
-    before = latest()
-    in_full = {"spark.sql.ui.explainMode": mode, "spark.sql.debug.maxToStringFields": "200"}
-    with session_settings(spark, in_full):
-        yield plans
-    for found in map(store.execution, range(before + 1, latest() + 1)):
-        described = found.get().physicalPlanDescription()
-        plans.append(re.sub(r"(?s)== Initial Plan ==.*?(\n\n|\Z)", "", described))
-
-
 def shuffles_of(column, plans):
     """How the rows that have a column are partitioned by each of their shuffles."""
     schemes = []

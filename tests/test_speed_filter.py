@@ -108,14 +108,14 @@ def test_later_rounds_measure_great_circles_against_each_rows_own_limit():
     lat, limits = 60 + chance.random(300) / 5000, chance.choice([20, 40], 300)
     expected, remaining, number = {}, list(range(300)), 0
     while gone := {
-        end: (number + 1, start, pytest.approx(speed))
-        for start, end in pairwise(remaining)
-        if (speed := metres(lon[start], lat[start], lon[end], lat[end]) / (end - start)) > limits[end]
+        b: (number + 1, a, pytest.approx(speed))
+        for a, b in pairwise(remaining)
+        if (speed := metres(lon[a], lat[a], lon[b], lat[b]) / (b - a)) > limits[b]
     }:
         expected, number = expected | gone, number + 1
         remaining = [row for row in remaining if row not in gone]
     verdicts = solved(SpeedRule("ok", "limit", metric="haversine"), lon=lon, lat=lat, limit=limits)
-    assert {row: tuple(rest) for row, (ok, *rest) in enumerate(zip(*verdicts)) if not ok} == expected
+    assert {row: tuple(why) for row, (ok, *why) in enumerate(zip(*verdicts)) if not ok} == expected
     assert number > 3
 
 

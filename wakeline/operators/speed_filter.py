@@ -118,7 +118,10 @@ class SpeedRule(Recurrence):
             if groups[start] != groups[end] or seconds > self.leg_gap:
                 return None
             dx, dy = east[end] - east[start], north[end] - north[start]
-            metres = _arc(dx, north[start], north[end]) if on_sphere else math.sqrt(dx * dx + dy * dy)
+            if on_sphere:
+                metres = _arc(dx, north[start], north[end])
+            else:
+                metres = math.sqrt(dx * dx + dy * dy)
             speed = metres / seconds if seconds else metres * math.inf
             limit = limits[0][end] if limits else self.limit
             return speed if (speed < limit if self.is_minimum else speed > limit) else None

@@ -162,9 +162,9 @@ class TrackPass:
         self, *more: Recurrence, keep: str | None = None, then: Sequence[SliceableLookAhead]
     ) -> OrderedGroups:
         project = self.settings.project
-        points = self.tracks.with_columns(**position_columns(project), _usable=has_position(project))
+        columns = position_columns(project) | {"_usable": has_position(project)}
         return (
-            with_clock(points)
+            with_clock(self.tracks.with_columns(**columns))
             .solve(FirstCopies(), *self.rules, *more, keep=keep, then=then)
             .with_columns(duplicate_of=F.nullif("_first_id", "row_id"))
             .drop(*CLOCK, "_first_id", "_usable")

@@ -6,7 +6,6 @@ from wakeline.plans.shared_sql import (
     FRAME,
     HASHED_TIMES,
     LEG,
-    MISSING_IN_CSV,
     POINTS,
     RECORDS,
     VERDICTS,

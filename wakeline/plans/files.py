@@ -70,7 +70,7 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_archive_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ordinary CSV file with quoted line breaks, read in parallel and numbered in file order."""
+    """One ordinary CSV file with quoted line breaks, read in parallel and numbered in order."""
     folder = inputs.archive_file(spark, data_dir)
     return read_reports_csv(spark, folder, codes=["shipid", "t"], schema=ARCHIVE_SCHEMA)
 

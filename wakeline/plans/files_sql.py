@@ -96,10 +96,12 @@ READ_FEED_TIMES = f"""
         FROM (SELECT *, [{_READINGS}] AS readings FROM texts)
     )
     SELECT feed, row_id,
-        CASE WHEN coalesce(text, '') = '' THEN 'missing' WHEN len(found) = 0 THEN 'unreadable' ELSE [
-            'epoch', 'd/M/yyyy H:mm:ss', 'M/d/yyyy H:mm:ss', 'd/M/yyyy H:mm',
-            'yyyy/MM/dd HH:mm:ss', 'default'
-        ][list_position(readings, found[1])] END AS time_form,
+        CASE WHEN coalesce(text, '') = '' THEN 'missing' WHEN len(found) = 0 THEN 'unreadable'
+            ELSE [
+                'epoch', 'd/M/yyyy H:mm:ss', 'M/d/yyyy H:mm:ss', 'd/M/yyyy H:mm',
+                'yyyy/MM/dd HH:mm:ss', 'default'
+            ][list_position(readings, found[1])]
+        END AS time_form,
         (found[1]::DECIMAL(25, 0) * 0.000001)::DECIMAL(25, 6) AS t,
         len(list_distinct(found)) > 1 AS is_ambiguous
     FROM tried"""

@@ -148,7 +148,8 @@ class NeighbourMeans(SliceableLookAhead):
     def evaluate(self, table: pa.Table, keys: Sequence[str]) -> tuple[list[pa.Array], int]:
         stretch, trusted = group_numbers(table, [*keys, *self.within]), table[self.among].to_numpy()
         values = np.stack([table[name].to_numpy() for name in self.columns])
-        sums, counts, wanted = np.zeros(values.shape), np.zeros(len(table)), np.flatnonzero(~trusted)
+        sums, counts = np.zeros(values.shape), np.zeros(len(table))
+        wanted = np.flatnonzero(~trusted)
         for shift in range(-self.before, self.after + 1):
             here = wanted[(wanted + shift >= 0) & (wanted + shift < len(table))]
             here = here[trusted[here + shift] & (stretch[here + shift] == stretch[here])]
@@ -165,7 +166,8 @@ class NeighbourMeans(SliceableLookAhead):
         What is fetched and broadcast is ``before + after`` narrow rows for each slice.
         """
         read = [name for name in rows.columns if name in {*keys, slice_column, *self.inputs}]
-        loans = rows.sparkSession.sparkContext.broadcast(self._loans(rows.select(read), slice_column))
+        context = rows.sparkSession.sparkContext
+        loans = context.broadcast(self._loans(rows.select(read), slice_column))
 
         def with_borrowed_rows(tables: Tables) -> Tables:
             for first in tables:

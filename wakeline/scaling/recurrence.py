@@ -72,7 +72,7 @@ def solve_partitions(
     keep: str | None = None,
     then: Sequence[LookAhead] = (),
 ) -> DataFrame:
-    """Solve sorted partitions that hold whole groups, and ``then`` look ahead in the rows to keep."""
+    """Solve sorted partitions that hold whole groups, and ``then`` look ahead in what is kept."""
 
     def solve(tables: Tables) -> Tables:
         memories = [None] * len(recurrences)

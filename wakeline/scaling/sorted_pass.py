@@ -1,4 +1,4 @@
-"""Streaming sorted partitions through Python, while the columns that it does not need wait outside."""
+"""Streaming sorted partitions through Python, while the columns that it does not read wait."""
 
 from __future__ import annotations
 

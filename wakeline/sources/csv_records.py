@@ -319,7 +319,8 @@ def _number(tables: Tables, starts: dict[Split, _Start]) -> Tables:
         inside, last_number, first_of_file, breaks_later = starts[split]
         for lines in _with_dooms(pieces):
             opens, ends_inside = _follow_quotes(lines, inside, breaks_later)
-            numbers, is_unclosed = last_number + np.cumsum(opens), opens & _doomed(lines, breaks_later)
+            numbers = last_number + np.cumsum(opens)
+            is_unclosed = opens & _doomed(lines, breaks_later)
             in_record = (opens | np.append(inside, ends_inside[:-1])) & (numbers >= first_of_file)
             inside, last_number = ends_inside[-1], numbers[-1]
             columns = [lines[PLACE], numbers, opens & ~ends_inside & ~is_unclosed, is_unclosed]

@@ -73,7 +73,7 @@ def as_table(
 
 
 def quarantined(found: Records) -> DataFrame:
-    """The ``file_name``, ``row_id``, ``reason`` and ``raw_line`` of each record that is set aside."""
+    """The ``file_name``, ``row_id``, ``reason`` and ``raw_line`` of each record set aside."""
     name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return found.unclosed.select(
         F.url_decode(name).alias("file_name"),
