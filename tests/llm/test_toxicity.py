@@ -9,11 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, assert_others_untouched, documents, odd_documents, prose
-from tests.support import frame, values
+from tests.support import executed_plans, frame, values
 from wakeline.llm.kneser_ney import SHARED_SLOTS, WORD_BITS, WordPairs
-from wakeline.llm.toxicity import drop_toxic, fit_toxicity_model, with_toxicity
+from wakeline.llm.toxicity import EvidenceBars, drop_toxic, fit_toxicity_model, with_toxicity
+from wakeline.scaling import skew
+from wakeline.session import session_settings
 
 LABELS = "doc_id bigint, toxic int"
+NO_BARS = EvidenceBars(0, 0)
 # Invented insults. The last is one only if its two everyday words stand together.
 INSULTS = ("Grobnik", "snurfle!", "SKRAWK", "wet sock")
 
@@ -94,7 +97,7 @@ def test_with_every_expression_distinctive_it_is_plain_kneser_ney(spark):
     texts = [" ".join(chance.choices("abcdefgh"[n % 2 :][:7], k=n)) for n in range(14)]
     docs = documents(spark, list(enumerate([*texts, "z a z", None]))).coalesce(2)
     labels = frame(spark, [(n, n % 2) for n in range(12)], LABELS)
-    scored = with_toxicity(docs, fit_toxicity_model(docs, labels, strictness=0.0))
+    scored = with_toxicity(docs, fit_toxicity_model(docs, labels, bars=NO_BARS))
 
     counts = [Counter(p for text in texts[kind:12:2] for p in word_pairs(text)) for kind in (0, 1)]
     expected = [
@@ -105,10 +108,83 @@ def test_with_every_expression_distinctive_it_is_plain_kneser_ney(spark):
     np.testing.assert_allclose(actual, expected, rtol=1e-6)
 
 
-def test_terms_that_workers_do_not_hold_count_all_the_same(spark, model):
+def plain_model(texts, discount=0.75):
+    """``P(word | before)`` in each class at the default bars, given the texts of each."""
+    pairs = [Counter(pair for text in own for pair in word_pairs(text)) for own in texts]
+    contexts = [Counter(word for _, word in own) for own in pairs]
+    used = [[{*word_pairs(text), *text.split(), None} for text in own] for own in texts]
+
+    def is_distinctive(expression):
+        hits = [sum(expression in doc for doc in own) for own in used]
+        table = np.array([[n, len(own) - n] for n, own in zip(hits, used)])
+        expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        g = 2 * sum(n * math.log(n / e) for n, e in zip(table.flat, expected.flat) if n)
+        ordinary, toxic = table[:, 0] / table.sum(axis=1)
+        return toxic > 2 * ordinary and g >= (7.88 if toxic >= 0.05 else 12.12)
+
+    def kept(counts):
+        return Counter({key: n - discount for key, n in counts.items() if is_distinctive(key)})
+
+    own_pairs, own_words = list(map(kept, pairs)), list(map(kept, contexts))
+    handed_down = contexts[0] + contexts[1] - own_words[0] - own_words[1]
+    unseen = discount * len(handed_down) / SHARED_SLOTS
+
+    def probability(kind, before, word):
+        shared = (max(handed_down[word] - discount, 0) + unseen) / handed_down.total()
+        all_pairs, top_pairs, top_words = pairs[kind], own_pairs[kind], own_words[kind]
+        alone = shared + (top_words[word] - top_words.total() * shared) / len(all_pairs)
+        total, taken = (sum(c[p] for p in c if p[0] == before) for c in (all_pairs, top_pairs))
+        return alone + (top_pairs[before, word] - taken * alone) / max(total, 1)
+
+    return probability
+
+
+def test_the_default_model_follows_the_formulas_and_reads_the_corpus_once(spark, tmp_path):
+    chance, rows = random.Random(1), []
+    for n in range(330):
+        words = chance.choices("abcdefghijklmnop", k=12)
+        words += chance.choices(["yuck", "a b", "ugh", f"ew{n % 23}"], k=2) * (n % 6 == 0 or n == 1)
+        rows.append((n, " ".join(chance.sample(words, len(words)))))
+    documents(spark, rows).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    labels = frame(spark, [(n, int(n % 6 == 0)) for n in range(300)], LABELS)
+    with executed_plans(spark) as plans:
+        model = fit_toxicity_model(docs, labels)
+    assert "".join(plans).count("FileScan") == 1
+
+    texts = [[text for n, text in rows[:300] if (n % 6 == 0) == kind] for kind in (0, 1)]
+    probability = plain_model(texts)
+    expected = [
+        [np.mean([math.log(probability(kind, *p)) for p in word_pairs(text)]) for kind in (0, 1)]
+        for _, text in rows
+    ]
+    likelihoods = "ordinary_log_likelihood", "toxic_log_likelihood"
+    actual = values(with_toxicity(docs, model), *likelihoods, by="doc_id")
+    np.testing.assert_allclose(actual, expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("n_rows", [2_700, 90_000])
+def test_an_insult_seen_in_three_texts_is_caught_however_many_labels_there_are(spark, n_rows):
+    # Every ninth text is toxic. Made-up rare insults stand in three to eight of those.
+    rare = [f"zork{n}" for n in range(3, 9) for _ in range(n)]
+    ids = range(n_rows)
+    remarks = dict(zip(ids[::9], [*rare, *INSULTS[:3] * n_rows]))
+    rows = [(n, f"{prose(n, 6)} {remarks.get(n, '')} {prose(n + n_rows, 6)}") for n in ids]
+    labels = frame(spark, [(n, int(n in remarks)) for n in ids], LABELS)
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    unseen = [(n, f"{prose(f'a{n}', 6)} zork{n} {prose(f'b{n}', 6)}") for n in range(2, 9)]
+    predicted = values(with_toxicity(documents(spark, unseen), model), "predicted", by="doc_id")
+    assert predicted == [0] + [1] * 6
+
+
+def test_terms_that_workers_do_not_hold_count_all_the_same(spark, model, monkeypatch):
     unseen = [(doc_id, sample_text(doc_id)) for doc_id in range(1000, 1030)]
     docs = odd_documents(spark, [(0, f"{prose(0, 30)} wet sock"), *unseen, unseen[0], *ODD_ROWS])
-    held, joined = (with_toxicity(docs, m) for m in (model, fitted(spark, max_expressions=3)))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    held, stored = with_toxicity(docs, model), fitted(spark, max_expressions=3)
+    assert not stored.stored.terms.is_small
+    with session_settings(spark, {skew.MAX_GROUP_ROWS: "20"}):
+        joined = with_toxicity(docs, stored)
     assert joined.columns == held.columns
     scores = ("ordinary_log_likelihood", "toxic_log_likelihood", "score", "predicted")
     actual, expected = (sorted(rows.select(*scores).collect()) for rows in (joined, held))
@@ -119,7 +195,7 @@ def counted_words(spark, texts, words):
     """Which of ``words`` reach the counts of a model that learns from toxic ``texts``."""
     docs = documents(spark, list(enumerate(texts))).coalesce(2)
     labels = frame(spark, [(n, 1) for n in range(len(texts))], LABELS)
-    known = fit_toxicity_model(docs, labels, strictness=0.0).classes.word_terms.keys
+    known = fit_toxicity_model(docs, labels, bars=NO_BARS).classes.word_terms.keys
     return np.isin(WordPairs().encode(pa.array(words)).values, known)
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import PerWorker, map_texts, valid_text
-from wakeline.llm.kneser_ney import WORD, WordPairs
+from wakeline.llm.batches import PerWorker, Ragged, map_texts, valid_text
+from wakeline.llm.kneser_ney import WORD, WORD_MASK, WordPairs
 from wakeline.scaling.skew import join_lookup
 from wakeline.scaling.workspace import materialize
 
@@ -49,7 +51,8 @@ def originals(examples: DataFrame) -> DataFrame:
     is_shortest = F.col("digest") == F.col("shortest")
     others = members.where(is_shortest).groupBy("shortest").agg(F.first("text").alias("other"))
     compared = join_lookup(members.where(~is_shortest), others, ["shortest"], "inner")
-    copies = compared.mapInArrow(_near_copies, "label boolean, digest binary")
+    near_copies = partial(_near_copies, PerWorker(_WholeWords))
+    copies = compared.mapInArrow(near_copies, "label boolean, digest binary")
     return materialize(join_lookup(distinct, copies, _TEXT, "left_anti").select("doc_id", "label"))
 
 
@@ -68,13 +71,34 @@ def _min_hash(text: str) -> Column:
     return map_texts(text, "hash bigint", smallest_shingles)["hash"]
 
 
-def _near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _WholeWords(WordPairs):
+    def encode_segment(self, segment: str) -> list[int]:
+        words = WORD.findall(segment.casefold())
+        return [xxhash.xxh32_intdigest(word.encode()) & WORD_MASK for word in words]
+
+
+def _near_copies(reader: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = (map(_shingles, batch[name].to_pylist()) for name in ("text", "other"))
-        is_copy = [len(a & b) / len(a | b) >= MIN_SIMILARITY for a, b in zip(*sides)]
-        yield batch.select(_TEXT).filter(pa.array(is_copy, pa.bool_()))
+        texts = (batch[name].cast(pa.string()).fill_null("") for name in ("text", "other"))
+        own, other = (_shingles(reader.get().encode(side)) for side in texts)
+        shared = np.intersect1d(own, other, assume_unique=True)
+        n_own, n_other, n_shared = (
+            np.bincount(keys % len(batch), minlength=len(batch)) for keys in (own, other, shared)
+        )
+        yield batch.select(_TEXT).filter(n_shared / (n_own + n_other - n_shared) >= MIN_SIMILARITY)
 
 
-def _shingles(text: str | None) -> set[tuple[str, ...]]:
-    words = WORD.findall((text or "").casefold())
-    return set(zip(*(words[start:] for start in range(SHINGLE_WORDS)))) or {tuple(words)}
+def _shingles(words: Ragged) -> np.ndarray:
+    """The distinct runs of each text, as hashes whose remainder by the number of texts is its row.
+
+    A text of fewer words is one run.
+    """
+    missing = np.maximum(SHINGLE_WORDS - words.lengths(), 0)
+    values = np.insert(words.values, np.repeat(words.bounds[1:], missing), -1)
+    owners = Ragged.of_lengths(values, words.lengths() + missing).row_numbers()
+    hashes = np.zeros(len(values) - SHINGLE_WORDS + 1, np.int64)
+    for shifted in np.lib.stride_tricks.sliding_window_view(values, len(hashes)):
+        hashes = (hashes ^ (hashes >> 29) ^ shifted) * MULTIPLIER
+    first, last = owners[: len(hashes)], owners[SHINGLE_WORDS - 1 :]
+    keys = np.sort(((hashes >> 1) // len(missing) * len(missing) + first)[first == last])
+    return keys[np.append(True, keys[1:] != keys[:-1])]

@@ -14,7 +14,8 @@ from wakeline.llm.batches import PerWorker, limit_batches, text_chunks, valid_te
 from wakeline.llm.columns import spare_name
 from wakeline.llm.copies import text_digest
 from wakeline.llm.kneser_ney import WordPairs, term_keys
-from wakeline.scaling.skew import join_lookup
+from wakeline.scaling.skew import Lookup, join_lookup
+from wakeline.scaling.workspace import materialize
 
 # A prime, so that both words of a key decide its bit.
 SIEVE_BITS = (1 << 25) - 39
@@ -27,18 +28,19 @@ class StoredTerms:
     The bitmap spares the join most keys that it would not find. It affects speed alone.
     """
 
-    table: DataFrame
+    terms: Lookup
     sieve: np.ndarray
 
     @classmethod
     def of(cls, table: DataFrame) -> StoredTerms:
-        """Prepare a materialized table."""
+        """Store and prepare a table."""
+        terms = Lookup.of(table, ["key"])
         slot = F.col("key") % SIEVE_BITS
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
-        words = table.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow()
+        words = terms.table.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow()
         sieve = np.zeros(SIEVE_BITS // 64 + 1, np.int64)
         sieve[words[0].to_numpy()] = words[1].to_numpy()
-        return cls(table, sieve)
+        return cls(terms, sieve)
 
     def attach(self, docs: DataFrame, text: str, output: str) -> DataFrame:
         """Add ``output``: an array of the rows that each text needs, or null if it needs none."""
@@ -58,11 +60,12 @@ class StoredTerms:
                         yield from distinct.aggregate([]).to_batches()
 
         digest = spare_name(docs, "_digest")
+        texts = docs.select(text_digest(text).alias("digest"), valid_text(text).alias("text"))
+        # A phrase that is rare among the examples may stand in most texts of the corpus.
+        wanted = materialize(texts.mapInArrow(wanted_keys, "digest binary, key bigint"))
         found = (
-            docs.select(text_digest(text).alias("digest"), valid_text(text).alias("text"))
-            .mapInArrow(wanted_keys, "digest binary, key bigint")
-            .join(self.table, "key")
+            self.terms.join(wanted, "inner")
             .groupBy(F.col("digest").alias(digest))
-            .agg(F.collect_set(F.struct(*self.table.columns)).alias(output))
+            .agg(F.collect_set(F.struct(*self.terms.table.columns)).alias(output))
         )
         return join_lookup(docs.withColumn(digest, text_digest(text)), found, [digest]).drop(digest)

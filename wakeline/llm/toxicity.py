@@ -42,6 +42,26 @@ COUNTS = "gram bigint, n0 bigint, n1 bigint, docs0 bigint, docs1 bigint"
 SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double, predicted int"
 
 
+@dataclass(frozen=True)
+class EvidenceBars:
+    """The G statistic from which an expression is distinctive, the same for any number of labels.
+
+    Chance reaches ``general`` once in 2,000 tries and ``common`` once in 200. The lower bar is for
+    what stands in ``common_share`` of the toxic documents: only few expressions can, however large
+    the corpus, so chance gets few tries. Bars of 0 give each class all its own counts.
+    """
+
+    general: float = 12.12
+    common: float = 7.88
+    common_share: float = 0.05
+
+    def are_met(self, n_ordinary: int, n_toxic: int) -> Column:
+        """Whether a row of ``COUNTS`` is distinctive, given the documents of each class."""
+        is_common = F.col("docs1") >= self.common_share * n_toxic
+        bar = F.least(F.lit(self.general), F.when(is_common, self.common))
+        return _evidence(n_ordinary, n_toxic) >= bar
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both language models, and the map from the gap between their likelihoods to a score.
@@ -112,23 +132,22 @@ def _by_class(table: pa.Table, stem: str) -> np.ndarray:
 
 
 def _estimate(
-    examples: DataFrame, discount: float, strictness: float, max_expressions: int
+    examples: DataFrame, discount: float, bars: EvidenceBars, max_expressions: int
 ) -> ToxicityModel:
     sizes = dict(examples.groupBy("label").count().collect())
-    min_evidence = strictness * math.log1p(min(sizes.values(), default=0))
     counts = count_expressions(examples).select(
         F.shiftright("gram", WORD_BITS).alias("context"),
         F.col("gram").bitwiseAND(WORD_MASK).alias("word"),
-        _evidence(sizes.get(False, 0), sizes.get(True, 0)).alias("evidence"),
+        bars.are_met(sizes.get(False, 0), sizes.get(True, 0)).alias("stands_out"),
         "n0",
         "n1",
     )
     # One pass over all pairs folds those that are not distinctive into a single row per word.
-    is_word, is_distinctive = F.col("context") == ANY_WORD, F.col("evidence") >= min_evidence
+    is_word, is_distinctive = F.col("context") == ANY_WORD, F.col("stands_out")
     own_context = F.when(is_word | is_distinctive, F.col("context")).alias("context")
     folded = materialize(
         counts.groupBy("word", own_context).agg(
-            F.max("evidence").alias("evidence"),
+            F.bool_or("stands_out").alias("stands_out"),
             *(F.sum(f"n{c}").alias(f"n{c}") for c in (0, 1)),
             *(F.count_if(~is_word & (F.col(f"n{c}") > 0)).alias(f"contexts{c}") for c in (0, 1)),
         )
@@ -157,7 +176,7 @@ def _estimate(
     if n_terms <= max_expressions:
         return ToxicityModel(classes.with_terms(terms.toArrow()))
     frequent = materialize(terms.orderBy(F.desc("uses"), "key").limit(max_expressions))
-    rest = materialize(terms.drop("uses").join(frequent.select("key"), "key", "left_anti"))
+    rest = terms.drop("uses").join(frequent.select("key"), "key", "left_anti")
     return ToxicityModel(classes.with_terms(frequent.toArrow()), stored=StoredTerms.of(rest))
 
 
@@ -196,7 +215,7 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     discount: float = 0.75,
-    strictness: float = 2.3,
+    bars: EvidenceBars = EvidenceBars(),
     max_expressions: int = 500_000,
     max_calibration_rows: int = 20_000,
 ) -> ToxicityModel:
@@ -204,23 +223,21 @@ def fit_toxicity_model(
 
     Equal texts count once, verified near copies are left out, and null labels are ignored. Scores
     are probabilities as if both classes were equally common. Without labels every text scores one
-    half.
+    half. The corpus is read once; all further passes read a stored copy of the labelled texts.
 
     Args:
         discount: What each count gives up to the level below.
-        strictness: A word or pair is distinctive if its G statistic reaches this many times the
-            logarithm of the rarer class's examples. The best of many chance patterns grows about
-            twice as fast as that logarithm. 0 gives each class all its own counts.
+        bars: What it takes for a word or a pair to keep its counts in each class.
         max_expressions: How many terms of words and pairs every worker holds, the most frequent
             first. All others are joined to the texts, so this affects speed and memory alone.
         max_calibration_rows: The sample of labelled documents that turns margins into scores.
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
-    labelled = labelled_texts(docs, labels, label)
+    labelled = labelled_texts(docs, labels, label, stored=True)
     counted = originals(labelled)
     examples = labelled_texts(labelled, counted, "label")
-    model = _estimate(examples, discount, strictness, max_expressions)
+    model = _estimate(examples, discount, bars, max_expressions)
     return _calibrated(model, labelled_texts(labelled, counted, "label", max_calibration_rows))
 
 

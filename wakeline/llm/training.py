@@ -21,7 +21,11 @@ SIEVE_WORDS = 500_000
 
 
 def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_rows: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``text`` and a boolean ``label`` for the documents that have one.
 
@@ -29,7 +33,7 @@ def labelled_texts(
     labels are a sample of that size by a hash of the id, the same under any partitioning.
 
     Few labels are broadcast. Otherwise a bitmap of their ids holds back most other texts from the
-    shuffle, and the result is stored so that its readers do not repeat the join.
+    shuffle, and the result is always ``stored`` so that its readers do not repeat the join.
     """
     known = labels.select("doc_id", F.col(label).cast("boolean").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -38,9 +42,8 @@ def labelled_texts(
         known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", valid_text("text").alias("text"))
     lookup = Lookup.of(known, ["doc_id"])
-    if lookup.is_small:
-        return lookup.join(texts, "inner")
-    return materialize(lookup.join(_sieved(texts, lookup.table), "inner"))
+    found = lookup.join(texts if lookup.is_small else _sieved(texts, lookup.table), "inner")
+    return materialize(found) if stored or not lookup.is_small else found
 
 
 def _sieved(texts: DataFrame, known: DataFrame) -> DataFrame:
