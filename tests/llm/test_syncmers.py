@@ -2,6 +2,7 @@
 
 import base64
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -31,21 +32,28 @@ def spark_hash(symbols):
     state = 42
     for symbol in symbols:
         state = xxhash.xxh64_intdigest(symbol.encode(), state)
-    return (state + 2**63) % 2**64
+    return (state + 2**63) % 2**64 if any(symbols) else 0
 
 
-def syncmer_positions(symbols, k, s):
-    firsts = {}
-    for start in range(len(symbols) - k + 1):
-        inner = [spark_hash(symbols[at : at + s]) for at in range(start, start + k - s + 1)]
+def plain_anchors(symbols, k=5, s=2):
+    marked, firsts = [*[""] * (k - 1), *symbols, *[""] * s] if symbols else [], {}
+    for start in range(len(marked) - k + 1):
+        inner = [spark_hash(marked[at : at + s]) for at in range(start, start + k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
-            firsts.setdefault(tuple(symbols[start : start + k]), start)
-    return sorted(firsts.values())
+            firsts.setdefault(tuple(marked[start : start + k]), start)
+    return firsts
 
 
 def anchor_positions(symbols, k, s):
-    of_short_text = [0] * bool(symbols) + syncmer_positions("".join(symbols), k, s)
-    return syncmer_positions(symbols, k, s) or of_short_text
+    return sorted(plain_anchors(symbols, k, s).values())
+
+
+def plain_likeness(text, other):
+    own, others = plain_anchors(text.split()), plain_anchors(other.split())
+    common = [(own[run], others[run]) for run in own.keys() & others]
+    shifts = Counter(there - here for here, there in common)
+    n_matches = sum(here == there > 0 or shifts[there - here] > 1 for here, there in common)
+    return n_matches / (len(own) + len(others) - n_matches) if own or others else 1.0
 
 
 def compared(spark, pairs, measure):
@@ -70,10 +78,29 @@ def test_a_moved_passage_is_found_at_both_positions(spark):
     passage = prose(0, 60)
     pair = (f"{prose(1, 30)} {passage} {prose(2, 50)}", f"{prose(3, 100)} {passage}")
     forwards, backwards = compared(spark, [pair, pair[::-1]], matching_positions)
-    assert forwards == [(30 + at, 100 + at) for at in anchor_positions(passage.split(), 5, 2)]
+    inside = [at for run, at in plain_anchors(passage.split()).items() if all(run)]
+    assert forwards == [(30 + at, 100 + at) for at in inside]
     assert backwards == [(there, here) for here, there in forwards]
 
 
+def test_likeness_counts_the_anchors_that_line_up(spark):
+    chance, pairs = random.Random(4), []
+    for n_words in [*range(12), 30, 60, 200] * 8:
+        words = chance.choices("abcd", k=n_words)
+        start, end = sorted(chance.choices(range(n_words + 1), k=2))
+        inserted = chance.choices("abcd", k=chance.choice([0, 1, end - start]))
+        pairs.append((" ".join(words), " ".join(words[:start] + inserted + words[end:])))
+    assert compared(spark, pairs, likeness) == [plain_likeness(*pair) for pair in pairs]
+
+
+def test_even_a_short_text_is_like_its_extension_by_a_word(spark):
+    words = "alpha bravo charlie delta echo foxtrot golf hotel india juliett".split()
+    pairs = [(" ".join(words[:n]), " ".join(words[: n + 1])) for n in range(2, len(words))]
+    two, *longer = compared(spark, pairs, likeness)
+    assert two > 0.2
+    assert min(longer) > 0.35
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     start, end, other = prose(4, 2000), prose(5, 1000), prose(6, 1000)
     pairs = {

@@ -5,7 +5,11 @@ with the smallest hash is the first or the last (Edgar, 2021). The choice looks
 the run, so a passage gets the same anchors in every document that holds it, and any shared passage
 of ``2k - s - 1`` symbols holds one. About ``2 / (k - s + 1)`` of all positions are anchors.
 
-A fingerprint is a sorted array of 64-bit anchors: a 32-bit hash above the position of the run.
+Every text is read between marks: ``k - 1`` before it, so that each symbol ends a run, and ``s``
+after it. ``s`` marks in a row hash lower than anything else. So the first few symbols of a text and
+its ending are always anchors, and a text of two words can be compared with one of two million.
+
+A fingerprint is a sorted array of 64-bit anchors: a 32-bit hash above the place where the run ends.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ CHARACTERS = r"(?s)."
 POSITION_MASK = (1 << 31) - 1
 OTHER_SIDE = 1 << 31
 HASH_MASK = -1 << 32
+MARK, HASH_OF_MARKS = "", -1 << 63
 
 
 def _upper_half(packed: Column) -> Column:
@@ -53,32 +58,25 @@ class Syncmers:
     def fingerprint(self, text: Column) -> Column:
         """The anchors of a whole text, each at its first position, counted in symbols from 0.
 
-        A run whose smallest hash ties between an edge and the inside is chosen. A text too short
-        to have a syncmer gets one anchor for all its symbols, and the syncmers of their characters,
-        at positions counted in those. A null or blank text gets none.
+        A run whose smallest hash ties between an edge and the inside is chosen. A null or blank
+        text gets no anchors.
         """
         symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.symbols), 0)
-        return let(symbols, self._anchors)
-
-    def _anchors(self, symbols: Column) -> Column:
-        characters = F.regexp_extract_all(F.array_join(symbols, ""), F.lit(CHARACTERS), 0)
-        whole_text = F.when(F.size(symbols) > 0, F.xxhash64(symbols).bitwiseAND(HASH_MASK))
-        finer = F.concat(F.array_compact(F.array(whole_text)), let(characters, self._syncmers))
+        marks = F.array_repeat(F.lit(MARK), self.s - 1)
+        return let(F.concat(marks, symbols, marks), self._anchors)
 
-        def or_finer(found: Column) -> Column:
-            return F.when(F.size(found) > 0, found).otherwise(F.sort_array(finer))
+    def _anchors(self, marked: Column) -> Column:
+        with_a_symbol = F.transform(
+            F.sequence(F.lit(0), F.size(marked) - self.s),
+            lambda start: F.xxhash64(*(marked[start + step] for step in range(self.s))),
+        )
+        before, after = (F.array_repeat(F.lit(HASH_OF_MARKS), n) for n in (self.k - self.s, 1))
 
         def first_occurrences(found: Column) -> Column:
             return F.filter(found, lambda anchor, place: ~_agrees(found, anchor, place - 1))
 
-        return let(let(self._syncmers(symbols), or_finer), first_occurrences)
-
-    def _syncmers(self, symbols: Column) -> Column:
-        inner_hashes = F.transform(
-            F.sequence(F.lit(0), F.size(symbols) - self.s),
-            lambda start: F.xxhash64(*(symbols[start + step] for step in range(self.s))),
-        )
-        found = F.when(F.size(symbols) >= self.k, let(inner_hashes, self._closed_syncmers))
+        syncmers = let(F.concat(before, with_a_symbol, after), self._closed_syncmers)
+        found = F.when(F.size(marked) > 2 * (self.s - 1), let(syncmers, first_occurrences))
         return found.otherwise(F.array().cast("array<bigint>"))
 
     def _closed_syncmers(self, hashes: Column) -> Column:
@@ -110,7 +108,7 @@ def _aligned_matches(fingerprint: Column, other: Column) -> Column:
     def confirmed(matches: Column) -> Column:
         def is_aligned(match: Column, place: Column) -> Column:
             has_company = _agrees(matches, match, place - 1) | _agrees(matches, match, place + 1)
-            return (_upper_half(match) == 0) | has_company
+            return match.between(1, POSITION_MASK) | has_company
 
         return F.filter(matches, is_aligned)
 
@@ -122,7 +120,8 @@ def matching_positions(fingerprint: Column, other: Column) -> Column:
     """Where two texts agree, as an ascending array of ``position`` and ``other_position``.
 
     A common anchor counts if it stands at the same position in both, or is displaced just as far
-    as another one. That finds moved passages and passes over chance phrases.
+    as another one. That finds moved passages and passes over chance phrases. A common first symbol
+    is such a chance, unless more follows.
     """
 
     def positions(match: Column) -> Column:
