@@ -11,11 +11,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, odd_documents
+from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_quality import measures
 from tests.llm.test_simhash import close_pairs, groups_of, plain_fingerprint
 from tests.llm.test_token_counts import library_tokenizer
+from tests.support import frame
 from wakeline.llm import jobs
 from wakeline.llm.pii import KINDS
 from wakeline.llm.token_counts import WordPieces
@@ -144,7 +145,7 @@ def test_the_pipeline_keeps_one_of_each_clean_document(run, corpus):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_odd_rows_and_none(spark, data_root, name, rows):
-    docs = odd_documents(spark, rows).withColumn("n_chars", F.lit(None).cast("bigint"))
+    docs = odd_documents(spark, rows)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(data_root / "sf0.001"))
     left = {row.doc_id for row in result.collect()}
     gone = {"quality_rules": {3, 7, 12}, "simhash_near_dedup": {3, 7, 9}}.get(name, set())
@@ -153,3 +154,16 @@ def test_every_stage_takes_odd_rows_and_none(spark, data_root, name, rows):
         assert left == {doc_id for doc_id, _ in rows} - gone
     if name != "best_fit_packing":
         assert result.dtypes == docs.dtypes
+
+
+def test_the_masking_stage_updates_lengths_where_there_are_any(spark):
+    # The address is made up for the test.
+    docs = documents(spark, [(1, "To ann@example.com"), (2, None)]).withColumn("n_chars", F.lit(18))
+    masked = corpus_pipeline.mask_personal_data(spark, docs, "unused")
+    assert sorted(map(tuple, masked.collect())) == [(1, "To <EMAIL>", 10), (2, None, 18)]
+
+
+def test_the_pipeline_makes_no_rows_of_no_documents(spark, tmp_path):
+    for name, schema in (("documents", jobs.DOCUMENTS), ("labels", jobs.LABELS)):
+        frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -82,6 +82,13 @@ def test_passing_over_lines_without_a_clue_loses_nothing(deobfuscator, texts):
         ("email", "ann [at] example (dot) com"),
         ("email", "ann dot lee at example dot co dot uk"),
         ("email", "ann.lee at example.com"),
+        ("email", "john at gmail.com"),
+        ("email", "john@ example.com"),
+        ("email", "john @gmail.com"),
+        ("email", "ᴊᴏʜɴ@ᴇxᴀᴍᴘʟᴇ.ᴄᴏᴍ"),
+        ("email", "j\u0336o\u0336h\u0336n\u0336@e\u0336xample.com"),
+        ("email", "josé@exämple.com"),
+        ("card", "4111.1111.1111.1111"),
         ("email", "ANN AT EXAMPLE DOT ORG"),
         ("email", "ann underscore lee @ example[.]com"),
         ("email", "аnn＠ехаmple．соm"),
@@ -121,10 +128,30 @@ def test_a_disguise_is_found_at_its_own_characters(deobfuscator, kind, written):
     assert on_its_own_line == [[], [(kind, 2, 2 + len(written), False)]]
 
 
+FORMS = {"a": "aаａᴀäⓐ", "e": "eеｅᴇé"}
+FORMS |= {"@": ["@", "&#64;", " [at] ", "%40"], ".": [".", "(dot)", "．"]}
+
+
+@THOROUGH
+@given(chance=st.randoms(), n_addresses=st.integers(1, 4))
+def test_spans_map_back_to_where_random_disguises_were_put(deobfuscator, chance, n_addresses):
+    text, planted = "", []
+    for _ in range(n_addresses):
+        text += chance.choice(["🚢; ", "twenty-one  &#97;; ", "a\u200b [dot] b; "])
+        letters = (chance.choice(FORMS.get(letter, letter)) for letter in "jean.lea@example.net")
+        written = chance.choice(["", "\u200b"]).join(letters)
+        planted.append(("email", len(text), len(text) + len(written)))
+        text += f"{written}; "
+    found = [span[:3] for span in find_spans(text, deobfuscator)]
+    widest = [s for s in found if not any(o[1] <= s[1] and s[2] <= o[2] for o in set(found) - {s})]
+    assert widest == planted
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "It is on sale at example.com now.",
+        "Follow @example.com for ten @ 4.50 each.",
         "We looked at the dot com boom at nine.",
         "One, two, three, and a dash of salt at 10.30.",
         "Oh, oh, oh, oh, oh, oh, oh, oh, oh, oh, oh, oh!",

@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.batches import PerWorker, map_texts
 from wakeline.llm.columns import spare_name, with_fields
-from wakeline.llm.transducers import Deobfuscator
+from wakeline.llm.transducers import MAIL_HOSTS, Deobfuscator
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, plain: boolean>>"
 
 DIGIT = re.compile("[0-9]")
 SPELLED_WORD = re.compile(r"[^\W\d]{2,}")
-# "Buy it at example.com", "look at the dot com boom" and a long "oh, oh, oh" name nobody.
+# "Buy it at example.com", "look at the dot com boom", "ten @ 4.50" and "oh, oh, oh" name nobody.
 PROSE = re.compile(
-    r"(?:[A-Za-z]+|[0-9.]+) at (?:[A-Za-z0-9.-]+|(?:the|a|this|that) .*)"
-    r"|(?i:([^\W\d]+)(?:[ ,-]+\1)+)"
+    rf"(?:[A-Za-z]+|[0-9.]+) at (?!(?:{MAIL_HOSTS})\.)(?:[A-Za-z0-9.-]+|(?:the|a|this|that) .*)"
+    r"|.* @ [0-9.]+|(?i:([^\W\d]+)(?:[ ,-]+\1)+)"
 )
 # Nor does a lone "one" or "un" belong to the number beside it.
 WORD_BEFORE, WORD_AFTER = re.compile(r"(?:\w+ +)?"), re.compile(r"(?:\.? +\w+)?")
@@ -91,7 +91,7 @@ IP = Detector("ip", re.compile(r"[0-9]+(?:(?:\.[0-9]++){3})?"), _is_ip)
 CARD = Detector("card", re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card)
 PHONE = Detector("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone)
 # The layouts printed on cards, which can be told from other digits next to them.
-CARD_LAYOUTS = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+CARD_LAYOUTS = r"\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5}"
 PRINTED_CARD = Detector("card", re.compile(rf"(?a)(?<![\d+])(?:{CARD_LAYOUTS})(?!\d)"), _is_card)
 # A number without a country code counts only if someone took the trouble to spell it.
 SPELLED_PHONE = Detector("phone", CARD.pattern, _is_dictated_phone)
@@ -175,8 +175,9 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 def mask_personal_data(docs: DataFrame, text: str = "text", length: str | None = None) -> DataFrame:
     """Replace the spans of :func:`with_personal_data` by ``<EMAIL>``, ``<IP>`` and so on.
 
-    Overlapping spans become one mark, of the first one's kind. A column ``length`` gets the new
-    number of characters of each text that changes. All else stays as it is, null texts included.
+    Overlapping spans become one mark, of the first one's kind. A column ``length``, if there is
+    one, gets the new number of characters of each text that changes. All else stays as it is: null
+    and empty texts, repeated rows, other columns of any name, and an empty table.
     """
     deobfuscator = PerWorker(Deobfuscator)
 
@@ -189,6 +190,8 @@ def mask_personal_data(docs: DataFrame, text: str = "text", length: str | None =
 
     changed = map_texts(text, "text string", kernel)
     holder = spare_name(docs, "_masked")
-    news = {text: F.col(holder)} | ({length: F.char_length(holder)} if length else {})
+    news = {text: F.col(holder)}
+    if length in docs.columns:
+        news[length] = F.char_length(holder)
     updated = {name: F.coalesce(new, F.col(name)) for name, new in news.items()}
     return docs.withColumn(holder, changed["text"]).withColumns(updated).drop(holder)

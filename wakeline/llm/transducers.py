@@ -18,8 +18,8 @@ LOOK_ALIKES = {
     "‐‑‒–−": "-----",
     "。｡·": "...",
 }
-# Soft hyphen, zero-width characters, direction marks, word joiner and byte-order mark.
-INVISIBLE = "\u00ad\u200b-\u200f\u202a-\u202e\u2060\ufeff"
+# Soft hyphen, combining and direction marks, zero-width characters, word joiner, byte-order mark.
+INVISIBLE = "\u00ad\u0300-\u036f\u200b-\u200f\u202a-\u202e\u2060\ufeff"
 
 # The digits 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
@@ -51,6 +51,8 @@ SIGN_NAMES = {
 SIGNS = {name: sign for sign, names in SIGN_NAMES.items() for name in names.split("|")}
 # Common top-level domains that are no English words.
 TOP_LEVEL = "com|org|net|edu|gov|info|eu|uk|de|fr|es|ch|ca"
+# Large mail services, at which there are people and little else.
+MAIL_HOSTS = "gmail|googlemail|hotmail|outlook|yahoo|icloud|aol|gmx|protonmail|yandex"
 
 ESCAPE = r"&#[0-9]{2,6};|&#x[0-9a-f]{2,5};|&(?:commat|period|plus|hyphen|lowbar);|%40|%2[bde]"
 NUMBER_NAME = "|".join(NUMBERS)
@@ -123,10 +125,12 @@ class Normalized:
 
 
 def _ascii_twins() -> dict[int, str]:
-    """Look-alikes, the digits of all scripts, and the wide, bold or circled forms of ASCII."""
+    """Look-alikes, the digits of all scripts, and wide, bold, circled or small forms of ASCII."""
     twins = {}
     for code in range(0x80, 0x20000):
         plain = str(unicodedata.digit(chr(code), unicodedata.normalize("NFKC", chr(code))))
+        name = unicodedata.name(chr(code), "")
+        plain = name.partition("LATIN LETTER SMALL CAPITAL ")[2].lower() or plain
         if len(plain) == 1 and plain.isascii():
             twins[code] = plain
     for disguised, plain in LOOK_ALIKES.items():
@@ -144,6 +148,10 @@ def _digits(match: re.Match[str]) -> str:
     return str(number) * REPEATS[said["repeat"]] + ("00" if said["hundred"] else "")
 
 
+def _without_accents(match: re.Match[str]) -> str:
+    return "".join(unicodedata.normalize("NFD", letter)[0] for letter in match[0])
+
+
 def _closed_up(match: re.Match[str]) -> str:
     """Characters that are spaced out, joined if they have the signs of an address."""
     run = match[0]
@@ -185,6 +193,9 @@ class Deobfuscator:
             (r"(?ai)\b(?P<sign>plus) (?=\d)", _sign),
             # In "write to me at ann.lee at example.com" only the second is a disguise.
             (rf"(?ai) (?<=\w )(?P<sign>at) (?={DOMAIN})(?![\w.%+-]++(?:@| at {DOMAIN}))", _sign),
+            # "follow @example.com" is a handle, so a gap before the sign needs a mail service.
+            (rf"(?ai)(?<=\w)(?:@ (?={DOMAIN})| @(?=(?:{MAIL_HOSTS})\.))", lambda _: "@"),
+            (r"(?<![\w.%+-])[\w.%+-]++@[\w.-]++", _without_accents),
         )
         self._chain = [Transducer(re.compile(pattern), rewrite) for pattern, rewrite in rules]
 
