@@ -55,6 +55,32 @@ def test_breeding_beats_its_first_population():
     assert bred[0].max() + 1 <= 203
 
 
+def fewest_by_exhaustion(lengths, loads, capacity):
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    options = [[*loads, first]]
+    options += [loads[:at] + [load + first] + loads[at + 1 :] for at, load in enumerate(loads)]
+    return min(fewest_by_exhaustion(rest, o, capacity) for o in options if max(o) <= capacity)
+
+
+def test_small_pools_nearly_always_get_the_optimum_of_an_exhaustive_search():
+    greedy_excess, excess = [], []
+    for lengths in np.random.default_rng(0).integers(18, 50, (150, 9)):
+        island, best = Island(lengths, 100, [0]), fewest_by_exhaustion(lengths.tolist(), [], 100)
+        assert fewest_bins(lengths, 100) <= best
+        first = island.populate(4)
+        greedy_excess.append(first[0].max() + 1 - best)
+        excess.append(island.evolve(first, 4, Evolution.patience)[0].max() + 1 - best)
+    assert set(excess) <= {0, 1}
+    assert sum(excess) <= sum(greedy_excess) / 4
+
+
+def test_a_full_pool_of_hard_lengths_ends_within_two_percent_of_the_optimum(spark):
+    pieces = frame(spark, [(n,) for n in cut_up_bins(2048, 4).tolist()], "length int")
+    assert len(sequences_of(pack(pieces).collect(), 2048)) <= 1.02 * 2048
+
+
 def test_islands_beat_best_fit_decreasing(spark):
     lengths = cut_up_bins(100, 4)
     pieces = frame(spark, [(n, "mine") for n in lengths.tolist()], "length int, offset string")
@@ -93,3 +119,4 @@ def test_null_lengths_take_no_room_and_overlong_ones_are_refused(spark):
 def test_an_empty_table_stays_empty(spark):
     pieces = cut_into_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 0)
     assert pack(pieces).collect() == []
+    assert assemble_sequences(pack(pieces)).collect() == []

@@ -51,15 +51,20 @@ class Island:
             population.append(self._best_fit(self._full_bins()))
         return population
 
-    def evolve(self, population: list[np.ndarray], size: int, n_children: int) -> list[np.ndarray]:
-        """The ``size`` best packings, best first, after children have displaced weaker ones."""
+    def evolve(self, population: list[np.ndarray], size: int, patience: int) -> list[np.ndarray]:
+        """The ``size`` best packings, best first, after children have displaced weaker ones.
+
+        Breeding goes on until ``patience`` children in a row have saved no bin, so the effort
+        follows what there is to gain.
+        """
         ranked = sorted({self.cost(packing): packing for packing in population}.items())[:size]
-        for _ in range(n_children):
-            if self._is_optimal(ranked[0][1]):
-                break
+        n_in_vain = 0
+        while n_in_vain < patience and not self._is_optimal(ranked[0][1]):
+            last_bin = ranked[0][1].max()
             first, second, donor = self._random.integers(len(ranked), size=3)
             child = self.crossover(ranked[min(first, second)][1], ranked[donor][1])
             ranked = sorted((dict(ranked) | {self.cost(child): child}).items())[:size]
+            n_in_vain = 0 if ranked[0][1].max() < last_bin else n_in_vain + 1
         return [packing for _, packing in ranked]
 
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:

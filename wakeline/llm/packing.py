@@ -37,7 +37,7 @@ class Evolution:
         n_islands: The populations per pool.
         population: The packings that an island keeps.
         n_epochs: The rounds of breeding; elites migrate between them.
-        n_children: The crossovers per island and epoch.
+        patience: An island ends its epoch after so many crossovers in a row that save no sequence.
         seed: Fixes all random choices, so a retried task repeats its result.
     """
 
@@ -45,7 +45,7 @@ class Evolution:
     n_islands: int = 3
     population: int = 4
     n_epochs: int = 3
-    n_children: int = 40
+    patience: int = 40
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -66,7 +66,8 @@ def cut_into_pieces(
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is the end id alone.
-    Repeated rows and rows without an id give pieces like any other. Other columns are ignored.
+    Repeated rows and rows without an id give pieces like any other. Other columns are ignored, and
+    an empty table stays empty.
     """
     encoder = TokenEncoder.on_workers(tokenizer_path)
 
@@ -103,7 +104,7 @@ def _run_epoch(
         present = arrivals["packings"].combine_chunks().flatten()
         population = [packing.values.to_numpy().astype(np.int64) for packing in present]
         population = island.evolve(
-            population or island.populate(effort.population), effort.population, effort.n_children
+            population or island.populate(effort.population), effort.population, effort.patience
         )
         return pa.table(
             {
@@ -181,7 +182,11 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``.
+
+    Repeated pieces each keep their place, a null id stays null among ``doc_ids``, other columns are
+    ignored, and an empty table stays empty.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts)
     return sequences.select(
