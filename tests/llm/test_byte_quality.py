@@ -80,7 +80,8 @@ def test_the_gradient_matches_finite_differences(layer):
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     slope = (getattr(network.gradient(texts, labels), layer) * step).sum()
-    assert (loss(weights + step) - loss(weights - step)) / 2 == pytest.approx(slope, rel=1e-4, abs=0)
+    change = (loss(weights + step) - loss(weights - step)) / 2
+    assert change == pytest.approx(slope, rel=1e-4, abs=0)
 
 
 def junk(number):
@@ -135,7 +136,7 @@ def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
     scores = jobs.byte_quality_scores(spark, str(data_root / "sf0.1")).toPandas()
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]
     assert (scores.predicted == (scores.score >= 0.3)).all()
-    held_out = scores[scores.held_out].merge(pd.read_parquet(data_root / "sf0.1" / "labels.parquet"))
-    bad, good = held_out.groupby("quality").predicted.mean()
+    labels = pd.read_parquet(data_root / "sf0.1" / "labels.parquet")
+    bad, good = scores[scores.held_out].merge(labels).groupby("quality").predicted.mean()
     assert bad <= 0.07
     assert good >= 0.99

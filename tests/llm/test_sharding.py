@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, assert_others_untouched, documents, odd_documents, plan_of
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_others_untouched,
+    documents,
+    in_any_order,
+    odd_documents,
+    plan_of,
+)
 from tests.support import frame, values
 from wakeline.llm.sharding import assign_shards, hilbert_index, write_shards
 
@@ -35,6 +42,43 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
     assert (cubes == cubes[:, :1]).all()
 
 
+def plain_curve(bits):
+    """The cells of a square in order: four smaller curves, the outer two flipped on a diagonal."""
+    if not bits:
+        return [(0, 0)]
+    half, inner = 1 << (bits - 1), plain_curve(bits - 1)
+    return [
+        *((y, x) for x, y in inner),
+        *((x, y + half) for x, y in inner),
+        *((x + half, y + half) for x, y in inner),
+        *((2 * half - 1 - y, half - 1 - x) for x, y in inner),
+    ]
+
+
+def plain_cells(column, bits):
+    def cell(value):
+        n_lower = sum(other is None or other < value for other in column)
+        return ((2 * n_lower + column.count(value)) << bits) // (2 * len(column))
+
+    return [0 if value is None else cell(value) for value in column]
+
+
+def test_shards_are_the_even_cuts_of_a_plain_sort_by_ranks_on_the_curve(spark):
+    chance, n_rows, bits = random.Random(3), 203, 4
+    sources = chance.choices([None, "hot", "hot", "hot", *"abcxyz"], k=n_rows)
+    sizes = [int(chance.paretovariate(0.5)) for _ in range(n_rows)]
+    cells = zip(plain_cells(sources, bits), plain_cells(sizes, bits))
+    indices = map(plain_curve(bits).index, cells)
+    shards = [(2 * rank + 1) * 7 // (2 * n_rows) for rank in range(n_rows)]
+    expected = [
+        (index, doc_id, shards[rank], rank - shards.index(shards[rank]))
+        for rank, (index, doc_id) in enumerate(sorted(zip(indices, range(n_rows))))
+    ]
+    table = frame(spark, zip(range(n_rows), sources, sizes), "doc_id int, source string, size long")
+    sharded = assign_shards(table, ["source", "size"], 7, bits=bits)
+    assert values(sharded, "curve_index", "doc_id", "shard", "slot") == expected
+
+
 def test_a_hot_cell_is_cut_into_even_runs_of_the_curve(spark, either_path):
     chance = random.Random(0)
     rows = [(1, "hot", 5.0)] * 20
@@ -77,3 +121,12 @@ def test_odd_rows_and_empty_tables(spark):
     assert list(shard_sizes(sharded.collect()).values()) == [1] * len(ODD_ROWS)
     assert_others_untouched(sharded, "shard", "slot")
     assert assign_shards(documents(spark, []), ["text"], 24).collect() == []
+
+
+def test_null_metadata_is_written_and_an_empty_table_leaves_no_shard(spark, tmp_path):
+    write_shards(odd_documents(spark), f"{tmp_path}/odd", ["lang", "doc_id"], 3)
+    stored = spark.read.parquet(f"{tmp_path}/odd")
+    assert in_any_order(stored.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
+    assert_others_untouched(stored, "shard")
+    write_shards(documents(spark, []), f"{tmp_path}/empty", ["doc_id"], 3)
+    assert not list(tmp_path.glob("empty/shard=*"))

@@ -29,7 +29,11 @@ def plain_words(text):
     return [re.sub("[A-Z]+", lambda found: found[0].lower(), run) for run in runs]
 
 
-def plain_variants(occurrences, near_words=lambda word, words: [w for w in words if is_near(w, word)]):
+def near_among(word, words):
+    return [other for other in words if is_near(other, word)]
+
+
+def plain_variants(occurrences, near_words=near_among):
     counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= 6 and n >= 5}
     near, forms = {word: near_words(word, counts) for word in counts}, {}
     for word, others in near.items():

@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from wakeline.llm.batches import Ragged
 from wakeline.llm.training import sigmoid
@@ -27,7 +28,7 @@ WEIGHT_STEP = 2**-8
 
 
 class Chunks(NamedTuple):
-    """The ``data`` of the chunks of some texts. Text ``i`` has ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The chunks of some texts. Text ``i`` has rows ``bounds[i]`` to ``bounds[i + 1]``."""
 
     data: np.ndarray
     bounds: np.ndarray
@@ -41,7 +42,7 @@ class Chunks(NamedTuple):
         latest = np.maximum(lengths - CHUNK, 0)[owners]
         starts = np.minimum((np.arange(bounds[-1]) - bounds[owners]) * STRIDE, latest)
         padded = np.append(texts.values, np.full(CHUNK, PADDING, np.uint8))
-        data = np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[texts.bounds[owners] + starts]
+        data = sliding_window_view(padded, CHUNK)[texts.bounds[owners] + starts]
         data[np.arange(CHUNK) >= lengths[owners, None]] = PADDING
         return cls(data, bounds)
 

@@ -1,9 +1,9 @@
 """A quality classifier that reads raw bytes, and so needs no tokenizer, word list or language.
 
-The network of :mod:`wakeline.llm.byte_network` is trained by local descent with averaging. A bounded
-sample of the labelled documents is dealt into shards once. In each sweep, every shard's task
-improves the current weights on its own documents, and the results are averaged. Only weights, some
-twenty kilobytes for each shard, ever leave the tasks. Scoring is one pass without a shuffle.
+The network of :mod:`wakeline.llm.byte_network` is trained by local descent with averaging. A
+bounded sample of the labelled documents is dealt into shards once. In each sweep, every shard's
+task improves the current weights on its own documents, and the results are averaged. Only weights,
+some twenty kilobytes for each shard, ever leave the tasks. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations

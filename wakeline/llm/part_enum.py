@@ -1,10 +1,10 @@
 """Finding all pairs of words that differ by one inserted, deleted or replaced letter, in Spark SQL.
 
-A word's letters form a binary vector, with a dimension for the first ``a``, one for the second ``a``
-and so on. A replacement flips two of its bits and an insertion one. PartEnum (Arasu, Ganti and
-Kaushik, 2006) *partitions* the dimensions and *enumerates* the ways to leave two parts out. What
-remains is hashed into a *signature*, so vectors within Hamming distance two share at least one. An
-equi-join on the signatures gives the candidates, and their edit distance is verified.
+A word's letters form a binary vector, with a dimension for the first ``a``, one for the second and
+so on. A replacement flips two of its bits and an insertion one. PartEnum (Arasu, Ganti and Kaushik,
+2006) *partitions* the dimensions and *enumerates* the ways to leave two parts out. What remains is
+hashed into a *signature*, so vectors within Hamming distance two share at least one. An equi-join
+on the signatures gives the candidates, and their edit distance is verified.
 
 Signatures ignore the order of letters, so anagrams can crowd a bucket without limit. Such a bucket
 is split exactly: the edit lies in one half of the word, so the other half joins the key. Halving

@@ -151,6 +151,8 @@ def write_shards(
 
     The cuts are found from the named columns alone, so the others are shuffled just once. A large
     shard has several files, each a run of the curve. Rows that tie entirely are never cut apart.
+    Null is the lowest value of a dimension, an input column ``shard`` is replaced, and an empty
+    table gives a folder without shards.
     """
     named = dict.fromkeys((*dimensions, *ties, *([weight] if weight else [])))
     narrow = materialize(rows.select(*named))

@@ -97,14 +97,14 @@ def fit_whitening(
     """Fit to all distinct vectors that are not null and have only finite entries.
 
     A vector shorter than the longest counts as zero in the dimensions that it lacks, and an entry
-    beyond 64 bits as the nearest one within them. Directions in which the vectors do not vary cannot
-    be whitened and are left out, so no vectors, or only equal ones, give no components.
+    beyond 64 bits as the nearest one within them. Directions in which the vectors do not vary
+    cannot be whitened and are left out, so no vectors, or only equal ones, give no components.
 
     Raises:
         ValueError: A vector has more than ``MAX_DIMENSIONS`` entries.
     """
-    distinct = rows.where(_is_usable(vector)).select(_quantised(vector, scale).alias("x")).distinct()
-    distinct, (n, width) = materialize_counting(distinct, F.count("*"), F.max(F.size("x")))
+    whole = rows.where(_is_usable(vector)).select(_quantised(vector, scale).alias("x"))
+    distinct, (n, width) = materialize_counting(whole.distinct(), F.count("*"), F.max(F.size("x")))
     if width > MAX_DIMENSIONS:
         raise ValueError(f"cannot whiten {width} dimensions; the limit is {MAX_DIMENSIONS}")
     if not width:
