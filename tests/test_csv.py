@@ -224,6 +224,13 @@ def test_other_columns_of_drops_are_matched_by_name(spark, tmp_path):
     ]
 
 
+def test_more_header_names_than_a_table_can_have_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "MAX_COLUMNS", 2)
+    (tmp_path / "a.csv").write_text("shipid,t,lon,lat,a,b,c\n7,1,0,0,1,2,3\n")
+    with pytest.raises(ValueError, match="too many"):
+        feed.load_lines(drops.read_drops(spark, str(tmp_path)), other_columns=True)
+
+
 def test_one_file_is_restored_from_ranges_written_in_parallel(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_table, "new_folder", lambda *_: str(tmp_path / "parts"), raising=False)
     records = [(3 * n, f'{n},"é\n{n}"' if n % 7 else "") for n in range(25_000)]
