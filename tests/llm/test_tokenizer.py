@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from string import punctuation, whitespace
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,16 @@ from wakeline.llm import segments
 from wakeline.llm.batches import CHUNK_BYTES, text_chunks
 from wakeline.llm.tokenizer import TokenEncoder, tokenizer_file
 
+# Letters whose case or composition is irregular, and special tokens in both cases.
+AWKWARD = ["É", "é", "e\u0301", "İ", "ß", "ΟΔΟΣ", "\u212a", "J\u030c", "한", "\u1112\u1161", "ǅ"]
+AWKWARD += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "</s>", "</S>", "<mask>", "'S"]
+SPELLINGS = st.lists(
+    st.sampled_from(["the", "The", "THE", "a", "Word", "7", *AWKWARD])
+    | st.sampled_from(whitespace)
+    | st.sampled_from(punctuation),
+    max_size=30,
+).map("".join)
+
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both(request):
@@ -33,6 +44,27 @@ def test_words_give_the_ids_of_the_whole_text(both, texts):
     check(*both, texts)
 
 
+@THOROUGH
+@given(texts=st.lists(SPELLINGS, max_size=4))
+def test_case_and_signs_give_the_ids_of_the_whole_text(both, texts):
+    check(*both, texts)
+
+
+def test_the_spellings_of_a_word_are_encoded_once_where_they_mean_the_same(both, monkeypatch):
+    encoder, library = both
+    asked, encode = [], encoder.encode_segments
+    monkeypatch.setattr(encoder, "encode_segments", lambda new: asked.extend(new) or encode(new))
+    check(encoder, library, ["Quayside quayside!! QUAYSIDE\nquayside$$ quayside"])
+    assert encoder.folds_words == (library.normalizer is not None)
+    assert sum("quayside" in word.lower() for word in asked) == (1 if encoder.folds_words else 4)
+
+
+def test_an_added_word_keeps_its_case():
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    library.add_special_tokens(["STOP"])
+    check(TokenEncoder(library.to_str()), library, ["STOP", "stop", "nonSTOP Stop"])
+
+
 def test_a_full_memo_changes_no_result(both, monkeypatch):
     monkeypatch.setattr(segments, "MEMO_BYTES", 500)
     for seed in range(4):

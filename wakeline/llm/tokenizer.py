@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, compress, product
 from pathlib import Path
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from wakeline.llm.batches import PerWorker, Ragged
-from wakeline.llm.segments import SegmentEncoder, is_space, is_stop
+from wakeline.llm.segments import SegmentEncoder, is_space
 
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Signs that end a word. The two left out may belong to it.
+SIGNS = frozenset(punctuation) - set("'_")
 # Shows up tokenizers that add prefixes, strip ends or merge across white space.
 PROBE = " One of the  words,\tin 12 345 lines.\nIt's here:\n\n  and\r\nthere ! \n"
 # A noncharacter. As an added token it lets one call encode many segments independently.
@@ -31,6 +36,8 @@ class TokenEncoder(SegmentEncoder):
     """Gives the library's ids for whole texts, without added special tokens or truncation.
 
     Tokenizers that split into words first are run on distinct words only; others on whole texts.
+    If they also ignore case and white space, the spellings of a word count as one, and a word of
+    ASCII letters goes straight to the model, which takes a third of the time.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,7 +53,10 @@ class TokenEncoder(SegmentEncoder):
 
         self._opens_word = np.arange(256) > 0x20
         self._opens_word[[*WIDE_SPACE_LEADS, *(token.encode()[0] for token in added)]] = False
-        probe = PROBE + "".join(f"a {token} b" for token in added)
+        signs = sorted(SIGNS.difference(*added))
+        self._ends_word = np.isin(np.arange(256), list(map(ord, signs)))
+        self.folds_words = self._ignores_case_and_space(added)
+        probe = PROBE + "".join(f"a {token} b" for token in added) + "word".join(signs)
         by_words = super().encode(pa.array([probe])).values.tolist()
         self.splits_words = by_words == _ids(self._separating, probe)
 
@@ -66,14 +76,16 @@ class TokenEncoder(SegmentEncoder):
         return Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
     def cuts(self, texts: Ragged) -> np.ndarray:
-        """Cut between a letter and a stop, and before the last white space ahead of a word."""
+        """Cut between a letter and a sign, and before the last white space ahead of a word."""
         data = texts.values
         cuts = np.zeros(len(data), dtype=bool)
         spaces = np.flatnonzero(is_space(data[:-1]))
         cuts[spaces] = self._opens_word[data[spaces + 1]]
         cuts[texts.bounds[texts.bounds > 0] - 1] = False
-        lowered = data[:-1] | 0x20
-        cuts[1:] |= is_stop(data[1:]) & (lowered >= ord("a")) & (lowered <= ord("z"))
+        lowered = data | 0x20
+        is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] > 0x20)) + 1
+        cuts[after_letters] = self._ends_word[data[after_letters]]
         return cuts
 
     def encode_segment(self, segment: str) -> list[int]:
@@ -81,6 +93,35 @@ class TokenEncoder(SegmentEncoder):
         return _ids(self._plain, segment)
 
     def encode_segments(self, segments: list[str]) -> Ragged:
+        if not self.folds_words:
+            return self._encode_together(segments)
+        is_bare = np.array([segment.isascii() and segment.isalpha() for segment in segments], bool)
+        bare = pa.array(self._model_ids(compress(segments, is_bare)), pa.list_(pa.int32()))
+        others = self._encode_together(list(compress(segments, ~is_bare))).to_arrow()
+        places = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
+        merged = pa.concat_arrays([bare, others]).take(places)
+        return Ragged(merged.values.to_numpy(), merged.offsets.to_numpy())
+
+    def _recall(self, segments: pa.StringArray) -> pa.BinaryArray:
+        if not self.folds_words:
+            return super()._recall(segments)
+        words = pc.ascii_lower(pc.ascii_ltrim_whitespace(segments))
+        folded = pc.if_else(pc.utf8_is_alpha(words), words, segments).dictionary_encode()
+        return super()._recall(folded.dictionary).take(folded.indices)
+
+    def _ignores_case_and_space(self, added: list[str]) -> bool:
+        """Whether the model gets a word in lower case and without the white space before it."""
+        if any(token.isspace() or token.strip().isalpha() for token in added):
+            return False
+        spellings = list(map("".join, product(["", *whitespace], ["a", "The", ascii_letters])))
+        expected = [_ids(self._separating, spelling) for spelling in spellings]
+        return self._model_ids(map(str.lstrip, spellings)) == expected
+
+    def _model_ids(self, words: Iterable[str]) -> list[list[int]]:
+        tokenize = self._separating.model.tokenize
+        return [[token.id for token in tokenize(word.lower())] for word in words]
+
+    def _encode_together(self, segments: list[str]) -> Ragged:
         starts = range(0, len(segments), SEGMENTS_PER_CALL)
         calls = (SEPARATOR.join([*segments[at : at + SEGMENTS_PER_CALL], ""]) for at in starts)
         ids = np.fromiter(chain.from_iterable(_ids(self._separating, c) for c in calls), np.int32)
