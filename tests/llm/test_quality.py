@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from functools import reduce
 from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -42,6 +44,30 @@ def measures(text):
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def hashed_ngrams(text):
+    """The value of each feature that a text has, worked out one n-gram at a time."""
+    words, found = WORD.findall(text), {}
+    pairs = zip(["", *words], words)
+    spelt = [1 if word == last else xxhash.xxh32_intdigest(word.encode()) for last, word in pairs]
+    for symbols, orders, first in ((spelt, (1, 2), 0), ([*map(ord, text)], (3, 4), 2**17)):
+        grams = [symbols[at : at + n] for n in orders for at in range(len(symbols) - n + 1)]
+        hashes = (reduce(lambda h, s: (h + s) * 0x9E3779B1 % 2**32, gram, 0) for gram in grams)
+        counts = Counter(first + value // 2**15 for value in hashes)
+        found |= {feature: (n / len(grams)) ** 0.5 for feature, n in counts.items()}
+    return found
+
+
+def newton_weights(design, targets, ridge=1e-4):
+    """The exact optimum of the ridge regression, sought as a combination of its rows."""
+    products, shares = design @ design.T, np.zeros(len(design))
+    for _ in range(30):
+        chances = sigmoid(products @ shares)
+        slopes = (chances * (1 - chances))[:, None] * products / len(design)
+        error = (chances - targets) / len(design) + ridge * shares
+        shares -= np.linalg.solve(slopes + ridge * np.eye(len(design)), error)
+    return design.T @ shares
+
+
 def sample_text(doc_id):
     """Every fourth document is deliberately spoiled, in a way that the fixed rules let pass."""
     text = prose(doc_id, random.Random(doc_id).randrange(25, 200))
@@ -86,6 +112,32 @@ def test_features_do_not_depend_on_the_windows_in_which_they_are_counted(texts,
         assert margins() == whole
 
 
+@THOROUGH
+@given(st.lists(TRICKY_TEXTS | REPETITIVE.map("".join), min_size=1, max_size=4))
+def test_features_are_the_hashed_ngrams_of_their_definition(texts):
+    array, actual = pa.array(texts, pa.string()), [{} for _ in texts]
+    for features, shares in NgramFeatures.of(array, Words.of(array)):
+        for row, feature, share in zip(features.row_numbers(), features.values.tolist(), shares):
+            actual[row][feature] = share
+    assert actual == [pytest.approx(hashed_ngrams(text)) for text in texts]
+
+
+def test_the_fit_is_the_mean_of_the_exact_fits_of_its_folds(spark):
+    ids = sorted(range(100, 140), key=lambda doc_id: doc_id % 4 > 0)
+    rows = [hashed_ngrams(sample_text(doc_id)) | {N_FEATURES: 1.0} for doc_id in ids]
+    used = sorted(set().union(*rows))
+    design = np.array([[row.get(feature, 0.0) for feature in used] for row in rows])
+    good, folds = np.array(ids) % 4 > 0, np.arange(len(ids)) % 4
+    fits = np.array([newton_weights(design[folds != n], good[folds != n]) for n in range(4)])
+    unseen = Calibration.fit((design * fits[folds]).sum(axis=1), good)
+
+    docs = documents(spark, [(doc_id, sample_text(doc_id)) for doc_id in ids])
+    fitted = fit_quality_model(docs, frame(spark, list(zip(ids, map(int, good))), LABELS))
+    assert fitted.weights[used] == pytest.approx(fits.mean(axis=0), abs=2e-3)
+    assert not np.delete(fitted.weights, used).any()
+    assert vars(fitted.calibration) == pytest.approx(vars(unseen), abs=1e-2)
+
+
 def test_colliding_hashes_do_not_make_repeats():
     texts = [prose(1, 200), f"{prose(2, 30)} {prose(1, 50)} {prose(2, 30)}"]
     array = pa.array(texts)
