@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +61,10 @@ TRACKS = st.lists(
 )
 
 
+@pytest.mark.parametrize("busy_rows", [1, 3, 1000], ids=["rounds", "mixed", "stack"])
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(TRACKS.map(as_track), min_size=1, max_size=3), st.integers(1, 50))
-def test_batches_of_any_size_give_the_rounds_of_the_definition(tracks, batch_rows):
+def test_batches_of_any_size_give_the_rounds_of_the_definition(busy_rows, tracks, batch_rows):
     points = [(vessel, t, x) for vessel, track in enumerate(tracks) for t, x in track]
     table = pa.Table.from_pylist(
         [
@@ -72,7 +74,8 @@ def test_batches_of_any_size_give_the_rounds_of_the_definition(tracks, batch_row
     )
     actual, memories = [], [None, None]
     for batch in table.to_batches(batch_rows):
-        solved, memories = solve_batch(batch, ["id"], [FAST, SLOW], memories)
+        with patch("wakeline.operators.speed_filter.BUSY_ROWS", busy_rows):
+            solved, memories = solve_batch(batch, ["id"], [FAST, SLOW], memories)
         actual += zip(*(solved[f"{rule.name}_round"].to_pylist() for rule in (FAST, SLOW)))
     assert actual == [rounds for track in tracks for rounds in expected_rounds(track)]
 
@@ -93,16 +96,21 @@ def test_the_work_does_not_grow_with_the_rounds(monkeypatch, n_rounds):
         test = make_test(*arguments)
         return lambda *step: steps.append(step) or test(*step)
 
+    played, play = [], SpeedRule._test_steps
     monkeypatch.setattr(SpeedRule, "_offending_speed", counting)
+    monkeypatch.setattr(SpeedRule, "_test_steps", lambda *step: played.append(1) or play(*step))
     # Tracks with a wrong first report, which costs one of the others in each round.
     vessels, places = np.divmod(np.arange(30_000), n_rounds + 1)
     x = np.where(places == 0, 1e9, 0.0)
     _, rounds, *_ = solved(SpeedRule("ok", 25, leg_gap=1e6), id=vessels, x=x, y=0 * x)
     assert max(rounds) == n_rounds
-    assert len(steps) <= len(x)
+    assert len(steps) <= (len(x) if n_rounds > 30 else 0)
+    assert len(played) <= 31
 
 
-def test_later_rounds_measure_great_circles_against_each_rows_own_limit():
+@pytest.mark.parametrize("busy_rows", [1, 32, 1000], ids=["rounds", "mixed", "stack"])
+def test_later_rounds_measure_great_circles_against_each_rows_own_limit(monkeypatch, busy_rows):
+    monkeypatch.setattr("wakeline.operators.speed_filter.BUSY_ROWS", busy_rows)
     chance = np.random.default_rng(2)
     lon = chance.choice([179.9995, -179.9999, -179.997, 179.99], 300)
     lat, limits = 60 + chance.random(300) / 5000, chance.choice([20, 40], 300)

@@ -8,10 +8,12 @@ with the last kept report gives these rows.
 A report's fate depends only on the fates of the reports in the ``leg_gap`` seconds before it.
 That makes the filter a forward recurrence: one pass over the data, however many rounds it takes.
 
-The rounds are never played. In round 1 a report meets the report just before it. If it passes, it
-meets the next one only in the round after that report has gone, and so on: the reports that it can
-meet are those that outlast all later ones. They form a stack, with the last survivor at the bottom.
-Whatever a report passes is popped for good, so there are at most two comparisons per report.
+A round is played, on whole arrays, only while each drops a fixed share of the reports, so all such
+rounds together take linear time. The long tail of rounds is never played. A report that passes its
+predecessor meets the next one only in the round after that report has gone, and so on: the reports
+that it can meet are those that outlast all later ones. They form a stack, with the last survivor at
+the bottom. Whatever a report passes is popped for good, so there are at most two comparisons per
+report.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,9 @@ from wakeline.settings import DEFAULT_SETTINGS, LEG_GAP, CleaningSettings, Metri
 
 CLOCK = ("_seconds", "_nanos")
 _NEVER = np.iinfo(np.int32).max
+# Another round is played if the last dropped so many rows and this share. Both affect speed alone.
+BUSY_ROWS = 32
+BUSY_SHARE = 1 / 400
 
 Places = np.ndarray | slice | int
 # The speed of the step between two rows if it breaks the limit, and otherwise None.
@@ -73,19 +79,18 @@ class SpeedRule(Recurrence):
         }
 
     def fill(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> None:
-        """Test all neighbours at once, and then only the rows that follow a dropped one."""
-        survives, drop_round, against, drop_speed = (rows[name] for name in self.outputs)
-        offends, speed = self._test_neighbours(rows, group)
-        before = np.flatnonzero(offends & ~settled[1:])
-        drop_round[before + 1], drop_speed[before + 1] = 1, speed[before]
-        against[before + 1] = rows["row_id"][before]
-
-        undecided = np.append(~settled & (drop_round == 0), False)
-        if later := _later_drops(drop_round, undecided, self._offending_speed(rows, group)):
-            dropped, rounds, met, speeds = map(list, zip(*later))
-            drop_round[dropped], drop_speed[dropped] = rounds, speeds
-            against[dropped] = rows["row_id"][met]
-        survives[:] = drop_round == 0
+        """Play the busy rounds, and then visit only the rows that follow a dropped one."""
+        remaining = self._play_busy_rounds(rows, group, settled)
+        drop_round = rows[f"{self.name}_round"]
+        known = drop_round[remaining]
+        if known.any():
+            undecided = np.append(~settled[remaining] & (known == 0), False)
+            rest = {name: rows[name][remaining] for name in self.inputs}
+            test = self._offending_speed(rest, group[remaining])
+            if later := _later_drops(known, undecided, test):
+                dropped, rounds, met, speeds = map(np.array, zip(*later))
+                self._drop(rows, remaining[dropped], rounds, remaining[met], speeds)
+        rows[self.name][:] = drop_round == 0
 
     def remember(self, rows: Arrays) -> np.ndarray:
         """The recent rows that outlast all later ones; no other becomes a predecessor again."""
@@ -94,16 +99,39 @@ class SpeedRule(Recurrence):
         longest_after = np.append(np.maximum.accumulate(lifetime[::-1])[::-1][1:], 0)
         return recent[lifetime > longest_after]
 
-    def _test_neighbours(self, rows: Arrays, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which steps from one row to the next break the limit, and their speeds."""
+    def _play_busy_rounds(self, rows: Arrays, group: np.ndarray, settled: np.ndarray) -> np.ndarray:
+        """Play rounds until one drops few rows. Returns the rows that entered that round."""
+        places = remaining = np.arange(len(group))
         start, end = slice(-1), slice(1, None)
+        for number in count(1):
+            offends, speed = self._test_steps(rows, group, start, end)
+            failed = np.flatnonzero(offends & ~settled[end])
+            self._drop(rows, places[end][failed], number, places[start][failed], speed[failed])
+            goes = rows[f"{self.name}_round"][remaining] == number
+            if np.count_nonzero(goes) < max(BUSY_ROWS, BUSY_SHARE * len(remaining)):
+                return remaining
+            remaining, moved_up = remaining[~goes], np.append(False, goes[:-1])[~goes]
+            new_steps = np.flatnonzero(moved_up[1:])
+            start, end = remaining[new_steps], remaining[new_steps + 1]
+
+    def _drop(
+        self, rows: Arrays, dropped: Places, when: np.ndarray | int, met: Places, speed: np.ndarray
+    ) -> None:
+        _, drop_round, against, drop_speed = (rows[name] for name in self.outputs)
+        drop_round[dropped], drop_speed[dropped] = when, speed
+        against[dropped] = rows["row_id"][met]
+
+    def _test_steps(
+        self, rows: Arrays, group: np.ndarray, start: Places, end: Places
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which steps between pairs of rows break the limit, and their speeds."""
         seconds = seconds_between(rows, start, end)
         tested = (group[start] == group[end]) & (seconds <= self.leg_gap)
         with np.errstate(all="ignore"):
             if self.metric == "haversine":
                 speed = metres_between(rows, start, end) / seconds
             else:
-                dx, dy = np.diff(rows["x"]), np.diff(rows["y"])
+                dx, dy = (rows[axis][end] - rows[axis][start] for axis in ("x", "y"))
                 speed = np.sqrt(dx * dx + dy * dy) / seconds
         limit = rows[self.limit][end] if isinstance(self.limit, str) else self.limit
         return tested & (speed < limit if self.is_minimum else speed > limit), speed
