@@ -12,6 +12,7 @@ from tests.support import values
 from tests.test_run import written_rows
 from wakeline import CsvFile, run_cleaning
 from wakeline.__main__ import main
+from wakeline.scaling.skew import MAX_GROUP_ROWS
 from wakeline.session import session_settings
 from wakeline.sources.csv_records import Dialect, read_records
 from wakeline.sources.versions import VersionedFolder
@@ -45,8 +46,15 @@ def recovered(spark, path):
     return [records[number] for number in range(len(records))]
 
 
-@pytest.mark.parametrize(("split_bytes", "batch_rows"), [("100000", "3"), ("47", "1000")])
-def test_splits_of_any_size_recover_as_one_reader_would(spark, tmp_path, split_bytes, batch_rows):
+@pytest.mark.parametrize(
+    ("split_bytes", "batch_rows", "broadcast_rows"),
+    [("100000", "3", 1000), ("47", "1000", 1000), ("47", "3", 0)],
+    ids=["whole files", "tiny splits", "too many splits to broadcast"],
+)
+def test_splits_of_any_size_recover_as_one_reader_would(
+    spark, tmp_path, monkeypatch, split_bytes, batch_rows, broadcast_rows
+):
+    monkeypatch.setattr("wakeline.scaling.skew.MAX_BROADCAST_ROWS", broadcast_rows)
     chance, expected = random.Random(8), []
     notes = ["plain"] * 8 + ['"a, b"', '"two\nlines"', '"x\n\n9,""y"""', '""', '",z"']
     notes += ['"cut', '"cut ""', '"cut, too']
@@ -59,6 +67,7 @@ def test_splits_of_any_size_recover_as_one_reader_would(spark, tmp_path, split_b
     tiny = {
         "spark.sql.files.maxPartitionBytes": split_bytes,
         "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+        MAX_GROUP_ROWS: str(max(broadcast_rows, 8)),
     }
     with session_settings(spark, tiny):
         actual = recovered(spark, tmp_path)

@@ -2,8 +2,9 @@
 
 Spark's own ``multiLine`` reader gives a whole file to one task. Here files are read in splits, as
 plain lines. A first pass tells for each split how many records it opens and whether it ends inside
-quotes, both for starting outside and for starting inside them. Chaining those few numbers gives
-every split its true start, and a second pass then numbers the records without a shuffle.
+quotes, both for starting outside and for starting inside them. Chaining those few numbers, file by
+file, gives a table with every split's true start, and a second pass then numbers the records. It
+needs no shuffle unless that table is too large to broadcast.
 
 A quote that is never closed would swallow the records after it, and turn all later quotes inside
 out. *Recovery* therefore lets a value span lines only if the rest of its record is well-formed:
@@ -23,10 +24,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.scaling.look_ahead import LookAhead
+from wakeline.scaling.ordered import with_offsets
+from wakeline.scaling.skew import Lookup
 from wakeline.scaling.sorted_pass import PLACE, Batches, Tables, group_numbers, map_in_order
 from wakeline.scaling.workspace import materialize, materialize_counting
 from wakeline.session import session_settings
@@ -34,11 +38,27 @@ from wakeline.session import session_settings
 Split = tuple[str, int]
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLIT = ["path", "block"]
 _FLAGS = ("is_blank", "from_outside", "from_inside", "breaks")
 _SUMMARY = (
     "path string, block bigint, header string, breaks_first boolean, "
     "n_opened array<array<bigint>>, ends_inside array<array<boolean>>"
 )
+_CHAINED = pa.schema(
+    {
+        "path": pa.string(),
+        "block": pa.int64(),
+        "inside": pa.bool_(),
+        "breaks_later": pa.bool_(),
+        "opened_before": pa.int64(),
+        "n_records": pa.int64(),
+        "header": pa.string(),
+        "names": pa.list_(pa.string()),
+        "fault": pa.string(),
+    }
+)
+# What a split needs to know of the others.
+_START = ("inside", "last_number", "first_of_file", "breaks_later")
 _NUMBERED = {"number": pa.int64(), "is_whole": pa.bool_(), "is_unclosed": pa.bool_()}
 
 
@@ -58,15 +78,6 @@ class Records(NamedTuple):
     n_unclosed: int
 
 
-class _Start(NamedTuple):
-    """What a split needs to know of the others."""
-
-    inside: bool
-    last_number: int
-    first_of_file: int
-    breaks_later: bool
-
-
 @dataclass(frozen=True)
 class Dialect:
     """How files are written. ``parsing`` holds further options for Spark's CSV parser."""
@@ -141,15 +152,14 @@ def read_records(
         lines = _scan(spark, path, dialect, recover)
         first_split = F.when(F.col("block") == 0, F.col("line"))
         summaries = lines.withColumn("line", first_split).mapInArrow(_summarize, _SUMMARY)
-        # One short entry per split: less than Spark itself holds to plan the scan.
-        names, starts = _chain(summaries.collect(), dialect, recover)
-        shared_starts = spark.sparkContext.broadcast(starts)
-        numbered = map_in_order(
-            lines,
-            ["path", "block", *_FLAGS],
-            lambda tables: _number(tables, shared_starts.value),
-            _NUMBERED,
+        splits = materialize(
+            summaries.groupBy("path").applyInArrow(
+                lambda of_file: _chain(of_file, dialect), from_arrow_schema(_CHAINED)
+            )
         )
+        names = _common_header(splits, dialect, recover)
+        started = _with_starts(lines, splits)
+        numbered = map_in_order(started, [*_SPLIT, *_START, *_FLAGS], _number, _NUMBERED)
         is_whole, is_unclosed = F.col("is_whole"), F.col("is_unclosed")
         fragment = F.struct("block", F.monotonically_increasing_id().alias("place"), "line")
         parsed = numbered.select(
@@ -222,10 +232,10 @@ def _with_dooms(pieces: Tables) -> Tables:
 def _by_split(batches: Batches | Tables) -> Iterator[tuple[Split, Tables]]:
     def pieces() -> Iterator[tuple[Split, pa.Table]]:
         for lines in map(pa.table, batches):
-            starts = np.flatnonzero(np.diff(group_numbers(lines, ["path", "block"]), prepend=-1))
+            starts = np.flatnonzero(np.diff(group_numbers(lines, _SPLIT), prepend=-1))
             for start, end in pairwise([*starts.tolist(), len(lines)]):
                 split = lines["path"][start].as_py(), lines["block"][start].as_py()
-                yield split, lines[start:end].drop_columns(["path", "block"])
+                yield split, lines[start:end].drop_columns(_SPLIT)
 
     for split, found in groupby(pieces(), itemgetter(0)):
         yield split, map(itemgetter(1), found)
@@ -288,36 +298,62 @@ def _first_record(lines: pa.Table) -> str | None:
     return "\n".join(lines["line"][first : last + 1].to_pylist()) if opens.any() else None
 
 
-def _chain(
-    summaries: list[Row], dialect: Dialect, recover: bool
-) -> tuple[list[str], dict[Split, _Start]]:
-    """The header, and how each split starts."""
-    names, starts, n_records = None, {}, 0
-    for path, found in groupby(sorted(summaries, key=itemgetter(0, 1)), itemgetter(0)):
-        splits, verdicts = list(found), [True]
-        for split in splits[:0:-1]:
-            verdicts.append(verdicts[-1] if split.breaks_first is None else split.breaks_first)
-        inside, n_opened = False, 0
-        for split, later in zip(splits, reversed(verdicts)):
-            if split.header is not None:
-                names = names or dialect.split_header(split.header, strict=recover)
-                if names != dialect.split_header(split.header):
-                    raise ValueError(f"the header of {path} differs from {names}")
-            starts[path, split.block] = _Start(inside, n_records + n_opened - 2, n_records, later)
-            n_opened += split.n_opened[later][inside]
-            inside = split.ends_inside[later][inside]
-        if inside:
-            raise ValueError(f"{path} ends inside a quoted value; recovery would load the rest")
-        n_records += max(n_opened - 1, 0)
-    if names is None:
-        raise ValueError("the CSV input has no header")
-    return names, starts
-
-
-def _number(tables: Tables, starts: dict[Split, _Start]) -> Tables:
-    for split, pieces in _by_split(tables):
-        inside, last_number, first_of_file, breaks_later = starts[split]
-        for lines in _with_dooms(pieces):
+def _chain(summaries: pa.Table, dialect: Dialect) -> pa.Table:
+    """How each split of one file starts. The last also has what is known of the whole file."""
+    splits, verdicts = summaries.sort_by("block").to_pylist(), [True]
+    for split in splits[:0:-1]:
+        verdicts.append(verdicts[-1] if split["breaks_first"] is None else split["breaks_first"])
+    chained, inside, n_opened = [], False, 0
+    for split, later in zip(splits, reversed(verdicts)):
+        start = {"inside": inside, "breaks_later": later, "opened_before": n_opened, "n_records": 0}
+        chained.append({name: split[name] for name in _SPLIT} | start)
+        n_opened += split["n_opened"][later][inside]
+        inside = split["ends_inside"][later][inside]
+
+    whole, header = chained[-1], splits[0]["header"]
+    whole.update(n_records=max(n_opened - 1, 0), header=header)
+    if inside:
+        whole["fault"] = f"{whole['path']} ends inside a quoted value; recovery would load the rest"
+    try:
+        whole["names"] = None if header is None else dialect.split_header(header)
+    except ValueError as error:
+        whole["fault"] = str(error)
+    return pa.Table.from_pylist(chained, _CHAINED)
+
+
+def _common_header(splits: DataFrame, dialect: Dialect, strict: bool) -> list[str]:
+    """The names that all files have, provided that none has a fault. One row is fetched."""
+    headed = F.when(F.col("names").isNotNull(), F.struct("names", "path", "header"))
+    fault, lowest, highest = splits.agg(F.min("fault"), F.min(headed), F.max(headed)).first()
+    if fault or not lowest:
+        raise ValueError(fault or "the CSV input has no header")
+    names = dialect.split_header(lowest.header, strict)
+    if names != highest.names:
+        raise ValueError(f"the header of {highest.path} differs from {names} in {lowest.path}")
+    return names
+
+
+def _with_starts(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add the ``_START`` of its split to each line. Every split stays together and in order."""
+    placed = with_offsets(splits, _SPLIT, first_of_file=F.col("n_records"))
+    placed = placed.withColumn("last_number", F.col("first_of_file") + F.col("opened_before") - 2)
+    starts = Lookup.of(placed.select(*_SPLIT, *_START), _SPLIT)
+    if starts.is_small:
+        return starts.join(lines)
+    # The size of a split is bounded, so none of these keys is hot.
+    return (
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .repartition(starts.n_rows, *_SPLIT)
+        .join(starts.table.hint("shuffle_hash"), _SPLIT, "left")
+        .sortWithinPartitions(*_SPLIT, "line_no")
+    )
+
+
+def _number(tables: Tables) -> Tables:
+    for _, pieces in _by_split(tables):
+        first = next(pieces)
+        inside, last_number, first_of_file, breaks_later = (first[n][0].as_py() for n in _START)
+        for lines in _with_dooms(chain([first], pieces)):
             opens, ends_inside = _follow_quotes(lines, inside, breaks_later)
             numbers = last_number + np.cumsum(opens)
             is_unclosed = opens & _doomed(lines, breaks_later)
