@@ -102,6 +102,12 @@ def test_one_format_and_a_list_exclude_each_other():
         TimeReading.of("d/M/yyyy", ["M/d/yyyy"])
 
 
+@pytest.mark.parametrize("form", ["%Y-%m-%d", "YYYY-MM-dd", "yyyy-MM-ddTHH:mm", "d 'of", "epochs"])
+def test_a_mistyped_format_is_refused_before_any_input_is_read(tmp_path, form):
+    with pytest.raises(ValueError, match="give a Spark pattern"):
+        run_cleaning(tmp_path / "absent.csv", tmp_path / "out", time_formats=[form])
+
+
 @pytest.mark.parametrize(
     ("pattern", "good", "bad"),
     [

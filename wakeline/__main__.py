@@ -56,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
         nargs="+",
         default=[],
         metavar="FORMAT",
-        help="patterns to try in order, after whole epoch seconds and before the default forms",
+        help="patterns to try in order, after whole epoch seconds and before the default forms; "
+        "free and free_day_first stand for all everyday spellings",
     )
     reading.add_argument("--abs-epoch", action="store_true", help="mirror dates before 1970")
     reading.add_argument("--recover", action="store_true", help="quarantine unclosed quotes")

@@ -11,14 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wakeline.functions.free_times import MONTHS, parse_free_form
 from wakeline.functions.numbers import ColumnLike, as_column, is_finite
 
 MICROS = 1_000_000
 NANOS = 1_000_000_000
 DAY_SECONDS = 86_400
 
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
 _YEAR = r"(?!0000)\d{4}"
 _MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _SECOND = rf"{_MINUTE}:[0-5]\d"
@@ -30,11 +29,16 @@ _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
 _QUOTED_LITERAL = re.compile("'[^']*'")
 _PATTERN_PART = re.compile(r"(?:'[^']*')+|([A-Za-z])\1*|.", re.DOTALL)
+# The pattern letters that Spark can parse. It has a few more, but only writes those.
+_PATTERN_LETTERS = "GyDMLdahKkHmsSVzOXxZ"
 
 # The forms of a time in text that have a name. Any other form is a Spark datetime pattern.
 EPOCH = "epoch"
 DECIMAL_EPOCH = "decimal_epoch"
 DEFAULT = "default"
+FREE = "free"
+FREE_DAY_FIRST = "free_day_first"
+NAMED_FORMS = (EPOCH, DECIMAL_EPOCH, DEFAULT, FREE, FREE_DAY_FIRST)
 
 # The types that hold epoch seconds exactly: whole ones, those of any date, and all of them.
 WHOLE_SECONDS, DATE_SECONDS, ANY_SECONDS = T.LongType(), T.DecimalType(18, 6), T.DecimalType(25, 6)
@@ -47,14 +51,26 @@ class TimeReading:
     Attributes:
         forms: Tried in order; the first that reads all of a value counts. ``epoch`` is a whole
             number of seconds within 64 bits, ``decimal_epoch`` may also have a fraction or an
-            exponent, ``default`` stands for the forms of :func:`parse_instant`, and anything else
-            is a pattern for :func:`parse_with_pattern`. Without any, the source chooses.
+            exponent, and ``default`` stands for the forms of :func:`parse_instant`. ``free`` and
+            ``free_day_first`` are all spellings of :func:`parse_free_form`, and anything else is a
+            pattern for :func:`parse_with_pattern`. Without any, the source chooses.
         absolute: Mirror dates before 1970 to after it. Epoch numbers keep their sign.
+
+    Raises:
+        ValueError: A form is neither one of those names nor made of Spark's pattern letters.
     """
 
     forms: tuple[str, ...] = ()
     absolute: bool = False
 
+    def __post_init__(self) -> None:
+        for pattern in self.patterns:
+            if unknown := re.search(f"(?![{_PATTERN_LETTERS}])[A-Za-z'#{{}}]", _letters(pattern)):
+                raise ValueError(
+                    f"cannot read times by {unknown[0]!r} in {pattern!r}; give a Spark pattern "
+                    f"such as yyyy-MM-dd'T'HH:mm, or one of {', '.join(NAMED_FORMS)}"
+                )
+
     @classmethod
     def of(
         cls, only: str | None = None, further: Sequence[str] = (), absolute: bool = False
@@ -76,12 +92,17 @@ class TimeReading:
         """The same reading, with these forms if it has none."""
         return replace(self, forms=self.forms or forms)
 
+    @property
+    def patterns(self) -> list[str]:
+        """The forms that have no name."""
+        return [form for form in self.forms if form not in NAMED_FORMS]
+
     @property
     def kind(self) -> T.DataType:
         """The narrowest type that holds whatever the forms can read."""
-        patterns = set(self.forms) - {EPOCH, DECIMAL_EPOCH, DEFAULT}
-        if {DECIMAL_EPOCH, DEFAULT} & set(self.forms) or any("S" in _letters(p) for p in patterns):
-            return ANY_SECONDS if {EPOCH, DECIMAL_EPOCH} & set(self.forms) else DATE_SECONDS
+        named = set(self.forms) & set(NAMED_FORMS)
+        if named - {EPOCH} or any("S" in _letters(pattern) for pattern in self.patterns):
+            return ANY_SECONDS if {EPOCH, DECIMAL_EPOCH} & named else DATE_SECONDS
         return WHOLE_SECONDS
 
     def by_form(self, text: Column) -> dict[str, Column]:
@@ -101,7 +122,10 @@ class TimeReading:
             return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(WHOLE_SECONDS))
         if form == DECIMAL_EPOCH:
             return F.when(text.rlike(_DECIMAL_NUMBER), _within_64_bits(text.try_cast(ANY_SECONDS)))
-        instant = parse_instant(text) if form == DEFAULT else parse_with_pattern(text, form)
+        if form in (FREE, FREE_DAY_FIRST):
+            instant = parse_free_form(text, day_first=form == FREE_DAY_FIRST)
+        else:
+            instant = parse_instant(text) if form == DEFAULT else parse_with_pattern(text, form)
         if self.kind == WHOLE_SECONDS:
             return self._mirrored(F.unix_seconds(instant))
         return self.seconds_of_instant(instant)
