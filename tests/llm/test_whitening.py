@@ -58,6 +58,19 @@ def test_the_covariance_is_exact_at_any_magnitude_and_copies_count_once(spark, s
     assert "Exchange" not in plan_of(result)
 
 
+@pytest.mark.parametrize("size", [2**14 - 1, 2**14, 2**30 - 1, 2**30])
+def test_no_sum_overflows_at_the_edge_of_32_or_64_bits(spark, size):
+    fitted = fit_whitening(table(spark, [[size / 256] * 2, [-size / 256] * 2]))
+    assert fitted.covariance.tolist() == [[float(size**2)] * 2] * 2
+
+
+def test_wide_vectors_are_exact_across_many_blocks(spark):
+    whole = np.random.default_rng(2).integers(-900, 900, (4_000, 512))
+    fitted = fit_whitening(table(spark, (whole / 256).tolist()), 4)
+    n, sums = len(whole), whole.sum(axis=0)
+    assert (fitted.covariance == (n * (whole.T @ whole) - np.outer(sums, sums)) / n**2).all()
+
+
 def test_unusable_vectors_go_short_ones_are_padded_and_other_columns_stay(spark):
     usable = [[1.0, -0.0, 0.5], [0.0, 2.0, -0.001], [3.0], [], [1.001, 0.0, 0.5]]
     unusable = [None, [1.0, None, 1.0], [math.nan, 0.0, 0.0], [0.0, 0.0, 0.0, -math.inf]]

@@ -13,6 +13,7 @@ partitioning. What leaves a task is one number per pair of dimensions, however m
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -30,8 +31,9 @@ MAX_DIMENSIONS = 4096
 WHITENED = "whitened array<double>, deviation decimal(38, 0)"
 
 _BLOCK_ENTRIES = 1 << 18
-# Integers of any size travel as digits of this many bits, which Spark adds up as decimals.
-_DIGIT_BITS = 62
+# Integers of any size are added as digits of this many bits. In 64 bits, a task can add those of
+# two thousand million blocks without carrying, and Spark adds the tasks' totals as decimals.
+_DIGIT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -173,15 +175,13 @@ def _exact_totals(
     """Add up the integers that ``terms`` makes of each block of vectors, without overflow."""
 
     def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n_totals, dtype=object)
+        by_shift = defaultdict(lambda: np.zeros(n_totals, np.int64))
         for block in _blocks((batch["x"] for batch in batches), width):
-            totals += terms(block).astype(object)
-        signs, sizes, shift = np.sign(totals), np.abs(totals), 0
-        while sizes.any():
-            digits = (signs * (sizes % (1 << _DIGIT_BITS))).astype(np.int64)
+            for shift, digits in _digits(terms(block)):
+                by_shift[shift] += digits
+        for shift, digits in by_shift.items():
             places = {"place": np.arange(n_totals), "shift": np.full(n_totals, shift)}
             yield pa.record_batch(places | {"digit": digits})
-            sizes, shift = sizes >> _DIGIT_BITS, shift + _DIGIT_BITS
 
     digits = vectors.mapInArrow(subtotals, "place bigint, shift bigint, digit bigint")
     added = digits.groupBy("place", "shift").agg(F.sum(F.col("digit").cast("decimal(28, 0)")))
@@ -192,6 +192,15 @@ def _exact_totals(
     return totals
 
 
+def _digits(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Integers as digits with their shifts, the lowest first. Only the last can be negative."""
+    numbers, shift, base = numbers.astype(np.result_type(numbers, np.int64)), 0, 1 << _DIGIT_BITS
+    while numbers.min() <= -base or numbers.max() >= base:
+        yield shift, (numbers & (base - 1)).astype(np.int64)
+        numbers, shift = numbers >> _DIGIT_BITS, shift + _DIGIT_BITS
+    yield shift, numbers.astype(np.int64)
+
+
 def _column_sums(block: np.ndarray) -> np.ndarray:
     upper, lower = (half.sum(axis=0).astype(object) for half in np.divmod(block, 1 << 32))
     return (upper << 32) + lower
@@ -206,7 +215,10 @@ def _probes(dimensions: np.ndarray) -> Iterator[np.ndarray]:
 
 def _polarised_covariance(vectors: DataFrame, centre: _Centre) -> np.ndarray:
     def squares(block: np.ndarray) -> np.ndarray:
-        probes = _probes(np.ascontiguousarray(centre.offsets(block).T))
+        offsets = centre.offsets(block)
+        # Usual embeddings stay within 32 bits, where the processor squares several at once.
+        largest = len(offsets) * (2 * int(np.abs(offsets).max())) ** 2
+        probes = _probes(np.ascontiguousarray(offsets.T, np.int32 if largest < 1 << 31 else None))
         return np.concatenate([np.einsum("pv,pv->p", probe, probe) for probe in probes])
 
     n, width = centre.n, len(centre.point)
