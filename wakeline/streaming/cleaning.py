@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wakeline.functions.ais import MAX_DELAY
+from wakeline.functions.times import MICROS
 from wakeline.operators.dedup import count_copies
 from wakeline.operators.legs import add_legs, is_long_enough
 from wakeline.operators.normalize import has_position, position_columns
@@ -15,7 +17,7 @@ from wakeline.operators.speed_filter import judge_speeds, speed_rules
 from wakeline.operators.steps import STEP_COLUMNS, add_steps
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import join_lookup
-from wakeline.scaling.workspace import materialize
+from wakeline.scaling.workspace import materialize, materialize_counting
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 from wakeline.sources.layers import Change, LayeredFolder
 from wakeline.streaming.job import EVENT_TIME, WatermarkedJob, is_stored, is_timely
@@ -23,6 +25,7 @@ from wakeline.streaming.job import EVENT_TIME, WatermarkedJob, is_stored, is_tim
 # Vessels are hashed into so many shares, and a batch reads only the carried rows of its own shares.
 N_SHARES = 1 << 16
 _SHARE = "_share"
+_COPY_KEY = ("id", "t", EVENT_TIME)
 
 
 class LiveDeduplication(WatermarkedJob):
@@ -39,7 +42,7 @@ class LiveDeduplication(WatermarkedJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {
-            "results": self.deliver(self.first_copies()),
+            "results": self._results_writer(),
             "untimely": self.append_to("untimely", self.source.where(~is_timely())),
         }
 
@@ -52,12 +55,13 @@ class LiveDeduplication(WatermarkedJob):
 
     def first_copies(self) -> DataFrame:
         """The stream of first copies. Each batch holds only later times than the one before."""
-        timely = self.source.where(is_timely()).select(self.columns)
-        return count_copies(self.by_time_of_fix(timely), ["id", "t", EVENT_TIME]).drop(EVENT_TIME)
+        return count_copies(self._timely(), _COPY_KEY).drop(EVENT_TIME)
 
-    def deliver(self, first_copies: DataFrame) -> DataStreamWriter:
-        """The writer that takes the first copies."""
-        return self.append_to("results", first_copies)
+    def _timely(self) -> DataFrame:
+        return self.by_time_of_fix(self.source.where(is_timely()).select(self.columns))
+
+    def _results_writer(self) -> DataStreamWriter:
+        return self.append_to("results", self.first_copies())
 
 
 def _share() -> Column:
@@ -81,6 +85,9 @@ class LiveCleaning(LiveDeduplication):
 
     They are stored in the order of a hash of the vessel, so what a batch reads of them depends on
     its own vessels and not on how many others were ever seen.
+
+    First copies that a timely copy may still replace are *held* in a table beside them. Only the
+    last hour of a batch ends up there, whereas all of it would pass through Spark's state store.
     """
 
     def __init__(
@@ -96,8 +103,8 @@ class LiveCleaning(LiveDeduplication):
         self.settings = settings
         self._batches = LayeredFolder(self.spark, f"{self.folder}/cleaned")
 
-    def deliver(self, first_copies: DataFrame) -> DataStreamWriter:
-        return self._points(first_copies).writeStream.foreachBatch(self._take_batch)
+    def _results_writer(self) -> DataStreamWriter:
+        return self._timely().writeStream.foreachBatch(self._take_batch)
 
     def read(self) -> DataFrame:
         derived = {name: F.lit(0.0) for name in STEP_COLUMNS} | {"leg_seq": F.lit(0).cast("bigint")}
@@ -113,11 +120,29 @@ class LiveCleaning(LiveDeduplication):
         )
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch must be read, or the deduplication would not save its state.
-        points = materialize(batch)
+        if is_stored(batch_id, self._batches):
+            return
+        final, held = self._release(batch)
+        points, changes = self._points(final), {}
         latest_t, shares = points.agg(F.max("t").cast("double"), F.collect_set(_share())).first()
-        if latest_t is not None and not is_stored(batch_id, self._batches):
-            self._clean(points, shares, F.col("t") >= latest_t - self.settings.leg_gap, batch_id)
+        if latest_t is not None:
+            is_recent = F.col("t") >= latest_t - self.settings.leg_gap
+            changes = self._clean(points, shares, is_recent, batch_id)
+        self._batches.add(str(batch_id), held=Change(held, replaces=True), **changes)
+
+    def _release(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The first copies that ``batch`` makes final, and those that are still to be held.
+
+        The newest row is always held, so the held rows tell up to which time all is released.
+        """
+        time, delay = F.unix_micros(EVENT_TIME), (MAX_DELAY + 1) * MICROS
+        if self._batches.current() is not None:
+            held = self._batches.read("held")
+            (newest,) = held.agg(F.max(time)).first()
+            batch = batch.where(time > (newest or 0) - delay).unionByName(held)
+        firsts, (newest,) = materialize_counting(count_copies(batch, _COPY_KEY), F.max(time))
+        is_final = time <= newest - delay
+        return firsts.where(is_final).drop(EVENT_TIME), firsts.where(~is_final).drop("n_copies")
 
     def _carried(self, shares: Sequence[int]) -> DataFrame:
         wanted = f"{_SHARE} IN ({', '.join(map(str, shares))})"
@@ -125,9 +150,9 @@ class LiveCleaning(LiveDeduplication):
 
     def _clean(
         self, points: DataFrame, shares: Sequence[int], is_recent: Column, batch_id: int
-    ) -> None:
+    ) -> dict[str, Change]:
         rows = points.withColumn("written_leg", F.lit(None).cast("bigint"))
-        if self._batches.current() is not None:
+        if self._batches.layers("carried"):
             vessels = points.select("id").distinct()
             carried = join_lookup(self._carried(shares), vessels, ["id"], "left_semi")
             rows = rows.unionByName(materialize(_of_last_batch(carried).drop("_batch")), True)
@@ -145,11 +170,10 @@ class LiveCleaning(LiveDeduplication):
             .unionByName(dropped)
             .withColumns({"_batch": F.lit(batch_id).cast("bigint"), _SHARE: _share()})
         )
-        self._batches.add(
-            str(batch_id),
-            rows=Change(due.select(*points.columns, *STEP_COLUMNS, "leg_seq")),
-            carried=Change(carried, _of_last_batch, sorted_by=_SHARE),
-        )
+        return {
+            "rows": Change(due.select(*points.columns, *STEP_COLUMNS, "leg_seq")),
+            "carried": Change(carried, _of_last_batch, sorted_by=_SHARE),
+        }
 
     def _continue_tracks(self, survivors: OrderedGroups) -> DataFrame:
         """Add steps, ``leg_seq`` and ``long_enough``, going on from the rows already written."""
