@@ -36,3 +36,11 @@ def test_live_cleaning_holds_only_the_reports_that_a_copy_may_replace(spark, tmp
     assert held() == [4, 6]
     assert not feed.job()._batches.layers("carried")
     assert not (tmp_path / "job/progress/results/state").exists()
+
+
+def test_deduplication_resumes_from_a_snapshot(spark, tmp_path):
+    feed = Feed(spark, tmp_path, cleaning.LiveDeduplication)
+    feed.send(report(5, 1, 0), more_follows=True)
+    feed.send(report(4, 1, 0, delay=60), report(6, 1, 9000))
+    assert values(feed.job().read(), "row_id", "n_copies") == [(4, 2)]
+    assert not logged_changes(tmp_path)
