@@ -44,3 +44,13 @@ def test_deduplication_resumes_from_a_snapshot(spark, tmp_path):
     feed.send(report(4, 1, 0, delay=60), report(6, 1, 9000))
     assert values(feed.job().read(), "row_id", "n_copies") == [(4, 2)]
     assert not logged_changes(tmp_path)
+
+
+def test_zone_occupancy_resumes_from_a_snapshot(spark, tmp_path):
+    schema = "zone_id bigint, limit_knots double, ring array<struct<lon: double, lat: double>>"
+    zones = frame(spark, [(7, None, [(-1, -1), (1, -1), (0, 1)])], schema)
+    feed = Feed(spark, tmp_path, partial(monitors.ZoneOccupancy, zones=zones))
+    feed.send(report(0, 1, 0), report(1, 2, 0), more_follows=True)
+    feed.send(report(2, 1, 60), report(3, 1, 9000))
+    assert values(feed.job().read(), "zone_id", "n_reports", "n_vessels") == [(7, 3, 2)]
+    assert not logged_changes(tmp_path)
