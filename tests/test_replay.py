@@ -54,3 +54,26 @@ def test_zone_occupancy_resumes_from_a_snapshot(spark, tmp_path):
     feed.send(report(2, 1, 60), report(3, 1, 9000))
     assert values(feed.job().read(), "zone_id", "n_reports", "n_vessels") == [(7, 3, 2)]
     assert not logged_changes(tmp_path)
+
+
+def test_listing_more_drops_takes_no_more_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    n_drops = 40 + context.defaultParallelism
+    for number in range(n_drops):
+        (tmp_path / f"inbox/{number}").mkdir(parents=True)
+        # A drop that is made up for the test.
+        (tmp_path / f"inbox/{number}/drop.csv").write_text(f"shipid,t,lon,lat\n7,{number},0,0\n")
+    queries = []
+
+    class Watched(ingest.DropIngest):
+        def start(self, **trigger):
+            queries.extend(super().start(**trigger))
+            return queries
+
+    job = Watched(spark, f"{tmp_path}/inbox", tmp_path / "job")
+    job.catch_up()
+    assert values(job.read(), "t") == list(range(n_drops))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(queries[0].runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < n_drops
