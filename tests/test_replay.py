@@ -77,3 +77,14 @@ def test_listing_more_drops_takes_no_more_tasks(spark, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(queries[0].runId))
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numTasks for stage in stages) < n_drops
+
+
+def test_feed_health_resumes_from_a_snapshot(spark, tmp_path):
+    def job(source, folder):
+        return monitors.FeedHealth(source.withColumn("station_id", F.col("id")), folder)
+
+    feed = Feed(spark, tmp_path, job)
+    feed.send(report(0, 1, 0), more_follows=True)
+    feed.send(report(1, 1, 1, None), report(2, 1, 9000))
+    assert values(feed.job().read(), "n_reports", "n_no_position") == [(2, 1)] * 4
+    assert not logged_changes(tmp_path)
