@@ -88,3 +88,11 @@ def test_feed_health_resumes_from_a_snapshot(spark, tmp_path):
     feed.send(report(1, 1, 1, None), report(2, 1, 9000))
     assert values(feed.job().read(), "n_reports", "n_no_position") == [(2, 1)] * 4
     assert not logged_changes(tmp_path)
+
+
+def test_leg_sessions_resume_from_a_snapshot(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.LegSessions)
+    feed.send(report(0, 1, 0), more_follows=True)
+    feed.send(report(1, 1, 60), report(2, 1, 9000))
+    assert values(feed.job().read(), "start_t", "end_t", "n_reports") == [(START, START + 60, 2)]
+    assert not logged_changes(tmp_path)
