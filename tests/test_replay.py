@@ -96,3 +96,20 @@ def test_leg_sessions_resume_from_a_snapshot(spark, tmp_path):
     feed.send(report(1, 1, 60), report(2, 1, 9000))
     assert values(feed.job().read(), "start_t", "end_t", "n_reports") == [(START, START + 60, 2)]
     assert not logged_changes(tmp_path)
+
+
+def test_an_archive_of_a_few_tasks_per_core_takes_the_fewest_waves(spark, tmp_path):
+    n_rows, number = 40_000 * spark.sparkContext.defaultParallelism, F.col("id")
+    fields = (number, number % 5, number, *[F.lit(0)] * 3, F.timestamp_seconds(number))
+    archive = spark.range(n_rows).select(F.struct(*fields).cast(f"struct<{SCHEMA}>").alias("r"))
+    spans = []
+
+    def deliver(wave):
+        spans.append(wave.agg(F.min("t"), F.max("t")).first())
+        wave.write.mode("append").parquet(f"{tmp_path}/inbox")
+
+    job = Feed(spark, tmp_path, monitors.LatestPositions).job()
+    latest = replay(archive.select("r.*"), F.col("received_at"), deliver, job)
+    assert values(latest, "t", "n_reports") == [(t, n_rows // 5) for t in range(n_rows - 5, n_rows)]
+    assert len(spans) == MIN_WAVES
+    assert [first for first, _ in spans] == [0, *(last + 1 for _, last in spans[:-1])]
