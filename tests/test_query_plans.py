@@ -123,3 +123,14 @@ def test_raw_lines_are_joined_once_and_never_shuffled(spark, tmp_path):
         feed.load_lines(drops.read_drops(spark, str(tmp_path))).collect()
     scan, *_, parse = plans
     assert (shuffles(scan), shuffles(parse), parse.count("Join ")) == (0, 0, 1)
+
+
+def test_more_reports_are_sorted_by_more_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "SORTED_TASK_ROWS", 150)
+    with executed_plans(spark, "formatted") as plans:
+        result = cleaning.clean_tracks(spark, data_dir).toArrow()
+    assert shuffles_of("destination", plans) == ["hashpartitioning(id", "rangepartitioning(t"]
+    n_tasks = re.findall(r"Exchange\n.*destination#.*\nArguments: .*, (\d+)\), ", "".join(plans))
+    assert min(map(int, n_tasks)) >= len(result) / 150
+    assert_same_table(result, run_sql(cleaning_sql.CLEAN_TRACKS, data_dir))
