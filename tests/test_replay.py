@@ -5,7 +5,8 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, values
+from tests.awkward_tables import awkward_rows, write_tables
+from tests.support import assert_same_table, executed_plans, frame, jobs_with_sql, run_sql, values
 from tests.test_streaming import SCHEMA, START, Feed, report
 from wakeline.session import session_settings
 from wakeline.streaming import cleaning, ingest, monitors
@@ -113,3 +114,32 @@ def test_an_archive_of_a_few_tasks_per_core_takes_the_fewest_waves(spark, tmp_pa
     assert values(latest, "t", "n_reports") == [(t, n_rows // 5) for t in range(n_rows - 5, n_rows)]
     assert len(spans) == MIN_WAVES
     assert [first for first, _ in spans] == [0, *(last + 1 for _, last in spans[:-1])]
+
+
+def plans_that_store_reports(spark, name, folder):
+    """Run a ready-made job, check its rows, and give the plans that wrote archived reports."""
+    job, statement = jobs_with_sql()[name]
+    data_dir = write_tables(folder, awkward_rows())
+    with executed_plans(spark) as plans:
+        rows = job(spark, str(data_dir))
+    assert_same_table(rows.toArrow(), run_sql(statement, data_dir))
+    copies = [plan for plan in plans if "WriteFiles" in plan and "Aggregate" not in plan]
+    return [plan for plan in copies if "shipid" in plan]
+
+
+def test_zone_occupancy_writes_the_archive_once_without_sorting_it(spark, tmp_path):
+    (plan,) = plans_that_store_reports(spark, "stream_zone_occupancy", tmp_path)
+    assert "Sort" not in plan
+
+
+def test_rows_that_tie_share_a_wave_even_across_files(spark, tmp_path):
+    archive = frame(spark, [report(n, 1, n % 2) for n in range(12)], SCHEMA)
+    waves = []
+
+    def deliver(wave):
+        waves.append(values(wave, "t"))
+
+    job = Feed(spark, tmp_path, monitors.LatestPositions).job()
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        replay(archive, F.col("received_at"), deliver, job)
+    assert waves == [[START] * 6, [START + 1] * 6, []]

@@ -14,12 +14,11 @@ from wakeline.plans.inputs import REPORT_ROLES, result
 from wakeline.scaling.workspace import new_folder
 from wakeline.sources.drops import restore_drops
 from wakeline.sources.tables import read_table
-from wakeline.sources.versions import make_folder
 from wakeline.streaming.cleaning import LiveCleaning, LiveDeduplication
 from wakeline.streaming.ingest import DropIngest
 from wakeline.streaming.job import LiveJob
 from wakeline.streaming.monitors import FeedHealth, LatestPositions, LegSessions, ZoneOccupancy
-from wakeline.streaming.replay import replay
+from wakeline.streaming.replay import replay, replay_table
 
 # Jobs with a side table take whole reports, so that nothing is lost of those they set aside.
 _OTHER_COLUMNS = ("sog", "cog", "nav_status", "destination", "station_id")
@@ -29,14 +28,11 @@ def _replay_reports(
     spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], LiveJob], *extra: str
 ) -> DataFrame:
     archive = inputs.position_reports(spark, data_dir, "received_at", *extra)
-    folder = new_folder(spark, "replay")
-    inbox = make_folder(spark, f"{folder}/inbox")
-    stream = standardize(spark.readStream.schema(archive.schema).parquet(inbox), REPORT_ROLES)
 
-    def deliver(wave: DataFrame) -> None:
-        wave.write.mode("append").parquet(inbox)
+    def on_feed(stream: DataFrame, folder: str) -> LiveJob:
+        return make_job(standardize(stream, REPORT_ROLES), folder)
 
-    return replay(archive, F.unix_micros("received_at"), deliver, make_job(stream, f"{folder}/job"))
+    return replay_table(archive, F.unix_micros("received_at"), on_feed)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
