@@ -1,7 +1,9 @@
 """A replay takes few batches, and resuming a job does not redo the batches before."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tests.support import assert_same_table, executed_plans, frame, jobs_with_sq
 from tests.test_streaming import SCHEMA, START, Feed, report
 from wakeline.session import session_settings
 from wakeline.streaming import cleaning, ingest, monitors
-from wakeline.streaming.replay import MIN_WAVES, replay
+from wakeline.streaming.replay import MIN_WAVES, replay, replay_table
 
 
 @pytest.fixture(autouse=True)
@@ -143,3 +145,19 @@ def test_rows_that_tie_share_a_wave_even_across_files(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
         replay(archive, F.col("received_at"), deliver, job)
     assert waves == [[START] * 6, [START + 1] * 6, []]
+
+
+def test_feed_health_is_replayed_without_dictionaries_of_wide_numbers(spark):
+    rows = [(*report(n, 1, n % 2), 5, "HOME") for n in range(200)]
+    archive = frame(spark, rows, f"{SCHEMA}, station_id bigint, destination string")
+    inboxes = []
+
+    def job(source, folder):
+        inboxes.append(Path(folder).with_name("inbox"))
+        return monitors.FeedHealth(source, folder)
+
+    assert values(replay_table(archive, F.col("received_at"), job), "n_reports") == [200] * 4
+    groups = [pq.read_metadata(path).row_group(0) for path in inboxes[0].glob("*.parquet")]
+    columns = [group.column(place) for group in groups for place in range(group.num_columns)]
+    coded = {column.path_in_schema for column in columns if column.has_dictionary_page}
+    assert coded == {"nav_status", "destination"}
