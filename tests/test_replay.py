@@ -161,3 +161,26 @@ def test_feed_health_is_replayed_without_dictionaries_of_wide_numbers(spark):
     columns = [group.column(place) for group in groups for place in range(group.num_columns)]
     coded = {column.path_in_schema for column in columns if column.has_dictionary_page}
     assert coded == {"nav_status", "destination"}
+
+
+def test_leg_sessions_write_the_archive_once(spark, tmp_path):
+    assert len(plans_that_store_reports(spark, "stream_leg_sessions", tmp_path)) == 1
+
+
+def test_open_legs_are_kept_but_not_counted_while_catching_up(spark, tmp_path):
+    queries = []
+
+    class Watched(monitors.LegSessions):
+        def start(self, **trigger):
+            queries.extend(super().start(**trigger))
+            return queries[-1:]
+
+    feed = Feed(spark, tmp_path, Watched)
+    feed.send(report(0, 1, 0), report(1, 2, 0), more_follows=True)
+    frame(spark, [report(2, 1, 60)], SCHEMA).write.mode("append").parquet(f"{tmp_path}/inbox")
+    (running,) = feed.job().start()
+    running.processAllAvailable()
+    running.stop()
+    assert [query.recentProgress[0].stateOperators[0].numRowsTotal for query in queries] == [0, 2]
+    feed.job().finish()
+    assert values(feed.job().read(), "id", "n_reports") == [(1, 2), (2, 1)]
