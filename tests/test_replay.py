@@ -12,7 +12,7 @@ from tests.support import assert_same_table, executed_plans, frame, jobs_with_sq
 from tests.test_streaming import SCHEMA, START, Feed, report
 from wakeline.session import session_settings
 from wakeline.streaming import cleaning, ingest, monitors
-from wakeline.streaming.replay import MIN_WAVES, replay, replay_table
+from wakeline.streaming.replay import MAX_WAVE_ROWS, MIN_WAVES, replay, replay_table
 
 
 @pytest.fixture(autouse=True)
@@ -184,3 +184,25 @@ def test_open_legs_are_kept_but_not_counted_while_catching_up(spark, tmp_path):
     assert [query.recentProgress[0].stateOperators[0].numRowsTotal for query in queries] == [0, 2]
     feed.job().finish()
     assert values(feed.job().read(), "id", "n_reports") == [(1, 2), (2, 1)]
+
+
+def test_latest_positions_do_not_shuffle_the_archive(spark, tmp_path):
+    (plan,) = plans_that_store_reports(spark, "stream_latest_positions", tmp_path)
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("n_rows", [0, 95])
+def test_waves_without_an_order_are_bounded_and_hold_every_row(spark, n_rows):
+    archive = frame(spark, [report(n, 1, -n) for n in range(n_rows)], SCHEMA).coalesce(2)
+    sizes = []
+
+    class Watched(monitors.LatestPositions):
+        def _upsert(self, batch, batch_id):
+            sizes.append(batch.count())
+            super()._upsert(batch, batch_id)
+
+    with session_settings(spark, {MAX_WAVE_ROWS: "20"}):
+        latest = replay_table(archive, None, Watched)
+    assert values(latest, "row_id", "n_reports") == ([(0, n_rows)] if n_rows else [])
+    assert sum(sizes) == n_rows
+    assert all(size <= 20 for size in sizes)

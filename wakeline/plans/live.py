@@ -24,15 +24,17 @@ from wakeline.streaming.replay import replay, replay_table
 _OTHER_COLUMNS = ("sog", "cog", "nav_status", "destination", "station_id")
 
 
+def _on_reports(
+    make_job: Callable[[DataFrame, str], LiveJob], stream: DataFrame, folder: str
+) -> LiveJob:
+    return make_job(standardize(stream, REPORT_ROLES), folder)
+
+
 def _replay_reports(
     spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], LiveJob], *extra: str
 ) -> DataFrame:
     archive = inputs.position_reports(spark, data_dir, "received_at", *extra)
-
-    def on_feed(stream: DataFrame, folder: str) -> LiveJob:
-        return make_job(standardize(stream, REPORT_ROLES), folder)
-
-    return replay_table(archive, F.unix_micros("received_at"), on_feed)
+    return replay_table(archive, F.unix_micros("received_at"), partial(_on_reports, make_job))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,9 @@ def stream_leg_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vessel's last known position."""
-    positions = _replay_reports(spark, data_dir, LatestPositions, "nav_status")
+    """Every vessel's last known position, which does not depend on the order of arrival."""
+    archive = inputs.position_reports(spark, data_dir, "nav_status")
+    positions = replay_table(archive, None, partial(_on_reports, LatestPositions))
     return result(positions, "shipid report_id t lon lat nav_status n_reports")
 
 
