@@ -1,11 +1,12 @@
 """Live jobs at the edges of timeliness, resumed by a new instance after every batch."""
 
 import datetime
+import re
 from functools import partial
 
 from pyspark.sql import functions as F
 
-from tests.support import REPORTS, assert_same_table, frame, values
+from tests.support import REPORTS, assert_same_table, executed_plans, frame, values
 from wakeline import CleaningRun, CleaningSettings, Roles
 from wakeline.session import session_settings
 from wakeline.sources.versions import VersionedFolder, make_folder
@@ -95,6 +96,43 @@ def test_live_cleaning_keeps_what_the_batch_run_keeps(spark, tmp_path):
     assert_same_table(live.toArrow(), batch.select(live.columns).toArrow())
 
 
+def test_dropped_and_odd_rows_stay_out_of_the_live_tracks(spark, tmp_path, either_path):
+    settings = CleaningSettings(min_rows=2, project=False)
+    # Vessel 1's spike ends a batch and takes its successor along in the next. Vessel 2 has more
+    # dropped rows than a track needs, but too few survivors.
+    moves = [(1, t, 1e6 * (t == 1000)) for t in range(0, 1500, 100)] + [(1, 4700, 0.0)]
+    moves += [(2, t, 1e6 * t) for t in range(500, 1100, 100)] + [(3, 4650, None), (3, 9000, 0.0)]
+    moves += [(1, 300, 5.0), (None, 400, 0.0)]
+    rows = [report(n, *move) for n, move in enumerate(moves)]
+    rows += [rows[0], (99, 1, None, *rows[0][3:])]
+    is_late = {row: row[0] in (11, 12, 13, 14, 15, 23) for row in rows}
+
+    feed = Feed(spark, tmp_path, partial(LiveCleaning, settings=settings))
+    feed.send(*(row for row in rows if not is_late[row]), more_follows=True)
+    feed.send(more_follows=True)
+    feed.send(*(row for row in rows if is_late[row]), more_follows=True)
+    feed.job().finish()
+
+    live = feed.job().read()
+    batch = CleaningRun(frame(spark, rows, SCHEMA), Roles(id="id"), settings).tracks
+    assert values(live, "row_id") == [*range(10), 12, 13, 14, 15]
+    assert_same_table(live.toArrow(), batch.select(live.columns).toArrow())
+    assert values(feed.job().untimely(), "row_id") == [25, 99]
+
+
+def test_live_cleaning_reads_a_judged_batch_once_for_each_table(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(LiveCleaning, settings=CleaningSettings(min_rows=1)))
+    with executed_plans(spark) as plans:
+        feed.send(report(0, 1, 0), report(1, 1, 60), report(2, 1, 120, 9.0), report(3, 1, 9000))
+    assert values(feed.job().read(), "row_id") == [0, 1]
+    (judging,) = [plan for plan in plans if "ArrowEvalPython" in plan]
+    assert "Window" in judging
+    reads = re.findall(r"Scan ExistingRDD\[.*_not_fast.*", "".join(plans))
+    of_whole_batch = [read for read in reads if "_share" not in read]
+    assert len(of_whole_batch) == 2
+    assert "prev_" not in "".join(reads)
+
+
 def test_latest_positions_ignore_older_reports_and_repeated_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, LatestPositions)
     feed.send(report(5, 1, 100), report(6, 2, 100), report(7, 2, 200, None))
