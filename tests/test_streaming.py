@@ -2,13 +2,15 @@
 
 import datetime
 import re
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import functions as F
 
 from tests.support import REPORTS, assert_same_table, executed_plans, frame, values
 from wakeline import CleaningRun, CleaningSettings, Roles
+from wakeline.scaling import skew
 from wakeline.session import session_settings
+from wakeline.sources import layers
 from wakeline.sources.versions import VersionedFolder, make_folder
 from wakeline.streaming.cleaning import LiveCleaning, LiveDeduplication
 from wakeline.streaming.ingest import DropIngest
@@ -133,6 +135,44 @@ def test_live_cleaning_reads_a_judged_batch_once_for_each_table(spark, tmp_path)
     assert "prev_" not in "".join(reads)
 
 
+def test_live_cleaning_does_not_read_back_what_it_has_just_worked_out(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(LiveCleaning, settings=CleaningSettings(min_rows=1)))
+    feed.job = cache(feed.job)
+    feed.send(report(0, 1, 0), report(1, 1, 2000), report(2, 1, 9000))
+    with executed_plans(spark) as plans:
+        feed.send(report(3, 1, 9060), report(4, 1, 20000))
+    assert values(feed.job().read(), "row_id", "leg_seq") == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    executed = "".join(plan for plan in plans if "EventTimeWatermark" not in plan)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*event_time", executed)) == 1
+    assert "partial_collect_set" not in executed
+    assert "rangepartitioning" not in executed
+    assert not re.search(r"Scan ExistingRDD\[.*_share", executed)
+
+
+def test_one_instance_cleans_odd_rows_like_the_batch_run(spark, tmp_path, monkeypatch, either_path):
+    monkeypatch.setattr(layers, "MIN_LAYERS_TO_MERGE", 2)
+    monkeypatch.setattr(skew, "SORTED_TASK_ROWS", 4)
+    settings = CleaningSettings(min_rows=2, project=False)
+    # Vessel 1 ends a batch on a spike after two silences, and 2 gets enough rows only in the next.
+    moves = [(1, 0), (1, 2000), (1, 4000), (1, 4100), (1, 4200, 1e6), (2, 0), (2, 3000), (None, 0)]
+    first = [report(n, *move) for n, move in enumerate([*moves, (3, 7850, None)])]
+    first += [first[0], (9, 1, None, *first[0][3:])]
+    second = [report(10, 1, 4300, delay=3600), report(11, 1, 8000), report(12, 2, 8000)]
+    already_released = report(-1, 1, 4000)
+
+    feed = Feed(spark, tmp_path, partial(LiveCleaning, settings=settings))
+    feed.job = cache(feed.job)
+    for rows in ([], first, [*second, already_released]):
+        feed.send(*rows, more_follows=True)
+    feed.job().finish()
+
+    live = feed.job().read()
+    batch = CleaningRun(frame(spark, first + second, SCHEMA), Roles(id="id"), settings).tracks
+    assert values(live.where("row_id >= 10"), "row_id", "leg_seq") == [(11, 3), (12, 2)]
+    assert_same_table(live.toArrow(), batch.select(live.columns).toArrow())
+    assert values(feed.job().untimely(), "row_id") == [7, 9]
+
+
 def test_latest_positions_ignore_older_reports_and_repeated_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, LatestPositions)
     feed.send(report(5, 1, 100), report(6, 2, 100), report(7, 2, 200, None))

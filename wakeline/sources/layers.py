@@ -19,7 +19,8 @@ class Change(NamedTuple):
     """New ``rows`` for a table, on top of its earlier ones unless it ``replaces`` them.
 
     ``condense`` may drop or combine rows of neighbouring layers, as far as no reader can tell.
-    Layers that are ``sorted_by`` a column let a filter on it skip most files and pages.
+    Files that are ``sorted_by`` a column let a filter on it skip most pages. It skips most files
+    too if ``rows`` and what ``condense`` gives are partitioned into ranges of that column.
     """
 
     rows: DataFrame
@@ -80,7 +81,8 @@ class LayeredFolder(VersionedFolder):
         if change.sorted_by is None:
             change.rows.write.parquet(path)
         else:
-            change.rows.orderBy(change.sorted_by).write.options(**_SHORT_PAGES).parquet(path)
+            in_order = change.rows.sortWithinPartitions(change.sorted_by)
+            in_order.write.options(**_SHORT_PAGES).parquet(path)
         return Layer(path.removeprefix(f"{self.root}/"), size_on_disk(self._spark, path))
 
 

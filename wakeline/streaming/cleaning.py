@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from wakeline.operators.normalize import has_position, position_columns
 from wakeline.operators.speed_filter import judge_speeds, speed_rules
 from wakeline.operators.steps import STEP_COLUMNS, add_steps
 from wakeline.scaling.ordered import OrderedGroups
-from wakeline.scaling.skew import join_lookup
+from wakeline.scaling.skew import join_lookup, tasks_for, tasks_to_sort
 from wakeline.scaling.workspace import materialize, materialize_counting
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 from wakeline.sources.layers import Change, LayeredFolder
@@ -73,6 +74,17 @@ def _of_last_batch(carried: DataFrame) -> DataFrame:
     return carried.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def _as_layer(carried: DataFrame, max_rows: int) -> Change:
+    """Carried rows in ranges of shares. Hashes spread evenly, so the cuts need no sample."""
+    n_tasks = max(tasks_for(carried.sparkSession, max_rows), tasks_to_sort(max_rows))
+    task = (F.col(_SHARE) / N_SHARES * n_tasks).cast("int")
+    return Change(
+        carried.repartitionById(n_tasks, task),
+        lambda layers: _of_last_batch(layers).repartitionByRange(_SHARE),
+        sorted_by=_SHARE,
+    )
+
+
 class LiveCleaning(LiveDeduplication):
     """Writes the rows that the batch run would keep of the timely reports.
 
@@ -102,6 +114,8 @@ class LiveCleaning(LiveDeduplication):
         super().__init__(source, folder, extra)
         self.settings = settings
         self._batches = LayeredFolder(self.spark, f"{self.folder}/cleaned")
+        # The event time of the newest held row, once this instance has stored a batch itself.
+        self._newest: int | None = None
 
     def _results_writer(self) -> DataStreamWriter:
         return self._timely().writeStream.foreachBatch(self._take_batch)
@@ -122,28 +136,33 @@ class LiveCleaning(LiveDeduplication):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if is_stored(batch_id, self._batches):
             return
-        final, held = self._release(batch)
+        final, held, newest = self._release(batch)
         points, changes = self._points(final), {}
-        vessels = materialize(points.groupBy("id").agg(F.max("t").alias("t")))
-        latest_t, shares = vessels.agg(F.max("t").cast("double"), F.collect_set(_share())).first()
-        if latest_t is not None:
+        vessels, (latest_t, listed) = materialize_counting(
+            points.groupBy("id").agg(F.max("t").alias("t")),
+            F.max("t").cast("double"),
+            F.to_json(F.collect_set(_share())),
+        )
+        if shares := json.loads(listed):
             is_recent = F.col("t") >= latest_t - self.settings.leg_gap
             changes = self._clean(points, vessels.select("id"), shares, is_recent, batch_id)
         self._batches.add(str(batch_id), held=Change(held, replaces=True), **changes)
+        self._newest = newest
 
-    def _release(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The first copies that ``batch`` makes final, and those that are still to be held.
+    def _release(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The first copies that ``batch`` makes final, those still to be held, and the newest time.
 
         The newest row is always held, so the held rows tell up to which time all is released.
         """
         time, delay = F.unix_micros(EVENT_TIME), (MAX_DELAY + 1) * MICROS
         if self._batches.current() is not None:
             held = self._batches.read("held")
-            (newest,) = held.agg(F.max(time)).first()
-            batch = batch.where(time > (newest or 0) - delay).unionByName(held)
+            newest = self._newest or held.agg(F.max(time)).first()[0] or 0
+            batch = batch.where(time > newest - delay).unionByName(held)
         firsts, (newest,) = materialize_counting(count_copies(batch, _COPY_KEY), F.max(time))
         is_final = time <= newest - delay
-        return firsts.where(is_final).drop(EVENT_TIME), firsts.where(~is_final).drop("n_copies")
+        final, held = firsts.where(is_final), firsts.where(~is_final)
+        return final.drop(EVENT_TIME), held.drop("n_copies"), newest
 
     def _carried(self, shares: Sequence[int]) -> DataFrame:
         wanted = f"{_SHARE} IN ({', '.join(map(str, shares))})"
@@ -185,8 +204,7 @@ class LiveCleaning(LiveDeduplication):
         )
         return {
             "rows": Change(due.select(*points.columns, *STEP_COLUMNS, "leg_seq")),
-            # A sort samples its input first, which would search the whole batch again.
-            "carried": Change(materialize(carried), _of_last_batch, sorted_by=_SHARE),
+            "carried": _as_layer(carried, judged.n_given),
         }
 
     def _continue_tracks(self, tracks: OrderedGroups) -> OrderedGroups:
@@ -194,9 +212,13 @@ class LiveCleaning(LiveDeduplication):
         settings, written = self.settings, F.col("written_leg")
         counted = tracks.with_totals(_size=F.count("*"), _written=F.count(written))
         enough_here = is_long_enough("_size", settings.min_rows, "track")
+        # On a sliced vessel, a window that builds on another runs that one again. So the last
+        # written leg is looked up by itself, and only the silences after it are counted.
+        steps = add_steps(counted.with_next("t"), settings.metric)
+        new_steps = steps.with_columns(dt=F.when(written.isNull(), F.col("dt")))
         return (
-            add_legs(add_steps(counted.with_next("t"), settings.metric), settings.leg_gap)
-            .with_last_known(_earlier_legs=written - F.col("leg_seq"))
+            add_legs(new_steps, settings.leg_gap)
+            .with_last_known(_earlier_legs=written)
             .with_columns(
                 leg_seq=F.coalesce(written, F.col("leg_seq") + F.col("_earlier_legs"), "leg_seq"),
                 long_enough=enough_here | (F.col("_written") > 0),
