@@ -14,6 +14,7 @@ from wakeline.sources import layers
 from wakeline.sources.versions import VersionedFolder, make_folder
 from wakeline.streaming.cleaning import LiveCleaning, LiveDeduplication
 from wakeline.streaming.ingest import DropIngest
+from wakeline.streaming.job import COUNT_STATE_ROWS
 from wakeline.streaming.monitors import LatestPositions, LegSessions
 from wakeline.streaming.replay import MAX_WAVE_ROWS, replay
 
@@ -258,7 +259,26 @@ def test_a_longer_archive_takes_no_more_state(spark, tmp_path):
         def deliver(wave, inbox=inbox):
             wave.write.mode("append").parquet(inbox)
 
-        with session_settings(spark, {MAX_WAVE_ROWS: "100"}):
+        with session_settings(spark, {MAX_WAVE_ROWS: "100", COUNT_STATE_ROWS: "true"}):
             assert replay(archive, F.col("received_at"), deliver, job).count() == n_rows
         peaks.append(job.peak_state())
     assert peaks[1] <= 1.1 * peaks[0] < 250
+
+
+def test_deduplication_looks_up_each_key_once_in_a_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, WatchedDeduplication)
+    feed.job = cache(feed.job)
+    rows = [report(n, n, 0) for n in range(500)]
+    odd = [rows[0], report(-1, 1, 0, None), report(600, None, 0), (601, 2, None, *rows[0][3:])]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for batch in (rows, [], odd):
+            feed.send(*batch, more_follows=True)
+        feed.job().finish()
+
+    firsts = values(feed.job().read(), "row_id", "lon", "n_copies")
+    assert firsts == [(-1, None, 2), (0, 0.0, 2), *((n, 0.0, 1) for n in range(2, 500))]
+    assert values(feed.job().untimely(), "row_id") == [600, 601]
+    batches = (batch for query in feed.job().started for batch in query.recentProgress)
+    states = [state for batch in batches for state in batch.stateOperators]
+    assert sum(state.numRowsRemoved for state in states) == len(rows)
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in states) < 1.1 * len(rows)

stream_dedup_reports: read each key from the state once

Symptom: Catching up spent most of its CPU in the state store, which was read three times for every key.
Evidence: On 2.4M reports, 6,904,835 lookups for 2,301,609 keys, and 97 of 124 JVM CPU seconds in the stateful stages. Two lookups in three only kept a row count for Spark's progress reports.
Fix: Leave that count out while catching up, as leg sessions do, unless the session asks for it. A query that keeps running still has it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1149 -> 864 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5266 -> 3958 s, shuffle 13.69 -> 13.69 GB, spill 0.00 -> 0.00 GB, read 19.97 -> 19.97 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1194 -> 859 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -19,9 +19,10 @@ from wakeline.operators.steps import STEP_COLUMNS, add_steps
 from wakeline.scaling.ordered import OrderedGroups
 from wakeline.scaling.skew import join_lookup, tasks_for, tasks_to_sort
 from wakeline.scaling.workspace import materialize, materialize_counting
+from wakeline.session import session_settings
 from wakeline.settings import DEFAULT_SETTINGS, CleaningSettings
 from wakeline.sources.layers import Change, LayeredFolder
-from wakeline.streaming.job import EVENT_TIME, WatermarkedJob, is_stored, is_timely
+from wakeline.streaming.job import COUNT_STATE_ROWS, EVENT_TIME, WatermarkedJob, is_stored, is_timely
 
 # Vessels are hashed into so many shares, and a batch reads only the carried rows of its own shares.
 N_SHARES = 1 << 16
@@ -50,6 +51,16 @@ class LiveDeduplication(WatermarkedJob):
     def read(self) -> DataFrame:
         return self.stored("results", self.first_copies().schema)
 
+    def catch_up(self, more_follows: bool = False) -> None:
+        """Catch up without counting the waiting keys, unless the session asks for that.
+
+        The count serves only Spark's progress reports, and reads each key from the state twice
+        more: before it is stored and before it is forgotten.
+        """
+        counting = self.spark.conf.get(COUNT_STATE_ROWS, "false")
+        with session_settings(self.spark, {COUNT_STATE_ROWS: counting}):
+            super().catch_up(more_follows)
+
     def untimely(self) -> DataFrame:
         """The reports that were set aside."""
         return self.stored("untimely", self.source.schema)

@@ -30,6 +30,7 @@ _STATE_ON_DISK = {
 }
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _COMPACT = "spark.sql.streaming.stateStore.rocksdb.compactOnCommit"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def is_timely() -> Column:

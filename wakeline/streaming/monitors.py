@@ -17,6 +17,7 @@ from wakeline.session import session_settings
 from wakeline.settings import LEG_GAP
 from wakeline.sources.layers import Change, LayeredFolder
 from wakeline.streaming.job import (
+    COUNT_STATE_ROWS,
     EVENT_TIME,
     AggregatingJob,
     LiveJob,
@@ -26,7 +27,6 @@ from wakeline.streaming.job import (
 )
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 class LegSessions(AggregatingJob):
@@ -58,7 +58,7 @@ class LegSessions(AggregatingJob):
 
         The count serves only Spark's progress reports. A query that keeps running still has it.
         """
-        with session_settings(self.spark, {_COUNT_STATE_ROWS: "false"}):
+        with session_settings(self.spark, {COUNT_STATE_ROWS: "false"}):
             super().catch_up(more_follows)
 
 
