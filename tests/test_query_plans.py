@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import assert_same_table, executed_plans, run_sql
+from tests.support import assert_same_table, executed_plans, reports, run_sql
+from wakeline import CleaningRun, Roles, read_tracks, run_cleaning
 from wakeline.operators.dedup import drop_repeats
 from wakeline.plans import cleaning, cleaning_sql, inputs, stages, traffic
 from wakeline.scaling import skew
@@ -134,3 +135,39 @@ def test_more_reports_are_sorted_by_more_tasks(spark, data_dir, monkeypatch):
     n_tasks = re.findall(r"Exchange\n.*destination#.*\nArguments: .*, (\d+)\), ", "".join(plans))
     assert min(map(int, n_tasks)) >= len(result) / 150
     assert_same_table(result, run_sql(cleaning_sql.CLEAN_TRACKS, data_dir))
+
+
+def test_a_large_run_scans_neither_to_sample_a_vessel_nor_to_count(spark, tmp_path, monkeypatch):
+    n_vessels = 8 * spark.sparkContext.defaultParallelism + 20
+    rows = [(vessel, 900 * n, 0.0, 0.0) for vessel in range(n_vessels) for n in range(21)]
+    rows += [(0, 2000 * n, 0.0, 0.0) for n in range(60)] + [(-1, 0, 0.0, 0.0)]
+    rows += [(None, 0, 0.0, 0.0), (0, None, 0.0, 0.0), (0, 1, None, 0.0)]
+    given = reports(spark, rows)
+    given.union(given.where("t = 900")).write.parquet(f"{tmp_path}/in")
+    source, roles = spark.read.parquet(f"{tmp_path}/in"), Roles(id="id")
+    expected = CleaningRun(source, roles).tracks.toArrow()
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", len(rows) // 2)
+    with session_settings(spark, {MAX_GROUP_ROWS: "30"}), executed_plans(spark) as plans:
+        run = run_cleaning(source, f"{tmp_path}/out", roles=roles)
+    (cutting,) = [plan for plan in plans if "rangepartitioning(id" in plan]
+    of_stored_tracks = [plan for plan in plans if re.search(r"FileScan \S+ \S+\.wakeline_", plan)]
+    assert ("FileScan" in cutting, len(of_stored_tracks)) == (False, 2)
+    assert run.n_rows == len(expected) <= run.n_rows_at_most
+    assert_same_table(read_tracks(spark, f"{tmp_path}/out").toArrow(), expected)
+
+
+def test_heavy_rows_are_not_stored_if_they_are_a_large_share(spark, data_dir):
+    with session_settings(spark, {MAX_GROUP_ROWS: "20"}):
+        tracks = inputs.tracks(spark, data_dir)
+        assert tracks.heavy is not None
+        assert tracks.with_heavy_stored() is tracks
+
+
+def test_a_large_run_may_keep_nothing_but_needs_a_readable_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    for rows in ([], [(1, 0, 0.0, 0.0)]):
+        assert run_cleaning(reports(spark, rows), tmp_path, roles=Roles(id="id")).n_rows == 0
+        assert read_tracks(spark, tmp_path).isEmpty()
+    with pytest.raises(ValueError, match="readable time"):
+        run_cleaning(reports(spark, [(1, None, 0.0, 0.0)]), tmp_path, roles=Roles(id="id"))
